@@ -1,0 +1,57 @@
+"""The CRC-16 that both device protocols use. Spark has no built-in for it.
+
+A fold over the bytes in SQL is interpreted step by step. Here each step handles one byte position of a whole
+Arrow batch, which is several times faster.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
+
+from suntally.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+REFLECTED_POLYNOMIAL = 0xA001
+
+
+def crc16(message: Column, start: int) -> Column:
+    """The checksum of a binary column from the given start value, without a final xor. Null stays null."""
+
+    @F.arrow_udf(IntegerType())
+    def checksum(messages: pa.Array) -> pa.Array:
+        return _checksums(messages, start)
+
+    # Otherwise the optimizer copies the call into every filter on its result.
+    return checksum.asNondeterministic()(message)
+
+
+def _byte_table() -> np.ndarray:
+    table = np.arange(256, dtype=np.int32)
+    for _ in range(8):
+        table = (table >> 1) ^ (table & 1) * REFLECTED_POLYNOMIAL
+    return table
+
+
+def _checksums(messages: pa.Array, start: int) -> pa.Array:
+    filled = messages.cast(pa.large_binary()).fill_null(b"")
+    _, offset_buffer, data_buffer = filled.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[filled.offset : filled.offset + len(filled) + 1]
+    data = np.frombuffer(data_buffer or b"", np.uint8)
+
+    # Sorted by length, the messages that reach a given position are a suffix of the batch.
+    lengths = np.diff(offsets)
+    by_length = np.argsort(lengths, kind="stable")
+    starts, lengths = offsets[by_length], lengths[by_length]
+    table = _byte_table()
+    state = np.full(len(filled), start, np.int32)
+    for position in range(lengths.max(initial=0)):
+        first = lengths.searchsorted(position, side="right")
+        running = state[first:]
+        running[:] = (running >> 8) ^ table[(running ^ data[starts[first:] + position]) & 0xFF]
+
+    result = np.empty_like(state)
+    result[by_length] = state
+    return pa.array(result, mask=messages.is_null().to_numpy(zero_copy_only=False))

@@ -1,0 +1,133 @@
+"""The fleet's store: where its tables lie, and how history gets in and is kept small."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from suntally.energy.days import DAILY_OUTPUT
+from suntally.energy.status import STATUS
+from suntally.operators.ranges import with_day
+from suntally.schemas import FEEDS, METER_COUNTERS, READING_KEY, SITE_DAY, Layout
+from suntally.sources.database import Database, count_rows, read_database
+from suntally.sources.tables import Table
+
+# The counter whose sum serves as each feed's fingerprint in the manifest.
+FINGERPRINTS = {"meter": "kwh_in_1", "inverter": "yield_total"}
+
+
+class InvalidReadings(ValueError):
+    """Readings that break the store's layout or key, or a copy that lost some."""
+
+
+@dataclass(frozen=True)
+class Store:
+    """A folder of stored tables. They are named as ``Fleet`` expects, so every report can run on it."""
+
+    spark: SparkSession
+    folder: str
+    split: Literal["day", "month"] = "day"
+
+    def table(self, name: str, layout: Layout) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}.parquet", layout, self.split)
+
+    def readings(self, feed: str) -> Table:
+        return self.table(f"{feed}_readings", FEEDS[feed])
+
+    def quarantine(self, name: str, layout: Layout) -> Table:
+        return Table(self.spark, f"{self.folder}/rejected_{name}.parquet", layout.adding(verdict="string"), "month")
+
+    @property
+    def meter(self) -> Table:
+        return self.readings("meter")
+
+    @property
+    def inverter(self) -> Table:
+        return self.readings("inverter")
+
+    @property
+    def daily(self) -> Table:
+        return self.table("daily_output", DAILY_OUTPUT)
+
+    @property
+    def status(self) -> Table:
+        return self.table("status", STATUS)
+
+
+def check_readings(readings: DataFrame, layout: Layout) -> None:
+    """Refuse readings whose columns or types differ from ``layout``, or whose key is missing or repeated."""
+    found, declared = set(readings.dtypes) - {("day", "date"), ("month", "date")}, set(layout.columns.items())
+    if found != declared:
+        raise InvalidReadings(f"expected columns {sorted(declared - found)}, found {sorted(found - declared)}")
+    bad_keys = readings.groupBy(*READING_KEY).count().where("count > 1 OR site_id IS NULL OR sample IS NULL")
+    if example := bad_keys.first():
+        raise InvalidReadings(f"the key must be filled and unique, but found {example.asDict()}")
+
+
+def load_store(store: Store, sources: dict[str, str]) -> None:
+    """Load the Parquet files of each feed in ``sources``, replacing the dates that they cover.
+
+    Nothing is written unless all of them pass ``check_readings``.
+    """
+    for feed, location in sources.items():
+        check_readings(store.spark.read.option("mergeSchema", True).parquet(location), FEEDS[feed])
+    for feed, location in sources.items():
+        store.readings(feed).overwrite(Table(store.spark, location, FEEDS[feed]).read())
+
+
+def store_manifest(store: Store) -> DataFrame:
+    """What the store holds per feed and date, to check a load against its source."""
+    meter, inverter = (
+        store.readings(feed).read().selectExpr(f"'{feed}' AS feed", *SITE_DAY, "sample", f"{counter} AS counter")
+        for feed, counter in FINGERPRINTS.items()
+    )
+    return (
+        meter.union(inverter)
+        .groupBy("feed", "day")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("site_id").alias("site_count"),
+            F.min("sample").alias("first_sample"),
+            F.max("sample").alias("last_sample"),
+            F.sum("counter").cast("decimal(28,3)").alias("counter_sum"),
+        )
+    )
+
+
+def copy_database(database: Database, target: Table) -> None:
+    """Copy a database table that is not being written to, and check the copy's size against it."""
+    target.overwrite(read_database(target.spark, database, target.layout))
+    copied, expected = target.read().count(), count_rows(target.spark, database)
+    if copied != expected:
+        raise InvalidReadings(f"{target.location} holds {copied} rows, but {database.table} has {expected}")
+
+
+def thinned(meter: DataFrame, before: date) -> DataFrame:
+    """Readings dated ``before`` a date cut to about one an hour; later ones stay.
+
+    Kept are each hour's first row, the date's last, and the earliest to hold each counter's daily minimum and
+    maximum. So no daily or monthly energy figure changes, and thinning again removes nothing.
+    """
+    whole_day = Window.partitionBy(*SITE_DAY)
+    in_order = whole_day.orderBy("sample")
+    earliest_extremes = [
+        F.expr(f"min_by(sample, IF({name} IS NULL, NULL, struct({sign}{name}, sample)))").over(whole_day)
+        for name in METER_COUNTERS
+        for sign in "+-"
+    ]
+    keep = (
+        (F.col("day") >= before.isoformat())
+        | ~F.hour("sample").eqNullSafe(F.hour(F.lag("sample").over(in_order)))
+        | F.col("sample").isin(F.max("sample").over(whole_day), *earliest_extremes)
+    )
+    return with_day(meter).withColumn("keep", keep).where("keep").selectExpr(*meter.columns)
+
+
+def thin_meter_history(meter: Table, before: date, since: date = date.min) -> None:
+    """Thin the stored dates ``before`` a date. ``since`` skips subfolders that an earlier run has done."""
+    old = [day for day in meter.subfolder_days() if since.replace(day=1) <= day < before]
+    meter.rewrite(lambda rows: thinned(rows, before), old)
