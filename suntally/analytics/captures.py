@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.functions.checksums import crc16
+from suntally.functions.binary import crc16
 from suntally.ingest.telegrams import CAPTURE, TELEGRAM, complete_telegrams, meter_time
 from suntally.session import checkpoint
 

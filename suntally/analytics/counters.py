@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from suntally.functions.clock import from_micros, to_micros
 from suntally.functions.periods import label_months, month_of
 from suntally.operators.automaton import with_state
-from suntally.operators.ordering import with_neighbours, with_running
+from suntally.operators.ordering import nearest, with_neighbours, with_running
 from suntally.operators.ranges import with_day
 from suntally.schemas import METER_COUNTERS, SITE_DAY
 
@@ -16,36 +19,25 @@ STEP_ALLOWANCE_KWH = 0.1
 MAX_KWH_PER_SECOND = 0.01
 
 
-def counter_series(meter: DataFrame, inverter: DataFrame, **offsets: int) -> DataFrame:
-    """Each non-null ``reading`` (sample and value) of the five lifetime counters, with the neighbours asked for."""
-    counters = (*METER_COUNTERS, "yield_total")
-    both = (
-        with_day(meter)
-        .select(*SITE_DAY, "sample", *METER_COUNTERS)
-        .unionByName(with_day(inverter).select(*SITE_DAY, "sample", "yield_total"), allowMissingColumns=True)
-    )
-    named = ", ".join(f"'{name}', {name}" for name in counters)
-    # Shuffled while a row still holds four counters; the windows reuse that partitioning.
-    values = (
-        both.withColumn("yield_total", F.col("yield_total").cast("decimal(9,3)"))
-        .repartition(*SITE_DAY)
-        .selectExpr(*SITE_DAY, "sample", f"stack({len(counters)}, {named}) AS (counter, value)")
-        .where("value IS NOT NULL")
-    )
-    return _with_readings(values, ["site_id", "counter"], offsets)
+def counter_steps(meter: DataFrame, inverter: DataFrame) -> DataFrame:
+    """Each non-null ``reading`` of the five lifetime counters, the ``previous`` one, and the ``next_value``.
+
+    A reading is a time ``at``, in microseconds, and a ``value``.
+    """
+    return _steps(meter, METER_COUNTERS).union(_steps(inverter, ["yield_total"]))
 
 
 def reset_safe_monthly_energy(meter: DataFrame, inverter: DataFrame) -> DataFrame:
     """Monthly energy per counter as the sum of its plausible steps, which swaps and glitches leave intact."""
     return (
-        counter_series(meter, inverter, previous=-1)
-        .where("previous IS NOT NULL")
-        .withColumn("plausible", F.expr(_plausible("previous", "reading")))
-        .groupBy("site_id", "counter", month_of("day"))
+        counter_steps(meter, inverter)
+        .where("previous.value IS NOT NULL")
+        .withColumn("step", F.expr(f"IF({_plausible('previous', 'reading')}, reading.value - previous.value, NULL)"))
+        .groupBy("site_id", "counter", "month")
         .agg(
-            F.expr("CAST(sum(IF(plausible, value - previous.value, 0)) AS decimal(18,3)) AS energy_kwh"),
+            F.expr("CAST(zeroifnull(sum(step)) AS decimal(18,3)) AS energy_kwh"),
             F.expr("count(*) AS step_count"),
-            F.expr("count_if(NOT plausible) AS skipped_steps"),
+            F.expr("count(*) - count(step) AS skipped_steps"),
         )
         .transform(label_months)
     )
@@ -58,22 +50,32 @@ def counter_drops(meter: DataFrame, inverter: DataFrame) -> DataFrame:
     other fall is a ``setback``.
     """
     kind = """
-        CASE WHEN next.value >= previous.value THEN 'dip'
-             WHEN earlier.value <= value THEN 'spike'
-             WHEN 2 * value < previous.value THEN 'restart'
+        CASE WHEN next_value >= previous_value THEN 'dip'
+             WHEN earlier_value <= value THEN 'spike'
+             WHEN 2 * value < previous_value THEN 'restart'
              ELSE 'setback' END
     """
+    # The readings on either side of a fall each know one of its neighbours. Both report it under its start.
+    sides = """
+        stack(2, reading.value < previous.value, previous, reading.value, reading.at, NULL, next_value,
+                 next_value < reading.value, reading, next_value, NULL, previous.value, NULL)
+        AS (falls, start, value, at, earlier_value, next_value)
+    """
     return (
-        counter_series(meter, inverter, earlier=-2, previous=-1, next=1)
-        .where("value < previous.value")
-        .selectExpr(
+        counter_steps(meter, inverter)
+        .where("reading.value < previous.value OR next_value < reading.value")
+        .selectExpr("site_id", "counter", sides)
+        .where("falls")
+        .groupBy("site_id", "counter", F.expr("start.at AS previous_at"), F.expr("start.value AS previous_value"))
+        .agg(*(F.max(name).alias(name) for name in ("at", "value", "earlier_value", "next_value")))
+        .select(
             "site_id",
             "counter",
-            "sample",
-            "previous.sample AS previous_sample",
+            from_micros("at").alias("sample"),
+            from_micros("previous_at").alias("previous_sample"),
             "value",
-            "previous.value AS previous_value",
-            f"{kind} AS kind",
+            "previous_value",
+            F.expr(kind).alias("kind"),
         )
     )
 
@@ -97,6 +99,29 @@ def clean_yield_counter(inverter: DataFrame) -> DataFrame:
     )
 
 
+def _steps(readings: DataFrame, counters: Sequence[str]) -> DataFrame:
+    """Neighbours are found while a row still holds all its counters, so each row is sorted only once."""
+    timed = with_day(readings).select(*SITE_DAY, to_micros("sample").alias("at"), *counters)
+    previous = {f"{name}_before": (nearest, name) for name in counters}
+    previous |= {f"{name}_since": (F.max, F.expr(f"nvl2({name}, at, NULL)")) for name in counters}
+    following = {f"{name}_after": (nearest, name) for name in counters}
+    named = ", ".join(f"'{name}', {name}, {name}_since, {name}_before, {name}_after" for name in counters)
+    return (
+        with_running(timed, ["site_id"], "day", "at", earlier=previous, later=following)
+        .select("*", month_of("day"))
+        .selectExpr("site_id", "month", "at", f"stack({len(counters)}, {named}) AS (counter, value, since, before, after)")
+        .where("value IS NOT NULL")
+        .selectExpr(
+            "site_id",
+            "month",
+            "counter",
+            "struct(at, CAST(value AS decimal(9,3)) AS value) AS reading",
+            "struct(since AS at, CAST(before AS decimal(9,3)) AS value) AS previous",
+            "after AS next_value",
+        )
+    )
+
+
 def _corrections(series: DataFrame) -> DataFrame:
     """Verdicts for the readings near a glitch, and by how much each one's clean step differs from its raw step.
 
@@ -104,7 +129,8 @@ def _corrections(series: DataFrame) -> DataFrame:
     reading that is plausible from both of the two before it becomes the anchor in every state. After one of
     those, another changes nothing, which rules out nearly all readings before the walk.
     """
-    rows = _with_readings(series, ["site_id"], {"back_1": -1, "back_2": -2, "back_3": -3})
+    readings = series.withColumn("reading", F.struct(to_micros("sample").alias("at"), "value")).drop("value")
+    rows = with_neighbours(readings, ["site_id"], "day", "sample", F.col("reading"), back_1=-1, back_2=-2, back_3=-3)
 
     def passes(anchor: str, reading: str = "reading") -> str:
         return f"coalesce({_plausible(anchor, reading)}, true)"
@@ -121,17 +147,13 @@ def _corrections(series: DataFrame) -> DataFrame:
             *SITE_DAY,
             "sample",
             "verdict",
-            "back_1.value - IF(verdict = 'accepted', anchor.value, value) AS correction",
+            "back_1.value - IF(verdict = 'accepted', anchor.value, reading.value) AS correction",
         )
     )
 
 
-def _with_readings(values: DataFrame, key: list[str], offsets: dict[str, int]) -> DataFrame:
-    reading = F.struct("sample", "value")
-    return with_neighbours(values, key, "day", "sample", reading, **offsets).withColumn("reading", reading)
-
-
 def _plausible(start: str, end: str) -> str:
     """SQL for whether a counter can really have gone from one reading to another."""
-    limit = f"{STEP_ALLOWANCE_KWH} + {MAX_KWH_PER_SECOND} * bigint({end}.sample - {start}.sample)"
-    return f"({end}.value >= {start}.value AND {end}.value - {start}.value <= {limit})"
+    rise, seconds = f"({end}.value - {start}.value)", f"CAST(({end}.at - {start}.at) div 1000000 AS decimal(12,0))"
+    in_time = f"{rise} <= {STEP_ALLOWANCE_KWH} + {MAX_KWH_PER_SECOND} * {seconds}"
+    return f"({end}.value >= {start}.value AND ({rise} <= {STEP_ALLOWANCE_KWH} OR {in_time}))"

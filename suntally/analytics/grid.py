@@ -23,15 +23,15 @@ VOLTAGES = [f"voltage_l{phase}" for phase in PHASES]
 
 def voltage_excursions(meter: DataFrame, max_gap: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Spells in which a phase stays ``over`` or ``under`` its limits. A missing voltage breaks no spell."""
-    numbered = ", ".join(f"{phase}, {name}" for phase, name in zip(PHASES, VOLTAGES))
-    kind = f"CASE WHEN volts > {HIGHEST_VOLTAGE} THEN 'over' WHEN volts < {LOWEST_VOLTAGE} THEN 'under' ELSE 'normal' END"
-    # Shuffled while a row still holds all three phases; the runs reuse that partitioning.
+    numbered = ", ".join(f"{phase}, {name}, {_kind(name)}" for phase, name in zip(PHASES, VOLTAGES))
+    # A normal reading can only end a spell on a date that has an abnormal one, and few dates do.
+    abnormal = with_day(meter).where(" OR ".join(f"{_kind(name)} <> 'normal'" for name in VOLTAGES))
     readings = (
         with_day(meter)
-        .repartition(*SITE_DAY)
-        .selectExpr(*SITE_DAY, "sample", f"stack({len(PHASES)}, {numbered}) AS (phase, volts)")
-        .where("volts > 0")
-        .selectExpr("*", f"{kind} AS kind", "1L AS reading_count", "volts AS lowest", "volts AS highest")
+        .join(abnormal.select(*SITE_DAY).distinct(), SITE_DAY, "left_semi")
+        .selectExpr(*SITE_DAY, "sample", f"stack({len(PHASES)}, {numbered}) AS (phase, volts, kind)")
+        .where("kind IS NOT NULL")
+        .selectExpr("*", "1L AS reading_count", "volts AS lowest", "volts AS highest")
     )
     measures = {"reading_count": F.sum, "lowest": F.min, "highest": F.max}
     return (
@@ -130,3 +130,10 @@ def phase_imbalance(meter: DataFrame) -> DataFrame:
         )
         .transform(label_months)
     )
+
+
+def _kind(voltage: str) -> str:
+    return (
+        f"CASE WHEN {voltage} > {HIGHEST_VOLTAGE} THEN 'over' WHEN {voltage} >= {LOWEST_VOLTAGE} THEN 'normal'"
+        f" WHEN {voltage} > 0 THEN 'under' END"
+    )

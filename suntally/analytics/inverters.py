@@ -22,7 +22,7 @@ from suntally.session import checkpoint
 def state_episodes(frames: DataFrame, max_gap: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Unbroken spells of one status, with the ``next_status`` if another follows within ``max_gap``."""
     series = frame_series(frames, "status", "1L AS frame_count")
-    episodes = checkpoint(runs(series, ["site_id"], "status", max_gap, {"frame_count": F.sum}))
+    episodes = runs(series, ["site_id"], "status", max_gap, {"frame_count": F.sum})
     linked = with_neighbours(
         episodes.withColumn("day", F.to_date("started_at")),
         ["site_id"],

@@ -98,15 +98,16 @@ def quarter_hour_energy(
             from_kilo(F.expr("kwh_out_1 + kwh_out_2")).alias("exported"),
         )
     )
-    pairs = with_neighbours(totals, ["site_id"], "day", "at", F.struct("at", "imported", "exported"), next=1)
+    reading = F.expr("struct(at AS next_at, imported AS next_imported, exported AS next_exported)")
+    pairs = with_neighbours(totals, ["site_id"], "day", "at", reading, next=1).select(*totals.columns, "next.*")
 
     def interpolated(name: str) -> str:
-        share = f"(decimal(next.{name} - {name}) * (mark - at)) div (next.at - at)"
+        share = f"(decimal(next_{name} - {name}) * (mark - at)) div (next_at - at)"
         return f"{name} + IF(mark = at, 0, {share}) AS {name}"
 
-    bridged = f"next.at - at <= {gap_us} AND next.imported >= imported AND next.exported >= exported"
+    bridged = f"next_at - at <= {gap_us} AND next_imported >= imported AND next_exported >= exported"
     marks = (
-        pairs.selectExpr("*", f"at + pmod(-at, {step_us}) AS first_mark", f"IF({bridged}, next.at - 1, at) AS reach")
+        pairs.selectExpr("*", f"at + pmod(-at, {step_us}) AS first_mark", f"IF({bridged}, next_at - 1, at) AS reach")
         .where("first_mark <= reach")
         .selectExpr("*", f"explode(sequence(first_mark, reach, {step_us}L)) AS mark")
         .selectExpr("site_id", "mark", interpolated("imported"), interpolated("exported"))

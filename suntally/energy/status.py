@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from suntally.energy.days import daily_generation, day_baselines, energy_since_midnight
-from suntally.energy.repair import repair_daily_yield
-from suntally.energy.slots import SITE_SLOT, inverter_slots, meter_slots
-from suntally.functions.clock import HOUR, MINUTE, floor_time
-from suntally.operators.ordering import first_rows
+from suntally.energy.slots import SITE_SLOT, inverter_slots
+from suntally.functions.clock import HOUR, MINUTE, interval, moment
 from suntally.operators.ranges import TimeRange, in_range, with_day
-from suntally.schemas import INVERTER_VALUES, METER_COUNTERS, SITE_DAY, Layout
+from suntally.schemas import INVERTER_VALUES, METER_COUNTERS, READING_KEY, SITE_DAY, Layout
 
 TRACKER_COLUMNS = ["power_dc_1", "power_dc_2", "current_dc_1", "current_dc_2", "voltage_dc_1", "voltage_dc_2"]
 DIAGNOSTICS = ["power_ac", "temperature", "voltage_ac", *TRACKER_COLUMNS]
@@ -49,44 +47,82 @@ def interval_status(
     meter = in_range(meter, span.from_midnight(days_before=1))
     inverter = in_range(inverter, span.from_midnight())
     whole_minutes = TimeRange(span.start.replace(second=0, microsecond=0), as_of)
-    grid = _meter_minutes(in_range(meter, span), one_per_slot)
-    stand_ins = _meter_minutes(in_range(meter, whole_minutes), one_per_slot)
-    solar = _solar_readings(in_range(repair_daily_yield(inverter), span))
-    return _balance(align_readings(meter_slots(grid), inverter_slots(solar), stand_ins), meter, inverter)
+    aligned = align_readings(in_range(meter, whole_minutes), in_range(inverter, span), one_per_slot, span.start)
+    return _balance(aligned, meter, inverter)
 
 
 def status_history(meter: DataFrame, inverter: DataFrame) -> DataFrame:
     """The status of every slot for which the meter was read, one row each."""
-    minutes = _meter_minutes(meter, earliest_only=True)
-    solar = _solar_readings(repair_daily_yield(inverter))
-    aligned = align_readings(meter_slots(minutes), inverter_slots(solar), minutes)
-    return _balance(aligned, meter, inverter).drop("grid_sample")
+    return _balance(align_readings(meter, inverter, one_per_slot=True), meter, inverter).drop("grid_sample")
 
 
-def align_readings(grid: DataFrame, solar: DataFrame, meter_minutes: DataFrame) -> DataFrame:
-    """Give each meter slot its inverter row, and prefer meter rows from the same minute as that row.
+def align_readings(
+    meter: DataFrame, inverter: DataFrame, one_per_slot: bool, since: datetime = datetime.min
+) -> DataFrame:
+    """Each meter row in the first minute of a slot, from ``since`` on, beside the slot's inverter row.
 
-    Powers change within seconds, so a balance of readings minutes apart would be noise. A meter row is
-    swapped whole, never value by value.
+    Powers change within seconds, so meter rows from the inverter row's own minute stand in if there are any.
+    A meter row is swapped whole, never value by value.
     """
-    reading = F.struct("sample", *METER_COUNTERS, "grid_w")
-    simultaneous = (
-        solar.withColumn("minute", floor_time("sample", MINUTE))
-        .withColumnRenamed("sample", "inverter_sample")
-        .join(meter_minutes.select("site_id", "minute", reading.alias("stand_in")), ["site_id", "minute"], "left")
+    # A slot's inverter row lies within 150 seconds of it, so these six minutes hold every meter row it can use.
+    reach = F.window("sample", "6 minutes", "5 minutes", "2 minutes")
+    nearby = meter.select(
+        "site_id",
+        (reach["start"] + interval(3 * MINUTE)).alias("slot"),
+        F.minute("sample").alias("minute"),
+        F.struct("sample", *METER_COUNTERS, F.expr(GRID_W).alias("grid_w")).alias("reading"),
     )
+    mean_voltage = F.expr("CAST((voltage_ac_1 + voltage_ac_2 + voltage_ac_3) / 3 AS decimal(5,2))")
+    solar_values = ["yield_total", *DIAGNOSTICS]
+    solar = inverter_slots(inverter.withColumn("voltage_ac", mean_voltage).select(*READING_KEY, *solar_values))
+
+    def readings(condition: Column) -> Column:
+        chosen = F.when(condition, F.col("reading"))
+        return F.array(F.min(chosen)) if one_per_slot else F.collect_list(chosen)
+
+    on_grid = F.expr("minute % 5 = 0") & (F.col("reading.sample") >= moment(since))
+    simultaneous = F.expr("minute = minute(sample)")
     return (
-        grid.select(*SITE_SLOT, F.col("sample").alias("grid_sample"), reading.alias("reading"))
-        .join(simultaneous, SITE_SLOT, "left")
-        .withColumn("reading", F.coalesce("stand_in", "reading"))
-        .selectExpr(*SITE_SLOT, "grid_sample", "reading.*", "inverter_sample", "yield_today", *DIAGNOSTICS)
+        nearby.join(solar, SITE_SLOT, "left")
+        .where(on_grid | simultaneous)
+        .groupBy(*SITE_SLOT)
+        .agg(
+            readings(on_grid).alias("grid_rows"),
+            readings(simultaneous).alias("stand_ins"),
+            F.any_value("sample").alias("inverter_sample"),
+            *(F.expr(f"any_value({name}) AS {name}") for name in solar_values),
+        )
+        .withColumn("grid_row", F.explode("grid_rows"))
+        .where("grid_row IS NOT NULL")
+        .withColumn("grid_sample", F.col("grid_row.sample"))
+        .selectExpr(
+            *SITE_SLOT,
+            "grid_sample",
+            "inline(IF(get(stand_ins, 0) IS NULL, array(grid_row), stand_ins))",
+            "inverter_sample",
+            *solar_values,
+        )
     )
 
 
 def fill_yield(aligned: DataFrame, generation: DataFrame) -> DataFrame:
-    """Add ``generated_wh``: the slot's own yield; else, once the inverter is off for the day, its total; else 0."""
-    day_totals = generation.select(*SITE_DAY, "generation", "last_sample")
-    known = "coalesce(yield_today, IF(last_sample < sample, generation, 0))"
+    """Add ``generated_wh``, given the ``daily_generation``.
+
+    It is the inverter row's repaired yield. Lacking one, it is the day's total once the inverter has gone off
+    for the day, and else 0. At midnight the inverter row can belong to the date before the meter row's.
+    """
+    dates = "stack(2, day, true, date_add(day, 1), false) AS (date, own)"
+    day_totals = (
+        generation.selectExpr("*", dates)
+        .groupBy("site_id", F.col("date").alias("day"))
+        .agg(
+            *(F.expr(f"max({name}) FILTER (WHERE own) AS {name}") for name in ("generation", "last_sample")),
+            F.expr("max(min_yield_total) FILTER (WHERE own) AS opening"),
+            F.expr("max(min_yield_total) FILTER (WHERE NOT own) AS opening_before"),
+        )
+    )
+    repaired = "yield_total - IF(to_date(inverter_sample) < day, opening_before, opening)"
+    known = f"coalesce({repaired}, IF(last_sample < sample, generation, 0))"
     return (
         with_day(aligned)
         .join(day_totals, SITE_DAY, "left")
@@ -94,19 +130,6 @@ def fill_yield(aligned: DataFrame, generation: DataFrame) -> DataFrame:
     )
 
 
-def _meter_minutes(meter: DataFrame, earliest_only: bool) -> DataFrame:
-    rows = meter.selectExpr("site_id", "sample", *METER_COUNTERS, f"{GRID_W} AS grid_w")
-    rows = rows.withColumn("minute", floor_time("sample", MINUTE))
-    return first_rows(rows, ["site_id", "minute"], "sample") if earliest_only else rows
-
-
-def _solar_readings(repaired: DataFrame) -> DataFrame:
-    mean_voltage = "CAST((voltage_ac_1 + voltage_ac_2 + voltage_ac_3) / 3 AS decimal(5,2))"
-    return repaired.withColumn("voltage_ac", F.expr(mean_voltage)).selectExpr(
-        "site_id", "sample", "yield_today", *DIAGNOSTICS
-    )
-
-
 def _balance(aligned: DataFrame, meter: DataFrame, inverter: DataFrame) -> DataFrame:
     metered = energy_since_midnight(with_day(aligned), day_baselines(meter))
     return fill_yield(metered, daily_generation(inverter)).selectExpr(

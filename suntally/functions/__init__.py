@@ -1,4 +1,4 @@
-"""Column expressions shared by the jobs: wall-clock time, calendar periods, exact numbers and checksums."""
+"""Column expressions shared by the jobs: wall-clock time, calendar periods, exact numbers and bytes."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.functions.checksums import crc16
+from suntally.functions.binary import crc16, unpack
 from suntally.functions.clock import time_from_parts
 from suntally.ingest import ACCEPTED, first_failure, further_verdict
 from suntally.operators.ordering import first_rows
@@ -29,8 +29,9 @@ class Register(NamedTuple):
 
 # The inverter's reply format.
 FRAME_BYTES = 153
-HEADER = "AA55"
+HEADER = 0xAA55
 CLOCK_OFFSET = 5
+CLOCK_PARTS = ("years_since_2000", "month", "day", "hour", "minute", "second")
 CHECKSUM_OFFSET = 151
 CHECKSUM_START = 0xFFFF
 STATUS_OFFSET = 63
@@ -57,23 +58,30 @@ MAX_YIELD_TOTAL = 4_000_000
 
 
 def screen_frames(frames: DataFrame) -> DataFrame:
-    """Add ``device_time`` and a verdict on the envelope: length, header, checksum, clock, status."""
-    year, *rest = (F.expr(_unsigned(CLOCK_OFFSET + part, 1)) for part in range(6))
-    body = F.expr(f"IF(length(payload) = {FRAME_BYTES}, {_bytes(2, CHECKSUM_OFFSET - 2)}, NULL)")
-    stated_checksum = f"{_unsigned(CHECKSUM_OFFSET, 1)} + 256 * {_unsigned(CHECKSUM_OFFSET + 1, 1)}"
+    """Add the ``raw`` numbers, ``device_time``, and a verdict on length, header, checksum, clock and status."""
+    fields = {
+        "header": (0, ">u2"),
+        **{part: (CLOCK_OFFSET + position, "u1") for position, part in enumerate(CLOCK_PARTS)},
+        "status": (STATUS_OFFSET, ">u2"),
+        **{name: (register.offset, f">u{register.size}") for name, register in REGISTERS.items()},
+        "checksum": (CHECKSUM_OFFSET, "<u2"),
+    }
     checks = {
-        "length": f"payload IS NULL OR length(payload) <> {FRAME_BYTES}",
-        "header": f"{_bytes(0, 2)} <> X'{HEADER}'",
-        "checksum": f"checksum <> {stated_checksum}",
+        "length": "raw.header IS NULL",
+        "header": f"raw.header <> {HEADER}",
+        "checksum": "raw.checksum <> computed",
         "clock": "device_time IS NULL",
-        "status": f"{_unsigned(STATUS_OFFSET, 2)} >= {len(STATUSES)}",
+        "status": f"raw.status >= {len(STATUSES)}",
     }
+    body = F.substring("payload", 3, CHECKSUM_OFFSET - 2)
+    year, *rest = (F.expr(f"int(raw.{part})") for part in CLOCK_PARTS)
     return (
         frames.withColumns(
-            {"checksum": crc16(body, CHECKSUM_START), "device_time": time_from_parts(year + 2000, *rest)}
+            {"raw": unpack(F.col("payload"), FRAME_BYTES, fields), "computed": crc16(body, CHECKSUM_START)}
         )
+        .withColumn("device_time", time_from_parts(year + 2000, *rest))
         .withColumn("verdict", F.expr(first_failure(checks)))
-        .drop("checksum")
+        .drop("computed")
     )
 
 
@@ -82,18 +90,18 @@ def decode_frames(screened: DataFrame, signed_temperature: bool = False) -> Data
 
     Registers are unsigned, so frost reads as a temperature above 6500 unless ``signed_temperature`` is set.
     """
-    raw = {name: _unsigned(register.offset, register.size) for name, register in REGISTERS.items()}
+    raw = {name: f"raw.{name}" for name in REGISTERS}
     if signed_temperature:
-        raw["temperature"] = f"(({raw['temperature']} ^ 32768) - 32768)"
+        raw["temperature"] = "(raw.temperature ^ 32768) - 32768"
     return screened.selectExpr(
         "*",
         "received_at AS sample",
-        f"get(array{STATUSES}, int({_unsigned(STATUS_OFFSET, 2)})) AS status",
+        f"get(array{STATUSES}, int(raw.status)) AS status",
         *(
             f"CAST(CAST({raw[name]} AS decimal(10,0)) * {register.step} AS {register.sql_type}) AS {name}"
             for name, register in REGISTERS.items()
         ),
-    )
+    ).drop("raw")
 
 
 def screen_yields(decoded: DataFrame) -> DataFrame:
@@ -188,11 +196,3 @@ def frame_series(frames: DataFrame, *columns: str) -> DataFrame:
 def _decoded(frames: DataFrame, signed_temperature: bool) -> DataFrame:
     decoded = decode_frames(screen_frames(frames), signed_temperature)
     return zero_absent_phases(with_dc_power(screen_yields(decoded)))
-
-
-def _bytes(offset: int, size: int) -> str:
-    return f"substring(payload, {offset + 1}, {size})"
-
-
-def _unsigned(offset: int, size: int) -> str:
-    return f"bigint(conv(hex({_bytes(offset, size)}), 16, 10))"

@@ -43,7 +43,7 @@ FIELDS = {
 
 CAPTURE = ["site_id", "capture_id"]
 TELEGRAM = [*CAPTURE, "header_line_no"]
-LINES_PER_BLOCK = 8192
+LINES_PER_BLOCK = 4096
 
 
 def telegram_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
@@ -52,17 +52,13 @@ def telegram_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     ``trailer_line_no`` is null in a telegram that was never finished.
     """
     is_header, is_trailer = F.col("line").startswith(header), F.col("line").rlike(TRAILER)
+    # A set per block drops repeated rows before the shuffle, and leaves the lines partitioned by block.
     marked = (
         lines.where("line IS NOT NULL")
-        .select(*CAPTURE, "line_no", "line")
-        .distinct()
-        .withColumns(
-            {
-                "opens": F.when(is_header, F.col("line_no")),
-                "closes": F.when(is_trailer, F.col("line_no")),
-                "block": F.expr(f"line_no div {LINES_PER_BLOCK}"),
-            }
-        )
+        .groupBy(*CAPTURE, F.expr(f"line_no div {LINES_PER_BLOCK} AS block"))
+        .agg(F.expr("collect_set(struct(line_no, line)) AS lines"))
+        .selectExpr(*CAPTURE, "block", "inline(lines)")
+        .withColumns({"opens": F.when(is_header, F.col("line_no")), "closes": F.when(is_trailer, F.col("line_no"))})
     )
     surrounded = with_running(
         marked,
@@ -115,27 +111,28 @@ def parse_telegrams(lines: DataFrame, header: str = HEADER) -> DataFrame:
 
     A column whose code is absent is null. Units and checksums are not looked at.
     """
-    fields = tuple(FIELDS.values())
-    whole_fields = tuple(name for name, kind in METER_VALUES.items() if kind == "smallint")
+    number = {name: position for position, name in enumerate(FIELDS.values(), start=1)}
+    whole = tuple(number[name] for name, kind in METER_VALUES.items() if kind == "smallint")
+    is_time = F.col("field_no") == number["sample"]
     dots = "length(value) - length(replace(value, '.'))"
-    typed = _parsed_lines(lines, header).selectExpr(
-        "*",
-        f"shiftleft(1, int(array_position(array{fields}, field))) AS field_bit",
-        f"field <> 'sample' AND (value IN ('', '.') OR {dots} > IF(field IN {whole_fields}, 0, 1)) AS malformed",
-    )
-    gathered = typed.groupBy(*TELEGRAM).agg(
-        F.expr("bool_or(is_trailer) AS finished"),
-        F.expr("count(field) AS field_count"),
-        F.expr("bit_count(bit_or(field_bit)) AS distinct_fields"),
-        F.expr("count_if(field = 'sample') AS time_count"),
-        F.expr("bool_or(malformed) AS malformed"),
-        F.max(F.when(F.col("field") == "sample", meter_time("value"))).alias("sample"),
-        *(
-            F.expr(f"max(IF(field = '{name}', try_cast(value AS {kind}), NULL)) AS {name}")
-            for name, kind in METER_VALUES.items()
-        ),
+    malformed = F.expr(f"value IN ('', '.') OR {dots} > IF(field_no IN {whole}, 0, 1)")
+    gathered = (
+        _parsed_lines(lines, header)
+        .groupBy(*TELEGRAM)
+        .agg(
+            F.expr("bool_or(is_trailer) AS finished"),
+            F.expr("count(field_no) AS field_count"),
+            F.expr("bit_count(bit_or(shiftleft(1, field_no))) AS distinct_fields"),
+            F.count_if(is_time).alias("time_count"),
+            F.bool_or(F.when(~is_time, malformed)).alias("malformed"),
+            F.max(F.when(is_time, meter_time("value"))).alias("sample"),
+            *(
+                F.expr(f"max(IF(field_no = {number[name]}, try_cast(value AS {kind}), NULL)) AS {name}")
+                for name, kind in METER_VALUES.items()
+            ),
+        )
     )
-    stored_count = " + ".join(f"int({name} IS NOT NULL)" for name in fields)
+    stored_count = " + ".join(f"int({name} IS NOT NULL)" for name in number)
     checks = {
         "unfinished": "NOT finished",
         "repeated_code": "field_count > distinct_fields",
@@ -160,7 +157,6 @@ def meter_time(value: str) -> Column:
 
 def _parsed_lines(lines: DataFrame, header: str) -> DataFrame:
     """Telegram lines with the three parts of a data line, which are empty for other lines."""
-    field_of_code = ", ".join(f"'{code}', '{name}'" for code, name in FIELDS.items())
     parts = {
         name: F.regexp_extract("line", DATA_LINE, group)
         for group, name in enumerate(("code", "value", "unit"), start=1)
@@ -168,5 +164,6 @@ def _parsed_lines(lines: DataFrame, header: str) -> DataFrame:
     return (
         telegram_lines(lines, header)
         .withColumns(parts)
-        .withColumn("field", F.expr(f"try_element_at(map({field_of_code}), code)"))
+        .withColumn("field_no", F.expr(f"nullifzero(int(array_position(array{tuple(FIELDS)}, code)))"))
+        .withColumn("field", F.expr(f"get(array{tuple(FIELDS.values())}, field_no - 1)"))
     )

@@ -12,29 +12,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.energy.sites import with_capacity
-from suntally.operators.ranges import with_day
-from suntally.schemas import SITE_DAY
+from suntally.session import materialize
 
 
 class Relation(NamedTuple):
-    """SQL for a quantity, for what it follows, and for a scatter that is never worth reporting."""
+    """A quantity, the one that it follows, and SQL for a scatter that is never worth reporting."""
 
     quantity: str
     follows: str
     noise: str
 
 
-# Half a percent of the capacity, in W.
-POWER_NOISE = "greatest(5 * capacity_kwp, 10)"
+QUANTITIES = {
+    "input_w": "int(power_dc_1) + power_dc_2",
+    "output_w": "power_ac",
+    "dc_amps": "current_dc_1 + current_dc_2",
+    "dc_amps_apart": "current_dc_1 - current_dc_2",
+    "dc_volts_1": "voltage_dc_1",
+    "dc_volts_2": "voltage_dc_2",
+    "ac_volts": "nullifzero(greatest(voltage_ac_1, voltage_ac_2, voltage_ac_3))",
+    "ac_amps": "current_ac_1 + current_ac_2 + current_ac_3",
+    "degrees": "temperature",
+}
 
 RELATIONS = {
-    "output": Relation("power_ac", "int(power_dc_1) + power_dc_2", POWER_NOISE),
-    "tracker_balance": Relation("current_dc_1 - current_dc_2", "current_dc_1 + current_dc_2", "0.2"),
-    "voltage_dc_1": Relation("voltage_dc_1", "temperature", "5"),
-    "voltage_dc_2": Relation("voltage_dc_2", "temperature", "5"),
-    "voltage_ac": Relation("greatest(voltage_ac_1, voltage_ac_2, voltage_ac_3)", "power_ac", "1"),
-    "current_ac": Relation("current_ac_1 + current_ac_2 + current_ac_3", "power_ac", "0.2"),
-    "temperature": Relation("temperature", "power_ac", "1"),
+    "output": Relation("output_w", "input_w", "greatest(5 * capacity_kwp, 10)"),
+    "tracker_balance": Relation("dc_amps_apart", "dc_amps", "0.2"),
+    "voltage_dc_1": Relation("dc_volts_1", "degrees", "5"),
+    "voltage_dc_2": Relation("dc_volts_2", "degrees", "5"),
+    "voltage_ac": Relation("ac_volts", "output_w", "1"),
+    "current_ac": Relation("ac_amps", "output_w", "0.2"),
+    "temperature": Relation("degrees", "output_w", "1"),
 }
 
 
@@ -45,39 +53,44 @@ def anomaly_scores(inverter: DataFrame, sites: DataFrame, threshold: float = 5.0
     fitted apart. Relations that lack a value are skipped; a reading with none at all scores 0.
     """
     regime = ["site_id", "producing"]
-    values = with_day(inverter).selectExpr(
-        *SITE_DAY,
+    values = inverter.selectExpr(
+        "site_id",
         "sample",
         "zeroifnull(greatest(power_dc_1, power_dc_2, power_ac)) > 0 AS producing",
-        *(f"double({relation.quantity}) AS {name}_y" for name, relation in RELATIONS.items()),
-        *(f"double({relation.follows}) AS {name}_x" for name, relation in RELATIONS.items()),
+        *(f"double({sql}) AS {name}" for name, sql in QUANTITIES.items()),
     )
-    lines = values.groupBy(*regime).agg(F.collect_set("day").alias("days"), *(F.expr(_line(name)) for name in RELATIONS))
-    # A copy of the lines for each of a site's dates spreads a busy site over many tasks.
-    daily_lines = with_capacity(lines, sites).withColumn("day", F.explode("days"))
+    moments = values.groupBy(*regime).agg(*(F.expr(_moments(name)) for name in RELATIONS))
+    # Spark broadcasts the stored lines if they are small, and otherwise splits a busy site's part of the join.
+    lines = materialize(with_capacity(moments, sites).selectExpr(*regime, *map(_line, RELATIONS)))
     departures = ", ".join(
-        f"struct(abs({name}_y - {name}.mean_y - {name}.slope * ({name}_x - {name}.mean_x))"
-        f" / sqrt({name}.variance + pow({relation.noise}, 2)) AS score, '{name}' AS relation)"
-        for name, relation in RELATIONS.items()
+        f"abs({quantity} - {name}_line.offset - {name}_line.slope * {follows}) / {name}_line.scatter"
+        for name, (quantity, follows, _) in RELATIONS.items()
     )
     return (
-        values.join(daily_lines, [*regime, "day"])
-        .withColumn("worst", F.expr(f"greatest({departures})"))
+        values.join(lines, regime)
+        .selectExpr("site_id", "sample", f"array({departures}) AS departures")
+        .withColumn("score", F.zeroifnull(F.array_max("departures")))
         .selectExpr(
             "site_id",
             "sample",
-            "zeroifnull(worst.score) AS score",
-            "IF(worst.score > 0, worst.relation, NULL) AS relation",
-            f"zeroifnull(worst.score) > {threshold} AS is_anomaly",
+            "score",
+            f"IF(score > 0, array{tuple(RELATIONS)}[int(array_position(departures, score)) - 1], NULL) AS relation",
+            f"score > {threshold} AS is_anomaly",
         )
     )
 
 
+def _moments(name: str) -> str:
+    y, x, _ = RELATIONS[name]
+    terms = {"x": x, "y": y, "xx": f"{x} * {x}", "xy": f"{x} * {y}", "yy": f"{y} * {y}"}
+    means = ", ".join(f"avg(nvl2({x} + {y}, {term}, NULL)) AS {moment}" for moment, term in terms.items())
+    return f"struct({means}) AS {name}_mean"
+
+
 def _line(name: str) -> str:
-    pair = f"{name}_y, {name}_x"
-    slope = f"zeroifnull(regr_slope({pair}))"
-    variance = f"greatest(try_divide(regr_syy({pair}) - {slope} * regr_sxy({pair}), regr_count({pair})), 0)"
-    return (
-        f"struct(regr_avgx({pair}) AS mean_x, regr_avgy({pair}) AS mean_y, {slope} AS slope,"
-        f" {variance} AS variance) AS {name}"
-    )
+    """SQL for a relation's least-squares line and the scatter around it. A constant input gives a level line."""
+    x, y, xx, xy, yy = (f"{name}_mean.{moment}" for moment in ("x", "y", "xx", "xy", "yy"))
+    covariance = f"({xy} - {x} * {y})"
+    slope = f"IF({xx} - {x} * {x} > 1e-9 * {xx}, {covariance} / ({xx} - {x} * {x}), 0)"
+    scatter = f"sqrt(greatest({yy} - {y} * {y} - {slope} * {covariance}, 0) + pow({RELATIONS[name].noise}, 2))"
+    return f"struct({y} - {slope} * {x} AS offset, {slope} AS slope, {scatter} AS scatter) AS {name}_line"

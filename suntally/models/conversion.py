@@ -1,32 +1,63 @@
 """Each inverter's output as a line in its input, fitted so that trips and dips do not bend it."""
 
-from __future__ import annotations
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.analytics.inverters import converting
+from suntally.session import materialize, ship_with_tasks
 
-# A site's points are spread over this many shards, each of which gets a copy of the current line.
-SHARDS = 64
+ship_with_tasks(__name__)
 
-RESIDUAL = "abs(y - mean_y - gain * (x - mean_x))"
+LINES = "site_id bigint, reading_count bigint, gain double, offset_w double, mean_abs_error_w double"
 
 
 def robust_conversion_line(
-    inverter: DataFrame, limit_w: int = 25, passes: int = 10, min_readings: int = 20
+    inverter: DataFrame, limit_w: int = 25, passes: int = 10, min_readings: int = 20, task_points: int = 200_000
 ) -> DataFrame:
     """Per site, ``power_ac = offset_w + gain * power_dc`` under Huber's loss.
 
     Starting from least squares, each pass refits with less weight on the readings more than ``limit_w`` off
-    the line. Equal readings are counted once beforehand, and the points are shuffled only once.
+    the line. Equal readings are first merged into one counted point. A site with at most ``task_points``
+    points does all passes within a task; a larger one is spread over the cluster, with a job per pass.
     """
-    points = (
-        converting(inverter)
-        .selectExpr("site_id", "power_dc AS x", "power_ac AS y", f"pmod(hash(power_dc), {SHARDS}) AS shard")
-        .groupBy("site_id", "shard", "x", "y")
-        .count()
+    points = materialize(
+        converting(inverter).groupBy("site_id", F.expr("power_dc AS x"), F.expr("power_ac AS y")).count()
     )
+    # There are at most 1 / task_points as many large sites as points.
+    large = materialize(points.groupBy("site_id").count().where(F.col("count") > task_points).select("site_id"))
+
+    def fit_site(site: pd.DataFrame) -> pd.DataFrame:
+        if site["count"].sum() < min_readings or site["x"].min() == site["x"].max():
+            return pd.DataFrame()
+        line = _fit_in_task(*(site[name].to_numpy(float) for name in ("x", "y", "count")), limit_w, passes)
+        return pd.DataFrame([(site["site_id"].iloc[0], site["count"].sum(), *line)])
+
+    lines = points.join(large, "site_id", "left_anti").groupBy("site_id").applyInPandas(fit_site, LINES)
+    if large.isEmpty():
+        return lines
+    spread = materialize(points.join(large, "site_id", "left_semi"))
+    return lines.union(_fit_across_tasks(spread, limit_w, passes, min_readings))
+
+
+def _fit_in_task(
+    x: np.ndarray, y: np.ndarray, counts: np.ndarray, limit_w: int, passes: int
+) -> tuple[float, float, float]:
+    weights = counts
+    for _ in range(passes + 1):
+        mean_x, mean_y = np.average(x, weights=weights), np.average(y, weights=weights)
+        gain = (weights * (x - mean_x) * (y - mean_y)).sum() / (weights * (x - mean_x) ** 2).sum()
+        residuals = np.abs(y - mean_y - gain * (x - mean_x))
+        weights = counts * limit_w / np.maximum(residuals, limit_w)
+    return gain, mean_y - gain * mean_x, np.average(residuals, weights=counts)
+
+
+def _fit_across_tasks(points: DataFrame, limit_w: int, passes: int, min_readings: int) -> DataFrame:
+    """The same fit as ``_fit_in_task``. Sums are taken around the previous mean, which keeps them precise."""
+    residual = "abs(y - mean_y - gain * (x - mean_x))"
+    covariance = "sum(w * dx * y) - sum(w * dx) * sum(w * y) / sum(w)"
+    variance = "sum(w * dx * dx) - sum(w * dx) * sum(w * dx) / sum(w)"
     lines = (
         points.groupBy("site_id")
         .agg(
@@ -35,30 +66,24 @@ def robust_conversion_line(
         )
         .where("fits")
     )
-
-    def beside_points(per_site: DataFrame) -> DataFrame:
-        copies = per_site.selectExpr("*", f"explode(sequence(0, {SHARDS - 1})) AS shard")
-        return points.join(copies.hint("shuffle_hash"), ["site_id", "shard"])
-
-    for weight in ["count", *[f"count * {limit_w} / greatest({limit_w}, {RESIDUAL})"] * passes]:
-        lines = _weighted_line(beside_points(lines), weight)
-    return beside_points(lines).groupBy("site_id").agg(
-        F.sum("count").alias("reading_count"),
-        F.any_value("gain").alias("gain"),
-        F.expr("any_value(mean_y - gain * mean_x) AS offset_w"),
-        F.expr(f"sum(count * {RESIDUAL}) / sum(count) AS mean_abs_error_w"),
-    )
-
-
-def _weighted_line(points: DataFrame, weight: str) -> DataFrame:
-    """The line through the weighted means. Sums are taken around the previous mean, which keeps them precise."""
-    gain = "(sum(w) * sum(w * dx * y) - sum(w * dx) * sum(w * y)) / (sum(w) * sum(w * dx * dx) - pow(sum(w * dx), 2))"
+    for weight in ["count", *[f"count * {limit_w} / greatest({residual}, {limit_w})"] * passes]:
+        lines = (
+            points.join(materialize(lines), "site_id")
+            .selectExpr("site_id", "x", "y", "x - mean_x AS dx", f"double({weight}) AS w")
+            .groupBy("site_id")
+            .agg(
+                F.expr("sum(w * x) / sum(w) AS mean_x"),
+                F.expr("sum(w * y) / sum(w) AS mean_y"),
+                F.expr(f"({covariance}) / ({variance}) AS gain"),
+            )
+        )
     return (
-        points.selectExpr("site_id", "x", "y", "x - mean_x AS dx", f"double({weight}) AS w")
+        points.join(materialize(lines), "site_id")
         .groupBy("site_id")
         .agg(
-            F.expr("sum(w * x) / sum(w) AS mean_x"),
-            F.expr("sum(w * y) / sum(w) AS mean_y"),
-            F.expr(f"{gain} AS gain"),
+            F.sum("count").alias("reading_count"),
+            F.any_value("gain").alias("gain"),
+            F.expr("any_value(mean_y - gain * mean_x) AS offset_w"),
+            F.expr(f"sum(count * {residual}) / sum(count) AS mean_abs_error_w"),
         )
     )

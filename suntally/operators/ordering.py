@@ -14,11 +14,18 @@ from suntally.functions import ColumnOrName
 
 Aggregate = Callable[[ColumnOrName], Column]
 
-# For each aggregate that can run across blocks, how two of its partial results combine.
+
+def nearest(value: ColumnOrName) -> Column:
+    """For ``with_running``: the non-null value of the closest row."""
+    return F.last(value, ignorenulls=True)
+
+
+# For each aggregate that can run across blocks, how its result within a block combines with that of the others.
 _COMBINE = {
     F.max: F.greatest,
     F.min: F.least,
-    F.sum: lambda left, right: F.zeroifnull(left) + F.zeroifnull(right),
+    F.sum: lambda within, beyond: F.zeroifnull(within) + F.zeroifnull(beyond),
+    nearest: F.coalesce,
 }
 
 
@@ -74,22 +81,23 @@ def with_running(
 ) -> DataFrame:
     """Add aggregates over each row's strictly ``earlier`` or strictly ``later`` rows of the same key.
 
-    Both map a new column's name to ``F.max``, ``F.min`` or ``F.sum`` and its input. Over no rows a sum is 0
-    and an extreme is null. One summary row per block carries the other blocks' part.
+    Both map a new column's name to ``F.max``, ``F.min``, ``F.sum`` or ``nearest``, and its input. Over no rows
+    a sum is 0 and the others are null. One summary row per block carries the other blocks' part.
     """
-    ascending, descending = F.asc(order), F.desc(order)
-    wanted = [(name, *spec, ascending, F.asc(block)) for name, spec in (earlier or {}).items()]
-    wanted += [(name, *spec, descending, F.desc(block)) for name, spec in (later or {}).items()]
-
-    def preceding(partition: Sequence[str], direction: Column):
-        return Window.partitionBy(*partition).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
-
     per_block, carried, combined = [], {}, {}
-    for name, aggregate, value, row_order, block_order in wanted:
-        per_block.append(aggregate(value).alias(name))
-        carried[name] = aggregate(name).over(preceding(key, block_order))
-        within = aggregate(value).over(preceding([*key, block], row_order))
-        combined[name] = _COMBINE[aggregate](F.col(name), within)
-
+    for wanted, direction, closest in ((earlier, F.asc, F.max_by), (later, F.desc, F.min_by)):
+        if not wanted:
+            continue
+        passed = Window.rowsBetween(Window.unboundedPreceding, -1)
+        other_blocks = passed.partitionBy(*key).orderBy(direction(block))
+        own_block = passed.partitionBy(*key, block).orderBy(direction(order))
+        for name, (aggregate, value) in wanted.items():
+            summary = closest(value, F.nvl2(value, order, F.lit(None))) if aggregate is nearest else aggregate(value)
+            per_block.append(summary.alias(name))
+            carried[name] = aggregate(name).over(other_blocks)
+            combined[name] = _COMBINE[aggregate](aggregate(value).over(own_block), name)
+
+    # The join implies this filter. Stated up front, it is the same on both sides, which can then share a scan.
+    rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*key, block)))
     summaries = rows.groupBy(*key, block).agg(*per_block).withColumns(carried)
     return rows.join(summaries, [*key, block]).withColumns(combined)

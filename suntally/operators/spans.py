@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from suntally.functions.clock import MICROSECOND, interval, to_micros
 from suntally.operators.ordering import Aggregate
+from suntally.session import checkpoint
 
 Measures = Mapping[str, Aggregate]
 
@@ -34,7 +35,8 @@ def runs(
 
     points = rows.withColumns({"started_at": F.col("sample"), "ended_at": F.col("sample")})
     pieces = _merge(_number(points, in_day, continues(in_day)), [*key, "day", state, "span_no"], measures)
-    pieces = pieces.withColumn("outer", (F.col("span_no") == 1) | F.lead("span_no").over(in_day).isNull())
+    is_outer = (F.col("span_no") == 1) | F.lead("span_no").over(in_day).isNull()
+    pieces = checkpoint(pieces.withColumn("outer", is_outer))
 
     crosses_midnight = continues(across_days) & (F.lag("day").over(across_days) < F.col("day"))
     outer = _number(pieces.where(F.col("outer")), across_days, crosses_midnight)

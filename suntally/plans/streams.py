@@ -11,13 +11,13 @@ from suntally.energy.days import DAILY_OUTPUT
 from suntally.energy.status import STATUS, TRACKER_COLUMNS
 from suntally.functions.clock import to_micros
 from suntally.plans.ingest import trial_store
-from suntally.schemas import ARRIVALS, FEEDS, FRAMES, LINES
+from suntally.schemas import ARRIVALS, FEEDS, FRAMES, LINES, METER_COUNTERS
 from suntally.session import work_folder
 from suntally.sources.fleet import Fleet
 from suntally.sources.revisions import RevisedTable
 from suntally.sources.tables import Table
 from suntally.streaming import arrivals, balances, ingest, sessions, snapshot, status
-from suntally.streaming.runner import Recording, replay
+from suntally.streaming.replay import Recording, replay
 
 
 def stream_inverter_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,29 +46,42 @@ def stream_interval_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's daily totals, kept current from the two feeds."""
-    location = work_folder(spark, "daily")
-    replay(partial(balances.stream_daily_output, location=location), *_feeds(Fleet(spark, data_dir), *FEEDS))
+    fleet, location = Fleet(spark, data_dir), work_folder(spark, "daily")
+    replay(
+        partial(balances.stream_daily_output, location=location),
+        _feed(fleet, "meter", *METER_COUNTERS),
+        _feed(fleet, "inverter", "power_ac", "yield_total"),
+    )
     return RevisedTable(spark, location, DAILY_OUTPUT).read()
 
 
 def stream_energy_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's twelve dashboard figures as of its latest reading."""
-    location = work_folder(spark, "snapshot")
-    replay(partial(snapshot.stream_energy_snapshot, location=location), *_feeds(Fleet(spark, data_dir), *FEEDS))
-    return snapshot.current_snapshot(RevisedTable(spark, location, snapshot.LIVE_SNAPSHOT))
+    fleet, location = Fleet(spark, data_dir), work_folder(spark, "snapshot")
+    replay(
+        partial(snapshot.stream_energy_snapshot, location=location),
+        _feed(fleet, "meter", *METER_COUNTERS),
+        _feed(fleet, "inverter", "yield_today", "yield_total"),
+    )
+    return snapshot.current_snapshot(spark, location)
 
 
 def stream_live_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's momentary consumption, from the two feeds paired minute by minute."""
-    location = work_folder(spark, "consumption")
-    replay(partial(balances.stream_live_consumption, location=location), *_feeds(Fleet(spark, data_dir), *FEEDS))
+    fleet, location = Fleet(spark, data_dir), work_folder(spark, "consumption")
+    replay(
+        partial(balances.stream_live_consumption, location=location),
+        _feed(fleet, "meter", "power_in", "power_out"),
+        _feed(fleet, "inverter", "power_ac"),
+    )
     return RevisedTable(spark, location, balances.LIVE_CONSUMPTION).read()
 
 
 def stream_production_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inverter's unbroken spells of production, including those still going on."""
-    fleet, location = Fleet(spark, data_dir), work_folder(spark, "sessions")
-    replay(partial(sessions.stream_production_sessions, location=location), *_feeds(fleet, "inverter"))
+    location = work_folder(spark, "sessions")
+    recording = _feed(Fleet(spark, data_dir), "inverter", "power_ac", "yield_total")
+    replay(partial(sessions.stream_production_sessions, location=location), recording)
     return RevisedTable(spark, location, sessions.PRODUCTION_SESSIONS).read()
 
 
@@ -95,8 +108,8 @@ def stream_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.select("arrival_id", "site_id", "sample", "verdict", "too_late")
 
 
-def _feeds(fleet: Fleet, *feeds: str) -> list[Recording]:
-    return [Recording(fleet.readings(feed), FEEDS[feed], to_micros("sample")) for feed in feeds]
+def _feed(fleet: Fleet, feed: str, *columns: str) -> Recording:
+    return Recording(fleet.readings(feed), FEEDS[feed].only(*columns), to_micros("sample"))
 
 
 def _arrivals(fleet: Fleet) -> Recording:

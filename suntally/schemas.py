@@ -35,6 +35,10 @@ class Layout:
         """Expressions that select exactly these columns, in these types."""
         return [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.columns.items()]
 
+    def only(self, *names: str) -> Layout:
+        """The layout narrowed to its key and the given columns."""
+        return replace(self, columns={name: self.columns[name] for name in (*self.key, *names)})
+
     def adding(self, **columns: str) -> Layout:
         return replace(self, columns={**self.columns, **columns})
 

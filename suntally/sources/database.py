@@ -9,6 +9,7 @@ from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from suntally.schemas import Layout
 
@@ -41,19 +42,18 @@ class Database:
 def read_database(spark: SparkSession, database: Database, layout: Layout) -> DataFrame:
     """The table in its declared layout, read in key ranges over at most ``connections`` connections.
 
-    ``sample`` travels as text: JDBC would pass it through the JVM's time zone and its clock changes.
+    ``sample`` travels as text, since JDBC would pass it through the JVM's time zone and its clock changes. Its
+    hour is fetched apart, because an embedded database uses that zone even to write the text.
     """
-    source = (
-        f"(SELECT {', '.join(layout.names)}, CAST(sample AS VARCHAR(32)) AS sample_text"
-        f" FROM {database.table}) readings"
-    )
+    time_parts = "CAST(sample AS VARCHAR(32)) AS sample_text, {fn HOUR(sample)} AS sample_hour"
+    source = f"(SELECT {', '.join(layout.names)}, {time_parts} FROM {database.table}) readings"
     ranges = [_key_range(start, end) for start, end in pairwise([None, *_boundaries(spark, database), None])]
-    rows = _reader(spark, database).jdbc(database.url, source, predicates=ranges)
-    return rows.coalesce(database.connections).selectExpr(
-        *(
-            f"CAST({'sample_text' if name == 'sample' else name} AS {kind}) AS {name}"
-            for name, kind in layout.columns.items()
-        )
+    return (
+        _reader(spark, database)
+        .jdbc(database.url, source, predicates=ranges)
+        .coalesce(database.connections)
+        .withColumn("sample", F.expr("overlay(sample_text PLACING printf('%02d', int(sample_hour)) FROM 12)"))
+        .selectExpr(*layout.casts)
     )
 
 

@@ -28,6 +28,15 @@ def mark(spark: SparkSession, folder: str, name: str) -> None:
     system.createNewFile(path)
 
 
+def move(spark: SparkSession, source: str, folder: str) -> None:
+    """Move ``source``, if it exists, into ``folder``, which is created if need be."""
+    system, target = _locate(spark, folder)
+    _, path = _locate(spark, source)
+    system.mkdirs(target)
+    if system.exists(path) and not system.rename(path, _locate(spark, f"{folder}/{path.getName()}")[1]):
+        raise OSError(f"could not move {source} into {folder}")
+
+
 def folder_until_exit(spark: SparkSession, parent: str, purpose: str) -> str:
     """A new folder inside ``parent``, removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

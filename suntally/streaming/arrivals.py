@@ -35,9 +35,7 @@ AREA_POWER = Layout(
     "slot",
 )
 
-FIRST_POWERS = Layout(
-    {name: METER.columns[name] for name in (*READING_KEY, "power_in", "power_out")}, READING_KEY, "sample"
-)
+FIRST_POWERS = METER.only("power_in", "power_out")
 
 # The audit keeps what was delivered, so that a conflict can be looked into.
 ARRIVAL_AUDIT = Layout({**ARRIVALS.columns, "verdict": "string", "too_late": "boolean"}, ARRIVALS.key, "sample")

@@ -1,18 +1,15 @@
-"""Reading files as a stream, starting a job on it, and replaying stored history through a job."""
+"""Reading files as a stream, and starting a job on it."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from suntally.schemas import Layout
-from suntally.session import settings_applied, work_folder
+from suntally.session import settings_applied
 from suntally.sources.revisions import RevisedTable
 
 STREAM_SETTINGS = {
@@ -51,39 +48,6 @@ class Schedule:
 
 
 def read_stream(spark: SparkSession, source: str, layout: Layout, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that appear in ``source``, oldest first, at most ``max_files`` to a batch."""
-    reader = spark.readStream.schema(layout.ddl)
+    """The Parquet files that appear under ``source``, oldest first, at most ``max_files`` to a batch."""
+    reader = spark.readStream.schema(layout.ddl).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source)
-
-
-class Recording(NamedTuple):
-    """Stored rows, and a whole number that gives the order in which they are played back."""
-
-    rows: DataFrame
-    layout: Layout
-    order: Column
-
-
-def replay(start: Callable[..., StreamingQuery], *recordings: Recording, batches: int = 3) -> None:
-    """Play stored history through a streaming job, to backfill its tables or to rehearse it.
-
-    ``start`` gets a stream per recording, then ``schedule``. Each recording is cut into ``batches`` consecutive
-    parts, never between rows of equal order. The job is restarted for each, so it never sees half a part.
-    """
-    folder = work_folder(recordings[0].rows.sparkSession, "replay")
-    inboxes = [f"{folder}/inbox-{number}" for number in range(len(recordings))]
-    for parts in zip(*(_consecutive_parts(recording, batches) for recording in recordings)):
-        streams = []
-        for part, inbox, recording in zip(parts, inboxes, recordings):
-            part.selectExpr(*recording.layout.names).write.mode("append").parquet(inbox)
-            streams.append(read_stream(part.sparkSession, inbox, recording.layout))
-        start(*streams, schedule=Schedule(f"{folder}/progress", every=None)).awaitTermination()
-
-
-def _consecutive_parts(recording: Recording, count: int) -> list[DataFrame]:
-    rows, _, order = recording
-    (cuts,) = rows.select(F.percentile_approx(order, [part / count for part in range(count)], 100)).first()
-    bounds = [-(2**63), *(cuts or [0] * count)[1:], None]
-    return [
-        rows.where(order >= low if high is None else (order >= low) & (order < high)) for low, high in pairwise(bounds)
-    ]

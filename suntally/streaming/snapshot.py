@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,9 +40,9 @@ def stream_energy_snapshot(meter: DataFrame, inverter: DataFrame, location: str,
     return schedule.start(readings, write)
 
 
-def current_snapshot(table: RevisedTable) -> DataFrame:
+def current_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """The figures of the sites that have meter rows on the date of their latest reading."""
-    return table.read().where("metered").selectExpr(*SNAPSHOT.names)
+    return RevisedTable(spark, location, LIVE_SNAPSHOT).read().where("metered").selectExpr(*SNAPSHOT.names)
 
 
 def _as_readings(remembered: DataFrame) -> DataFrame:
