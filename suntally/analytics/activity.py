@@ -1,7 +1,5 @@
 """How many sites are reporting, from small daily summaries instead of the readings."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame

@@ -1,7 +1,5 @@
 """The daily energy balance seen by area, over time, by season and by subscription year."""
 
-from __future__ import annotations
-
 from datetime import date
 
 from pyspark.sql import DataFrame

@@ -1,7 +1,5 @@
 """What meter telegrams hold that ingest ignores: other codes, checksums, and the summer or winter letter."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

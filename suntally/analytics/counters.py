@@ -1,7 +1,5 @@
 """Lifetime counters that dip, spike, or restart when a device is swapped."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -109,7 +107,7 @@ def _steps(readings: DataFrame, counters: Sequence[str]) -> DataFrame:
     return (
         with_running(timed, ["site_id"], "day", "at", earlier=previous, later=following)
         .select("*", month_of("day"))
-        .selectExpr("site_id", "month", "at", f"stack({len(counters)}, {named}) AS (counter, value, since, before, after)")
+        .selectExpr("*", f"stack({len(counters)}, {named}) AS (counter, value, since, before, after)")
         .where("value IS NOT NULL")
         .selectExpr(
             "site_id",

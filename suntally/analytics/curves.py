@@ -1,7 +1,5 @@
 """Daily power curves reduced to the points needed to redraw them (Douglas and Peucker, 1973)."""
 
-from __future__ import annotations
-
 from collections.abc import Iterator
 from functools import partial
 

@@ -1,11 +1,9 @@
 """Voltage quality and phase loading, as the meters see them."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.energy.sites import with_area
@@ -14,6 +12,7 @@ from suntally.operators.quantiles import percentile, with_ranks
 from suntally.operators.ranges import with_day
 from suntally.operators.spans import number_sessions, runs, session_pieces
 from suntally.schemas import PHASES, SITE_DAY
+from suntally.session import checkpoint
 
 # Ten percent either side of 230 V.
 LOWEST_VOLTAGE, HIGHEST_VOLTAGE = 207, 253
@@ -62,6 +61,7 @@ def area_voltage_incidents(
         .where(F.col("max_voltage") > HIGHEST_VOLTAGE)
         .transform(session_pieces, ["site_id"], "sample", max_gap, {"reading_count": F.sum, "max_voltage": F.max})
         .join(sites.select("site_id", "grid_area").dropna(), "site_id")
+        .transform(checkpoint)
     )
     bounds = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
     incidents = number_sessions(overvoltage.groupBy(*area_bucket).agg(*bounds), ["grid_area"], max_gap)
@@ -86,13 +86,13 @@ def voltage_quantiles(meter: DataFrame, sites: DataFrame, percents: Sequence[int
     Voltages take few distinct values, so a histogram is as small as a sketch, and exact.
     """
     key = ["grid_area", "month"]
-    histogram = (
-        with_area(meter, sites)
-        .select("grid_area", month_of("sample"), F.explode(F.array(*VOLTAGES)).alias("volts"))
+    per_site = (
+        meter.select("site_id", month_of("sample"), F.explode(F.array(*VOLTAGES)).alias("volts"))
         .where("volts > 0")
-        .groupBy(*key, "volts")
+        .groupBy("site_id", "month", "volts")
         .count()
     )
+    histogram = with_area(per_site, sites).groupBy(*key, "volts").agg(F.sum("count").alias("count"))
     return (
         with_ranks(histogram, key, "volts")
         .groupBy(*key)

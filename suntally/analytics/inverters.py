@@ -1,7 +1,5 @@
 """Inverter health: states, clocks, efficiency, temperature and strings of panels."""
 
-from __future__ import annotations
-
 from datetime import timedelta
 
 from pyspark.sql import DataFrame

@@ -1,7 +1,5 @@
 """How complete and believable the stored data is."""
 
-from __future__ import annotations
-
 from datetime import timedelta
 from functools import reduce
 

@@ -1,7 +1,5 @@
 """Solar performance per installed kWp, compared between neighbours and between years."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

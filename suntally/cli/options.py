@@ -1,11 +1,10 @@
 """The options that commands share. A name means the same in every command that takes it."""
 
-from __future__ import annotations
-
 from datetime import date, datetime, timedelta
 
 from suntally.functions.periods import GRAINS
 from suntally.schemas import FEEDS
+from suntally.streaming.results import LIVE_TABLES
 
 
 def minutes(text: str) -> timedelta:
@@ -44,6 +43,7 @@ OPTIONS = {
     "one_per_slot": {"action": "store_true", "help": "keep only the earliest meter row of a slot"},
     "base_year": {"type": int, "help": "year whose months are listed"},
     "other_year": {"type": int, "help": "year to set beside it"},
+    "table": {"choices": tuple(LIVE_TABLES), "help": "which stream's result to read"},
     "plan": {"help": "a function of suntally.plans, such as analytics.reading_gaps"},
     "query": {"help": "Spark SQL over meter_readings, inverter_readings and inverter_repaired"},
 }

@@ -1,7 +1,5 @@
 """Commands that report on the store and prepare uploads."""
 
-from __future__ import annotations
-
 from datetime import date, datetime, timedelta
 from importlib import import_module
 
@@ -9,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from suntally.energy.repair import create_repaired_view
-from suntally.energy.status import interval_status, status_history
+from suntally.energy.status import interval_status
 from suntally.functions.clock import HOUR
-from suntally.jobs import publish
-from suntally.jobs.store import Store
+from suntally.jobs import history, publish
 from suntally.plans import REPORTING_START, reports
 from suntally.schemas import FEEDS
 from suntally.sources.fleet import Fleet
+from suntally.sources.store import Store
+from suntally.streaming.results import LIVE_TABLES
 
 PRINTED_ROWS = 50
 
@@ -44,8 +43,8 @@ def status(
 
 def backfill_status(spark: SparkSession, store: str) -> None:
     """Rebuild the store's five-minute status table for all history."""
-    tables = Store(spark, store)
-    tables.status.overwrite(status_history(tables.meter.read(), tables.inverter.read()))
+    fleet = Fleet(spark, store)
+    history.backfill_status(fleet.meter, fleet.inverter, Store(spark, store))
 
 
 def usage(
@@ -73,7 +72,12 @@ def sensors(spark: SparkSession, store: str, as_of: datetime, output: str | None
 
 
 def publish_status(
-    spark: SparkSession, store: str, outbox: str, as_of: datetime, lookback: timedelta = HOUR, one_per_slot: bool = False
+    spark: SparkSession,
+    store: str,
+    outbox: str,
+    as_of: datetime,
+    lookback: timedelta = HOUR,
+    one_per_slot: bool = False,
 ) -> None:
     """Write the recent five-minute status to an outbox as upload requests."""
     fleet = Fleet(spark, store)
@@ -92,6 +96,11 @@ def export_status(spark: SparkSession, store: str, output: str, outbox: str) ->
     publish.export_status_history(fleet.meter, fleet.inverter, output, outbox)
 
 
+def live(spark: SparkSession, store: str, table: str, output: str | None = None) -> None:
+    """The current rows of a table that a stream keeps."""
+    deliver(LIVE_TABLES[table](Store(spark, store)), output)
+
+
 def run(spark: SparkSession, store: str, plan: str, output: str | None = None) -> None:
     """Run one of the ready-made plans with its default settings."""
     module, _, name = plan.partition(".")
@@ -111,4 +120,16 @@ def sql(spark: SparkSession, store: str, query: str, output: str | None = None)
     deliver(spark.sql(query), output)
 
 
-COMMANDS = (status, backfill_status, usage, year_over_year, sensors, publish_status, publish_daily, export_status, run, sql)
+COMMANDS = (
+    status,
+    backfill_status,
+    usage,
+    year_over_year,
+    sensors,
+    publish_status,
+    publish_daily,
+    export_status,
+    live,
+    run,
+    sql,
+)

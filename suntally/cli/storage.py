@@ -1,28 +1,25 @@
 """Commands that get readings into the store, out of it, and keep it in order."""
 
-from __future__ import annotations
-
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from suntally.cli.reports import deliver
 from suntally.ingest.telegrams import HEADER
-from suntally.jobs import daily, ingest
-from suntally.jobs import store as jobs
-from suntally.jobs.store import Store
+from suntally.jobs import daily, history, ingest
 from suntally.operators.ranges import TimeRange
 from suntally.schemas import ARRIVALS, DUMPS, FEEDS, FRAMES, LINES, METER, SITES
-from suntally.sources.database import Database
+from suntally.sources import database
 from suntally.sources.exports import export_csv
 from suntally.sources.fleet import read_files
+from suntally.sources.store import Store
 from suntally.sources.tables import Table
 
 
 def load_store(spark: SparkSession, meter: str, inverter: str, store: str, output: str | None = None) -> None:
     """Check both reading tables, load them into the store by date, and report what each date holds."""
-    jobs.load_store(Store(spark, store), {"meter": meter, "inverter": inverter})
-    deliver(jobs.store_manifest(Store(spark, store)), output, "feed", "day")
+    history.load_store(Store(spark, store), {"meter": meter, "inverter": inverter})
+    deliver(history.store_manifest(Store(spark, store)), output, "feed", "day")
 
 
 def register_sites(spark: SparkSession, source: str, store: str, file_format: str = "parquet") -> None:
@@ -32,7 +29,7 @@ def register_sites(spark: SparkSession, source: str, store: str, file_format: st
 
 def copy_database(spark: SparkSession, config: str, output: str, feed: str = "inverter") -> None:
     """Copy a table of readings out of a relational database, and check that no row was lost."""
-    jobs.copy_database(Database.from_config(config), Table(spark, output, FEEDS[feed]))
+    database.copy_database(database.Database.from_config(config), Table(spark, output, FEEDS[feed]))
 
 
 def ingest_frames(
@@ -74,7 +71,7 @@ def rebuild_daily(spark: SparkSession, store: str) -> None:
 
 def thin_meter(spark: SparkSession, store: str, before: date, since: date = date.min) -> None:
     """Cut old meter history to about a row an hour, without changing any daily or monthly figure."""
-    jobs.thin_meter_history(Store(spark, store).meter, before, since)
+    history.thin_meter_history(Store(spark, store).meter, before, since)
 
 
 def export_meter(

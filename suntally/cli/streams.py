@@ -1,12 +1,10 @@
 """Commands that watch folders of Parquet files and keep a table current."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from suntally.jobs.store import Store
 from suntally.schemas import ARRIVALS, FRAMES, INVERTER, LINES, METER
+from suntally.sources.store import Store
 from suntally.streaming import arrivals, balances, ingest, sessions, snapshot, status
 from suntally.streaming.runner import Schedule, read_stream
 
@@ -21,44 +19,44 @@ def stream_telegrams(spark: SparkSession, source: str, store: str, schedule: Sch
     return ingest.stream_meter_ingest(read_stream(spark, source, LINES), Store(spark, store), schedule)
 
 
-def stream_status(spark: SparkSession, source: str, store: str, output: str, schedule: Schedule) -> StreamingQuery:
+def stream_status(spark: SparkSession, source: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Store arriving meter rows, and revise the five-minute status that they change."""
-    return status.stream_status(read_stream(spark, source, ARRIVALS), Store(spark, store), output, schedule)
+    return status.stream_status(read_stream(spark, source, ARRIVALS), Store(spark, store), schedule)
 
 
-def stream_daily(spark: SparkSession, meter: str, inverter: str, output: str, schedule: Schedule) -> StreamingQuery:
+def stream_daily(spark: SparkSession, meter: str, inverter: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Keep daily totals current from the two feeds."""
-    return balances.stream_daily_output(*_feeds(spark, meter, inverter), output, schedule)
+    return balances.stream_daily_output(*_feeds(spark, meter, inverter), Store(spark, store), schedule)
 
 
-def stream_snapshot(spark: SparkSession, meter: str, inverter: str, output: str, schedule: Schedule) -> StreamingQuery:
+def stream_snapshot(spark: SparkSession, meter: str, inverter: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Keep each site's twelve dashboard figures current from the two feeds."""
-    return snapshot.stream_energy_snapshot(*_feeds(spark, meter, inverter), output, schedule)
+    return snapshot.stream_energy_snapshot(*_feeds(spark, meter, inverter), Store(spark, store), schedule)
 
 
-def stream_consumption(spark: SparkSession, meter: str, inverter: str, output: str, schedule: Schedule) -> StreamingQuery:
+def stream_consumption(spark: SparkSession, meter: str, inverter: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Pair the two feeds minute by minute into momentary consumption."""
-    return balances.stream_live_consumption(*_feeds(spark, meter, inverter), output, schedule)
+    return balances.stream_live_consumption(*_feeds(spark, meter, inverter), Store(spark, store), schedule)
 
 
-def stream_sessions(spark: SparkSession, inverter: str, output: str, schedule: Schedule) -> StreamingQuery:
+def stream_sessions(spark: SparkSession, inverter: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Track each inverter's spells of production."""
-    return sessions.stream_production_sessions(read_stream(spark, inverter, INVERTER), output, schedule)
+    return sessions.stream_production_sessions(read_stream(spark, inverter, INVERTER), Store(spark, store), schedule)
 
 
-def stream_silences(spark: SparkSession, source: str, output: str, schedule: Schedule) -> StreamingQuery:
+def stream_silences(spark: SparkSession, source: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Raise an alert when a site's meter rows stop arriving, and close it when they resume."""
-    return sessions.stream_silent_sites(read_stream(spark, source, ARRIVALS), output, schedule)
+    return sessions.stream_silent_sites(read_stream(spark, source, ARRIVALS), Store(spark, store), schedule)
 
 
-def stream_areas(spark: SparkSession, source: str, sites: str, output: str, schedule: Schedule) -> StreamingQuery:
+def stream_areas(spark: SparkSession, source: str, sites: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Keep each grid area's five-minute import and export current from arriving meter rows."""
-    return arrivals.stream_area_power(read_stream(spark, source, ARRIVALS), sites, output, schedule)
+    return arrivals.stream_area_power(read_stream(spark, source, ARRIVALS), sites, Store(spark, store), schedule)
 
 
-def stream_audit(spark: SparkSession, source: str, output: str, schedule: Schedule) -> StreamingQuery:
+def stream_audit(spark: SparkSession, source: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Label every arriving meter row as fresh, out of order, replayed or conflicting."""
-    return arrivals.stream_arrival_audit(read_stream(spark, source, ARRIVALS), output, schedule)
+    return arrivals.stream_arrival_audit(read_stream(spark, source, ARRIVALS), Store(spark, store), schedule)
 
 
 def _feeds(spark: SparkSession, meter: str, inverter: str) -> tuple[DataFrame, DataFrame]:

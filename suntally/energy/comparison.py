@@ -1,7 +1,5 @@
 """Two years' yields side by side."""
 
-from __future__ import annotations
-
 from datetime import date
 
 from pyspark.sql import Column, DataFrame

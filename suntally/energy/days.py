@@ -4,8 +4,6 @@ Most reports start here. The reduction happens before the shuffle, and afterward
 as the calendar has dates, so windows over a site stay small however often it was polled.
 """
 
-from __future__ import annotations
-
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window

@@ -1,7 +1,5 @@
 """Repairs for the inverter's daily counter, which keeps yesterday's value into the morning."""
 
-from __future__ import annotations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

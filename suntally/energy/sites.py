@@ -1,7 +1,5 @@
 """Lookups in the register of sites. It grows with the fleet, so Spark decides by size whether to broadcast it."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 
 UNKNOWN_AREA = "unknown"

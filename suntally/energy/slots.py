@@ -1,7 +1,5 @@
 """The two feeds on a common time grid. Each is polled on its own clock, so their times never agree."""
 
-from __future__ import annotations
-
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window

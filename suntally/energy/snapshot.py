@@ -1,7 +1,5 @@
 """The twelve daily and lifetime figures that a home dashboard shows."""
 
-from __future__ import annotations
-
 from datetime import datetime
 
 from pyspark.sql import DataFrame

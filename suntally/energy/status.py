@@ -1,7 +1,5 @@
 """Five-minute status: energy generated and consumed since midnight, momentary power, inverter diagnostics."""
 
-from __future__ import annotations
-
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame

@@ -1,7 +1,5 @@
 """Request bodies for a solar monitoring service. Nothing is sent from here."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame

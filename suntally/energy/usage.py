@@ -1,7 +1,5 @@
 """The usage report: import, export, generation, consumption and self-sufficiency per period."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Sequence
 from datetime import date
 

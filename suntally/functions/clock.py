@@ -4,8 +4,6 @@ Spark's ``date_trunc``, ``date_format`` and ``timestampdiff`` pass a ``timestamp
 zone, which shifts times near that zone's clock changes. Subtraction and ``timestampadd`` do not.
 """
 
-from __future__ import annotations
-
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column

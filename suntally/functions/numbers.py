@@ -1,7 +1,5 @@
 """Unit conversions and ratios. A zero divisor gives null, so that one site cannot fail a fleet's job."""
 
-from __future__ import annotations
-
 import operator
 from collections.abc import Iterable
 from functools import reduce

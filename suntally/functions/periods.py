@@ -1,7 +1,5 @@
 """Labels of the calendar periods by which reports are grouped."""
 
-from __future__ import annotations
-
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame

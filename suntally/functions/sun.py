@@ -1,7 +1,5 @@
 """Where the sun stands, to about a degree."""
 
-from __future__ import annotations
-
 import math
 from dataclasses import dataclass
 

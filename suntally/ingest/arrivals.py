@@ -1,7 +1,5 @@
 """Parsed meter rows on their way to the store."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 
 from suntally.ingest import first_failure

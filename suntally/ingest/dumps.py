@@ -1,7 +1,5 @@
 """Inverter history that households exported from their own databases as comma-separated lines."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

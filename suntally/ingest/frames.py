@@ -4,8 +4,6 @@ The steps are projections, so they run as one stage without a shuffle. Their exp
 the frame layout as SQL text, which plans much faster than the equivalent chain of ``Column`` calls.
 """
 
-from __future__ import annotations
-
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame

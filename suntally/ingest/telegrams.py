@@ -5,8 +5,6 @@ It is identified by its capture and ``header_line_no``. A capture may be of any
 blocks of lines.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

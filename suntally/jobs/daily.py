@@ -1,7 +1,5 @@
 """Keeping the stored daily totals in step with the readings."""
 
-from __future__ import annotations
-
 from collections.abc import Iterable
 from datetime import date
 
@@ -10,11 +8,12 @@ from pyspark.sql import functions as F
 
 from suntally.energy.days import DAILY_OUTPUT, daily_output
 from suntally.jobs.ingest import ingest_arrivals, ingest_frames, ingest_telegrams
-from suntally.jobs.store import Store
 from suntally.operators.ranges import days_around, on_dates
 from suntally.schemas import SITE_DAY
 from suntally.session import checkpoint
 from suntally.sources import folders
+from suntally.sources.store import Store
+from suntally.sources.tables import Table
 
 FIGURES = [name for name in DAILY_OUTPUT.names if name not in SITE_DAY]
 
@@ -22,10 +21,21 @@ FIGURES = [name for name in DAILY_OUTPUT.names if name not in SITE_DAY]
 BUILT = "_BUILT"
 
 
+def daily_table(store: Store) -> Table:
+    return store.table("daily_output", DAILY_OUTPUT)
+
+
+def write_daily(meter: DataFrame, inverter: DataFrame, store: Store) -> Table:
+    """Write the daily totals of all the given readings to the store, and return that table."""
+    table = daily_table(store)
+    table.overwrite(daily_output(meter, inverter))
+    folders.mark(store.spark, table.location, BUILT)
+    return table
+
+
 def rebuild_daily(store: Store) -> None:
     """Compute the daily table from all stored readings."""
-    store.daily.overwrite(daily_output(store.meter.read(), store.inverter.read()))
-    folders.mark(store.spark, store.daily.location, BUILT)
+    write_daily(store.meter.read(), store.inverter.read(), store)
 
 
 def revise_daily(store: Store, touched: Iterable[date]) -> DataFrame:
@@ -34,10 +44,11 @@ def revise_daily(store: Store, touched: Iterable[date]) -> DataFrame:
     Such a reading can change its own date and, as a baseline, the next; no other dates are recomputed.
     Returns the rows that were inserted or updated, which must be published again.
     """
-    store.daily.recover()
+    table = daily_table(store)
+    table.recover()
     days = days_around(touched, 0, 1)
     recomputed = daily_output(store.meter.read(days_around(days, 1, 0)), store.inverter.read(days))
-    stored = store.daily.read(days).select(*SITE_DAY, F.struct(*FIGURES).alias("old"))
+    stored = table.read(days).select(*SITE_DAY, F.struct(*FIGURES).alias("old"))
     changes = checkpoint(
         on_dates(recomputed, days)
         .join(stored, SITE_DAY, "left")
@@ -49,7 +60,7 @@ def revise_daily(store: Store, touched: Iterable[date]) -> DataFrame:
             "old.consumed_wh AS old_consumed_wh",
         )
     )
-    store.daily.upsert(changes)
+    table.upsert(changes)
     return changes
 
 
@@ -64,7 +75,7 @@ def nightly_run(frames: DataFrame, lines: DataFrame, store: Store) -> None:
     The touched dates come from the captures, not from what was added, so a rerun finds them again.
     """
     touched = ingest_frames(frames, store) + ingest_telegrams(lines, store)
-    if folders.is_marked(store.spark, store.daily.location, BUILT):
+    if folders.exists(store.spark, f"{daily_table(store).location}/{BUILT}"):
         revise_daily(store, touched)
     else:
         rebuild_daily(store)

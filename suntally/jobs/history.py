@@ -1,19 +1,14 @@
-"""The fleet's store: where its tables lie, and how history gets in and is kept small."""
+"""Loading history into the store, deriving its status, and keeping it small."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
 from datetime import date
-from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.energy.days import DAILY_OUTPUT
-from suntally.energy.status import STATUS
+from suntally.energy.status import STATUS, status_history
 from suntally.operators.ranges import with_day
 from suntally.schemas import FEEDS, METER_COUNTERS, READING_KEY, SITE_DAY, Layout
-from suntally.sources.database import Database, count_rows, read_database
+from suntally.sources.store import Store
 from suntally.sources.tables import Table
 
 # The counter whose sum serves as each feed's fingerprint in the manifest.
@@ -21,41 +16,7 @@ FINGERPRINTS = {"meter": "kwh_in_1", "inverter": "yield_total"}
 
 
 class InvalidReadings(ValueError):
-    """Readings that break the store's layout or key, or a copy that lost some."""
-
-
-@dataclass(frozen=True)
-class Store:
-    """A folder of stored tables. They are named as ``Fleet`` expects, so every report can run on it."""
-
-    spark: SparkSession
-    folder: str
-    split: Literal["day", "month"] = "day"
-
-    def table(self, name: str, layout: Layout) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}.parquet", layout, self.split)
-
-    def readings(self, feed: str) -> Table:
-        return self.table(f"{feed}_readings", FEEDS[feed])
-
-    def quarantine(self, name: str, layout: Layout) -> Table:
-        return Table(self.spark, f"{self.folder}/rejected_{name}.parquet", layout.adding(verdict="string"), "month")
-
-    @property
-    def meter(self) -> Table:
-        return self.readings("meter")
-
-    @property
-    def inverter(self) -> Table:
-        return self.readings("inverter")
-
-    @property
-    def daily(self) -> Table:
-        return self.table("daily_output", DAILY_OUTPUT)
-
-    @property
-    def status(self) -> Table:
-        return self.table("status", STATUS)
+    """Readings that break the store's layout or key."""
 
 
 def check_readings(readings: DataFrame, layout: Layout) -> None:
@@ -69,7 +30,7 @@ def check_readings(readings: DataFrame, layout: Layout) -> None:
 
 
 def load_store(store: Store, sources: dict[str, str]) -> None:
-    """Load the Parquet files of each feed in ``sources``, replacing the dates that they cover.
+    """Load the Parquet files of each feed in ``sources``, replacing the subfolders into which they fall.
 
     Nothing is written unless all of them pass ``check_readings``.
     """
@@ -98,12 +59,11 @@ def store_manifest(store: Store) -> DataFrame:
     )
 
 
-def copy_database(database: Database, target: Table) -> None:
-    """Copy a database table that is not being written to, and check the copy's size against it."""
-    target.overwrite(read_database(target.spark, database, target.layout))
-    copied, expected = target.read().count(), count_rows(target.spark, database)
-    if copied != expected:
-        raise InvalidReadings(f"{target.location} holds {copied} rows, but {database.table} has {expected}")
+def backfill_status(meter: DataFrame, inverter: DataFrame, store: Store) -> Table:
+    """Write the five-minute status of all history to the store, and return that table."""
+    table = store.table("status", STATUS)
+    table.overwrite(status_history(meter, inverter))
+    return table
 
 
 def thinned(meter: DataFrame, before: date) -> DataFrame:

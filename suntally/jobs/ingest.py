@@ -1,11 +1,10 @@
 """Adding raw captures to the store.
 
-The first accepted reading for a site and time wins and is never updated, however late it comes, so running a
-job again adds nothing. Rejected input goes to a quarantine table with its verdict.
+The first accepted reading for a site and time wins and is never updated, however late it comes, so running a job
+again adds nothing. Rejected input goes to a quarantine table with its verdict. Each job returns the dates of the
+readings that it accepted, whether or not they were new.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,44 +15,53 @@ from suntally.ingest import ACCEPTED, REJECTED
 from suntally.ingest.arrivals import screen_arrivals
 from suntally.ingest.dumps import parse_dumps
 from suntally.ingest.frames import parse_frames
-from suntally.ingest.telegrams import HEADER, TELEGRAM, parse_telegrams
-from suntally.jobs.store import Store
+from suntally.ingest.telegrams import CAPTURE, HEADER, TELEGRAM, parse_telegrams, telegram_lines
 from suntally.operators.ordering import first_rows
-from suntally.schemas import ARRIVALS, DUMPS, FRAMES, READING_KEY, Layout
+from suntally.schemas import ARRIVALS, DUMPS, FRAMES, LINES, READING_KEY
 from suntally.session import cached
+from suntally.sources.store import Store
 from suntally.sources.tables import Table
 
-TELEGRAMS = Layout(dict.fromkeys(TELEGRAM, "bigint"), tuple(TELEGRAM))
+TELEGRAM_LINES = LINES.adding(header_line_no="bigint")
 
 
 def ingest_frames(frames: DataFrame, store: Store, signed_temperature: bool = False) -> list[date]:
-    """Add captured inverter replies. Returns the dates of the accepted ones, as do the other jobs here."""
-    parsed = parse_frames(frames, signed_temperature)
-    return _ingest(parsed, ["frame_id"], store.inverter, store.quarantine("frames", FRAMES))
+    """Add captured inverter replies."""
+    with cached(parse_frames(frames, signed_temperature)) as parsed:
+        _set_aside(parsed.where(REJECTED), store.quarantine("frames", FRAMES))
+        return _store_first(parsed.where(ACCEPTED), ["frame_id"], store.inverter)
 
 
 def ingest_telegrams(lines: DataFrame, store: Store, header: str = HEADER) -> list[date]:
-    """Add the telegrams of whole serial captures."""
-    parsed, arrival = parse_telegrams(lines, header), ["capture_id", "header_line_no"]
-    return _ingest(parsed, arrival, store.meter, store.quarantine("telegrams", TELEGRAMS))
+    """Add the telegrams of whole serial captures. A rejected one is set aside with all its lines."""
+    with cached(parse_telegrams(lines, header)) as parsed:
+        days = _store_first(parsed.where(ACCEPTED), ["capture_id", "header_line_no"], store.meter)
+        rejected = parsed.where(REJECTED).select(*TELEGRAM, "verdict")
+        text = telegram_lines(lines.join(rejected, CAPTURE, "left_semi"), header)
+        store.quarantine("telegrams", TELEGRAM_LINES).insert_absent(text.join(rejected, TELEGRAM), keys=lines)
+        return days
 
 
 def ingest_dumps(dumps: DataFrame, store: Store) -> list[date]:
     """Add the lines of households' own inverter exports."""
-    return _ingest(parse_dumps(dumps), ["line_id"], store.inverter, store.quarantine("dumps", DUMPS))
+    with cached(parse_dumps(dumps)) as parsed:
+        _set_aside(parsed.where(REJECTED), store.quarantine("dumps", DUMPS))
+        return _store_first(parsed.where(ACCEPTED), ["line_id"], store.inverter)
 
 
 def ingest_arrivals(arrivals: DataFrame, store: Store) -> list[date]:
     """Add meter rows that were parsed elsewhere."""
-    return _ingest(screen_arrivals(arrivals), ["arrival_id"], store.meter, store.quarantine("arrivals", ARRIVALS))
+    with cached(screen_arrivals(arrivals)) as screened:
+        _set_aside(screened.where(REJECTED), store.quarantine("arrivals", ARRIVALS))
+        return _store_first(screened.where(ACCEPTED), ["arrival_id"], store.meter)
+
+
+def _set_aside(rejected: DataFrame, quarantine: Table) -> None:
+    quarantine.insert_absent(rejected.selectExpr(*quarantine.layout.names).distinct(), keys=rejected)
 
 
-def _ingest(parsed: DataFrame, arrival: Sequence[str], readings: Table, quarantine: Table) -> list[date]:
-    with cached(parsed):
-        outcomes = parsed.selectExpr(f"IF({ACCEPTED}, to_date(sample), NULL)").distinct().collect()
-        days = sorted(day for (day,) in outcomes if day)
-        if len(days) < len(outcomes):
-            quarantine.insert_absent(parsed.where(REJECTED).selectExpr(*quarantine.layout.names).distinct())
-        accepted = parsed.where(ACCEPTED).selectExpr(*readings.layout.names, *arrival)
-        readings.insert_absent(first_rows(accepted, READING_KEY, F.struct(*arrival)), days)
+def _store_first(accepted: DataFrame, arrival: Sequence[str], readings: Table) -> list[date]:
+    days = sorted(readings.days_of(accepted))
+    candidates = accepted.selectExpr(*readings.layout.names, *arrival)
+    readings.insert_absent(first_rows(candidates, READING_KEY, F.struct(*arrival)), days, keys=accepted)
     return days

@@ -1,7 +1,5 @@
 """Filling the outboxes from which a sender uploads status and daily totals."""
 
-from __future__ import annotations
-
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame

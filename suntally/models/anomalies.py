@@ -4,8 +4,6 @@ At a healthy site each quantity follows another closely: output follows input, t
 and so on. A line is fitted to each such relation per site, and a reading is scored by its distance from them.
 """
 
-from __future__ import annotations
-
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame

@@ -1,7 +1,5 @@
 """Early warning of inverter errors, which tend to follow a climb in grid voltage or in temperature."""
 
-from __future__ import annotations
-
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -35,7 +33,9 @@ def fault_risk(frames: DataFrame, cutoff: datetime, horizon: timedelta = timedel
     error_at = F.expr("IF(status = 'ERROR', sample, NULL)")
     labelled = with_running(series, ["site_id"], "day", "sample", later={"next_error": (F.min, error_at)})
     features = {
-        f"{name}_over_{knot}": F.expr(f"greatest({name} - {knot}, 0)") for name, knots in KNOTS.items() for knot in knots
+        f"{name}_over_{knot}": F.expr(f"greatest({name} - {knot}, 0)")
+        for name, knots in KNOTS.items()
+        for knot in knots
     }
     running = checkpoint(
         _with_rises(labelled.where("status = 'NORMAL'"), series)

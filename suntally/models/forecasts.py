@@ -4,8 +4,6 @@ One model serves the fleet, so a new site is covered from its second day. It is
 ``first``, and every feature of a day comes from earlier dates.
 """
 
-from __future__ import annotations
-
 from datetime import date
 
 from pyspark.sql import Column, DataFrame

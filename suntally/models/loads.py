@@ -1,7 +1,5 @@
 """A home's consumption split into recurring loads, each recognised by when it occurs and how it behaves."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 # Bounds on what is sent to every task (6 MB of pivots at most), and on what one task compares at a time.
 MAX_PIVOTS = 32_768
 AUDIT_SAMPLE = 256
-SEARCHERS_PER_GROUP = 50_000
+SEARCHERS_PER_PART = 50_000
 DISTANCES_AT_ONCE = 2_000_000
 
 
@@ -68,7 +68,7 @@ def _search_cells(shapes: DataFrame, wanted: int, recall: float) -> DataFrame:
     probes = wanted
     if cell_count > wanted:
         probes = max(wanted, _probes_needed(shapes, pivots, sample[cell_count:], wanted, recall))
-    groups = max(1, math.ceil(probes * size / max(cell_count, 1) / SEARCHERS_PER_GROUP))
+    parts = max(1, math.ceil(probes * size / max(cell_count, 1) / SEARCHERS_PER_PART))
 
     @F.pandas_udf("array<int>")
     def nearest_cells(profile: pd.Series) -> pd.Series:
@@ -90,8 +90,9 @@ def _search_cells(shapes: DataFrame, wanted: int, recall: float) -> DataFrame:
         )
 
     placed = checkpoint(shapes.withColumn("cells", nearest_cells("profile")))
-    searchers = placed.selectExpr("explode(cells) AS cell", f"pmod(hash(shape_id), {groups}) AS part", "shape_id", "profile")
-    residents = placed.selectExpr("cells[0] AS cell", f"explode(sequence(0, {groups - 1})) AS part", "site_ids", "profile")
+    own_part, every_part = f"pmod(hash(shape_id), {parts}) AS part", f"explode(sequence(0, {parts - 1})) AS part"
+    searchers = placed.selectExpr("explode(cells) AS cell", own_part, "shape_id", "profile")
+    residents = placed.selectExpr("cells[0] AS cell", every_part, "site_ids", "profile")
     return (
         searchers.groupBy("cell", "part")
         .cogroup(residents.groupBy("cell", "part"))
@@ -110,7 +111,8 @@ def _probes_needed(shapes: DataFrame, pivots: np.ndarray, audited: np.ndarray, w
             for chosen in _nearest(audited, targets, wanted).T:
                 cells = _nearest(targets[chosen], pivots, 1)[:, 0]
                 distances = np.linalg.norm(audited - targets[chosen], axis=1)
-                yield pd.DataFrame({"auditee": auditees, "distance": distances, "probes": cell_ranks[auditees, cells] + 1})
+                probes = cell_ranks[auditees, cells] + 1
+                yield pd.DataFrame({"auditee": auditees, "distance": distances, "probes": probes})
 
     found = shapes.select("profile").mapInPandas(candidates, "auditee int, distance double, probes int")
     needed = [row.probes for row in _best(found, "auditee", ["distance"], wanted).collect()]

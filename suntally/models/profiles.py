@@ -1,7 +1,5 @@
 """The shape of each home's daily grid import, and segments of homes with similar shapes."""
 
-from __future__ import annotations
-
 from typing import NamedTuple
 
 import numpy as np

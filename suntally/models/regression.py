@@ -1,7 +1,5 @@
 """Linear models fitted with MLlib and applied as plain column expressions."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression

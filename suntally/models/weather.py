@@ -1,7 +1,5 @@
 """A day's specific yield as the site's own factor times the weather of its area on that date."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,7 +65,8 @@ def missing_generation_estimate(
 
     weather = "zeroifnull(clearness) * sunlight / site_factor"
     for scope in ("fleet", "area"):
-        weather = f"(zeroifnull({scope}_yield) + {PRIOR_SITES} * {weather}) / (zeroifnull({scope}_sites) + {PRIOR_SITES})"
+        seen, seen_by = f"zeroifnull({scope}_yield)", f"zeroifnull({scope}_sites)"
+        weather = f"({seen} + {PRIOR_SITES} * {weather}) / ({seen_by} + {PRIOR_SITES})"
     ceiling = F.col("capacity_kwp") * MAX_DAILY_YIELD
     floor = F.when(F.col("export_kwh").between(0, ceiling), F.col("export_kwh")).otherwise(0)
     return (

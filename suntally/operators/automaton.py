@@ -5,8 +5,6 @@ compose, so each block is reduced to a single move for all entry states at once,
 gives every block its true entry state.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator, Sequence
 from functools import cache
 from string import digits

@@ -3,8 +3,6 @@
 ``block`` always names a column that does not fall as ``order`` rises, such as the date of a time.
 """
 
-from __future__ import annotations
-
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window

@@ -1,7 +1,5 @@
 """Exact quantiles of groups too large for one task. Spark's own exact ones hold a group in memory."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window

@@ -4,8 +4,6 @@
 ``F.sum``, ``F.min`` and ``F.max``, because a span is put together from pieces.
 """
 
-from __future__ import annotations
-
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 

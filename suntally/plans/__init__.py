@@ -7,7 +7,20 @@ present take it as an argument, with fixed defaults so that their results can be
 
 from datetime import date, datetime
 
+from suntally.session import work_folder
+from suntally.sources.fleet import Fleet
+from suntally.sources.store import Store
+from suntally.sources.tables import Split
+
 AS_OF = datetime(2022, 11, 1, 13)
 TODAY = AS_OF.date()
 LAST_MONTH = date(2022, 10, 1)
 REPORTING_START = date(2021, 1, 1)
+
+
+def trial_store(fleet: Fleet, *feeds: str, split: Split = "month") -> Store:
+    """A new store that starts with the fleet's readings of the given feeds."""
+    store = Store(fleet.spark, work_folder(fleet.spark, "store"), split)
+    for feed in feeds:
+        store.readings(feed).append(fleet.readings(feed))
+    return store

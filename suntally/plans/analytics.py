@@ -1,7 +1,5 @@
 """Plans for fleet analytics: balances, data quality, demand, the grid and solar performance."""
 
-from __future__ import annotations
-
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,24 +1,14 @@
 """Plans that validate, decode and store raw captures."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 
 from suntally.analytics import captures
 from suntally.ingest import frames, telegrams
 from suntally.jobs import daily, ingest
-from suntally.jobs.store import Store
+from suntally.plans import trial_store
 from suntally.schemas import READING_KEY
-from suntally.session import work_folder
 from suntally.sources.fleet import Fleet
-
-
-def trial_store(fleet: Fleet, *feeds: str) -> Store:
-    """A new store that starts with the fleet's readings of the given feeds."""
-    store = Store(fleet.spark, work_folder(fleet.spark, "store"), split="month")
-    for feed in feeds:
-        store.readings(feed).append(fleet.readings(feed))
-    return store
+from suntally.sources.store import Store
 
 
 def ingest_inverter_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +48,7 @@ def raw_to_daily_output(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     store = trial_store(fleet, "meter", "inverter")
     daily.nightly_run(fleet.frames, fleet.lines, store)
-    return store.daily.read()
+    return daily.daily_table(store).read()
 
 
 def late_daily_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Plans that fit a model to the fleet's readings and apply it."""
 
-from __future__ import annotations
-
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession

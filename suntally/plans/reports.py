@@ -1,7 +1,5 @@
 """Plans for the energy reports and the series that they are built from."""
 
-from __future__ import annotations
-
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +8,8 @@ from suntally.energy import comparison, days, repair, slots, snapshot, status, u
 from suntally.functions.clock import HOUR
 from suntally.functions.periods import Grain
 from suntally.ingest.frames import full_readings
-from suntally.jobs import publish
-from suntally.jobs.store import Store
-from suntally.plans import AS_OF, REPORTING_START, TODAY
+from suntally.jobs import daily, history, publish
+from suntally.plans import AS_OF, REPORTING_START, TODAY, trial_store
 from suntally.schemas import METER_COUNTERS, READING_KEY
 from suntally.session import work_folder
 from suntally.sources.fleet import Fleet
@@ -30,9 +27,8 @@ def interval_status(
 
 def interval_status_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute status of all history, one row per slot, stored by date."""
-    fleet, table = Fleet(spark, data_dir), Store(spark, work_folder(spark, "store")).status
-    table.overwrite(status.status_history(fleet.meter, fleet.inverter))
-    return table.read().drop("day")
+    fleet = Fleet(spark, data_dir)
+    return history.backfill_status(fleet.meter, fleet.inverter, trial_store(fleet, split="day")).read().drop("day")
 
 
 def publish_status_batches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -49,9 +45,8 @@ def export_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_output_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's daily generation, export, peak power and consumption, as a stored table."""
-    fleet, table = Fleet(spark, data_dir), Store(spark, work_folder(spark, "store"), split="month").daily
-    table.overwrite(days.daily_output(fleet.meter, fleet.inverter))
-    return table.read()
+    fleet = Fleet(spark, data_dir)
+    return daily.write_daily(fleet.meter, fleet.inverter, trial_store(fleet)).read()
 
 
 def publish_daily_output(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH intervals AS (
-    SELECT site_id, feed, sample AS gap_start, lead(sample) OVER (PARTITION BY site_id, feed ORDER BY sample) AS gap_end,
+    SELECT site_id, feed, sample AS gap_start,
+        lead(sample) OVER (PARTITION BY site_id, feed ORDER BY sample) AS gap_end,
         epoch_us(gap_end) - epoch_us(gap_start) AS micros
     FROM ${both_feeds}
 ), judged AS (

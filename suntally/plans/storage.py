@@ -1,15 +1,12 @@
 """Plans that load, export and thin stored readings."""
 
-from __future__ import annotations
-
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from suntally.jobs import store as jobs
+from suntally.jobs import history
 from suntally.operators.ranges import TimeRange
-from suntally.plans import LAST_MONTH, TODAY
-from suntally.plans.ingest import trial_store
+from suntally.plans import LAST_MONTH, TODAY, trial_store
 from suntally.schemas import FEEDS, METER
 from suntally.session import work_folder
 from suntally.sources.exports import export_csv, read_csv_export
@@ -20,9 +17,10 @@ EXPORT_RANGE = TimeRange(datetime.combine(LAST_MONTH, time.min), datetime.combin
 
 def load_reading_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each date holds after both reading tables were checked and loaded into a store split by date."""
-    fleet, store = Fleet(spark, data_dir), jobs.Store(spark, work_folder(spark, "store"))
-    jobs.load_store(store, {feed: fleet.location(f"{feed}_readings") for feed in FEEDS})
-    return jobs.store_manifest(store)
+    fleet = Fleet(spark, data_dir)
+    store = trial_store(fleet, split="day")
+    history.load_store(store, {feed: fleet.location(f"{feed}_readings") for feed in FEEDS})
+    return history.store_manifest(store)
 
 
 def export_meter_range(spark: SparkSession, data_dir: str, span: TimeRange = EXPORT_RANGE) -> DataFrame:
@@ -34,5 +32,5 @@ def export_meter_range(spark: SparkSession, data_dir: str, span: TimeRange = EXP
 def thin_meter_history(spark: SparkSession, data_dir: str, before: date = LAST_MONTH) -> DataFrame:
     """The stored meter table after its old dates were cut to about a row an hour."""
     meter = trial_store(Fleet(spark, data_dir), "meter").meter
-    jobs.thin_meter_history(meter, before)
+    history.thin_meter_history(meter, before)
     return meter.read().drop("day")

@@ -1,21 +1,15 @@
 """Plans that replay the fleet's history through a streaming job, and return the table that it ends with."""
 
-from __future__ import annotations
-
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from suntally.energy.days import DAILY_OUTPUT
-from suntally.energy.status import STATUS, TRACKER_COLUMNS
+from suntally.energy.status import TRACKER_COLUMNS
 from suntally.functions.clock import to_micros
-from suntally.plans.ingest import trial_store
+from suntally.plans import trial_store
 from suntally.schemas import ARRIVALS, FEEDS, FRAMES, LINES, METER_COUNTERS
-from suntally.session import work_folder
 from suntally.sources.fleet import Fleet
-from suntally.sources.revisions import RevisedTable
-from suntally.sources.tables import Table
 from suntally.streaming import arrivals, balances, ingest, sessions, snapshot, status
 from suntally.streaming.replay import Recording, replay
 
@@ -38,74 +32,71 @@ def stream_meter_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_interval_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute status table, revised by every arriving meter row."""
-    fleet, location = Fleet(spark, data_dir), work_folder(spark, "status")
+    fleet = Fleet(spark, data_dir)
     store = trial_store(fleet, "meter", "inverter")
-    replay(partial(status.stream_status, store=store, location=location), _arrivals(fleet))
-    return RevisedTable(spark, location, STATUS).read().drop("temperature", "voltage_ac", *TRACKER_COLUMNS)
+    replay(partial(status.stream_status, store=store), _arrivals(fleet))
+    return status.status_table(store).read().drop("temperature", "voltage_ac", *TRACKER_COLUMNS)
 
 
 def stream_daily_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's daily totals, kept current from the two feeds."""
-    fleet, location = Fleet(spark, data_dir), work_folder(spark, "daily")
-    replay(
-        partial(balances.stream_daily_output, location=location),
-        _feed(fleet, "meter", *METER_COUNTERS),
-        _feed(fleet, "inverter", "power_ac", "yield_total"),
-    )
-    return RevisedTable(spark, location, DAILY_OUTPUT).read()
+    fleet = Fleet(spark, data_dir)
+    store = trial_store(fleet)
+    feeds = _feed(fleet, "meter", *METER_COUNTERS), _feed(fleet, "inverter", "power_ac", "yield_total")
+    replay(partial(balances.stream_daily_output, store=store), *feeds)
+    return balances.daily_table(store).read()
 
 
 def stream_energy_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's twelve dashboard figures as of its latest reading."""
-    fleet, location = Fleet(spark, data_dir), work_folder(spark, "snapshot")
-    replay(
-        partial(snapshot.stream_energy_snapshot, location=location),
-        _feed(fleet, "meter", *METER_COUNTERS),
-        _feed(fleet, "inverter", "yield_today", "yield_total"),
-    )
-    return snapshot.current_snapshot(spark, location)
+    fleet = Fleet(spark, data_dir)
+    store = trial_store(fleet)
+    feeds = _feed(fleet, "meter", *METER_COUNTERS), _feed(fleet, "inverter", "yield_today", "yield_total")
+    replay(partial(snapshot.stream_energy_snapshot, store=store), *feeds)
+    return snapshot.current_snapshot(store)
 
 
 def stream_live_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's momentary consumption, from the two feeds paired minute by minute."""
-    fleet, location = Fleet(spark, data_dir), work_folder(spark, "consumption")
-    replay(
-        partial(balances.stream_live_consumption, location=location),
-        _feed(fleet, "meter", "power_in", "power_out"),
-        _feed(fleet, "inverter", "power_ac"),
-    )
-    return RevisedTable(spark, location, balances.LIVE_CONSUMPTION).read()
+    fleet = Fleet(spark, data_dir)
+    store = trial_store(fleet)
+    feeds = _feed(fleet, "meter", "power_in", "power_out"), _feed(fleet, "inverter", "power_ac")
+    replay(partial(balances.stream_live_consumption, store=store), *feeds)
+    return balances.consumption_table(store).read()
 
 
 def stream_production_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inverter's unbroken spells of production, including those still going on."""
-    location = work_folder(spark, "sessions")
-    recording = _feed(Fleet(spark, data_dir), "inverter", "power_ac", "yield_total")
-    replay(partial(sessions.stream_production_sessions, location=location), recording)
-    return RevisedTable(spark, location, sessions.PRODUCTION_SESSIONS).read()
+    fleet = Fleet(spark, data_dir)
+    store = trial_store(fleet)
+    inverter = _feed(fleet, "inverter", "power_ac", "yield_total")
+    replay(partial(sessions.stream_production_sessions, store=store), inverter)
+    return sessions.sessions_table(store).read()
 
 
 def stream_silent_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time a site delivered nothing for over an hour, with the time it resumed."""
-    location = work_folder(spark, "silences")
-    recording = Recording(Fleet(spark, data_dir).arrivals, ARRIVALS, to_micros("arrived_at"))
-    replay(partial(sessions.stream_silent_sites, location=location), recording)
-    return RevisedTable(spark, location, sessions.SILENCES).read()
+    fleet = Fleet(spark, data_dir)
+    store = trial_store(fleet)
+    in_time_order = Recording(fleet.arrivals, ARRIVALS, to_micros("arrived_at"))
+    replay(partial(sessions.stream_silent_sites, store=store), in_time_order)
+    return sessions.silences_table(store).read()
 
 
 def stream_area_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute grid import and export of each grid area, from arriving meter rows."""
-    fleet, location = Fleet(spark, data_dir), work_folder(spark, "areas")
-    replay(partial(arrivals.stream_area_power, sites=fleet.location("sites"), location=location), _arrivals(fleet))
-    return RevisedTable(spark, location, arrivals.AREA_POWER).read()
+    fleet = Fleet(spark, data_dir)
+    store = trial_store(fleet)
+    replay(partial(arrivals.stream_area_power, sites=fleet.location("sites"), store=store), _arrivals(fleet))
+    return arrivals.areas_table(store).read()
 
 
 def stream_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving meter row labelled as fresh, out of order, replayed or conflicting."""
-    location = work_folder(spark, "audit")
-    replay(partial(arrivals.stream_arrival_audit, location=location), _arrivals(Fleet(spark, data_dir)))
-    audit = Table(spark, location, arrivals.ARRIVAL_AUDIT).read()
-    return audit.select("arrival_id", "site_id", "sample", "verdict", "too_late")
+    fleet = Fleet(spark, data_dir)
+    store = trial_store(fleet)
+    replay(partial(arrivals.stream_arrival_audit, store=store), _arrivals(fleet))
+    return arrivals.audit_table(store).read().select("arrival_id", "site_id", "sample", "verdict", "too_late")
 
 
 def _feed(fleet: Fleet, feed: str, *columns: str) -> Recording:

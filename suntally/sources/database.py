@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from suntally.schemas import Layout
+from suntally.sources.tables import Table
 
 # The start of a range of the primary key: a site, from the midnight of a date. None is an open end.
 Boundary = tuple[int, date] | None
 
 
+class IncompleteCopy(RuntimeError):
+    """A copy whose size differs from that of its source."""
+
+
 @dataclass(frozen=True)
 class Database:
     """A table keyed by ``(site_id, sample)``. ``properties`` are JDBC options such as ``user``."""
@@ -57,10 +62,13 @@ def read_database(spark: SparkSession, database: Database, layout: Layout) -> Da
     )
 
 
-def count_rows(spark: SparkSession, database: Database) -> int:
-    """The table's size, as the database itself counts it."""
-    (count,) = _single_row(spark, database, "COUNT(*) AS row_count")
-    return count
+def copy_database(database: Database, target: Table) -> None:
+    """Copy a database table that is not being written to, and check the copy's size against it."""
+    target.overwrite(read_database(target.spark, database, target.layout))
+    (expected,) = _single_row(target.spark, database, "COUNT(*) AS row_count")
+    copied = target.read().count()
+    if copied != expected:
+        raise IncompleteCopy(f"{target.location} holds {copied} rows, but {database.table} has {expected}")
 
 
 def _boundaries(spark: SparkSession, database: Database) -> list[Boundary]:

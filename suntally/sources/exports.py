@@ -4,8 +4,6 @@ Each export has a subfolder of its own, named for what it covers, which a repeat
 itself, and other exports in it, are never removed.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 
 from suntally.operators.ranges import TimeRange, in_range

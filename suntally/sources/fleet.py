@@ -1,13 +1,12 @@
 """The fleet's input tables, read with their declared schemas."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from suntally import schemas
 from suntally.schemas import Layout
+from suntally.sources import folders
 from suntally.sources.tables import Table
 
 
@@ -28,7 +27,11 @@ class Fleet:
         return f"{self.folder}/{name}.parquet"
 
     def readings(self, feed: str) -> DataFrame:
-        return Table(self.spark, self.location(f"{feed}_readings"), schemas.FEEDS[feed]).read()
+        """The ``meter`` or ``inverter`` readings, with their ``day``."""
+        location = self.location(f"{feed}_readings")
+        if not folders.exists(self.spark, location):
+            raise FileNotFoundError(location)
+        return Table(self.spark, location, schemas.FEEDS[feed]).read()
 
     @property
     def meter(self) -> DataFrame:

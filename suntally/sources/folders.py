@@ -1,7 +1,5 @@
 """The few folder operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
-from __future__ import annotations
-
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,8 +15,8 @@ def entries(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
-def is_marked(spark: SparkSession, folder: str, name: str) -> bool:
-    system, path = _locate(spark, f"{folder}/{name}")
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _locate(spark, location)
     return system.exists(path)
 
 

@@ -1,32 +1,35 @@
 """Tables that a stream revises after every batch."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from suntally.operators.ordering import first_rows
 from suntally.operators.ranges import Days
 from suntally.schemas import Layout
-from suntally.sources.tables import Table
+from suntally.sources.tables import SPLIT_COLUMNS, Split, Table
+
+# The revision of rows that a compaction has kept.
+COMPACTED = -1
 
 
 class RevisedTable:
     """A keyed table whose upserts cost as much as the rows they change, not as the dates they fall on.
 
-    An upsert appends its rows under a revision number, and ``read`` shows each key's latest revision. With
-    the batch id as that number, a repeated batch writes the same rows again and changes nothing, and
-    ``read(before=batch_id)`` hides what a failed attempt left. A table therefore belongs to one stream's
-    progress folder. Every ``compact_every`` revisions, superseded rows are dropped.
+    An upsert appends its rows under a revision number, and ``read`` shows each key's latest revision. With the
+    batch id as that number, a repeated batch writes the same rows again and changes nothing, and
+    ``read(before=batch_id)`` hides what a failed attempt left. A table therefore belongs to one stream's progress
+    folder.
     """
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout, compact_every: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, layout: Layout, split: Split = "day", compact_every: int = 16
+    ) -> None:
         self.layout = layout
         self._compact_every = compact_every
-        self._log = Table(spark, location, layout.adding(revision="bigint", withdrawn="boolean"), "month")
+        self._log = Table(spark, location, layout.adding(revision="bigint", withdrawn="boolean"), split)
 
     def read(self, days: Days | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or, for the table's writer, the rows as they stood ``before`` a revision."""
+        """The current rows, or, for the table's writer, the rows as they stood ``before`` its current revision."""
         if before is None:
             log = self._log.read(days)
         else:
@@ -46,10 +49,18 @@ class RevisedTable:
         return first_rows(log, self.layout.key, -F.col("revision"))
 
     def _compact(self, revision: int) -> None:
-        """Drop superseded rows of the dates revised lately, except those that a repeat of ``revision`` reads."""
+        """Drop superseded rows, except those that a repeat of ``revision`` would read."""
         settled = F.col("revision") < revision
-        recent = self._log.read().where(F.col("revision") >= revision - self._compact_every)
-        self._log.rewrite(
-            lambda log: self._latest(log.where(settled)).union(log.where(~settled)),
-            self._log.days_of(recent),
-        )
+
+        def compacted(log: DataFrame) -> DataFrame:
+            return self._latest(log.where(settled)).withColumn("revision", F.lit(COMPACTED)).union(log.where(~settled))
+
+        self._log.rewrite(compacted, self._doubled_subfolders(revision) if self.layout.dated_by else None)
+
+    def _doubled_subfolders(self, revision: int) -> Days:
+        """Those revised lately that have doubled since their last compaction, so rewriting keeps pace with writing."""
+        subfolder = F.expr(SPLIT_COLUMNS[self._log.split])
+        doubled = F.expr(f"count(*) >= 2 * count_if(revision = {COMPACTED}) AS doubled")
+        recent = self._log.days_of(self._log.read().where(F.col("revision") >= revision - self._compact_every))
+        sizes = self._log.read_subfolders(recent).groupBy(subfolder).agg(doubled)
+        return [day for day, _ in sizes.where("doubled").collect()]

@@ -3,8 +3,7 @@
 Plain Parquet has no transactions, so each table takes one writer at a time.
 """
 
-from __future__ import annotations
-
+import secrets
 from collections.abc import Callable, Iterator
 from datetime import date
 from typing import Literal
@@ -17,36 +16,63 @@ from suntally.schemas import Layout
 from suntally.session import settings_applied
 from suntally.sources import folders
 
-# The column by which a table is split into subfolders, and how it is derived.
+Split = Literal["day", "month"]
+
+# The column by which a table is split into subfolders, and how it is derived. An undated table has one part.
 SPLIT_COLUMNS = {"day": "day", "month": "trunc(day, 'month')", "part": "'all'"}
 UNSPLIT = "unsplit"
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 STAGING, STAGED, APPLIED = "_staging", "_STAGED", "_APPLIED"
 
+# Small subfolders cost time per file, not per byte, so their writing is not merged into a single task.
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Table:
-    """A folder of Parquet files with a declared layout.
+    """A folder of Parquet files with a declared layout. One that does not exist yet reads as empty.
 
-    A dated table also has the column ``day``, and a subfolder per date or per month. Dates suit tables that
-    are rewritten in part. Months give fewer files to tables that mostly grow; as files are sorted by ``day``,
-    a scan still skips other dates. ``split`` applies to a new table: an existing one keeps its own. Files
-    without subfolders can be read but not changed.
+    A dated table also has the column ``day``, and a subfolder per date or per month. Dates suit tables that are
+    rewritten in part. Months give fewer files to tables that mostly grow; as files are sorted by ``day``, a scan
+    still skips other dates. ``split`` applies to a new table: an existing one keeps its own. Files without
+    subfolders can be read but not changed.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, layout: Layout, split: Literal["day", "month"] = "day"
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str, layout: Layout, split: Split = "day") -> None:
         self.spark = spark
         self.location = location.rstrip("/")
         self.layout = layout
         self._split_if_new = split if layout.dated_by else "part"
 
+    @property
+    def split(self) -> str:
+        return self._stored_split() or self._split_if_new
+
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or those of the given dates without listing the other subfolders."""
-        rows = self._read_subfolders(days)
+        rows = self.read_subfolders(days)
         return rows if days is None else on_dates(rows, days)
 
+    def read_subfolders(self, days: Days | None) -> DataFrame:
+        """All rows of the subfolders that hold ``days``, or of all subfolders."""
+        split = self._stored_split()
+        stored = self.layout.adding(day="date") if self.layout.dated_by else self.layout
+        if split == UNSPLIT:
+            files = self.spark.read.schema(self.layout.ddl).parquet(self.location)
+            return self._with_day(files).selectExpr(*stored.names)
+        paths = [self.location] if split else []
+        if split and days is not None:
+            values = {day.replace(day=1) if day and split == "month" else day for day in days}
+            wanted = {f"{split}={value or NO_DATE}" for value in values}
+            paths = [f"{self.location}/{name}" for name in self._entries() if name in wanted]
+        if not paths:
+            return _no_rows(self.spark, stored)
+        # By default Spark starts a task for every folder that it lists.
+        with settings_applied(self.spark, {LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            reader = self.spark.read.schema(stored.ddl).option("basePath", self.location)
+            return reader.parquet(*paths).selectExpr(*stored.names)
+
     def days_of(self, rows: DataFrame) -> Days | None:
         """The dates that ``rows`` touch, a list bounded by the calendar; none if the table is not dated."""
         if not self.layout.dated_by:
@@ -63,15 +89,20 @@ class Table:
         self.recover()
         self._write(rows, "append")
 
-    def insert_absent(self, rows: DataFrame, days: Days | None = None) -> None:
+    def insert_absent(self, rows: DataFrame, days: Days | None = None, keys: DataFrame | None = None) -> None:
         """Add the rows whose key is not stored yet. ``rows`` holds each key once.
 
-        Only the dates that they touch are read; pass ``days`` if these are known already.
+        Only the dates that they touch are read. To avoid computing ``rows`` more than once, pass those ``days``,
+        and as ``keys`` any cheaper DataFrame that includes their keys.
         """
         days = self.days_of(rows) if days is None else days
-        if days is None or days:
-            self.recover()
-            self._write(rows.join(self.read(days), list(self.layout.key), "left_anti"), "append")
+        if days is not None and not days:
+            return
+        self.recover()
+        key = list(self.layout.key)
+        # Narrowed first, so that Spark can broadcast a small batch instead of shuffling the stored dates.
+        known = self.read(days).join(rows if keys is None else keys, key, "left_semi")
+        self._write(rows.join(known, key, "left_anti"), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the subfolders into which ``rows`` fall, and keep the others."""
@@ -94,7 +125,7 @@ class Table:
         self.recover()
         if days is not None and not days:
             return
-        changed = change(self._read_subfolders(days))
+        changed = change(self.read_subfolders(days))
         if not self._stored_split():
             self._write(changed, "overwrite")
             return
@@ -107,7 +138,8 @@ class Table:
         """Finish a rewrite that was stopped after staging. Every write does this first."""
         for name in folders.entries(self.spark, f"{self.location}/{STAGING}"):
             staging = f"{self.location}/{STAGING}/{name}"
-            if folders.is_marked(self.spark, staging, STAGED) and not folders.is_marked(self.spark, staging, APPLIED):
+            staged, applied = (folders.exists(self.spark, f"{staging}/{marker}") for marker in (STAGED, APPLIED))
+            if staged and not applied:
                 self._apply(staging)
 
     def _apply(self, staging: str) -> None:
@@ -119,52 +151,36 @@ class Table:
 
     def _stored_split(self) -> str | None:
         """The column by which the stored rows are split, ``UNSPLIT`` for plain files, or none without rows."""
-        for name in self._entries():
-            column = name.partition("=")[0]
-            return column if column in SPLIT_COLUMNS else UNSPLIT
-        return None
-
-    def _read_subfolders(self, days: Days | None) -> DataFrame:
-        split = self._stored_split()
-        if split == UNSPLIT:
-            return self._with_day(self.spark.read.schema(self.layout.ddl).parquet(self.location))
-        paths = [self.location] if split else []
-        if split and days is not None:
-            values = {day.replace(day=1) if day and split == "month" else day for day in days}
-            wanted = {f"{split}={value or NO_DATE}" for value in values}
-            paths = [f"{self.location}/{name}" for name in self._entries() if name in wanted]
-        stored = self.layout.adding(day="date") if self.layout.dated_by else self.layout
-        if not paths:
-            return no_rows(self.spark, stored)
-        # By default Spark starts a task for every folder that it lists.
-        tasks = self.spark.sparkContext.defaultParallelism
-        with settings_applied(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            reader = self.spark.read.schema(stored.ddl).option("basePath", self.location)
-            return reader.parquet(*paths).selectExpr(*stored.names)
+        name = next(self._entries(), None)
+        if name is None:
+            return None
+        column = name.partition("=")[0]
+        return column if column in SPLIT_COLUMNS else UNSPLIT
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("day", F.to_date(self.layout.dated_by)) if self.layout.dated_by else rows
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        split = self._stored_split() or self._split_if_new
+        split = self.split
         if split == UNSPLIT:
             raise ValueError(f"{self.location} holds other files; load them into a new table first")
-        placed = self._with_day(rows.selectExpr(*self.layout.casts)).withColumn(split, F.expr(SPLIT_COLUMNS[split]))
         order = dict.fromkeys([split, *(["day"] if self.layout.dated_by else []), *self.layout.key])
-        # Rebalancing cuts a large date into several tasks. Small dates cost time per file, not per byte, so
-        # they are not all merged into one task either.
-        with settings_applied(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}):
-            (
-                placed.hint("rebalance", split)
-                .sortWithinPartitions(*order)
-                .write.partitionBy(split)
-                .option("partitionOverwriteMode", "dynamic")
-                .mode(mode)
-                .parquet(self.location)
-            )
-
-
-def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+        writer = (
+            self._with_day(rows.selectExpr(*self.layout.casts))
+            .withColumn(split, F.expr(SPLIT_COLUMNS[split]))
+            # Unlike a plain repartition, this cuts a large date into several tasks.
+            .hint("rebalance", split)
+            .sortWithinPartitions(*order)
+            .write.partitionBy(split)
+            .option("partitionOverwriteMode", "dynamic")
+            # Under the default attempt id, this job's commit would also publish what a killed job's tasks left.
+            .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        )
+        with settings_applied(rows.sparkSession, WRITE_SETTINGS):
+            writer.mode(mode).parquet(self.location)
+
+
+def _no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in layout.columns.items())
     return spark.range(1).selectExpr(*columns).where("false")

@@ -4,9 +4,7 @@ Both must recognise a key however long ago it was first delivered. They look it
 only the dates that a batch touches, so that no state store has to hold every key forever.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +17,7 @@ from suntally.schemas import ARRIVALS, METER, METER_VALUES, READING_KEY, SITES,
 from suntally.session import cached
 from suntally.sources.fleet import read_files
 from suntally.sources.revisions import RevisedTable
+from suntally.sources.store import Store
 from suntally.sources.tables import Table
 from suntally.streaming.runner import Schedule
 
@@ -45,19 +44,27 @@ NEWEST_SAMPLE = Layout({"site_id": "bigint", "sample": "timestamp_ntz"}, ("site_
 ARRIVALS_PER_BLOCK = 65_536
 
 
-def stream_area_power(arrivals: DataFrame, sites: str, location: str, schedule: Schedule) -> StreamingQuery:
-    """Keep the ``AREA_POWER`` table at ``location`` current: grid import and export per area and five minutes.
+def areas_table(store: Store) -> RevisedTable:
+    return store.live_table("areas", AREA_POWER)
+
+
+def audit_table(store: Store) -> Table:
+    return store.table("arrival_audit", ARRIVAL_AUDIT)
+
+
+def stream_area_power(arrivals: DataFrame, sites: str, store: Store, schedule: Schedule) -> StreamingQuery:
+    """Keep ``areas_table`` current: grid import and export per area and five minutes.
 
     Only a key's first delivery counts. An area sums its sites' means, so one polled often weighs no more.
     The register at ``sites`` is read anew for each batch, so newly registered sites are placed at once.
     """
-    table = RevisedTable(arrivals.sparkSession, location, AREA_POWER)
-    powers = Table(arrivals.sparkSession, f"{schedule.progress}/powers", FIRST_POWERS, "month")
+    table = areas_table(store)
+    powers = Table(store.spark, f"{schedule.progress}/powers", FIRST_POWERS, store.split)
     slot = floor_time("sample", SLOT).alias("slot")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         days = powers.days_of(batch)
-        powers.insert_absent(first_arrivals(batch), days)
+        powers.insert_absent(first_arrivals(batch), days, keys=batch)
         site_means = (
             powers.read(days)
             .dropna()
@@ -71,7 +78,7 @@ def stream_area_power(arrivals: DataFrame, sites: str, location: str, schedule:
             )
         )
         totals = (
-            with_area(site_means, read_files(arrivals.sparkSession, sites, SITES))
+            with_area(site_means, read_files(store.spark, sites, SITES))
             .groupBy(*AREA_POWER.key)
             .agg(F.count("*").alias("site_count"), *(F.sum(name).alias(name) for name in site_means.columns[2:]))
         )
@@ -80,16 +87,17 @@ def stream_area_power(arrivals: DataFrame, sites: str, location: str, schedule:
     return schedule.start(arrivals.where("sample IS NOT NULL").select("arrival_id", *FIRST_POWERS.names), write)
 
 
-def stream_arrival_audit(arrivals: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
-    """Append every arrival with its verdict to the ``ARRIVAL_AUDIT`` table. They must come in id order."""
-    audit = Table(arrivals.sparkSession, location, ARRIVAL_AUDIT, "month")
-    newest = schedule.memory(arrivals.sparkSession, NEWEST_SAMPLE)
+def stream_arrival_audit(arrivals: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
+    """Append every arrival with its verdict to ``audit_table``. They must come in id order."""
+    audit = audit_table(store)
+    newest = schedule.memory(store.spark, NEWEST_SAMPLE)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             days = audit.days_of(batch)
             before = newest.read(before=batch_id).join(batch.select("site_id").distinct(), "site_id", "left_semi")
-            audit.insert_absent(audit_arrivals(batch, audit.read(days), before), days)
+            earlier = audit.read(days).join(batch, list(READING_KEY), "left_semi")
+            audit.insert_absent(audit_arrivals(batch, earlier, before), days, keys=batch)
             samples = batch.select(*READING_KEY).union(before)
             newest.upsert(samples.groupBy("site_id").agg(F.max("sample").alias("sample")), batch_id)
 
@@ -103,24 +111,30 @@ def audit_arrivals(arrivals: DataFrame, earlier: DataFrame, newest: DataFrame) -
     new key is ``out_of_order`` if the site has delivered a later sample, and else ``fresh``. ``too_late``
     marks the rows that missed the hourly status.
     """
-    delivery = ["arrival_id", *READING_KEY, F.struct(*METER_VALUES).alias("values")]
-    firsts = first_arrivals(arrivals.select(delivery).union(earlier.select(delivery))).toDF(
-        "first_id", *READING_KEY, "first_values"
+    # Work is split by blocks of arrival ids, so neither a busy site nor one key sent over and over fills a task.
+    block = F.expr(f"arrival_id div {ARRIVALS_PER_BLOCK} AS block")
+    values = F.struct(*METER_VALUES)
+    firsts = (
+        arrivals.unionByName(earlier, allowMissingColumns=True)
+        .groupBy(*READING_KEY, block)
+        .agg(F.min(F.struct("arrival_id", values.alias("values"))).alias("first"))
+        .withColumn("first", F.min("first").over(Window.partitionBy(*READING_KEY)))
     )
-    # The remembered samples go into a block of their own, before every arrival.
-    ordered = arrivals.selectExpr("*", f"arrival_id div {ARRIVALS_PER_BLOCK} AS block").unionByName(
-        newest.withColumn("block", F.lit(-(2**63))), allowMissingColumns=True
+    # The remembered samples form a block of their own, before every arrival.
+    remembered = newest.withColumn("block", F.lit(-(2**63)))
+    ordered = arrivals.select("*", block).unionByName(remembered, allowMissingColumns=True)
+    repeated = F.col("first.arrival_id") < F.col("arrival_id")
+    verdict = (
+        F.when(F.col("sample").isNull(), "no_time")
+        .when(repeated & (F.col("first.values") == values), "replay")
+        .when(repeated, "conflict")
+        .when(F.col("newest") > F.col("sample"), "out_of_order")
+        .otherwise("fresh")
     )
-    verdict = f"""
-        CASE WHEN sample IS NULL THEN 'no_time'
-             WHEN first_id < arrival_id THEN IF(first_values = struct({", ".join(METER_VALUES)}), 'replay', 'conflict')
-             WHEN newest > sample THEN 'out_of_order'
-             ELSE 'fresh' END
-    """
     return (
         with_running(ordered, ["site_id"], "block", "arrival_id", earlier={"newest": (F.max, "sample")})
         .where("arrival_id IS NOT NULL")
-        .join(firsts, list(READING_KEY), "left")
-        .withColumns({"verdict": F.expr(verdict), "too_late": F.expr("arrived_at - sample") > interval(HOUR)})
+        .join(firsts, [*READING_KEY, "block"], "left")
+        .withColumns({"verdict": verdict, "too_late": F.expr("arrived_at - sample") > interval(HOUR)})
         .selectExpr(*ARRIVAL_AUDIT.names)
     )

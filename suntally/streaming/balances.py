@@ -4,8 +4,6 @@ Both are a single streaming aggregate over the union of the feeds. Unlike a stre
 rows before the shuffle and keeps one small state row per result.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +14,7 @@ from suntally.functions.clock import MINUTE, event_time, floor_time
 from suntally.operators.ranges import with_day
 from suntally.schemas import METER_COUNTERS, SITE_DAY, Layout
 from suntally.sources.revisions import RevisedTable
+from suntally.sources.store import Store
 from suntally.streaming.runner import Schedule
 
 LIVE_CONSUMPTION = Layout(
@@ -29,13 +28,20 @@ LIVE_CONSUMPTION = Layout(
 )
 
 
-def stream_daily_output(meter: DataFrame, inverter: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
-    """Keep the ``DAILY_OUTPUT`` table at ``location`` current, whatever the order in which readings come.
+def daily_table(store: Store) -> RevisedTable:
+    return store.live_table("daily", DAILY_OUTPUT)
+
+
+def consumption_table(store: Store) -> RevisedTable:
+    return store.live_table("consumption", LIVE_CONSUMPTION)
+
+
+def stream_daily_output(meter: DataFrame, inverter: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
+    """Keep ``daily_table`` current, whatever the order in which readings come.
 
     A meter row counts twice: toward its own date's closing counters and toward the next date's baseline. As no
     row is too late, the state keeps a row per site and date, like the table itself.
     """
-    table = RevisedTable(meter.sparkSession, location, DAILY_OUTPUT)
     roles = "stack(2, to_date(sample), true, date_add(sample, 1), false) AS (day, closes)"
     readings = meter.selectExpr("site_id", roles, *METER_COUNTERS).unionByName(
         with_day(inverter).select(*SITE_DAY, "yield_total", "power_ac"), allowMissingColumns=True
@@ -55,18 +61,17 @@ def stream_daily_output(meter: DataFrame, inverter: DataFrame, location: str, sc
         )
         .where("metered")
     )
-    return schedule.start(as_daily_output(balance), table.upsert)
+    return schedule.start(as_daily_output(balance), daily_table(store).upsert)
 
 
 def stream_live_consumption(
-    meter: DataFrame, inverter: DataFrame, location: str, schedule: Schedule, disorder: str = "1 hour"
+    meter: DataFrame, inverter: DataFrame, store: Store, schedule: Schedule, disorder: str = "1 hour"
 ) -> StreamingQuery:
-    """Pair each site's first meter and inverter row of every minute into the ``LIVE_CONSUMPTION`` table.
+    """Pair each site's first meter and inverter row of every minute into ``consumption_table``.
 
     A pair is written as soon as it is complete. Each feed must be in time order to within ``disorder``, but
     either may run far ahead of the other: a minute is forgotten only once both have passed it.
     """
-    table = RevisedTable(meter.sparkSession, location, LIVE_CONSUMPTION)
 
     def feed(readings: DataFrame, name: str, watts: str) -> DataFrame:
         minute = event_time(floor_time("sample", MINUTE)).alias("minute")
@@ -86,4 +91,4 @@ def stream_live_consumption(
         .dropna()
         .withColumns({"minute_start": floor_time("meter_sample", MINUTE), "consumed_w": F.expr("generated_w + grid_w")})
     )
-    return schedule.start(pairs, table.upsert)
+    return schedule.start(pairs, consumption_table(store).upsert)

@@ -4,13 +4,11 @@ The stored table itself says which keys are known, so there is no watermark and
 is ignored, and no capture is ever too late.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from suntally.jobs.ingest import ingest_frames, ingest_telegrams
-from suntally.jobs.store import Store
+from suntally.sources.store import Store
 from suntally.streaming.runner import Schedule
 
 

@@ -1,7 +1,5 @@
 """Stored history played through a streaming job, to backfill its tables or to rehearse it."""
 
-from __future__ import annotations
-
 from collections.abc import Callable
 from typing import NamedTuple
 

@@ -1,7 +1,5 @@
 """Reading files as a stream, and starting a job on it."""
 
-from __future__ import annotations
-
 from collections.abc import Callable
 from dataclasses import dataclass
 

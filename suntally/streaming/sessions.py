@@ -4,8 +4,6 @@ Spark's session windows emit a session only after it has closed. These jobs must
 they keep each site's latest session in a small table beside the progress folder, and extend it batch by batch.
 """
 
-from __future__ import annotations
-
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -14,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from suntally.functions.clock import HOUR, MICROSECOND, from_micros, interval, to_micros
 from suntally.operators.spans import session_pieces, sessions
-from suntally.schemas import Layout
+from suntally.schemas import READING_KEY, Layout
 from suntally.session import cached
 from suntally.sources.revisions import RevisedTable
+from suntally.sources.store import Store
 from suntally.streaming.runner import Schedule
 
 SITE = ["site_id"]
@@ -46,42 +45,48 @@ LATEST_PRODUCTION = LATEST_SESSION.adding(
 )
 
 
+def sessions_table(store: Store) -> RevisedTable:
+    return store.live_table("sessions", PRODUCTION_SESSIONS)
+
+
+def silences_table(store: Store) -> RevisedTable:
+    return store.live_table("silences", SILENCES)
+
+
 def stream_production_sessions(
-    inverter: DataFrame, location: str, schedule: Schedule, pause: timedelta = timedelta(minutes=90)
+    inverter: DataFrame, store: Store, schedule: Schedule, pause: timedelta = timedelta(minutes=90)
 ) -> StreamingQuery:
-    """Keep the ``PRODUCTION_SESSIONS`` table at ``location`` current, open sessions included.
+    """Keep ``sessions_table`` current, open sessions included.
 
     A session is a site's readings with output, each less than ``pause`` after the one before.
     """
-    table = RevisedTable(inverter.sparkSession, location, PRODUCTION_SESSIONS)
+    table = sessions_table(store)
     latest = schedule.memory(inverter.sparkSession, LATEST_PRODUCTION)
     max_gap = pause - MICROSECOND
     measures = {"reading_count": F.sum, "peak_w": F.max, "lowest": F.min, "highest": F.max}
     producing = inverter.where("power_ac > 0").selectExpr(
-        "site_id", "sample", "1 AS reading_count", "power_ac AS peak_w", "yield_total AS lowest", "yield_total AS highest"
+        *READING_KEY, "1 AS reading_count", "power_ac AS peak_w", "yield_total AS lowest", "yield_total AS highest"
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         pieces = session_pieces(batch, SITE, "sample", max_gap, measures).drop("bucket")
         resumed = latest.read(before=batch_id).join(pieces, SITE, "left_semi")
         with cached(_with_next_start(sessions(pieces.unionByName(resumed), SITE, max_gap, measures))) as found:
-            table.upsert(
-                found.selectExpr("*", "started_at AS session_start", "ended_at AS session_end", "highest - lowest AS generation"),
-                batch_id,
-            )
+            published = ("started_at AS session_start", "ended_at AS session_end", "highest - lowest AS generation")
+            table.upsert(found.selectExpr("*", *published), batch_id)
             latest.upsert(found.where("next_start IS NULL"), batch_id)
 
     return schedule.start(producing, write)
 
 
 def stream_silent_sites(
-    arrivals: DataFrame, location: str, schedule: Schedule, patience: timedelta = HOUR
+    arrivals: DataFrame, store: Store, schedule: Schedule, patience: timedelta = HOUR
 ) -> StreamingQuery:
-    """Store an alert in the ``SILENCES`` table once a site has delivered nothing for more than ``patience``.
+    """Store an alert in ``silences_table`` once a site has delivered nothing for more than ``patience``.
 
     The fleet's latest arrival serves as the clock. ``resumed_at`` stays null until the site delivers again.
     """
-    table = RevisedTable(arrivals.sparkSession, location, SILENCES)
+    table = silences_table(store)
     latest = schedule.memory(arrivals.sparkSession, LATEST_SESSION.adding(alerted="boolean"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -92,12 +97,14 @@ def stream_silent_sites(
         pieces = pieces.withColumn("alerted", F.lit(False)).unionByName(latest.read(before=batch_id))
         spells = (
             _with_next_start(sessions(pieces, SITE, patience, {"alerted": F.min}))
+            # A site whose alert is stored and that is still silent needs no write.
             .where("NOT alerted OR next_start IS NOT NULL")
             .withColumn("alert_at", F.col("ended_at") + interval(patience))
             .withColumn("alerted", F.col("alert_at") < from_micros(F.lit(now)))
         )
         with cached(spells):
-            table.upsert(spells.where("alerted").selectExpr("*", "ended_at AS last_seen", "next_start AS resumed_at"), batch_id)
+            alerts = spells.where("alerted").selectExpr("*", "ended_at AS last_seen", "next_start AS resumed_at")
+            table.upsert(alerts, batch_id)
             latest.upsert(spells.where("next_start IS NULL"), batch_id)
 
     return schedule.start(arrivals.select("site_id", "arrived_at"), write)

@@ -1,8 +1,6 @@
 """Each site's twelve dashboard figures, kept current from the two live feeds."""
 
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +8,7 @@ from suntally.energy.snapshot import SNAPSHOT, snapshot_figures
 from suntally.operators.ranges import with_day
 from suntally.schemas import INVERTER_VALUES, METER_COUNTERS, METER_VALUES, SITE_DAY
 from suntally.sources.revisions import RevisedTable
+from suntally.sources.store import Store
 from suntally.streaming.runner import Schedule
 
 EXTREMES = {f"{pick}_{name}": (pick, name) for name in METER_COUNTERS for pick in ("min", "max")}
@@ -22,12 +21,15 @@ MEMORY = {
     "yield_today": INVERTER_VALUES["yield_today"],
     "contenders": f"array<struct<sample:timestamp_ntz,yield_total:{INVERTER_VALUES['yield_total']}>>",
 }
-LIVE_SNAPSHOT = SNAPSHOT.adding(**MEMORY)
 
 
-def stream_energy_snapshot(meter: DataFrame, inverter: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
-    """Keep each site's figures as of its latest reading in the table at ``location``. Order does not matter."""
-    table = RevisedTable(meter.sparkSession, location, LIVE_SNAPSHOT)
+def snapshot_table(store: Store) -> RevisedTable:
+    return store.live_table("snapshot", SNAPSHOT.adding(**MEMORY))
+
+
+def stream_energy_snapshot(meter: DataFrame, inverter: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
+    """Keep each site's figures as of its latest reading in ``snapshot_table``. Order does not matter."""
+    table = snapshot_table(store)
     counters = (f"{name} AS {extreme}" for extreme, (_, name) in EXTREMES.items())
     readings = meter.selectExpr("site_id", "sample", "true AS metered", *counters).unionByName(
         inverter.select("site_id", "sample", "yield_today", "yield_total"), allowMissingColumns=True
@@ -40,9 +42,9 @@ def stream_energy_snapshot(meter: DataFrame, inverter: DataFrame, location: str,
     return schedule.start(readings, write)
 
 
-def current_snapshot(spark: SparkSession, location: str) -> DataFrame:
+def current_snapshot(store: Store) -> DataFrame:
     """The figures of the sites that have meter rows on the date of their latest reading."""
-    return RevisedTable(spark, location, LIVE_SNAPSHOT).read().where("metered").selectExpr(*SNAPSHOT.names)
+    return snapshot_table(store).read().where("metered").selectExpr(*SNAPSHOT.names)
 
 
 def _as_readings(remembered: DataFrame) -> DataFrame:
@@ -52,6 +54,8 @@ def _as_readings(remembered: DataFrame) -> DataFrame:
 
 
 def _summarise(readings: DataFrame) -> DataFrame:
+    """Each site's figures and memory. Readings are first reduced to one row per date and lifetime yield."""
+
     def extremes(condition: str) -> list[Column]:
         picks = {"metered": "max", "yield_today": "max", **{name: pick for name, (pick, _) in EXTREMES.items()}}
         return [F.expr(f"{pick}({name}) FILTER (WHERE {condition}) AS {name}") for name, pick in picks.items()]
@@ -62,7 +66,8 @@ def _summarise(readings: DataFrame) -> DataFrame:
         with_day(readings)
         .groupBy(*SITE_DAY, "yield_total")
         .agg(F.max("sample").alias("sample"), *extremes("true"))
-        .withColumns({"as_of": F.max("sample").over(latest_first), "highest_since": F.max("yield_total").over(latest_first)})
+        .withColumn("as_of", F.max("sample").over(latest_first))
+        .withColumn("highest_since", F.max("yield_total").over(latest_first))
         .groupBy("site_id", "as_of")
         .agg(
             *extremes("day = to_date(as_of)"),

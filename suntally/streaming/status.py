@@ -1,7 +1,5 @@
 """The five-minute status table, revised as meter rows arrive."""
 
-from __future__ import annotations
-
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from suntally.energy.slots import SITE_SLOT
 from suntally.energy.status import STATUS, status_history
 from suntally.jobs.ingest import ingest_arrivals
-from suntally.jobs.store import Store
 from suntally.operators.ranges import days_around
 from suntally.schemas import SITE_DAY
 from suntally.sources.revisions import RevisedTable
+from suntally.sources.store import Store
 from suntally.streaming.runner import Schedule
 
 # A meter row sets the baseline of the next date, whose last minutes can serve the midnight slot after that.
@@ -22,13 +20,17 @@ from suntally.streaming.runner import Schedule
 REACH_DAYS = 2
 
 
-def stream_status(arrivals: DataFrame, store: Store, location: str, schedule: Schedule) -> StreamingQuery:
-    """Add arriving meter rows to the store, and keep the ``STATUS`` table at ``location`` equal to its history.
+def status_table(store: Store) -> RevisedTable:
+    return store.live_table("status", STATUS)
+
+
+def stream_status(arrivals: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
+    """Add arriving meter rows to the store, and keep ``status_table`` equal to the status of its history.
 
     The first batch builds the whole table. Later ones recompute only the sites and dates within reach of
     their rows, however late, and write only the slots that appear, change or vanish.
     """
-    table = RevisedTable(store.spark, location, STATUS)
+    table = status_table(store)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         touched = ingest_arrivals(batch, store)

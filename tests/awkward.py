@@ -4,8 +4,6 @@ Times crowd around midnight and the edges of slots and ranges; values tie, vanis
 captures are deliberately corrupted.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -31,12 +29,47 @@ STRETCHES = (
     (date(2020, 12, 30), 5),
     (date(2021, 2, 27), 3),
     (date(2021, 3, 13), 2),
-    (date(2021, 9, 20), 43),
-    (date(2022, 9, 20), 44),
+    (date(2021, 8, 25), 69),
+    (date(2022, 8, 25), 70),
 )
 ANCHOR_HOURS = (0, 2, 2, 12, 12, 13, 24)
 OFFSET_SECONDS = (-900, -300, -151, -150, -149, -120, -61, -1, 0, 1, 59, 60, 120, 149, 150, 300, 600, 900, 5400, 7200)
 
+METER_LEVELS = {
+    "power": (0, 0, 0.1, 0.1, 0.25, 3),
+    "current": (0, 5),
+    "voltage": (0, 206.999, 207, 230, 253, 253.001, 260),
+}
+REGISTER_EDGES = (0, 999, 1000, 9999, 10000, 32767, 32768, 65000, 65001, 65529, 65530, 65535)
+ODD_CLOCKS = (
+    (21, 13, 1, 0, 0, 0),
+    (21, 2, 29, 0, 0, 0),
+    (21, 1, 1, 24, 0, 0),
+    (21, 1, 1, 0, 0, 60),
+    (255, 1, 1, 0, 0, 0),
+)
+ODD_TELEGRAM_VALUES = (
+    *"|.|.5|1.|1.2.3|99.9994|99.9995|32767|32768|0C4F".split("|"),
+    "9" * 50,
+    "0" * 50 + "7",
+    "1." + "0" * 60,
+)
+ODD_TELEGRAM_TIMES = (
+    None,
+    *"|21011622153W|210230000000W|210116221560W|2110310230007S|211031023000s|2101.6221532W".split("|"),
+)
+LINE_NOISE = (None, *"|!|!abcd|!ABCDE| !ABCD|/isk|/ISK|é漢|x\n!ABCD|1-0:1.8.1(1\n)|0-0:96.1.1(4B)|\r".split("|"))
+ODD_DUMP_VALUES = (*"||-0|-1|0.05|-0.05|99.995|999.95|1.|.5|+1|1e1| 1|NaN|٣|32768|-32768".split("|"), "9" * 45, "1,5")
+ODD_DUMP_TIMES = (
+    "",
+    "2021-02-29 00:00:00",
+    "2021-01-01 24:00:00",
+    "2021-01-01 00:00:60",
+    "2021-01-01T00:00:00",
+    "2021-01-01",
+    "2021-01-01 00:00:00.1234567",
+)
+
 
 def write_awkward_fleet(folder: Path, seed: int = 0) -> str:
     random = Random(seed)
@@ -80,7 +113,8 @@ def _times(random: Random, microseconds: tuple[int, ...]) -> list[datetime]:
         for day in (first + timedelta(n) for n in range(length) if random.random() < 0.95):
             for _ in range(random.choice((2, 4, 6, 25)) if day < date(2022, 10, 31) else 60):
                 offset = timedelta(0, random.choice(OFFSET_SECONDS), random.choice(microseconds))
-                times.add(datetime(day.year, day.month, day.day) + timedelta(hours=random.choice(ANCHOR_HOURS)) + offset)
+                anchor = datetime(day.year, day.month, day.day) + timedelta(hours=random.choice(ANCHOR_HOURS))
+                times.add(anchor + offset)
     return sorted(times)
 
 
@@ -104,9 +138,9 @@ def _counter(random: Random, steps: tuple[float, ...]) -> Iterator[float]:
 
 
 def _meter_values(random: Random, counters: dict[str, float]) -> dict:
-    choices = {"power": (0, 0, 0.1, 0.1, 0.25, 3), "current": (0, 5), "voltage": (0, 206.999, 207, 230, 253, 253.001, 260)}
-    values = {name: counters.get(name) or random.choice(choices.get(name.split("_")[0], (0,))) for name in schemas.METER_VALUES}
-    return _spoiled(random, values, schemas.METER_VALUES)
+    others = (name for name in schemas.METER_VALUES if name not in counters)
+    levels = {name: random.choice(METER_LEVELS[name.split("_")[0]]) for name in others}
+    return _spoiled(random, counters | levels, schemas.METER_VALUES)
 
 
 def _meter(random: Random) -> Iterator[dict]:
@@ -135,17 +169,17 @@ def _near(random: Random, readings: list[dict]) -> tuple[int, datetime]:
 
 
 def _frames(random: Random, inverter: list[dict]) -> Iterator[dict]:
-    edges = (0, 999, 1000, 9999, 10000, 32767, 32768, 65000, 65001, 65529, 65530, 65535)
-    clocks = ((21, 13, 1, 0, 0, 0), (21, 2, 29, 0, 0, 0), (21, 1, 1, 24, 0, 0), (21, 1, 1, 0, 0, 60), (255, 1, 1, 0, 0, 0))
     frame_ids = iter(random.sample(range(-1000, 100_000), 3000))
     for _ in range(60):
         site_id, time = _near(random, inverter)
         for _ in range(random.choice((1, 5, 40))):
             registers = {63: random.choice((0, 1, 1, 1, 1, 1, 1, 2, 3, 4))}
             if random.random() < 0.4:
-                registers[random.choice(list(AFTERNOON_REGISTERS))] = random.choice(edges)
+                registers[random.choice(list(AFTERNOON_REGISTERS))] = random.choice(REGISTER_EDGES)
             shown = time + timedelta(seconds=random.choice((0, 0, 3, -40)))
-            clock = random.choice(clocks) if random.random() < 0.05 else (shown.year - 2000, *shown.timetuple()[1:6])
+            clock = (shown.year - 2000, *shown.timetuple()[1:6])
+            if random.random() < 0.05:
+                clock = random.choice(ODD_CLOCKS)
             lifetime = random.choice((5, 5, 5, 5, 5, 999_999, 1_000_000, 40_000_000, 40_000_001, 2**32 - 1))
             sound = frame(registers, clock, lifetime)
             broken = (None, b"", sound[:-1], sound + b"\0", b"\0" + sound[1:], sound[:70] + b"\1" + sound[71:])
@@ -155,9 +189,6 @@ def _frames(random: Random, inverter: list[dict]) -> Iterator[dict]:
 
 
 def _lines(random: Random, meter: list[dict]) -> Iterator[dict]:
-    values = ("", ".", ".5", "1.", "1.2.3", "99.9994", "99.9995", "32767", "32768", "0C4F", "9" * 50, "0" * 50 + "7", "1." + "0" * 60)
-    times = (None, "", "21011622153W", "210230000000W", "210116221560W", "2110310230007S", "211031023000s", "2101.6221532W")
-    noise = (None, "", "!", "!abcd", "!ABCDE", " !ABCD", "/isk", "/ISK", "é漢", "x\n!ABCD", "1-0:1.8.1(1\n)", "0-0:96.1.1(4B)", "\r")
     for capture_id in range(120):
         site_id, time = _near(random, meter)
         text = []
@@ -165,12 +196,13 @@ def _lines(random: Random, meter: list[dict]) -> Iterator[dict]:
             time += timedelta(seconds=random.choice((0, 10)))
             shown = random.choice((f"{time:%y%m%d%H%M%S}",) * 9 + ("211031023000",)) + random.choice("SW")
             codes = random.sample([*list(FIELDS)[1:], "1.8.1", "01.8.1", "24.2.1"], 6)
-            data = (f"1-0:{code}({random.choice(values) if random.random() < 0.1 else '012'}*kW)" for code in codes)
-            text += telegram(random.choice(times) if random.random() < 0.15 else shown, *data)
+            values = (random.choice(ODD_TELEGRAM_VALUES) if random.random() < 0.1 else "012" for _ in codes)
+            data = (f"1-0:{code}({value}*kW)" for code, value in zip(codes, values))
+            text += telegram(random.choice(ODD_TELEGRAM_TIMES) if random.random() < 0.15 else shown, *data)
         line_no, ending = random.choice((-20, 0, 8185)), random.choice(("", "\r"))
         for line in text:
             line_no += random.choice((1, 1, 1, 1, 1, 1, 2, 9000))
-            line = random.choice(noise) if random.random() < 0.04 else line
+            line = random.choice(LINE_NOISE) if random.random() < 0.04 else line
             yield {"site_id": site_id, "capture_id": capture_id, "line_no": line_no, "line": line and line + ending}
 
 
@@ -184,18 +216,18 @@ def _arrivals(random: Random, meter: list[dict]) -> Iterator[dict]:
             row = {**random.choice(delivered), **random.choice(({}, {}, {"power_in": None}, {"current_l3": 9}))}
         delivered.append(row)
         arrived_at = row["sample"] + timedelta(seconds=random.choice((-5, 0, 3600, 3600.000001, 7200, 900_000)))
-        yield {**row, "arrival_id": arrival_id, "arrived_at": arrived_at, **({"sample": None} if random.random() < 0.05 else {})}
+        sample = None if random.random() < 0.05 else row["sample"]
+        yield {**row, "arrival_id": arrival_id, "arrived_at": arrived_at, "sample": sample}
 
 
 def _dumps(random: Random, inverter: list[dict]) -> Iterator[dict]:
-    values = ("", "", "-0", "-1", "0.05", "-0.05", "99.995", "999.95", "1.", ".5", "+1", "1e1", " 1", "NaN", "٣", "32768", "-32768", "9" * 45, "1,5")
-    times = ("", "2021-02-29 00:00:00", "2021-01-01 24:00:00", "2021-01-01 00:00:60", "2021-01-01T00:00:00", "2021-01-01", "2021-01-01 00:00:00.1234567")
     for line_id in random.sample(range(10_000), 500):
         site_id, sample = _near(random, inverter[::40])
-        fields = [random.choice(times) if random.random() < 0.1 else str(sample)]
-        fields += [random.choice(values) if random.random() < 0.04 else str(line_id % 90) for _ in schemas.INVERTER_VALUES]
+        fields = [random.choice(ODD_DUMP_TIMES) if random.random() < 0.1 else str(sample)]
+        for _ in schemas.INVERTER_VALUES:
+            fields.append(random.choice(ODD_DUMP_VALUES) if random.random() < 0.04 else str(line_id % 90))
         line = ",".join(fields) + random.choice(("", "", "", "\r", "\r", "\r\r", "\n"))
-        junk = (None, "", "\r", "sample,power_ac", "﻿" + line, "x")
+        junk = (None, "", "\r", "sample,power_ac", "\ufeff" + line, "x")
         yield {"line_id": line_id, "site_id": site_id, "line": random.choice(junk) if random.random() < 0.1 else line}
 
 

@@ -1,7 +1,5 @@
 """Small tables, frames and telegrams for tests. All of it is made up."""
 
-from __future__ import annotations
-
 import re
 import struct
 from collections.abc import Iterable, Mapping

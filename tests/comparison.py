@@ -1,7 +1,5 @@
 """Comparing a Spark result with the same result computed by DuckDB."""
 
-from __future__ import annotations
-
 import math
 from pathlib import Path
 

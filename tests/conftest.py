@@ -1,14 +1,12 @@
-from __future__ import annotations
-
 import os
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from suntally.jobs.store import Store
 from suntally.session import build_session
 from suntally.sources.fleet import Fleet
+from suntally.sources.store import Store
 from tests.awkward import write_awkward_fleet
 
 
@@ -36,11 +34,6 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_fleet(tmp_path_factory.mktemp("awkward"))

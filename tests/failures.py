@@ -1,7 +1,5 @@
 """Stopping a job at a chosen write, as a crash would."""
 
-from __future__ import annotations
-
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count

@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 from suntally.cli import COMMANDS, build_parser, main
-from suntally.jobs.store import Store
 from suntally.schemas import FRAMES, INVERTER, METER, SITES
 from suntally.sources.exports import read_csv_export
+from suntally.sources.store import Store
 from tests.builders import frame, rows_of, write_parquet
 from tests.worked_day import INVERTER_ROWS, METER_ROWS, SITE_ROWS
 
@@ -82,8 +82,17 @@ def test_an_ambiguous_range_is_refused(loaded, tmp_path):
 
 
 def test_a_stream_runs_every_minute_unless_told_to_stop(spark, tmp_path: Path):
-    write_parquet(tmp_path / "in" / "1.parquet", FRAMES, [{"frame_id": 1, "received_at": "2021-06-07", "payload": frame()}])
+    reply = {"frame_id": 1, "received_at": "2021-06-07", "payload": frame()}
+    write_parquet(tmp_path / "in" / "1.parquet", FRAMES, [reply])
     arguments = f"stream-frames --source {tmp_path}/in --store {tmp_path}/store --progress {tmp_path}/progress".split()
     assert build_parser().parse_args(arguments).every == "1 minute"
     main([*arguments, "--once"])
     assert Store(spark, f"{tmp_path}/store").inverter.read().count() == 1
+
+
+def test_a_streams_result_can_be_read_back(spark, tmp_path: Path, capsys):
+    write_parquet(tmp_path / "in" / "1.parquet", INVERTER, INVERTER_ROWS)
+    store = f"--store {tmp_path}/store"
+    main(f"stream-sessions --inverter {tmp_path}/in {store} --progress {tmp_path}/progress --once".split())
+    main(f"live {store} --table sessions".split())
+    assert "2021-06-07 11:58:10|2021-06-07 12:00:10" in capsys.readouterr().out

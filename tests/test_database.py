@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from suntally.cli import main
-from suntally.jobs.store import InvalidReadings, copy_database
 from suntally.schemas import INVERTER
-from suntally.sources.database import Database, read_database
+from suntally.sources.database import Database, IncompleteCopy, copy_database, read_database
 from suntally.sources.tables import Table
 from tests.builders import rows_of, table
 
@@ -62,5 +61,5 @@ def test_the_command_takes_its_connection_from_a_file(spark, database, readings,
 def test_a_copy_of_the_wrong_size_fails(spark, database, tmp_path):
     target = Table(spark, str(tmp_path), INVERTER, "month")
     target.append(table(spark, INVERTER, "sample", ("1999-01-01",)))
-    with pytest.raises(InvalidReadings, match="holds 94 rows"):
+    with pytest.raises(IncompleteCopy, match="holds 94 rows"):
         copy_database(database, target)

@@ -126,17 +126,20 @@ def test_year_over_year_has_a_year_line_only_with_both_years(spark, inverter, si
 
 def test_sensors_use_the_reported_yield_and_hide_zero(meter, inverter):
     sensors = dict(rows_of(snapshot.sensor_rows(snapshot.energy_snapshot(meter, inverter, EVENING)), "sensor value"))
-    assert [sensors[name] for name in snapshot.SENSORS] == [0.5, 2.5, None, 20, 36, 19, 101.5, 202.5, 10, 40, 3030, 3284]
+    daily, lifetime = [0.5, 2.5, None, 20, 36, 19], [101.5, 202.5, 10, 40, 3030, 3284]
+    assert [sensors[name] for name in snapshot.SENSORS] == daily + lifetime
 
 
 def test_the_nearest_inverter_row_may_lie_across_midnight_and_a_tie_goes_earlier(spark):
     meter = table(spark, METER, "sample", ("2021-06-08 00:00:30",), ("2021-06-08 00:02:00",), ("2021-06-08 00:05:31",))
     inverter = table(spark, INVERTER, "sample power_ac", ("2021-06-07 23:58:00", 1), ("2021-06-08 00:03:00", 2))
-    assert [watts for _, watts in rows_of(slots.nearest_power_balance(meter, inverter), "sample generated_w")] == [1, 2, None]
+    balance = slots.nearest_power_balance(meter, inverter)
+    assert [watts for _, watts in rows_of(balance, "sample generated_w")] == [1, 2, None]
 
 
 def test_quarters_add_up_to_the_counter_and_stop_at_a_long_gap(spark):
-    rows = (("2021-06-07 23:30:00", 0, 0, 0, 0), ("2021-06-08 00:15:00", 0.1, 0, 0, 0), ("2021-06-08 02:15:01", 5, 0, 0, 0))
+    imported = {"2021-06-07 23:30:00": 0, "2021-06-08 00:15:00": 0.1, "2021-06-08 02:15:01": 5}
+    rows = ((time, kwh, 0, 0, 0) for time, kwh in imported.items())
     quarters = slots.quarter_hour_energy(table(spark, METER, f"sample {COUNTERS}", *rows))
     assert rows_of(quarters, "quarter_start import_wh") == [
         ("2021-06-07 23:30:00", 33),

@@ -14,7 +14,7 @@ def frames_of(spark, *payloads):
 
 
 def captures_of(spark, *captures, spacing=1):
-    rows = ((capture_id, at * spacing, line) for capture_id, text in enumerate(captures) for at, line in enumerate(text))
+    rows = ((number, at * spacing, line) for number, text in enumerate(captures) for at, line in enumerate(text))
     return table(spark, LINES, "capture_id line_no line", *rows)
 
 

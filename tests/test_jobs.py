@@ -10,7 +10,7 @@ from suntally.energy.status import interval_status
 from suntally.energy.uploads import DAILY_OUTBOX
 from suntally.functions.clock import DAY
 from suntally.jobs import daily, ingest, publish
-from suntally.jobs.store import InvalidReadings, load_store, store_manifest, thin_meter_history, thinned
+from suntally.jobs.history import InvalidReadings, load_store, store_manifest, thin_meter_history, thinned
 from suntally.operators.ranges import TimeRange
 from suntally.schemas import ARRIVALS, DUMPS, FRAMES, INVERTER, LINES, METER
 from suntally.sources.exports import export_csv, read_csv_export
@@ -52,10 +52,11 @@ def test_the_nightly_run_ends_the_same_after_a_stop_at_any_write(filled, frames,
     with stopped_at_write(stop):
         daily.nightly_run(frames, lines, filled)
     daily.nightly_run(frames, lines, filled)
-    assert rows_of(filled.daily.read()) == [(1, "2021-06-07", 31000, 20000, 5102, 17000)]
+    assert rows_of(daily.daily_table(filled).read()) == [(1, "2021-06-07", 31000, 20000, 5102, 17000)]
     assert (filled.inverter.read().count(), filled.meter.read().count()) == (5, 7)
     assert rows_of(filled.quarantine("frames", FRAMES).read(), "frame_id payload verdict") == [(1, b"?", "length")]
-    assert rows_of(filled.quarantine("telegrams", ingest.TELEGRAMS).read()) == [(1, 7, 0, "no_time")]
+    set_aside = filled.quarantine("telegrams", ingest.TELEGRAM_LINES).read()
+    assert rows_of(set_aside, "line_no line verdict") == [(*line, "no_time") for line in enumerate(telegram(None))]
 
 
 def test_a_later_nightly_run_revises_days_whose_readings_were_stored_before_a_stop(filled, frames, lines):
@@ -63,7 +64,7 @@ def test_a_later_nightly_run_revises_days_whose_readings_were_stored_before_a_st
     with stopped_at_write(4, after_writing=True):
         daily.nightly_run(frames, lines, filled)
     daily.nightly_run(frames, lines, filled)
-    assert rows_of(filled.daily.read()) == [(1, "2021-06-07", 31000, 20000, 5102, 17000)]
+    assert rows_of(daily.daily_table(filled).read()) == [(1, "2021-06-07", 31000, 20000, 5102, 17000)]
 
 
 def test_importing_dumps_again_adds_nothing(spark, filled):
@@ -84,7 +85,7 @@ def test_late_rows_revise_their_own_day_and_the_next_once(spark, filled):
         ("2021-06-07", "update", 14000, 13500),
     ]
     assert daily.apply_late_arrivals(arrivals, filled).isEmpty()
-    assert rows_of(filled.daily.read(), "day consumed_wh") == [("2021-06-06", None), ("2021-06-07", 13500)]
+    assert rows_of(daily.daily_table(filled).read(), "day consumed_wh") == [("2021-06-06", None), ("2021-06-07", 13500)]
     assert rows_of(filled.quarantine("arrivals", ARRIVALS).read(), "arrival_id verdict") == [(3, "no_time")]
 
 

@@ -50,10 +50,11 @@ def test_generation_forecast_beats_yesterday(spark, sample_dir):
 
 @pytest.mark.parametrize("kind", ["consumption", "generation"])
 def test_a_forecast_ignores_its_own_day_and_later(fleet, kind):
-    days, forecast, changed = {
-        "consumption": (usable_days(fleet.meter, fleet.inverter), forecasts.consumption_forecast, ["consumption"]),
-        "generation": (specific_yields(fleet.inverter, fleet.sites), forecasts.generation_forecast, ["generation", "specific_yield"]),
-    }[kind]
+    if kind == "consumption":
+        days, forecast = usable_days(fleet.meter, fleet.inverter), forecasts.consumption_forecast
+    else:
+        days, forecast = specific_yields(fleet.inverter, fleet.sites), forecasts.generation_forecast
+    changed = {"consumption", "generation", "specific_yield"}.intersection(days.columns)
     altered = days.withColumns({name: F.expr(f"IF(day >= '2022-08-01', 1, {name})") for name in changed})
     before, after = (local(forecast(rows, *AUTUMN).where("day = '2022-08-01'"), "site_id") for rows in (days, altered))
     assert len(before) > 0
@@ -62,7 +63,8 @@ def test_a_forecast_ignores_its_own_day_and_later(fleet, kind):
 
 def test_missing_generation_beats_the_sites_mean_without_seeing_held_out_days(fleet):
     found = weather.missing_generation_estimate(fleet.inverter, fleet.meter, fleet.sites)
-    estimates, days = local(found, "site_id", "day"), local(specific_yields(fleet.inverter, fleet.sites), "site_id", "day")
+    estimates = local(found, "site_id", "day")
+    days = local(specific_yields(fleet.inverter, fleet.sites), "site_id", "day")
     held_out = estimates[estimates["kind"] == "held_out"]
     assert list(held_out.index) == list(days.index[days.groupby("site_id").cumcount() % 10 == 9])
     site_means = days.drop(held_out.index).groupby("site_id")["generation"].mean()
@@ -71,7 +73,7 @@ def test_missing_generation_beats_the_sites_mean_without_seeing_held_out_days(fl
     assert (estimates["kind"] == "missing").any() and (estimates["estimate_kwh"] >= 0).all()
 
     hidden = found.where("kind = 'held_out'").select("site_id", "day")
-    other_yields = hidden.selectExpr("*", "explode(array(0.0, 0.1)) AS yield_total").withColumn("sample", F.to_timestamp_ntz("day"))
+    other_yields = hidden.selectExpr("*", "to_timestamp_ntz(day) AS sample", "explode(array(0.0, 0.1)) AS yield_total")
     altered = fleet.inverter.join(hidden, ["site_id", "day"], "left_anti").unionByName(other_yields, True)
     again = local(weather.missing_generation_estimate(altered, fleet.meter, fleet.sites), "site_id", "day")
     pd.testing.assert_series_equal(estimates["estimate_kwh"], again["estimate_kwh"])
@@ -90,7 +92,8 @@ def test_fault_risk_ranks_failures_first_without_seeing_later_frames(fleet):
 
 
 def test_fault_risk_is_zero_without_history(spark):
-    frames = table(spark, FRAMES, "frame_id received_at payload", (1, "2022-10-01 23:55:00", frame()), (2, "2022-10-02 00:05:00", frame({63: 2})))
+    running, failed = (1, "2022-10-01 23:55:00", frame()), (2, "2022-10-02 00:05:00", frame({63: 2}))
+    frames = table(spark, FRAMES, "frame_id received_at payload", running, failed)
     assert rows_of(faults.fault_risk(frames, datetime(2022, 10, 1)), "frame_id fails_soon risk") == [(1, True, 0)]
 
 
@@ -153,7 +156,8 @@ def test_planted_loads_are_told_apart_and_add_up(spark):
         for hour, kw in zip(hours, extra)
     )
     meter = table(spark, METER, "site_id sample power_in power_out", *rows)
-    split = local(loads.disaggregate(loads.hourly_consumption(meter, dataframe(spark, INVERTER, []))), "site_id", "period", "load")
+    consumption = loads.hourly_consumption(meter, dataframe(spark, INVERTER, []))
+    split = local(loads.disaggregate(consumption), "site_id", "period", "load")
     assert split.groupby(["site_id", "period"])["share"].sum().to_numpy() == pytest.approx(1)
     for site_id, (load, extra) in enumerate(extra_kw.items()):
         february = split.loc[site_id, "2021-02"]["mean_w"]
@@ -190,7 +194,8 @@ def test_segments_are_as_tight_as_the_best_possible_grouping(spark):
 
     members = local(profiles.segment_profiles(profile_table(spark, points)).members, "site_id")
     assert (members["distance"] ** 2).sum() == pytest.approx(cost(members["segment"].to_numpy()))
-    assert (members["distance"] ** 2).sum() <= 1.05 * min(cost(np.array([0, *rest])) for rest in product(range(4), repeat=7))
+    least = min(cost(np.array([0, *rest])) for rest in product(range(4), repeat=7))
+    assert (members["distance"] ** 2).sum() <= 1.05 * least
 
 
 def test_segments_of_a_fleet_larger_than_the_seed_sample_find_the_planted_groups(spark):
@@ -209,7 +214,7 @@ def test_two_distinct_profiles_give_two_segments(spark):
 def test_stored_segments_are_the_means_of_their_members(fleet, tmp_path):
     members = local(plans.load_profile_segments(fleet.spark, fleet.folder, str(tmp_path)), "site_id")
     segments = local(Table(fleet.spark, str(tmp_path), profiles.SEGMENTS).read(), "segment")
-    sql = "SELECT site_id, hour(sample) AS hour, avg(power_in) AS kw FROM meter_readings WHERE power_in >= 0 GROUP BY ALL"
+    sql = "SELECT site_id, hour(sample) AS hour, avg(power_in) kw FROM meter_readings WHERE power_in >= 0 GROUP BY ALL"
     means = run_sql(sql, fleet.folder).to_pandas().pivot(index="site_id", columns="hour", values="kw").dropna()
     shapes = means.div(means.sum(axis=1), axis=0)
     assert list(members["peak_hour"]) == list(shapes.idxmax(axis=1))

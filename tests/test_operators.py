@@ -30,7 +30,8 @@ def points() -> list[tuple]:
         time = datetime(2021, 1, 1)
         for _ in range(count):
             time += timedelta(minutes=random.choice((1, 1, 1, 60, 300, 301, 2000)))
-            rows.append((site_id, str(time), random.choice((None, 1, 2, 3)), random.choice(("120", "120", "021", "102"))))
+            value, moves = random.choice((None, 1, 2, 3)), random.choice(("120", "120", "021", "102"))
+            rows.append((site_id, str(time), value, moves))
     return rows
 
 
@@ -54,7 +55,8 @@ def spans_by_walking(points, same_state) -> list[tuple]:
 def test_neighbours_equal_lead_and_lag(series, offsets):
     whole_key = Window.partitionBy("site_id").orderBy("sample")
     expected = series.withColumns({name: F.lead("value", by).over(whole_key) for name, by in offsets.items()})
-    assert rows_of(with_neighbours(series, ["site_id"], "day", "sample", F.col("value"), **offsets)) == rows_of(expected)
+    found = with_neighbours(series, ["site_id"], "day", "sample", F.col("value"), **offsets)
+    assert rows_of(found) == rows_of(expected)
 
 
 def test_running_aggregates_equal_windows_over_the_whole_key(series):

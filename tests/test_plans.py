@@ -1,7 +1,5 @@
 """Every plan that has an SQL statement gives that statement's result, on sample data and on awkward data."""
 
-from __future__ import annotations
-
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files

@@ -1,7 +1,5 @@
 """Streaming jobs between batches: late rows, open results, and batches repeated after a crash."""
 
-from __future__ import annotations
-
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -9,13 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from suntally.energy.days import DAILY_OUTPUT
-from suntally.energy.status import STATUS
 from suntally.plans.sql import statement
 from suntally.schemas import ARRIVALS, FEEDS, FRAMES, INVERTER, LINES, METER, SITES, Layout
 from suntally.sources.fleet import Fleet
-from suntally.sources.revisions import RevisedTable
-from suntally.sources.tables import Table
 from suntally.streaming import arrivals, balances, ingest, sessions, snapshot, status
 from suntally.streaming.replay import Recording, replay
 from suntally.streaming.runner import Schedule, read_stream
@@ -55,11 +49,6 @@ def rig(spark, tmp_path):
     return partial(Rig, spark, tmp_path)
 
 
-@pytest.fixture
-def location(tmp_path) -> str:
-    return str(tmp_path / "result")
-
-
 def test_frames_are_stored_once_despite_a_crash_a_replay_and_months_of_delay(rig, store):
     job, columns = rig(partial(ingest.stream_inverter_ingest, store=store), FRAMES), "frame_id received_at payload"
     job.deliver(named(columns, (1, at("12:00:00"), frame({61: 1})), (2, at("12:01:00"), None)), crash_after_write=2)
@@ -72,18 +61,19 @@ def test_a_resent_capture_changes_no_stored_telegram(rig, store):
     job = rig(partial(ingest.stream_meter_ingest, store=store), LINES)
     for capture_id, crash in ((1, 1), (2, None)):
         text = telegram("210607120000S", f"1-0:1.8.1({capture_id})")
-        job.deliver(named("capture_id line_no line", *((capture_id, *line) for line in enumerate(text))), crash_after_write=crash)
+        lines = named("capture_id line_no line", *((capture_id, *line) for line in enumerate(text)))
+        job.deliver(lines, crash_after_write=crash)
     assert rows_of(store.meter.read(), "kwh_in_1") == [(1,)]
 
 
-def test_late_meter_rows_withdraw_and_restore_a_slot_two_dates_on(spark, rig, store, location):
+def test_late_meter_rows_withdraw_and_restore_a_slot_two_dates_on(spark, rig, store):
     store.meter.append(table(spark, METER, "sample", (at("12:01:00"),)))
     store.inverter.append(table(spark, INVERTER, "sample", (at("23:58:10"),)))
-    job = rig(partial(status.stream_status, store=store, location=location), ARRIVALS)
+    job = rig(partial(status.stream_status, store=store), ARRIVALS)
 
     def slots_after(arrival_id: int, sample: str, **crash) -> list[tuple]:
         job.deliver([{"arrival_id": arrival_id, "arrived_at": "2021-07-01", "sample": sample}], **crash)
-        return rows_of(RevisedTable(spark, location, STATUS).read(), "meter_sample")
+        return rows_of(status.status_table(store).read(), "meter_sample")
 
     assert slots_after(1, "2021-06-08 00:00:00") == [("2021-06-08 00:00:00",)]
     # The row that now stands in lies on a date without a baseline, until the third arrival supplies one.
@@ -91,39 +81,39 @@ def test_late_meter_rows_withdraw_and_restore_a_slot_two_dates_on(spark, rig, st
     assert slots_after(3, "2021-06-06 08:01:00") == [(at("23:58:00"),)]
 
 
-def test_daily_totals_and_snapshots_do_not_depend_on_arrival_order(spark, awkward_dir, tmp_path):
-    fleet, daily, figures = Fleet(spark, awkward_dir), str(tmp_path / "daily"), str(tmp_path / "figures")
+def test_daily_totals_and_snapshots_do_not_depend_on_arrival_order(spark, awkward_dir, store):
+    fleet = Fleet(spark, awkward_dir)
     shuffled = [Recording(fleet.readings(feed), layout, F.hash("sample")) for feed, layout in FEEDS.items()]
-    replay(partial(balances.stream_daily_output, location=daily), *shuffled, batches=2)
-    replay(partial(snapshot.stream_energy_snapshot, location=figures), *shuffled, batches=4)
-    assert_same_table(RevisedTable(spark, daily, DAILY_OUTPUT).read(), run_sql(statement("stream_daily_output"), awkward_dir))
-    assert_same_table(snapshot.current_snapshot(spark, figures), run_sql(statement("stream_energy_snapshot"), awkward_dir))
+    replay(partial(balances.stream_daily_output, store=store), *shuffled, batches=2)
+    replay(partial(snapshot.stream_energy_snapshot, store=store), *shuffled, batches=4)
+    assert_same_table(balances.daily_table(store).read(), run_sql(statement("stream_daily_output"), awkward_dir))
+    assert_same_table(snapshot.current_snapshot(store), run_sql(statement("stream_energy_snapshot"), awkward_dir))
 
 
-def test_a_high_lifetime_yield_expires_after_exactly_a_day(spark, rig, location):
-    job = rig(partial(snapshot.stream_energy_snapshot, location=location), METER, INVERTER)
+def test_a_high_lifetime_yield_expires_after_exactly_a_day(rig, store):
+    job = rig(partial(snapshot.stream_energy_snapshot, store=store), METER, INVERTER)
     job.deliver([], named("sample yield_total", (at("10:00:00"), 900), (at("11:00:00"), 7), (at("12:00:00"), 5)))
-    assert snapshot.current_snapshot(spark, location).isEmpty()
+    assert snapshot.current_snapshot(store).isEmpty()
     job.deliver([{"sample": "2021-06-08 10:00:00"}], [], crash_after_write=1)
-    assert rows_of(snapshot.current_snapshot(spark, location), "daily_generation total_generation") == [(0, 7)]
+    assert rows_of(snapshot.current_snapshot(store), "daily_generation total_generation") == [(0, 7)]
 
 
-def test_one_feed_may_run_months_ahead_and_state_is_dropped_once_both_have_passed(spark, rig, location):
-    job = rig(partial(balances.stream_live_consumption, location=location), METER, INVERTER)
+def test_one_feed_may_run_months_ahead_and_state_is_dropped_once_both_have_passed(rig, store):
+    job = rig(partial(balances.stream_live_consumption, store=store), METER, INVERTER)
     job.deliver(named("sample power_in", (at("12:00:10"), 0.2), (at("12:00:20"), 9), ("2021-09-01", 0)), [])
     job.deliver([{"sample": "2021-10-01"}], [])
     job.deliver([], named("sample power_ac", (at("12:00:59"), 50), ("2021-11-01", 0)), crash_after_write=1)
     # After a restart, Spark moves the watermark only when it has heard from both feeds again.
     job.deliver([{"sample": "2021-10-01 00:01:00"}], [{"sample": "2021-11-02"}])
     job.deliver([], [{"sample": "2021-11-03"}])
-    pairs = RevisedTable(spark, location, balances.LIVE_CONSUMPTION).read()
+    pairs = balances.consumption_table(store).read()
     assert rows_of(pairs, "minute_start consumed_w") == [(at("12:00:00"), 250)]
     assert job.query.lastProgress["stateOperators"][0]["numRowsRemoved"] == 2
 
 
-def test_an_open_session_is_visible_and_grows_without_double_counting(spark, rig, location):
-    job = rig(partial(sessions.stream_production_sessions, location=location), INVERTER)
-    found, columns = RevisedTable(spark, location, sessions.PRODUCTION_SESSIONS), "session_start session_end reading_count"
+def test_an_open_session_is_visible_and_grows_without_double_counting(rig, store):
+    job = rig(partial(sessions.stream_production_sessions, store=store), INVERTER)
+    found, columns = sessions.sessions_table(store), "session_start session_end reading_count"
     job.deliver(named("sample power_ac", (at("08:00:00"), 5)))
     assert rows_of(found.read(), columns) == [(at("08:00:00"), at("08:00:00"), 1)]
     later = named("sample power_ac", (at("09:29:59"), 5), (at("10:00:00"), 0), (at("10:59:59"), 5))
@@ -131,38 +121,39 @@ def test_an_open_session_is_visible_and_grows_without_double_counting(spark, rig
     assert rows_of(found.read(), columns) == [(at("08:00:00"), at("09:29:59"), 2), (at("10:59:59"), at("10:59:59"), 1)]
 
 
-def test_an_alert_is_stored_during_the_silence_and_completed_after_it(spark, rig, location):
-    job = rig(partial(sessions.stream_silent_sites, location=location), ARRIVALS)
+def test_an_alert_is_stored_during_the_silence_and_completed_after_it(rig, store):
+    job = rig(partial(sessions.stream_silent_sites, store=store), ARRIVALS)
 
     def alerts_after(*deliveries: tuple, **crash) -> list[tuple]:
         job.deliver(named("site_id arrived_at", *deliveries), **crash)
-        return rows_of(RevisedTable(spark, location, sessions.SILENCES).read())
+        return rows_of(sessions.silences_table(store).read())
 
     assert alerts_after((1, at("08:00:00")), (2, at("09:00:00"))) == []
     assert alerts_after((2, at("09:00:00.000001")), crash_after_write=2) == [(1, at("08:00:00"), at("09:00:00"), None)]
     assert alerts_after((1, at("09:30:00"))) == [(1, at("08:00:00"), at("09:00:00"), at("09:30:00"))]
 
 
-def test_area_power_counts_first_deliveries_and_weighs_sites_equally(spark, rig, location, tmp_path):
+def test_area_power_counts_first_deliveries_and_weighs_sites_equally(rig, store, tmp_path):
     sites = write_parquet(tmp_path / "sites.parquet", SITES, named("site_id grid_area", (1, "north"), (2, "north")))
-    job = rig(partial(arrivals.stream_area_power, sites=sites, location=location), ARRIVALS)
+    job = rig(partial(arrivals.stream_area_power, sites=sites, store=store), ARRIVALS)
     columns = "arrival_id site_id sample power_in power_out"
     job.deliver(named(columns, (1, 1, at("12:00:00"), 1, 0), (2, 1, at("12:01:00"), None, 0)))
     second = named(columns, (3, 1, at("12:01:00"), 50, 0), (4, 1, at("12:02:00"), 3, 0), (5, 2, at("12:04:59"), 5, 1))
     job.deliver(second, crash_after_write=1)
-    assert rows_of(RevisedTable(spark, location, arrivals.AREA_POWER).read()) == [("north", at("12:00:00"), 2, 3, 7, 1)]
+    assert rows_of(arrivals.areas_table(store).read()) == [("north", at("12:00:00"), 2, 3, 7, 1)]
 
 
 @pytest.mark.parametrize("crash", [1, 2])
-def test_the_audit_compares_with_the_first_delivery_across_batches(spark, rig, location, crash):
-    job = rig(partial(arrivals.stream_arrival_audit, location=location), ARRIVALS)
-    deliveries = [("12:00:00", 1), ("12:00:00", 2), ("12:00:00", 2), ("12:00:00", 1), ("11:59:59", 1), ("12:01:00", 1), ("12:02:00", 1)]
+def test_the_audit_compares_with_the_first_delivery_across_batches(rig, store, crash):
+    job = rig(partial(arrivals.stream_arrival_audit, store=store), ARRIVALS)
+    deliveries = [("12:00:00", value) for value in (1, 2, 2, 1)]
+    deliveries += [(time, 1) for time in ("11:59:59", "12:01:00", "12:02:00", None)]
     rows = [
         {"arrival_id": number, "arrived_at": at("13:00:00"), "sample": time and at(time), "kwh_in_1": value}
-        for number, (time, value) in enumerate([*deliveries, (None, 1)])
+        for number, (time, value) in enumerate(deliveries)
     ]
     job.deliver(rows[:2])
     job.deliver(rows[2:], crash_after_write=crash)
-    audit = rows_of(Table(spark, location, arrivals.ARRIVAL_AUDIT).read(), "arrival_id verdict too_late")
+    audit = rows_of(arrivals.audit_table(store).read(), "arrival_id verdict too_late")
     assert [row[1] for row in audit] == "fresh conflict conflict replay out_of_order fresh fresh no_time".split()
     assert [row[2] for row in audit] == [False, False, False, False, True, False, False, None]

@@ -6,7 +6,7 @@ import pytest
 
 from suntally.schemas import METER, SITES, Layout
 from suntally.session import settings_applied, shared_folder, work_folder
-from suntally.sources.fleet import read_files
+from suntally.sources.fleet import Fleet, read_files
 from suntally.sources.revisions import RevisedTable
 from suntally.sources.tables import Table
 from tests.builders import rows_of, table, write_parquet
@@ -62,6 +62,14 @@ def test_a_rewrite_stopped_between_delete_and_rename_is_finished_once(spark, sto
     assert rows_of(stored.read(), "note") == [("b",), ("c",), ("d",), ("e",), ("z",)]
 
 
+def test_files_that_a_killed_job_left_behind_are_never_published(spark, stored, tmp_path):
+    subfolder = next(tmp_path.glob(f"*={JAN_1}")).name
+    finished_task = tmp_path / "_temporary" / "0" / "task_202101010000_0001_m_000000"
+    write_parquet(finished_task / subfolder / "part-0.parquet", NOTES, [{"site_id": 3, "day": JAN_1, "note": "e"}])
+    stored.insert_absent(notes(spark, (3, JAN_1, "e")))
+    assert stored.read().where("site_id = 3").count() == 1
+
+
 def test_rows_without_a_date_are_found_again(spark, tmp_path):
     undated = Table(spark, str(tmp_path), Layout(NOTES.columns, ("site_id",), "day"))
     for note in ("first", "second"):
@@ -86,6 +94,27 @@ def test_revisions_survive_repeats_and_compaction(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).where("note IN ('0', '1', 'gone')").isEmpty()
 
 
+def test_a_few_revisions_do_not_get_a_large_date_rewritten(spark, tmp_path):
+    revised = RevisedTable(spark, str(tmp_path), NOTES, compact_every=1)
+    revised.upsert(notes(spark, *((site_id, JAN_1, "0") for site_id in range(10))), 0)
+    revised.upsert(notes(spark, (1, JAN_1, "1")), 1)
+    compacted = set(tmp_path.glob("day=*/*"))
+    revised.upsert(notes(spark, (1, JAN_1, "2")), 2)
+    assert compacted < set(tmp_path.glob("day=*/*"))
+
+
+def test_an_undated_table_is_compacted_whole(spark, tmp_path):
+    revised = RevisedTable(spark, str(tmp_path), Layout(NOTES.columns, ("site_id",)), compact_every=2)
+    for revision in range(3):
+        revised.upsert(notes(spark, (1, JAN_1, str(revision))), revision)
+    assert rows_of(spark.read.parquet(str(tmp_path)), "note") == [("1",), ("2",)]
+
+
+def test_a_mistyped_fleet_folder_is_an_error_and_not_an_empty_fleet(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Fleet(spark, str(tmp_path)).readings("meter")
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_input_files_are_read_with_the_declared_types(spark, tmp_path, file_format):
     layout = SITES.only("capacity_kwp", "contract_start")
