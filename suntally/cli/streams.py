@@ -34,7 +34,9 @@ def stream_snapshot(spark: SparkSession, meter: str, inverter: str, store: str,
     return snapshot.stream_energy_snapshot(*_feeds(spark, meter, inverter), Store(spark, store), schedule)
 
 
-def stream_consumption(spark: SparkSession, meter: str, inverter: str, store: str, schedule: Schedule) -> StreamingQuery:
+def stream_consumption(
+    spark: SparkSession, meter: str, inverter: str, store: str, schedule: Schedule
+) -> StreamingQuery:
     """Pair the two feeds minute by minute into momentary consumption."""
     return balances.stream_live_consumption(*_feeds(spark, meter, inverter), Store(spark, store), schedule)
 

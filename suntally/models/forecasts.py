@@ -29,26 +29,28 @@ def consumption_forecast(days: DataFrame, first: date, last: date) -> DataFrame:
     def mean(length: int, *partition: str) -> Column:
         return F.avg("kwh").over(trailing_days(length, 1, *partition))
 
+    # Departures are relative to the home's size, so that the largest homes do not decide the fit.
     level = mean(28)
+    scale = level + 1
     departures = {
-        "yesterday": mean(1) - level,
-        "last_week": mean(7) - level,
-        "same_day_type": F.zeroifnull(mean(28, "site_id", "weekend") - level),
+        "yesterday": (mean(1) - level) / scale,
+        "last_week": (mean(7) - level) / scale,
+        "same_day_type": F.zeroifnull((mean(28, "site_id", "weekend") - level) / scale),
     }
     examples = checkpoint(
         days.where(F.col("day") <= last.isoformat())
         .selectExpr(*SITE_DAY, "consumption", "double(consumption) AS kwh", "weekday(day) >= 5 AS weekend")
-        .withColumns({"previous": on_previous_date("consumption"), "level": level, **departures})
+        .withColumns({"previous": on_previous_date("consumption"), "level": level, "scale": scale, **departures})
         .where("previous IS NOT NULL")
-        .withColumns({"weekend_level": F.expr("IF(weekend, level, -0.4 * level)"), "surprise": F.expr("kwh - level")})
+        .withColumn("departure", F.expr("(kwh - level) / scale"))
     )
     past = F.col("day") < first.isoformat()
-    surprise = fit_linear(examples.where(past), [*departures, "weekend_level"], "surprise", fallback=F.lit(0.0))
+    departure = fit_linear(examples.where(past), list(departures), "departure", fallback=F.lit(0.0))
     return examples.where(~past).select(
         *SITE_DAY,
         F.col("consumption").cast("decimal(18,3)").alias("actual_kwh"),
         F.col("previous").cast("decimal(18,3)").alias("previous_kwh"),
-        F.greatest(F.col("level") + surprise, F.lit(0.0)).alias("forecast_kwh"),
+        F.greatest(F.col("level") + F.col("scale") * departure, F.lit(0.0)).alias("forecast_kwh"),
     )
 
 
