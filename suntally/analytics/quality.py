@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from suntally.energy.days import on_previous_date
 from suntally.functions.clock import DAY, interval
 from suntally.functions.periods import label_months, month_of
+from suntally.operators.ordering import with_running
 from suntally.operators.ranges import with_day
 from suntally.schemas import INVERTER_VALUES, METER_VALUES, SITE_DAY
 
@@ -29,16 +30,9 @@ def reading_gaps(
     day. An inverter's silence until the next date is a night, and does not count at all.
     """
     series = ["site_id", "feed"]
-    samples = both_feeds(meter, inverter)
-    resumptions = (
-        samples.groupBy(*series, "day")
-        .agg(F.min("sample").alias("resumed"))
-        .withColumn("resumed", F.lead("resumed").over(Window.partitionBy(*series).orderBy("day")))
-    )
     in_day = Window.partitionBy(*series, "day")
     intervals = (
-        samples.join(resumptions, [*series, "day"])
-        .withColumn("gap_end", F.coalesce(F.lead("sample").over(in_day.orderBy("sample")), "resumed"))
+        with_running(both_feeds(meter, inverter), series, "day", "sample", later={"gap_end": (F.min, "sample")})
         .where("gap_end IS NOT NULL AND NOT (feed = 'inverter' AND to_date(gap_end) = date_add(day, 1))")
         .withColumn("length", F.expr("gap_end - sample"))
     )

@@ -1,15 +1,16 @@
 """Five-minute status: energy generated and consumed since midnight, momentary power, inverter diagnostics."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from suntally.energy.days import daily_generation, day_baselines, energy_since_midnight
-from suntally.energy.slots import SITE_SLOT, inverter_slots
-from suntally.functions.clock import HOUR, MINUTE, interval, moment
+from suntally.energy.slots import SITE_SLOT, SLOT
+from suntally.functions.clock import HOUR, MINUTE, interval, moment, nearest_time
 from suntally.operators.ranges import TimeRange, in_range, with_day
-from suntally.schemas import INVERTER_VALUES, METER_COUNTERS, READING_KEY, SITE_DAY, Layout
+from suntally.schemas import INVERTER_VALUES, METER_COUNTERS, SITE_DAY, Layout
 
 TRACKER_COLUMNS = ["power_dc_1", "power_dc_2", "current_dc_1", "current_dc_2", "voltage_dc_1", "voltage_dc_2"]
 DIAGNOSTICS = ["power_ac", "temperature", "voltage_ac", *TRACKER_COLUMNS]
@@ -28,6 +29,9 @@ STATUS = Layout(
 # Net power from the grid in W, for balances in which a missing power counts as none.
 GRID_W = "bigint((zeroifnull(power_in) - zeroifnull(power_out)) * 1000)"
 
+# Always a third of the sum, also for an inverter with a single phase.
+MEAN_VOLTAGE = "CAST((voltage_ac_1 + voltage_ac_2 + voltage_ac_3) / 3 AS decimal(5,2))"
+
 
 def interval_status(
     meter: DataFrame,
@@ -64,42 +68,29 @@ def align_readings(
     """
     # A slot's inverter row lies within 150 seconds of it, so these six minutes hold every meter row it can use.
     reach = F.window("sample", "6 minutes", "5 minutes", "2 minutes")
-    nearby = meter.select(
+    reading = F.struct("sample", *METER_COUNTERS, F.expr(GRID_W).alias("grid_w"))
+    nearby = meter.select("site_id", (reach["start"] + interval(3 * MINUTE)).alias("slot"), reading.alias("reading"))
+    solar = inverter.withColumn("voltage_ac", F.expr(MEAN_VOLTAGE)).select(
         "site_id",
-        (reach["start"] + interval(3 * MINUTE)).alias("slot"),
-        F.minute("sample").alias("minute"),
-        F.struct("sample", *METER_COUNTERS, F.expr(GRID_W).alias("grid_w")).alias("reading"),
+        nearest_time("sample", SLOT).alias("slot"),
+        F.struct(F.col("sample").alias("inverter_sample"), "yield_total", *DIAGNOSTICS).alias("solar"),
     )
-    mean_voltage = F.expr("CAST((voltage_ac_1 + voltage_ac_2 + voltage_ac_3) / 3 AS decimal(5,2))")
-    solar_values = ["yield_total", *DIAGNOSTICS]
-    solar = inverter_slots(inverter.withColumn("voltage_ac", mean_voltage).select(*READING_KEY, *solar_values))
 
-    def readings(condition: Column) -> Column:
-        chosen = F.when(condition, F.col("reading"))
-        return F.array(F.min(chosen)) if one_per_slot else F.collect_list(chosen)
+    def readings_where(condition: Callable[[Column], Column]) -> Column:
+        matches = F.filter("readings", lambda row: condition(row["sample"]))
+        return F.slice(matches, 1, 1) if one_per_slot else matches
 
-    on_grid = F.expr("minute % 5 = 0") & (F.col("reading.sample") >= moment(since))
-    simultaneous = F.expr("minute = minute(sample)")
+    grid_rows = readings_where(lambda time: (F.minute(time) == F.minute("slot")) & (time >= moment(since)))
+    stand_ins = readings_where(lambda time: F.minute(time) == F.minute("solar.inverter_sample"))
     return (
-        nearby.join(solar, SITE_SLOT, "left")
-        .where(on_grid | simultaneous)
+        nearby.unionByName(solar, allowMissingColumns=True)
         .groupBy(*SITE_SLOT)
-        .agg(
-            readings(on_grid).alias("grid_rows"),
-            readings(simultaneous).alias("stand_ins"),
-            F.any_value("sample").alias("inverter_sample"),
-            *(F.expr(f"any_value({name}) AS {name}") for name in solar_values),
-        )
+        .agg(F.min("solar").alias("solar"), F.sort_array(F.collect_list("reading")).alias("readings"))
+        .select(*SITE_SLOT, "solar.*", grid_rows.alias("grid_rows"), stand_ins.alias("stand_ins"))
         .withColumn("grid_row", F.explode("grid_rows"))
-        .where("grid_row IS NOT NULL")
         .withColumn("grid_sample", F.col("grid_row.sample"))
-        .selectExpr(
-            *SITE_SLOT,
-            "grid_sample",
-            "inline(IF(get(stand_ins, 0) IS NULL, array(grid_row), stand_ins))",
-            "inverter_sample",
-            *solar_values,
-        )
+        .selectExpr("*", "inline(IF(size(stand_ins) > 0, stand_ins, array(grid_row)))")
+        .drop("grid_rows", "grid_row", "stand_ins")
     )
 
 

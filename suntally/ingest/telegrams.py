@@ -98,14 +98,14 @@ def assemble_telegrams(lines: DataFrame, header: str = HEADER) -> DataFrame:
 def meter_observations(lines: DataFrame, header: str = HEADER) -> DataFrame:
     """Code, value and unit of each data line of a finished telegram. ``field`` is null for unmapped codes."""
     return (
-        _parsed_lines(lines, header)
+        _with_data_parts(telegram_lines(lines, header))
         .where("trailer_line_no IS NOT NULL AND code <> ''")
         .select(*CAPTURE, "line_no", "header_line_no", "code", "field", "value", "unit")
     )
 
 
-def parse_telegrams(lines: DataFrame, header: str = HEADER) -> DataFrame:
-    """Every telegram begun, with its verdict and, if that is ``'ok'``, its reading in the stored layout.
+def conform_meter(telegrams: DataFrame) -> DataFrame:
+    """Each telegram of ``telegram_lines``, with its verdict and, if that is ``'ok'``, its reading in the stored layout.
 
     A column whose code is absent is null. Units and checksums are not looked at.
     """
@@ -115,7 +115,7 @@ def parse_telegrams(lines: DataFrame, header: str = HEADER) -> DataFrame:
     dots = "length(value) - length(replace(value, '.'))"
     malformed = F.expr(f"value IN ('', '.') OR {dots} > IF(field_no IN {whole}, 0, 1)")
     gathered = (
-        _parsed_lines(lines, header)
+        _with_data_parts(telegrams)
         .groupBy(*TELEGRAM)
         .agg(
             F.expr("bool_or(is_trailer) AS finished"),
@@ -144,7 +144,7 @@ def parse_telegrams(lines: DataFrame, header: str = HEADER) -> DataFrame:
 
 def telegram_verdicts(lines: DataFrame, header: str = HEADER) -> DataFrame:
     """For each telegram begun, whether it can be stored and, if not, why."""
-    return parse_telegrams(lines, header).select(*TELEGRAM, "verdict")
+    return conform_meter(telegram_lines(lines, header)).select(*TELEGRAM, "verdict")
 
 
 def meter_time(value: str) -> Column:
@@ -153,15 +153,14 @@ def meter_time(value: str) -> Column:
     return F.when(F.col(value).rlike("^[0-9]{12}"), time_from_parts(year + 2000, *rest))
 
 
-def _parsed_lines(lines: DataFrame, header: str) -> DataFrame:
-    """Telegram lines with the three parts of a data line, which are empty for other lines."""
+def _with_data_parts(lines: DataFrame) -> DataFrame:
+    """Add the three parts of a data line, which are empty for other lines, and the field that it fills."""
     parts = {
         name: F.regexp_extract("line", DATA_LINE, group)
         for group, name in enumerate(("code", "value", "unit"), start=1)
     }
     return (
-        telegram_lines(lines, header)
-        .withColumns(parts)
+        lines.withColumns(parts)
         .withColumn("field_no", F.expr(f"nullifzero(int(array_position(array{tuple(FIELDS)}, code)))"))
         .withColumn("field", F.expr(f"get(array{tuple(FIELDS.values())}, field_no - 1)"))
     )

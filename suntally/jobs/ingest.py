@@ -15,7 +15,7 @@ from suntally.ingest import ACCEPTED, REJECTED
 from suntally.ingest.arrivals import screen_arrivals
 from suntally.ingest.dumps import parse_dumps
 from suntally.ingest.frames import parse_frames
-from suntally.ingest.telegrams import CAPTURE, HEADER, TELEGRAM, parse_telegrams, telegram_lines
+from suntally.ingest.telegrams import HEADER, TELEGRAM, conform_meter, telegram_lines
 from suntally.operators.ordering import first_rows
 from suntally.schemas import ARRIVALS, DUMPS, FRAMES, LINES, READING_KEY
 from suntally.session import cached
@@ -34,12 +34,10 @@ def ingest_frames(frames: DataFrame, store: Store, signed_temperature: bool = Fa
 
 def ingest_telegrams(lines: DataFrame, store: Store, header: str = HEADER) -> list[date]:
     """Add the telegrams of whole serial captures. A rejected one is set aside with all its lines."""
-    with cached(parse_telegrams(lines, header)) as parsed:
-        days = _store_first(parsed.where(ACCEPTED), ["capture_id", "header_line_no"], store.meter)
-        rejected = parsed.where(REJECTED).select(*TELEGRAM, "verdict")
-        text = telegram_lines(lines.join(rejected, CAPTURE, "left_semi"), header)
-        store.quarantine("telegrams", TELEGRAM_LINES).insert_absent(text.join(rejected, TELEGRAM), keys=lines)
-        return days
+    with cached(telegram_lines(lines, header).drop("trailer_line_no")) as text, cached(conform_meter(text)) as parsed:
+        rejected = text.join(parsed.where(REJECTED).select(*TELEGRAM, "verdict"), TELEGRAM)
+        store.quarantine("telegrams", TELEGRAM_LINES).insert_absent(rejected)
+        return _store_first(parsed.where(ACCEPTED), ["capture_id", "header_line_no"], store.meter)
 
 
 def ingest_dumps(dumps: DataFrame, store: Store) -> list[date]:

@@ -8,7 +8,7 @@ from suntally.energy.days import daily_output_between
 from suntally.energy.status import interval_status, status_history
 from suntally.energy.uploads import DAILY_OUTBOX, daily_records, status_batches, status_lines, status_requests
 from suntally.functions.clock import DAY, HOUR
-from suntally.session import cached
+from suntally.session import materialize
 from suntally.sources.exports import write_outbox, write_site_lines
 from suntally.sources.tables import Table
 
@@ -26,8 +26,8 @@ def publish_status(
     """Write the recent status as request bodies, and return them. Each ``as_of`` has its own subfolder."""
     status = interval_status(meter, inverter, as_of, lookback, one_per_slot)
     within_slot = ["grid_sample", "meter_sample"]
-    with cached(status_lines(status).select("site_id", "slot", *within_slot, "record")) as lines:
-        return write_outbox(status_requests(status_batches(lines, within_slot)), outbox, f"{as_of:%Y%m%dT%H%M%S}")
+    lines = materialize(status_lines(status).select("site_id", "slot", *within_slot, "record"))
+    return write_outbox(status_requests(status_batches(lines, within_slot)), outbox, f"{as_of:%Y%m%dT%H%M%S}")
 
 
 def publish_daily(meter: DataFrame, inverter: DataFrame, outbox: str, today: date) -> DataFrame:
@@ -42,6 +42,6 @@ def publish_daily(meter: DataFrame, inverter: DataFrame, outbox: str, today: dat
 
 def export_status_history(meter: DataFrame, inverter: DataFrame, records: str, outbox: str) -> DataFrame:
     """Write every site's whole status history as text lines and as upload batches, and return the batches."""
-    with cached(status_lines(status_history(meter, inverter)).select("site_id", "slot", "record")) as lines:
-        write_site_lines(lines, records, HISTORY_RUN)
-        return write_outbox(status_batches(lines), outbox, HISTORY_RUN)
+    lines = materialize(status_lines(status_history(meter, inverter)).select("site_id", "slot", "record"))
+    write_site_lines(lines, records, HISTORY_RUN)
+    return write_outbox(status_batches(lines), outbox, HISTORY_RUN)

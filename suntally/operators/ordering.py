@@ -98,4 +98,5 @@ def with_running(
     # The join implies this filter. Stated up front, it is the same on both sides, which can then share a scan.
     rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*key, block)))
     summaries = rows.groupBy(*key, block).agg(*per_block).withColumns(carried)
-    return rows.join(summaries, [*key, block]).withColumns(combined)
+    # A shuffled join leaves the rows partitioned as the windows need them, and hashing spares them a sort.
+    return rows.join(summaries.hint("shuffle_hash"), [*key, block]).withColumns(combined)

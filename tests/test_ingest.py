@@ -66,7 +66,8 @@ def test_a_frame_fails_at_its_first_bad_check(spark):
 def test_a_telegram_fills_its_mapped_columns_with_either_line_ending(spark):
     data = ("1-0:1.8.1(000100.0005*kWh)", "1-0:31.7.0(002*A)", "0-1:24.2.1(210116221500W)(00012.345*m3)")
     text = ["1-0:1.8.2(000099.000*kWh)", *telegram("210116221532W", *data), "1-0:1.8.2(000098.000*kWh)"]
-    parsed = telegrams.parse_telegrams(captures_of(spark, text, [f"{line}\r" for line in text]))
+    lines = captures_of(spark, text, [f"{line}\r" for line in text])
+    parsed = telegrams.conform_meter(telegrams.telegram_lines(lines))
     assert rows_of(parsed, "verdict sample kwh_in_1 kwh_in_2 current_l1") == 2 * [
         ("ok", "2021-01-16 22:15:32", 100.001, None, 2)
     ]
