@@ -1,10 +1,13 @@
-"""What meter telegrams hold that ingest ignores: other codes, checksums, and the summer or winter letter."""
+"""What raw captures say beyond their readings: other codes, checksums, true times, and how many are damaged."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.functions.binary import crc16
-from suntally.ingest.telegrams import CAPTURE, TELEGRAM, complete_telegrams, meter_time
+from suntally.functions.numbers import percent
+from suntally.ingest import REJECTED
+from suntally.ingest.frames import frame_verdicts
+from suntally.ingest.telegrams import CAPTURE, TELEGRAM, complete_telegrams, meter_time, telegram_verdicts
 from suntally.session import checkpoint
 
 # Hours that the wall clock is ahead of UTC in summer and in winter.
@@ -58,3 +61,20 @@ def meter_time_utc(observations: DataFrame) -> DataFrame:
         f"timestampadd(HOUR, -(CASE season {offset} END), local_time) AS utc_time",
         "coalesce(collides, false) AS collides",
     )
+
+
+def capture_health(frames: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per site and feed, how many frames or telegrams could not be stored, and the ``main_reason``."""
+    verdicts = frame_verdicts(frames).selectExpr("site_id", "'inverter' AS feed", "verdict")
+    return (
+        verdicts.union(telegram_verdicts(lines).selectExpr("site_id", "'meter' AS feed", "verdict"))
+        .groupBy("site_id", "feed", "verdict")
+        .count()
+        .groupBy("site_id", "feed")
+        .agg(
+            F.sum("count").alias("captured"),
+            F.expr(f"sum(IF({REJECTED}, count, 0)) AS rejected"),
+            F.expr(f"min_by(verdict, struct(-count, verdict)) FILTER (WHERE {REJECTED}) AS main_reason"),
+        )
+        .withColumn("rejected_pct", percent("rejected", "captured"))
+    )

@@ -1,4 +1,8 @@
-"""Lifetime counters that dip, spike, or restart when a device is swapped."""
+"""Lifetime counters that dip, spike, or restart when a device is swapped.
+
+Within this module a reading is a struct of its time ``at``, in microseconds, and its value ``wh``. Whole numbers
+are as exact as decimals, and much cheaper to subtract and compare for every row.
+"""
 
 from collections.abc import Sequence
 
@@ -6,22 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.functions.clock import from_micros, to_micros
+from suntally.functions.numbers import from_kilo, to_kilo
 from suntally.functions.periods import label_months, month_of
 from suntally.operators.automaton import with_state
 from suntally.operators.ordering import nearest, with_neighbours, with_running
 from suntally.operators.ranges import with_day
 from suntally.schemas import METER_COUNTERS, SITE_DAY
+from suntally.session import materialize
 
 # A counter may rise by one display step, plus what 36 kW would add in the time that passed.
-STEP_ALLOWANCE_KWH = 0.1
-MAX_KWH_PER_SECOND = 0.01
+STEP_ALLOWANCE_WH = 100
+MAX_WH_PER_SECOND = 10
 
 
 def counter_steps(meter: DataFrame, inverter: DataFrame) -> DataFrame:
-    """Each non-null ``reading`` of the five lifetime counters, the ``previous`` one, and the ``next_value``.
-
-    A reading is a time ``at``, in microseconds, and a ``value``.
-    """
+    """Each non-null ``reading`` of the five lifetime counters, with the ``previous`` one and the ``next_wh``."""
     return _steps(meter, METER_COUNTERS).union(_steps(inverter, ["yield_total"]))
 
 
@@ -29,11 +32,11 @@ def reset_safe_monthly_energy(meter: DataFrame, inverter: DataFrame) -> DataFram
     """Monthly energy per counter as the sum of its plausible steps, which swaps and glitches leave intact."""
     return (
         counter_steps(meter, inverter)
-        .where("previous.value IS NOT NULL")
-        .withColumn("step", F.expr(f"IF({_plausible('previous', 'reading')}, reading.value - previous.value, NULL)"))
+        .where("previous.wh IS NOT NULL")
+        .withColumn("step", F.expr(f"IF({_plausible('previous', 'reading')}, reading.wh - previous.wh, NULL)"))
         .groupBy("site_id", "counter", "month")
         .agg(
-            F.expr("CAST(zeroifnull(sum(step)) AS decimal(18,3)) AS energy_kwh"),
+            to_kilo(F.expr("zeroifnull(sum(step))"), "decimal(18,3)").alias("energy_kwh"),
             F.expr("count(*) AS step_count"),
             F.expr("count(*) - count(step) AS skipped_steps"),
         )
@@ -44,35 +47,36 @@ def reset_safe_monthly_energy(meter: DataFrame, inverter: DataFrame) -> DataFram
 def counter_drops(meter: DataFrame, inverter: DataFrame) -> DataFrame:
     """Every fall of a lifetime counter, with its ``kind``.
 
-    A ``dip`` recovers at once, a ``spike`` undoes one high value, a ``restart`` loses more than half, and any
-    other fall is a ``setback``.
+    A ``dip`` recovers at once, a ``spike`` undoes one high value, a ``restart`` loses more than half, and any other
+    fall is a ``setback``.
+    """
+    # Judging a fall takes four values. The reading at its top knows the first three and the one at its bottom the
+    # last three, so both report it under the time of its top.
+    sides = """
+        stack(2, reading.at,  NULL,       previous.wh, reading.wh,  next_wh,    NULL,
+                 previous.at, reading.at, NULL,        previous.wh, reading.wh, next_wh)
+             AS (top_at,      bottom_at,  before,      top,         bottom,     after)
     """
     kind = """
-        CASE WHEN next_value >= previous_value THEN 'dip'
-             WHEN earlier_value <= value THEN 'spike'
-             WHEN 2 * value < previous_value THEN 'restart'
+        CASE WHEN after >= top THEN 'dip'
+             WHEN before <= bottom THEN 'spike'
+             WHEN 2 * bottom < top THEN 'restart'
              ELSE 'setback' END
     """
-    # The readings on either side of a fall each know one of its neighbours. Both report it under its start.
-    sides = """
-        stack(2, reading.value < previous.value, previous, reading.value, reading.at, NULL, next_value,
-                 next_value < reading.value, reading, next_value, NULL, previous.value, NULL)
-        AS (falls, start, value, at, earlier_value, next_value)
-    """
     return (
         counter_steps(meter, inverter)
-        .where("reading.value < previous.value OR next_value < reading.value")
+        .where("next_wh < reading.wh OR reading.wh < previous.wh")
         .selectExpr("site_id", "counter", sides)
-        .where("falls")
-        .groupBy("site_id", "counter", F.expr("start.at AS previous_at"), F.expr("start.value AS previous_value"))
-        .agg(*(F.max(name).alias(name) for name in ("at", "value", "earlier_value", "next_value")))
+        .where("bottom < top")
+        .groupBy("site_id", "counter", "top_at", "top", "bottom")
+        .agg(*(F.max(name).alias(name) for name in ("bottom_at", "before", "after")))
         .select(
             "site_id",
             "counter",
-            from_micros("at").alias("sample"),
-            from_micros("previous_at").alias("previous_sample"),
-            "value",
-            "previous_value",
+            from_micros("bottom_at").alias("sample"),
+            from_micros("top_at").alias("previous_sample"),
+            to_kilo("bottom", "decimal(9,3)").alias("value"),
+            to_kilo("top", "decimal(9,3)").alias("previous_value"),
             F.expr(kind).alias("kind"),
         )
     )
@@ -81,25 +85,26 @@ def counter_drops(meter: DataFrame, inverter: DataFrame) -> DataFrame:
 def clean_yield_counter(inverter: DataFrame) -> DataFrame:
     """A lifetime yield, ``clean_total``, that never falls.
 
-    A reading is ``accepted`` if it is a plausible step from the anchor, the last reading trusted. Otherwise it
-    is ``rejected``, except that the third failure in a row is a ``restart`` and becomes the new anchor.
+    A reading is ``accepted`` if it is a plausible step from the anchor, the last reading trusted. Otherwise it is
+    ``rejected``, except that the third failure in a row is a ``restart`` and becomes the new anchor.
     """
-    series = with_day(inverter).where("yield_total IS NOT NULL").selectExpr(*SITE_DAY, "sample", "yield_total AS value")
-    corrected = series.join(_corrections(series), [*SITE_DAY, "sample"], "left")
-    return with_running(
-        corrected, ["site_id"], "day", "sample", earlier={"carried": (F.sum, "correction")}
-    ).selectExpr(
+    series = with_day(inverter).select(*SITE_DAY, "sample", "yield_total").where("yield_total IS NOT NULL")
+    corrected = series.join(materialize(_corrections(series)), [*SITE_DAY, "sample"], "left")
+    carried = with_running(corrected, ["site_id"], "day", "sample", earlier={"carried_wh": (F.sum, "correction_wh")})
+    correction = to_kilo(F.expr("carried_wh + zeroifnull(correction_wh)"), "decimal(17,1)")
+    return carried.select(
         "site_id",
         "sample",
-        "value AS yield_total",
-        "CAST(value + carried + zeroifnull(correction) AS decimal(18,1)) AS clean_total",
-        "coalesce(verdict, 'accepted') AS verdict",
+        "yield_total",
+        (F.col("yield_total") + correction).alias("clean_total"),
+        F.expr("coalesce(verdict, 'accepted') AS verdict"),
     )
 
 
 def _steps(readings: DataFrame, counters: Sequence[str]) -> DataFrame:
-    """Neighbours are found while a row still holds all its counters, so each row is sorted only once."""
-    timed = with_day(readings).select(*SITE_DAY, to_micros("sample").alias("at"), *counters)
+    """Neighbours are found while a row still holds all its counters, before they become rows of their own."""
+    values = (from_kilo(name).alias(name) for name in counters)
+    timed = with_day(readings).select(*SITE_DAY, to_micros("sample").alias("at"), *values)
     previous = {f"{name}_before": (nearest, name) for name in counters}
     previous |= {f"{name}_since": (F.max, F.expr(f"nvl2({name}, at, NULL)")) for name in counters}
     following = {f"{name}_after": (nearest, name) for name in counters}
@@ -107,15 +112,15 @@ def _steps(readings: DataFrame, counters: Sequence[str]) -> DataFrame:
     return (
         with_running(timed, ["site_id"], "day", "at", earlier=previous, later=following)
         .select("*", month_of("day"))
-        .selectExpr("*", f"stack({len(counters)}, {named}) AS (counter, value, since, before, after)")
-        .where("value IS NOT NULL")
+        .selectExpr("*", f"stack({len(counters)}, {named}) AS (counter, wh, since, before, next_wh)")
+        .where("wh IS NOT NULL")
         .selectExpr(
             "site_id",
             "month",
             "counter",
-            "struct(at, CAST(value AS decimal(9,3)) AS value) AS reading",
-            "struct(since AS at, CAST(before AS decimal(9,3)) AS value) AS previous",
-            "after AS next_value",
+            "struct(at, wh) AS reading",
+            "struct(since AS at, before AS wh) AS previous",
+            "next_wh",
         )
     )
 
@@ -123,15 +128,16 @@ def _steps(readings: DataFrame, counters: Sequence[str]) -> DataFrame:
 def _corrections(series: DataFrame) -> DataFrame:
     """Verdicts for the readings near a glitch, and by how much each one's clean step differs from its raw step.
 
-    The state is the number of failures since the anchor, so the anchor is one to three readings back. A
-    reading that is plausible from both of the two before it becomes the anchor in every state. After one of
-    those, another changes nothing, which rules out nearly all readings before the walk.
+    The state is the number of failures since the anchor, so the anchor is one to three readings back. A reading
+    that is plausible from both of the two before it becomes the anchor in every state. After one of those, another
+    changes nothing, which rules out nearly all readings before the walk.
     """
-    readings = series.withColumn("reading", F.struct(to_micros("sample").alias("at"), "value")).drop("value")
+    reading = F.struct(to_micros("sample").alias("at"), from_kilo("yield_total").alias("wh"))
+    readings = series.select(*SITE_DAY, "sample", reading.alias("reading"))
     rows = with_neighbours(readings, ["site_id"], "day", "sample", F.col("reading"), back_1=-1, back_2=-2, back_3=-3)
 
-    def passes(anchor: str, reading: str = "reading") -> str:
-        return f"coalesce({_plausible(anchor, reading)}, true)"
+    def passes(anchor: str, judged: str = "reading") -> str:
+        return f"coalesce({_plausible(anchor, judged)}, true)"
 
     calm = [passes("back_1"), passes("back_2"), passes("back_2", "back_1"), passes("back_3", "back_1")]
     moves = f"concat(IF({passes('back_1')}, '0', '1'), IF({passes('back_2')}, '0', '2'), '0')"
@@ -139,19 +145,14 @@ def _corrections(series: DataFrame) -> DataFrame:
     verdict = f"CASE WHEN {passes('anchor')} THEN 'accepted' WHEN state = 2 THEN 'restart' ELSE 'rejected' END"
     return (
         with_state(troubled, ["site_id"], "day", "sample")
-        .withColumn("anchor", F.expr("array(back_1, back_2, back_3)[state]"))
+        .withColumn("anchor", F.expr("get(array(back_1, back_2, back_3), state)"))
         .withColumn("verdict", F.expr(verdict))
-        .selectExpr(
-            *SITE_DAY,
-            "sample",
-            "verdict",
-            "back_1.value - IF(verdict = 'accepted', anchor.value, reading.value) AS correction",
-        )
+        .withColumn("correction_wh", F.expr("back_1.wh - IF(verdict = 'accepted', anchor.wh, reading.wh)"))
+        .select(*SITE_DAY, "sample", "verdict", "correction_wh")
     )
 
 
 def _plausible(start: str, end: str) -> str:
     """SQL for whether a counter can really have gone from one reading to another."""
-    rise, seconds = f"({end}.value - {start}.value)", f"CAST(({end}.at - {start}.at) div 1000000 AS decimal(12,0))"
-    in_time = f"{rise} <= {STEP_ALLOWANCE_KWH} + {MAX_KWH_PER_SECOND} * {seconds}"
-    return f"({end}.value >= {start}.value AND ({rise} <= {STEP_ALLOWANCE_KWH} OR {in_time}))"
+    limit = f"{STEP_ALLOWANCE_WH} + {MAX_WH_PER_SECOND} * (({end}.at - {start}.at) div 1000000)"
+    return f"({end}.wh >= {start}.wh AND {end}.wh - {start}.wh <= {limit})"

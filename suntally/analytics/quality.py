@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.energy.days import on_previous_date
-from suntally.functions.clock import DAY, interval
+from suntally.energy.days import BALANCE_TERMS, MAX_DAILY_KWH, on_previous_date
+from suntally.functions.clock import DAY, HOUR, MICROSECOND, interval, micros_between
+from suntally.functions.numbers import from_kilo, ratio, total
 from suntally.functions.periods import label_months, month_of
-from suntally.operators.ordering import with_running
+from suntally.operators.ordering import nearest, with_running
 from suntally.operators.ranges import with_day
-from suntally.schemas import INVERTER_VALUES, METER_VALUES, SITE_DAY
+from suntally.schemas import INVERTER_VALUES, METER_COUNTERS, METER_VALUES, SITE_DAY
 
 
 def both_feeds(meter: DataFrame, inverter: DataFrame) -> DataFrame:
@@ -86,6 +87,55 @@ def daily_completeness(meter: DataFrame, inverter: DataFrame) -> DataFrame:
     )
 
 
+def implausible_days(balance: DataFrame) -> DataFrame:
+    """The rows of ``daily_balance`` that should not be published, each with the first likely ``cause``.
+
+    Negative consumption means that more was exported than the inverter accounts for: it missed part of the day, or
+    the home has a second one.
+    """
+    cause = f"""
+        CASE WHEN least(import_kwh, export_kwh) < 0 THEN 'meter_fell'
+             WHEN greatest(import_kwh, export_kwh) > {MAX_DAILY_KWH} THEN 'meter_jumped'
+             WHEN generation > {MAX_DAILY_KWH} THEN 'yield_jumped'
+             WHEN consumption < 0 THEN 'unexplained_export'
+             WHEN consumption > {MAX_DAILY_KWH} THEN 'excessive_use' END
+    """
+    figures = (f"CAST({name} AS decimal(18,3)) AS {name}" for name in BALANCE_TERMS)
+    return balance.selectExpr(*SITE_DAY, *figures, f"{cause} AS cause").where("cause IS NOT NULL")
+
+
+def counter_power_agreement(meter: DataFrame, max_gap: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """Per site and month, the energy through the meter by its counters and by its power readings.
+
+    Only intervals of at most ``max_gap`` without a falling counter are compared. A ``ratio`` far from 1 shows a
+    meter that reports in another unit, which ingest does not check, or a counter that jumped.
+    """
+    readings = (
+        with_day(meter)
+        .select(
+            *SITE_DAY,
+            "sample",
+            from_kilo(total(METER_COUNTERS)).alias("wh"),
+            from_kilo(total(["power_in", "power_out"])).alias("watts"),
+        )
+        .dropna()
+    )
+    previous = {f"last_{name}": (nearest, name) for name in ("sample", "wh", "watts")}
+    return (
+        with_running(readings, ["site_id"], "day", "sample", earlier=previous)
+        .where((F.expr("sample - last_sample") <= interval(max_gap)) & F.expr("wh >= last_wh"))
+        .withColumn("hours", micros_between("last_sample", "sample") / (HOUR / MICROSECOND))
+        .groupBy("site_id", month_of("day"))
+        .agg(
+            F.sum("hours").alias("hours"),
+            F.expr("sum(wh - last_wh) AS counted_wh"),
+            F.expr("sum(hours * (watts + last_watts) / 2) AS integrated_wh"),
+        )
+        .withColumn("ratio", ratio("counted_wh", "integrated_wh"))
+        .transform(label_months)
+    )
+
+
 def column_profile(meter: DataFrame, inverter: DataFrame) -> DataFrame:
     """Per feed, month and value column: counts of rows, nulls, zeros and reporting sites, and the extremes."""
     feeds = (("meter", meter, list(METER_VALUES)), ("inverter", inverter, list(INVERTER_VALUES)))

@@ -27,6 +27,7 @@ DAILY_OUTPUT = Layout(
     "day",
 )
 
+BALANCE_TERMS = ("import_kwh", "export_kwh", "generation", "consumption")
 CONSUMPTION = "import_kwh - export_kwh + generation"
 
 # More than this in a day points to a counter restart or glitch, not to a household.
@@ -137,10 +138,8 @@ def daily_balance(meter: DataFrame, inverter: DataFrame) -> DataFrame:
 
 def usable_days(meter: DataFrame, inverter: DataFrame) -> DataFrame:
     """The daily balances whose four terms are all known and believable."""
-    terms = ("import_kwh", "export_kwh", "generation", "consumption")
-    return daily_balance(meter, inverter).where(
-        " AND ".join(f"{term} BETWEEN 0 AND {MAX_DAILY_KWH}" for term in terms)
-    )
+    believable = " AND ".join(f"{term} BETWEEN 0 AND {MAX_DAILY_KWH}" for term in BALANCE_TERMS)
+    return daily_balance(meter, inverter).where(believable)
 
 
 def as_daily_output(balance: DataFrame) -> DataFrame:

@@ -15,17 +15,16 @@ def from_kilo(value: ColumnOrName) -> Column:
     return (as_column(value) * 1000).cast("bigint")
 
 
+def to_kilo(value: ColumnOrName, sql_type: str) -> Column:
+    """Whole Wh as kWh, in the given decimal type."""
+    return (as_column(value) * F.expr("0.001")).cast(sql_type)
+
+
 def total(terms: Iterable[ColumnOrName]) -> Column:
     """The sum of several columns; null if any of them is."""
     return reduce(operator.add, map(as_column, terms))
 
 
-def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName | int) -> Column:
-    """Exact division, truncated toward zero."""
-    divisor = F.lit(divisor) if isinstance(divisor, int) else as_column(divisor)
-    return F.call_function("div", as_column(dividend), divisor)
-
-
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
@@ -36,7 +35,7 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 def truncated_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """A percentage cut off at two decimals. Decimal division would round before the cut."""
-    hundredths = whole_quotient(as_column(part) * 10000, F.nullifzero(whole))
+    hundredths = F.call_function("div", as_column(part) * 10000, F.nullifzero(whole))
     return (hundredths * F.expr("0.01")).cast("decimal(18,2)")
 
 

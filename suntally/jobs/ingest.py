@@ -55,11 +55,11 @@ def ingest_arrivals(arrivals: DataFrame, store: Store) -> list[date]:
 
 
 def _set_aside(rejected: DataFrame, quarantine: Table) -> None:
-    quarantine.insert_absent(rejected.selectExpr(*quarantine.layout.names).distinct(), keys=rejected)
+    quarantine.insert_absent(rejected.selectExpr(*quarantine.layout.names).distinct())
 
 
 def _store_first(accepted: DataFrame, arrival: Sequence[str], readings: Table) -> list[date]:
     days = sorted(readings.days_of(accepted))
     candidates = accepted.selectExpr(*readings.layout.names, *arrival)
-    readings.insert_absent(first_rows(candidates, READING_KEY, F.struct(*arrival)), days, keys=accepted)
+    readings.insert_absent(first_rows(candidates, READING_KEY, F.struct(*arrival)), days)
     return days

@@ -115,8 +115,8 @@ def _probes_needed(shapes: DataFrame, pivots: np.ndarray, audited: np.ndarray, w
                 yield pd.DataFrame({"auditee": auditees, "distance": distances, "probes": probes})
 
     found = shapes.select("profile").mapInPandas(candidates, "auditee int, distance double, probes int")
-    needed = [row.probes for row in _best(found, "auditee", ["distance"], wanted).collect()]
-    return int(np.quantile(needed, recall, method="higher"))
+    (needed,) = _best(found, "auditee", ["distance"], wanted).select(F.ceil(F.percentile("probes", recall))).first()
+    return needed
 
 
 def _nearest(points: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:

@@ -3,12 +3,15 @@
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from suntally.analytics.demand import grid_watts
 from suntally.schemas import Layout
-from suntally.session import checkpoint
+from suntally.session import checkpoint, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 HOURS = 24
 
@@ -17,6 +20,7 @@ SEGMENTS = Layout({"segment": "int", "site_count": "bigint", "profile": "array<d
 # The starting centres are the best of several k-means runs on a sample of this size.
 SEED_SAMPLE = 2048
 SEED_ATTEMPTS = 24
+SEED_TASKS = 8
 
 
 class Segmentation(NamedTuple):
@@ -89,18 +93,30 @@ def _nearest(centres: list[list[float]]) -> Column:
 
 
 def _starting_centres(profiles: DataFrame, count: int) -> list[list[float]]:
-    """Centres from a priority sample (Duffield, Lund and Thorup, 2007) of the distinct profiles."""
-    priority = F.expr("count / ((abs(double(xxhash64(profile))) + 1) / pow(2, 63)) AS priority")
-    distinct = profiles.groupBy("profile").count().select("*", priority)
-    drawn = distinct.orderBy(F.desc("priority")).take(SEED_SAMPLE + 1)
-    if len(drawn) <= count:
-        return [row.profile for row in drawn]
-    least_weight = drawn.pop().priority if len(drawn) > SEED_SAMPLE else 0
-    points = np.array([row.profile for row in drawn])
-    weights = np.maximum([row["count"] for row in drawn], least_weight).astype(float)
-    random = np.random.default_rng(0)
-    attempts = (_k_means(points, weights, count, random) for _ in range(SEED_ATTEMPTS))
-    return min(attempts)[1]
+    """The best of several parallel runs on a priority sample of the distinct profiles (Duffield and others, 2007)."""
+
+    def attempt(sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.sort_values("priority")
+        least_weight = sample["priority"].iloc[0] if len(sample) == SEED_SAMPLE else 0
+        weights = sample["count"].clip(lower=least_weight).to_numpy(float)
+        random = np.random.default_rng(sample["seed"].iloc[0])
+        return pd.DataFrame([_k_means(np.stack(sample["profile"]), weights, min(count, len(sample)), random)])
+
+    uniform = "(abs(double(xxhash64(profile))) + 1) / pow(2, 63)"
+    best = (
+        profiles.groupBy("profile")
+        .count()
+        .withColumn("priority", F.expr(f"count / ({uniform})"))
+        .orderBy(F.desc("priority"))
+        .limit(SEED_SAMPLE)
+        .withColumn("seed", F.expr(f"explode(sequence(1, {SEED_ATTEMPTS}))"))
+        .repartition(SEED_TASKS, "seed")
+        .groupBy("seed")
+        .applyInPandas(attempt, "cost double, centres array<array<double>>")
+        .orderBy("cost", "centres")
+        .first()
+    )
+    return best.centres if best else []
 
 
 def _k_means(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from suntally.analytics import activity, balances, counters, curves, demand, grid, inverters, quality, yields
-from suntally.energy.days import usable_days
+from suntally.energy.days import daily_balance, usable_days
 from suntally.plans import REPORTING_START
 from suntally.session import work_folder
 from suntally.sources.fleet import Fleet
@@ -71,6 +71,17 @@ def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.daily_completeness(fleet.meter, fleet.inverter)
 
 
+def implausible_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily totals that are negative or absurd and should not be published, with their likely cause."""
+    fleet = Fleet(spark, data_dir)
+    return quality.implausible_days(daily_balance(fleet.meter, fleet.inverter))
+
+
+def counter_power_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each meter's counters and its power readings tell the same story, per month."""
+    return quality.counter_power_agreement(Fleet(spark, data_dir).meter)
+
+
 def reading_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly data-quality profile of every value column of both feeds."""
     fleet = Fleet(spark, data_dir)

@@ -99,5 +99,11 @@ def meter_time_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.meter_time_utc(meter_observations(spark, data_dir))
 
 
+def capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's share of rejected frames and telegrams, to find the collectors that need a visit."""
+    fleet = Fleet(spark, data_dir)
+    return captures.capture_health(fleet.frames, fleet.lines)
+
+
 def _added(store: Store, fleet: Fleet, feed: str) -> DataFrame:
     return store.readings(feed).read().join(fleet.readings(feed), list(READING_KEY), "left_anti").drop("day")

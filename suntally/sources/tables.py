@@ -92,8 +92,8 @@ class Table:
     def insert_absent(self, rows: DataFrame, days: Days | None = None, keys: DataFrame | None = None) -> None:
         """Add the rows whose key is not stored yet. ``rows`` holds each key once.
 
-        Only the dates that they touch are read. To avoid computing ``rows`` more than once, pass those ``days``,
-        and as ``keys`` any cheaper DataFrame that includes their keys.
+        Only the dates that they touch are read. If ``rows`` are costly to compute, pass those ``days``, and as
+        ``keys`` any cheaper DataFrame that includes their keys.
         """
         days = self.days_of(rows) if days is None else days
         if days is not None and not days:
@@ -101,7 +101,7 @@ class Table:
         self.recover()
         key = list(self.layout.key)
         # Narrowed first, so that Spark can broadcast a small batch instead of shuffling the stored dates.
-        known = self.read(days).join(rows if keys is None else keys, key, "left_semi")
+        known = self.read(days).join((rows if keys is None else keys).select(key).distinct(), key, "left_semi")
         self._write(rows.join(known, key, "left_anti"), "append")
 
     def overwrite(self, rows: DataFrame) -> None:

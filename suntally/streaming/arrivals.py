@@ -64,7 +64,7 @@ def stream_area_power(arrivals: DataFrame, sites: str, store: Store, schedule: S
 
     def write(batch: DataFrame, batch_id: int) -> None:
         days = powers.days_of(batch)
-        powers.insert_absent(first_arrivals(batch), days, keys=batch)
+        powers.insert_absent(first_arrivals(batch), days)
         site_means = (
             powers.read(days)
             .dropna()
@@ -96,7 +96,7 @@ def stream_arrival_audit(arrivals: DataFrame, store: Store, schedule: Schedule)
         with cached(batch):
             days = audit.days_of(batch)
             before = newest.read(before=batch_id).join(batch.select("site_id").distinct(), "site_id", "left_semi")
-            earlier = audit.read(days).join(batch, list(READING_KEY), "left_semi")
+            earlier = audit.read(days).join(batch.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi")
             audit.insert_absent(audit_arrivals(batch, earlier, before), days, keys=batch)
             samples = batch.select(*READING_KEY).union(before)
             newest.upsert(samples.groupBy("site_id").agg(F.max("sample").alias("sample")), batch_id)

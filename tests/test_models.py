@@ -34,6 +34,22 @@ def profile_table(spark, points: np.ndarray) -> DataFrame:
     return spark.createDataFrame(rows, "site_id bigint, peak_hour int, profile array<double>")
 
 
+@pytest.mark.parametrize(
+    ("name", "fixed_part"),
+    [
+        ("consumption_forecast", "consumption_outcomes"),
+        ("generation_forecast", "generation_outcomes"),
+        ("missing_generation_estimate", "days_to_estimate"),
+        ("inverter_fault_risk", "fault_outcomes"),
+    ],
+)
+def test_a_model_gives_a_finite_value_for_exactly_the_right_rows(spark, awkward_dir, name, fixed_part):
+    result = getattr(plans, name)(spark, awkward_dir)
+    assert_same_table(result.drop(result.columns[-1]), run_sql(statement(fixed_part), awkward_dir))
+    values = result.toArrow().columns[-1].to_numpy()
+    assert len(values) > 0 and np.isfinite(values).all() and values.min() >= 0
+
+
 def test_consumption_forecast_beats_yesterday(spark, sample_dir):
     found = local(plans.consumption_forecast(spark, sample_dir), "site_id", "day")
     errors = found.sub(found["actual_kwh"], axis=0).abs().mean()
