@@ -97,15 +97,16 @@ def clipped_baseload(
         .groupBy("site_id", F.col("import_w").cast("bigint").alias("watts"))
         .count()
         .groupBy("site_id")
-        .agg(F.sum("count").alias("reading_count"), F.collect_list(F.array("watts", "count")).alias("bins"))
+        .agg(F.sum("count").alias("reading_count"), F.collect_list(F.struct("watts", "count")).alias("bins"))
         .where(F.col("reading_count") >= min_readings)
     )
 
     @F.pandas_udf("kept_count bigint, rounds int, baseload_w double")
-    def clipped(sites: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clip(*np.stack(bins).T, deviations, max_passes) for bins in sites])
+    def clipped(watts: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_clip(*site, deviations, max_passes) for site in zip(watts, counts)])
 
-    return histograms.withColumn("clipped", clipped("bins")).select("site_id", "reading_count", "clipped.*")
+    results = histograms.withColumn("clipped", clipped("bins.watts", "bins.count"))
+    return results.select("site_id", "reading_count", "clipped.*")
 
 
 def _clip(watts: np.ndarray, counts: np.ndarray, deviations: float, max_passes: int) -> tuple[int, int, float]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from suntally.energy.days import trailing_days
 from suntally.functions.clock import DAY, EPOCH, SECOND, interval, moment, seconds_between
+from suntally.functions.numbers import whole_number_slope
 from suntally.functions.periods import label_months, month_of
 from suntally.ingest.frames import frame_series
 from suntally.operators.ordering import with_neighbours
@@ -46,31 +47,22 @@ def clock_drift(frames: DataFrame) -> DataFrame:
     offsets = checkpoint(
         frame_series(frames, "device_time").select("site_id", received.alias("at"), (shown - received).alias("ahead"))
     )
-    # The times are large and may lie close together, so the sums are exact, and are moved to whole-number
-    # means before anything is rounded.
-    sums = offsets.groupBy("site_id").agg(
-        F.count("*").alias("frame_count"),
-        F.min("ahead").alias("min_offset_s"),
-        F.max("ahead").alias("max_offset_s"),
-        *(
-            F.expr(f"sum(CAST({left} AS decimal(12,0)) * CAST({right} AS decimal(12,0))) AS {name}")
-            for name, left, right in (("x", "at", 1), ("y", "ahead", 1), ("xx", "at", "at"), ("xy", "at", "ahead"))
-        ),
-    )
-
-    def co_deviation(other: str) -> str:
-        mean_x, rest_x = "(x div frame_count)", "(x % frame_count)"
-        mean_other, rest_other = f"({other} div frame_count)", f"({other} % frame_count)"
-        whole = f"x{other} - {mean_x} * {other} - {mean_other} * {rest_x}"
-        return f"(double({whole}) - double({rest_x}) * double({rest_other}) / frame_count)"
-
-    return sums.join(exact_medians(offsets, ["site_id"], "ahead"), "site_id").selectExpr(
-        "site_id",
-        "frame_count",
-        "min_offset_s",
-        "max_offset_s",
-        "median AS median_offset_s",
-        f"{DAY // SECOND} * try_divide({co_deviation('y')}, {co_deviation('x')}) AS drift_s_per_day",
+    return (
+        offsets.groupBy("site_id")
+        .agg(
+            F.min("ahead").alias("min_offset_s"),
+            F.max("ahead").alias("max_offset_s"),
+            (whole_number_slope("ahead", "at") * (DAY // SECOND)).alias("drift_s_per_day"),
+        )
+        .join(exact_medians(offsets, ["site_id"], "ahead"), "site_id")
+        .selectExpr(
+            "site_id",
+            "value_count AS frame_count",
+            "min_offset_s",
+            "max_offset_s",
+            "median AS median_offset_s",
+            "drift_s_per_day",
+        )
     )
 
 

@@ -44,5 +44,21 @@ def rounded_ratio(part: ColumnOrName, whole: ColumnOrName, places: int) -> Colum
     return F.round(F.try_divide(as_column(part).cast("decimal(24,10)"), whole), places)
 
 
+def whole_number_slope(y: str, x: str) -> Column:
+    """An aggregate like ``regr_slope``, for large whole numbers that lie close together, such as epoch seconds.
+
+    The sums are exact, and are moved to whole-number means before anything is rounded.
+    """
+
+    def co_deviation(left: str, right: str) -> Column:
+        left, right = (f"CAST({name} AS decimal(12,0))" for name in (left, right))
+        left_mean, right_mean = (f"(sum({value}) div count(*))" for value in (left, right))
+        left_rest, right_rest = (f"(sum({value}) % count(*))" for value in (left, right))
+        whole = f"sum({left} * {right}) - {left_mean} * sum({right}) - {right_mean} * {left_rest}"
+        return F.expr(f"double({whole}) - double({left_rest}) * double({right_rest}) / count(*)")
+
+    return F.try_divide(co_deviation(x, y), co_deviation(x, x))
+
+
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -30,14 +30,14 @@ def check_readings(readings: DataFrame, layout: Layout) -> None:
 
 
 def load_store(store: Store, sources: dict[str, str]) -> None:
-    """Load the Parquet files of each feed in ``sources``, replacing the subfolders into which they fall.
+    """Add the Parquet files of each feed in ``sources`` to the store. Readings that it has already stay.
 
     Nothing is written unless all of them pass ``check_readings``.
     """
     for feed, location in sources.items():
         check_readings(store.spark.read.option("mergeSchema", True).parquet(location), FEEDS[feed])
     for feed, location in sources.items():
-        store.readings(feed).overwrite(Table(store.spark, location, FEEDS[feed]).read())
+        store.readings(feed).insert_absent(Table(store.spark, location, FEEDS[feed]).read())
 
 
 def store_manifest(store: Store) -> DataFrame:
@@ -88,6 +88,6 @@ def thinned(meter: DataFrame, before: date) -> DataFrame:
 
 
 def thin_meter_history(meter: Table, before: date, since: date = date.min) -> None:
-    """Thin the stored dates ``before`` a date. ``since`` skips subfolders that an earlier run has done."""
+    """Thin the stored dates ``before`` a date. The months before that of ``since`` are skipped."""
     old = [day for day in meter.subfolder_days() if since.replace(day=1) <= day < before]
     meter.rewrite(lambda rows: thinned(rows, before), old)

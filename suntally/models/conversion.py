@@ -1,16 +1,25 @@
 """Each inverter's output as a line in its input, fitted so that trips and dips do not bend it."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from suntally.analytics.inverters import converting
 from suntally.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-LINES = "site_id bigint, reading_count bigint, gain double, offset_w double, mean_abs_error_w double"
+LINES = pa.schema(
+    {
+        "site_id": pa.int64(),
+        "reading_count": pa.int64(),
+        "gain": pa.float64(),
+        "offset_w": pa.float64(),
+        "mean_abs_error_w": pa.float64(),
+    }
+)
 
 
 def robust_conversion_line(
@@ -25,16 +34,17 @@ def robust_conversion_line(
     points = materialize(
         converting(inverter).groupBy("site_id", F.expr("power_dc AS x"), F.expr("power_ac AS y")).count()
     )
-    # There are at most 1 / task_points as many large sites as points.
     large = materialize(points.groupBy("site_id").count().where(F.col("count") > task_points).select("site_id"))
 
-    def fit_site(site: pd.DataFrame) -> pd.DataFrame:
-        if site["count"].sum() < min_readings or site["x"].min() == site["x"].max():
-            return pd.DataFrame()
-        line = _fit_in_task(*(site[name].to_numpy(float) for name in ("x", "y", "count")), limit_w, passes)
-        return pd.DataFrame([(site["site_id"].iloc[0], site["count"].sum(), *line)])
+    def fit_site(site: pa.Table) -> pa.Table:
+        x, y, counts = (site[name].to_numpy() for name in ("x", "y", "count"))
+        if counts.sum() < min_readings or x.min() == x.max():
+            return LINES.empty_table()
+        line = (site["site_id"][0], counts.sum(), *_fit_in_task(x, y, counts, limit_w, passes))
+        return pa.table([[value] for value in line], schema=LINES)
 
-    lines = points.join(large, "site_id", "left_anti").groupBy("site_id").applyInPandas(fit_site, LINES)
+    small = points.join(large, "site_id", "left_anti")
+    lines = small.groupBy("site_id").applyInArrow(fit_site, from_arrow_schema(LINES))
     if large.isEmpty():
         return lines
     spread = materialize(points.join(large, "site_id", "left_semi"))

@@ -40,50 +40,45 @@ def missing_generation_estimate(
     position = F.row_number().over(Window.partitionBy("site_id").orderBy("day"))
     days = checkpoint(
         specific_yields(inverter, sites)
-        .fillna(UNKNOWN_AREA, "grid_area")
-        .withColumns({"held_out": position % hold_out_every == 0, "sunlight": place.daily_sunlight("day")})
+        .withColumn("held_out", position % hold_out_every == 0)
+        .withColumn("sunlight", place.daily_sunlight("day"))
     )
-    known = days.where("NOT held_out")
-    factors = _site_factors(known, known.withColumn("site_factor", F.lit(1.0))).select("site_id", "site_factor")
-    traits = (
-        days.groupBy("site_id", "grid_area", "capacity_kwp")
-        .agg(
-            F.bool_or("held_out").alias("estimated"),
-            F.expr("avg(try_divide(specific_yield, sunlight)) FILTER (WHERE NOT held_out) AS clearness"),
-        )
+    known, held_out = days.where("NOT held_out"), days.where("held_out")
+    # Sites without an area are measured against each other, but get their weather from the whole fleet.
+    pooled = known.fillna(UNKNOWN_AREA, "grid_area")
+    factors = _site_factors(pooled, pooled.withColumn("site_factor", F.lit(1.0))).select("site_id", "site_factor")
+    traits = checkpoint(
+        known.groupBy("site_id", "grid_area", "capacity_kwp")
+        .agg(F.expr("zeroifnull(avg(try_divide(specific_yield, sunlight))) AS clearness"))
         .join(factors, "site_id")
-        .transform(checkpoint)
-    )
-    in_area = (
-        known.join(traits.select("site_id", "site_factor"), "site_id")
-        .groupBy(*AREA_DAY)
-        .agg(F.sum("specific_yield").alias("area_yield"), F.sum("site_factor").alias("area_sites"))
     )
-    in_fleet = in_area.groupBy("day").agg(
-        F.sum("area_yield").alias("fleet_yield"), F.sum("area_sites").alias("fleet_sites")
+    wanted = (
+        _days_to_estimate(held_out, inverter, meter)
+        .join(traits, "site_id")
+        .withColumn("weather", F.col("clearness") * place.daily_sunlight("day") / F.col("site_factor"))
     )
-
-    weather = "zeroifnull(clearness) * sunlight / site_factor"
-    for scope in ("fleet", "area"):
-        seen, seen_by = f"zeroifnull({scope}_yield)", f"zeroifnull({scope}_sites)"
-        weather = f"({seen} + {PRIOR_SITES} * {weather}) / ({seen_by} + {PRIOR_SITES})"
+    reports = known.join(traits.select("site_id", "site_factor"), "site_id")
     ceiling = F.col("capacity_kwp") * MAX_DAILY_YIELD
     floor = F.when(F.col("export_kwh").between(0, ceiling), F.col("export_kwh")).otherwise(0)
     return (
-        _days_to_estimate(days.where("held_out"), inverter, meter)
-        .join(traits.where("estimated"), "site_id")
-        .join(in_area.where(F.col("grid_area") != UNKNOWN_AREA), AREA_DAY, "left")
-        .join(in_fleet, "day", "left")
-        .withColumn("sunlight", place.daily_sunlight("day"))
+        wanted.transform(_refine_weather, reports, ["day"])
+        .transform(_refine_weather, reports, AREA_DAY)
         .select(
             *SITE_DAY,
             F.expr("IF(actual_kwh IS NULL, 'missing', 'held_out') AS kind"),
             "actual_kwh",
-            clamp(F.expr(f"capacity_kwp * site_factor * {weather}"), floor, ceiling).alias("estimate_kwh"),
+            clamp(F.expr("capacity_kwp * site_factor * weather"), floor, ceiling).alias("estimate_kwh"),
         )
     )
 
 
+def _refine_weather(rows: DataFrame, reports: DataFrame, scope: list[str]) -> DataFrame:
+    """Move each row's guess at the ``weather`` toward what the sites of its ``scope`` reported, if any did."""
+    seen = reports.groupBy(*scope).agg(F.sum("specific_yield").alias("seen"), F.sum("site_factor").alias("seen_by"))
+    blend = f"(zeroifnull(seen) + {PRIOR_SITES} * weather) / (zeroifnull(seen_by) + {PRIOR_SITES})"
+    return rows.join(seen, scope, "left").withColumn("weather", F.expr(blend)).drop("seen", "seen_by")
+
+
 def _site_factors(days: DataFrame, days_with_factors: DataFrame) -> DataFrame:
     weather = days_with_factors.groupBy(*AREA_DAY).agg(F.expr("sum(specific_yield) / sum(site_factor) AS weather"))
     return (
@@ -98,12 +93,14 @@ def _site_factors(days: DataFrame, days_with_factors: DataFrame) -> DataFrame:
 
 
 def _days_to_estimate(held_out: DataFrame, inverter: DataFrame, meter: DataFrame) -> DataFrame:
+    """For the sites with held-out days: those, and the metered dates without a yield, each with its export."""
     exported = F.expr("max_kwh_out_1 + max_kwh_out_2")
     return (
         meter_days(meter)
         .join(daily_generation(inverter), SITE_DAY, "left")
         .join(held_out.selectExpr(*SITE_DAY, "CAST(generation AS decimal(18,1)) AS actual_kwh"), SITE_DAY, "full")
         .withColumn("export_kwh", exported - on_previous_date(exported))
-        .where("generation IS NULL OR actual_kwh IS NOT NULL")
+        .withColumn("tested", F.count("actual_kwh").over(Window.partitionBy("site_id")) > 0)
+        .where("tested AND (generation IS NULL OR actual_kwh IS NOT NULL)")
         .select(*SITE_DAY, "actual_kwh", "export_kwh")
     )

@@ -95,10 +95,13 @@ class Table:
         Only the dates that they touch are read. If ``rows`` are costly to compute, pass those ``days``, and as
         ``keys`` any cheaper DataFrame that includes their keys.
         """
+        self.recover()
+        if not self._stored_split():
+            self._write(rows, "append")
+            return
         days = self.days_of(rows) if days is None else days
         if days is not None and not days:
             return
-        self.recover()
         key = list(self.layout.key)
         # Narrowed first, so that Spark can broadcast a small batch instead of shuffling the stored dates.
         known = self.read(days).join((rows if keys is None else keys).select(key).distinct(), key, "left_semi")
@@ -183,4 +186,4 @@ class Table:
 def _no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in layout.columns.items())
-    return spark.range(1).selectExpr(*columns).where("false")
+    return spark.range(1).selectExpr(*columns).limit(0)

@@ -46,6 +46,9 @@ class Schedule:
 
 
 def read_stream(spark: SparkSession, source: str, layout: Layout, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that appear under ``source``, oldest first, at most ``max_files`` to a batch."""
+    """The Parquet files that appear under ``source``, oldest first, at most ``max_files`` to a batch.
+
+    Readings may be of any age, but files may not: Spark skips one modified over a week before the newest.
+    """
     reader = spark.readStream.schema(layout.ddl).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source)

@@ -103,6 +103,12 @@ def test_loading_twice_leaves_the_same_store(store, tmp_path):
     ]
 
 
+def test_loading_another_sites_history_keeps_the_sites_already_stored(filled, tmp_path):
+    other_site = [{**row, "site_id": 2} for row in METER_ROWS]
+    load_store(filled, {"meter": write_parquet(tmp_path / "meter.parquet", METER, other_site)})
+    assert rows_of(filled.meter.read().groupBy("site_id").count()) == [(1, 6), (2, 6)]
+
+
 @pytest.mark.parametrize(
     ("layout", "rows"),
     [

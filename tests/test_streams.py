@@ -121,6 +121,25 @@ def test_an_open_session_is_visible_and_grows_without_double_counting(rig, store
     assert rows_of(found.read(), columns) == [(at("08:00:00"), at("09:29:59"), 2), (at("10:59:59"), at("10:59:59"), 1)]
 
 
+def test_a_running_stream_stays_right_through_a_compaction(spark, store, tmp_path):
+    def deliver(minute: int) -> None:
+        write_parquet(tmp_path / "staged.parquet", INVERTER, [{"sample": at(f"08:{minute:02d}:00"), "power_ac": 1}])
+        (tmp_path / "staged.parquet").rename(inbox / f"{minute}.parquet")
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    schedule = Schedule(str(tmp_path / "progress"), every="10 milliseconds")
+    query = sessions.stream_production_sessions(read_stream(spark, str(inbox), INVERTER), store, schedule)
+    try:
+        for minute in range(18):
+            deliver(minute)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(sessions.sessions_table(store).read(), "session_end reading_count") == [(at("08:17:00"), 18)]
+    assert len(list(Path(store.folder).rglob("*.parquet"))) < 5
+
+
 def test_an_alert_is_stored_during_the_silence_and_completed_after_it(rig, store):
     job = rig(partial(sessions.stream_silent_sites, store=store), ARRIVALS)
 
