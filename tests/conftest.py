@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
     """
     settings = {
         "spark.driver.memory": "6g",
+        # Generated code runs too briefly here to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
