@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 from suntally.functions.periods import GRAINS
+from suntally.plans.catalogue import PLANS
 from suntally.schemas import FEEDS
 from suntally.streaming.results import LIVE_TABLES
 
@@ -44,6 +45,6 @@ OPTIONS = {
     "base_year": {"type": int, "help": "year whose months are listed"},
     "other_year": {"type": int, "help": "year to set beside it"},
     "table": {"choices": tuple(LIVE_TABLES), "help": "which stream's result to read"},
-    "plan": {"help": "a function of suntally.plans, such as analytics.reading_gaps"},
+    "plan": {"choices": sorted(PLANS), "metavar": "PLAN", "help": "one of: %(choices)s"},
     "query": {"help": "Spark SQL over meter_readings, inverter_readings and inverter_repaired"},
 }

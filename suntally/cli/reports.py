@@ -1,7 +1,6 @@
 """Commands that report on the store and prepare uploads."""
 
 from datetime import date, datetime, timedelta
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from suntally.energy.status import interval_status
 from suntally.functions.clock import HOUR
 from suntally.jobs import history, publish
 from suntally.plans import REPORTING_START, reports
+from suntally.plans.catalogue import PLANS
 from suntally.schemas import FEEDS
 from suntally.sources.fleet import Fleet
 from suntally.sources.store import Store
@@ -103,12 +103,7 @@ def live(spark: SparkSession, store: str, table: str, output: str | None = None)
 
 def run(spark: SparkSession, store: str, plan: str, output: str | None = None) -> None:
     """Run one of the ready-made plans with its default settings."""
-    module, _, name = plan.partition(".")
-    try:
-        function = getattr(import_module(f"suntally.plans.{module}"), name)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise SystemExit(f"cannot load the plan {plan!r}: {error}") from error
-    deliver(function(spark, store), output)
+    deliver(PLANS[plan](spark, store), output)
 
 
 def sql(spark: SparkSession, store: str, query: str, output: str | None = None) -> None:

@@ -30,7 +30,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Use ``settings`` for the length of a block, except those that the session has chosen itself."""
+    """Use ``settings`` for the length of a block, except those that the session has chosen itself.
+
+    Other threads of the session see them come and go, so this is only for settings that affect nothing but speed.
+    """
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, str(settings[name]))

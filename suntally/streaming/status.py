@@ -44,12 +44,15 @@ def stream_status(arrivals: DataFrame, store: Store, schedule: Schedule) -> Stre
 
 
 def _revisions(arrivals: DataFrame, touched: list[date], store: Store, stored: DataFrame) -> DataFrame:
+    """The slots within reach of ``arrivals`` whose status differs from the ``stored`` one."""
+
     def site_days(days_back: int) -> DataFrame:
         around = f"sequence(date_sub(sample, {days_back}), date_add(sample, {REACH_DAYS}))"
         return arrivals.selectExpr("site_id", f"explode({around}) AS day").distinct()
 
     def figures(status: DataFrame, name: str) -> DataFrame:
-        return status.select(*SITE_SLOT, F.struct(*STATUS.names[len(SITE_SLOT) :]).alias(name))
+        in_reach = status.withColumn("day", F.to_date("slot")).join(site_days(0), SITE_DAY, "left_semi")
+        return in_reach.select(*SITE_SLOT, F.struct(*STATUS.names[len(SITE_SLOT) :]).alias(name))
 
     days = days_around(touched, REACH_DAYS, REACH_DAYS)
     meter, inverter = (
@@ -60,7 +63,5 @@ def _revisions(arrivals: DataFrame, touched: list[date], store: Store, stored: D
         figures(status_history(meter, inverter), "new")
         .join(figures(stored, "old"), SITE_SLOT, "full")
         .where("new IS DISTINCT FROM old")
-        .withColumn("day", F.to_date("slot"))
-        .join(site_days(0), SITE_DAY, "left_semi")
         .selectExpr(*SITE_SLOT, "new.*", "new IS NULL AS withdrawn")
     )

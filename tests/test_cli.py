@@ -38,7 +38,7 @@ def test_every_command_explains_itself(command, capsys):
         (["status", "--as-of", "2021-06-07T12:00:00", "--lookback", "5"], "2021-06-07 11:58:10"),
         (["year-over-year", "--base-year", "2021", "--other-year", "2022"], "30.0(3.2)"),
         (["sensors", "--as-of", "2021-06-07T23:00:00"], "3284.000"),
-        (["run", "--plan", "analytics.daily_completeness"], "no_baseline"),
+        (["run", "--plan", "daily_completeness"], "no_baseline"),
         (["sql", "--query", "SELECT sum(yield_today) FROM inverter_repaired"], "50.2"),
     ],
 )

@@ -1,20 +1,15 @@
 """Every plan that has an SQL statement gives that statement's result, on sample data and on awkward data."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
-from suntally.plans import analytics, ingest, models, reports, sql, storage, streams
+from suntally.plans import sql
+from suntally.plans.catalogue import PLANS
 from tests.comparison import assert_same_table, run_sql
 
-PLANS = {
-    name: plan
-    for module in (streams, ingest, storage, reports, analytics, models)
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__ and files(sql).joinpath(f"{name}.sql").is_file()
-}
+EXACT_PLANS = [name for name in PLANS if files(sql).joinpath(f"{name}.sql").is_file()]
 
 # Steps that compare all pairs, call Python row by row, or gather a whole table in one task.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition")
@@ -38,6 +33,6 @@ def checks(request, spark, sample_dir, awkward_dir):
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
-@pytest.mark.parametrize("name", PLANS)
+@pytest.mark.parametrize("name", EXACT_PLANS)
 def test_plan_matches_its_statement(checks, name, data):
     checks[name, data].result()
