@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen write, as a crash would."""
+"""Failures for jobs to survive: a crash at a chosen write, and the loss of everything that executors hold."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,3 +24,23 @@ def stopped_at_write(number: int, after_writing: bool = False) -> Iterator[None]
 
     with patch.object(Table, "_write", failing_write), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+def lose_executor_data(spark) -> None:
+    """Forget all shuffle output and cached blocks, as if the only executor had been replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
+@contextmanager
+def executor_lost_before_every_write(spark) -> Iterator[None]:
+    write = Table._write
+
+    def write_after_loss(*arguments) -> None:
+        lose_executor_data(spark)
+        write(*arguments)
+
+    with patch.object(Table, "_write", write_after_loss):
+        yield

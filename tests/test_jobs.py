@@ -16,7 +16,7 @@ from suntally.schemas import ARRIVALS, DUMPS, FRAMES, INVERTER, LINES, METER
 from suntally.sources.exports import export_csv, read_csv_export
 from suntally.sources.tables import Table
 from tests.builders import dataframe, frame, rows_of, table, telegram, write_parquet
-from tests.failures import stopped_at_write
+from tests.failures import executor_lost_before_every_write, stopped_at_write
 from tests.worked_day import EVENING, INVERTER_ROWS, METER_ROWS
 
 LATE = "2021-06-07 21:00:00"
@@ -67,6 +67,13 @@ def test_a_later_nightly_run_revises_days_whose_readings_were_stored_before_a_st
     assert rows_of(daily.daily_table(filled).read()) == [(1, "2021-06-07", 31000, 20000, 5102, 17000)]
 
 
+def test_the_nightly_run_survives_the_loss_of_executors(spark, filled, frames, lines):
+    daily.rebuild_daily(filled)
+    with executor_lost_before_every_write(spark):
+        daily.nightly_run(frames, lines, filled)
+    assert rows_of(daily.daily_table(filled).read()) == [(1, "2021-06-07", 31000, 20000, 5102, 17000)]
+
+
 def test_importing_dumps_again_adds_nothing(spark, filled):
     dumps = table(spark, DUMPS, "line_id line", (1, "junk"), (2, LATE + ",1" * 19), (3, LATE + ",2" * 19))
     for _ in range(2):
