@@ -1,18 +1,21 @@
 """What raw captures say beyond their readings: other codes, checksums, true times, and how many are damaged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.functions.binary import crc16
 from suntally.functions.numbers import percent
 from suntally.ingest import REJECTED
 from suntally.ingest.frames import frame_verdicts
-from suntally.ingest.telegrams import CAPTURE, TELEGRAM, complete_telegrams, meter_time, telegram_verdicts
+from suntally.ingest.telegrams import CAPTURE, LINES_PER_BLOCK, TELEGRAM, finished_parts, meter_time, telegram_verdicts
 from suntally.session import checkpoint
 
 # Hours that the wall clock is ahead of UTC in summer and in winter.
 UTC_OFFSETS = {"S": 2, "W": 1}
 
+# So many zero bytes leave the checksum as it was.
+CRC_PERIOD = 32_767
+
 
 def unmapped_codes(observations: DataFrame) -> DataFrame:
     """Each code that meters send but the store does not keep, and how widely it is sent."""
@@ -30,19 +33,43 @@ def unmapped_codes(observations: DataFrame) -> DataFrame:
 
 
 def telegram_checksums(lines: DataFrame) -> DataFrame:
-    """Each finished telegram's stated checksum beside that of its text, with line ends as they were sent."""
-    on_the_wire = F.expr(r"binary(concat(array_join(slice(lines, 1, size(lines) - 1), '\r\n'), '\r\n!'))")
+    """Each finished telegram's stated checksum beside that of its text, with line ends as they were sent.
+
+    No row holds a whole long telegram. The checksum is linear, so it is the exclusive or of those of its parts, each
+    carried on over as many zero bytes as the telegram has left.
+    """
+    closes = f"block = trailer_line_no div {LINES_PER_BLOCK}"
+    checked = f"IF({closes}, array_append(slice(lines, 1, size(lines) - 1), '!'), lines)"
+    on_the_wire = F.expr(rf"binary(IF(telegram_no IS NULL, '\r\n', '') || array_join({checked}, '\r\n'))")
+    from_the_end = Window.partitionBy(*TELEGRAM).orderBy(F.desc("block"))
+    bytes_left = F.sum("size").over(from_the_end) - F.col("size")
+    # Going on from a checksum is the same as starting anew with its two bytes, low one first, in place of two zeros.
+    resumed = f"rpad(unhex(printf('%02x%02x', own & 255, own >> 8)), int(pmod(left - 2, {CRC_PERIOD})) + 2, X'00')"
+    carried = crc16(F.expr(f"IF(left > 0, {resumed}, NULL)"), start=0)
     return (
-        complete_telegrams(lines)
+        finished_parts(lines)
+        .withColumn("text", on_the_wire)
         .select(
             *TELEGRAM,
-            F.expr("substring(element_at(lines, -1), 2, 4) AS stated"),
-            F.lpad(F.hex(crc16(on_the_wire, start=0)), 4, "0").alias("computed"),
+            "block",
+            F.expr(f"IF({closes}, substring(element_at(lines, -1), 2, 4), NULL) AS stated"),
+            F.length("text").alias("size"),
+            crc16(F.col("text"), start=0).alias("own"),
         )
+        .withColumn("left", bytes_left)
+        .withColumn("share", F.coalesce(carried, "own"))
+        .groupBy(*TELEGRAM)
+        .agg(F.max("stated").alias("stated"), F.lpad(F.hex(F.bit_xor("share")), 4, "0").alias("computed"))
         .withColumn("intact", F.expr("stated = computed"))
     )
 
 
+def utc_time() -> Column:
+    """The UTC time of the columns ``local_time`` and ``season``."""
+    offset = " ".join(f"WHEN '{season}' THEN {hours}" for season, hours in UTC_OFFSETS.items())
+    return F.expr(f"timestampadd(HOUR, -(CASE season {offset} END), local_time)")
+
+
 def meter_time_utc(observations: DataFrame) -> DataFrame:
     """Each telegram's time in UTC. It ``collides`` if its site sent the same local time in the other season.
 
@@ -55,11 +82,8 @@ def meter_time_utc(observations: DataFrame) -> DataFrame:
         .where("local_time IS NOT NULL")
     )
     collisions = times.groupBy(*moment).agg(F.expr("min(season) < max(season) AS collides")).where("collides")
-    offset = " ".join(f"WHEN '{season}' THEN {hours}" for season, hours in UTC_OFFSETS.items())
-    return times.join(collisions, moment, "left").selectExpr(
-        *times.columns,
-        f"timestampadd(HOUR, -(CASE season {offset} END), local_time) AS utc_time",
-        "coalesce(collides, false) AS collides",
+    return times.join(collisions, moment, "left").select(
+        *times.columns, utc_time().alias("utc_time"), F.expr("coalesce(collides, false) AS collides")
     )
 
 

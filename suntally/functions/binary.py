@@ -6,6 +6,7 @@ optimizer does not copy the call into every filter on its result.
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +21,34 @@ ship_with_tasks(__name__)
 REFLECTED_POLYNOMIAL = 0xA001
 
 
-def unpack(record: Column, size: int, fields: Mapping[str, tuple[int, str]]) -> Column:
-    """A struct of whole numbers, each given by its offset and NumPy format, such as ``(4, '>u2')``.
+class Crc16(NamedTuple):
+    """For ``unpack``: the checksum of the bytes from ``first`` up to ``end``, from the given start value."""
+
+    first: int
+    end: int
+    start: int
+
+
+def unpack(record: Column, size: int, fields: Mapping[str, tuple[int, str] | Crc16]) -> Column:
+    """A struct of whole numbers, each a checksum or given by its offset and NumPy format, such as ``(4, '>u2')``.
 
     They are null for a record that is not exactly ``size`` bytes long.
     """
 
+    def read(matrix: np.ndarray, field: tuple[int, str] | Crc16) -> np.ndarray:
+        if isinstance(field, Crc16):
+            starts = np.arange(len(matrix)) * size + field.first
+            return _checksums(matrix.ravel(), starts, np.full(len(matrix), field.end - field.first), field.start)
+        at, kind = field
+        return matrix[:, at : at + np.dtype(kind).itemsize].view(kind)[:, 0]
+
     @F.arrow_udf(StructType([StructField(name, LongType()) for name in fields]))
     def unpacked(records: pa.Array) -> pa.Array:
         data, starts, lengths = _buffers(records)
         whole = lengths == size
         matrix = np.zeros((len(records), size), np.uint8)
         matrix[whole] = data[starts[whole, None] + np.arange(size)]
-        numbers = (matrix[:, at : at + np.dtype(kind).itemsize].view(kind)[:, 0] for at, kind in fields.values())
-        columns = [pa.array(column.astype(np.int64), mask=~whole) for column in numbers]
+        columns = [pa.array(read(matrix, field).astype(np.int64), mask=~whole) for field in fields.values()]
         return pa.StructArray.from_arrays(columns, list(fields))
 
     return unpacked.asNondeterministic()(record)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.functions.binary import crc16, unpack
+from suntally.functions.binary import Crc16, unpack
 from suntally.functions.clock import time_from_parts
 from suntally.ingest import ACCEPTED, first_failure, further_verdict
 from suntally.operators.ordering import first_rows
@@ -54,32 +54,33 @@ ABSENT_PHASE_VOLTAGE = 6553.5
 MAX_YIELD_TODAY = 6500
 MAX_YIELD_TOTAL = 4_000_000
 
+# What can be checked without unpacking a frame.
+RIGHT_LENGTH = f"length(payload) <=> {FRAME_BYTES}"
+RIGHT_HEADER = f"startswith(payload, X'{HEADER:04X}')"
+
 
 def screen_frames(frames: DataFrame) -> DataFrame:
     """Add the ``raw`` numbers, ``device_time``, and a verdict on length, header, checksum, clock and status."""
     fields = {
-        "header": (0, ">u2"),
         **{part: (CLOCK_OFFSET + position, "u1") for position, part in enumerate(CLOCK_PARTS)},
         "status": (STATUS_OFFSET, ">u2"),
         **{name: (register.offset, f">u{register.size}") for name, register in REGISTERS.items()},
         "checksum": (CHECKSUM_OFFSET, "<u2"),
+        "computed": Crc16(2, CHECKSUM_OFFSET, CHECKSUM_START),
     }
     checks = {
-        "length": "raw.header IS NULL",
-        "header": f"raw.header <> {HEADER}",
-        "checksum": "raw.checksum <> computed",
+        "length": f"NOT {RIGHT_LENGTH}",
+        "header": f"NOT {RIGHT_HEADER}",
+        "checksum": "raw.checksum <> raw.computed",
         "clock": "device_time IS NULL",
         "status": f"raw.status >= {len(STATUSES)}",
     }
-    body = F.substring("payload", 3, CHECKSUM_OFFSET - 2)
+    plausible = F.expr(f"IF({RIGHT_LENGTH} AND {RIGHT_HEADER}, payload, NULL)")
     year, *rest = (F.expr(f"int(raw.{part})") for part in CLOCK_PARTS)
     return (
-        frames.withColumns(
-            {"raw": unpack(F.col("payload"), FRAME_BYTES, fields), "computed": crc16(body, CHECKSUM_START)}
-        )
+        frames.withColumn("raw", unpack(plausible, FRAME_BYTES, fields))
         .withColumn("device_time", time_from_parts(year + 2000, *rest))
         .withColumn("verdict", F.expr(first_failure(checks)))
-        .drop("computed")
     )
 
 
@@ -166,7 +167,7 @@ def full_readings(frames: DataFrame, signed_temperature: bool = False) -> DataFr
     per_tracker = [f"{measure}_dc_{n}" for measure in ("voltage", "current", "power") for n in TRACKERS]
     per_phase = [f"{measure}_ac_{n}" for measure in ("voltage", "current", "frequency") for n in PHASES]
     return (
-        _decoded(frames.distinct(), signed_temperature)
+        _decoded(frames.where(f"{RIGHT_LENGTH} AND {RIGHT_HEADER}").distinct(), signed_temperature)
         .where(ACCEPTED)
         .selectExpr(
             "frame_id",

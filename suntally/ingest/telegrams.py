@@ -5,12 +5,11 @@ It is identified by its capture and ``header_line_no``. A capture may be of any
 blocks of lines.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.functions.clock import time_from_parts
 from suntally.ingest import first_failure
-from suntally.operators.ordering import with_running
 from suntally.schemas import METER_VALUES
 
 # The meter's telegram format, and the OBIS code of each stored column.
@@ -44,55 +43,65 @@ TELEGRAM = [*CAPTURE, "header_line_no"]
 LINES_PER_BLOCK = 4096
 
 
-def telegram_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
-    """Each non-null line that belongs to a telegram, once, with the telegram's bounds.
+def telegram_parts(lines: DataFrame, header: str = HEADER) -> DataFrame:
+    """For each telegram and ``block``, its non-null ``lines`` there, once each and in order.
 
-    ``trailer_line_no`` is null in a telegram that was never finished.
+    ``trailer_line_no`` is null in a telegram that was never finished. A finished one has its ``telegram_no``, counted
+    from 1 within the capture, in its first part. Lines are shuffled once; only their blocks' edges meet by capture.
     """
-    is_header, is_trailer = F.col("line").startswith(header), F.col("line").rlike(TRAILER)
-    # A set per block drops repeated rows before the shuffle, and leaves the lines partitioned by block.
-    marked = (
-        lines.where("line IS NOT NULL")
-        .groupBy(*CAPTURE, F.expr(f"line_no div {LINES_PER_BLOCK} AS block"))
-        .agg(F.expr("collect_set(struct(line_no, line)) AS lines"))
-        .selectExpr(*CAPTURE, "block", "inline(lines)")
-        .withColumns({"opens": F.when(is_header, F.col("line_no")), "closes": F.when(is_trailer, F.col("line_no"))})
+
+    def mark(line: Column, at: Column) -> Column:
+        opens = line["line"].startswith(header)
+        place = F.struct(line["line_no"].alias("line_no"), opens.alias("opens"), at.alias("at"))
+        return F.when(opens | line["line"].rlike(TRAILER), place)
+
+    # A set per block drops repeated rows before the shuffle. Its ``marks`` are its headers and trailers.
+    blocks = (
+        lines.withColumn("block", F.expr(f"line_no div {LINES_PER_BLOCK}"))
+        # The join below implies most of this. Stated up front, it lets both of its sides share one shuffle.
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in (*CAPTURE, "block", "line_no", "line")))
+        .groupBy(*CAPTURE, "block")
+        .agg(F.expr("sort_array(collect_set(struct(line_no, line))) AS lines"))
+        .withColumn("marks", F.array_compact(F.transform("lines", mark)))
     )
-    surrounded = with_running(
-        marked,
-        CAPTURE,
-        "block",
-        "line_no",
-        earlier={"opened": (F.max, "opens"), "closed": (F.max, "closes")},
-        later={"next_opens": (F.min, "opens"), "next_closes": (F.min, "closes")},
+    # Each header, the one carried in included, is paired with the next mark, which may lie in a later block.
+    starts = "array_prepend(marks, struct(earlier.line_no, earlier.opens, 0 AS at))"
+    ends = "array_append(marks, struct(later.line_no, later.opens, size(lines) AS at))"
+    part = (
+        "IF(start.opens, struct(start.line_no AS header_line_no, IF(end.opens, NULL, end.line_no) AS trailer_line_no,"
+        " slice(lines, start.at + 1, end.at - start.at + IF(end.opens, 0, 1)) AS lines), NULL)"
     )
-    inside = "opens IS NOT NULL OR (opened IS NOT NULL AND (closed IS NULL OR closed < opened))"
-    return surrounded.where(inside).selectExpr(
-        *CAPTURE,
-        "line_no",
-        "line",
-        "closes IS NOT NULL AS is_trailer",
-        "coalesce(opens, opened) AS header_line_no",
-        "coalesce(closes, IF(next_opens < next_closes, NULL, next_closes)) AS trailer_line_no",
+    counted = "part.trailer_line_no IS NOT NULL AND part.header_line_no IS DISTINCT FROM earlier.line_no"
+    counted_first = f"filter(parts, part -> {counted}) || filter(parts, part -> part IS NOT NULL AND NOT ({counted}))"
+    return (
+        blocks.join(_block_surroundings(blocks).hint("shuffle_hash"), [*CAPTURE, "block"])
+        .withColumn("parts", F.expr(f"zip_with({starts}, {ends}, (start, end) -> {part})"))
+        .selectExpr(*CAPTURE, "block", "earlier", "finished_before", f"posexplode({counted_first}) AS (place, part)")
+        .withColumn("telegram_no", F.expr(f"int(IF({counted}, finished_before + place + 1, NULL))"))
+        .select(*CAPTURE, "block", "part.*", "telegram_no")
     )
 
 
-def complete_telegrams(lines: DataFrame, header: str = HEADER) -> DataFrame:
-    """One row per finished telegram, with its ``lines`` in order and without their carriage returns."""
-    numbered = F.struct("line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
+def telegram_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
+    """Each non-null line that belongs to a telegram, once, with the telegram's bounds."""
     return (
-        telegram_lines(lines, header)
-        .where("trailer_line_no IS NOT NULL")
-        .groupBy(*TELEGRAM, "trailer_line_no")
-        .agg(F.sort_array(F.collect_list(numbered))["line"].alias("lines"))
+        telegram_parts(lines, header)
+        .selectExpr(*TELEGRAM, "trailer_line_no", "inline(lines)")
+        .withColumn("is_trailer", F.expr("line_no <=> trailer_line_no"))
     )
 
 
+def finished_parts(lines: DataFrame, header: str = HEADER) -> DataFrame:
+    """The ``telegram_parts`` of finished telegrams, with their ``lines`` as texts without carriage returns."""
+    texts = F.transform("lines", lambda line: F.regexp_replace(line["line"], r"\r\z", ""))
+    return telegram_parts(lines, header).where("trailer_line_no IS NOT NULL").withColumn("lines", texts)
+
+
 def assemble_telegrams(lines: DataFrame, header: str = HEADER) -> DataFrame:
-    """The finished telegrams, numbered from 1 within each capture."""
-    blocked = complete_telegrams(lines, header).withColumn("block", F.expr(f"header_line_no div {LINES_PER_BLOCK}"))
-    counted = with_running(blocked, CAPTURE, "block", "header_line_no", earlier={"before": (F.sum, F.lit(1))})
-    return counted.selectExpr(*TELEGRAM, "trailer_line_no", "int(before + 1) AS telegram_no", "lines")
+    """One row per finished telegram, numbered from 1 within each capture, with all its ``lines``."""
+    whole = F.expr("flatten(sort_array(collect_list(struct(block, lines))).lines) AS lines")
+    parts = finished_parts(lines, header)
+    return parts.groupBy(*TELEGRAM, "trailer_line_no").agg(F.max("telegram_no").alias("telegram_no"), whole)
 
 
 def meter_observations(lines: DataFrame, header: str = HEADER) -> DataFrame:
@@ -153,6 +162,25 @@ def meter_time(value: str) -> Column:
     return F.when(F.col(value).rlike("^[0-9]{12}"), time_from_parts(year + 2000, *rest))
 
 
+def _block_surroundings(blocks: DataFrame) -> DataFrame:
+    """For each block, the nearest ``earlier`` and ``later`` mark, and how many finished telegrams began before it."""
+    passed = Window.partitionBy(*CAPTURE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier, later = passed.orderBy("block"), passed.orderBy(F.desc("block"))
+    within = "size(filter(marks, (mark, place) -> mark.opens AND NOT get(marks, place + 1).opens)) AS within"
+    finished = F.expr("within + IF(last.opens AND NOT later.opens, 1, 0)")
+    return (
+        blocks.selectExpr(*CAPTURE, "block", "get(marks, 0) AS first", "try_element_at(marks, -1) AS last", within)
+        .withColumn("later", F.last("first", ignorenulls=True).over(later))
+        .select(
+            *CAPTURE,
+            "block",
+            "later",
+            F.last("last", ignorenulls=True).over(earlier).alias("earlier"),
+            F.zeroifnull(F.sum(finished).over(earlier)).alias("finished_before"),
+        )
+    )
+
+
 def _with_data_parts(lines: DataFrame) -> DataFrame:
     """Add the three parts of a data line, which are empty for other lines, and the field that it fills."""
     parts = {

@@ -6,9 +6,8 @@ gives every block its true entry state.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cache
-from string import digits
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,17 +38,25 @@ def _compose_in_order(rows: DataFrame, group: Sequence[str], order: str) -> Data
 
 
 def _compose_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    @cache
-    def compose(first: str, then: str) -> str:
-        return "".join(then[int(state)] for state in first)
-
-    combined = ""
+    """A prefix scan by doubling: after each pass, a row's move covers twice as many of the rows up to it."""
+    carried = None
     for batch in batches:
-        before, through = [], []
-        for opens_group, moves in zip(batch["opens_group"].to_pylist(), batch["moves"].to_pylist()):
-            before.append(digits[: len(moves)] if opens_group else combined)
-            combined = compose(before[-1], moves)
-            through.append(combined)
-        yield batch.append_column("moves_before", pa.array(before, pa.string())).append_column(
-            "moves_through", pa.array(through, pa.string())
-        )
+        texts = batch["moves"].to_numpy(zero_copy_only=False).astype(bytes)
+        moves = texts.view(np.uint8).reshape(len(texts), -1) - ord("0")
+        opens_group = batch["opens_group"].to_numpy(zero_copy_only=False)
+        no_move = np.arange(moves.shape[1], dtype=np.uint8)
+
+        through = np.vstack([no_move if carried is None else carried, moves])
+        positions = np.arange(len(through))
+        rows_before = positions - np.maximum.accumulate(positions * np.insert(opens_group, 0, True))
+        for reach in 2 ** np.arange(int(rows_before.max()).bit_length()):
+            rows = np.flatnonzero(rows_before >= reach)
+            through[rows] = np.take_along_axis(through[rows], through[rows - reach], axis=1)
+
+        before, carried = np.where(opens_group[:, None], no_move, through[:-1]), through[-1]
+        with_before = batch.append_column("moves_before", _as_text(before))
+        yield with_before.append_column("moves_through", _as_text(through[1:]))
+
+
+def _as_text(moves: np.ndarray) -> pa.Array:
+    return pa.array((moves + ord("0")).view(f"S{moves.shape[1]}").ravel(), pa.string())

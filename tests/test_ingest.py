@@ -102,6 +102,12 @@ def test_another_meter_make_can_be_read_by_its_header(spark):
     assert rows_of(telegrams.telegram_verdicts(lines, header="/XYZ"), "verdict") == [("ok",)]
 
 
+def test_a_telegram_of_many_blocks_is_checked_in_parts(spark):
+    sent = telegram("210116221532W", *(f"0-0:96.13.0({number})" for number in range(3 * telegrams.LINES_PER_BLOCK - 3)))
+    checked = telegram_checksums(captures_of(spark, sent, [*sent[:5000], "damaged", *sent[5001:]]))
+    assert rows_of(checked, "capture_id intact") == [(0, True), (1, False)]
+
+
 def test_a_changed_digit_breaks_the_checksum(spark):
     sent = telegram("210116221532W", "1-0:1.8.1(000100.000*kWh)", "0-0:96.13.0(é)")
     damaged = [line.replace("100.", "700.") for line in sent]
