@@ -1,7 +1,11 @@
-"""Daily power curves reduced to the points needed to redraw them (Douglas and Peucker, 1973)."""
+"""Daily power curves reduced to the points needed to redraw them (Douglas and Peucker, 1973).
+
+A stretch of a curve is split at the point farthest from the line between its ends, until all points fit. Stretches
+too long for a task are split by the cluster and the rest within tasks, by one rule, so size changes no result.
+"""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -11,29 +15,75 @@ from pyspark.sql import functions as F
 from suntally.functions.clock import from_micros, to_micros
 from suntally.operators.ranges import with_day
 from suntally.schemas import SITE_DAY
-from suntally.session import ship_with_tasks
+from suntally.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# On a regular zigzag every split would peel off a single point. From this depth on, a misfit point in the middle
+# half of a stretch is preferred, which bounds the number of passes.
+BALANCED_FROM_DEPTH = 24
+
+STRETCH = [*SITE_DAY, "stretch"]
+
 
-def compress_power_curves(inverter: DataFrame, tolerance_w: int = 100, piece_rows: int = 200_000) -> DataFrame:
+def compress_power_curves(inverter: DataFrame, tolerance_w: int = 100, task_rows: int = 200_000) -> DataFrame:
     """The readings from which straight lines redraw each site's day to within ``tolerance_w``.
 
-    A day's first and last reading always stay. A day of more than ``piece_rows`` readings is simplified in
-    pieces, which bounds a task's memory at the price of one extra point per piece.
+    A day's first and last reading always stay. No task holds a stretch of more than ``task_rows`` readings.
     """
-    curve = Window.partitionBy(*SITE_DAY).orderBy("at")
-    fixed = F.lead("at").over(curve).isNull() | (F.pmod(F.row_number().over(curve), F.lit(piece_rows)) == 1)
+    # A stretch includes both its ends, so the point at a split also stands as a ``copy`` in the stretch before it.
     points = (
         with_day(inverter)
         .where("power_ac IS NOT NULL")
-        .select(*SITE_DAY, to_micros("sample").alias("at"), "power_ac")
-        .withColumn("kept", fixed)
-        .sortWithinPartitions(*SITE_DAY, "at")
-        .drop("day")
+        .withColumn("at", to_micros("sample"))
+        .selectExpr(*SITE_DAY, "0L AS stretch", "at", "power_ac", "0 AS depth", "false AS copy")
     )
-    return points.mapInPandas(partial(_simplify_batches, tolerance_w), points.schema).select(
-        "site_id", from_micros("at").alias("sample"), "power_ac"
+    short = []
+    while not (long := _long_stretches(points, max(task_rows, 2))).isEmpty():
+        short.append(points.join(long, STRETCH, "left_anti"))
+        points = materialize(_split(points, long, tolerance_w))
+
+    in_order = Window.partitionBy(*STRETCH).orderBy("at")
+    ordered = (
+        reduce(DataFrame.unionByName, short, points)
+        .withColumn("kept", F.lag("at").over(in_order).isNull() | F.lead("at").over(in_order).isNull())
+        .sortWithinPartitions(*STRETCH, "at")
+        .drop("day", "stretch")
+    )
+    simplified = ordered.mapInPandas(partial(_simplify_batches, tolerance_w), ordered.schema)
+    return simplified.where("NOT copy").select("site_id", from_micros("at").alias("sample"), "power_ac")
+
+
+def _long_stretches(points: DataFrame, task_rows: int) -> DataFrame:
+    sized = points.groupBy(*STRETCH).agg(
+        F.count("*").alias("size"),
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+        F.min_by("power_ac", "at").alias("first_w"),
+        F.max_by("power_ac", "at").alias("last_w"),
+    )
+    return materialize(sized.where(F.col("size") > task_rows))
+
+
+def _split(points: DataFrame, long: DataFrame, tolerance_w: int) -> DataFrame:
+    """The two halves of each ``long`` stretch, or just its ends if all its points fit."""
+    duration, elapsed = "(last_at - first_at)", "(at - first_at)"
+    error = f"abs((int(power_ac) - first_w) * {duration} - (int(last_w) - first_w) * {elapsed})"
+    preferred = f"depth >= {BALANCED_FROM_DEPTH} AND abs(4 * {elapsed} - 2 * {duration}) <= {duration}"
+    choice = f"max_by(at, struct({preferred}, {error}, -at)) FILTER (WHERE {error} > {tolerance_w} * {duration})"
+    cuts = points.join(long, STRETCH).groupBy(*STRETCH, "first_at", "last_at").agg(F.expr(f"{choice} AS cut"))
+    return (
+        points.join(materialize(cuts), STRETCH)
+        .where("cut IS NOT NULL OR at IN (first_at, last_at)")
+        .withColumn("doubled", F.expr("explode(IF(at = cut, array(false, true), array(false)))"))
+        .selectExpr(
+            *SITE_DAY,
+            "IF(at >= cut AND NOT doubled, cut, first_at) AS stretch",
+            "at",
+            "power_ac",
+            "depth + 1 AS depth",
+            "copy OR doubled AS copy",
+        )
     )
 
 
@@ -44,30 +94,32 @@ def _simplify_batches(tolerance_w: int, batches: Iterator[pd.DataFrame]) -> Iter
         points = pd.concat([pending, batch], ignore_index=True)
         last_fixed = np.flatnonzero(points["kept"])[-1]
         ready, pending = points.iloc[: last_fixed + 1], points.iloc[last_fixed:]
-        kept = _simplify(*(ready[name].to_numpy(np.int64) for name in ("at", "power_ac", "kept")), tolerance_w)
+        kept = _simplify(*(ready[name].to_numpy(np.int64) for name in ("at", "power_ac", "kept", "depth")), tolerance_w)
         yield ready[kept].iloc[:-1]
     if pending is not None:
         yield pending
 
 
-def _simplify(time: np.ndarray, power: np.ndarray, fixed: np.ndarray, tolerance_w: int) -> np.ndarray:
+def _simplify(time: np.ndarray, power: np.ndarray, ends: np.ndarray, depth: np.ndarray, tolerance_w: int) -> np.ndarray:
     """Keep the worst point of every stretch between kept points, for all stretches at once, until all fit."""
-    kept = fixed.astype(bool)
-    undecided = np.flatnonzero(~kept)
+    kept = ends.astype(bool)
+    undecided, passes = np.flatnonzero(~kept), 0
     while len(undecided):
         anchors = np.flatnonzero(kept)
         stretch = anchors.searchsorted(undecided)
         left, right = anchors[stretch - 1], anchors[stretch]
-        # Errors are multiplied by the stretch's duration, which keeps them whole numbers.
-        duration = time[right] - time[left]
-        on_line = (power[right] - power[left]) * (time[undecided] - time[left])
-        error = np.abs((power[undecided] - power[left]) * duration - on_line)
-
-        worst = np.zeros(len(anchors), np.int64)
-        np.maximum.at(worst, stretch, error)
-        misfit = worst[stretch] > tolerance_w * duration
-        farthest = np.flatnonzero(misfit & (error == worst[stretch]))
+        # Errors are multiplied by the stretch's duration, which keeps them whole numbers below 2 ** 60.
+        duration, elapsed = time[right] - time[left], time[undecided] - time[left]
+        error = np.abs((power[undecided] - power[left]) * duration - (power[right] - power[left]) * elapsed)
+        central = np.abs(4 * elapsed - 2 * duration) <= duration
+        preferred = central & (depth[undecided] + passes >= BALANCED_FROM_DEPTH)
+        claim = np.where(error > tolerance_w * duration, error + preferred * 2**60, 0)
+
+        strongest = np.zeros(len(anchors), np.int64)
+        np.maximum.at(strongest, stretch, claim)
+        misfit = strongest[stretch] > 0
+        farthest = np.flatnonzero(misfit & (claim == strongest[stretch]))
         _, earliest = np.unique(stretch[farthest], return_index=True)
         kept[undecided[farthest[earliest]]] = True
-        undecided = undecided[misfit & ~kept[undecided]]
+        undecided, passes = undecided[misfit & ~kept[undecided]], passes + 1
     return kept

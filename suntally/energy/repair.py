@@ -1,27 +1,36 @@
-"""Repairs for the inverter's daily counter, which keeps yesterday's value into the morning."""
+"""Repairs for the inverter's daily counter, which keeps yesterday's value into the morning.
 
-from pyspark.sql import Column, DataFrame, Window
+What a reading needs from its date is aggregated and joined back, so no date of a site has to fit one task.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from suntally.operators.groups import summaries
 from suntally.operators.ranges import with_day
 from suntally.schemas import SITE_DAY
 
 REPAIRED_VIEW = "inverter_repaired"
 
 
+class StaleRule(NamedTuple):
+    """When a reading is ``stale``. It may refer to ``reset_at``, an aggregate over the site's date."""
+
+    stale: Column
+    reset_at: Column | None = None
+
+
 def repair_daily_yield(inverter: DataFrame) -> DataFrame:
     """Rebuild ``yield_today`` as ``yield_total`` minus its minimum on that date.
 
     The reported value stays as ``yield_today_broken``. Pass whole dates: a cut would move the minimum.
     """
-    opening = F.min("yield_total").over(Window.partitionBy(*SITE_DAY))
-    columns: list[str | Column] = list(inverter.columns)
+    columns = list(inverter.columns)
     at = columns.index("yield_today")
-    columns[at : at + 1] = [
-        (F.col("yield_total") - opening).alias("yield_today"),
-        F.col("yield_today").alias("yield_today_broken"),
-    ]
-    return with_day(inverter).select(columns)
+    columns[at : at + 1] = ["yield_total - opening AS yield_today", "yield_today AS yield_today_broken"]
+    return _with_daily(inverter, opening=F.min("yield_total")).selectExpr(*columns)
 
 
 def create_repaired_view(inverter: DataFrame, name: str = REPAIRED_VIEW) -> DataFrame:
@@ -31,32 +40,36 @@ def create_repaired_view(inverter: DataFrame, name: str = REPAIRED_VIEW) -> Data
     return repaired
 
 
-def before_minimum() -> Column:
+def before_minimum() -> StaleRule:
     """Stale: the readings before the first one that holds the date's lowest value."""
     ranking = F.when(F.col("yield_today").isNotNull(), F.struct("yield_today", "sample"))
-    return F.col("sample") < F.min_by("sample", ranking).over(Window.partitionBy(*SITE_DAY))
+    return StaleRule(F.expr("sample < reset_at"), F.min_by("sample", ranking))
 
 
-def before_last_zero() -> Column:
+def before_last_zero() -> StaleRule:
     """Stale: the readings before the date's last zero."""
-    zero_at = F.when(F.col("yield_today") == 0, F.col("sample"))
-    return F.col("sample") < F.max(zero_at).over(Window.partitionBy(*SITE_DAY))
+    return StaleRule(F.expr("sample < reset_at"), F.expr("max(sample) FILTER (WHERE yield_today = 0)"))
 
 
-def while_waiting() -> Column:
+def while_waiting() -> StaleRule:
     """Stale: whatever a waiting inverter reports. Only decoded frames carry the status."""
-    return F.col("status") == "WAITING"
+    return StaleRule(F.col("status") == "WAITING")
 
 
-def zero_stale_yield(readings: DataFrame, stale: Column) -> DataFrame:
-    """Set ``yield_today`` to 0 where ``stale`` holds, for users who would rather keep the reported counter.
+def zero_stale_yield(readings: DataFrame, rule: StaleRule) -> DataFrame:
+    """Set ``yield_today`` to 0 where it is stale, for users who would rather keep the reported counter.
 
     Adds the reported value as ``yield_today_raw``, and whether it ``changed``.
     """
     return (
-        with_day(readings)
-        .withColumns({"yield_today_raw": F.col("yield_today"), "stale": stale})
+        (with_day(readings) if rule.reset_at is None else _with_daily(readings, reset_at=rule.reset_at))
+        .withColumns({"yield_today_raw": F.col("yield_today"), "stale": rule.stale})
         .withColumn("yield_today", F.expr("IF(stale, 0.0, yield_today)"))
         .withColumn("changed", F.expr("yield_today IS DISTINCT FROM yield_today_raw"))
-        .drop("stale")
+        .drop("stale", "reset_at")
     )
+
+
+def _with_daily(readings: DataFrame, **aggregates: Column) -> DataFrame:
+    dated = with_day(readings)
+    return dated.join(summaries(dated, *SITE_DAY, **aggregates), SITE_DAY, "left")

@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.functions.clock import (
+    HOUR,
     MICROSECOND,
     MINUTE,
     floor_time,
@@ -42,20 +43,25 @@ def meter_slots(meter: DataFrame, step: timedelta = SLOT) -> DataFrame:
 def nearest_power_balance(meter: DataFrame, inverter: DataFrame, tolerance: timedelta = SLOT / 2) -> DataFrame:
     """Momentary consumption for every meter row, from the inverter row nearest in time; a tie goes earlier.
 
-    Both feeds are sorted together per site and date, so no pairs are formed. An inverter row near midnight is
-    also entered under the neighbouring date.
+    Both feeds are sorted together per site and hour, so no pairs are formed. An inverter row near the end of an
+    hour is also entered under the neighbouring one.
     """
+
+    def hour_number(time: Column) -> Column:
+        return F.call_function("div", to_micros(time), F.lit(HOUR // MICROSECOND)).alias("hour")
+
     sample, reach = F.col("sample"), interval(tolerance)
-    grid = with_day(meter).select(*SITE_DAY, "sample", from_kilo(F.expr("power_in - power_out")).alias("grid_w"))
+    grid_w = from_kilo(F.expr("power_in - power_out")).alias("grid_w")
+    grid = meter.select("site_id", hour_number(sample), "sample", grid_w)
     solar = inverter.select(
         "site_id",
-        F.explode(F.sequence(F.to_date(sample - reach), F.to_date(sample + reach))).alias("day"),
+        F.explode(F.sequence(hour_number(sample - reach), hour_number(sample + reach))).alias("hour"),
         "sample",
         F.struct("sample", "power_ac").alias("solar"),
     )
 
     def closest(direction):
-        so_far = Window.partitionBy(*SITE_DAY).orderBy(direction, F.col("solar").isNull())
+        so_far = Window.partitionBy("site_id", "hour").orderBy(direction, F.col("solar").isNull())
         found = F.last("solar", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
         return F.when(F.abs(found["sample"] - sample) <= reach, found)
 

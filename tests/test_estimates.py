@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from suntally.analytics.curves import compress_power_curves
+from suntally.analytics import curves
 from suntally.plans import analytics
 from suntally.schemas import INVERTER
 from tests.builders import table
@@ -20,11 +20,14 @@ def data_dir(request) -> str:
 
 def simplified_size(time: np.ndarray, power: np.ndarray) -> int:
     """How many points the recursive rule keeps of one curve."""
-    errors = np.abs(power - np.interp(time, time[[0, -1]], power[[0, -1]]))
-    if errors.max() <= 100 + 1e-9:
-        return min(len(time), 2)
-    cut = errors.argmax()
-    return simplified_size(time[: cut + 1], power[: cut + 1]) + simplified_size(time[cut:], power[cut:]) - 1
+    kept, stretches = min(len(time), 2), [(time, power)]
+    while stretches:
+        time, power = stretches.pop()
+        errors = np.abs(power - np.interp(time, time[[0, -1]], power[[0, -1]]))
+        if errors.max() > 100 + 1e-9:
+            kept, cut = kept + 1, errors.argmax()
+            stretches += [(time[: cut + 1], power[: cut + 1]), (time[cut:], power[cut:])]
+    return kept
 
 
 def redrawn_size(readings: pd.DataFrame, kept: pd.DataFrame) -> int:
@@ -73,10 +76,20 @@ def test_compressed_curves_redraw_with_as_few_points_as_the_recursive_rule(spark
     assert len(kept) == pytest.approx(redrawn_size(run_sql(sql, data_dir).to_pandas(), kept), rel=0.001)
 
 
-@pytest.mark.parametrize("piece_rows", [700, 200_000])
-def test_a_curve_longer_than_a_batch_or_a_piece_still_redraws(spark, piece_rows):
-    watts = np.random.default_rng(0).integers(-20, 21, 3000).cumsum().tolist()
-    rows = ((datetime(2021, 6, 7) + timedelta(seconds=second), value) for second, value in enumerate(watts))
+@pytest.mark.parametrize("shape", ["walk", "zigzag"])
+def test_a_curve_split_by_the_cluster_keeps_the_same_points_as_within_a_task(spark, monkeypatch, shape):
+    watts = np.random.default_rng(0).integers(-20, 21, 3000).cumsum()
+    if shape == "zigzag":
+        monkeypatch.setattr(curves, "BALANCED_FROM_DEPTH", 2)
+        watts = np.arange(3000) % 2 * 500
+    rows = ((datetime(2021, 6, 7) + timedelta(seconds=second), value) for second, value in enumerate(watts.tolist()))
     inverter = table(spark, INVERTER.only("power_ac"), "sample power_ac", *rows)
-    kept = compress_power_curves(inverter, piece_rows=piece_rows).toArrow().to_pandas()
-    assert len(kept) <= 1.25 * redrawn_size(inverter.toArrow().to_pandas(), kept)
+    split, whole = (curves.compress_power_curves(inverter, task_rows=size).toArrow() for size in (1200, 200_000))
+    assert split.sort_by("sample") == whole.sort_by("sample")
+    assert len(split) <= 1.01 * redrawn_size(inverter.toArrow().to_pandas(), split.to_pandas())
+
+
+def test_a_flat_day_of_any_length_keeps_two_points(spark):
+    sample = "timestampadd(MILLISECOND, 100 * id, TIMESTAMP_NTZ'2021-06-07') AS sample"
+    flat = spark.range(600_002).selectExpr("1L AS site_id", sample, "500S AS power_ac")
+    assert curves.compress_power_curves(flat).count() == 2

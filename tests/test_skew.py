@@ -19,9 +19,9 @@ ROWS = 40_000
 SUMMARY_BYTES = 100_000
 
 
-def busy_site(spark, layout: Layout) -> DataFrame:
+def busy_site(spark, layout: Layout, unit: str = "MINUTE") -> DataFrame:
     values = (f"id * 7919 % 97 AS {name}" for name in layout.names if name not in layout.key)
-    sample = "timestampadd(MINUTE, 2 * id, TIMESTAMP_NTZ'2021-06-01') AS sample"
+    sample = f"timestampadd({unit}, 2 * id, TIMESTAMP_NTZ'2021-06-01') AS sample"
     return spark.range(ROWS).selectExpr(f"id div {ROWS} AS site_id", sample, *values).selectExpr(*layout.casts)
 
 
@@ -72,6 +72,24 @@ def test_one_busy_site_is_spread_over_the_tasks(spark, job):
     assert is_balanced(JOBS[job](busy_site(spark, METER), busy_site(spark, INVERTER)))
 
 
+def test_nearest_power_spreads_a_single_busy_date(spark):
+    assert is_balanced(slots.nearest_power_balance(*(busy_site(spark, feed, "SECOND") for feed in (METER, INVERTER))))
+
+
+@pytest.mark.parametrize("rule", [None, repair.before_minimum, repair.before_last_zero])
+def test_spark_splits_the_repair_of_a_single_busy_date(spark, rule):
+    inverter = busy_site(spark, INVERTER, "SECOND")
+    result = repair.zero_stale_yield(inverter, rule()) if rule else repair.repair_daily_yield(inverter)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": SUMMARY_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SUMMARY_BYTES,
+    }
+    with settings_applied(spark, as_if_large):
+        assert len(result.toArrow()) == ROWS
+    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_long_capture_is_spread_over_the_tasks(spark):
     assembled = telegrams.assemble_telegrams(long_capture(spark))
     assert is_balanced(assembled)
