@@ -29,6 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
                 subcommand.add_argument("--progress", **OPTIONS["progress"], required=True)
                 subcommand.add_argument("--every", **OPTIONS["every"], default=Schedule.every)
                 subcommand.add_argument("--once", **OPTIONS["once"], dest="every")
+                subcommand.add_argument("--max-files", **OPTIONS["max_files"], default=Schedule.max_files)
             else:
                 need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
                 subcommand.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name], **need)
@@ -39,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     command, spark = options.pop("command"), SparkSession.getActiveSession() or build_session()
     if command in streams.COMMANDS:
-        schedule = Schedule(options.pop("progress"), options.pop("every"))
+        schedule = Schedule(options.pop("progress"), options.pop("every"), options.pop("max_files"))
         command(spark, **options, schedule=schedule).awaitTermination()
     else:
         command(spark, **options)

@@ -26,7 +26,10 @@ OPTIONS = {
     "progress": {"help": "folder in which the stream keeps its progress"},
     "every": {"help": "time between batches, such as '1 minute'"},
     "once": {"action": "store_const", "help": "catch up with the files that are there, then stop"},
-    "config": {"help": "INI file whose [database] section has url, table and any JDBC options"},
+    "max_files": {"type": int, "help": "most files of a feed to take in one batch"},
+    "config": {"help": "INI file with the connection settings"},
+    "site_pattern": {"help": "regular expression whose group finds the site id in a log's path"},
+    "file_mb": {"type": int, "help": "size of a merged file, in MB"},
     "feed": {"choices": tuple(FEEDS), "help": "which readings the table holds"},
     "header": {"help": "text with which a telegram begins"},
     "signed_temperature": {"action": "store_true", "help": "read frost as negative instead of rejecting it"},

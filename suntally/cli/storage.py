@@ -5,15 +5,27 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import SparkSession
 
 from suntally.cli.reports import deliver
+from suntally.energy.days import DAILY_OUTPUT
+from suntally.energy.status import STATUS
 from suntally.ingest.telegrams import HEADER
-from suntally.jobs import daily, history, ingest
+from suntally.jobs import daily, databases, history, ingest
 from suntally.operators.ranges import TimeRange
 from suntally.schemas import ARRIVALS, DUMPS, FEEDS, FRAMES, LINES, METER, SITES
-from suntally.sources import database
+from suntally.sources.database import Database, households_from_config
 from suntally.sources.exports import export_csv
 from suntally.sources.fleet import read_files
+from suntally.sources.serial_logs import SITE_IN_PATH, read_serial_logs
 from suntally.sources.store import Store
-from suntally.sources.tables import Table
+from suntally.sources.tables import COMPACT_FILE_BYTES, Table, open_table
+from suntally.streaming.arrivals import ARRIVAL_AUDIT
+
+DATED_LAYOUTS = (
+    *FEEDS.values(),
+    *(layout.adding(verdict="string") for layout in (FRAMES, ARRIVALS)),
+    ARRIVAL_AUDIT,
+    DAILY_OUTPUT,
+    STATUS,
+)
 
 
 def load_store(spark: SparkSession, meter: str, inverter: str, store: str, output: str | None = None) -> None:
@@ -28,8 +40,20 @@ def register_sites(spark: SparkSession, source: str, store: str, file_format: st
 
 
 def copy_database(spark: SparkSession, config: str, output: str, feed: str = "inverter") -> None:
-    """Copy a table of readings out of a relational database, and check that no row was lost."""
-    database.copy_database(database.Database.from_config(config), Table(spark, output, FEEDS[feed]))
+    """Copy a table of readings out of a relational database, and check that no row was lost.
+
+    The [database] section has url, table, any JDBC options, and site_id if the table has no such column.
+    """
+    databases.copy_database(Database.from_config(config), Table(spark, output, FEEDS[feed]))
+
+
+def merge_households(spark: SparkSession, config: str, store: str, output: str | None = None) -> None:
+    """Merge households' own databases into the store, and report what each site and date holds.
+
+    Each household has a section with site_id, url, meter_table, inverter_table and any JDBC options.
+    """
+    report = databases.merge_households(households_from_config(config), Store(spark, store))
+    deliver(report, output, "feed", "site_id", "day")
 
 
 def ingest_frames(
@@ -46,6 +70,13 @@ def ingest_telegrams(
     ingest.ingest_telegrams(read_files(spark, source, LINES, file_format), Store(spark, store), header)
 
 
+def ingest_logs(
+    spark: SparkSession, source: str, store: str, site_pattern: str = SITE_IN_PATH, header: str = HEADER
+) -> None:
+    """Read meters' plain serial logs, named like 4711.log after their site, and store the new readings."""
+    ingest.ingest_telegrams(read_serial_logs(spark, source, site_pattern), Store(spark, store), header)
+
+
 def ingest_dumps(spark: SparkSession, source: str, store: str, file_format: str = "parquet") -> None:
     """Parse households' own inverter exports, and store the new readings."""
     ingest.ingest_dumps(read_files(spark, source, DUMPS, file_format), Store(spark, store))
@@ -55,8 +86,8 @@ def ingest_arrivals(
     spark: SparkSession, source: str, store: str, file_format: str = "parquet", output: str | None = None
 ) -> None:
     """Store parsed meter rows, revise the daily totals, and list the days to publish again."""
-    changes = daily.apply_late_arrivals(read_files(spark, source, ARRIVALS, file_format), Store(spark, store))
-    deliver(changes, output, "site_id", "day")
+    arrivals = read_files(spark, source, ARRIVALS, file_format)
+    daily.apply_late_arrivals(arrivals, Store(spark, store), lambda changes: deliver(changes, output, "site_id", "day"))
 
 
 def nightly(spark: SparkSession, frames: str, lines: str, store: str) -> None:
@@ -65,7 +96,7 @@ def nightly(spark: SparkSession, frames: str, lines: str, store: str) -> None:
 
 
 def rebuild_daily(spark: SparkSession, store: str) -> None:
-    """Compute the store's daily totals anew, as is needed after loading history."""
+    """Compute the store's daily totals anew from all its readings."""
     daily.rebuild_daily(Store(spark, store))
 
 
@@ -74,6 +105,11 @@ def thin_meter(spark: SparkSession, store: str, before: date, since: date = date
     history.thin_meter_history(Store(spark, store).meter, before, since)
 
 
+def compact(spark: SparkSession, source: str, today: date, file_mb: int = COMPACT_FILE_BYTES >> 20) -> None:
+    """Merge the small files in the dates before today of the stored table at --source."""
+    open_table(spark, source, DATED_LAYOUTS).compact(today, file_mb << 20)
+
+
 def export_meter(
     spark: SparkSession,
     store: str,
@@ -105,12 +141,15 @@ COMMANDS = (
     load_store,
     register_sites,
     copy_database,
+    merge_households,
     ingest_frames,
     ingest_telegrams,
+    ingest_logs,
     ingest_dumps,
     ingest_arrivals,
     nightly,
     rebuild_daily,
     thin_meter,
+    compact,
     export_meter,
 )

@@ -6,63 +6,77 @@ from pyspark.sql.streaming import StreamingQuery
 from suntally.schemas import ARRIVALS, FRAMES, INVERTER, LINES, METER
 from suntally.sources.store import Store
 from suntally.streaming import arrivals, balances, ingest, sessions, snapshot, status
-from suntally.streaming.runner import Schedule, read_stream
+from suntally.streaming.runner import Schedule
 
 
 def stream_frames(spark: SparkSession, source: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Ingest captured inverter replies as they arrive."""
-    return ingest.stream_inverter_ingest(read_stream(spark, source, FRAMES), Store(spark, store), schedule)
+    return ingest.stream_inverter_ingest(schedule.read(spark, source, FRAMES), Store(spark, store), schedule)
 
 
 def stream_telegrams(spark: SparkSession, source: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Ingest serial captures as they arrive."""
-    return ingest.stream_meter_ingest(read_stream(spark, source, LINES), Store(spark, store), schedule)
+    return ingest.stream_meter_ingest(schedule.read(spark, source, LINES), Store(spark, store), schedule)
 
 
-def stream_status(spark: SparkSession, source: str, store: str, schedule: Schedule) -> StreamingQuery:
-    """Store arriving meter rows, and revise the five-minute status that they change."""
-    return status.stream_status(read_stream(spark, source, ARRIVALS), Store(spark, store), schedule)
+def stream_status(
+    spark: SparkSession,
+    store: str,
+    schedule: Schedule,
+    source: str | None = None,
+    frames: str | None = None,
+    lines: str | None = None,
+) -> StreamingQuery:
+    """Store arriving readings, and revise the five-minute status that they change.
+
+    Give any of --source for parsed meter rows, --frames for inverter replies and --lines for serial captures.
+    """
+    parsed, replies, captures = (
+        folder and schedule.read(spark, folder, layout)
+        for folder, layout in ((source, ARRIVALS), (frames, FRAMES), (lines, LINES))
+    )
+    return status.stream_status(parsed, Store(spark, store), schedule, replies, captures)
 
 
 def stream_daily(spark: SparkSession, meter: str, inverter: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Keep daily totals current from the two feeds."""
-    return balances.stream_daily_output(*_feeds(spark, meter, inverter), Store(spark, store), schedule)
+    return balances.stream_daily_output(*_feeds(spark, meter, inverter, schedule), Store(spark, store), schedule)
 
 
 def stream_snapshot(spark: SparkSession, meter: str, inverter: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Keep each site's twelve dashboard figures current from the two feeds."""
-    return snapshot.stream_energy_snapshot(*_feeds(spark, meter, inverter), Store(spark, store), schedule)
+    return snapshot.stream_energy_snapshot(*_feeds(spark, meter, inverter, schedule), Store(spark, store), schedule)
 
 
 def stream_consumption(
     spark: SparkSession, meter: str, inverter: str, store: str, schedule: Schedule
 ) -> StreamingQuery:
     """Pair the two feeds minute by minute into momentary consumption."""
-    return balances.stream_live_consumption(*_feeds(spark, meter, inverter), Store(spark, store), schedule)
+    return balances.stream_live_consumption(*_feeds(spark, meter, inverter, schedule), Store(spark, store), schedule)
 
 
 def stream_sessions(spark: SparkSession, inverter: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Track each inverter's spells of production."""
-    return sessions.stream_production_sessions(read_stream(spark, inverter, INVERTER), Store(spark, store), schedule)
+    return sessions.stream_production_sessions(schedule.read(spark, inverter, INVERTER), Store(spark, store), schedule)
 
 
 def stream_silences(spark: SparkSession, source: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Raise an alert when a site's meter rows stop arriving, and close it when they resume."""
-    return sessions.stream_silent_sites(read_stream(spark, source, ARRIVALS), Store(spark, store), schedule)
+    return sessions.stream_silent_sites(schedule.read(spark, source, ARRIVALS), Store(spark, store), schedule)
 
 
 def stream_areas(spark: SparkSession, source: str, sites: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Keep each grid area's five-minute import and export current from arriving meter rows."""
-    return arrivals.stream_area_power(read_stream(spark, source, ARRIVALS), sites, Store(spark, store), schedule)
+    return arrivals.stream_area_power(schedule.read(spark, source, ARRIVALS), sites, Store(spark, store), schedule)
 
 
 def stream_audit(spark: SparkSession, source: str, store: str, schedule: Schedule) -> StreamingQuery:
     """Label every arriving meter row as fresh, out of order, replayed or conflicting."""
-    return arrivals.stream_arrival_audit(read_stream(spark, source, ARRIVALS), Store(spark, store), schedule)
+    return arrivals.stream_arrival_audit(schedule.read(spark, source, ARRIVALS), Store(spark, store), schedule)
 
 
-def _feeds(spark: SparkSession, meter: str, inverter: str) -> tuple[DataFrame, DataFrame]:
-    return read_stream(spark, meter, METER), read_stream(spark, inverter, INVERTER)
+def _feeds(spark: SparkSession, meter: str, inverter: str, schedule: Schedule) -> tuple[DataFrame, DataFrame]:
+    return schedule.read(spark, meter, METER), schedule.read(spark, inverter, INVERTER)
 
 
 COMMANDS = (

@@ -142,20 +142,18 @@ def usable_days(meter: DataFrame, inverter: DataFrame) -> DataFrame:
     return daily_balance(meter, inverter).where(believable)
 
 
-def as_daily_output(balance: DataFrame) -> DataFrame:
-    """A daily balance in the units and layout in which it is published."""
-    return balance.select(
-        *SITE_DAY,
-        from_kilo("generation").alias("generated_wh"),
-        from_kilo("export_kwh").alias("exported_wh"),
-        "peak_w",
-        from_kilo(F.expr(CONSUMPTION)).alias("consumed_wh"),
-    )
+def daily_figures() -> dict[str, Column]:
+    """The energies of a daily balance in the unit in which they are published."""
+    return {
+        "generated_wh": from_kilo("generation"),
+        "exported_wh": from_kilo("export_kwh"),
+        "consumed_wh": from_kilo(F.expr(CONSUMPTION)),
+    }
 
 
 def daily_output(meter: DataFrame, inverter: DataFrame) -> DataFrame:
     """Daily generation, export, peak power and consumption. Without inverter rows only the export is known."""
-    return as_daily_output(daily_balance(meter, inverter))
+    return daily_balance(meter, inverter).withColumns(daily_figures()).select(DAILY_OUTPUT.names)
 
 
 def daily_output_between(meter: DataFrame, inverter: DataFrame, first: date, last: date) -> DataFrame:

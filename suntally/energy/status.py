@@ -119,9 +119,9 @@ def fill_yield(aligned: DataFrame, generation: DataFrame) -> DataFrame:
     )
 
 
-def _balance(aligned: DataFrame, meter: DataFrame, inverter: DataFrame) -> DataFrame:
-    metered = energy_since_midnight(with_day(aligned), day_baselines(meter))
-    return fill_yield(metered, daily_generation(inverter)).selectExpr(
+def balance_slots(aligned: DataFrame, baselines: DataFrame, generation: DataFrame) -> DataFrame:
+    """The status of ``align_readings``, given the ``day_baselines`` and the ``daily_generation`` of their dates."""
+    return fill_yield(energy_since_midnight(with_day(aligned), baselines), generation).selectExpr(
         *SITE_SLOT,
         "grid_sample",
         "sample AS meter_sample",
@@ -131,3 +131,7 @@ def _balance(aligned: DataFrame, meter: DataFrame, inverter: DataFrame) -> DataF
         "zeroifnull(power_ac) + grid_w AS consumed_w",
         *DIAGNOSTICS,
     )
+
+
+def _balance(aligned: DataFrame, meter: DataFrame, inverter: DataFrame) -> DataFrame:
+    return balance_slots(aligned, day_baselines(meter), daily_generation(inverter))

@@ -57,11 +57,6 @@ def nearest_time(time: ColumnOrName, step: timedelta) -> Column:
     return floor_time(as_column(time) + interval(step / 2), step)
 
 
-def event_time(time: ColumnOrName) -> Column:
-    """The wall clock read as UTC, since watermarks need a zoned timestamp."""
-    return F.timestamp_micros(to_micros(time))
-
-
 def hour_and_minute(time: ColumnOrName) -> Column:
     return F.format_string("%02d:%02d", F.hour(time), F.minute(time))
 

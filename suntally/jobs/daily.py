@@ -1,6 +1,10 @@
-"""Keeping the stored daily totals in step with the readings."""
+"""Keeping the stored daily totals in step with the readings, however those reached the store.
 
-from collections.abc import Iterable
+Each run ends by recording a digest of the files in every subfolder of readings. The next run recomputes the dates
+whose digests differ, so no ingest has to announce itself, and a run that stops midway is simply done again.
+"""
+
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,48 +12,93 @@ from pyspark.sql import functions as F
 
 from suntally.energy.days import DAILY_OUTPUT, daily_output
 from suntally.jobs.ingest import ingest_arrivals, ingest_frames, ingest_telegrams
+from suntally.operators.ordering import first_rows
 from suntally.operators.ranges import days_around, on_dates
-from suntally.schemas import SITE_DAY
-from suntally.session import checkpoint
-from suntally.sources import folders
+from suntally.schemas import FEEDS, SITE_DAY, Layout
+from suntally.session import local_rows, materialize
 from suntally.sources.store import Store
 from suntally.sources.tables import Table
 
 FIGURES = [name for name in DAILY_OUTPUT.names if name not in SITE_DAY]
 
-# Marks a daily table that has once been computed in full, and from then on needs only revisions.
-BUILT = "_BUILT"
+CHANGES = Layout(
+    {**DAILY_OUTPUT.columns, "change": "string", "old_exported_wh": "bigint", "old_consumed_wh": "bigint"},
+    DAILY_OUTPUT.key,
+)
+DIGESTS = Layout({"feed": "string", "subfolder": "date", "digest": "bigint", "run": "bigint"}, ("feed", "subfolder"))
+
+Digests = dict[tuple[str, date], int]
 
 
 def daily_table(store: Store) -> Table:
     return store.table("daily_output", DAILY_OUTPUT)
 
 
+def changes_table(store: Store, run: int) -> Table:
+    """The days that a run inserted or updated."""
+    return store.table(f"daily_changes/{run}", CHANGES)
+
+
 def write_daily(meter: DataFrame, inverter: DataFrame, store: Store) -> Table:
     """Write the daily totals of all the given readings to the store, and return that table."""
     table = daily_table(store)
     table.overwrite(daily_output(meter, inverter))
-    folders.mark(store.spark, table.location, BUILT)
     return table
 
 
 def rebuild_daily(store: Store) -> None:
     """Compute the daily table from all stored readings."""
+    run, pending = _pending(store)
     write_daily(store.meter.read(), store.inverter.read(), store)
+    _record(store, run, pending)
 
 
-def revise_daily(store: Store, touched: Iterable[date]) -> DataFrame:
-    """Bring the daily table up to date after readings were added on the ``touched`` dates.
+def revise_daily(store: Store, report: Callable[[DataFrame], object] | None = None) -> DataFrame:
+    """Bring the daily table up to date, and return the days that changed and must be published again.
 
-    Such a reading can change its own date and, as a baseline, the next; no other dates are recomputed.
-    Returns the rows that were inserted or updated, which must be published again.
+    That list is stored before the table is touched, and passed to ``report`` before the run counts as done. After
+    a stop, the next run therefore gives it again.
     """
-    table = daily_table(store)
+    run, pending = _pending(store)
+    table, listed = daily_table(store), changes_table(store, run)
     table.recover()
+    touched = {
+        day for feed in FEEDS for day in store.readings(feed).days_in(start for of, start in pending if of == feed)
+    }
+    if touched:
+        changes = materialize(_changes(store, touched))
+        listed.upsert(changes)
+        table.upsert(changes)
+    if report:
+        report(listed.read())
+    _record(store, run, pending)
+    return listed.read()
+
+
+def apply_late_arrivals(
+    arrivals: DataFrame, store: Store, report: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
+    """Store late meter rows, then ``revise_daily``."""
+    ingest_arrivals(arrivals, store)
+    return revise_daily(store, report)
+
+
+def nightly_run(frames: DataFrame, lines: DataFrame, store: Store) -> None:
+    """Ingest both kinds of capture, then update the daily totals: in full at first, later where readings changed."""
+    ingest_frames(frames, store)
+    ingest_telegrams(lines, store)
+    if _digests_table(store).files():
+        revise_daily(store)
+    else:
+        rebuild_daily(store)
+
+
+def _changes(store: Store, touched: set[date]) -> DataFrame:
+    """A reading can change its own date and, as a baseline, the next; no other dates are recomputed."""
     days = days_around(touched, 0, 1)
     recomputed = daily_output(store.meter.read(days_around(days, 1, 0)), store.inverter.read(days))
-    stored = table.read(days).select(*SITE_DAY, F.struct(*FIGURES).alias("old"))
-    changes = checkpoint(
+    stored = daily_table(store).read(days).select(*SITE_DAY, F.struct(*FIGURES).alias("old"))
+    return (
         on_dates(recomputed, days)
         .join(stored, SITE_DAY, "left")
         .where(~F.struct(*FIGURES).eqNullSafe(F.col("old")))
@@ -60,22 +109,22 @@ def revise_daily(store: Store, touched: Iterable[date]) -> DataFrame:
             "old.consumed_wh AS old_consumed_wh",
         )
     )
-    table.upsert(changes)
-    return changes
 
 
-def apply_late_arrivals(arrivals: DataFrame, store: Store) -> DataFrame:
-    """Store late meter rows and revise the daily totals. Returns the days that changed."""
-    return revise_daily(store, ingest_arrivals(arrivals, store))
+def _digests_table(store: Store) -> Table:
+    return store.table("daily_digests", DIGESTS)
 
 
-def nightly_run(frames: DataFrame, lines: DataFrame, store: Store) -> None:
-    """Ingest both kinds of capture, then update the daily totals: in full at first, later where touched.
+def _pending(store: Store) -> tuple[int, Digests]:
+    """The number of the next run, and the subfolders whose files are not those that a run last saw."""
+    recorded = first_rows(_digests_table(store).read(), DIGESTS.key, -F.col("run")).collect()
+    seen = {(row.feed, row.subfolder): row.digest for row in recorded}
+    inventories = {feed: store.readings(feed).inventory() for feed in FEEDS}
+    current = {(feed, start): files.digest for feed in FEEDS for start, files in inventories[feed].items()}
+    run = 1 + max((row.run for row in recorded), default=0)
+    return run, {subfolder: digest for subfolder, digest in current.items() if seen.get(subfolder) != digest}
 
-    The touched dates come from the captures, not from what was added, so a rerun finds them again.
-    """
-    touched = ingest_frames(frames, store) + ingest_telegrams(lines, store)
-    if folders.exists(store.spark, f"{daily_table(store).location}/{BUILT}"):
-        revise_daily(store, touched)
-    else:
-        rebuild_daily(store)
+
+def _record(store: Store, run: int, digests: Digests) -> None:
+    rows = [(*subfolder, digest, run) for subfolder, digest in digests.items()]
+    _digests_table(store).append(local_rows(store.spark, rows, DIGESTS.ddl))

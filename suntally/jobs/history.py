@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from suntally.energy.status import STATUS, status_history
 from suntally.operators.ranges import with_day
 from suntally.schemas import FEEDS, METER_COUNTERS, READING_KEY, SITE_DAY, Layout
+from suntally.session import local_rows
 from suntally.sources.store import Store
-from suntally.sources.tables import Table
+from suntally.sources.tables import COMPACT_FILE_BYTES, Table
 
 # The counter whose sum serves as each feed's fingerprint in the manifest.
 FINGERPRINTS = {"meter": "kwh_in_1", "inverter": "yield_total"}
@@ -42,19 +43,33 @@ def load_store(store: Store, sources: dict[str, str]) -> None:
 
 def store_manifest(store: Store) -> DataFrame:
     """What the store holds per feed and date, to check a load against its source."""
-    meter, inverter = (
-        store.readings(feed).read().selectExpr(f"'{feed}' AS feed", *SITE_DAY, "sample", f"{counter} AS counter")
-        for feed, counter in FINGERPRINTS.items()
-    )
+    meter, inverter = (_date_manifest(store, feed).select(F.lit(feed).alias("feed"), "*") for feed in FINGERPRINTS)
+    return meter.union(inverter)
+
+
+def compact_readings(store: Store, feed: str, today: date, file_bytes: int = COMPACT_FILE_BYTES) -> DataFrame:
+    """Merge the small files of the dates before ``today``, and report what each date holds, and in how many files."""
+    table = store.readings(feed)
+    before = table.inventory()
+    table.compact(today, file_bytes)
+    after = table.inventory()
+    counts = [(day, before[start].number, after[start].number) for start in before for day in table.days_in([start])]
+    files = local_rows(store.spark, counts, "day date, files_before bigint, files_after bigint")
+    dates = _date_manifest(store, feed).join(files, "day")
+    return dates.select("day", (F.col("day") < today.isoformat()).alias("closed"), *dates.columns[1:])
+
+
+def _date_manifest(store: Store, feed: str) -> DataFrame:
     return (
-        meter.union(inverter)
-        .groupBy("feed", "day")
+        store.readings(feed)
+        .read()
+        .groupBy("day")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("site_id").alias("site_count"),
             F.min("sample").alias("first_sample"),
             F.max("sample").alias("last_sample"),
-            F.sum("counter").cast("decimal(28,3)").alias("counter_sum"),
+            F.sum(FINGERPRINTS[feed]).cast("decimal(28,3)").alias("counter_sum"),
         )
     )
 

@@ -5,8 +5,8 @@ again adds nothing. Rejected input goes to a quarantine table with its verdict.
 readings that it accepted, whether or not they were new.
 """
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from suntally.ingest.dumps import parse_dumps
 from suntally.ingest.frames import parse_frames
 from suntally.ingest.telegrams import HEADER, TELEGRAM, conform_meter, telegram_lines
 from suntally.operators.ordering import first_rows
-from suntally.schemas import ARRIVALS, DUMPS, FRAMES, LINES, READING_KEY
+from suntally.operators.ranges import Days
+from suntally.schemas import ARRIVALS, DUMPS, FRAMES, LINES, READING_KEY, Layout
 from suntally.session import cached
 from suntally.sources.store import Store
 from suntally.sources.tables import Table
@@ -25,41 +26,67 @@ from suntally.sources.tables import Table
 TELEGRAM_LINES = LINES.adding(header_line_no="bigint")
 
 
-def ingest_frames(frames: DataFrame, store: Store, signed_temperature: bool = False) -> list[date]:
+@dataclass(frozen=True, eq=False)
+class RawFeed:
+    """A kind of input: the ``readings`` that it adds to, the layout in which it is set aside, and its job."""
+
+    name: str
+    readings: str
+    rejected: Layout
+    ingest: Callable[[DataFrame, Store], Days]
+
+    def quarantine(self, store: Store) -> Table:
+        return store.quarantine(self.name, self.rejected)
+
+
+def ingest_frames(frames: DataFrame, store: Store, signed_temperature: bool = False) -> Days:
     """Add captured inverter replies."""
-    with cached(parse_frames(frames, signed_temperature)) as parsed:
-        _set_aside(parsed.where(REJECTED), store.quarantine("frames", FRAMES))
-        return _store_first(parsed.where(ACCEPTED), ["frame_id"], store.inverter)
+    return _sort_out(parse_frames(frames, signed_temperature), FRAME_FEED, store)
 
 
-def ingest_telegrams(lines: DataFrame, store: Store, header: str = HEADER) -> list[date]:
+def ingest_telegrams(lines: DataFrame, store: Store, header: str = HEADER) -> Days:
     """Add the telegrams of whole serial captures. A rejected one is set aside with all its lines."""
     with cached(telegram_lines(lines, header).drop("trailer_line_no")) as text, cached(conform_meter(text)) as parsed:
         rejected = text.join(parsed.where(REJECTED).select(*TELEGRAM, "verdict"), TELEGRAM)
-        store.quarantine("telegrams", TELEGRAM_LINES).insert_absent(rejected)
+        TELEGRAM_FEED.quarantine(store).insert_absent(rejected)
         return _store_first(parsed.where(ACCEPTED), ["capture_id", "header_line_no"], store.meter)
 
 
-def ingest_dumps(dumps: DataFrame, store: Store) -> list[date]:
+def ingest_dumps(dumps: DataFrame, store: Store) -> Days:
     """Add the lines of households' own inverter exports."""
-    with cached(parse_dumps(dumps)) as parsed:
-        _set_aside(parsed.where(REJECTED), store.quarantine("dumps", DUMPS))
-        return _store_first(parsed.where(ACCEPTED), ["line_id"], store.inverter)
+    return _sort_out(parse_dumps(dumps), DUMP_FEED, store)
 
 
-def ingest_arrivals(arrivals: DataFrame, store: Store) -> list[date]:
+def ingest_arrivals(arrivals: DataFrame, store: Store) -> Days:
     """Add meter rows that were parsed elsewhere."""
-    with cached(screen_arrivals(arrivals)) as screened:
-        _set_aside(screened.where(REJECTED), store.quarantine("arrivals", ARRIVALS))
-        return _store_first(screened.where(ACCEPTED), ["arrival_id"], store.meter)
+    return _sort_out(screen_arrivals(arrivals), ARRIVAL_FEED, store)
+
+
+FRAME_FEED = RawFeed("frames", "inverter", FRAMES, ingest_frames)
+TELEGRAM_FEED = RawFeed("telegrams", "meter", TELEGRAM_LINES, ingest_telegrams)
+DUMP_FEED = RawFeed("dumps", "inverter", DUMPS, ingest_dumps)
+ARRIVAL_FEED = RawFeed("arrivals", "meter", ARRIVALS, ingest_arrivals)
+
+
+def added_readings(feed: RawFeed, raw: DataFrame, store: Store) -> DataFrame:
+    """Ingest ``raw`` and return the readings that it added, read back from just the files that were written."""
+    readings = store.readings(feed.readings)
+    readings.recover()
+    earlier = readings.files()
+    days = feed.ingest(raw, store)
+    return readings.read_files(readings.files(days) - earlier).drop("day")
 
 
-def _set_aside(rejected: DataFrame, quarantine: Table) -> None:
-    quarantine.insert_absent(rejected.selectExpr(*quarantine.layout.names).distinct())
+def _sort_out(judged: DataFrame, feed: RawFeed, store: Store) -> Days:
+    """For input with one reading to a row, whose key is its order of arrival."""
+    with cached(judged):
+        quarantine = feed.quarantine(store)
+        quarantine.insert_absent(judged.where(REJECTED).selectExpr(*quarantine.layout.names).distinct())
+        return _store_first(judged.where(ACCEPTED), feed.rejected.key, store.readings(feed.readings))
 
 
-def _store_first(accepted: DataFrame, arrival: Sequence[str], readings: Table) -> list[date]:
-    days = sorted(readings.days_of(accepted))
+def _store_first(accepted: DataFrame, arrival: Sequence[str], readings: Table) -> Days:
+    days = readings.days_of(accepted)
     candidates = accepted.selectExpr(*readings.layout.names, *arrival)
     readings.insert_absent(first_rows(candidates, READING_KEY, F.struct(*arrival)), days)
     return days

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+import operator
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from suntally.functions.clock import MICROSECOND, moment
 # Calendar dates, where None stands for the rows that have no date.
 Days = Collection[date | None]
 
+# A scan is given at most this many ranges of time; the closest ones are joined.
+MOST_RANGES = 8
+
 
 @dataclass(frozen=True)
 class TimeRange:
@@ -41,6 +46,10 @@ class TimeRange:
         return TimeRange(datetime.combine(self.start.date() - timedelta(days_before), time.min), self.end)
 
 
+# Dates, each with the times on it that matter. None stands for the whole date.
+Footprint = Mapping[date | None, TimeRange | None]
+
+
 def with_day(readings: DataFrame) -> DataFrame:
     """Readings with the calendar date of ``sample``. Those from a stored table have it already."""
     return readings if "day" in readings.columns else readings.withColumn("day", F.to_date("sample"))
@@ -61,6 +70,27 @@ def on_dates(rows: DataFrame, days: Days) -> DataFrame:
     return rows.where(f"{condition} OR day IS NULL" if None in days else condition)
 
 
+def footprint(rows: DataFrame, column: str) -> Footprint:
+    """The dates of a date or time ``column``, each with its first and last time. The calendar bounds their number."""
+    ends = rows.groupBy(F.to_date(column)).agg(F.min(column), F.max(column)).collect()
+    return {day: TimeRange(first, last) if isinstance(first, datetime) else None for day, first, last in ends}
+
+
+def near_footprint(rows: DataFrame, column: str, times: Footprint) -> DataFrame:
+    """At least the rows whose ``column`` lies within ``times``, by a condition that lets a scan skip other files."""
+    spans = sorted(filter(None, times.values()), key=lambda span: span.start)
+    if not spans:
+        return rows
+    by_gap_before = sorted(range(1, len(spans)), key=lambda at: spans[at - 1].end - spans[at].start)
+    cuts = sorted(by_gap_before[: MOST_RANGES - 1])
+    conditions = [
+        F.col(column).between(moment(spans[first].start), moment(spans[end - 1].end))
+        for first, end in zip([0, *cuts], [*cuts, len(spans)], strict=True)
+    ]
+    return rows.where(reduce(operator.or_, conditions, F.col(column).isNull() & F.lit(None in times)))
+
+
 def days_around(days: Iterable[date], before: int, after: int) -> set[date]:
-    """``days`` together with the given numbers of dates before and after each."""
-    return {day + timedelta(offset) for day in days for offset in range(-before, after + 1)}
+    """``days`` together with the given numbers of dates before and after each, as far as the calendar goes."""
+    numbers = {day.toordinal() + offset for day in days for offset in range(-before, after + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}

@@ -2,37 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from suntally.analytics import captures
+from suntally.analytics import captures, submeters
 from suntally.ingest import frames, telegrams
 from suntally.jobs import daily, ingest
 from suntally.plans import trial_store
-from suntally.schemas import READING_KEY
 from suntally.sources.fleet import Fleet
-from suntally.sources.store import Store
 
 
 def ingest_inverter_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that captured inverter replies add to the stored inverter table."""
     fleet = Fleet(spark, data_dir)
-    store = trial_store(fleet, "inverter")
-    ingest.ingest_frames(fleet.frames, store)
-    return _added(store, fleet, "inverter")
+    return ingest.added_readings(ingest.FRAME_FEED, fleet.frames, trial_store(fleet, "inverter"))
 
 
 def ingest_meter_telegrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that serial captures add to the stored meter table."""
     fleet = Fleet(spark, data_dir)
-    store = trial_store(fleet, "meter")
-    ingest.ingest_telegrams(fleet.lines, store)
-    return _added(store, fleet, "meter")
+    return ingest.added_readings(ingest.TELEGRAM_FEED, fleet.lines, trial_store(fleet, "meter"))
 
 
 def import_inverter_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that households' own exports add to the stored inverter table."""
     fleet = Fleet(spark, data_dir)
-    store = trial_store(fleet, "inverter")
-    ingest.ingest_dumps(fleet.dumps, store)
-    return _added(store, fleet, "inverter")
+    return ingest.added_readings(ingest.DUMP_FEED, fleet.dumps, trial_store(fleet, "inverter"))
 
 
 def append_new_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +97,6 @@ def capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.capture_health(fleet.frames, fleet.lines)
 
 
-def _added(store: Store, fleet: Fleet, feed: str) -> DataFrame:
-    return store.readings(feed).read().join(fleet.readings(feed), list(READING_KEY), "left_anti").drop("day")
+def submeter_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily gas and water use, from the sub-meter readings that intact telegrams carry."""
+    return submeters.daily_usage(submeters.submeter_readings(Fleet(spark, data_dir).lines))

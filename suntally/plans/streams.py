@@ -18,7 +18,7 @@ def stream_inverter_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inverter table filled from a stream of captured replies."""
     fleet = Fleet(spark, data_dir)
     store = trial_store(fleet)
-    replay(partial(ingest.stream_inverter_ingest, store=store), Recording(fleet.frames, FRAMES, F.col("frame_id")))
+    replay(partial(ingest.stream_inverter_ingest, store=store), _frames(fleet))
     return store.inverter.read().drop("day")
 
 
@@ -26,7 +26,7 @@ def stream_meter_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A meter table filled from a stream of serial captures."""
     fleet = Fleet(spark, data_dir)
     store = trial_store(fleet)
-    replay(partial(ingest.stream_meter_ingest, store=store), Recording(fleet.lines, LINES, F.col("capture_id")))
+    replay(partial(ingest.stream_meter_ingest, store=store), _captures(fleet))
     return store.meter.read().drop("day")
 
 
@@ -38,13 +38,21 @@ def stream_interval_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.status_table(store).read().drop("temperature", "voltage_ac", *TRACKER_COLUMNS)
 
 
+def stream_raw_to_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute status table, kept current from the raw captures of both devices."""
+    fleet = Fleet(spark, data_dir)
+    store = trial_store(fleet, "meter", "inverter")
+    replay(partial(status.stream_raw_to_status, store=store), _frames(fleet), _captures(fleet))
+    return status.status_table(store).read()
+
+
 def stream_daily_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's daily totals, kept current from the two feeds."""
     fleet = Fleet(spark, data_dir)
     store = trial_store(fleet)
     feeds = _feed(fleet, "meter", *METER_COUNTERS), _feed(fleet, "inverter", "power_ac", "yield_total")
     replay(partial(balances.stream_daily_output, store=store), *feeds)
-    return balances.daily_table(store).read()
+    return balances.current_daily(store)
 
 
 def stream_energy_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +70,7 @@ def stream_live_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(fleet)
     feeds = _feed(fleet, "meter", "power_in", "power_out"), _feed(fleet, "inverter", "power_ac")
     replay(partial(balances.stream_live_consumption, store=store), *feeds)
-    return balances.consumption_table(store).read()
+    return balances.current_consumption(store)
 
 
 def stream_production_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +113,11 @@ def _feed(fleet: Fleet, feed: str, *columns: str) -> Recording:
 
 def _arrivals(fleet: Fleet) -> Recording:
     return Recording(fleet.arrivals, ARRIVALS, F.col("arrival_id"))
+
+
+def _frames(fleet: Fleet) -> Recording:
+    return Recording(fleet.frames, FRAMES, F.col("frame_id"))
+
+
+def _captures(fleet: Fleet) -> Recording:
+    return Recording(fleet.lines, LINES, F.col("capture_id"))

@@ -112,3 +112,9 @@ ARRIVALS = Layout(
 )
 
 DUMPS = Layout({"line_id": "bigint", "site_id": "bigint", "line": "string"}, ("line_id",))
+
+LOCATIONS = Layout({"site_id": "bigint", "latitude": "double", "longitude": "double"}, ("site_id",))
+
+TEMPERATURES = Layout(
+    {"station_id": "bigint", "day": "date", "grid_area": "string", "mean_celsius": "double"}, ("station_id", "day")
+)

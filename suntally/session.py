@@ -2,11 +2,14 @@
 
 import sys
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from suntally.sources import folders
 
@@ -75,6 +78,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def local_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
+    """A few rows as a DataFrame. They are handed over as Arrow, so reading them starts no Python worker."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(ddl)))
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, row_type)), ddl)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions use them. Lost blocks are recomputed."""

@@ -11,37 +11,60 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from suntally.schemas import Layout
-from suntally.sources.tables import Table
+from suntally.schemas import FEEDS, Layout
 
 # The start of a range of the primary key: a site, from the midnight of a date. None is an open end.
 Boundary = tuple[int, date] | None
 
 
-class IncompleteCopy(RuntimeError):
-    """A copy whose size differs from that of its source."""
-
-
 @dataclass(frozen=True)
 class Database:
-    """A table keyed by ``(site_id, sample)``. ``properties`` are JDBC options such as ``user``."""
+    """A table keyed by ``(site_id, sample)``. ``properties`` are JDBC options such as ``user``.
+
+    A household's own table has no column for the site; give its ``site_id`` here instead.
+    """
 
     url: str
     table: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     rows_per_query: int = 1_000_000
+    site_id: int | None = None
 
     @classmethod
     def from_config(cls, path: str, section: str = "database") -> Database:
         """Read the fields from a section of an INI file; any other key there is a JDBC option."""
-        parser = configparser.ConfigParser(interpolation=None)
-        parser.optionxform = str
-        with open(path, encoding="utf-8") as file:
-            parser.read_file(file)
-        values = dict(parser[section])
-        limits = {name: int(values.pop(name)) for name in ("connections", "rows_per_query") if name in values}
-        return cls(values.pop("url"), values.pop("table"), values, **limits)
+        return cls.from_settings(_sections(path)[section])
+
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, str]) -> Database:
+        values = dict(settings)
+        whole = {name: int(values.pop(name)) for name in ("connections", "rows_per_query", "site_id") if name in values}
+        return cls(values.pop("url"), values.pop("table"), values, **whole)
+
+    @property
+    def readings(self) -> str:
+        """SQL for the table with a ``site_id`` in any case."""
+        if self.site_id is None:
+            return self.table
+        return f"(SELECT CAST({self.site_id} AS BIGINT) AS site_id, own.* FROM {self.table} own) household"
+
+
+def households_from_config(path: str) -> dict[str, list[Database]]:
+    """The tables of each feed, from an INI file with a section per household.
+
+    A section has ``site_id``, ``url``, and ``meter_table``, ``inverter_table`` or both. Any other key is as for
+    ``Database.from_config``, and what all households share may stand under ``[DEFAULT]``.
+    """
+    households = {feed: [] for feed in FEEDS}
+    for name, settings in _sections(path).items():
+        tables = {feed: settings.pop(f"{feed}_table", None) for feed in FEEDS}
+        if "site_id" not in settings or not any(tables.values()):
+            raise ValueError(f"[{name}] in {path} needs a site_id and a meter_table or an inverter_table")
+        for feed, table in tables.items():
+            if table:
+                households[feed].append(Database.from_settings({**settings, "table": table}))
+    return households
 
 
 def read_database(spark: SparkSession, database: Database, layout: Layout) -> DataFrame:
@@ -51,7 +74,7 @@ def read_database(spark: SparkSession, database: Database, layout: Layout) -> Da
     hour is fetched apart, because an embedded database uses that zone even to write the text.
     """
     time_parts = "CAST(sample AS VARCHAR(32)) AS sample_text, {fn HOUR(sample)} AS sample_hour"
-    source = f"(SELECT {', '.join(layout.names)}, {time_parts} FROM {database.table}) readings"
+    source = f"(SELECT {', '.join(layout.names)}, {time_parts} FROM {database.readings}) readings"
     ranges = [_key_range(start, end) for start, end in pairwise([None, *_boundaries(spark, database), None])]
     return (
         _reader(spark, database)
@@ -62,13 +85,16 @@ def read_database(spark: SparkSession, database: Database, layout: Layout) -> Da
     )
 
 
-def copy_database(database: Database, target: Table) -> None:
-    """Copy a database table that is not being written to, and check the copy's size against it."""
-    target.overwrite(read_database(target.spark, database, target.layout))
-    (expected,) = _single_row(target.spark, database, "COUNT(*) AS row_count")
-    copied = target.read().count()
-    if copied != expected:
-        raise IncompleteCopy(f"{target.location} holds {copied} rows, but {database.table} has {expected}")
+def count_rows(spark: SparkSession, database: Database) -> int:
+    return _single_row(spark, database, "COUNT(*) AS row_count")[0]
+
+
+def _sections(path: str) -> dict[str, dict[str, str]]:
+    parser = configparser.ConfigParser(interpolation=None)
+    parser.optionxform = str
+    with open(path, encoding="utf-8") as file:
+        parser.read_file(file)
+    return {name: dict(parser[name]) for name in parser.sections()}
 
 
 def _boundaries(spark: SparkSession, database: Database) -> list[Boundary]:
@@ -76,12 +102,14 @@ def _boundaries(spark: SparkSession, database: Database) -> list[Boundary]:
 
     Each site and date starts a range with a chance in proportion to its rows, which needs no global sort.
     """
-    lowest, highest = _single_row(spark, database, "MIN(site_id) AS lowest, MAX(site_id) AS highest")
+    lowest = highest = database.site_id
+    if database.site_id is None:
+        lowest, highest = _single_row(spark, database, "MIN(site_id) AS lowest, MAX(site_id) AS highest")
     if lowest is None:
         return []
     site_days = (
         "(SELECT site_id, CAST(sample AS DATE) AS sample_date, COUNT(*) AS row_count"
-        f" FROM {database.table} GROUP BY site_id, CAST(sample AS DATE)) site_days"
+        f" FROM {database.readings} GROUP BY site_id, CAST(sample AS DATE)) site_days"
     )
     cuts = (
         _reader(spark, database)

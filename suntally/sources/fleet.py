@@ -60,3 +60,15 @@ class Fleet:
     @property
     def dumps(self) -> DataFrame:
         return read_files(self.spark, self.location("inverter_dumps"), schemas.DUMPS)
+
+    @property
+    def locations(self) -> DataFrame:
+        return self._optional("site_locations", schemas.LOCATIONS)
+
+    @property
+    def temperatures(self) -> DataFrame:
+        return self._optional("outdoor_temperatures", schemas.TEMPERATURES)
+
+    def _optional(self, name: str, layout: Layout) -> DataFrame:
+        """A table that reads as empty if the folder lacks it."""
+        return Table(self.spark, self.location(name), layout).read()

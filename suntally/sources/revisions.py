@@ -1,10 +1,12 @@
 """Tables that a stream revises after every batch."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from suntally.operators.ordering import first_rows
-from suntally.operators.ranges import Days
+from suntally.operators.ranges import Days, Footprint
 from suntally.schemas import Layout
 from suntally.sources.tables import SPLIT_COLUMNS, Split, Table
 
@@ -16,7 +18,7 @@ class RevisedTable:
     """A keyed table whose upserts cost as much as the rows they change, not as the dates they fall on.
 
     An upsert appends its rows under a revision number, and ``read`` shows each key's latest revision. With the
-    batch id as that number, a repeated batch writes the same rows again and changes nothing, and
+    batch id as that number, a repeated batch replaces the rows of its earlier attempt, and
     ``read(before=batch_id)`` hides what a failed attempt left. A table therefore belongs to one stream's progress
     folder.
     """
@@ -26,27 +28,38 @@ class RevisedTable:
     ) -> None:
         self.layout = layout
         self._compact_every = compact_every
-        self._log = Table(spark, location, layout.adding(revision="bigint", withdrawn="boolean"), split)
+        logged = layout.adding(revision="bigint", attempt="bigint", withdrawn="boolean")
+        self._log = Table(spark, location, logged, split)
+
+    def read(
+        self, days: Days | Footprint | None = None, before: int | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, or, for the table's writer, the rows as they stood ``before`` its current revision.
 
-    def read(self, days: Days | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or, for the table's writer, the rows as they stood ``before`` its current revision."""
+        ``matching`` has some of the key's columns. Only revisions that agree with one of its rows are resolved.
+        """
         if before is None:
             log = self._log.read(days)
         else:
             self._log.recover()
             log = self._log.read(days).where(F.col("revision") < before)
+        if matching is not None:
+            log = log.join(matching, matching.columns, "left_semi")
         return self._latest(log).where("NOT withdrawn").selectExpr(*self.layout.names)
 
+    def days_of(self, rows: DataFrame) -> Footprint | None:
+        return self._log.days_of(rows)
+
     def upsert(self, rows: DataFrame, revision: int) -> None:
         """Insert or replace ``rows``. If they have a column ``withdrawn``, true there removes the key."""
         if "withdrawn" not in rows.columns:
             rows = rows.withColumn("withdrawn", F.lit(False))
-        self._log.append(rows.withColumn("revision", F.lit(revision)))
+        self._log.append(rows.withColumns({"revision": F.lit(revision), "attempt": F.lit(time.time_ns())}))
         if revision > 0 and revision % self._compact_every == 0:
             self._compact(revision)
 
     def _latest(self, log: DataFrame) -> DataFrame:
-        return first_rows(log, self.layout.key, -F.col("revision"))
+        return first_rows(log, self.layout.key, F.struct(-F.col("revision"), -F.col("attempt")))
 
     def _compact(self, revision: int) -> None:
         """Drop superseded rows, except those that a repeat of ``revision`` would read."""

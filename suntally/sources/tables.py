@@ -3,17 +3,21 @@
 Plain Parquet has no transactions, so each table takes one writer at a time.
 """
 
+import math
 import secrets
-from collections.abc import Callable, Iterator
+from calendar import monthrange
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from datetime import date
-from typing import Literal
+from typing import Literal, NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from suntally.operators.ranges import Days, on_dates
+from suntally.operators.ranges import Days, Footprint, footprint, near_footprint, on_dates
 from suntally.schemas import Layout
-from suntally.session import settings_applied
+from suntally.session import local_rows, settings_applied
 from suntally.sources import folders
 
 Split = Literal["day", "month"]
@@ -29,6 +33,16 @@ STAGING, STAGED, APPLIED = "_staging", "_STAGED", "_APPLIED"
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+COMPACT_FILE_BYTES = 128 << 20
+
+
+class Files(NamedTuple):
+    """The data files of a subfolder. Every write gives its files new names, so ``digest`` changes with the content."""
+
+    number: int
+    size: int
+    digest: int
+
 
 class Table:
     """A folder of Parquet files with a declared layout. One that does not exist yet reads as empty.
@@ -43,41 +57,69 @@ class Table:
         self.spark = spark
         self.location = location.rstrip("/")
         self.layout = layout
+        self._stored = layout.adding(day="date") if layout.dated_by else layout
         self._split_if_new = split if layout.dated_by else "part"
 
     @property
     def split(self) -> str:
         return self._stored_split() or self._split_if_new
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """All rows, or those of the given dates without listing the other subfolders."""
+    def read(self, days: Days | Footprint | None = None) -> DataFrame:
+        """All rows, or those of the given dates without listing the other subfolders.
+
+        Given a footprint, rows outside its times may be left out, so that the scan can skip their files.
+        """
         rows = self.read_subfolders(days)
+        if isinstance(days, Mapping):
+            rows = near_footprint(rows, self.layout.dated_by, days)
         return rows if days is None else on_dates(rows, days)
 
     def read_subfolders(self, days: Days | None) -> DataFrame:
         """All rows of the subfolders that hold ``days``, or of all subfolders."""
         split = self._stored_split()
-        stored = self.layout.adding(day="date") if self.layout.dated_by else self.layout
         if split == UNSPLIT:
             files = self.spark.read.schema(self.layout.ddl).parquet(self.location)
-            return self._with_day(files).selectExpr(*stored.names)
+            return self._with_day(files).selectExpr(*self._stored.names)
         paths = [self.location] if split else []
         if split and days is not None:
             values = {day.replace(day=1) if day and split == "month" else day for day in days}
             wanted = {f"{split}={value or NO_DATE}" for value in values}
             paths = [f"{self.location}/{name}" for name in self._entries() if name in wanted]
+        return self.read_files(paths)
+
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        """The rows of some of the table's ``files``, such as those that a write has added."""
         if not paths:
-            return _no_rows(self.spark, stored)
-        # By default Spark starts a task for every folder that it lists.
-        with settings_applied(self.spark, {LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
-            reader = self.spark.read.schema(stored.ddl).option("basePath", self.location)
-            return reader.parquet(*paths).selectExpr(*stored.names)
-
-    def days_of(self, rows: DataFrame) -> Days | None:
-        """The dates that ``rows`` touch, a list bounded by the calendar; none if the table is not dated."""
-        if not self.layout.dated_by:
-            return None
-        return [day for (day,) in rows.select(F.to_date(self.layout.dated_by)).distinct().collect()]
+            return _no_rows(self.spark, self._stored)
+        with self._listing():
+            reader = self.spark.read.schema(self._stored.ddl).option("basePath", self.location)
+            return reader.parquet(*paths).selectExpr(*self._stored.names)
+
+    def files(self, days: Days | None = None) -> set[str]:
+        """The paths of the data files in the subfolders that hold ``days``, or in all. Nothing is opened."""
+        return set(map(unquote, self.read_subfolders(days).inputFiles()))
+
+    def inventory(self) -> dict[date | None, Files]:
+        """The files of each subfolder, by its first date. Nothing is opened."""
+        self.recover()
+        split = self._stored_split()
+        if split not in SPLIT_COLUMNS:
+            return {}
+        with self._listing():
+            files = self.spark.read.format("binaryFile").load(self.location)
+        sums = F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
+        return {start: Files(*rest) for start, *rest in files.groupBy(_first_date(split)).agg(*sums).collect()}
+
+    def days_of(self, rows: DataFrame) -> Footprint | None:
+        """The dates and times that ``rows`` touch; none if the table is not dated."""
+        return footprint(rows, self.layout.dated_by) if self.layout.dated_by else None
+
+    def days_in(self, subfolders: Iterable[date]) -> list[date]:
+        """All dates of the subfolders that start on the given ones."""
+        if self.split != "month":
+            return list(subfolders)
+        lengths = {start: monthrange(start.year, start.month)[1] for start in subfolders}
+        return [start.replace(day=day + 1) for start, length in lengths.items() for day in range(length)]
 
     def subfolder_days(self) -> list[date]:
         """The date, or the month's first date, of each subfolder."""
@@ -92,8 +134,8 @@ class Table:
     def insert_absent(self, rows: DataFrame, days: Days | None = None, keys: DataFrame | None = None) -> None:
         """Add the rows whose key is not stored yet. ``rows`` holds each key once.
 
-        Only the dates that they touch are read. If ``rows`` are costly to compute, pass those ``days``, and as
-        ``keys`` any cheaper DataFrame that includes their keys.
+        Only the dates and times that they touch are read. If ``rows`` are costly to compute, pass those as
+        ``days``, and as ``keys`` any cheaper DataFrame that includes their keys.
         """
         self.recover()
         if not self._stored_split():
@@ -120,10 +162,30 @@ class Table:
             self.days_of(rows) if days is None else days,
         )
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Days | None = None) -> None:
+    def compact(self, today: date, file_bytes: int = COMPACT_FILE_BYTES, spare_files: int = 0) -> None:
+        """Merge the files of each subfolder that ended before ``today`` into one per started ``file_bytes``.
+
+        A subfolder with at most ``spare_files`` more than that is left as it is. An undated table counts as ended.
+        """
+        current = today.replace(day=1) if self.split == "month" else today
+        file_counts = {}
+        for start, files in self.inventory().items():
+            needed = math.ceil(files.size / file_bytes)
+            if (start is None or start < current) and files.number > needed + spare_files:
+                file_counts[start] = needed
+        if file_counts:
+            self.rewrite(lambda rows: rows, list(file_counts) if self.layout.dated_by else None, file_counts)
+
+    def rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        days: Days | None = None,
+        file_counts: Mapping[date | None, int] | None = None,
+    ) -> None:
         """Replace the subfolders that hold ``days`` by ``change`` of their rows, which must empty none.
 
         The new content is staged in full before a subfolder is touched, so a stop at any point loses nothing.
+        ``file_counts`` limits the number of files of each subfolder.
         """
         self.recover()
         if days is not None and not days:
@@ -135,7 +197,7 @@ class Table:
         with folders.staging_folder(self.spark, f"{self.location}/{STAGING}") as staging:
             changed.selectExpr(*self.layout.casts).write.mode("append").parquet(staging)
             folders.mark(self.spark, staging, STAGED)
-            self._apply(staging)
+            self._apply(staging, file_counts)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after staging. Every write does this first."""
@@ -145,8 +207,12 @@ class Table:
             if staged and not applied:
                 self._apply(staging)
 
-    def _apply(self, staging: str) -> None:
-        self._write(self.spark.read.schema(self.layout.ddl).parquet(staging), "overwrite")
+    def _listing(self) -> AbstractContextManager:
+        """By default Spark starts a task for every folder that it lists."""
+        return settings_applied(self.spark, {LISTING_TASKS: self.spark.sparkContext.defaultParallelism})
+
+    def _apply(self, staging: str, file_counts: Mapping[date | None, int] | None = None) -> None:
+        self._write(self.spark.read.schema(self.layout.ddl).parquet(staging), "overwrite", file_counts)
         folders.mark(self.spark, staging, APPLIED)
 
     def _entries(self) -> Iterator[str]:
@@ -163,17 +229,16 @@ class Table:
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("day", F.to_date(self.layout.dated_by)) if self.layout.dated_by else rows
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, file_counts: Mapping[date | None, int] | None = None) -> None:
         split = self.split
         if split == UNSPLIT:
             raise ValueError(f"{self.location} holds other files; load them into a new table first")
         order = dict.fromkeys([split, *(["day"] if self.layout.dated_by else []), *self.layout.key])
+        rows = self._with_day(rows.selectExpr(*self.layout.casts)).withColumn(split, F.expr(SPLIT_COLUMNS[split]))
+        # Unlike a plain repartition, a rebalance cuts a large date into several tasks.
+        dealt = self._dealt_into_files(rows, file_counts) if file_counts else rows.hint("rebalance", split)
         writer = (
-            self._with_day(rows.selectExpr(*self.layout.casts))
-            .withColumn(split, F.expr(SPLIT_COLUMNS[split]))
-            # Unlike a plain repartition, this cuts a large date into several tasks.
-            .hint("rebalance", split)
-            .sortWithinPartitions(*order)
+            dealt.sortWithinPartitions(*order)
             .write.partitionBy(split)
             .option("partitionOverwriteMode", "dynamic")
             # Under the default attempt id, this job's commit would also publish what a killed job's tasks left.
@@ -182,6 +247,28 @@ class Table:
         with settings_applied(rows.sparkSession, WRITE_SETTINGS):
             writer.mode(mode).parquet(self.location)
 
+    def _dealt_into_files(self, rows: DataFrame, file_counts: Mapping[date | None, int]) -> DataFrame:
+        limits = local_rows(self.spark, list(file_counts.items()), "_start date, _files int")
+        limited = rows.join(F.broadcast(limits), _first_date(self.split).eqNullSafe(F.col("_start")))
+        file_number = F.pmod(F.xxhash64(*self.layout.key), F.col("_files"))
+        tasks = sum(file_counts.values()) - len(file_counts) + self.spark.sparkContext.defaultParallelism
+        return limited.repartition(tasks, "_start", file_number).select(rows.columns)
+
+
+def open_table(spark: SparkSession, location: str, layouts: Iterable[Layout]) -> Table:
+    """The existing table at ``location``, in that one of ``layouts`` whose columns its files have."""
+    # A stop in mid-rewrite can leave all rows in the staged copy.
+    staged = [f"{location}/{STAGING}/{name}" for name in folders.entries(spark, f"{location}/{STAGING}")]
+    found = set(spark.read.option("recursiveFileLookup", True).parquet(location, *staged).dtypes) | {("day", "date")}
+    for layout in layouts:
+        if found == set(layout.adding(day="date").columns.items()):
+            return Table(spark, location, layout)
+    raise ValueError(f"{location} has the columns of none of the expected tables")
+
+
+def _first_date(split: str) -> Column:
+    return F.col(split).try_cast("date")
+
 
 def _no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""

@@ -1,7 +1,7 @@
 """Area power and delivery audit from arriving meter rows.
 
 Both must recognise a key however long ago it was first delivered. They look it up in a stored table, reading
-only the dates that a batch touches, so that no state store has to hold every key forever.
+only the times that a batch touches, so that no state store has to hold every key forever.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from suntally.energy.sites import with_area
 from suntally.energy.slots import SITE_SLOT, SLOT
-from suntally.functions.clock import HOUR, floor_time, interval
+from suntally.functions.clock import HOUR, MICROSECOND, floor_time, interval
 from suntally.ingest.arrivals import first_arrivals
 from suntally.operators.ordering import with_running
 from suntally.schemas import ARRIVALS, METER, METER_VALUES, READING_KEY, SITES, Layout
@@ -63,7 +63,8 @@ def stream_area_power(arrivals: DataFrame, sites: str, store: Store, schedule: S
     slot = floor_time("sample", SLOT).alias("slot")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        days = powers.days_of(batch)
+        slot_ends = F.explode(F.array(slot, slot + interval(SLOT - MICROSECOND)))
+        days = powers.days_of(batch.select(slot_ends.alias("sample")))
         powers.insert_absent(first_arrivals(batch), days)
         site_means = (
             powers.read(days)
@@ -84,7 +85,8 @@ def stream_area_power(arrivals: DataFrame, sites: str, store: Store, schedule: S
         )
         table.upsert(totals, batch_id)
 
-    return schedule.start(arrivals.where("sample IS NOT NULL").select("arrival_id", *FIRST_POWERS.names), write)
+    timed = arrivals.where("sample IS NOT NULL").select("arrival_id", *FIRST_POWERS.names)
+    return schedule.start(timed, write, growing=[powers])
 
 
 def stream_arrival_audit(arrivals: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
@@ -95,13 +97,13 @@ def stream_arrival_audit(arrivals: DataFrame, store: Store, schedule: Schedule)
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             days = audit.days_of(batch)
-            before = newest.read(before=batch_id).join(batch.select("site_id").distinct(), "site_id", "left_semi")
+            before = newest.read(before=batch_id, matching=batch.select("site_id").distinct())
             earlier = audit.read(days).join(batch.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi")
             audit.insert_absent(audit_arrivals(batch, earlier, before), days, keys=batch)
             samples = batch.select(*READING_KEY).union(before)
             newest.upsert(samples.groupBy("site_id").agg(F.max("sample").alias("sample")), batch_id)
 
-    return schedule.start(arrivals, write)
+    return schedule.start(arrivals, write, growing=[audit])
 
 
 def audit_arrivals(arrivals: DataFrame, earlier: DataFrame, newest: DataFrame) -> DataFrame:

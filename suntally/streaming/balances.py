@@ -1,18 +1,23 @@
 """Daily totals and momentary consumption from the two live feeds.
 
-Both are a single streaming aggregate over the union of the feeds. Unlike a stream-stream join, that reduces
-rows before the shuffle and keeps one small state row per result.
+Both reduce a batch to a partial result per key and merge it into a dated table, reading back only the keys that the
+batch touches. Nothing is held in a state store, so no row is too late, one site or feed may lag by any time, and
+old dates cost nothing. The tables also hold the results that still lack a part; ``current_*`` leave those out.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from suntally.energy.days import DAILY_OUTPUT, as_daily_output
+from suntally.energy.days import DAILY_OUTPUT, daily_figures
 from suntally.energy.status import GRID_W
-from suntally.functions.clock import MINUTE, event_time, floor_time
+from suntally.functions.clock import MINUTE, floor_time
 from suntally.operators.ranges import with_day
-from suntally.schemas import METER_COUNTERS, SITE_DAY, Layout
+from suntally.schemas import INVERTER_VALUES, METER_COUNTERS, METER_VALUES, SITE_DAY, Layout
+from suntally.session import cached
 from suntally.sources.revisions import RevisedTable
 from suntally.sources.store import Store
 from suntally.streaming.runner import Schedule
@@ -27,68 +32,91 @@ LIVE_CONSUMPTION = Layout(
     "minute_start",
 )
 
+# Beside its totals, a day's row keeps the extremes that later readings must be compared with. ``closed`` and
+# ``opened`` say whether the meter was read on that date and on the one before.
+DAY_EXTREMES = {
+    **dict.fromkeys(("closed", "opened"), "boolean"),
+    **{f"{end}_{name}": METER_VALUES[name] for end in ("closing", "opening") for name in METER_COUNTERS},
+    **dict.fromkeys(("min_yield_total", "max_yield_total"), INVERTER_VALUES["yield_total"]),
+}
+
 
 def daily_table(store: Store) -> RevisedTable:
-    return store.live_table("daily", DAILY_OUTPUT)
+    return store.live_table("daily", DAILY_OUTPUT.adding(**DAY_EXTREMES))
+
+
+def current_daily(store: Store) -> DataFrame:
+    """The totals of the days with meter rows on their own date and on the one before."""
+    return daily_table(store).read().where("closed AND opened").select(DAILY_OUTPUT.names)
 
 
 def consumption_table(store: Store) -> RevisedTable:
     return store.live_table("consumption", LIVE_CONSUMPTION)
 
 
+def current_consumption(store: Store) -> DataFrame:
+    """The minutes in which both feeds have a row."""
+    return consumption_table(store).read().where("consumed_w IS NOT NULL")
+
+
 def stream_daily_output(meter: DataFrame, inverter: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
     """Keep ``daily_table`` current, whatever the order in which readings come.
 
-    A meter row counts twice: toward its own date's closing counters and toward the next date's baseline. As no
-    row is too late, the state keeps a row per site and date, like the table itself.
+    A meter row counts twice: toward its own date's closing counters and toward the next date's baseline.
     """
-    roles = "stack(2, to_date(sample), true, date_add(sample, 1), false) AS (day, closes)"
-    readings = meter.selectExpr("site_id", roles, *METER_COUNTERS).unionByName(
-        with_day(inverter).select(*SITE_DAY, "yield_total", "power_ac"), allowMissingColumns=True
-    )
-
-    def rise(*counters: str) -> str:
-        return " + ".join(f"max(IF(closes, {name}, NULL)) - max(IF(closes, NULL, {name}))" for name in counters)
-
-    balance = (
-        readings.groupBy(*SITE_DAY)
-        .agg(
-            F.expr("bool_or(closes) AND bool_or(NOT closes) AS metered"),
-            F.expr(f"{rise('kwh_in_1', 'kwh_in_2')} AS import_kwh"),
-            F.expr(f"{rise('kwh_out_1', 'kwh_out_2')} AS export_kwh"),
-            F.expr("max(yield_total) - min(yield_total) AS generation"),
-            F.max("power_ac").alias("peak_w"),
-        )
-        .where("metered")
-    )
-    return schedule.start(as_daily_output(balance), daily_table(store).upsert)
-
-
-def stream_live_consumption(
-    meter: DataFrame, inverter: DataFrame, store: Store, schedule: Schedule, disorder: str = "1 hour"
-) -> StreamingQuery:
-    """Pair each site's first meter and inverter row of every minute into ``consumption_table``.
-
-    A pair is written as soon as it is complete. Each feed must be in time order to within ``disorder``, but
-    either may run far ahead of the other: a minute is forgotten only once both have passed it.
-    """
-
-    def feed(readings: DataFrame, name: str, watts: str) -> DataFrame:
-        minute = event_time(floor_time("sample", MINUTE)).alias("minute")
-        columns = F.col("sample").alias(f"{name}_sample"), F.expr(f"{watts} AS {name}_w")
-        return readings.select("site_id", minute, *columns).withWatermark("minute", disorder)
-
-    pairs = (
-        feed(meter, "meter", GRID_W)
-        .unionByName(feed(inverter, "inverter", "zeroifnull(power_ac)"), allowMissingColumns=True)
-        .groupBy("site_id", "minute")
-        .agg(
-            F.min("meter_sample").alias("meter_sample"),
-            F.min("inverter_sample").alias("inverter_sample"),
-            F.min_by("inverter_w", "inverter_sample").alias("generated_w"),
-            F.min_by("meter_w", "meter_sample").alias("grid_w"),
-        )
-        .dropna()
-        .withColumns({"minute_start": floor_time("meter_sample", MINUTE), "consumed_w": F.expr("generated_w + grid_w")})
-    )
-    return schedule.start(pairs, consumption_table(store).upsert)
+    roles = "stack(2, to_date(sample), true, date_add(sample, 1), false) AS (day, closed)"
+    counters = meter.selectExpr("site_id", roles, *METER_COUNTERS).where(f"day <= DATE'{date.max}'")
+    solar = ("yield_total AS min_yield_total", "yield_total AS max_yield_total", "int(power_ac) AS peak_w")
+    readings = counters.selectExpr(
+        *SITE_DAY,
+        "closed",
+        "NOT closed AS opened",
+        *(f"IF(closed, {name}, NULL) AS closing_{name}" for name in METER_COUNTERS),
+        *(f"IF(closed, NULL, {name}) AS opening_{name}" for name in METER_COUNTERS),
+    ).unionByName(with_day(inverter).selectExpr(*SITE_DAY, *solar), allowMissingColumns=True)
+
+    def with_totals(days: DataFrame) -> DataFrame:
+        return days.selectExpr(
+            "*",
+            "closing_kwh_in_1 + closing_kwh_in_2 - opening_kwh_in_1 - opening_kwh_in_2 AS import_kwh",
+            "closing_kwh_out_1 + closing_kwh_out_2 - opening_kwh_out_1 - opening_kwh_out_2 AS export_kwh",
+            "max_yield_total - min_yield_total AS generation",
+        ).withColumns(daily_figures())
+
+    extremes = {name: F.max(name) for name in (*DAY_EXTREMES, "peak_w")} | {"min_yield_total": F.min("min_yield_total")}
+    return schedule.start(readings, _merging_into(daily_table(store), extremes, with_totals))
+
+
+def stream_live_consumption(meter: DataFrame, inverter: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
+    """Pair each site's first meter and inverter row of every minute in ``consumption_table``, in any order."""
+    grid = meter.selectExpr("site_id", "sample", "sample AS meter_sample", f"{GRID_W} AS grid_w")
+    solar = inverter.selectExpr("site_id", "sample", "sample AS inverter_sample", "zeroifnull(power_ac) AS generated_w")
+    readings = grid.unionByName(solar, allowMissingColumns=True)
+    firsts = {
+        "meter_sample": F.min("meter_sample"),
+        "inverter_sample": F.min("inverter_sample"),
+        "generated_w": F.min_by("generated_w", "inverter_sample"),
+        "grid_w": F.min_by("grid_w", "meter_sample"),
+    }
+
+    def with_sum(minutes: DataFrame) -> DataFrame:
+        return minutes.withColumn("consumed_w", F.expr("generated_w + grid_w"))
+
+    by_minute = readings.withColumn("minute_start", floor_time("sample", MINUTE))
+    return schedule.start(by_minute, _merging_into(consumption_table(store), firsts, with_sum))
+
+
+def _merging_into(
+    table: RevisedTable, aggregates: dict[str, Column], finish: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A batch writer for ``aggregates`` that can be applied again to their own results."""
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*table.layout.key).agg(*(value.alias(name) for name, value in aggregates.items()))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(reduced(batch)) as parts:
+            stored = table.read(table.days_of(parts), before=batch_id, matching=parts.select(*table.layout.key))
+            table.upsert(finish(reduced(parts.union(stored.select(parts.columns)))), batch_id)
+
+    return write

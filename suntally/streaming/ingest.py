@@ -4,19 +4,47 @@ The stored table itself says which keys are known, so there is no watermark and
 is ignored, and no capture is ever too late.
 """
 
+from collections.abc import Callable, Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from suntally.jobs.ingest import ingest_frames, ingest_telegrams
+from suntally.jobs.ingest import FRAME_FEED, TELEGRAM_FEED, RawFeed
+from suntally.operators.ranges import Days
 from suntally.sources.store import Store
 from suntally.streaming.runner import Schedule
 
 
 def stream_inverter_ingest(frames: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
     """Keep the store's inverter table current from a stream of captured replies."""
-    return schedule.start(frames, lambda batch, _: ingest_frames(batch, store))
+    return stream_ingest({FRAME_FEED: frames}, store, schedule)
 
 
 def stream_meter_ingest(lines: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
     """Keep the store's meter table current from a stream of serial captures. A capture must arrive whole."""
-    return schedule.start(lines, lambda batch, _: ingest_telegrams(batch, store))
+    return stream_ingest({TELEGRAM_FEED: lines}, store, schedule)
+
+
+def stream_ingest(
+    streams: Mapping[RawFeed, DataFrame],
+    store: Store,
+    schedule: Schedule,
+    then: Callable[[Days, int], None] | None = None,
+) -> StreamingQuery:
+    """Ingest several feeds in one query, so that the store has one writer. ``then`` gets a batch's dates and id."""
+    if not streams:
+        raise ValueError("there is no feed to ingest")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        touched = set()
+        for feed, stream in streams.items():
+            touched.update(feed.ingest(batch.where(F.col("feed") == feed.name).select(stream.columns), store))
+        if then:
+            then(touched, batch_id)
+
+    labelled = (stream.withColumn("feed", F.lit(feed.name)) for feed, stream in streams.items())
+    together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled)
+    growing = [table for feed in streams for table in (store.readings(feed.readings), feed.quarantine(store))]
+    return schedule.start(together, write, growing)

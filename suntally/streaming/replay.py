@@ -34,7 +34,7 @@ def replay(start: Callable[..., StreamingQuery], *recordings: Recording, batches
     folder = work_folder(spark, "replay")
     feeds = {f"{folder}/feed-{number}": recording for number, recording in enumerate(recordings)}
     size = sum(_write_parts(recording, f"{feed}/parts", batches) for feed, recording in feeds.items())
-    # A stream's state keeps the number of partitions that it starts with, so that must suit the data.
+    # Unless the session has chosen a number of partitions, it follows the size of a batch.
     partitions = max(spark.sparkContext.defaultParallelism, size // batches // ROWS_PER_PARTITION)
     for part in range(batches):
         for feed in feeds:

@@ -9,9 +9,9 @@ from suntally.streaming import arrivals, balances, sessions, snapshot, status
 
 LIVE_TABLES: dict[str, Callable[[Store], DataFrame]] = {
     "status": lambda store: status.status_table(store).read(),
-    "daily": lambda store: balances.daily_table(store).read(),
+    "daily": balances.current_daily,
     "snapshot": snapshot.current_snapshot,
-    "consumption": lambda store: balances.consumption_table(store).read(),
+    "consumption": balances.current_consumption,
     "sessions": lambda store: sessions.sessions_table(store).read(),
     "silences": lambda store: sessions.silences_table(store).read(),
     "areas": lambda store: arrivals.areas_table(store).read(),

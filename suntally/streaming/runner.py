@@ -1,54 +1,62 @@
 """Reading files as a stream, and starting a job on it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from suntally.schemas import Layout
-from suntally.session import settings_applied
 from suntally.sources.revisions import RevisedTable
+from suntally.sources.tables import Split, Table
 
-STREAM_SETTINGS = {
-    # State lives on disk, and a batch uploads only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No result here waits for a watermark, so a batch without data would have nothing to write.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# By default Spark skips a file that was modified over a week before the newest, as one from a backlog may be.
+ANY_FILE_AGE = "36500d"
+
+# A few late rows do not get a whole date rewritten.
+SPARE_FILES = 16
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """Where a stream keeps its ``progress``, and how often it runs. Without ``every`` it catches up and stops."""
+    """Where a stream keeps its ``progress``, and how often it runs. Without ``every`` it catches up and stops.
+
+    A backlog is taken ``max_files`` at a time, and small files are merged after every ``compact_every`` batches.
+    """
 
     progress: str
     every: str | None = "1 minute"
+    max_files: int | None = 1000
+    compact_every: int = 360
+
+    def read(self, spark: SparkSession, source: str, layout: Layout) -> DataFrame:
+        return read_stream(spark, source, layout, self.max_files)
+
+    def start(
+        self, stream: DataFrame, write: Callable[[DataFrame, int], object], growing: Sequence[Table] = ()
+    ) -> StreamingQuery:
+        """Call ``write`` with each batch's rows and its id. It may add files to the ``growing`` tables."""
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            write(batch, batch_id)
+            if (batch_id + 1) % self.compact_every == 0:
+                for table in growing:
+                    table.compact(_newest_date(table), spare_files=SPARE_FILES)
 
-    def start(self, stream: DataFrame, write: Callable[[DataFrame, int], object]) -> StreamingQuery:
-        """Call ``write`` with each batch's new or changed rows and its id."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with settings_applied(stream.sparkSession, STREAM_SETTINGS):
-            return (
-                stream.writeStream.outputMode("update")
-                .foreachBatch(write)
-                .option("checkpointLocation", self.progress)
-                .trigger(**trigger)
-                .start()
-            )
-
-    def memory(self, spark: SparkSession, layout: Layout) -> RevisedTable:
+        return stream.writeStream.foreachBatch(run).trigger(**trigger).start(checkpointLocation=self.progress)
+
+    def memory(self, spark: SparkSession, layout: Layout, name: str = "memory", split: Split = "day") -> RevisedTable:
         """A table for what the stream carries from batch to batch. Write it last within a batch."""
-        return RevisedTable(spark, f"{self.progress}/memory", layout)
+        return RevisedTable(spark, f"{self.progress}/{name}", layout, split)
 
 
 def read_stream(spark: SparkSession, source: str, layout: Layout, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that appear under ``source``, oldest first, at most ``max_files`` to a batch.
-
-    Readings may be of any age, but files may not: Spark skips one modified over a week before the newest.
-    """
-    reader = spark.readStream.schema(layout.ddl).option("recursiveFileLookup", True)
+    """The Parquet files of any age that appear under ``source``, oldest first, at most ``max_files`` to a batch."""
+    reader = spark.readStream.schema(layout.ddl).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source)
+
+
+def _newest_date(table: Table) -> date:
+    return max(table.subfolder_days() if table.layout.dated_by else (), default=date.min)

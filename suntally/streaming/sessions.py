@@ -70,7 +70,7 @@ def stream_production_sessions(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         pieces = session_pieces(batch, SITE, "sample", max_gap, measures).drop("bucket")
-        resumed = latest.read(before=batch_id).join(pieces, SITE, "left_semi")
+        resumed = latest.read(before=batch_id, matching=pieces.select(SITE))
         with cached(_with_next_start(sessions(pieces.unionByName(resumed), SITE, max_gap, measures))) as found:
             published = ("started_at AS session_start", "ended_at AS session_end", "highest - lowest AS generation")
             table.upsert(found.selectExpr("*", *published), batch_id)

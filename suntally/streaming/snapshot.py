@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from suntally.energy.snapshot import SNAPSHOT, snapshot_figures
 from suntally.operators.ranges import with_day
 from suntally.schemas import INVERTER_VALUES, METER_COUNTERS, METER_VALUES, SITE_DAY
+from suntally.session import cached
 from suntally.sources.revisions import RevisedTable
 from suntally.sources.store import Store
 from suntally.streaming.runner import Schedule
@@ -36,8 +37,9 @@ def stream_energy_snapshot(meter: DataFrame, inverter: DataFrame, store: Store,
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        remembered = table.read(before=batch_id).join(batch.select("site_id").distinct(), "site_id", "left_semi")
-        table.upsert(_summarise(batch.unionByName(_as_readings(remembered))), batch_id)
+        with cached(_reduced(batch)) as reduced:
+            remembered = table.read(before=batch_id, matching=reduced.select("site_id").distinct())
+            table.upsert(_summarise(reduced.unionByName(with_day(_as_readings(remembered)))), batch_id)
 
     return schedule.start(readings, write)
 
@@ -53,24 +55,27 @@ def _as_readings(remembered: DataFrame) -> DataFrame:
     return today.unionByName(remembered.selectExpr("site_id", "inline(contenders)"), allowMissingColumns=True)
 
 
-def _summarise(readings: DataFrame) -> DataFrame:
-    """Each site's figures and memory. Readings are first reduced to one row per date and lifetime yield."""
+def _extremes(condition: str) -> list[Column]:
+    picks = {"metered": "max", "yield_today": "max", **{name: pick for name, (pick, _) in EXTREMES.items()}}
+    return [F.expr(f"{pick}({name}) FILTER (WHERE {condition}) AS {name}") for name, pick in picks.items()]
 
-    def extremes(condition: str) -> list[Column]:
-        picks = {"metered": "max", "yield_today": "max", **{name: pick for name, (pick, _) in EXTREMES.items()}}
-        return [F.expr(f"{pick}({name}) FILTER (WHERE {condition}) AS {name}") for name, pick in picks.items()]
 
+def _reduced(readings: DataFrame) -> DataFrame:
+    """One row per site, date and lifetime yield, which has the same effect as all its readings."""
+    return with_day(readings).groupBy(*SITE_DAY, "yield_total").agg(F.max("sample").alias("sample"), *_extremes("true"))
+
+
+def _summarise(reduced: DataFrame) -> DataFrame:
+    """Each site's figures and memory."""
     latest_first = Window.partitionBy("site_id").orderBy(F.desc("sample"))
-    contends = "yield_total = highest_since AND sample > as_of - INTERVAL 24 HOURS"
+    later_rows = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    contends = "coalesce(yield_total > highest_later, yield_total IS NOT NULL) AND sample > as_of - INTERVAL 24 HOURS"
     return (
-        with_day(readings)
-        .groupBy(*SITE_DAY, "yield_total")
-        .agg(F.max("sample").alias("sample"), *extremes("true"))
-        .withColumn("as_of", F.max("sample").over(latest_first))
-        .withColumn("highest_since", F.max("yield_total").over(latest_first))
+        reduced.withColumn("as_of", F.max("sample").over(latest_first))
+        .withColumn("highest_later", F.max("yield_total").over(later_rows))
         .groupBy("site_id", "as_of")
         .agg(
-            *extremes("day = to_date(as_of)"),
+            *_extremes("day = to_date(as_of)"),
             F.expr(f"max(yield_total) FILTER (WHERE {contends}) AS yield_total"),
             F.expr(f"collect_list(struct(sample, yield_total)) FILTER (WHERE {contends}) AS contenders"),
         )

@@ -1,67 +1,189 @@
-"""The five-minute status table, revised as meter rows arrive."""
+"""The five-minute status table, revised as either feed arrives.
 
-from datetime import date
+The table follows the store rather than the batch: after each ingest, the files of readings that it has not seen yet
+say what changed, whoever wrote them. What a slot needs from the rest of its date is remembered in a row per site and
+date, so a reading that comes in order has only the minutes around it read again.
+"""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from suntally.energy.slots import SITE_SLOT
-from suntally.energy.status import STATUS, status_history
-from suntally.jobs.ingest import ingest_arrivals
-from suntally.operators.ranges import days_around
-from suntally.schemas import SITE_DAY
+from suntally.energy.status import STATUS, align_readings, balance_slots
+from suntally.functions.clock import MINUTE, interval, moment
+from suntally.jobs import ingest
+from suntally.operators.ranges import Days, days_around, footprint
+from suntally.schemas import FEEDS, INVERTER_VALUES, METER_COUNTERS, METER_VALUES, SITE_DAY, Layout
+from suntally.session import cached, local_rows
 from suntally.sources.revisions import RevisedTable
 from suntally.sources.store import Store
+from suntally.streaming.ingest import stream_ingest
 from suntally.streaming.runner import Schedule
 
+# A slot uses no reading that lies farther from it.
+NEAR = 3 * MINUTE
 # A meter row sets the baseline of the next date, whose last minutes can serve the midnight slot after that.
 # So a row reaches slots this many dates ahead, and a slot draws on rows this many dates back.
 REACH_DAYS = 2
+# A batch looks for new files on the dates that it touches. The first after a start, and one in so many, looks on all.
+SWEEP_EVERY = 60
+
+SEEN_FILES = Layout({"file": "string"}, ("file",))
+DAY_SUMMARY = Layout(
+    {
+        "site_id": "bigint",
+        "day": "date",
+        "metered": "boolean",
+        **{name: METER_VALUES[name] for name in METER_COUNTERS},
+        **dict.fromkeys(("min_yield_total", "max_yield_total"), INVERTER_VALUES["yield_total"]),
+        "last_sample": "timestamp_ntz",
+    },
+    ("site_id", "day"),
+    "day",
+)
 
 
 def status_table(store: Store) -> RevisedTable:
     return store.live_table("status", STATUS)
 
 
-def stream_status(arrivals: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
-    """Add arriving meter rows to the store, and keep ``status_table`` equal to the status of its history.
+def stream_status(
+    arrivals: DataFrame | None,
+    store: Store,
+    schedule: Schedule,
+    frames: DataFrame | None = None,
+    lines: DataFrame | None = None,
+) -> StreamingQuery:
+    """Ingest the given feeds, and keep ``status_table`` equal to the status of the store's whole history.
 
-    The first batch builds the whole table. Later ones recompute only the sites and dates within reach of
-    their rows, however late, and write only the slots that appear, change or vanish.
+    The first batch builds the whole table. Later ones write only the slots that appear, change or vanish, however
+    late their readings come.
     """
-    table = status_table(store)
+    feeds = {ingest.ARRIVAL_FEED: arrivals, ingest.FRAME_FEED: frames, ingest.TELEGRAM_FEED: lines}
+    given = {feed: stream for feed, stream in feeds.items() if stream is not None}
+    batches_since_start = count()
+
+    def catch_up(touched: Days, batch_id: int) -> None:
+        sweep = next(batches_since_start) % SWEEP_EVERY == 0
+        _catch_up(store, schedule, None if sweep else touched, batch_id)
+
+    return stream_ingest(given, store, schedule, then=catch_up)
+
+
+def stream_raw_to_status(frames: DataFrame, lines: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
+    """``stream_status`` for captured inverter replies and serial captures."""
+    return stream_status(None, store, schedule, frames, lines)
+
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        touched = ingest_arrivals(batch, store)
-        if batch_id == 0:
-            table.upsert(status_history(store.meter.read(), store.inverter.read()), batch_id)
-        elif touched:
-            stored = table.read(days_around(touched, 0, REACH_DAYS), before=batch_id)
-            table.upsert(_revisions(batch, touched, store, stored), batch_id)
+def _catch_up(store: Store, schedule: Schedule, searched: Days | None, batch_id: int) -> None:
+    """Revise the table for the unseen files on the ``searched`` dates, or on all."""
+    seen = schedule.memory(store.spark, SEEN_FILES, "files")
+    summaries = schedule.memory(store.spark, DAY_SUMMARY, "days", store.split)
+    listed = {feed: store.readings(feed).files(searched) for feed in FEEDS}
+    known = {file for (file,) in seen.read(before=batch_id, matching=_file_rows(store, listed)).collect()}
+    unseen = {feed: files - known for feed, files in listed.items()}
+    if not any(unseen.values()):
+        return
 
-    return schedule.start(arrivals, write)
+    with cached(_arrived(*(store.readings(feed).read_files(files) for feed, files in unseen.items()))) as arrived:
+        around = days_around(summaries.days_of(arrived), REACH_DAYS, REACH_DAYS)
+        remembered = summaries.read(around, before=batch_id, matching=arrived.select("site_id"))
+        with cached(_merged(arrived, remembered)) as days:
+            table = status_table(store)
+            table.upsert(_revisions(days, store, table, batch_id), batch_id)
+            summaries.upsert(days.where("stale_from IS NOT NULL"), batch_id)
+    seen.upsert(_file_rows(store, unseen), batch_id)
 
 
-def _revisions(arrivals: DataFrame, touched: list[date], store: Store, stored: DataFrame) -> DataFrame:
-    """The slots within reach of ``arrivals`` whose status differs from the ``stored`` one."""
+def _file_rows(store: Store, files: dict[str, set[str]]) -> DataFrame:
+    return local_rows(store.spark, [(file,) for of_feed in files.values() for file in of_feed], SEEN_FILES.ddl)
 
-    def site_days(days_back: int) -> DataFrame:
-        around = f"sequence(date_sub(sample, {days_back}), date_add(sample, {REACH_DAYS}))"
-        return arrivals.selectExpr("site_id", f"explode({around}) AS day").distinct()
+
+def _extremes() -> list[Column]:
+    names = DAY_SUMMARY.names[len(SITE_DAY) :]
+    return [(F.min if name == "min_yield_total" else F.max)(name).alias(name) for name in names]
+
+
+def _arrived(meter: DataFrame, inverter: DataFrame) -> DataFrame:
+    """New readings summarised per site and date, with the ``earliest`` and ``latest`` of them."""
+    solar = ("yield_total AS min_yield_total", "yield_total AS max_yield_total", "sample AS last_sample")
+    return (
+        meter.selectExpr(*SITE_DAY, "sample", "true AS metered", *METER_COUNTERS)
+        .unionByName(inverter.selectExpr(*SITE_DAY, "sample", *solar), allowMissingColumns=True)
+        .groupBy(*SITE_DAY)
+        .agg(*_extremes(), F.min("sample").alias("earliest"), F.max("sample").alias("latest"))
+    )
+
+
+def _merged(arrived: DataFrame, remembered: DataFrame) -> DataFrame:
+    """The summaries brought up to date. Those with new readings have the times between which slots may be stale."""
+
+    def before(pick: str, name: str) -> str:
+        return f"{pick}({name}) FILTER (WHERE earliest IS NULL)"
+
+    def midnight(days_on: int) -> str:
+        return f"to_timestamp_ntz(date_add(day, {days_on}))"
+
+    rises = (f"max({name}) IS DISTINCT FROM {before('max', name)}" for name in ("metered", *METER_COUNTERS))
+    same_opening = f"min(min_yield_total) <=> {before('min', 'min_yield_total')}"
+    next_metered = F.lead(F.expr("IF(metered, day, NULL)")).over(Window.partitionBy("site_id").orderBy("day"))
+    # A lower opening yield shifts the whole date. Any inverter row changes the slots after the last one so far,
+    # which show the day's total. A new baseline matters only if the next date has meter rows already.
+    start = f"least(earliest, IF(solar_arrived, coalesce(IF(same_opening, last_before, NULL), {midnight(0)}), NULL))"
+    end = f"CASE WHEN new_baseline AND next_metered THEN {midnight(2)} WHEN solar_arrived THEN {midnight(1)} END"
+    return (
+        arrived.unionByName(remembered, allowMissingColumns=True)
+        .groupBy(*SITE_DAY)
+        .agg(
+            *_extremes(),
+            F.min("earliest").alias("earliest"),
+            F.max("latest").alias("latest"),
+            F.expr(f"{' OR '.join(rises)} AS new_baseline"),
+            F.expr(f"{same_opening} AS same_opening"),
+            F.expr(f"{before('max', 'last_sample')} AS last_before"),
+            F.expr("bool_or(earliest IS NOT NULL AND last_sample IS NOT NULL) AS solar_arrived"),
+        )
+        .withColumn("next_metered", next_metered == F.date_add("day", 1))
+        .select(
+            *DAY_SUMMARY.names,
+            (F.expr(start) - interval(NEAR)).alias("stale_from"),
+            (F.coalesce(F.expr(end), "latest") + interval(NEAR)).alias("stale_to"),
+        )
+    )
+
+
+def _revisions(days: DataFrame, store: Store, table: RevisedTable, batch_id: int) -> DataFrame:
+    """The stale slots whose status differs from the stored one, which may be that of a failed attempt."""
+    first = F.greatest(F.col("stale_from") - interval(NEAR), moment(datetime.min))
+    last = F.least(F.col("stale_to") + interval(NEAR), moment(datetime.max))
+    stale = (
+        days.where("stale_from IS NOT NULL")
+        .withColumn("day", F.explode(F.sequence(F.to_date(first), F.to_date(last))))
+        .groupBy(*SITE_DAY)
+        .agg(F.min("stale_from").alias("stale_from"), F.max("stale_to").alias("stale_to"))
+    )
+    day_start, day_end = F.to_timestamp_ntz("day"), F.expr("to_timestamp_ntz(day + 1) - INTERVAL 1 MICROSECOND")
+    ends = F.explode(F.array(F.greatest(first, day_start), F.least(last, day_end)))
+    needed = footprint(stale.select(ends.alias("time")), "time")
 
     def figures(status: DataFrame, name: str) -> DataFrame:
-        in_reach = status.withColumn("day", F.to_date("slot")).join(site_days(0), SITE_DAY, "left_semi")
-        return in_reach.select(*SITE_SLOT, F.struct(*STATUS.names[len(SITE_SLOT) :]).alias(name))
+        dated = status.withColumn("day", F.to_date("slot")).join(stale, SITE_DAY)
+        values = F.struct(*STATUS.names[len(SITE_SLOT) :])
+        return dated.where("slot BETWEEN stale_from AND stale_to").select(*SITE_SLOT, values.alias(name))
 
-    days = days_around(touched, REACH_DAYS, REACH_DAYS)
     meter, inverter = (
-        readings.read(days).join(site_days(REACH_DAYS), SITE_DAY, "left_semi")
-        for readings in (store.meter, store.inverter)
+        store.readings(feed).read(needed).join(stale, SITE_DAY).where(F.col("sample").between(first, last))
+        for feed in FEEDS
     )
+    baselines = days.where("metered").withColumn("day", F.date_add("day", 1))
+    generation = days.withColumn("generation", F.expr("max_yield_total - min_yield_total"))
     return (
-        figures(status_history(meter, inverter), "new")
-        .join(figures(stored, "old"), SITE_SLOT, "full")
+        figures(balance_slots(align_readings(meter, inverter, one_per_slot=True), baselines, generation), "new")
+        .join(figures(table.read(needed, before=batch_id + 1), "old"), SITE_SLOT, "full")
         .where("new IS DISTINCT FROM old")
         .selectExpr(*SITE_SLOT, "new.*", "new IS NULL AS withdrawn")
     )

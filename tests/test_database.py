@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from suntally.cli import main
+from suntally.jobs import databases
 from suntally.schemas import INVERTER
-from suntally.sources.database import Database, IncompleteCopy, copy_database, read_database
+from suntally.sources.database import Database, read_database
 from suntally.sources.tables import Table
 from tests.builders import rows_of, table
 
@@ -28,6 +29,8 @@ def database(spark, readings):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
     connection.createStatement().execute(f"CREATE TABLE readings ({INVERTER.ddl.replace('_ntz', '')})")
+    own_columns = ", ".join(INVERTER.names[1:])
+    connection.createStatement().execute(f"CREATE VIEW home AS SELECT {own_columns} FROM readings WHERE site_id = 5")
     connection.close()
     readings.withColumn("sample", F.col("sample").cast("string")).write.jdbc(url, "readings", "append")
     return Database(url, "app.readings")
@@ -58,8 +61,32 @@ def test_the_command_takes_its_connection_from_a_file(spark, database, readings,
     assert "5%x" not in repr(Database.from_config(str(config)))
 
 
-def test_a_copy_of_the_wrong_size_fails(spark, database, tmp_path):
+def test_a_copy_of_the_wrong_size_fails(spark, database, tmp_path, monkeypatch):
+    monkeypatch.setattr(databases, "read_database", lambda *given: read_database(*given).where("site_id <> 6"))
+    with pytest.raises(databases.IncompleteCopy, match="read 92 rows"):
+        databases.copy_database(database, Table(spark, str(tmp_path), INVERTER, "month"))
+
+
+def test_a_copy_that_is_not_stored_in_full_fails(spark, database, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "insert_absent", lambda table, rows, days: table.append(rows.where("site_id <> 6")))
+    with pytest.raises(databases.IncompleteCopy, match="lacks 1 of"):
+        databases.copy_database(database, Table(spark, str(tmp_path), INVERTER, "month"))
+
+
+def test_two_households_without_a_site_column_share_their_dates_in_one_table(spark, database, tmp_path):
     target = Table(spark, str(tmp_path), INVERTER, "month")
-    target.append(table(spark, INVERTER, "sample", ("1999-01-01",)))
-    with pytest.raises(IncompleteCopy, match="holds 94 rows"):
-        copy_database(database, target)
+    for site_id in (8, 9):
+        home = replace(database, table="app.home", site_id=site_id, rows_per_query=10)
+        databases.copy_database(home, target)
+    assert rows_of(target.read().groupBy("site_id").count()) == [(8, 84), (9, 84)]
+    assert read_database(spark, home, INVERTER).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_merging_households_from_a_file_again_adds_nothing(spark, database, tmp_path):
+    config = tmp_path / "households.ini"
+    shared = f"[DEFAULT]\nurl = {database.url}\ninverter_table = app.home\n"
+    config.write_text(f"{shared}[one]\nsite_id = 8\n[other]\nsite_id = 9\n")
+    for run, added in enumerate((168, 0)):
+        main(f"merge-households --config {config} --store {tmp_path}/store --output {tmp_path}/{run}".split())
+        report = spark.read.parquet(f"{tmp_path}/{run}")
+        assert report.selectExpr("sum(row_count)", "sum(added_count)").first() == (168, added)

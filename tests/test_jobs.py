@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from suntally.energy.days import meter_days
+from suntally.energy.days import daily_output, meter_days
 from suntally.energy.status import interval_status
 from suntally.energy.uploads import DAILY_OUTBOX
 from suntally.functions.clock import DAY
@@ -13,7 +13,10 @@ from suntally.jobs import daily, ingest, publish
 from suntally.jobs.history import InvalidReadings, load_store, store_manifest, thin_meter_history, thinned
 from suntally.operators.ranges import TimeRange
 from suntally.schemas import ARRIVALS, DUMPS, FRAMES, INVERTER, LINES, METER
+from suntally.session import settings_applied
 from suntally.sources.exports import export_csv, read_csv_export
+from suntally.sources.serial_logs import read_serial_logs
+from suntally.sources.store import Store
 from suntally.sources.tables import Table
 from tests.builders import dataframe, frame, rows_of, table, telegram, write_parquet
 from tests.failures import executor_lost_before_every_write, stopped_at_write
@@ -47,7 +50,7 @@ def lines(spark):
     return table(spark, LINES, "capture_id line_no line", *((7, at, line) for at, line in enumerate(text)))
 
 
-@pytest.mark.parametrize("stop", [2, 3, 4, 5])
+@pytest.mark.parametrize("stop", [2, 3, 4, 5, 6])
 def test_the_nightly_run_ends_the_same_after_a_stop_at_any_write(filled, frames, lines, stop):
     with stopped_at_write(stop):
         daily.nightly_run(frames, lines, filled)
@@ -96,6 +99,55 @@ def test_late_rows_revise_their_own_day_and_the_next_once(spark, filled):
     assert rows_of(filled.quarantine("arrivals", ARRIVALS).read(), "arrival_id verdict") == [(3, "no_time")]
 
 
+@pytest.mark.parametrize("split", ["day", "month"])
+def test_the_nightly_run_picks_up_readings_that_came_by_any_other_way(spark, tmp_path, feeds, frames, lines, split):
+    store, nothing = Store(spark, str(tmp_path), split), (frames.limit(0), lines.limit(0))
+    store.meter.append(feeds[0])
+    daily.nightly_run(*nothing, store)
+    dumps = table(spark, DUMPS, "line_id line", (1, "2021-06-07 06:00:00" + ",1" * 19), (2, LATE + ",21" * 19))
+    ingest.ingest_dumps(dumps, store)
+    daily.nightly_run(*nothing, store)
+    assert rows_of(daily.daily_table(store).read()) == rows_of(daily_output(store.meter.read(), store.inverter.read()))
+    assert rows_of(daily.changes_table(store, 2).read(), "generated_wh change") == [(20000, "update")]
+
+
+@pytest.mark.parametrize("stop", [3, 4])
+def test_the_days_to_publish_again_survive_a_stop_and_an_absurd_date(spark, filled, stop):
+    daily.rebuild_daily(filled)
+    rows = ((1, "2021-06-06 23:59:30", 100.5, LATE), (2, "9999-12-31 23:59:59", 0, LATE), (3, "0001-01-01", 0, LATE))
+    arrivals = table(spark, ARRIVALS, "arrival_id sample kwh_in_1 arrived_at", *rows)
+    with stopped_at_write(stop, after_writing=True):
+        daily.apply_late_arrivals(arrivals, filled)
+    changes = daily.apply_late_arrivals(arrivals, filled)
+    assert rows_of(changes, "day old_consumed_wh consumed_wh") == [("2021-06-07", 14000, 13500)]
+
+
+def test_the_added_readings_are_read_back_without_the_earlier_files(filled, frames):
+    added = ingest.added_readings(ingest.FRAME_FEED, frames, filled)
+    assert rows_of(added, "sample yield_total") == [(LATE, 3031)] and len(added.inputFiles()) == 1
+
+
+def test_a_serial_log_gives_the_same_lines_however_it_is_divided(spark, store, tmp_path):
+    """Its last telegram is cut off, and must not be finished by the next log."""
+    sent = [line for minute in range(40) for line in telegram(f"21060712{minute:02d}00S", "odd\rline")]
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "7.log").write_bytes("".join(f"{line}\r\n" for line in sent[:-1]).encode())
+    (tmp_path / "logs" / "7-next.log").write_text(sent[-1])
+    for part_bytes in (257, 1 << 20):
+        with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": part_bytes}):
+            lines = read_serial_logs(spark, str(tmp_path / "logs"))
+        expected = [(7, 0, sent[-1]), *((7, number, f"{line}\r") for number, line in enumerate(sent[:-1]))]
+        assert rows_of(lines, "site_id line_no line") == expected
+        ingest.ingest_telegrams(lines, store)
+    assert (store.meter.read().count(), ingest.TELEGRAM_FEED.quarantine(store).read().count()) == (39, 4)
+
+
+def test_a_log_without_a_site_in_its_path_is_refused(spark, tmp_path):
+    (tmp_path / "meter.log").write_text("/ISK5")
+    with pytest.raises(Exception, match="no site id in"):
+        read_serial_logs(spark, str(tmp_path)).collect()
+
+
 def test_loading_twice_leaves_the_same_store(store, tmp_path):
     sources = {
         "meter": write_parquet(tmp_path / "meter.parquet", METER, METER_ROWS),

@@ -1,5 +1,9 @@
 """Streaming jobs between batches: late rows, open results, and batches repeated after a crash."""
 
+import os
+import random
+import time
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -7,10 +11,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from suntally.energy.status import status_history
 from suntally.plans.sql import statement
 from suntally.schemas import ARRIVALS, FEEDS, FRAMES, INVERTER, LINES, METER, SITES, Layout
 from suntally.sources.fleet import Fleet
-from suntally.streaming import arrivals, balances, ingest, sessions, snapshot, status
+from suntally.sources.tables import Table
+from suntally.streaming import arrivals, balances, ingest, runner, sessions, snapshot, status
 from suntally.streaming.replay import Recording, replay
 from suntally.streaming.runner import Schedule, read_stream
 from tests.builders import frame, named, rows_of, table, telegram, write_parquet
@@ -18,8 +24,8 @@ from tests.comparison import assert_same_table, run_sql
 from tests.failures import stopped_at_write
 
 
-def at(time: str) -> str:
-    return f"2021-06-07 {time}"
+def at(clock: str) -> str:
+    return f"2021-06-07 {clock}"
 
 
 class Rig:
@@ -30,9 +36,10 @@ class Rig:
         self.inboxes = {folder / f"inbox-{number}": layout for number, layout in enumerate(layouts)}
         self.schedule = Schedule(str(folder / "progress"), every=None)
 
-    def deliver(self, *batches: list[dict], crash_after_write: int | None = None) -> None:
+    def deliver(self, *batches: list[dict], crash_after_write: int | None = None, days_old: int = 0) -> None:
         for (inbox, layout), rows in zip(self.inboxes.items(), batches, strict=True):
-            write_parquet(inbox / f"{next(self.numbers)}.parquet", layout, rows)
+            modified = time.time() - days_old * 86_400
+            os.utime(write_parquet(inbox / f"{next(self.numbers)}.parquet", layout, rows), (modified, modified))
         if crash_after_write:
             with stopped_at_write(crash_after_write, after_writing=True):
                 self._run()
@@ -52,7 +59,7 @@ def rig(spark, tmp_path):
 def test_frames_are_stored_once_despite_a_crash_a_replay_and_months_of_delay(rig, store):
     job, columns = rig(partial(ingest.stream_inverter_ingest, store=store), FRAMES), "frame_id received_at payload"
     job.deliver(named(columns, (1, at("12:00:00"), frame({61: 1})), (2, at("12:01:00"), None)), crash_after_write=2)
-    job.deliver(named(columns, (3, at("12:00:00"), frame({61: 2})), (4, "2020-12-01", frame({61: 3}))))
+    job.deliver(named(columns, (3, at("12:00:00"), frame({61: 2})), (4, "2020-12-01", frame({61: 3}))), days_old=200)
     assert rows_of(store.inverter.read(), "power_ac") == [(1,), (3,)]
     assert rows_of(store.quarantine("frames", FRAMES).read(), "frame_id verdict") == [(2, "length")]
 
@@ -86,7 +93,7 @@ def test_daily_totals_and_snapshots_do_not_depend_on_arrival_order(spark, awkwar
     shuffled = [Recording(fleet.readings(feed), layout, F.hash("sample")) for feed, layout in FEEDS.items()]
     replay(partial(balances.stream_daily_output, store=store), *shuffled, batches=2)
     replay(partial(snapshot.stream_energy_snapshot, store=store), *shuffled, batches=4)
-    assert_same_table(balances.daily_table(store).read(), run_sql(statement("stream_daily_output"), awkward_dir))
+    assert_same_table(balances.current_daily(store), run_sql(statement("stream_daily_output"), awkward_dir))
     assert_same_table(snapshot.current_snapshot(store), run_sql(statement("stream_energy_snapshot"), awkward_dir))
 
 
@@ -98,17 +105,79 @@ def test_a_high_lifetime_yield_expires_after_exactly_a_day(rig, store):
     assert rows_of(snapshot.current_snapshot(store), "daily_generation total_generation") == [(0, 7)]
 
 
-def test_one_feed_may_run_months_ahead_and_state_is_dropped_once_both_have_passed(rig, store):
+def test_a_feed_months_behind_and_a_site_hours_behind_still_get_their_pairs(rig, store):
     job = rig(partial(balances.stream_live_consumption, store=store), METER, INVERTER)
-    job.deliver(named("sample power_in", (at("12:00:10"), 0.2), (at("12:00:20"), 9), ("2021-09-01", 0)), [])
-    job.deliver([{"sample": "2021-10-01"}], [])
-    job.deliver([], named("sample power_ac", (at("12:00:59"), 50), ("2021-11-01", 0)), crash_after_write=1)
-    # After a restart, Spark moves the watermark only when it has heard from both feeds again.
-    job.deliver([{"sample": "2021-10-01 00:01:00"}], [{"sample": "2021-11-02"}])
-    job.deliver([], [{"sample": "2021-11-03"}])
-    pairs = balances.consumption_table(store).read()
-    assert rows_of(pairs, "minute_start consumed_w") == [(at("12:00:00"), 250)]
-    assert job.query.lastProgress["stateOperators"][0]["numRowsRemoved"] == 2
+    job.deliver(named("sample power_in", (at("12:00:20"), 9), ("2021-09-01", 0)), [{"sample": "2021-10-01"}])
+    job.deliver(named("sample power_in", (at("12:00:10"), 0.2)), named("sample power_ac", (at("12:00:59"), 50)))
+    behind = {"site_id": 2, "sample": at("10:00:00")}
+    job.deliver([{**behind, "power_in": 1}], [behind], crash_after_write=1)
+    pairs = balances.current_consumption(store)
+    assert rows_of(pairs, "site_id minute_start consumed_w") == [(1, at("12:00:00"), 250), (2, at("10:00:00"), 1000)]
+
+
+def test_daily_totals_need_no_state_store_and_survive_the_last_date_of_the_calendar(rig, store):
+    job = rig(partial(balances.stream_daily_output, store=store), METER, INVERTER)
+    columns = "sample kwh_out_1 kwh_out_2"
+    job.deliver(named(columns, (at("23:00:00"), 5, 0), ("9999-12-31 23:59:59", 0, 0)), [])
+    job.deliver(named(columns, ("2021-06-06", 3, 0)), [], crash_after_write=1)
+    assert rows_of(balances.current_daily(store), "day exported_wh") == [("2021-06-07", 2000)]
+    assert job.query.lastProgress["stateOperators"] == []
+
+
+def test_the_live_status_equals_the_backfill_after_every_batch_of_either_feed(rig, store):
+    draw, midnight = random.Random(0), datetime(2021, 6, 7)
+    times = [midnight + timedelta(day, 60 * minute) for day in range(3) for minute in (-5, -2, 0, 2, 600, 605, 1200)]
+    meter = [
+        {"arrived_at": midnight, "sample": sample, **{name: draw.randrange(99) for name in METER.names[2:8]}}
+        for sample in times
+    ]
+    solar = [
+        {"received_at": sample + timedelta(0, 10), "payload": frame({61: number}, lifetime=draw.randrange(999))}
+        for number, sample in enumerate(draw.sample(times, 12))
+    ]
+    draw.shuffle(meter)
+    meter, solar = ([{**row, "arrival_id": n, "frame_id": n} for n, row in enumerate(rows)] for rows in (meter, solar))
+
+    job = rig(lambda parsed, frames, schedule: status.stream_status(parsed, store, schedule, frames), ARRIVALS, FRAMES)
+    batches = zip((meter[:14], [], meter[14:17], [], meter[17:]), (solar[:6], solar[6:8], [], solar[8:10], solar[10:]))
+    for number, batch in enumerate(batches):
+        job.deliver(*batch, crash_after_write=4 if number == 3 else None)
+        expected = rows_of(status_history(store.meter.read(), store.inverter.read()))
+        assert expected and rows_of(status.status_table(store).read()) == expected
+
+
+def test_an_inverter_row_from_another_writer_revises_the_status_and_an_absurd_date_stops_nothing(spark, rig, store):
+    job, columns = rig(partial(status.stream_status, store=store), ARRIVALS), "arrival_id arrived_at sample"
+    job.deliver(named(columns, (1, "2021-07-01", "2021-06-06 08:01:00"), (2, "2021-07-01", at("12:00:00"))))
+    store.inverter.append(table(spark, INVERTER, "sample power_ac", (at("12:00:10"), 900)))
+    job.deliver(named(columns, (3, "2021-07-01", "9999-12-31 23:59:59"), (4, "2021-07-01", "0001-01-01")))
+    assert rows_of(status.status_table(store).read(), "slot power_ac") == [(at("12:00:00"), 900)]
+
+
+def test_readings_in_order_have_only_the_minutes_around_them_read_again(rig, store, monkeypatch):
+    def deliver(*samples: str) -> None:
+        rows = [{"sample": sample, "received_at": sample, "payload": frame()} for sample in samples]
+        job.deliver(*2 * [[{**row, "arrival_id": 1, "frame_id": 1, "arrived_at": "2021-07-01"} for row in rows]])
+
+    job = rig(lambda parsed, frames, schedule: status.stream_status(parsed, store, schedule, frames), ARRIVALS, FRAMES)
+    deliver("2021-06-06 23:00:00", at("08:00:00"), at("11:59:00"))
+    read, asked = Table.read, []
+    monkeypatch.setattr(Table, "read", lambda table, days=None: asked.append((table.layout, days)) or read(table, days))
+    deliver(at("12:00:00"))
+    starts = [span.start for layout, days in asked if layout in FEEDS.values() for span in days.values()]
+    assert str(min(starts)) == at("11:53:00")
+    assert rows_of(status.status_table(store).read(), "slot") == [(at("08:00:00"),), (at("12:00:00"),)]
+
+
+def test_a_stream_merges_the_files_of_its_closed_dates(rig, store, monkeypatch):
+    monkeypatch.setattr(runner, "SPARE_FILES", 0)
+    job = rig(partial(ingest.stream_inverter_ingest, store=store), FRAMES)
+    job.schedule = Schedule(job.schedule.progress, every=None, compact_every=2)
+    for hour in (10, 11):
+        replies = ((1, f"2021-06-0{day} {hour}:00", frame()) for day in (6, 7))
+        job.deliver(named("frame_id received_at payload", *replies))
+    assert [files.number for _, files in sorted(store.inverter.inventory().items())] == [1, 2]
+    assert store.inverter.read().count() == 4
 
 
 def test_an_open_session_is_visible_and_grows_without_double_counting(rig, store):
@@ -166,10 +235,10 @@ def test_area_power_counts_first_deliveries_and_weighs_sites_equally(rig, store,
 def test_the_audit_compares_with_the_first_delivery_across_batches(rig, store, crash):
     job = rig(partial(arrivals.stream_arrival_audit, store=store), ARRIVALS)
     deliveries = [("12:00:00", value) for value in (1, 2, 2, 1)]
-    deliveries += [(time, 1) for time in ("11:59:59", "12:01:00", "12:02:00", None)]
+    deliveries += [(clock, 1) for clock in ("11:59:59", "12:01:00", "12:02:00", None)]
     rows = [
-        {"arrival_id": number, "arrived_at": at("13:00:00"), "sample": time and at(time), "kwh_in_1": value}
-        for number, (time, value) in enumerate(deliveries)
+        {"arrival_id": number, "arrived_at": at("13:00:00"), "sample": clock and at(clock), "kwh_in_1": value}
+        for number, (clock, value) in enumerate(deliveries)
     ]
     job.deliver(rows[:2])
     job.deliver(rows[2:], crash_after_write=crash)

@@ -1,9 +1,10 @@
 import shutil
-from datetime import date
+from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
 
+from suntally.cli import main
 from suntally.schemas import METER, SITES, Layout
 from suntally.session import settings_applied, shared_folder, work_folder
 from suntally.sources.fleet import Fleet, read_files
@@ -110,6 +111,48 @@ def test_an_undated_table_is_compacted_whole(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path)), "note") == [("1",), ("2",)]
 
 
+def test_a_second_attempt_at_a_revision_replaces_the_first(spark, tmp_path):
+    revised = RevisedTable(spark, str(tmp_path), NOTES)
+    for note in "cab":
+        revised.upsert(notes(spark, (1, JAN_1, note)), 0)
+        assert rows_of(revised.read(), "note") == [(note,)]
+
+
+def test_the_times_of_a_batch_reach_the_scan_and_lose_no_row_on_many_dates(spark, store):
+    times = [datetime(2021, 6, 1) + timedelta(day * day, 3600 * hour) for day in range(12) for hour in (8, 12)]
+    store.meter.append(table(spark, METER, "sample", *zip(times)))
+    one, many = (store.meter.days_of(table(spark, METER, "sample", *zip(some))) for some in (times[1:2], times[1::2]))
+    scan = store.meter.read(one)._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "GreaterThanOrEqual(sample,2021-06-01T12:00)" in scan.metadata().apply("PushedFilters")
+    assert set(times[1::2]) <= {row.sample for row in store.meter.read(many).collect()} < set(times)
+
+
+def test_compaction_merges_only_closed_fragmented_dates_and_resumes_after_a_stop(spark, store):
+    for minute, days in enumerate(((1, 2, 3), (2, 3), (2, 3))):
+        store.meter.append(table(spark, METER, "sample kwh_in_1", *((f"2021-06-0{d} 12:0{minute}", d) for d in days)))
+    rows, before = rows_of(store.meter.read()), store.meter.inventory()
+    command = ["compact", "--source", store.meter.location, "--today", "2021-06-03"]
+    with stopped_at_write(1):
+        main(command)
+    main(command)
+    after = store.meter.inventory()
+    assert {day.day: files.number for day, files in after.items() if files != before[day]} == {2: 1}
+    assert rows_of(store.meter.read()) == rows
+
+
+def test_compaction_keeps_a_large_date_in_several_files(spark, tmp_path):
+    stored = Table(spark, str(tmp_path), NOTES)
+    for part in range(4):
+        stored.append(notes(spark, *((site_id, JAN_1, "x") for site_id in range(part, 400, 4))))
+    stored.compact(date.max, file_bytes=stored.inventory()[date(2021, 1, 1)].size // 3 + 1)
+    assert len(stored.files()) in (2, 3) and stored.read().count() == 400
+
+
+def test_a_table_with_unknown_columns_is_not_compacted(stored):
+    with pytest.raises(ValueError, match="none of the expected"):
+        main(["compact", "--source", stored.location, "--today", "2021-06-03"])
+
+
 def test_a_mistyped_fleet_folder_is_an_error_and_not_an_empty_fleet(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Fleet(spark, str(tmp_path)).readings("meter")
