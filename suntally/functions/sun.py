@@ -1,6 +1,5 @@
 """Where the sun stands, to about a degree."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -9,15 +8,18 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Place:
-    """The middle of the fleet's region, and the zone of its wall clocks. Sites have no coordinates of their own."""
+    """Degrees north and east, as numbers or column names, and the zone of the wall clock there.
 
-    latitude: float = 52.0
-    longitude: float = 5.0
+    The default is the middle of the fleet's region.
+    """
+
+    latitude: float | str = 52.0
+    longitude: float | str = 5.0
     zone: str = "CET"
 
     def daily_sunlight(self, day: str) -> Column:
         """A date's sunlight on level ground without an atmosphere, in hours of overhead sun."""
-        latitude, declination = f"radians({self.latitude}D)", _declination(day)
+        latitude, declination = f"radians({self.latitude})", _declination(day)
         sunset = f"acos(greatest(-1, least(1, -tan({latitude}) * tan({declination}))))"
         return F.expr(
             f"24 / pi() * ({sunset} * sin({latitude}) * sin({declination})"
@@ -30,10 +32,10 @@ class Place:
         orbit = f"2 * pi() * (dayofyear({time}) - 81) / 364"
         equation_of_time = f"9.87D * sin(2 * {orbit}) - 7.53D * cos({orbit}) - 1.5D * sin({orbit})"
         minutes = f"60 * hour({utc}) + minute({utc}) + {equation_of_time}"
-        hour_angle = F.expr(f"radians(({minutes}) / 4 + {self.longitude}D - 180)")
+        hour_angle = F.expr(f"radians(({minutes}) / 4 + {self.longitude} - 180)")
         declination = F.expr(_declination(time))
         along_axis, toward_noon = F.sin(declination), F.cos(declination) * F.cos(hour_angle)
-        sine, cosine = math.sin(math.radians(self.latitude)), math.cos(math.radians(self.latitude))
+        sine, cosine = F.expr(f"sin(radians({self.latitude}))"), F.expr(f"cos(radians({self.latitude}))")
         return {
             "east": -F.cos(declination) * F.sin(hour_angle),
             "north": along_axis * cosine - toward_noon * sine,

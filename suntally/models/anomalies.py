@@ -2,6 +2,7 @@
 
 At a healthy site each quantity follows another closely: output follows input, temperature follows output,
 and so on. A line is fitted to each such relation per site, and a reading is scored by its distance from them.
+Lines are fitted with Huber weights and their scatter is a median, so a fault that recurs does not become the norm.
 """
 
 from typing import NamedTuple
@@ -43,6 +44,12 @@ RELATIONS = {
     "temperature": Relation("degrees", "output_w", "1"),
 }
 
+REFITS = 5
+# The standard deviation of a normal distribution, in median absolute deviations.
+SIGMA_PER_MAD = 1.4826
+
+REGIME = ["site_id", "producing"]
+
 
 def anomaly_scores(inverter: DataFrame, sites: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Each reading's ``score``: its largest departure from a relation, in that site's standard deviations.
@@ -50,22 +57,23 @@ def anomaly_scores(inverter: DataFrame, sites: DataFrame, threshold: float = 5.0
     ``relation`` names it, and ``is_anomaly`` is true above ``threshold``. Idle and producing readings are
     fitted apart. Relations that lack a value are skipped; a reading with none at all scores 0.
     """
-    regime = ["site_id", "producing"]
     values = inverter.selectExpr(
         "site_id",
         "sample",
         "zeroifnull(greatest(power_dc_1, power_dc_2, power_ac)) > 0 AS producing",
         *(f"double({sql}) AS {name}" for name, sql in QUANTITIES.items()),
     )
-    moments = values.groupBy(*regime).agg(*(F.expr(_moments(name)) for name in RELATIONS))
-    # Spark broadcasts the stored lines if they are small, and otherwise splits a busy site's part of the join.
-    lines = materialize(with_capacity(moments, sites).selectExpr(*regime, *map(_line, RELATIONS)))
+    lines = _fitted(values, sites, dict.fromkeys(RELATIONS, "1D"))
+    huber_weights = {name: f"1 / greatest({_residual(name)}, {name}_line.noise)" for name in RELATIONS}
+    for _ in range(REFITS):
+        lines = _fitted(values.join(lines, REGIME), sites, huber_weights)
+    medians = (F.expr(f"percentile_approx({_residual(name)}, 0.5, 200) AS {name}_mad") for name in RELATIONS)
+    norms = materialize(values.join(lines, REGIME).groupBy(*REGIME).agg(*medians).join(lines, REGIME))
     departures = ", ".join(
-        f"abs({quantity} - {name}_line.offset - {name}_line.slope * {follows}) / {name}_line.scatter"
-        for name, (quantity, follows, _) in RELATIONS.items()
+        f"{_residual(name)} / hypot({SIGMA_PER_MAD} * {name}_mad, {name}_line.noise)" for name in RELATIONS
     )
     return (
-        values.join(lines, regime)
+        values.join(norms, REGIME)
         .selectExpr("site_id", "sample", f"array({departures}) AS departures")
         .withColumn("score", F.zeroifnull(F.array_max("departures")))
         .selectExpr(
@@ -78,17 +86,28 @@ def anomaly_scores(inverter: DataFrame, sites: DataFrame, threshold: float = 5.0
     )
 
 
-def _moments(name: str) -> str:
+def _fitted(values: DataFrame, sites: DataFrame, weights: dict[str, str]) -> DataFrame:
+    """The lines, stored so that Spark broadcasts them if they are small, and else splits a busy site's join."""
+    moments = values.groupBy(*REGIME).agg(*(F.expr(_moments(name, weight)) for name, weight in weights.items()))
+    return materialize(with_capacity(moments, sites).selectExpr(*REGIME, *map(_line, RELATIONS)))
+
+
+def _residual(name: str) -> str:
+    y, x, _ = RELATIONS[name]
+    return f"abs({y} - {name}_line.offset - {name}_line.slope * {x})"
+
+
+def _moments(name: str, weight: str) -> str:
     y, x, _ = RELATIONS[name]
-    terms = {"x": x, "y": y, "xx": f"{x} * {x}", "xy": f"{x} * {y}", "yy": f"{y} * {y}"}
-    means = ", ".join(f"avg(nvl2({x} + {y}, {term}, NULL)) AS {moment}" for moment, term in terms.items())
+    counted = f"nvl2({x} + {y}, {weight}, NULL)"
+    terms = {"x": x, "y": y, "xx": f"{x} * {x}", "xy": f"{x} * {y}"}
+    means = ", ".join(f"sum({counted} * {term}) / sum({counted}) AS {moment}" for moment, term in terms.items())
     return f"struct({means}) AS {name}_mean"
 
 
 def _line(name: str) -> str:
-    """SQL for a relation's least-squares line and the scatter around it. A constant input gives a level line."""
-    x, y, xx, xy, yy = (f"{name}_mean.{moment}" for moment in ("x", "y", "xx", "xy", "yy"))
-    covariance = f"({xy} - {x} * {y})"
-    slope = f"IF({xx} - {x} * {x} > 1e-9 * {xx}, {covariance} / ({xx} - {x} * {x}), 0)"
-    scatter = f"sqrt(greatest({yy} - {y} * {y} - {slope} * {covariance}, 0) + pow({RELATIONS[name].noise}, 2))"
-    return f"struct({y} - {slope} * {x} AS offset, {slope} AS slope, {scatter} AS scatter) AS {name}_line"
+    """SQL for a relation's weighted least-squares line. A constant input gives a level line."""
+    x, y, xx, xy = (f"{name}_mean.{moment}" for moment in ("x", "y", "xx", "xy"))
+    slope = f"IF({xx} - {x} * {x} > 1e-9 * {xx}, ({xy} - {x} * {y}) / ({xx} - {x} * {x}), 0)"
+    noise = f"double({RELATIONS[name].noise})"
+    return f"struct({y} - {slope} * {x} AS offset, {slope} AS slope, {noise} AS noise) AS {name}_line"

@@ -27,7 +27,7 @@ def fault_risk(frames: DataFrame, cutoff: datetime, horizon: timedelta = timedel
     """For each frame of a running inverter from ``cutoff`` on, the ``risk`` of an error within ``horizon``.
 
     ``fails_soon`` says whether one came. The model knows only frames before ``cutoff``, and a score uses no
-    frame after the scored one. Without enough history to learn from, the risk is 0.
+    frame after the scored one. The less history there is, the closer the risk stays to its base rate.
     """
     series = checkpoint(frame_series(frames, "status", *(f"double({sql}) AS {name}" for name, sql in SIGNALS.items())))
     error_at = F.expr("IF(status = 'ERROR', sample, NULL)")
@@ -44,7 +44,7 @@ def fault_risk(frames: DataFrame, cutoff: datetime, horizon: timedelta = timedel
     )
     # The outcome of a frame just before the cutoff is not known by then.
     settled = running.where(F.col("sample") < moment(cutoff - horizon))
-    risk = fit_logistic(settled, list(features), "fails_soon", fallback=F.lit(0.0))
+    risk = fit_logistic(settled, list(features), "fails_soon")
     return running.where(F.col("sample") >= moment(cutoff)).select(
         "frame_id", "site_id", F.col("sample").alias("received_at"), "fails_soon", risk.alias("risk")
     )

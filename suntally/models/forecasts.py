@@ -45,7 +45,7 @@ def consumption_forecast(days: DataFrame, first: date, last: date) -> DataFrame:
         .withColumn("departure", F.expr("(kwh - level) / scale"))
     )
     past = F.col("day") < first.isoformat()
-    departure = fit_linear(examples.where(past), list(departures), "departure", fallback=F.lit(0.0))
+    departure = fit_linear(examples.where(past), list(departures), "departure", prior=F.lit(0.0))
     return examples.where(~past).select(
         *SITE_DAY,
         F.col("consumption").cast("decimal(18,3)").alias("actual_kwh"),
@@ -81,7 +81,7 @@ def generation_forecast(days: DataFrame, first: date, last: date, place: Place =
         .where("previous IS NOT NULL")
     )
     past = F.col("day") < first.isoformat()
-    forecast = fit_linear(examples.where(past), list(features), "generation", fallback=F.col("as_lately"))
+    forecast = fit_linear(examples.where(past), list(features), "generation", prior=F.col("as_lately"))
     return examples.where(~past).select(
         *SITE_DAY,
         F.col("generation").cast("decimal(18,1)").alias("actual_kwh"),

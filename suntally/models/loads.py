@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from suntally.energy.surroundings import AT_SITE, Surroundings
 from suntally.functions.clock import HOUR, floor_time
 from suntally.functions.periods import label_months, month_of
-from suntally.functions.sun import Place
 
 LOADS = ("standby", "heating", "vehicle", "cooking", "other")
 
@@ -16,14 +16,15 @@ CHARGING_W = 1300
 CHARGING_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
 COOKING_HOURS = (17, 18, 19)
 
-# Demand for heat: 1 in mid-January, falling to 0 for the warm third of the year. A site's history must span
-# a good part of that range before its heating can be told from its other loads.
-COLDNESS = "greatest(0, (cos(2 * pi() * (dayofyear(hour) - 15) / 365) + 0.5) / 1.5)"
+# Demand for heat: about 1 on a winter's day and 0 from 15 degrees up. Without a temperature it follows the season.
+# A site's history must span a good part of that range before its heating can be told from its other loads.
+SEASONAL_COLDNESS = "(cos(2 * pi() * (dayofyear(day) - 15) / 365) + 0.5) / 1.5"
+COLDNESS = f"greatest(0, coalesce((15 - mean_celsius) / 12, {SEASONAL_COLDNESS}))"
 MIN_COLDNESS_RANGE = 0.3
 
 
-def hourly_consumption(meter: DataFrame, inverter: DataFrame, place: Place = Place()) -> DataFrame:
-    """Mean consumption in ``watts`` per site and clock hour, and the level that it held ``steadily``.
+def hourly_consumption(meter: DataFrame, inverter: DataFrame, surroundings: Surroundings) -> DataFrame:
+    """Mean consumption in ``watts`` per site and clock hour, the level that it held ``steadily``, and ``coldness``.
 
     A silent inverter counts as idle in the dark. By daylight its output is unknown, so the hour is left out,
     unless the site shows no sign of having panels at all.
@@ -37,32 +38,61 @@ def hourly_consumption(meter: DataFrame, inverter: DataFrame, place: Place = Pla
     )
     solar = inverter.groupBy("site_id", hour).agg(F.avg("power_ac").alias("solar_w"))
     has_panels = F.expr("bool_or(solar_w IS NOT NULL OR lowest_grid_w < 0)").over(Window.partitionBy("site_id"))
-    return (
-        grid.join(solar, key, "left")
-        .withColumns({"has_panels": has_panels, "sun": place.sun_direction("hour + INTERVAL 30 MINUTES")["up"]})
+    hours = (
+        surroundings.located(grid.join(solar, key, "left"))
+        .withColumns({"has_panels": has_panels, "sun": AT_SITE.sun_direction("hour + INTERVAL 30 MINUTES")["up"]})
         .where("solar_w IS NOT NULL OR sun <= 0 OR NOT has_panels")
-        .selectExpr(
-            *key,
-            "greatest(grid_w + zeroifnull(solar_w), 0) AS watts",
-            "lowest_grid_w + zeroifnull(solar_w) AS steadily",
-        )
+    )
+    return surroundings.with_temperature(hours.withColumn("day", F.to_date("hour"))).selectExpr(
+        *key,
+        "greatest(grid_w + zeroifnull(solar_w), 0) AS watts",
+        "lowest_grid_w + zeroifnull(solar_w) AS steadily",
+        f"{COLDNESS} AS coldness",
     )
 
 
-def disaggregate(hours: DataFrame) -> DataFrame:
+def disaggregate(hours: DataFrame, days: DataFrame) -> DataFrame:
     """Per site, month and load: its mean power, its energy on a typical day, and its share of consumption.
 
-    ``standby`` is what is nearly always on, ``heating`` what grows with the cold season, ``vehicle`` a high
-    steady draw at night, ``cooking`` the excess at dinner time, and ``other`` the rest. They add up to the
-    consumption. Each observed hour of the day weighs the same, however often it was polled.
+    ``standby`` is what is nearly always on, ``heating`` what grows with the cold, ``vehicle`` a high steady draw at
+    night, ``cooking`` the excess at dinner time, and ``other`` the rest. The observed ``hours`` give the shares, and
+    ``hours_covered`` says how much of the day they show. The loads add up to the consumption that the counters
+    measured on the month's usable ``days``; only without any ``metered_days`` do the hours give the total too.
     """
+    metered = days.groupBy("site_id", month_of("day")).agg(
+        F.count("*").alias("metered_days"), F.expr("avg(double(consumption)) AS metered_kwh")
+    )
+    return (
+        _observed_loads(hours)
+        .join(metered, ["site_id", "month"], "full")
+        .fillna(0, ["observed_hours", "hours_covered", "metered_days", "watts", *LOADS])
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(LOADS)), F.array(*LOADS))).alias("load", "load_w"))
+        .withColumn("share", F.expr("coalesce(try_divide(load_w, watts), double(load = 'other'))"))
+        .withColumn("kwh_per_day", F.expr("share * coalesce(metered_kwh, watts * 24 / 1000)"))
+        .selectExpr(
+            "site_id",
+            "month",
+            "load",
+            "observed_hours",
+            "hours_covered",
+            "metered_days",
+            "kwh_per_day * 1000 / 24 AS mean_w",
+            "kwh_per_day",
+            "share",
+        )
+        .transform(label_months)
+    )
+
+
+def _observed_loads(hours: DataFrame) -> DataFrame:
+    """Each load's mean power per site and month. Every hour of the day weighs the same, however often it was seen."""
     site, site_month = Window.partitionBy("site_id"), Window.partitionBy("site_id", "month")
     charging = f"hour(hour) IN {CHARGING_HOURS} AND steadily - night_floor >= {CHARGING_W}"
     seasons_seen = F.max("coldness").over(site) - F.min("coldness").over(site) >= MIN_COLDNESS_RANGE
     heating_slope = F.expr("regr_slope(IF(charging, NULL, watts), coldness)").over(site)
     ordinary = F.expr(f"avg(IF(charging OR hour(hour) IN {COOKING_HOURS}, NULL, rest))").over(site_month)
     split = (
-        hours.select("*", month_of("hour"), F.expr(f"{COLDNESS} AS coldness"))
+        hours.select("*", month_of("hour"))
         .withColumn("standby", F.least("watts", F.percentile("watts", STANDBY_QUANTILE).over(site)))
         .withColumn("night_floor", F.percentile("watts", STANDBY_QUANTILE).over(site_month))
         .withColumn("charging", F.expr(charging))
@@ -78,16 +108,5 @@ def disaggregate(hours: DataFrame) -> DataFrame:
         split.groupBy("site_id", "month", F.hour("hour"))
         .agg(F.count("*").alias("observed_hours"), *means)
         .groupBy("site_id", "month")
-        .agg(F.sum("observed_hours").alias("observed_hours"), *means)
-        .unpivot(["site_id", "month", "observed_hours", "watts"], list(LOADS), "load", "mean_w")
-        .selectExpr(
-            "site_id",
-            "month",
-            "load",
-            "observed_hours",
-            "mean_w",
-            "mean_w * 24 / 1000 AS kwh_per_day",
-            "try_divide(mean_w, watts) AS share",
-        )
-        .transform(label_months)
+        .agg(F.sum("observed_hours").alias("observed_hours"), F.count("*").alias("hours_covered"), *means)
     )

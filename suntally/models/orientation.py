@@ -5,11 +5,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.analytics.yields import specific_yields
-from suntally.functions.sun import Place
+from suntally.energy.days import MAX_DAILY_KWH
+from suntally.energy.surroundings import AT_SITE, Surroundings
 from suntally.operators.ranges import with_day
 from suntally.schemas import SITE_DAY
-from suntally.session import ship_with_tasks
+from suntally.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -21,46 +21,66 @@ LOWEST_SUN = 0.17
 
 # Readings are pooled in patches of sky about six degrees wide: at most some 300 per string.
 PATCHES_PER_UNIT = 10
-MIN_PATCHES = 8
+
+# Azimuth, tilt and size: fewer patches than this leave a plane undetermined.
+UNKNOWNS = 3
 
 # Light scattered by a clear sky, as a share of the direct beam.
 DIFFUSE_SHARE = 0.15
 
+STRING = ["site_id", "tracker"]
+
 
-def panel_orientation(inverter: DataFrame, sites: DataFrame, place: Place = Place()) -> DataFrame:
-    """Per site and tracker, the plane whose clear-sky light best explains its power.
+def panel_orientation(inverter: DataFrame, surroundings: Surroundings) -> DataFrame:
+    """For every string that has produced, the plane whose clear-sky light best explains its power.
 
-    ``azimuth_deg`` runs clockwise from north and ``tilt_deg`` up from level. ``r_squared`` says how far to
-    trust them. A string seen under too few positions of the sun has no row.
+    ``azimuth_deg`` runs clockwise from north and ``tilt_deg`` up from level. ``r_squared`` and the number of
+    ``sun_positions`` say how far to trust them. Where no plane is determined they are null, with a ``reason``.
     """
-    clearest_first = Window.partitionBy("site_id").orderBy(
-        F.try_divide("specific_yield", place.daily_sunlight("day")).desc()
+    days = materialize(
+        with_day(inverter)
+        .groupBy(*SITE_DAY)
+        .agg(
+            F.expr("max(yield_total) - min(yield_total) AS generation"),
+            *(F.max(name).alias(name) for name in ("power_dc_1", "power_dc_2")),
+        )
     )
+    believable = F.expr(f"IF(generation <= {MAX_DAILY_KWH}, generation, NULL)")
+    clearness = F.try_divide(believable, AT_SITE.daily_sunlight("day"))
     clear_days = (
-        specific_yields(inverter, sites)
-        .withColumn("standing", F.percent_rank().over(clearest_first))
+        surroundings.located(days)
+        .withColumn("standing", F.percent_rank().over(Window.partitionBy("site_id").orderBy(clearness.desc())))
         .where(F.col("standing") <= CLEAR_SHARE)
     )
+    per_string = "stack(2, 1, power_dc_1, 2, power_dc_2) AS (tracker, watts)"
     patches = (
         with_day(inverter)
-        .join(clear_days, SITE_DAY, "left_semi")
-        .withColumns(place.sun_direction("sample"))
-        .selectExpr("*", "stack(2, 1, power_dc_1, 2, power_dc_2) AS (tracker, watts)")
+        .join(clear_days.select(*SITE_DAY, "latitude", "longitude"), SITE_DAY)
+        .withColumns(AT_SITE.sun_direction("sample"))
+        .selectExpr("*", per_string)
         .where(f"watts > 0 AND up > {LOWEST_SUN}")
-        .groupBy("site_id", "tracker", *(F.floor(F.col(axis) * PATCHES_PER_UNIT) for axis in ("east", "north")))
+        .groupBy(*STRING, *(F.floor(F.col(axis) * PATCHES_PER_UNIT) for axis in ("east", "north")))
         .agg(F.count("*").alias("count"), F.array(*map(F.avg, ("east", "north", "up", "watts"))).alias("patch"))
+        .groupBy(*STRING)
+        .agg(F.sum("count").alias("reading_count"), F.sort_array(F.collect_list("patch")).alias("patches"))
     )
 
     @F.pandas_udf("azimuth_deg int, tilt_deg int, r_squared double")
     def best_plane(strings: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_best_plane(np.stack(string)) for string in strings])
+        return pd.DataFrame([(None,) * 3 if string is None else _best_plane(np.stack(string)) for string in strings])
 
+    seen = F.col("sun_positions")
+    reason = F.when(seen == 0, "no_clear_sun").when(seen < UNKNOWNS, "too_few_sun_positions")
     return (
-        patches.groupBy("site_id", "tracker")
-        .agg(F.sum("count").alias("reading_count"), F.sort_array(F.collect_list("patch")).alias("patches"))
-        .where(F.size("patches") >= MIN_PATCHES)
-        .withColumn("plane", best_plane("patches"))
-        .select("site_id", "tracker", "reading_count", "plane.*")
+        days.selectExpr("site_id", per_string)
+        .where("watts > 0")
+        .select(STRING)
+        .distinct()
+        .join(patches, STRING, "left")
+        .withColumn("sun_positions", F.array_size("patches"))
+        .fillna(0, ["reading_count", "sun_positions"])
+        .withColumn("plane", best_plane(F.when(seen >= UNKNOWNS, F.col("patches"))))
+        .select(*STRING, "reading_count", "sun_positions", "plane.*", reason.alias("reason"))
     )
 
 

@@ -1,26 +1,23 @@
 """The shape of each home's daily grid import, and segments of homes with similar shapes."""
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.analytics.demand import grid_watts
 from suntally.schemas import Layout
-from suntally.session import checkpoint, ship_with_tasks
-
-ship_with_tasks(__name__)
+from suntally.session import materialize
 
 HOURS = 24
 
 SEGMENTS = Layout({"segment": "int", "site_count": "bigint", "profile": "array<double>"}, ("segment",))
 
-# The starting centres are the best of several k-means runs on a sample of this size.
-SEED_SAMPLE = 2048
-SEED_ATTEMPTS = 24
-SEED_TASKS = 8
+# So many k-means runs share the cluster at a time.
+CONCURRENT_RUNS = 6
 
 
 class Segmentation(NamedTuple):
@@ -51,92 +48,34 @@ def load_profiles(meter: DataFrame) -> DataFrame:
     )
 
 
-def segment_profiles(
-    profiles: DataFrame, count: int = 4, settled_share: float = 0.99, max_passes: int = 50
-) -> Segmentation:
-    """Group profiles by k-means into ``count`` segments, or as many as there are distinct profiles.
+def segment_profiles(profiles: DataFrame, count: int = 4, attempts: int = 24) -> Segmentation:
+    """Group profiles into ``count`` segments, or as many as there are distinct profiles.
 
-    ``members`` gives each site's segment and its distance from that segment's mean; ``segments`` gives each
-    mean and size. Passes over all sites go on until ``settled_share`` of them are nearest their own mean.
+    The grouping is the tightest of several k-means runs, each over all profiles. ``members`` gives each site's
+    segment and its distance from that segment's mean; ``segments`` gives each mean and size.
     """
-    profiles = checkpoint(profiles)
-    means = _starting_centres(profiles, count)
-    members = profiles.withColumn("segment", _nearest(means))
-    for _ in range(max_passes):
-        reassigned = profiles.withColumn("segment", _nearest(means))
-        found = sorted(_summarise(reassigned).collect())
-        if len(found) < len(means):
-            break
-        members, means = reassigned, [segment.profile for segment in found]
-        settled = members.where(F.col("segment") == _nearest(means)).count()
-        if settled >= settled_share * sum(segment.site_count for segment in found):
-            break
-    distance = F.sqrt(F.get(_squared_distances(means), "segment")).alias("distance")
-    return Segmentation(members.select("site_id", "peak_hour", "segment", distance), _summarise(members))
-
-
-def _summarise(members: DataFrame) -> DataFrame:
-    mean = ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS))
-    return members.groupBy("segment").agg(F.count("*").alias("site_count"), F.expr(f"array({mean}) AS profile"))
-
-
-def _squared_distances(centres: list[list[float]]) -> Column:
-    return F.expr(
-        f"transform(from_json('{centres}', 'array<array<double>>'), centre -> aggregate("
-        "zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, value) -> total + value))"
-    )
-
-
-def _nearest(centres: list[list[float]]) -> Column:
-    ranked = F.transform(_squared_distances(centres), lambda distance, at: F.struct(distance, at.alias("at")))
-    return F.array_min(ranked)["at"]
-
-
-def _starting_centres(profiles: DataFrame, count: int) -> list[list[float]]:
-    """The best of several parallel runs on a priority sample of the distinct profiles (Duffield and others, 2007)."""
-
-    def attempt(sample: pd.DataFrame) -> pd.DataFrame:
-        sample = sample.sort_values("priority")
-        least_weight = sample["priority"].iloc[0] if len(sample) == SEED_SAMPLE else 0
-        weights = sample["count"].clip(lower=least_weight).to_numpy(float)
-        random = np.random.default_rng(sample["seed"].iloc[0])
-        return pd.DataFrame([_k_means(np.stack(sample["profile"]), weights, min(count, len(sample)), random)])
-
-    uniform = "(abs(double(xxhash64(profile))) + 1) / pow(2, 63)"
-    best = (
-        profiles.groupBy("profile")
-        .count()
-        .withColumn("priority", F.expr(f"count / ({uniform})"))
-        .orderBy(F.desc("priority"))
-        .limit(SEED_SAMPLE)
-        .withColumn("seed", F.expr(f"explode(sequence(1, {SEED_ATTEMPTS}))"))
-        .repartition(SEED_TASKS, "seed")
-        .groupBy("seed")
-        .applyInPandas(attempt, "cost double, centres array<array<double>>")
-        .orderBy("cost", "centres")
-        .first()
-    )
-    return best.centres if best else []
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, list[list[float]]]:
-    """The cost and centres of one k-means++ run (Arthur and Vassilvitskii, 2007) that leaves no centre alone."""
-
-    def distances(centres: list[np.ndarray]) -> np.ndarray:
-        return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
-
-    centres, chances = [], weights
-    for _ in range(count):
-        centres.append(points[random.choice(len(points), p=chances / chances.sum())])
-        chances = weights * distances(centres).min(axis=0)
-
-    best = (np.inf, centres)
-    while True:
-        apart = distances(centres)
-        cost, nearest = weights @ apart.min(axis=0), apart.argmin(axis=0)
-        if cost >= 0.9999 * best[0] or len(set(nearest)) < count:
-            return best[0], np.array(best[1]).tolist()
-        best = (cost, centres)
-        centres = [np.average(points, axis=0, weights=weights * (nearest == at)) for at in range(count)]
+    profiles = materialize(profiles).withColumn("features", array_to_vector("profile"))
+    shapes = materialize(profiles.groupBy("profile").count()).withColumn("features", array_to_vector("profile"))
+    if shapes.isEmpty():
+        members = profiles.withColumn("segment", F.lit(0))
+    else:
+        members = _best_model(shapes, count, attempts).transform(profiles)
+
+    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
+    segments = materialize(members.groupBy("segment").agg(F.count("*").alias("site_count"), mean.alias("profile")))
+    squares = F.zip_with("profile", "mean", lambda own, shared: (own - shared) * (own - shared))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    measured = members.join(segments.selectExpr("segment", "profile AS mean"), "segment")
+    return Segmentation(measured.select("site_id", "peak_hour", "segment", distance.alias("distance")), segments)
+
+
+def _best_model(shapes: DataFrame, count: int, attempts: int) -> KMeansModel:
+    """Among the runs that fill the most segments, the one with the least squared distances."""
+
+    def attempt(seed: int) -> tuple[int, float, int, KMeansModel]:
+        learner = KMeans(k=count, seed=seed, maxIter=100, tol=1e-5, weightCol="count", predictionCol="segment")
+        model = learner.fit(shapes)
+        return -sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost, seed, model
+
+    with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
+        return min(pool.map(attempt, range(attempts)))[-1]

@@ -1,45 +1,52 @@
-"""Linear models fitted with MLlib and applied as plain column expressions."""
+"""Linear models fitted on the cluster and applied as plain column expressions.
+
+A model is fitted on any number of rows, none included. The fewer there are, the more it is shrunk toward a prior.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from suntally.functions.numbers import total
+from suntally.session import local_rows
 
 # Enough shrinkage to keep a fit defined when features are constant or move together.
 RIDGE = 1e-3
-MIN_ROWS_PER_FEATURE = 10
+# The prior weighs as much as this many rows.
+PRIOR_ROWS = 2
+
 
+def fit_linear(training: DataFrame, features: Sequence[str], label: str, prior: Column) -> Column:
+    """``prior`` plus the ridge regression, without an intercept, of what it leaves of ``label``."""
+    terms = [F.col(name).cast("double") for name in features]
+    products = [F.zeroifnull(F.sum(row * column)) for row in terms for column in (*terms, F.col(label) - prior)]
+    count, sums = training.select(F.count("*"), F.array(*products)).first()
+    *gram, moments = np.reshape(sums, (len(features), -1)).T
+    penalty = np.diag(np.diag(gram)) * _shrinkage(count)
+    return prior + _weighted(features, np.linalg.lstsq(gram + penalty, moments)[0])
 
-def fit_linear(training: DataFrame, features: Sequence[str], label: str, fallback: Column) -> Column:
-    """The least-squares prediction of ``label``, without an intercept; ``fallback`` if rows are too few."""
-    examples = _examples(training, features, label)
-    if examples is None:
-        return fallback
-    model = LinearRegression(solver="normal", regParam=RIDGE, fitIntercept=False).fit(examples)
-    return _margin(model, features)
 
+def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Column:
+    """The probability that the boolean ``label`` is true.
 
-def fit_logistic(training: DataFrame, features: Sequence[str], label: str, fallback: Column) -> Column:
-    """The probability that the boolean ``label`` is true; ``fallback`` if rows are too few or all alike."""
-    examples = _examples(training, features, label)
-    if examples is None:
-        return fallback
-    model = LogisticRegression(regParam=RIDGE, maxIter=20, tol=1e-4).fit(examples)
-    return 1 / (1 + F.exp(-_margin(model, features)))
+    An average row is added with each outcome, so rows that are all alike give their smoothed base rate.
+    """
+    count, means = training.select(F.count("*"), F.array(*(F.zeroifnull(F.avg(name)) for name in features))).first()
+    columns = "values array<double>, label double"
+    both_outcomes = local_rows(training.sparkSession, [(means, 0.0), (means, 1.0)], columns)
+    examples = both_outcomes.union(training.select(F.array(*features), F.col(label).cast("double")))
+    learner = LogisticRegression(regParam=_shrinkage(count), maxIter=20, tol=1e-4)
+    model = learner.fit(examples.withColumn("features", array_to_vector("values")))
+    return 1 / (1 + F.exp(-_weighted(features, model.coefficients) - model.intercept))
 
 
-def _examples(training: DataFrame, features: Sequence[str], label: str) -> DataFrame | None:
-    vector = array_to_vector(F.array(*features).cast("array<double>"))
-    examples = training.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
-    needed = MIN_ROWS_PER_FEATURE * len(features)
-    (enough,) = examples.selectExpr(f"count(*) >= {needed} AND min(label) < max(label)").first()
-    return examples if enough else None
+def _shrinkage(count: int) -> float:
+    return RIDGE + PRIOR_ROWS / max(count, 1)
 
 
-def _margin(model, features: Sequence[str]) -> Column:
-    return total(F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)) + model.intercept
+def _weighted(features: Sequence[str], weights: Sequence[float]) -> Column:
+    return total(F.col(name) * float(weight) for name, weight in zip(features, weights))

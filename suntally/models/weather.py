@@ -9,7 +9,7 @@ from suntally.energy.sites import UNKNOWN_AREA
 from suntally.functions.numbers import clamp
 from suntally.functions.sun import Place
 from suntally.schemas import SITE_DAY
-from suntally.session import checkpoint
+from suntally.session import checkpoint, materialize
 
 # How many sites' worth of trust a coarser guess at the weather gets beside the sites that reported.
 PRIOR_SITES = 0.1
@@ -23,7 +23,7 @@ def site_weather_factors(days: DataFrame, passes: int = 10) -> DataFrame:
     days = checkpoint(days.where("grid_area IS NOT NULL").select("site_id", *AREA_DAY, "specific_yield"))
     factors = _site_factors(days, days.withColumn("site_factor", F.lit(1.0)))
     for _ in range(passes - 1):
-        factors = _site_factors(days, days.join(factors.select("site_id", "site_factor"), "site_id"))
+        factors = _site_factors(days, days.join(materialize(factors.select("site_id", "site_factor")), "site_id"))
     return factors
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from suntally.analytics.yields import specific_yields
 from suntally.energy.days import usable_days
+from suntally.energy.surroundings import Surroundings
 from suntally.functions.clock import DAY
 from suntally.models import (
     anomalies,
@@ -71,13 +72,14 @@ def inverter_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_orientation_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction and tilt of each string of panels, from its power on clear days."""
     fleet = Fleet(spark, data_dir)
-    return orientation.panel_orientation(fleet.inverter, fleet.sites)
+    return orientation.panel_orientation(fleet.inverter, _surroundings(fleet))
 
 
 def appliance_disaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's monthly consumption split into standby, heating, vehicle charging, cooking and the rest."""
     fleet = Fleet(spark, data_dir)
-    return loads.disaggregate(loads.hourly_consumption(fleet.meter, fleet.inverter))
+    hours = loads.hourly_consumption(fleet.meter, fleet.inverter, _surroundings(fleet))
+    return loads.disaggregate(hours, usable_days(fleet.meter, fleet.inverter))
 
 
 def similar_load_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +92,7 @@ def load_profile_segments(spark: SparkSession, data_dir: str, segments: str | No
     segmentation = profiles.segment_profiles(profiles.load_profiles(Fleet(spark, data_dir).meter))
     Table(spark, segments or work_folder(spark, "segments"), profiles.SEGMENTS).overwrite(segmentation.segments)
     return segmentation.members
+
+
+def _surroundings(fleet: Fleet) -> Surroundings:
+    return Surroundings(fleet.sites, fleet.locations, fleet.temperatures)

@@ -1,5 +1,6 @@
 """Models beat their naive rivals on held-out data, see nothing they should not, and recover planted facts."""
 
+import os
 from datetime import date, datetime, timedelta
 from itertools import product
 
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 
 from suntally.analytics.yields import specific_yields
 from suntally.energy.days import usable_days
+from suntally.energy.surroundings import Surroundings
 from suntally.functions.sun import Place
 from suntally.models import anomalies, faults, forecasts, loads, neighbours, orientation, profiles, weather
 from suntally.models.conversion import robust_conversion_line
+from suntally.models.regression import fit_linear, fit_logistic
 from suntally.plans import models as plans
 from suntally.plans.sql import statement
-from suntally.schemas import FRAMES, INVERTER, METER, SITES
+from suntally.schemas import FRAMES, INVERTER, LOCATIONS, METER, SITES, TEMPERATURES
 from suntally.sources.tables import Table
-from tests.builders import dataframe, frame, rows_of, table
+from tests.builders import dataframe, frame, named, rows_of, table
 from tests.comparison import assert_same_table, run_sql
 
 AUTUMN = (date(2022, 8, 1), date(2022, 10, 31))
@@ -29,6 +32,11 @@ def local(result: DataFrame, *index: str) -> pd.DataFrame:
     return result.toArrow().to_pandas().astype(decimals).set_index(list(index)).sort_index()
 
 
+def surroundings(spark, sites=(), locations=(), temperatures=()) -> Surroundings:
+    tables = ((SITES, sites), (LOCATIONS, locations), (TEMPERATURES, temperatures))
+    return Surroundings(*(dataframe(spark, layout, rows) for layout, rows in tables))
+
+
 def profile_table(spark, points: np.ndarray) -> DataFrame:
     rows = [(site_id, 0, point) for site_id, point in enumerate(points.tolist())]
     return spark.createDataFrame(rows, "site_id bigint, peak_hour int, profile array<double>")
@@ -107,10 +115,27 @@ def test_fault_risk_ranks_failures_first_without_seeing_later_frames(fleet):
     pd.testing.assert_series_equal(earlier["risk"], scored["risk"][earlier.index], atol=1e-6)
 
 
-def test_fault_risk_is_zero_without_history(spark):
+def test_fault_risk_is_fitted_on_a_few_dozen_frames(spark):
+    scored = plans.inverter_fault_risk(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    risks = scored.toArrow()["risk"].to_numpy()
+    assert 0 < risks.min() < risks.max() < 1
+
+
+def test_few_rows_move_a_fit_part_of_the_way_from_its_prior(spark):
+    def fitted(count: int) -> tuple[float, float]:
+        rows = spark.range(count).selectExpr("1D AS x", "3D AS y", "false AS failed")
+        predictions = fit_linear(rows, ["x"], "y", prior=F.col("x")), fit_logistic(rows, ["x"], "failed")
+        return tuple(spark.sql("SELECT 1D AS x").select(*predictions).first())
+
+    assert [fitted(count) for count in (0, 2, 998)] == [
+        pytest.approx(expected, abs=0.01) for expected in ((1, 1 / 2), (2, 1 / 4), (3, 1 / 1000))
+    ]
+
+
+def test_fault_risk_is_even_without_history(spark):
     running, failed = (1, "2022-10-01 23:55:00", frame()), (2, "2022-10-02 00:05:00", frame({63: 2}))
     frames = table(spark, FRAMES, "frame_id received_at payload", running, failed)
-    assert rows_of(faults.fault_risk(frames, datetime(2022, 10, 1)), "frame_id fails_soon risk") == [(1, True, 0)]
+    assert rows_of(faults.fault_risk(frames, datetime(2022, 10, 1)), "frame_id fails_soon risk") == [(1, True, 0.5)]
 
 
 def test_a_line_fitted_across_tasks_equals_one_fitted_within_a_task(fleet):
@@ -139,6 +164,38 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     ]
 
 
+@pytest.mark.parametrize("every", [20, 5])
+def test_a_fault_in_many_readings_does_not_hide_itself(spark, every):
+    random, rows = np.random.default_rng(0), []
+    for minute in range(1000):
+        watts = int(random.integers(100, 5000))
+        powers = (3000, 0) if minute % every == 0 else (watts, round(0.97 * watts + random.normal(0, 5)))
+        rows.append((datetime(2021, 6, 7) + timedelta(minutes=minute), 0, *powers))
+    inverter = table(spark, INVERTER, "sample power_dc_2 power_dc_1 power_ac", *rows)
+    flagged = anomalies.anomaly_scores(inverter, dataframe(spark, SITES, [])).where("is_anomaly")
+    assert rows_of(flagged, "sample") == [(str(row[0]),) for row in rows[::every]]
+
+
+def test_a_site_without_a_real_location_or_temperature_borrows_its_areas(spark):
+    reports = ((1, 10.0), (1, 10.0), (2, 12.0), (3, -999.9))
+    known = surroundings(
+        spark,
+        named("site_id grid_area", (1, "north"), (2, "north"), (3, "north")),
+        named("site_id latitude longitude", (1, 53.0, 6.0), (2, 0.0, 0.0), (3, 5312.0, 6.0)),
+        named("station_id day grid_area mean_celsius", *((n, "2021-06-07", "north", c) for n, c in reports)),
+    )
+    rows = spark.range(1, 5).selectExpr("id AS site_id", "DATE'2021-06-07' AS day")
+    found = rows_of(known.with_temperature(known.located(rows)), "site_id latitude longitude mean_celsius")
+    assert found == [(1, 53, 6, 11), (2, 53, 6, 11), (3, 53, 6, 11), (4, 52, 5, None)]
+
+
+def test_every_producing_string_has_a_plane_or_a_reason(spark, sample_dir):
+    found = plans.panel_orientation_estimate(spark, sample_dir).collect()
+    strings = (f"SELECT DISTINCT site_id, {n} FROM inverter_readings WHERE power_dc_{n} > 0" for n in (1, 2))
+    assert len(found) == len(run_sql(" UNION ALL ".join(strings), sample_dir))
+    assert all((row.reason is None) != (row.azimuth_deg is None) for row in found)
+
+
 def test_planted_orientations_are_recovered(spark):
     def watts(azimuth: int, tilt: int):
         facing = f"east * sin(radians({azimuth})) + north * cos(radians({azimuth}))"
@@ -152,7 +209,7 @@ def test_planted_orientations_are_recovered(spark):
         .where("up > 0")
         .withColumns({"power_dc_1": watts(110, 35), "power_dc_2": watts(240, 50)})
     )
-    found = orientation.panel_orientation(inverter, table(spark, SITES, "capacity_kwp", (6,)))
+    found = orientation.panel_orientation(inverter, surroundings(spark))
     assert rows_of(found, "tracker azimuth_deg tilt_deg") == [
         (1, pytest.approx(110, abs=15), pytest.approx(35, abs=10)),
         (2, pytest.approx(240, abs=15), pytest.approx(50, abs=10)),
@@ -172,8 +229,9 @@ def test_planted_loads_are_told_apart_and_add_up(spark):
         for hour, kw in zip(hours, extra)
     )
     meter = table(spark, METER, "site_id sample power_in power_out", *rows)
-    consumption = loads.hourly_consumption(meter, dataframe(spark, INVERTER, []))
-    split = local(loads.disaggregate(consumption), "site_id", "period", "load")
+    feeds = meter, dataframe(spark, INVERTER, [])
+    consumption = loads.hourly_consumption(*feeds, surroundings(spark))
+    split = local(loads.disaggregate(consumption, usable_days(*feeds)), "site_id", "period", "load")
     assert split.groupby(["site_id", "period"])["share"].sum().to_numpy() == pytest.approx(1)
     for site_id, (load, extra) in enumerate(extra_kw.items()):
         february = split.loc[site_id, "2021-02"]["mean_w"]
@@ -181,6 +239,14 @@ def test_planted_loads_are_told_apart_and_add_up(spark):
         assert february[load] == pytest.approx(1000 * np.mean(np.array(extra)[hours.month == 2]), rel=0.1)
 
 
+def test_loads_add_up_to_the_metered_consumption_wherever_that_is_known(fleet):
+    days = usable_days(fleet.meter, fleet.inverter).withColumn("period", F.expr("left(string(day), 7)"))
+    metered = local(days, "site_id", "period").groupby(level=[0, 1])["consumption"].mean()
+    split = local(plans.appliance_disaggregation(fleet.spark, fleet.folder), "site_id", "period")
+    assert np.allclose(split.groupby(level=[0, 1])["kwh_per_day"].sum()[metered.index], metered)
+    assert split["hours_covered"].between(0, 24).all() and (split["kwh_per_day"] > -1e-9).all()
+
+
 def test_neighbours_are_nearly_all_the_true_ones_even_among_many_copies(spark):
     random = np.random.default_rng(0)
     points = random.dirichlet(np.full(24, 3.0), 3000)
@@ -214,10 +280,10 @@ def test_segments_are_as_tight_as_the_best_possible_grouping(spark):
     assert (members["distance"] ** 2).sum() <= 1.05 * least
 
 
-def test_segments_of_a_fleet_larger_than_the_seed_sample_find_the_planted_groups(spark):
+def test_segments_are_learned_from_all_profiles_so_that_a_group_of_one_is_found(spark):
     random = np.random.default_rng(0)
-    planted = random.choice(4, 3 * profiles.SEED_SAMPLE, p=[0.7, 0.2, 0.09, 0.01])
-    points = np.eye(24)[planted] + random.normal(0, 0.02, (len(planted), 24))
+    planted = np.append(random.choice(3, 6000, p=[0.7, 0.29, 0.01]), 3)
+    points = np.eye(24)[planted] + random.normal(0, 0.002, (len(planted), 24))
     members = local(profiles.segment_profiles(profile_table(spark, points)).members, "site_id")
     assert len(set(zip(planted, members["segment"]))) == members["segment"].nunique() == 4
 
