@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from suntally.analytics import activity, balances, counters, curves, demand, grid, inverters, quality, yields
+from suntally.analytics import activity, balances, batteries, counters, curves, demand, grid, inverters, quality, yields
 from suntally.energy.days import daily_balance, usable_days
+from suntally.energy.slots import quarter_hour_energy
 from suntally.plans import REPORTING_START
 from suntally.session import work_folder
 from suntally.sources.fleet import Fleet
@@ -42,6 +43,11 @@ def measure_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.measure_reconciliation(fleet.meter, fleet.inverter)
 
 
+def home_battery_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid import and export that a battery of 5, 10 or 15 kWh would have saved each site, month by month."""
+    return batteries.battery_savings(quarter_hour_energy(Fleet(spark, data_dir).meter))
+
+
 def reset_safe_monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly energy per counter that survives meter swaps and glitches."""
     fleet = Fleet(spark, data_dir)
