@@ -2,8 +2,10 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from suntally.plans import sql
 from suntally.plans.catalogue import PLANS
@@ -15,15 +17,29 @@ EXACT_PLANS = [name for name in PLANS if files(sql).joinpath(f"{name}.sql").is_f
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition")
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    result = PLANS[name](spark, data_dir)
-    physical_plan = result._jdf.queryExecution().executedPlan().toString()
+def scalable(rows: DataFrame) -> DataFrame:
+    physical_plan = rows._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in UNSCALABLE if step in physical_plan]
-    assert_same_table(result, run_sql(sql.statement(name), data_dir))
+    return rows
+
+
+def check(spark, name: str, data_dir: str) -> None:
+    assert_same_table(scalable(PLANS[name](spark, data_dir)), run_sql(sql.statement(name), data_dir))
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, sample_dir, awkward_dir):
+def guarded_writes():
+    """Holds whatever a plan writes or checkpoints on its way, in a stream's batches too, to the same standard."""
+    write, checkpoint = DataFrame.write.fget, DataFrame.checkpoint
+    with (
+        patch.object(DataFrame, "write", property(lambda rows: write(scalable(rows)))),
+        patch.object(DataFrame, "checkpoint", lambda rows: checkpoint(scalable(rows))),
+    ):
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir, guarded_writes):
     """The selected checks, run several at a time: on small data a plan mostly waits for Spark's scheduler."""
     folders = {"sample": sample_dir, "awkward": awkward_dir}
     selected = (item.callspec.params for item in request.session.items if "checks" in item.fixturenames)
@@ -36,3 +52,8 @@ def checks(request, spark, sample_dir, awkward_dir):
 @pytest.mark.parametrize("name", EXACT_PLANS)
 def test_plan_matches_its_statement(checks, name, data):
     checks[name, data].result()
+
+
+def test_the_guard_sees_what_is_written(spark, guarded_writes, tmp_path):
+    with pytest.raises(AssertionError):
+        spark.range(2).crossJoin(spark.range(2).toDF("other")).write.parquet(str(tmp_path / "pairs"))
