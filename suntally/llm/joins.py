@@ -1,4 +1,4 @@
-"""Joins that stay cheap when one side is small, and stay balanced when one key is hot."""
+"""Joins that spare the corpus a shuffle when their other side proves to be small."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,16 +29,6 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return _filter_by_id(documents, ids, "left_anti")
 
 
-def summaries(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """One row of ``aggregates`` per ``key``, to be joined back in place of a window, which cannot split a hot key.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle. The key is therefore returned as an
-    aggregate of itself, which makes Spark shuffle these rows for the join instead of reusing their partitioning.
-    """
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(F.col(key).alias("_group")).agg(F.min(key).alias(key), *named).drop("_group")
-
-
 def _filter_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     listed = broadcast_if_small(ids.select("doc_id").distinct())
     return documents.join(listed, documents["doc_id"] == listed["doc_id"], how)

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from suntally.llm.arrays import STRIDE, bounds_of, combine, group_sums, list_array, mix, owners, places
 from suntally.llm.components import connected_components, with_root
 from suntally.llm.darts import dart_signatures
-from suntally.llm.joins import summaries, with_ids, without_ids
+from suntally.llm.joins import with_ids, without_ids
 from suntally.llm.text import Texts, per_text
+from suntally.operators.groups import summaries
 from suntally.session import materialize
 
 BAND_ROWS = 5

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from suntally.llm.arrays import list_array, owners, places
 from suntally.llm.hilbert import fit_curves
-from suntally.llm.joins import summaries
-from suntally.session import materialize
+from suntally.operators.groups import summaries
+from suntally.session import local_rows, materialize
 
 # The curves are centred and scaled on this many vectors. Every vector is indexed.
 FIT_SAMPLE = 2048
@@ -49,7 +49,7 @@ def nearest_neighbours(
         F.count_if(~F.col("asks")), F.max(F.size("vector")), F.sqrt(F.max(F.when(~F.col("asks"), squared_length)))
     ).first()
     if not size:
-        return _merged(vectors.sparkSession.createDataFrame([], _FOUND), k)
+        return _merged(local_rows(vectors.sparkSession, [], _FOUND), k)
 
     positions = materialize(_positions(_keys(points, curves, dimensions, radius), size))
     truth = _exact_neighbours(_sample(asked, audited), indexed, dimensions, k)

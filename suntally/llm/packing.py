@@ -14,15 +14,13 @@ from suntally.llm.arrays import bounds_of, group_sums, list_array, owners, place
 from suntally.llm.patterns import Layout, plan_layouts
 from suntally.llm.pretokens import PreTokenizer, read_tokenizer
 from suntally.llm.text import whole_text
-from suntally.session import materialize
+from suntally.session import local_rows, materialize
 
 _DOCUMENTS_AT_ONCE = 256
 # The pieces of one length are numbered in shards of about this size, so a common length is spread over many tasks.
 _SHARD_PIECES = 256
 _MOST_SHARDS = 4096
-_SLOT = pa.schema(
-    [(name, pa.int64()) for name in ("length", "first_rank", "end_rank", "run", "first_sequence", "first_offset")]
-)
+_SLOT = "length long, first_rank long, end_rank long, run long, first_sequence long, first_offset long"
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -55,7 +53,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
             raise ValueError(f"{count} pieces do not have a length from 1 to {capacity}")
         histogram[length] = count
 
-    slots = spark.createDataFrame(_slots(plan_layouts(histogram)))
+    slots = local_rows(spark, _slots(plan_layouts(histogram)), _SLOT)
     rank, turn = F.col("rank"), F.col("rank") - F.col("first_rank")
     placed = _ranked(stored, histogram).join(F.broadcast(slots), "length")
     return placed.where((rank >= F.col("first_rank")) & (rank < F.col("end_rank"))).select(
@@ -108,7 +106,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
 def _ranked(stored: DataFrame, histogram: np.ndarray) -> DataFrame:
     """``stored`` with a ``rank`` that numbers the pieces of each length from 0, the same way on every attempt."""
     shard_counts = np.minimum(histogram // _SHARD_PIECES + 1, _MOST_SHARDS)
-    lengths = stored.sparkSession.createDataFrame(pa.table({"length": range(len(histogram)), "shards": shard_counts}))
+    lengths = local_rows(stored.sparkSession, list(enumerate(shard_counts)), "length long, shards long")
     shard = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.col("shards"))
     sharded = stored.join(F.broadcast(lengths), "length").select("length", "row", shard.alias("shard"))
 
@@ -118,7 +116,7 @@ def _ranked(stored: DataFrame, histogram: np.ndarray) -> DataFrame:
     return sharded.join(starts, ["length", "shard"]).withColumn("rank", F.col("earlier") + within - 1)
 
 
-def _slots(layouts: list[Layout]) -> pa.Table:
+def _slots(layouts: list[Layout]) -> list[tuple]:
     """For each run of each layout, the range of ranks that fill it and where the first of them goes."""
     slots, taken, sequence = [], Counter(), 0
     for layout in layouts:
@@ -128,4 +126,4 @@ def _slots(layouts: list[Layout]) -> pa.Table:
             taken[length] += run * layout.repeats
             offset += run * length
         sequence += layout.repeats
-    return pa.Table.from_struct_array(pa.array(slots, pa.struct(_SLOT)))
+    return slots

@@ -40,7 +40,8 @@ _SECRETS = (
     "{--password|password is|passphrase is|identified by} «{base62:8-18}»",
     "{pwd|pass|password}{=|: | is }«{word}{digits:2-5}»",
     "{postgres|mysql|mongodb|redis|amqp|https}://{word}:«{base62:10-20}»@{word}.example.com/{word}",
-    "\n-----BEGIN {RSA |EC |OPENSSH |}PRIVATE KEY-----\n«{base64:64-64}\n{base64:64-64}\n{base64:64-64}\n{base64:9-60}»"
+    "\n-----BEGIN {RSA |EC |OPENSSH |}PRIVATE KEY-----\n"
+    "«{base64:64-64}\n{base64:64-64}\n{base64:64-64}\n{base64:9-60}»"
     "\n-----END {RSA |EC |OPENSSH |}PRIVATE KEY-----\n",
 )
 _LOOK_ALIKES = (

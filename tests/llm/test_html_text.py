@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from suntally.llm import plans
+from suntally.llm.__main__ import main
 from suntally.llm.html_text import extract_text, render
 from suntally.llm.html_tree import Page
 from tests.llm.corpus import LONG_TEXT, with_clashing_columns
@@ -65,9 +66,10 @@ def test_very_deep_nesting_keeps_all_text(opening):
     assert text_of(f"{opening}x" * 3000).count("x") == 3000
 
 
-def test_the_sample_pages_keep_exactly_their_visible_words(spark, sample_dir):
+def test_the_sample_pages_keep_exactly_their_visible_words(spark, sample_dir, tmp_path):
     sources = dict(plans.read_table(spark, sample_dir, "pages").select("page_id", "html").collect())
-    pages = plans.page_texts(spark, sample_dir).collect()
+    main(["page-texts", "--corpus", sample_dir, "--output", f"{tmp_path}/texts"])
+    pages = spark.read.parquet(f"{tmp_path}/texts").collect()
     assert len(pages) == len(sources)
     for page in pages:
         body = sources[page.page_id].partition("<body>")[2].replace("<li>", " - ")

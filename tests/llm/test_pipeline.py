@@ -4,11 +4,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from suntally.llm.plans import PACKING_TOKENIZER, read_table
 from suntally.session import materialize
+from tests.failures import lose_executor_data
 from tests.llm.corpus import documents, ids_of, odd_documents, prose
 from tests.llm.test_token_counts import library_ids
 
@@ -29,7 +31,8 @@ def folder(spark, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("corpus")
     rows = documents(spark, CLEAN | TOXIC | PLANTED).withColumn("n_chars", F.length("text").cast("long"))
     rows.write.parquet(f"{path}/documents.parquet")
-    rows.where("doc_id < 300").selectExpr("doc_id", "int(doc_id >= 200) AS toxic").write.parquet(f"{path}/labels.parquet")
+    labels = rows.where("doc_id < 300").selectExpr("doc_id", "int(doc_id >= 200) AS toxic")
+    labels.write.parquet(f"{path}/labels.parquet")
     documents(spark, {1: ITEM}).toDF("item_id", "text").write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
@@ -43,7 +46,9 @@ def stage_results(spark, docs, folder: str) -> dict[str, list]:
     return results
 
 
-def test_each_stage_removes_or_changes_just_its_own_cases(spark, folder):
+def test_each_stage_acts_on_just_its_own_cases_although_executors_are_lost(spark, folder, monkeypatch):
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: lose_executor_data(spark) or write(*given))
     results = stage_results(spark, read_table(spark, folder, "documents"), folder)
     assert {name: set(ids_of(rows)) ^ set(CLEAN) for name, rows in results.items()} == {
         "toxicity": {300, 301, 302, 303},
