@@ -56,7 +56,8 @@ def segment_profiles(profiles: DataFrame, count: int = 4, attempts: int = 24) ->
     """
     profiles = materialize(profiles).withColumn("features", array_to_vector("profile"))
     shapes = materialize(profiles.groupBy("profile").count()).withColumn("features", array_to_vector("profile"))
-    if shapes.isEmpty():
+    count = min(count, shapes.count())
+    if count < 2:
         members = profiles.withColumn("segment", F.lit(0))
     else:
         members = _best_model(shapes, count, attempts).transform(profiles)
@@ -73,8 +74,9 @@ def _best_model(shapes: DataFrame, count: int, attempts: int) -> KMeansModel:
     """Among the runs that fill the most segments, the one with the least squared distances."""
 
     def attempt(seed: int) -> tuple[int, float, int, KMeansModel]:
-        learner = KMeans(k=count, seed=seed, maxIter=100, tol=1e-5, weightCol="count", predictionCol="segment")
-        model = learner.fit(shapes)
+        # A seeding step for each centre finds enough of them even among a handful of profiles.
+        learner = KMeans(k=count, initSteps=count, seed=seed, maxIter=100, tol=1e-5)
+        model = learner.setWeightCol("count").setPredictionCol("segment").fit(shapes)
         return -sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost, seed, model
 
     with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
