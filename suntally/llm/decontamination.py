@@ -13,14 +13,17 @@ tuned for its bounds:
 - Its smallest item sets the shortest document worth searching, and its largest sketch value sets how far up the
   hash range the sketch of such a document must reach.
 
-Only pairs whose sketches share enough values have their shingles compared as text.
+A shingle that several items share, such as the opening of a question, enters a sketch only after all of the item's
+own, so a document that holds it is not paired with all of them. Only pairs whose sketches share enough values have
+their shingles compared as text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.llm.joins import broadcast_if_small, without_ids
+from suntally.llm.joins import NARROW_ROW_BYTES, broadcast_if_small, without_ids
 from suntally.llm.text import whole_text
+from suntally.operators.groups import summaries
 
 _WORD = r"[\p{L}\p{N}]+"
 
@@ -34,7 +37,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    items = broadcast_if_small(_items(benchmark, threshold, width), weight=F.col("size"))
+    bulk = F.col("size") + F.octet_length(F.array_join("shingles.text", "")) / NARROW_ROW_BYTES
+    items = broadcast_if_small(_items(benchmark, threshold, width), weight=bulk)
     texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     suspects = broadcast_if_small(
         _candidates(texts, _item_sketches(items, threshold), width)
@@ -96,9 +100,9 @@ def _may_lack(size: Column, threshold: float) -> Column:
 
 
 def _items(benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Each item's distinct shingles in hash order. ``item`` is a key that survives null and reused ids."""
+    """Each item's distinct shingles. ``item`` is a key that survives null and reused ids."""
     worded = _with_words(benchmark.select("item_id", "text").distinct()).where(F.size("words") > 0)
-    shingles = F.sort_array(F.array_distinct(_shingles(width)))
+    shingles = F.array_distinct(_shingles(width))
     items = worded.select(F.xxhash64("item_id", "text").alias("item"), "item_id", shingles.alias("shingles"))
     return items.withColumns({"size": F.size("shingles"), "may_lack": _may_lack(F.size("shingles"), threshold)})
 
@@ -107,15 +111,17 @@ def _item_sketches(items: DataFrame, threshold: float) -> DataFrame:
     """A row for each value of each item's sketch, with the number of them that a leak is sure to hold."""
     partition = F.ceil(F.log2("size"))
     length = F.least(_may_lack(F.pow(2, partition), threshold) + 1, F.col("size")).cast("int")
-    return broadcast_if_small(
-        items.select(
-            "item",
-            partition.alias("partition"),
-            (F.col("size") - F.col("may_lack")).alias("shortest"),
-            (length - F.col("may_lack")).alias("needed"),
-            F.explode(F.slice("shingles.hash", 1, length)).alias("hash"),
-        )
+    hashes = items.select(
+        "item",
+        partition.alias("partition"),
+        length.alias("length"),
+        (F.col("size") - F.col("may_lack")).alias("shortest"),
+        (length - F.col("may_lack")).alias("needed"),
+        F.explode("shingles.hash").alias("hash"),
     )
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("holders", "hash"))
+    ranked = hashes.join(summaries(hashes, "hash", holders=F.count("*")), "hash").withColumn("rank", rank)
+    return broadcast_if_small(ranked.where("rank <= length").drop("length", "holders", "rank"))
 
 
 def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from suntally.session import materialize
 
 # Rows of a few numbers each: some tens of megabytes in a hash table.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS, NARROW_ROW_BYTES = 500_000, 48
 
 
 def broadcast_if_small(rows: DataFrame, weight: Column | None = None) -> DataFrame:

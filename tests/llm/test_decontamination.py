@@ -47,6 +47,14 @@ def test_partial_leaks_of_every_size_are_judged_exactly(spark, monkeypatch, broa
     assert leaks_of(documents(spark, texts), benchmark_of(spark, items)) == expected
 
 
+def test_an_opening_that_all_items_share_makes_no_document_a_candidate(spark):
+    opening = prose(1, 25)
+    items = decontamination._items(benchmark_of(spark, {n: f"{opening} {prose(n, 11)}" for n in range(2, 50)}), 0.8, 5)
+    texts = documents(spark, {1: f"{opening} {prose(99, 50)}", 2: f"{opening} {prose(7, 11)}"})
+    candidates = decontamination._candidates(texts, decontamination._item_sketches(items, 0.8), 5)
+    assert ids_of(candidates.collect()) == {2: 1}
+
+
 def test_odd_rows_and_odd_items(spark):
     tail = " ".join(LONG_TEXT.split()[-12:])
     items = [(1, None), (2, ""), (3, "?!"), (4, "X"), (5, "row"), (6, tail), (6, tail), (None, ODD_ROWS[6][1])]
