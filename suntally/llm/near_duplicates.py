@@ -1,8 +1,9 @@
 """Classes of near-duplicate documents, found by banded DartMinHash signatures and verified exactly.
 
-A document is the bag of its shingles: runs of five lower-cased words, split at white space, each weighted by how
-often it occurs. Two documents are linked if their weighted Jaccard similarity reaches the threshold, and a class is
-everything that links connect. No step lists the pairs of a bucket:
+A document is the bag of its hashed shingles: runs of five lower-cased words, split at white space. A shingle weighs 1,
+and 1 more each time its count doubles, so repetition matters but one repeated line cannot outweigh a text. Two
+documents are linked if their weighted Jaccard similarity reaches the threshold, and a class is everything that links
+connect. No step lists the pairs of a bucket:
 
 1. Exact copies collapse into one original by a plain aggregate.
 2. Each member of a band's bucket is compared with the bucket's leader only. This settles a group of near copies of
@@ -41,8 +42,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, width:
     """One row per document: ``doc_id``, ``class_id`` (the smallest id in its class) and ``duplicate`` (it is not).
 
     A text of fewer than ``width`` words is one shingle, so it matches only the same words. Null, empty and blank
-    texts form one class. A repeated row is reported once, rows without an id are left out, and columns other than
-    ``doc_id`` and ``text`` are ignored.
+    texts form one class. Rows that share an id are taken for one document, rows without an id are left out, and
+    columns other than ``doc_id`` and ``text`` are ignored.
     """
     if not 0.5 <= threshold <= 1:
         raise ValueError("the threshold must lie between 0.5 and 1")
@@ -75,7 +76,7 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, width: in
 
 
 def _weighted_shingles(width: int, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct shingles, how often each occurs, and how many each text has."""
+    """The hashes of each text's distinct shingles, their weights, and how many each text has."""
     words = texts.tokens(lambda char: not char.isspace())
     spaced, _ = words.spaced(words.hashes, width)
     counts = np.maximum(words.counts - width + 1, 1)
@@ -88,7 +89,8 @@ def _weighted_shingles(width: int, texts: Texts) -> tuple[np.ndarray, np.ndarray
         shingles[start:end].sort()
     new = shingles != np.roll(shingles, 1)
     new[bounds[:-1]] = True
-    return shingles[new], np.diff(np.flatnonzero(new), append=len(new)), group_sums(new, counts, np.int64)
+    _, weights = np.frexp(np.diff(np.flatnonzero(new), append=len(new)))
+    return shingles[new], weights.astype(np.int64), group_sums(new, counts, np.int64)
 
 
 def _sketches(width: int, size: int, texts: Texts) -> pa.Array:
@@ -103,10 +105,10 @@ def _sketches(width: int, size: int, texts: Texts) -> pa.Array:
 
 
 def _bags(width: int, texts: Texts) -> pa.Array:
-    """Each occurrence of a shingle as a value of its own, which turns weighted similarity into that of sets."""
+    """Each unit of a shingle's weight as a value of its own, which turns weighted similarity into that of sets."""
     shingles, weights, counts = _weighted_shingles(width, texts)
-    occurrences = combine(np.repeat(shingles, weights), places(weights))
-    return list_array(occurrences.view(np.int64), group_sums(weights, counts))
+    units = combine(np.repeat(shingles, weights), places(weights))
+    return list_array(units.view(np.int64), group_sums(weights, counts))
 
 
 def _shared_buckets(originals: DataFrame, bands: int) -> DataFrame:

@@ -15,11 +15,13 @@ from suntally.llm.near_duplicates import drop_near_duplicates, near_duplicate_cl
 from tests.llm.corpus import LONG_TEXT, documents, ids_of, odd_documents, prose, shingles
 
 
+def bag_of(text: str) -> set[tuple]:
+    counts = shingles(text.lower().split())
+    return {(shingle, unit) for shingle, count in counts.items() for unit in range(count.bit_length())}
+
+
 def brute_force_classes(texts: dict[int, str]) -> dict[int, int]:
-    bags = {
-        doc_id: {(shingle, use) for shingle, count in shingles(text.lower().split()).items() for use in range(count)}
-        for doc_id, text in texts.items()
-    }
+    bags = {doc_id: bag_of(text) for doc_id, text in texts.items()}
     classes = {doc_id: doc_id for doc_id in texts}
     for one, other in combinations(texts, 2):
         sizes = len(bags[one]), len(bags[other])
@@ -68,7 +70,9 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spa
     texts = {1: " ".join(first), 2: " ".join(first[:84]).upper(), 3: " ".join(second), 4: " ".join(second[:83])}
     # The same set of shingles, but with very different weights.
     texts |= {5: phrase * 3, 6: phrase * 30}
-    assert classes_of(spark, texts) == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 6}
+    # Different texts that both repeat one line many times.
+    texts |= {7: phrase * 500 + prose(7, 50), 8: phrase * 500 + prose(8, 50)}
+    assert classes_of(spark, texts) == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8}
 
 
 @pytest.mark.parametrize("leaders_help", [True, False])
