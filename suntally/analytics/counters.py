@@ -13,9 +13,10 @@ from suntally.functions.clock import from_micros, to_micros
 from suntally.functions.numbers import from_kilo, to_kilo
 from suntally.functions.periods import label_months, month_of
 from suntally.operators.automaton import with_state
-from suntally.operators.ordering import nearest, with_neighbours, with_running
-from suntally.operators.ranges import with_day
-from suntally.schemas import METER_COUNTERS, SITE_DAY
+from suntally.operators.ordering import nearest, with_blocks, with_neighbours, with_running
+from suntally.schemas import METER_COUNTERS
+
+SITE_BLOCK = ["site_id", "block"]
 from suntally.session import materialize
 
 # A counter may rise by one display step, plus what 36 kW would add in the time that passed.
@@ -88,9 +89,9 @@ def clean_yield_counter(inverter: DataFrame) -> DataFrame:
     A reading is ``accepted`` if it is a plausible step from the anchor, the last reading trusted. Otherwise it is
     ``rejected``, except that the third failure in a row is a ``restart`` and becomes the new anchor.
     """
-    series = with_day(inverter).select(*SITE_DAY, "sample", "yield_total").where("yield_total IS NOT NULL")
-    corrected = series.join(materialize(_corrections(series)), [*SITE_DAY, "sample"], "left")
-    carried = with_running(corrected, ["site_id"], "day", "sample", earlier={"carried_wh": (F.sum, "correction_wh")})
+    series = with_blocks(inverter).select(*SITE_BLOCK, "sample", "yield_total").where("yield_total IS NOT NULL")
+    corrected = series.join(materialize(_corrections(series)), [*SITE_BLOCK, "sample"], "left")
+    carried = with_running(corrected, ["site_id"], "block", "sample", earlier={"carried_wh": (F.sum, "correction_wh")})
     correction = to_kilo(F.expr("carried_wh + zeroifnull(correction_wh)"), "decimal(17,1)")
     return carried.select(
         "site_id",
@@ -104,13 +105,13 @@ def clean_yield_counter(inverter: DataFrame) -> DataFrame:
 def _steps(readings: DataFrame, counters: Sequence[str]) -> DataFrame:
     """Neighbours are found while a row still holds all its counters, before they become rows of their own."""
     values = (from_kilo(name).alias(name) for name in counters)
-    timed = with_day(readings).select(*SITE_DAY, to_micros("sample").alias("at"), *values)
+    timed = with_blocks(readings).select(*SITE_BLOCK, "day", to_micros("sample").alias("at"), *values)
     previous = {f"{name}_before": (nearest, name) for name in counters}
     previous |= {f"{name}_since": (F.max, F.expr(f"nvl2({name}, at, NULL)")) for name in counters}
     following = {f"{name}_after": (nearest, name) for name in counters}
     named = ", ".join(f"'{name}', {name}, {name}_since, {name}_before, {name}_after" for name in counters)
     return (
-        with_running(timed, ["site_id"], "day", "at", earlier=previous, later=following)
+        with_running(timed, ["site_id"], "block", "at", earlier=previous, later=following)
         .select("*", month_of("day"))
         .selectExpr("*", f"stack({len(counters)}, {named}) AS (counter, wh, since, before, next_wh)")
         .where("wh IS NOT NULL")
@@ -133,8 +134,8 @@ def _corrections(series: DataFrame) -> DataFrame:
     changes nothing, which rules out nearly all readings before the walk.
     """
     reading = F.struct(to_micros("sample").alias("at"), from_kilo("yield_total").alias("wh"))
-    readings = series.select(*SITE_DAY, "sample", reading.alias("reading"))
-    rows = with_neighbours(readings, ["site_id"], "day", "sample", F.col("reading"), back_1=-1, back_2=-2, back_3=-3)
+    readings = series.select(*SITE_BLOCK, "sample", reading.alias("reading"))
+    rows = with_neighbours(readings, ["site_id"], "block", "sample", F.col("reading"), back_1=-1, back_2=-2, back_3=-3)
 
     def passes(anchor: str, judged: str = "reading") -> str:
         return f"coalesce({_plausible(anchor, judged)}, true)"
@@ -144,11 +145,11 @@ def _corrections(series: DataFrame) -> DataFrame:
     troubled = rows.where(f"NOT ({' AND '.join(calm)})").withColumn("moves", F.expr(moves))
     verdict = f"CASE WHEN {passes('anchor')} THEN 'accepted' WHEN state = 2 THEN 'restart' ELSE 'rejected' END"
     return (
-        with_state(troubled, ["site_id"], "day", "sample")
+        with_state(troubled, ["site_id"], "block", "sample")
         .withColumn("anchor", F.expr("get(array(back_1, back_2, back_3), state)"))
         .withColumn("verdict", F.expr(verdict))
         .withColumn("correction_wh", F.expr("back_1.wh - IF(verdict = 'accepted', anchor.wh, reading.wh)"))
-        .select(*SITE_DAY, "sample", "verdict", "correction_wh")
+        .select(*SITE_BLOCK, "sample", "verdict", "correction_wh")
     )
 
 

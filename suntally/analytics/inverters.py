@@ -10,26 +10,21 @@ from suntally.functions.clock import DAY, EPOCH, SECOND, interval, moment, secon
 from suntally.functions.numbers import whole_number_slope
 from suntally.functions.periods import label_months, month_of
 from suntally.ingest.frames import frame_series
-from suntally.operators.ordering import with_neighbours
+from suntally.operators.ordering import with_blocks, with_neighbours
 from suntally.operators.quantiles import exact_medians
 from suntally.operators.ranges import with_day
 from suntally.operators.spans import runs
 from suntally.schemas import SITE_DAY
-from suntally.session import checkpoint
+from suntally.session import checkpoint, materialize
 
 
 def state_episodes(frames: DataFrame, max_gap: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Unbroken spells of one status, with the ``next_status`` if another follows within ``max_gap``."""
-    series = frame_series(frames, "status", "1L AS frame_count")
-    episodes = runs(series, ["site_id"], "status", max_gap, {"frame_count": F.sum})
-    linked = with_neighbours(
-        episodes.withColumn("day", F.to_date("started_at")),
-        ["site_id"],
-        "day",
-        "started_at",
-        F.struct("started_at", "status"),
-        next=1,
-    )
+    series = with_blocks(materialize(frame_series(frames, "status", "1L AS frame_count")))
+    series = series.withColumn("first_block", F.col("block"))
+    episodes = runs(series, ["site_id"], "status", max_gap, {"frame_count": F.sum, "first_block": F.min}, "block")
+    start = F.struct("started_at", "status")
+    linked = with_neighbours(episodes, ["site_id"], "first_block", "started_at", start, next=1)
     follows = F.expr("next.started_at - ended_at") <= interval(max_gap)
     return linked.select(
         "site_id",

@@ -10,7 +10,8 @@ from suntally.energy.days import BALANCE_TERMS, MAX_DAILY_KWH, on_previous_date
 from suntally.functions.clock import DAY, HOUR, MICROSECOND, interval, micros_between
 from suntally.functions.numbers import from_kilo, ratio, total
 from suntally.functions.periods import label_months, month_of
-from suntally.operators.ordering import nearest, with_running
+from suntally.operators.ordering import nearest, with_blocks, with_running
+from suntally.operators.quantiles import with_ranks
 from suntally.operators.ranges import with_day
 from suntally.schemas import INVERTER_VALUES, METER_COUNTERS, METER_VALUES, SITE_DAY
 
@@ -31,22 +32,24 @@ def reading_gaps(
     day. An inverter's silence until the next date is a night, and does not count at all.
     """
     series = ["site_id", "feed"]
-    in_day = Window.partitionBy(*series, "day")
-    intervals = (
-        with_running(both_feeds(meter, inverter), series, "day", "sample", later={"gap_end": (F.min, "sample")})
+    feeds, length = with_blocks(both_feeds(meter, inverter)), F.expr("gap_end - sample")
+    # Short intervals are only counted per length. Lengths add up to a day, so there cannot be many different ones.
+    lengths = (
+        with_running(feeds, series, "block", "sample", later={"gap_end": (F.min, "sample")})
         .where("gap_end IS NOT NULL AND NOT (feed = 'inverter' AND to_date(gap_end) = date_add(day, 1))")
-        .withColumn("length", F.expr("gap_end - sample"))
+        .withColumns({"length": length, "gap_start": F.when(length > interval(shortest), F.col("sample"))})
+        .groupBy(*series, "day", "length", "gap_start")
+        .count()
     )
-    in_lower_half = F.ntile(2).over(in_day.orderBy("length")) == 1
-    length = F.col("length")
+    lower_middle = F.min(F.expr("IF(2 * reached >= total, length, NULL)")).over(Window.partitionBy(*series, "day"))
     return (
-        intervals.withColumn("usual", F.when(in_lower_half, length))
-        .withColumn("usual", F.max("usual").over(in_day))
-        .where((length > interval(shortest)) & (length > F.least(F.col("usual") * factor, interval(DAY))))
+        with_ranks(lengths, [*series, "day"], "length")
+        .withColumn("usual", lower_middle)
+        .where(F.col("gap_start").isNotNull() & (F.col("length") > F.least(F.col("usual") * factor, interval(DAY))))
         .selectExpr(
             *series,
-            "sample AS gap_start",
-            "gap_end",
+            "gap_start",
+            "gap_start + length AS gap_end",
             "bigint(length) AS gap_seconds",
             "bigint(usual) AS usual_seconds",
         )

@@ -1,6 +1,7 @@
 """Order-dependent operators that never sort all rows of a key in one task.
 
 ``block`` always names a column that does not fall as ``order`` rises, such as the date of a time.
+A meter has at most one row a second, so its dates are small enough. Other series get theirs from ``with_blocks``.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,9 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.functions import ColumnOrName
+from suntally.functions.clock import DAY, MICROSECOND, to_micros
+from suntally.operators.ranges import with_day
+from suntally.schemas import SITE_DAY
+from suntally.session import broadcast_if_small
 
 Aggregate = Callable[[ColumnOrName], Column]
 
+BLOCK_ROWS = 200_000
+
 
 def nearest(value: ColumnOrName) -> Column:
     """For ``with_running``: the non-null value of the closest row."""
@@ -39,6 +46,16 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: ColumnOrName, *totals
     )
 
 
+def with_blocks(readings: DataFrame) -> DataFrame:
+    """Add ``block``: a site's date, cut into equal spans of time where it has more than ``BLOCK_ROWS`` readings."""
+    dated, at, whole_day = with_day(readings), to_micros("sample"), F.lit(DAY // MICROSECOND)
+    span = F.ceil((F.max(at) - F.min(at) + 1) / F.count("*") * BLOCK_ROWS)
+    spans = dated.groupBy(*SITE_DAY).agg(F.when(F.count("*") > BLOCK_ROWS, span).alias("_span"))
+    block = at - F.pmod(at, whole_day) % F.coalesce("_span", whole_day)
+    busy = broadcast_if_small(spans.dropna())
+    return dated.join(busy, SITE_DAY, "left").select(*dated.columns, block.alias("block"))
+
+
 def with_neighbours(
     rows: DataFrame, key: Sequence[str], block: ColumnOrName, order: str, value: Column, **offsets: int
 ) -> DataFrame:

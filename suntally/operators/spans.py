@@ -18,26 +18,26 @@ Measures = Mapping[str, Aggregate]
 
 
 def runs(
-    rows: DataFrame, key: Sequence[str], state: str, max_gap: timedelta, measures: Measures
+    rows: DataFrame, key: Sequence[str], state: str, max_gap: timedelta, measures: Measures, block: str = "day"
 ) -> DataFrame:
     """Maximal runs of rows with the same non-null ``state``, each at most ``max_gap`` after the one before.
 
-    ``rows`` has ``sample`` and ``day``. Runs are found per date, and only a date's first and last run are
-    compared with those of other dates.
+    ``rows`` has ``sample``. Runs are found per ``block``, and only a block's first and last run are compared with
+    those of other blocks.
     """
-    in_day = Window.partitionBy(*key, "day").orderBy("started_at")
-    across_days = Window.partitionBy(*key).orderBy("started_at")
+    in_block = Window.partitionBy(*key, block).orderBy("started_at")
+    across_blocks = Window.partitionBy(*key).orderBy("started_at")
 
     def continues(window) -> Column:
         return (F.lag(state).over(window) == F.col(state)) & _follows(window, max_gap)
 
     points = rows.withColumns({"started_at": F.col("sample"), "ended_at": F.col("sample")})
-    pieces = _merge(_number(points, in_day, continues(in_day)), [*key, "day", state, "span_no"], measures)
-    is_outer = (F.col("span_no") == 1) | F.lead("span_no").over(in_day).isNull()
+    pieces = _merge(_number(points, in_block, continues(in_block)), [*key, block, state, "span_no"], measures)
+    is_outer = (F.col("span_no") == 1) | F.lead("span_no").over(in_block).isNull()
     pieces = checkpoint(pieces.withColumn("outer", is_outer))
 
-    crosses_midnight = continues(across_days) & (F.lag("day").over(across_days) < F.col("day"))
-    outer = _number(pieces.where(F.col("outer")), across_days, crosses_midnight)
+    crosses_over = continues(across_blocks) & (F.lag(block).over(across_blocks) < F.col(block))
+    outer = _number(pieces.where(F.col("outer")), across_blocks, crosses_over)
     stitched = _merge(outer, [*key, state, "span_no"], measures).drop("span_no")
     return stitched.union(pieces.where(~F.col("outer")).select(stitched.columns))
 

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Rows of a few numbers each: some tens of megabytes in a hash table.
+BROADCAST_ROWS, NARROW_ROW_BYTES = 500_000, 48
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session for the library's jobs. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -78,6 +82,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def broadcast_if_small(rows: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Narrow ``rows`` stored once and counted: broadcast up to ``BROADCAST_ROWS``, left to a shuffle beyond.
+
+    ``weight`` says how many narrow rows each row is worth, where they hold lists or texts.
+    """
+    stored = materialize(rows)
+    size = stored.count() if weight is None else stored.select(F.sum(weight)).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_ROWS else stored
+
+
 def local_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few rows as a DataFrame. They are handed over as Arrow, so reading them starts no Python worker."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(ddl)))

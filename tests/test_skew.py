@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from suntally.analytics import counters, curves, quality
 from suntally.energy import repair, slots, status, uploads
 from suntally.ingest import telegrams
+from suntally.operators import ordering
+from suntally.plans.catalogue import PLANS
+from suntally.plans.sql import statement
 from suntally.schemas import INVERTER, METER, Layout
 from suntally.session import settings_applied
 from tests.builders import telegram
+from tests.comparison import assert_same_table, run_sql
 
 ROWS = 40_000
 
@@ -72,8 +76,16 @@ def test_one_busy_site_is_spread_over_the_tasks(spark, job):
     assert is_balanced(JOBS[job](busy_site(spark, METER), busy_site(spark, INVERTER)))
 
 
-def test_nearest_power_spreads_a_single_busy_date(spark):
-    assert is_balanced(slots.nearest_power_balance(*(busy_site(spark, feed, "SECOND") for feed in (METER, INVERTER))))
+@pytest.mark.parametrize("job", ["nearest_power", "drops", "clean_counter", "gaps"])
+def test_a_single_busy_date_is_spread_over_the_tasks(spark, monkeypatch, job):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", ROWS // 50)
+    assert is_balanced(JOBS[job](*(busy_site(spark, feed, "SECOND") for feed in (METER, INVERTER))))
+
+
+@pytest.mark.parametrize("plan", ["counter_drops", "clean_yield_counter", "reading_gaps", "inverter_state_episodes"])
+def test_cutting_dates_into_blocks_changes_no_result(spark, awkward_dir, monkeypatch, plan):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 3)
+    assert_same_table(PLANS[plan](spark, awkward_dir), run_sql(statement(plan), awkward_dir))
 
 
 @pytest.mark.parametrize("rule", [None, repair.before_minimum, repair.before_last_zero])
