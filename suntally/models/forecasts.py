@@ -14,7 +14,7 @@ from suntally.energy.days import on_previous_date, trailing_days
 from suntally.energy.sites import UNKNOWN_AREA
 from suntally.functions.numbers import clamp
 from suntally.functions.sun import Place
-from suntally.models.regression import fit_linear
+from suntally.models.regression import fit_huber, fit_linear
 from suntally.schemas import SITE_DAY
 from suntally.session import checkpoint
 
@@ -23,7 +23,8 @@ def consumption_forecast(days: DataFrame, first: date, last: date) -> DataFrame:
     """Forecast consumption on the usable days from ``first`` through ``last`` that follow a usable day.
 
     The forecast is the mean of the last four weeks, moved by learned shares of how far yesterday, the last
-    week, and recent days of the same type (weekday or weekend) lay from that mean.
+    week, and recent days of the same type (weekday or weekend) lay from that mean. Medians and a robust fit keep
+    a single unusual day from carrying over.
     """
 
     def mean(length: int, *partition: str) -> Column:
@@ -36,6 +37,7 @@ def consumption_forecast(days: DataFrame, first: date, last: date) -> DataFrame:
         "yesterday": (mean(1) - level) / scale,
         "last_week": (mean(7) - level) / scale,
         "same_day_type": F.zeroifnull((mean(28, "site_id", "weekend") - level) / scale),
+        **{f"median_{n}": (F.percentile("kwh", 0.5).over(trailing_days(n, 1)) - level) / scale for n in (7, 28)},
     }
     examples = checkpoint(
         days.where(F.col("day") <= last.isoformat())
@@ -45,7 +47,7 @@ def consumption_forecast(days: DataFrame, first: date, last: date) -> DataFrame:
         .withColumn("departure", F.expr("(kwh - level) / scale"))
     )
     past = F.col("day") < first.isoformat()
-    departure = fit_linear(examples.where(past), list(departures), "departure", prior=F.lit(0.0))
+    departure = fit_huber(examples.where(past), list(departures), "departure", prior=F.lit(0.0), noise=0.02)
     return examples.where(~past).select(
         *SITE_DAY,
         F.col("consumption").cast("decimal(18,3)").alias("actual_kwh"),

@@ -20,16 +20,29 @@ RIDGE = 1e-3
 PRIOR_ROWS = 2
 
 
-def fit_linear(training: DataFrame, features: Sequence[str], label: str, prior: Column) -> Column:
-    """``prior`` plus the ridge regression, without an intercept, of what it leaves of ``label``."""
+def fit_linear(
+    training: DataFrame, features: Sequence[str], label: str, prior: Column, weight: Column | float = 1.0
+) -> Column:
+    """``prior`` plus the weighted ridge regression, without an intercept, of what it leaves of ``label``."""
     terms = [F.col(name).cast("double") for name in features]
-    products = [F.zeroifnull(F.sum(row * column)) for row in terms for column in (*terms, F.col(label) - prior)]
+    products = [F.zeroifnull(F.sum(weight * one * other)) for one in terms for other in (*terms, F.col(label) - prior)]
     count, sums = training.select(F.count("*"), F.array(*products)).first()
     *gram, moments = np.reshape(sums, (len(features), -1)).T
     penalty = np.diag(np.diag(gram)) * _shrinkage(count)
     return prior + _weighted(features, np.linalg.lstsq(gram + penalty, moments)[0])
 
 
+def fit_huber(
+    training: DataFrame, features: Sequence[str], label: str, prior: Column, noise: float, refits: int = 4
+) -> Column:
+    """Like ``fit_linear``, but an error beyond ``noise`` counts by its size instead of its square."""
+    prediction = fit_linear(training, features, label, prior)
+    for _ in range(refits):
+        weight = 1 / F.greatest(F.abs(F.col(label) - prediction), F.lit(noise))
+        prediction = fit_linear(training, features, label, prior, weight)
+    return prediction
+
+
 def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """The probability that the boolean ``label`` is true.
 

@@ -32,6 +32,12 @@ def local(result: DataFrame, *index: str) -> pd.DataFrame:
     return result.toArrow().to_pandas().astype(decimals).set_index(list(index)).sort_index()
 
 
+def ranks_failures_first(scored: pd.DataFrame) -> float:
+    """The chance that a frame before a failure has a higher risk than another, ties counting half."""
+    failing, healthy = (scored["risk"][scored["fails_soon"] == outcome].to_numpy() for outcome in (True, False))
+    return (np.sign(failing[:, None] - healthy).mean() + 1) / 2
+
+
 def surroundings(spark, sites=(), locations=(), temperatures=()) -> Surroundings:
     tables = ((SITES, sites), (LOCATIONS, locations), (TEMPERATURES, temperatures))
     return Surroundings(*(dataframe(spark, layout, rows) for layout, rows in tables))
@@ -106,8 +112,7 @@ def test_missing_generation_beats_the_sites_mean_without_seeing_held_out_days(fl
 def test_fault_risk_ranks_failures_first_without_seeing_later_frames(fleet):
     cutoff = datetime(2022, 10, 1)
     scored = local(faults.fault_risk(fleet.frames, cutoff), "frame_id")
-    failing, healthy = (scored["risk"][scored["fails_soon"] == outcome].to_numpy() for outcome in (True, False))
-    assert (np.sign(failing[:, None] - healthy).mean() + 1) / 2 >= 0.75
+    assert ranks_failures_first(scored) >= 0.75
     assert scored["risk"].between(0, 1).all()
 
     so_far = fleet.frames.where(f"received_at <= TIMESTAMP_NTZ'{scored['received_at'].median().floor('s')}'")
@@ -115,6 +120,16 @@ def test_fault_risk_ranks_failures_first_without_seeing_later_frames(fleet):
     pd.testing.assert_series_equal(earlier["risk"], scored["risk"][earlier.index], atol=1e-6)
 
 
+def test_the_models_also_hold_on_a_split_inside_their_training_periods(fleet):
+    days = usable_days(fleet.meter, fleet.inverter)
+    found = local(forecasts.consumption_forecast(days, date(2022, 5, 1), date(2022, 7, 31)), "site_id", "day")
+    errors = found.sub(found["actual_kwh"], axis=0).abs().mean()
+    assert errors["forecast_kwh"] <= 0.95 * errors["previous_kwh"]
+
+    training_period = fleet.frames.where("received_at < '2022-10-01'")
+    assert ranks_failures_first(local(faults.fault_risk(training_period, datetime(2022, 7, 1)), "frame_id")) >= 0.7
+
+
 def test_fault_risk_is_fitted_on_a_few_dozen_frames(spark):
     scored = plans.inverter_fault_risk(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     risks = scored.toArrow()["risk"].to_numpy()
