@@ -21,9 +21,10 @@ their shingles compared as text.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.llm.joins import NARROW_ROW_BYTES, broadcast_if_small, without_ids
+from suntally.llm.joins import without_ids
 from suntally.llm.text import whole_text
 from suntally.operators.groups import summaries
+from suntally.session import NARROW_ROW_BYTES, broadcast_if_small
 
 _WORD = r"[\p{L}\p{N}]+"
 

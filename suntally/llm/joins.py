@@ -1,22 +1,8 @@
-"""Joins that spare the corpus a shuffle when their other side proves to be small."""
+"""Filters by a table of ids, which spare the corpus a shuffle when that table proves to be small."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from suntally.session import materialize
-
-# Rows of a few numbers each: some tens of megabytes in a hash table.
-BROADCAST_ROWS, NARROW_ROW_BYTES = 500_000, 48
-
-
-def broadcast_if_small(rows: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Narrow ``rows`` stored once and counted: broadcast up to ``BROADCAST_ROWS``, left to a shuffle beyond.
-
-    ``weight`` says how many narrow rows each row is worth, where they hold lists.
-    """
-    stored = materialize(rows)
-    size = stored.count() if weight is None else stored.select(F.sum(weight)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_ROWS else stored
+from suntally.session import broadcast_if_small
 
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from suntally.llm import decontamination, joins, plans
+from suntally import session
+from suntally.llm import decontamination, plans
 from suntally.llm.decontamination import benchmark_leaks, contamination, drop_contaminated
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, ids_of, odd_documents, prose, shingles
 
@@ -33,9 +34,9 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_dir, sample_texts):
     assert {row.doc_id: row.n_items for row in found if row.contaminated} == ids_of(expected)
 
 
-@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+@pytest.mark.parametrize("broadcast_rows", [session.BROADCAST_ROWS, 0])
 def test_partial_leaks_of_every_size_are_judged_exactly(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(session, "BROADCAST_ROWS", broadcast_rows)
     items = {size: prose(size, size + 4) for size in (1, 2, 5, 8, 9, 10, 16, 17, 33, 100, 700)}
     texts = {}
     for size, item in items.items():
@@ -74,7 +75,7 @@ def test_no_step_runs_python_or_compares_all_pairs(spark, sample_dir, monkeypatc
 
     def recorded(rows, **options):
         steps.append(rows)
-        return joins.broadcast_if_small(rows, **options)
+        return session.broadcast_if_small(rows, **options)
 
     monkeypatch.setattr(decontamination, "broadcast_if_small", recorded)
     steps.append(plans.benchmark_contamination(spark, sample_dir))
