@@ -132,6 +132,7 @@ def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     reaches = [F.when(_shingle_count(width) >= shortest, F.lit(highest)) for _, shortest, highest in partitions]
     reach = F.array_max(F.array(*reaches).cast("array<long>"))
 
+    # The outer explode and the coalesce keep Spark from deriving filters that would split every text again.
     sized = _with_words(texts).select("doc_id", "words", reach.alias("reach"))
     starts = sized.withColumn("start", F.explode_outer(_shingle_starts(width)))
     hashes = starts.select("doc_id", "reach", F.xxhash64(*_words_from(F.col("start"), width)).alias("hash"))

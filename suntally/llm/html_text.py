@@ -26,9 +26,9 @@ _WIDEST_SPAN = 64
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``title`` and all visible ``text`` for each row, menus and footers included. Nothing is shuffled.
 
-    Scripts, styles, comments, and whatever an attribute or an inline style hides are left out; style sheets are not
-    evaluated. Broken markup never fails. A null or empty page has an empty text and a null title. Repeated rows and
-    null ids are rendered like the rest, and columns other than ``page_id`` and ``html`` are ignored.
+    Scripts, comments, and whatever an attribute, an inline style or the page's own rule for a tag, class or id hides
+    are left out. Broken markup never fails. A null or empty page has an empty text and a null title. Repeated rows
+    and null ids are rendered like the rest, and columns other than ``page_id`` and ``html`` are ignored.
     """
 
     @F.arrow_udf("title string, text string")

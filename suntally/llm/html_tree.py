@@ -54,6 +54,11 @@ _MARKUP = re.compile(
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|opacity)\s*:\s*([\w.-]+)")
+_VISIBILITIES = {"visible": True, "hidden": False, "collapse": False}
+_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+
+# For each selector of a page's style sheets, what it declares about visibility.
+Styles = dict[str, dict[str, str]]
 
 
 class Element:
@@ -61,17 +66,24 @@ class Element:
 
     __slots__ = ("attributes", "children", "shown", "tag", "visible")
 
-    def __init__(self, tag: str, markup: str = "", parent: "Element | None" = None):
-        self.tag, self.children = tag, []
+    def __init__(self, tag: str, markup: str = ""):
+        self.tag, self.children, self.shown, self.visible = tag, [], True, True
         self.attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(markup))}
-        self.shown = tag not in _NEVER_SHOWN and "hidden" not in self.attributes and (not parent or parent.shown)
-        self.shown &= tag != "dialog" or "open" in self.attributes
-        self.visible = not parent or parent.visible
-        if "style" in self.attributes:
-            style = dict(_DECLARATION.findall(self.attributes["style"].lower()))
-            self.shown &= style.get("display") != "none" and style.get("opacity", "1").strip("0.") != ""
-            visibility = style.get("visibility")
-            self.visible = visibility == "visible" or self.visible and visibility not in ("hidden", "collapse")
+
+    def apply_styles(self, parent: "Element", styles: Styles) -> None:
+        """Rules for the tag yield to those for a class, those to the id's, and those to the element's own style."""
+        attributes = self.attributes
+        closed = "hidden" in attributes or self.tag == "dialog" and "open" not in attributes
+        style = {"display": "none"} if closed else {}
+        if styles:
+            classes = (f".{name}" for name in attributes.get("class", "").split())
+            for selector in (self.tag, *classes, f"#{attributes.get('id', '')}"):
+                style |= styles.get(selector, ())
+        if "style" in attributes:
+            style |= _DECLARATION.findall(attributes["style"].lower())
+        undrawn = style.get("display") == "none" or style.get("opacity", "1").strip("0.") == ""
+        self.shown = parent.shown and self.tag not in _NEVER_SHOWN and not undrawn
+        self.visible = _VISIBILITIES.get(style.get("visibility"), parent.visible)
 
 
 class Page:
@@ -79,7 +91,7 @@ class Page:
 
     def __init__(self, html: str):
         self.title, self.body = None, Element("body")
-        self._open, self._open_count = [self.body], Counter()
+        self._open, self._open_count, self._styles = [self.body], Counter(), {}
         html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
         position = 0
         while match := _MARKUP.search(html, position):
@@ -109,7 +121,8 @@ class Page:
         elif tag == "tr" and self._open[-1].tag == "table":
             self._start("tbody", "")
 
-        element = Element(tag, markup, self._open[-1])
+        element = Element(tag, markup)
+        element.apply_styles(self._open[-1], self._styles)
         if element.shown:
             self._open[min(len(self._open), _DEEPEST) - 1].children.append(element)
         if tag in _VOID or markup.endswith("/") and (tag in ("svg", "math") or self._in_drawing()):
@@ -119,10 +132,13 @@ class Page:
         return True
 
     def _end(self, tag: str) -> None:
-        if self._open_count[tag]:
-            self._close((tag,), _TABLE_SCOPE if tag == "table" or tag in _TABLE_PARTS | _NEVER_SHOWN else _SCOPE)
-        elif tag in ("p", "br") and self._start(tag, ""):
-            self._pop()
+        if not self._open_count[tag]:
+            if tag in ("p", "br") and self._start(tag, ""):
+                self._pop()
+        elif tag == "table" or tag in _TABLE_PARTS or tag in _NEVER_SHOWN:
+            self._close((tag,), _TABLE_SCOPE)
+        else:
+            self._close((tag,), _SCOPE if tag in _INLINE_SCOPE else _INLINE_SCOPE)
 
     def _close(self, tags: frozenset[str] | tuple[str], shields: frozenset[str]) -> bool:
         """Ends the innermost open element among ``tags`` with all that is open inside it, unless it is shielded."""
@@ -148,4 +164,15 @@ class Page:
     def _add_raw_text(self, tag: str, text: str) -> None:
         if tag == "title" and self.title is None and not self._in_drawing():
             self.title = " ".join(unescape(text).split())
+        elif tag == "style" and self._open[-1].attributes.get("media", "all") in ("all", "screen"):
+            self._add_style_sheet(text)
         self._add_text(unescape(text) if tag == "textarea" else text)
+
+    def _add_style_sheet(self, sheet: str) -> None:
+        """Takes in the top-level rules. Those nested in a condition, such as a media query, are passed over."""
+        parts, depth = re.split("([{}])", _STYLE_COMMENT.sub("", sheet)), 0
+        for selectors, brace, body in zip(parts[::2], parts[1::2], parts[2::2], strict=False):
+            if brace == "{" and depth == 0 and (declared := _DECLARATION.findall(body.lower())):
+                for selector in selectors.rpartition(";")[2].split(","):
+                    self._styles.setdefault(selector.strip(), {}).update(declared)
+            depth = max(depth + (1 if brace == "{" else -1), 0)

@@ -35,6 +35,9 @@ LAYOUTS = {
     "<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b></div><dialog>no</dialog>": "yes",
     "<ul><li hidden>no<li>yes</ul><a title='1 > 0' href=x/>link</a><svg><title/><desc>no</desc></svg>": "- yes\n\nlink",
     "<p><b>bold<p>next</b></i></div>more</p>text</p>end<!-- never closed": "bold\n\nnextmore\n\ntext\n\nend",
+    "<b><p>one </b>paragraph</p>": "one paragraph",
+    "<style>/* p{display:none} */ .ad, aside {display: none} #own{display:block} @media print { p{display:none} }"
+    "</style><p class='big ad'>no<p class=ad id=own>yes<aside>no</aside><p>too": "yes\n\ntoo",
 }
 STRUCTURE = "a b blockquote br caption dd div dl dt h1 li ol option p pre select table tbody td th thead tr ul".split()
 
