@@ -52,6 +52,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in _RAW_TEXT}
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|opacity)\s*:\s*([\w.-]+)")
 _VISIBILITIES = {"visible": True, "hidden": False, "collapse": False}
@@ -93,7 +94,7 @@ class Page:
         self.title, self.body = None, Element("body")
         self._open, self._open_count, self._styles = [self.body], Counter(), {}
         html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
-        position = 0
+        html, position = _ENDLESS_REFERENCE.sub("\ufffd", html), 0
         while match := _MARKUP.search(html, position):
             self._add_text(unescape(html[position : match.start()]))
             closing, name, markup = match.groups()

@@ -19,6 +19,7 @@ _ALPHABETS = {
     "digits": string.digits,
 }
 _SLOT = re.compile(r"\{(\w+):(\d+)-(\d+)\}|\{([^{}]*)\}")
+_SHORT_WORD = re.compile(r"[^ ]{1,60}")
 _PLAIN_WORDS = "These ordinary words stand in for the text of a corpus, in case it has none of its own to offer."
 
 # The secret lies between the guillemets. {a|b} is a choice.
@@ -70,7 +71,7 @@ _LOOK_ALIKES = (
 def planted_examples(carriers: list[str], count: int) -> list[tuple[str, list[tuple[int, int]]]]:
     """``count`` passages of the ``carriers``, each with a secret or a look-alike, and the extent of the secret."""
     draw = random.Random(0)
-    passages = [carrier.split(" ") for carrier in [*carriers, _PLAIN_WORDS]]
+    passages = [_SHORT_WORD.findall(carrier) or [""] for carrier in [*carriers, _PLAIN_WORDS]]
     words = [word.lower() for passage in passages for word in passage if word.isalpha()]
 
     def fill(slot: re.Match) -> str:

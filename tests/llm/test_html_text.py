@@ -64,6 +64,10 @@ def test_any_characters_can_be_rendered(source):
     assert isinstance(text_of(source), str)
 
 
+def test_a_character_reference_too_long_to_be_a_number_is_replaced():
+    assert text_of(f"a&#{'9' * 5000};b") == "a\ufffdb"
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<table><tr><td>", "<table>", "<ul><li>"])
 def test_very_deep_nesting_keeps_all_text(opening):
     assert text_of(f"{opening}x" * 3000).count("x") == 3000

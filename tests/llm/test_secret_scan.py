@@ -11,6 +11,7 @@ import pytest
 
 from suntally.llm import plans
 from suntally.llm.crf import OUTSIDE, TAGS, marginals, viterbi
+from suntally.llm.secret_examples import planted_examples
 from suntally.llm.secret_scan import fit_secret_tagger, redact_secrets, scan_secrets
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, ids_of, odd_documents, with_clashing_columns
 
@@ -109,5 +110,9 @@ def test_odd_rows_have_no_secrets(spark):
     assert ids_of(found) == ids_of(ODD_ROWS) and not any(row.spans for row in found)
 
 
+def test_a_long_text_without_spaces_does_not_bloat_the_training_examples():
+    assert max(len(text) for text, _ in planted_examples(["a" * 400_000, ""], 200)) < 10_000
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert scan_secrets(documents(spark, {}), fit_secret_tagger(documents(spark, {}))).collect() == []
