@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.llm.text import whole_text
+from suntally.llm.text import small_batches, whole_text
 
 Learner = Callable[[Iterator[pa.RecordBatch]], tuple]
 
@@ -38,10 +38,15 @@ def fit_on_sample(documents: DataFrame, labels: DataFrame, learner: Learner, bou
     sample = documents.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).withColumn("text", whole_text())
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"parameters": [pickle.dumps(learner(_within(batches, bound.text_bytes)))]})
+        parameters = pickle.dumps(learner(_within(batches, bound.text_bytes)))
+        # The Python worker lives on for later tasks, and would keep the sample's memory all that time.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        yield pa.record_batch({"parameters": [parameters]})
 
     fitted = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id")).mapInArrow(fit, "parameters binary")
-    rows = fitted.collect()
+    with small_batches(documents.sparkSession):
+        rows = fitted.collect()
     return pickle.loads(rows[0].parameters) if rows else learner(iter(()))
 
 

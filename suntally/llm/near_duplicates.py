@@ -27,7 +27,7 @@ from suntally.llm.arrays import STRIDE, bounds_of, combine, group_sums, list_arr
 from suntally.llm.components import connected_components, with_root
 from suntally.llm.darts import dart_signatures
 from suntally.llm.joins import with_ids, without_ids
-from suntally.llm.text import Texts, per_text
+from suntally.llm.text import Texts, per_text, small_batches
 from suntally.operators.groups import summaries
 from suntally.session import materialize
 
@@ -51,11 +51,12 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, width:
     texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
 
     sketch = per_text(partial(_sketches, width, bands * BAND_ROWS), "digest binary, weight long, signature binary")
-    sketches = materialize(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
-    originals = materialize(sketches.groupBy("digest", "weight", "signature").agg(F.min("doc_id").alias("doc_id")))
-    buckets = materialize(_shared_buckets(originals, bands))
-    bag = per_text(partial(_bags, width), "array<long>")
-    bags = materialize(with_ids(texts, buckets).dropDuplicates(["doc_id"]).select("doc_id", bag.alias("bag")))
+    bag, first_id = per_text(partial(_bags, width), "array<long>"), F.min("doc_id").alias("doc_id")
+    with small_batches(documents.sparkSession):
+        sketches = materialize(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
+        originals = materialize(sketches.groupBy("digest", "weight", "signature").agg(first_id))
+        buckets = materialize(_shared_buckets(originals, bands))
+        bags = materialize(with_ids(texts, buckets).dropDuplicates(["doc_id"]).select("doc_id", bag.alias("bag")))
 
     classes = connected_components(_links_to_leaders(buckets, bags, threshold))
     hidden = _links_past_leaders(with_root(buckets, classes, "doc_id", "class_id"), bags, threshold)

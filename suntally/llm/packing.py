@@ -10,13 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.llm.arrays import bounds_of, group_sums, list_array, owners, places
+from suntally.llm.arrays import bounds_of, list_array, owners, places
 from suntally.llm.patterns import Layout, plan_layouts
 from suntally.llm.pretokens import PreTokenizer, read_tokenizer
-from suntally.llm.text import whole_text
+from suntally.llm.text import slices, small_batches, whole_text
 from suntally.session import local_rows, materialize
 
-_DOCUMENTS_AT_ONCE = 256
 # The pieces of one length are numbered in shards of about this size, so a common length is spread over many tasks.
 _SHARD_PIECES = 256
 _MOST_SHARDS = 4096
@@ -45,7 +44,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     lengths reaches the application's main process, and the plan that it broadcasts is bounded by the capacity.
     """
     spark, carried = pieces.sparkSession, pieces.drop("sequence_id", "offset")
-    stored = materialize(carried.select(F.col("length").cast("long"), F.struct("*").alias("row")))
+    with small_batches(spark):
+        stored = materialize(carried.select(F.col("length").cast("long"), F.struct("*").alias("row")))
     histogram = np.zeros(capacity + 1, np.int64)
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     for length, count in stored.groupBy(valid).count().collect():
@@ -75,23 +75,20 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pieces(definition: str, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    splitter = PreTokenizer(definition)
+    splitter, ending = PreTokenizer(definition), end_id.to_bytes(4, "little")
     for batch in batches:
-        distinct, order, counts = splitter.split(batch["text"])
-        encoded, bounds = list_array(*splitter.encode(distinct)), bounds_of(counts)
-        for first in range(0, len(batch), _DOCUMENTS_AT_ONCE):
-            last = min(first + _DOCUMENTS_AT_ONCE, len(batch))
-            words = encoded.take(order[bounds[first] : bounds[last]])
-            sizes = group_sums(pc.list_value_length(words).to_numpy(), counts[first:last], np.int64)
-            ids = np.insert(words.flatten().to_numpy(), bounds_of(sizes)[1:], end_id)
-            yield _cut(batch["doc_id"][first:last], ids, sizes + 1, capacity)
+        for rows, texts in slices(batch["text"]):
+            pre_tokens, counts = splitter.cut(texts)
+            ids = pc.binary_join(list_array(splitter.packed_ids(pre_tokens), counts), b"")
+            yield _cut(batch["doc_id"][rows], pc.binary_join_element_wise(ids, ending, b""), capacity)
 
 
-def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _cut(doc_ids: pa.Array, ids: pa.Array, capacity: int) -> pa.RecordBatch:
+    sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
     piece_counts = -(-sizes // capacity)
     document, piece = owners(piece_counts), places(piece_counts)
     lengths = np.minimum(sizes[document] - piece * capacity, capacity)
-    buffers = [None, pa.py_buffer((4 * bounds_of(lengths)).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+    buffers = [None, pa.py_buffer((4 * bounds_of(lengths)).astype(np.int32)), ids.buffers()[2]]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),

@@ -18,6 +18,8 @@ _SPACE, _ATTACHED, _LETTER, _DIGIT, _SYMBOL = range(5)
 _EXAMPLES = {_LETTER: "a", _DIGIT: "1", _SYMBOL: "!"}
 _SELF_CHECK = "It's 3:45pm --  don't\n\nstop (éh, naïve?)\tx2y... "
 _WORDS_PER_CALL = 64
+# A task remembers the ids of up to this many pre-tokens of up to this many bytes, and then starts afresh.
+_MOST_REMEMBERED, _LONGEST_REMEMBERED = 1 << 19, 32
 
 
 def read_tokenizer(path: str) -> str:
@@ -46,10 +48,11 @@ class PreTokenizer:
         self._tokenizer.no_padding()
         self._specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._kinds: dict[str, int] = {}
+        self._remembered: dict[bytes, bytes] = {}
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens of the texts, the index there of every occurrence, and the count per text."""
-        parts, counts = zip(*(self._cut(part) for _, part in slices(texts)), strict=True)
+        parts, counts = zip(*(self.cut(part) for _, part in slices(texts)), strict=True)
         encoded = pa.chunked_array(parts).dictionary_encode().chunks
         if not encoded:
             return pa.array([], pa.string()), np.zeros(0, np.int32), np.concatenate(counts)
@@ -74,7 +77,24 @@ class PreTokenizer:
             starts.extend([first + start for start, _ in encoding.offsets])
         return np.array(ids, "<u4"), np.diff(np.array(starts).searchsorted(edges))
 
-    def _cut(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
+    def packed_ids(self, pre_tokens: pa.Array) -> pa.Array:
+        """Each pre-token's ids as little-endian 32-bit numbers. Only those not met lately are encoded."""
+        if len(self._remembered) > _MOST_REMEMBERED:
+            self._remembered.clear()
+        numbered = pre_tokens.dictionary_encode()
+        words = numbered.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._remembered.get, words))
+        new = [index for index, ids in enumerate(packed) if ids is None]
+        ids, counts = self.encode(numbered.dictionary.take(np.array(new, np.int64)))
+        data = ids.tobytes()
+        for index, (start, end) in zip(new, pairwise((4 * bounds_of(counts)).tolist()), strict=True):
+            packed[index] = data[start:end]
+            if len(words[index]) <= _LONGEST_REMEMBERED:
+                self._remembered[words[index]] = packed[index]
+        return pa.array(packed, pa.binary()).take(numbered.indices)
+
+    def cut(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
+        """All pre-tokens of the texts in order, and the count per text."""
         kinds = texts.describe(self._kind)
         before = np.roll(kinds, 1)
         cuts = (kinds != before) & (before != _SPACE) & (kinds != _ATTACHED)

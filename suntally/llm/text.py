@@ -1,20 +1,27 @@
 """Texts as NumPy arrays, so that a task splits and hashes a batch without a Python loop over its words."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from suntally.llm.arrays import STRIDE, bounds_of, mix, owners
+from suntally.session import settings_applied
 
 # Tasks work on about this much text at a time, which bounds their memory and keeps the arrays in the CPU's cache.
 SLICE_BYTES = 1 << 18
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark hands texts to Python a few slices at a time, since larger batches only cost memory."""
+    return settings_applied(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 16 * SLICE_BYTES})
+
+
 def whole_text(column: str = "text") -> Column:
     """The text as every operator reads it: null is empty, and broken UTF-8 becomes replacement characters."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
