@@ -34,8 +34,10 @@ from suntally.session import materialize
 BAND_ROWS = 5
 # Bands are added until a pair exactly at the threshold shares none of them with at most this chance.
 MISS_CHANCE = 1e-5
-# A tile compares two blocks, each of about this many documents or shingles, whichever is reached first.
-BLOCK_DOCUMENTS, BLOCK_SHINGLES = 128, 1 << 18
+# A tile compares two blocks, each of up to about this many documents or shingles, whichever is reached first.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1 << 19
+# Blocks are only a quarter full until there are this many, so that a modest crowd is spread over the tasks too.
+AMPLE_BLOCKS = 16
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -152,7 +154,7 @@ def _links_past_leaders(buckets: DataFrame, bags: DataFrame, threshold: float) -
         .agg(F.collect_list("shingle").alias("shared"))
         .where(_similar(F.size("shared"), F.col("weight") + F.size("shared"), threshold))
     )
-    still_open = materialize(_across_classes(contested.join(suspects, "doc_id", "left_semi"), "bucket"))
+    still_open = materialize(_across_classes(_able_to_link(contested, suspects, threshold), "bucket"))
     stars = still_open.join(summaries(still_open, "bucket", first=F.min("doc_id")), "bucket").select("doc_id", "first")
     compared = suspects.join(still_open, "doc_id", "left_semi")
     tiles = _tiles(materialize(with_root(compared, connected_components(stars), "doc_id", "crowd")))
@@ -160,7 +162,15 @@ def _links_past_leaders(buckets: DataFrame, bags: DataFrame, threshold: float) -
     def spanning_links(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, threshold)
 
-    return tiles.groupBy("crowd", "low", "high").applyInArrow(spanning_links, "one long, other long")
+    return tiles.groupBy("tile").applyInArrow(spanning_links, "one long, other long")
+
+
+def _able_to_link(buckets: DataFrame, suspects: DataFrame, threshold: float) -> DataFrame:
+    """The suspects in each bucket who would be similar to the lightest one there if it had all that they share."""
+    sizes = suspects.select("doc_id", "weight", F.size("shared").alias("shared"))
+    entries = materialize(buckets.select("bucket", "doc_id", "class_id").join(sizes, "doc_id"))
+    rivals = entries.join(summaries(entries, "bucket", lightest=F.min("weight")), "bucket")
+    return rivals.where(_similar(F.col("shared"), F.col("weight") + F.col("lightest"), threshold))
 
 
 def _across_classes(rows: DataFrame, key: str) -> DataFrame:
@@ -170,26 +180,32 @@ def _across_classes(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _tiles(suspects: DataFrame) -> DataFrame:
-    """Each document in the tiles (``low``, ``high``) where it meets the rest of its crowd of connected buckets.
+    """Each document in every ``tile`` where it meets the rest of its crowd of connected buckets.
 
     The largest class of a crowd fills the last blocks, which need not meet each other.
     """
+
+    def blocks(room: Column) -> Column:
+        needed = room / BLOCK_SHINGLES
+        return F.ceil(F.greatest(needed, F.least(4 * needed, F.lit(AMPLE_BLOCKS))))
+
     room = F.greatest(F.size("shared"), F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))
     classes = suspects.groupBy("crowd", "class_id").agg(F.sum(room).alias("room"))
     crowds = summaries(
         classes,
         "crowd",
         largest=F.max(F.struct("room", "class_id"))["class_id"],
-        settled_blocks=F.ceil(F.max("room") / BLOCK_SHINGLES),
-        open_blocks=F.ceil((F.sum("room") - F.max("room")) / BLOCK_SHINGLES),
+        settled_blocks=blocks(F.max("room")),
+        open_blocks=blocks(F.sum("room") - F.max("room")),
     )
     settled, draw = F.col("class_id") == F.col("largest"), F.xxhash64("doc_id")
     opened, closed = F.col("open_blocks"), F.col("settled_blocks")
     block = F.when(settled, opened + F.pmod(draw, closed)).otherwise(F.pmod(draw, opened))
     partners = F.sequence(F.lit(0), F.when(settled, opened).otherwise(opened + closed) - 1)
     placed = suspects.join(crowds, "crowd").withColumn("partner", F.explode(partners))
-    corners = F.least(block, "partner").alias("low"), F.greatest(block, "partner").alias("high")
-    return placed.select("crowd", *corners, F.col("class_id").cast("long"), "weight", "shared")
+    # As one column, the key keeps Spark from leaving all tiles of a crowd in the task that joined it.
+    tile = F.xxhash64("crowd", F.least(block, "partner"), F.greatest(block, "partner"))
+    return placed.select(tile.alias("tile"), F.col("class_id").cast("long"), "weight", "shared")
 
 
 def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:

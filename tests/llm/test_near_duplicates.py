@@ -77,7 +77,7 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spa
 
 @pytest.mark.parametrize("leaders_help", [True, False])
 def test_no_link_is_lost_in_a_crowd_that_hovers_around_the_threshold(spark, monkeypatch, leaders_help):
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 64)
     if not leaders_help:
         monkeypatch.setattr(near_duplicates, "_links_to_leaders", lambda rows, *_: pairs_only(rows))
     texts = {number: edited(prose(4, 150), number, 2 + number % 2) for number in range(120)}
@@ -94,6 +94,13 @@ def test_no_link_is_lost_in_a_crowd_that_hovers_around_the_threshold(spark, monk
     assert classes_of(spark, texts) == expected
 
 
+def test_texts_from_one_template_just_below_the_threshold_are_cleared_without_comparing_them(spark, monkeypatch):
+    compared, tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda rows: compared.append(rows.count()) or tiles(rows))
+    texts = {number: f"{prose(-1, 104)} {prose(10 + number, 14)}" for number in range(300)}
+    assert classes_of(spark, texts) == {number: number for number in texts} and compared == [0]
+
+
 def test_large_groups_of_exact_and_near_copies_form_one_class(spark):
     texts = {number: edited(prose(6, 300), number, number % 2) for number in range(3000)}
     assert set(classes_of(spark, texts).values()) == {0}
