@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from suntally.sources import folders
 
+# By default Spark leaves a skewed join whole if splitting it would cost the next step a shuffle.
+SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # Results do not depend on these settings, only speed does.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +26,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    **SPLIT_SKEWED_JOINS,
 }
 
 # Rows of a few numbers each: some tens of megabytes in a hash table.
@@ -78,7 +82,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, whose true size tells Spark whether it may be broadcast."""
     folder = work_folder(rows.sparkSession, "table")
-    rows.write.mode("append").parquet(folder)
+    with settings_applied(rows.sparkSession, SPLIT_SKEWED_JOINS):
+        rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
