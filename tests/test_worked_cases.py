@@ -422,10 +422,10 @@ case(
 case(
     "counter_power_agreement",
     "hours counted_wh integrated_wh ratio",
-    (0.1, 400, 200, 2),
+    (0.05, 400, 100, 4),
     meter=[
         {**counters((at(time), kwh, 0))[0], "power_in": kw, "power_out": 0}
-        for time, kwh, kw in (("12:00:00", 1, 1), ("12:06:00", 1.4, 3), ("12:07:00", 0, 3))
+        for time, kwh, kw in (("12:00:00", 1, 1), ("12:03:00", 1.4, 3), ("12:04:00", 0, 3), ("12:09:01", 1, 3))
     ],
 )
 
