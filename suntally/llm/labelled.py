@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.llm.text import small_batches, whole_text
+from suntally.llm.text import release_memory, small_batches, whole_text
 
 Learner = Callable[[Iterator[pa.RecordBatch]], tuple]
 
@@ -39,9 +39,7 @@ def fit_on_sample(documents: DataFrame, labels: DataFrame, learner: Learner, bou
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parameters = pickle.dumps(learner(_within(batches, bound.text_bytes)))
-        # The Python worker lives on for later tasks, and would keep the sample's memory all that time.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
         yield pa.record_batch({"parameters": [parameters]})
 
     fitted = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id")).mapInArrow(fit, "parameters binary")

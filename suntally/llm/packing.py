@@ -6,16 +6,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.llm.arrays import bounds_of, list_array, owners, places
+from suntally.llm.arrays import bounds_of, group_sums, owners, places
 from suntally.llm.patterns import Layout, plan_layouts
 from suntally.llm.pretokens import PreTokenizer, read_tokenizer
-from suntally.llm.text import slices, small_batches, whole_text
+from suntally.llm.text import release_memory, row_ranges, small_batches, whole_text
 from suntally.session import local_rows, materialize
 
+# So much text is turned into ids at a time.
+_ENCODED_BYTES = 1 << 20
 # The pieces of one length are numbered in shards of about this size, so a common length is spread over many tasks.
 _SHARD_PIECES = 256
 _MOST_SHARDS = 4096
@@ -75,20 +76,22 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pieces(definition: str, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    splitter, ending = PreTokenizer(definition), end_id.to_bytes(4, "little")
+    splitter = PreTokenizer(definition)
     for batch in batches:
-        for rows, texts in slices(batch["text"]):
-            pre_tokens, counts = splitter.cut(texts)
-            ids = pc.binary_join(list_array(splitter.packed_ids(pre_tokens), counts), b"")
-            yield _cut(batch["doc_id"][rows], pc.binary_join_element_wise(ids, ending, b""), capacity)
+        for rows in row_ranges(batch["text"], _ENCODED_BYTES):
+            distinct, order, counts = splitter.split(batch["text"][rows])
+            words = splitter.ids_of(distinct).take(order)
+            sizes = group_sums(words.value_lengths().to_numpy(), counts, np.int64)
+            ids = np.insert(words.flatten().to_numpy(), bounds_of(sizes)[1:], end_id)
+            yield _cut(batch["doc_id"][rows], ids, sizes + 1, capacity)
+            release_memory()
 
 
-def _cut(doc_ids: pa.Array, ids: pa.Array, capacity: int) -> pa.RecordBatch:
-    sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
+def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     piece_counts = -(-sizes // capacity)
     document, piece = owners(piece_counts), places(piece_counts)
     lengths = np.minimum(sizes[document] - piece * capacity, capacity)
-    buffers = [None, pa.py_buffer((4 * bounds_of(lengths)).astype(np.int32)), ids.buffers()[2]]
+    buffers = [None, pa.py_buffer((4 * bounds_of(lengths)).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),

@@ -11,15 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from suntally.llm.arrays import bounds_of
-from suntally.llm.text import Texts, slices
+from suntally.llm.arrays import bounds_of, list_array
+from suntally.llm.text import Texts, release_memory, slices
 
 _SPACE, _ATTACHED, _LETTER, _DIGIT, _SYMBOL = range(5)
 _EXAMPLES = {_LETTER: "a", _DIGIT: "1", _SYMBOL: "!"}
 _SELF_CHECK = "It's 3:45pm --  don't\n\nstop (éh, naïve?)\tx2y... "
 _WORDS_PER_CALL = 64
-# A task remembers the ids of up to this many pre-tokens of up to this many bytes, and then starts afresh.
-_MOST_REMEMBERED, _LONGEST_REMEMBERED = 1 << 19, 32
+# A task remembers the ids of this much distinct text, and then starts afresh.
+_REMEMBERED_BYTES = 8 << 20
 
 
 def read_tokenizer(path: str) -> str:
@@ -48,7 +48,8 @@ class PreTokenizer:
         self._tokenizer.no_padding()
         self._specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._kinds: dict[str, int] = {}
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = _remembered([], [])
+        release_memory()
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens of the texts, the index there of every occurrence, and the count per text."""
@@ -77,21 +78,19 @@ class PreTokenizer:
             starts.extend([first + start for start, _ in encoding.offsets])
         return np.array(ids, "<u4"), np.diff(np.array(starts).searchsorted(edges))
 
-    def packed_ids(self, pre_tokens: pa.Array) -> pa.Array:
-        """Each pre-token's ids as little-endian 32-bit numbers. Only those not met lately are encoded."""
-        if len(self._remembered) > _MOST_REMEMBERED:
-            self._remembered.clear()
-        numbered = pre_tokens.dictionary_encode()
-        words = numbered.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._remembered.get, words))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        ids, counts = self.encode(numbered.dictionary.take(np.array(new, np.int64)))
-        data = ids.tobytes()
-        for index, (start, end) in zip(new, pairwise((4 * bounds_of(counts)).tolist()), strict=True):
-            packed[index] = data[start:end]
-            if len(words[index]) <= _LONGEST_REMEMBERED:
-                self._remembered[words[index]] = packed[index]
-        return pa.array(packed, pa.binary()).take(numbered.indices)
+    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each of the ``distinct`` pre-tokens. Only those not met lately are encoded."""
+        if self._remembered["pre_token"].nbytes > _REMEMBERED_BYTES:
+            self._remembered = _remembered([], [])
+        # The remembered ones are looked up among the fewer new ones, which keeps the hash table small.
+        places = pc.index_in(self._remembered["pre_token"], distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._remembered) + np.arange(len(new))
+        self._remembered = pa.concat_batches([self._remembered, _remembered(new, list_array(*self.encode(new)))])
+        return self._remembered["ids"].take(rows)
 
     def cut(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
         """All pre-tokens of the texts in order, and the count per text."""
@@ -129,3 +128,7 @@ class PreTokenizer:
             if len(pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(run) if normalizer else run)) == 1:
                 return kind
         return _SPACE if char.isspace() else _ATTACHED
+
+
+def _remembered(pre_tokens: pa.Array | list, ids: pa.ListArray | list) -> pa.RecordBatch:
+    return pa.record_batch([pre_tokens, ids], pa.schema({"pre_token": pa.string(), "ids": pa.list_(pa.uint32())}))

@@ -22,6 +22,12 @@ def small_batches(spark: SparkSession) -> AbstractContextManager:
     return settings_applied(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 16 * SLICE_BYTES})
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system. A Python worker outlives its task, and would keep it all that time."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def whole_text(column: str = "text") -> Column:
     """The text as every operator reads it: null is empty, and broken UTF-8 becomes replacement characters."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -84,16 +90,21 @@ class Texts:
         return mix((running[ends] - running[starts]) * powers[size - starts] * pow(STRIDE, -size, 1 << 64))
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[slice, Texts]]:
-    """Consecutive rows of about ``SLICE_BYTES`` each. A text is never cut, however long it is."""
+def row_ranges(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive rows of about ``size`` bytes each. A text is never cut, however long it is."""
     before = bounds_of(pc.binary_length(texts).to_numpy() + 64)
     first = 0
     while first < len(texts):
-        last = max(first + 1, before.searchsorted(before[first] + SLICE_BYTES) - 1)
-        yield slice(first, last), Texts(texts[first:last].to_pylist())
+        last = max(first + 1, before.searchsorted(before[first] + size) - 1)
+        yield slice(first, last)
         first = last
 
 
+def slices(texts: pa.Array) -> Iterator[tuple[slice, Texts]]:
+    """The ranges of ``SLICE_BYTES`` with their texts."""
+    return ((rows, Texts(texts[rows].to_pylist())) for rows in row_ranges(texts, SLICE_BYTES))
+
+
 def per_text(function: Callable[[Texts], pa.Array], return_type: str, column: str = "text") -> Column:
     """A column with the value that ``function`` gives for each whole text.
 

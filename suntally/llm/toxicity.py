@@ -128,8 +128,8 @@ def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray
 
     features = _recurring([batch["text"].filter(pc.greater(batch["label"], 0)) for batch in sample])
     examples, holders = [], np.zeros((2, len(features)))
-    for batch in sample:
-        for _, texts in slices(batch["text"]):
+    while sample:
+        for _, texts in slices(sample.pop(0)["text"]):
             held, counts = _held(texts, features)
             examples += np.split(held.astype(np.int32), bounds_of(counts)[1:-1])
     for held, label in zip(examples, labels, strict=True):
@@ -138,7 +138,7 @@ def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray
     shares = (np.bincount(labels, minlength=2)[:, None] + 1) / (len(labels) + 2)
     harmless, toxic = np.log(holders / shares + _PRIOR_DOCUMENTS)
     values = np.append(np.maximum(toxic - harmless, 0), _CONSTANT)
-    examples = [np.append(held[values[held] > 0], len(features)) for held in examples]
+    examples = [np.append(held[values[held] > 0], np.int32(len(features))) for held in examples]
     weights = learner.fit(examples, labels, values) * values
     kept = np.flatnonzero(weights[:-1])
     return features[kept], weights[kept], weights[-1]
