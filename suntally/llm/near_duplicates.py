@@ -168,9 +168,10 @@ def _links_past_leaders(buckets: DataFrame, bags: DataFrame, threshold: float) -
 def _able_to_link(buckets: DataFrame, suspects: DataFrame, threshold: float) -> DataFrame:
     """The suspects in each bucket who would be similar to the lightest one there if it had all that they share."""
     sizes = suspects.select("doc_id", "weight", F.size("shared").alias("shared"))
-    entries = materialize(buckets.select("bucket", "doc_id", "class_id").join(sizes, "doc_id"))
+    entries = buckets.select("bucket", "doc_id", "class_id").join(sizes, "doc_id")
     rivals = entries.join(summaries(entries, "bucket", lightest=F.min("weight")), "bucket")
-    return rivals.where(_similar(F.col("shared"), F.col("weight") + F.col("lightest"), threshold))
+    # Stored, because Spark does not split a join whose partitioning the next step would reuse.
+    return materialize(rivals.where(_similar(F.col("shared"), F.col("weight") + F.col("lightest"), threshold)))
 
 
 def _across_classes(rows: DataFrame, key: str) -> DataFrame:
