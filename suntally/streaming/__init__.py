@@ -1,5 +1,5 @@
 """Jobs that keep tables current as files arrive. Each returns its started ``StreamingQuery``.
 
 Results depend neither on batch boundaries nor on restarts: Spark repeats a batch that did not finish, and
-every write here can be repeated. Time is the data's wall clock, never the machine's.
+every write here can be repeated. Results go by the data's wall clock, never the machine's.
 """
