@@ -78,9 +78,9 @@ class Texts:
         edges = np.flatnonzero(kinds != np.roll(kinds, 1))
         opening = np.flatnonzero(kinds[edges] != 0)
         starts, ends = edges[opening], edges[opening + 1]
-        return Tokens(starts, ends, self._hashes(starts, ends), np.diff(starts.searchsorted(self.bounds)))
+        return Tokens(starts, ends, self.hashes(starts, ends), np.diff(starts.searchsorted(self.bounds)))
 
-    def _hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A polynomial hash of each stretch that ignores case, from running sums over the batch."""
         size = len(self.points)
         powers = np.full(size + 1, STRIDE, np.uint64).cumprod()

@@ -2,8 +2,12 @@
 
 A feature is a word, or two words next to each other or up to two words apart, named by a 64-bit hash. Its value in
 a document that holds it is the log of how much likelier toxic documents are to hold it (Wang and Manning, 2012),
-and nothing if they are not, so harmless text cannot dilute an insult. FTRL-proximal (McMahan et al., 2013) gives
-each weight a rate of its own, and its L1 term leaves most at exactly zero; only the others are broadcast.
+and nothing if they are not. FTRL-proximal (McMahan et al., 2013) gives each weight a rate of its own, and its L1
+term leaves most at exactly zero; only the others are broadcast.
+
+Two sets of weights are fitted, and a text gets the higher of their scores. The first sees only which features are
+present, so harmless text cannot dilute an insult. The second also sees graded features: how often and how densely
+each word and each stem occurs. It finds inflections that the labels lack, and words that offend only in numbers.
 """
 
 from collections.abc import Iterator
@@ -19,9 +23,15 @@ from pyspark.sql import functions as F
 
 from suntally.llm.arrays import bounds_of, combine, group_sums, owners, sigmoid, tally, top_bits
 from suntally.llm.labelled import SampleBound, fit_on_sample, known_labels
-from suntally.llm.text import Texts, per_text, slices
+from suntally.llm.text import Texts, Tokens, per_text, slices
 
 _FARTHEST_PARTNER = 3
+# A stem is the beginning of a word, which needs no knowledge of its language.
+_STEM_LENGTHS = np.array([3, 5, 7])
+# What a word or stem must reach for each grade: a number of occurrences, and a share of the text's words.
+_GRADE_COUNTS, _GRADE_SHARES = np.array([(1, 0), (2, 0), (1, 1 / 512), (1, 1 / 256), (1, 1 / 128)]).T
+# The bit that is set in the hashes of graded features, and in no others.
+_GRADED = np.uint64(1)
 # Pseudo-documents that pull a rare feature's value towards nothing.
 _PRIOR_DOCUMENTS = 10
 # The constant feature is larger than most others, so that its weight settles first.
@@ -55,11 +65,14 @@ class Ftrl:
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted hashes of the features that count, what each adds to the log-odds, and the log-odds without any."""
+    """The sorted hashes of the features that count, what each adds to the log-odds, and the log-odds without any.
+
+    The last axis of ``weights`` and ``bias`` holds the two fits: without the graded features, and with them.
+    """
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
+    bias: np.ndarray
 
 
 def fit_toxicity(
@@ -90,7 +103,7 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     def chances(texts: Texts) -> pa.Array:
         features, weights, bias = shared.value
         held, counts = _held(texts, features)
-        return pa.array(sigmoid(bias + group_sums(weights[held], counts)))
+        return pa.array(sigmoid(bias + group_sums(weights[held], counts)).max(axis=1))
 
     return per_text(chances, "double")
 
@@ -104,7 +117,19 @@ def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         partners = spaced[positions + distance]
         hashes.append(combine(words.hashes + distance, partners)[partners != 0])
         numbers.append(numbers[0][partners != 0])
-    return np.concatenate(hashes), np.concatenate(numbers)
+    graded, graded_numbers = _graded_features(texts, words)
+    return np.append(np.concatenate(hashes) & ~_GRADED, graded), np.concatenate([*numbers, graded_numbers])
+
+
+def _graded_features(texts: Texts, words: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each grade that each word and stem reaches in a text, and the number of that text."""
+    word, stem = np.nonzero((words.ends - words.starts)[:, None] >= _STEM_LENGTHS)
+    stems = texts.hashes(words.starts[word], words.starts[word] + _STEM_LENGTHS[stem])
+    hashes, numbers = np.append(words.hashes, combine(stems, stem)), owners(words.counts)
+    terms, occurrences, distinct = tally(top_bits(hashes, 32), np.append(numbers, numbers[word]), len(texts))
+    needed = np.maximum(_GRADE_COUNTS, words.counts[:, None] * _GRADE_SHARES)
+    term, grade = np.nonzero(occurrences[:, None] >= np.repeat(needed, distinct, axis=0))
+    return combine(terms[term], grade) | _GRADED, owners(distinct)[term]
 
 
 def _held(texts: Texts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,30 +145,35 @@ def _held(texts: Texts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return held, counts
 
 
-def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, float]:
+def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sample = list(batches)
     labels = np.array([label > 0 for batch in sample for label in batch["label"].to_pylist()], bool)
     if not labels.any():
-        return np.zeros(0, np.uint64), np.zeros(0), -np.log(len(labels) + 2)
+        return np.zeros(0, np.uint64), np.zeros((0, 2)), np.full(2, -np.log(len(labels) + 2))
 
     features = _recurring([batch["text"].filter(pc.greater(batch["label"], 0)) for batch in sample])
-    examples, holders = [], np.zeros((2, len(features)))
-    while sample:
-        for _, texts in slices(sample.pop(0)["text"]):
-            held, counts = _held(texts, features)
-            examples += np.split(held.astype(np.int32), bounds_of(counts)[1:-1])
-    for held, label in zip(examples, labels, strict=True):
+    holders = np.zeros((2, len(features)))
+    for held, label in zip(_examples(sample, features), labels, strict=True):
         holders[int(label), held] += 1
 
     shares = (np.bincount(labels, minlength=2)[:, None] + 1) / (len(labels) + 2)
     harmless, toxic = np.log(holders / shares + _PRIOR_DOCUMENTS)
     values = np.append(np.maximum(toxic - harmless, 0), _CONSTANT)
-    examples = [np.append(held[values[held] > 0], np.int32(len(features))) for held in examples]
-    weights = learner.fit(examples, labels, values) * values
-    kept = np.flatnonzero(weights[:-1])
+    examples = [np.append(held[values[held] > 0], np.int32(len(features))) for held in _examples(sample, features)]
+    ungraded = values * np.append(features & _GRADED == 0, True)
+    weights = np.column_stack([learner.fit(examples, labels, seen) * seen for seen in (ungraded, values)])
+    kept = np.flatnonzero(weights[:-1].any(axis=1))
     return features[kept], weights[kept], weights[-1]
 
 
+def _examples(sample: list[pa.RecordBatch], features: np.ndarray) -> Iterator[np.ndarray]:
+    """The features that each text holds. They take more memory than the texts, so they are found anew for each use."""
+    for batch in sample:
+        for _, texts in slices(batch["text"]):
+            held, counts = _held(texts, features)
+            yield from np.split(held.astype(np.int32), bounds_of(counts)[1:-1])
+
+
 def _recurring(text_batches: list[pa.Array]) -> np.ndarray:
     """The sorted features that occur more than once in the texts. No weight could be learned for the others."""
     hashes = np.concatenate([_features(texts)[0] for batch in text_batches for _, texts in slices(batch)])

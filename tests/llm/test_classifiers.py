@@ -12,7 +12,16 @@ from suntally.llm.factorisation import SparseRows, fit_machine, margins
 from suntally.llm.labelled import SampleBound, fit_on_sample, known_labels
 from suntally.llm.quality import fit_quality, score_quality
 from suntally.llm.toxicity import Ftrl, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, ids_of, odd_documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_ROWS,
+    documents,
+    ids_of,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+    word_number,
+)
 
 MODELS = {"toxic": (fit_toxicity, score_toxicity), "quality": (fit_quality, score_quality)}
 # For each label: its plan, the number of folds, and the fold that is held out.
@@ -23,7 +32,7 @@ def labels_of(spark, name: str, rows):
     return spark.createDataFrame(list(rows), f"doc_id long, {name} int")
 
 
-@pytest.mark.parametrize(("label", "rare", "least_recall"), [("toxic", 1, 0.8), ("quality", 0, 0.97)])
+@pytest.mark.parametrize(("label", "rare", "least_recall"), [("toxic", 1, 0.9), ("quality", 0, 0.97)])
 def test_held_out_accuracy(spark, larger_dir, label, rare, least_recall):
     scores = PLANS[label][0](spark, larger_dir)
     tested = scores.where("held_out").join(plans.read_table(spark, larger_dir, "labels"), "doc_id").toPandas()
@@ -79,6 +88,22 @@ def test_an_insult_of_two_harmless_words_is_found_with_a_word_between_and_after_
     assert len(model.features) < 5
 
 
+def test_an_inflection_that_no_labelled_text_holds_is_found_by_its_stem(spark):
+    texts = {n: prose(n, 60) + (f" nitwit{word_number(n)}" if n % 4 == 0 else "") for n in range(200)}
+    model = fit_toxicity(documents(spark, texts), labels_of(spark, "toxic", ((n, int(n % 4 == 0)) for n in texts)))
+    unseen = documents(spark, {1: f"{prose(301, 60)} Nitwitted!", 2: f"{prose(302, 60)} knitted"})
+    assert set(ids_of(drop_toxic(unseen, model).collect())) == {2}
+
+
+def test_a_word_that_harmless_texts_hold_too_offends_only_in_numbers(spark):
+    def text(seed: int, uses: int) -> str:
+        return " rat ".join(prose(10 * seed + part, 600 // (uses + 1)) for part in range(uses + 1))
+
+    texts = {n: text(n, 7 if n % 4 == 0 else 1) for n in range(200)}
+    model = fit_toxicity(documents(spark, texts), labels_of(spark, "toxic", ((n, int(n % 4 == 0)) for n in texts)))
+    assert set(ids_of(drop_toxic(documents(spark, {1: text(301, 7), 2: text(302, 1)}), model).collect())) == {2}
+
+
 def test_the_l1_term_leaves_a_rare_weight_at_exactly_zero():
     examples, labels = [np.array([0, 2]), *[np.array([0]), np.array([1])] * 20], np.array([1, *[1, 0] * 20])
     sparse, dense = (Ftrl(l1=l1).fit(examples, labels, np.ones(3)) for l1 in (2, 0))
