@@ -21,6 +21,8 @@ _COLUMN_GAP = 2
 # A longer cell is written in full but does not widen its column, which would pad every other row as far.
 _WIDEST_COLUMN = 80
 _WIDEST_SPAN = 64
+# The Roman numerals, from the largest down.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -52,7 +54,9 @@ class _Flow:
 
     def __init__(self, block: Element):
         self.parts, self._block, self._line_feeds, self._space = [], block, 0, False
-        self._number = _whole_number(block, "start", 1)
+        self._step = -1 if "reversed" in block.attributes else 1
+        first = 1 if self._step > 0 else sum(getattr(child, "tag", None) == "li" for child in block.children)
+        self._number = _whole_number(block, "start", first)
 
     def add_children(self, parent: Element, verbatim: bool) -> None:
         for child in parent.children:
@@ -86,8 +90,9 @@ class _Flow:
             self._write(_table(block))
         elif block.tag == "li":
             number = _whole_number(block, "value", self._number)
-            self._number = number + 1
-            self._write(_hanging(render(block), f"{number}. " if self._block.tag == "ol" else "- "))
+            self._number = number + self._step
+            marker = f"{_numeral(number, self._block.attributes.get('type'))}. " if self._block.tag == "ol" else "- "
+            self._write(_hanging(render(block), marker))
         elif block.tag in ("blockquote", "dd") or block.tag in LISTS and self._block.tag in LISTS:
             self._write(_hanging(render(block), "  "))
         else:
@@ -106,6 +111,20 @@ def _hanging(text: str, marker: str) -> str:
     return text and marker + re.sub(r"\n(?=.)", "\n" + " " * len(marker), text)
 
 
+def _numeral(number: int, style: str | None) -> str:
+    """``number`` in letters (style ``a``) or Roman numerals (``i``), in the style's case; else in digits."""
+    written, rest = "", number
+    if style in ("a", "A"):
+        while rest > 0:
+            rest, letter = divmod(rest - 1, 26)
+            written = chr(ord("a") + letter) + written
+    elif style in ("i", "I") and 0 < number < 4000:
+        for sign, value in _ROMAN.items():
+            times, rest = divmod(rest, value)
+            written += sign * times
+    return (written.upper() if style in ("A", "I") else written) or str(number)
+
+
 def _whole_number(element: Element, attribute: str, default: int) -> int:
     value = element.attributes.get(attribute)
     return int(value) if value and re.fullmatch(r" *-?[0-9]{1,9} *", value) else default

@@ -77,8 +77,9 @@ class Element:
         closed = "hidden" in attributes or self.tag == "dialog" and "open" not in attributes
         style = {"display": "none"} if closed else {}
         if styles:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (self.tag, *classes, f"#{attributes.get('id', '')}"):
+            classes = (f"{tag}.{name}" for tag in ("", self.tag) for name in attributes.get("class", "").split())
+            own = f"#{attributes.get('id', '')}"
+            for selector in (self.tag, *classes, own, self.tag + own):
                 style |= styles.get(selector, ())
         if "style" in attributes:
             style |= _DECLARATION.findall(attributes["style"].lower())
@@ -91,10 +92,17 @@ class Page:
     """The ``title`` of a page, and a tree under ``body`` of just what it shows."""
 
     def __init__(self, html: str):
-        self.title, self.body = None, Element("body")
-        self._open, self._open_count, self._styles = [self.body], Counter(), {}
         html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
-        html, position = _ENDLESS_REFERENCE.sub("\ufffd", html), 0
+        html = _ENDLESS_REFERENCE.sub("\ufffd", html)
+        self._build(html, {})
+        # A style sheet also governs what stands before it, so a page that has rules is built again with all of them.
+        if self._declared:
+            self._build(html, self._declared)
+
+    def _build(self, html: str, styles: Styles) -> None:
+        self.title, self.body = None, Element("body")
+        self._open, self._open_count, self._styles, self._declared = [self.body], Counter(), styles, {}
+        position = 0
         while match := _MARKUP.search(html, position):
             self._add_text(unescape(html[position : match.start()]))
             closing, name, markup = match.groups()
@@ -175,5 +183,5 @@ class Page:
         for selectors, brace, body in zip(parts[::2], parts[1::2], parts[2::2], strict=False):
             if brace == "{" and depth == 0 and (declared := _DECLARATION.findall(body.lower())):
                 for selector in selectors.rpartition(";")[2].split(","):
-                    self._styles.setdefault(selector.strip(), {}).update(declared)
+                    self._declared.setdefault(selector.strip(), {}).update(declared)
             depth = max(depth + (1 if brace == "{" else -1), 0)

@@ -38,6 +38,11 @@ LAYOUTS = {
     "<b><p>one </b>paragraph</p>": "one paragraph",
     "<style>/* p{display:none} */ .ad, aside {display: none} #own{display:block} @media print { p{display:none} }"
     "</style><p class='big ad'>no<p class=ad id=own>yes<aside>no</aside><p>too": "yes\n\ntoo",
+    "<p class=ad>no<p>yes</p><style>.ad{display:none}</style>": "yes",
+    "<style>p{display:none}</style><p>yes</p><style>p{display:block}</style>": "yes",
+    "<style>b.ad, i#own{display:none} .ad{display:inline}</style><b class=ad>no</b><i id=own>no</i><u class=ad>a": "a",
+    "<ol reversed><li>a<li hidden>no<li>b</ol><ol type=a start=26><li>c<li>d</ol>": "2. a\n1. b\n\nz. c\naa. d",
+    "<ol type=I start=1994><li>a<li value=0>b</ol>": "MCMXCIV. a\n0. b",
 }
 STRUCTURE = "a b blockquote br caption dd div dl dt h1 li ol option p pre select table tbody td th thead tr ul".split()
 
