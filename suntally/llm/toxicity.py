@@ -2,7 +2,7 @@
 
 A feature is a word, or two words next to each other or up to two words apart, named by a 64-bit hash. Its value in
 a document that holds it is the log of how much likelier toxic documents are to hold it (Wang and Manning, 2012),
-and nothing if they are not. FTRL-proximal (McMahan et al., 2013) gives each weight a rate of its own, and its L1
+and nothing if they hardly are. FTRL-proximal (McMahan et al., 2013) gives each weight a rate of its own, and its L1
 term leaves most at exactly zero; only the others are broadcast.
 
 Two sets of weights are fitted, and a text gets the higher of their scores. The first sees only which features are
@@ -34,6 +34,8 @@ _GRADE_COUNTS, _GRADE_SHARES = np.array([(1, 0), (2, 0), (1, 1 / 512), (1, 1 / 2
 _GRADED = np.uint64(1)
 # Pseudo-documents that pull a rare feature's value towards nothing.
 _PRIOR_DOCUMENTS = 10
+# Features of a smaller value are left out. They are most of every text, and their lead is mere chance.
+_LEAST_VALUE = 0.5
 # The constant feature is larger than most others, so that its weight settles first.
 _CONSTANT = 3.0
 
@@ -98,11 +100,11 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    shared = spark.sparkContext.broadcast(tuple(model))
+    shared = spark.sparkContext.broadcast((*model, _bitmap(model.features)))
 
     def chances(texts: Texts) -> pa.Array:
-        features, weights, bias = shared.value
-        held, counts = _held(texts, features)
+        features, weights, bias, bitmap = shared.value
+        held, counts = _held(texts, features, bitmap)
         return pa.array(sigmoid(bias + group_sums(weights[held], counts)).max(axis=1))
 
     return per_text(chances, "double")
@@ -132,13 +134,19 @@ def _graded_features(texts: Texts, words: Tokens) -> tuple[np.ndarray, np.ndarra
     return combine(terms[term], grade) | _GRADED, owners(distinct)[term]
 
 
-def _held(texts: Texts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the sorted ``features`` each text holds, and how many. A bitmap spares most of the searches."""
-    hashes, numbers = _features(texts)
-    bits = len(features).bit_length() + 5
+def _bitmap(features: np.ndarray) -> np.ndarray:
+    """Which leading bits the features have. It rules out most other hashes without a search."""
+    bits = len(features).bit_length() + 4
     bitmap = np.zeros(1 << bits, bool)
     bitmap[top_bits(features, bits)] = True
-    likely = np.flatnonzero(bitmap[top_bits(hashes, bits)])
+    return bitmap
+
+
+def _held(texts: Texts, features: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted ``features`` each text holds, and how many. Searches go in order, to stay in the cache."""
+    hashes, numbers = _features(texts)
+    likely = np.flatnonzero(bitmap.take(top_bits(hashes, len(bitmap).bit_length() - 1)))
+    likely = likely[hashes[likely].argsort()]
     nearest = np.minimum(features.searchsorted(hashes[likely]), len(features) - 1)
     found = features[nearest] == hashes[likely]
     held, _, counts = tally(nearest[found], numbers[likely[found]], len(texts))
@@ -152,28 +160,24 @@ def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray
         return np.zeros(0, np.uint64), np.zeros((0, 2)), np.full(2, -np.log(len(labels) + 2))
 
     features = _recurring([batch["text"].filter(pc.greater(batch["label"], 0)) for batch in sample])
-    holders = np.zeros((2, len(features)))
-    for held, label in zip(_examples(sample, features), labels, strict=True):
+    examples, holders, bitmap = [], np.zeros((2, len(features))), _bitmap(features)
+    while sample:
+        for _, texts in slices(sample.pop(0)["text"]):
+            held, counts = _held(texts, features, bitmap)
+            examples += np.split(held.astype(np.int32), bounds_of(counts)[1:-1])
+    for held, label in zip(examples, labels, strict=True):
         holders[int(label), held] += 1
 
     shares = (np.bincount(labels, minlength=2)[:, None] + 1) / (len(labels) + 2)
     harmless, toxic = np.log(holders / shares + _PRIOR_DOCUMENTS)
-    values = np.append(np.maximum(toxic - harmless, 0), _CONSTANT)
-    examples = [np.append(held[values[held] > 0], np.int32(len(features))) for held in _examples(sample, features)]
+    values = np.append(np.where(toxic - harmless >= _LEAST_VALUE, toxic - harmless, 0), _CONSTANT)
+    examples = [np.append(held[values[held] > 0], np.int32(len(features))) for held in examples]
     ungraded = values * np.append(features & _GRADED == 0, True)
     weights = np.column_stack([learner.fit(examples, labels, seen) * seen for seen in (ungraded, values)])
     kept = np.flatnonzero(weights[:-1].any(axis=1))
     return features[kept], weights[kept], weights[-1]
 
 
-def _examples(sample: list[pa.RecordBatch], features: np.ndarray) -> Iterator[np.ndarray]:
-    """The features that each text holds. They take more memory than the texts, so they are found anew for each use."""
-    for batch in sample:
-        for _, texts in slices(batch["text"]):
-            held, counts = _held(texts, features)
-            yield from np.split(held.astype(np.int32), bounds_of(counts)[1:-1])
-
-
 def _recurring(text_batches: list[pa.Array]) -> np.ndarray:
     """The sorted features that occur more than once in the texts. No weight could be learned for the others."""
     hashes = np.concatenate([_features(texts)[0] for batch in text_batches for _, texts in slices(batch)])
