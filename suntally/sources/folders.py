@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def full_address(spark: SparkSession, location: str) -> str:
+    """``location`` as a URI that names its file system, so that it means the same on every machine."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def mark(spark: SparkSession, folder: str, name: str) -> None:
     """Put an empty marker file into ``folder``."""
     system, path = _locate(spark, f"{folder}/{name}")
