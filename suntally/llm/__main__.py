@@ -19,6 +19,9 @@ COMMANDS = (
     plans.packed_documents,
     plans.embedding_neighbours,
     plans.page_texts,
+    plans.whitened_embeddings,
+    plans.token_records,
+    plans.infilling_examples,
 )
 
 

@@ -59,5 +59,11 @@ def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), values)
 
 
+def byte_array(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each group as an Arrow array, without a copy."""
+    offsets = (values.itemsize * bounds_of(counts)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)

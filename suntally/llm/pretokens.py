@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -11,8 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from suntally.llm.arrays import bounds_of, list_array
-from suntally.llm.text import Texts, release_memory, slices
+from suntally.llm.arrays import bounds_of, group_sums, list_array
+from suntally.llm.text import Texts, release_memory, row_ranges, seams, slices, utf8_bytes
 
 _SPACE, _ATTACHED, _LETTER, _DIGIT, _SYMBOL = range(5)
 _EXAMPLES = {_LETTER: "a", _DIGIT: "1", _SYMBOL: "!"}
@@ -20,6 +21,8 @@ _SELF_CHECK = "It's 3:45pm --  don't\n\nstop (éh, naïve?)\tx2y... "
 _WORDS_PER_CALL = 64
 # A task remembers the ids of this much distinct text, and then starts afresh.
 _REMEMBERED_BYTES = 8 << 20
+# So much text is turned into ids at a time.
+_ENCODED_BYTES = 1 << 20
 
 
 def read_tokenizer(path: str) -> str:
@@ -51,6 +54,39 @@ class PreTokenizer:
         self._remembered = _remembered([], [])
         release_memory()
 
+    @property
+    def largest_id(self) -> int:
+        return max(self._tokenizer.get_vocab().values())
+
+    def encode_texts(
+        self, texts: pa.Array, end_id: int, dtype: str = "<u4"
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For a few rows at a time, the ids of their texts, each followed by ``end_id``, and how many each has."""
+        for rows in row_ranges(texts, _ENCODED_BYTES):
+            parts, part_counts = self.parts(texts[rows])
+            closing, ids, sizes = np.isin(np.arange(len(parts)), part_counts.cumsum() - 1), [], []
+            for some in row_ranges(parts, _ENCODED_BYTES):
+                distinct, order, counts = self.split(parts[some])
+                words = self.ids_of(distinct).take(order)
+                sizes.append(group_sums(words.value_lengths().to_numpy(), counts, np.int64))
+                ends = sizes[-1].cumsum()[closing[some]]
+                ids.append(np.insert(words.flatten().to_numpy().astype(dtype), ends, end_id))
+            ids = np.concatenate(ids)
+            yield rows, ids, group_sums(np.concatenate(sizes), part_counts) + 1
+
+    def parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts with each long one divided between pre-tokens, without a copy, and each one's number of parts."""
+        data, bounds = utf8_bytes(texts), bounds_of(pc.binary_length(texts).to_numpy())
+        context = max(map(len, self._specials), default=1)
+        inner = [
+            bounds[row] + seam
+            for row in np.flatnonzero(np.diff(bounds) > _ENCODED_BYTES)
+            for _, seam, _ in seams(data[bounds[row] : bounds[row + 1]], self._starts, context)
+        ]
+        offsets = np.sort(np.array([*bounds, *inner], np.int32))
+        parts = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        return parts, 1 + np.diff(np.searchsorted(inner, bounds))
+
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens of the texts, the index there of every occurrence, and the count per text."""
         parts, counts = zip(*(self.cut(part) for _, part in slices(texts)), strict=True)
@@ -94,6 +130,15 @@ class PreTokenizer:
 
     def cut(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
         """All pre-tokens of the texts in order, and the count per text."""
+        starts = self._starts(texts)
+        counts = np.diff(starts.searchsorted(texts.bounds - np.arange(len(texts) + 1)))
+        data = "".join(texts.strings).encode()
+        first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
+        offsets = np.append(first_bytes[starts], len(data)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)), counts
+
+    def _starts(self, texts: Texts) -> np.ndarray:
+        """The character at which each pre-token starts, not counting the line feed after each text."""
         kinds = texts.describe(self._kind)
         before = np.roll(kinds, 1)
         cuts = (kinds != before) & (before != _SPACE) & (kinds != _ATTACHED)
@@ -102,14 +147,7 @@ class PreTokenizer:
             for match in re.finditer(re.escape(special), texts.joined):
                 cuts[match.start() : match.end() + 1] = False
         cuts[texts.bounds[:-1]] = True
-
-        # From here on, positions leave out the line feed after each text.
-        starts = np.flatnonzero(np.delete(cuts, texts.bounds[1:] - 1))
-        counts = np.diff(starts.searchsorted(texts.bounds - np.arange(len(texts) + 1)))
-        data = "".join(texts.strings).encode()
-        first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
-        offsets = np.append(first_bytes[starts], len(data)).astype(np.int32)
-        return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)), counts
+        return np.flatnonzero(np.delete(cuts, texts.bounds[1:] - 1))
 
     def _kind(self, char: str) -> int:
         if char not in self._kinds:

@@ -15,6 +15,7 @@ from suntally.session import settings_applied
 
 # Tasks work on about this much text at a time, which bounds their memory and keeps the arrays in the CPU's cache.
 SLICE_BYTES = 1 << 18
+_PROBE_BYTES = 1 << 13
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager:
@@ -90,16 +91,42 @@ class Texts:
         return mix((running[ends] - running[starts]) * powers[size - starts] * pow(STRIDE, -size, 1 << 64))
 
 
-def row_ranges(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Consecutive rows of about ``size`` bytes each. A text is never cut, however long it is."""
-    before = bounds_of(pc.binary_length(texts).to_numpy() + 64)
-    first = 0
-    while first < len(texts):
-        last = max(first + 1, before.searchsorted(before[first] + size) - 1)
+def utf8_bytes(texts: pa.Array) -> memoryview:
+    """The bytes of all the texts, one after the other, without a copy."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64 if pa.types.is_large_string(texts.type) else np.int32)
+    return memoryview(data or b"").cast("B")[bounds[texts.offset] : bounds[texts.offset + len(texts)]]
+
+
+def size_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive rows whose ``sizes`` add up to less than ``limit``. A larger row has a range of its own."""
+    before, first = bounds_of(sizes + 64), 0
+    while first < len(sizes):
+        last = max(first + 1, before.searchsorted(before[first] + limit) - 1)
         yield slice(first, last)
         first = last
 
 
+def row_ranges(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive rows of about ``size`` bytes of text each, or one longer text alone."""
+    return size_ranges(pc.binary_length(texts).to_numpy(), size)
+
+
+def seams(text: memoryview, starts_of: Callable[[Texts], np.ndarray], context: int) -> Iterator[list[int]]:
+    """Where to divide a long text: at the start of a token, about every ``SLICE_BYTES``.
+
+    Each seam is three offsets in bytes: that of the token, between those of the tokens ``context`` before and after it.
+    A place whose tokens are too long to find as many nearby is passed over.
+    """
+    for place in range(SLICE_BYTES, len(text) - _PROBE_BYTES, SLICE_BYTES):
+        while text[place] & 0xC0 == 0x80:
+            place += 1
+        probe = str(text[place : place + _PROBE_BYTES], "utf-8", "ignore")
+        starts = starts_of(Texts([probe]))
+        if len(starts) > 2 * context + 2:
+            yield [place + len(probe[: starts[1 + steps * context]].encode()) for steps in range(3)]
+
+
 def slices(texts: pa.Array) -> Iterator[tuple[slice, Texts]]:
     """The ranges of ``SLICE_BYTES`` with their texts."""
     return ((rows, Texts(texts[rows].to_pylist())) for rows in row_ranges(texts, SLICE_BYTES))
