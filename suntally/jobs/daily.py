@@ -1,7 +1,7 @@
 """Keeping the stored daily totals in step with the readings, however those reached the store.
 
-Each run ends by recording a digest of the files in every subfolder of readings. The next run recomputes the dates
-whose digests differ, so no ingest has to announce itself, and a run that stops midway is simply done again.
+Each run ends by recording the version of every date of readings. The next run recomputes the dates whose versions
+differ, so no ingest has to announce itself, compaction causes no work, and a run that stops midway is simply done again.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from suntally.operators.ordering import first_rows
 from suntally.operators.ranges import days_around, on_dates
 from suntally.schemas import FEEDS, SITE_DAY, Layout
 from suntally.session import local_rows, materialize
-from suntally.sources.store import Store
+from suntally.sources.store import VERSIONS, Store, Versions, changed_versions
 from suntally.sources.tables import Table
 
 FIGURES = [name for name in DAILY_OUTPUT.names if name not in SITE_DAY]
@@ -25,9 +25,7 @@ CHANGES = Layout(
     {**DAILY_OUTPUT.columns, "change": "string", "old_exported_wh": "bigint", "old_consumed_wh": "bigint"},
     DAILY_OUTPUT.key,
 )
-DIGESTS = Layout({"feed": "string", "subfolder": "date", "digest": "bigint", "run": "bigint"}, ("feed", "subfolder"))
-
-Digests = dict[tuple[str, date], int]
+SEEN_VERSIONS = VERSIONS.adding(run="bigint")
 
 
 def daily_table(store: Store) -> Table:
@@ -62,11 +60,8 @@ def revise_daily(store: Store, report: Callable[[DataFrame], object] | None = No
     run, pending = _pending(store)
     table, listed = daily_table(store), changes_table(store, run)
     table.recover()
-    touched = {
-        day for feed in FEEDS for day in store.readings(feed).days_in(start for of, start in pending if of == feed)
-    }
-    if touched:
-        changes = materialize(_changes(store, touched))
+    if pending:
+        changes = materialize(_changes(store, {day for _, day in pending}))
         listed.upsert(changes)
         table.upsert(changes)
     if report:
@@ -87,10 +82,10 @@ def nightly_run(frames: DataFrame, lines: DataFrame, store: Store) -> None:
     """Ingest both kinds of capture, then update the daily totals: in full at first, later where readings changed."""
     ingest_frames(frames, store)
     ingest_telegrams(lines, store)
-    if _digests_table(store).files():
-        revise_daily(store)
-    else:
+    if _versions_table(store).read().isEmpty():
         rebuild_daily(store)
+    else:
+        revise_daily(store)
 
 
 def _changes(store: Store, touched: set[date]) -> DataFrame:
@@ -111,20 +106,19 @@ def _changes(store: Store, touched: set[date]) -> DataFrame:
     )
 
 
-def _digests_table(store: Store) -> Table:
-    return store.table("daily_digests", DIGESTS)
+def _versions_table(store: Store) -> Table:
+    return store.table("daily_versions", SEEN_VERSIONS)
 
 
-def _pending(store: Store) -> tuple[int, Digests]:
-    """The number of the next run, and the subfolders whose files are not those that a run last saw."""
-    recorded = first_rows(_digests_table(store).read(), DIGESTS.key, -F.col("run")).collect()
-    seen = {(row.feed, row.subfolder): row.digest for row in recorded}
-    inventories = {feed: store.readings(feed).inventory() for feed in FEEDS}
-    current = {(feed, start): files.digest for feed in FEEDS for start, files in inventories[feed].items()}
-    run = 1 + max((row.run for row in recorded), default=0)
-    return run, {subfolder: digest for subfolder, digest in current.items() if seen.get(subfolder) != digest}
+def _pending(store: Store) -> tuple[int, Versions]:
+    """The number of the next run, and the versions that no run has seen yet."""
+    for feed in FEEDS:
+        store.readings(feed).recover()
+    recorded = first_rows(_versions_table(store).read(), VERSIONS.key, -F.col("run")).collect()
+    seen = {(row.feed, row.date): row.version for row in recorded}
+    return 1 + max((row.run for row in recorded), default=0), changed_versions(store.versions(), seen)
 
 
-def _record(store: Store, run: int, digests: Digests) -> None:
-    rows = [(*subfolder, digest, run) for subfolder, digest in digests.items()]
-    _digests_table(store).append(local_rows(store.spark, rows, DIGESTS.ddl))
+def _record(store: Store, run: int, versions: Versions) -> None:
+    rows = [(*key, version, run) for key, version in versions.items()]
+    _versions_table(store).append(local_rows(store.spark, rows, SEEN_VERSIONS.ddl))

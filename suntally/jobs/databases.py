@@ -12,7 +12,7 @@ from suntally.schemas import FEEDS, READING_KEY, SITE_DAY
 from suntally.session import materialize, work_folder
 from suntally.sources.database import Database, count_rows, read_database
 from suntally.sources.store import Store
-from suntally.sources.tables import Table
+from suntally.sources.tables import Insertion, Table
 
 # So many databases are read by one Spark job, and so many are asked for their size at a time.
 DATABASES_PER_JOB = 64
@@ -49,16 +49,15 @@ def merge_households(households: Mapping[str, Sequence[Database]], store: Store)
                 reads = [pool.submit(read_database, store.spark, database, layout) for database in group]
                 reduce(DataFrame.union, (read.result() for read in reads)).write.mode("append").parquet(folder)
 
-        earlier = table.files()
-        _insert_checked(store.spark.read.schema(layout.ddl).parquet(folder), table)
-        columns = (f"'{feed}' AS feed", *SITE_DAY, "sample", f"{FINGERPRINTS[feed]} AS counter")
-        for files, added in ((earlier, False), (table.files() - earlier, True)):
-            reports.append(table.read_files(files).selectExpr(*columns, f"{added} AS added"))
+        insertion = _insert_checked(store.spark.read.schema(layout.ddl).parquet(folder), table)
+        key = (f"'{feed}' AS feed", *SITE_DAY, "sample")
+        reports.append(table.read().selectExpr(*key, f"{FINGERPRINTS[feed]} AS counter", "false AS added"))
+        reports.append(insertion.added().selectExpr(*key, "NULL", "true"))
     return (
         reduce(DataFrame.union, reports)
         .groupBy("feed", *SITE_DAY)
         .agg(
-            F.count("*").alias("row_count"),
+            F.count_if(~F.col("added")).alias("row_count"),
             F.count_if("added").alias("added_count"),
             F.min("sample").alias("first_sample"),
             F.max("sample").alias("last_sample"),
@@ -67,8 +66,9 @@ def merge_households(households: Mapping[str, Sequence[Database]], store: Store)
     )
 
 
-def _insert_checked(rows: DataFrame, target: Table) -> None:
+def _insert_checked(rows: DataFrame, target: Table) -> Insertion:
     days = target.days_of(rows)
-    target.insert_absent(rows, days)
+    insertion = target.insert_absent(rows, days)
     if missing := rows.join(target.read(days), list(READING_KEY), "left_anti").count():
         raise IncompleteCopy(f"{target.location} lacks {missing} of the copied rows")
+    return insertion

@@ -1,12 +1,13 @@
 """Adding raw captures to the store.
 
 The first accepted reading for a site and time wins and is never updated, however late it comes, so running a job
-again adds nothing. Rejected input goes to a quarantine table with its verdict. Each job returns the dates of the
-readings that it accepted, whether or not they were new.
+again adds nothing. Rejected input goes to a quarantine table with its verdict. Each job returns its two insertions,
+from which the rows that it added can be read back.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +18,19 @@ from suntally.ingest.dumps import parse_dumps
 from suntally.ingest.frames import parse_frames
 from suntally.ingest.telegrams import HEADER, TELEGRAM, conform_meter, telegram_lines
 from suntally.operators.ordering import first_rows
-from suntally.operators.ranges import Days
 from suntally.schemas import ARRIVALS, DUMPS, FRAMES, LINES, READING_KEY, Layout
 from suntally.session import cached
 from suntally.sources.store import Store
-from suntally.sources.tables import Table
+from suntally.sources.tables import Insertion, Table
 
 TELEGRAM_LINES = LINES.adding(header_line_no="bigint")
 
 
+class Ingested(NamedTuple):
+    readings: Insertion
+    rejected: Insertion
+
+
 @dataclass(frozen=True, eq=False)
 class RawFeed:
     """A kind of input: the ``readings`` that it adds to, the layout in which it is set aside, and its job."""
@@ -33,31 +38,31 @@ class RawFeed:
     name: str
     readings: str
     rejected: Layout
-    ingest: Callable[[DataFrame, Store], Days]
+    ingest: Callable[[DataFrame, Store], Ingested]
 
     def quarantine(self, store: Store) -> Table:
         return store.quarantine(self.name, self.rejected)
 
 
-def ingest_frames(frames: DataFrame, store: Store, signed_temperature: bool = False) -> Days:
+def ingest_frames(frames: DataFrame, store: Store, signed_temperature: bool = False) -> Ingested:
     """Add captured inverter replies."""
     return _sort_out(parse_frames(frames, signed_temperature), FRAME_FEED, store)
 
 
-def ingest_telegrams(lines: DataFrame, store: Store, header: str = HEADER) -> Days:
+def ingest_telegrams(lines: DataFrame, store: Store, header: str = HEADER) -> Ingested:
     """Add the telegrams of whole serial captures. A rejected one is set aside with all its lines."""
     with cached(telegram_lines(lines, header).drop("trailer_line_no")) as text, cached(conform_meter(text)) as parsed:
         rejected = text.join(parsed.where(REJECTED).select(*TELEGRAM, "verdict"), TELEGRAM)
-        TELEGRAM_FEED.quarantine(store).insert_absent(rejected)
-        return _store_first(parsed.where(ACCEPTED), ["capture_id", "header_line_no"], store.meter)
+        set_aside = TELEGRAM_FEED.quarantine(store).insert_absent(rejected)
+        return Ingested(_store_first(parsed.where(ACCEPTED), ["capture_id", "header_line_no"], store.meter), set_aside)
 
 
-def ingest_dumps(dumps: DataFrame, store: Store) -> Days:
+def ingest_dumps(dumps: DataFrame, store: Store) -> Ingested:
     """Add the lines of households' own inverter exports."""
     return _sort_out(parse_dumps(dumps), DUMP_FEED, store)
 
 
-def ingest_arrivals(arrivals: DataFrame, store: Store) -> Days:
+def ingest_arrivals(arrivals: DataFrame, store: Store) -> Ingested:
     """Add meter rows that were parsed elsewhere."""
     return _sort_out(screen_arrivals(arrivals), ARRIVAL_FEED, store)
 
@@ -70,23 +75,17 @@ ARRIVAL_FEED = RawFeed("arrivals", "meter", ARRIVALS, ingest_arrivals)
 
 def added_readings(feed: RawFeed, raw: DataFrame, store: Store) -> DataFrame:
     """Ingest ``raw`` and return the readings that it added, read back from just the files that were written."""
-    readings = store.readings(feed.readings)
-    readings.recover()
-    earlier = readings.files()
-    days = feed.ingest(raw, store)
-    return readings.read_files(readings.files(days) - earlier).drop("day")
+    return feed.ingest(raw, store).readings.added().drop("day")
 
 
-def _sort_out(judged: DataFrame, feed: RawFeed, store: Store) -> Days:
+def _sort_out(judged: DataFrame, feed: RawFeed, store: Store) -> Ingested:
     """For input with one reading to a row, whose key is its order of arrival."""
     with cached(judged):
-        quarantine = feed.quarantine(store)
-        quarantine.insert_absent(judged.where(REJECTED).selectExpr(*quarantine.layout.names).distinct())
-        return _store_first(judged.where(ACCEPTED), feed.rejected.key, store.readings(feed.readings))
+        quarantine, readings = feed.quarantine(store), store.readings(feed.readings)
+        set_aside = quarantine.insert_absent(judged.where(REJECTED).selectExpr(*quarantine.layout.names).distinct())
+        return Ingested(_store_first(judged.where(ACCEPTED), feed.rejected.key, readings), set_aside)
 
 
-def _store_first(accepted: DataFrame, arrival: Sequence[str], readings: Table) -> Days:
-    days = readings.days_of(accepted)
+def _store_first(accepted: DataFrame, arrival: Sequence[str], readings: Table) -> Insertion:
     candidates = accepted.selectExpr(*readings.layout.names, *arrival)
-    readings.insert_absent(first_rows(candidates, READING_KEY, F.struct(*arrival)), days)
-    return days
+    return readings.insert_absent(first_rows(candidates, READING_KEY, F.struct(*arrival)), readings.days_of(accepted))

@@ -1,8 +1,8 @@
 """The few folder operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The locations of those ``names`` that are in ``folder``, which is not listed."""
+    system, path = _locate(spark, folder)
+    return [f"{folder}/{name}" for name in names if system.exists(path.suffix(f"/{name}"))]
+
+
 def full_address(spark: SparkSession, location: str) -> str:
     """``location`` as a URI that names its file system, so that it means the same on every machine."""
     system, path = _locate(spark, location)
@@ -32,6 +38,26 @@ def mark(spark: SparkSession, folder: str, name: str) -> None:
     system.createNewFile(path)
 
 
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small file, or none if it does not exist."""
+    system, path = _locate(spark, location)
+    if not system.exists(path):
+        return None
+    with closing(system.open(path)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def replace_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small file so that a reader sees either its old content or all of the new."""
+    system, path = _locate(spark, location)
+    with closing(system.create(path.suffix(".draft"), True)) as file:
+        file.write(text.encode())
+    overwrite = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename"), 1)
+    overwrite[0] = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename").OVERWRITE
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), system.getConf())
+    context.rename(path.suffix(".draft"), path, overwrite)
+
+
 def move(spark: SparkSession, source: str, folder: str) -> None:
     """Move ``source``, if it exists, into ``folder``, which is created if need be."""
     system, target = _locate(spark, folder)

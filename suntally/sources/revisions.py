@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from suntally.operators.ordering import first_rows
 from suntally.operators.ranges import Days, Footprint
 from suntally.schemas import Layout
+from suntally.sources.marks import DateMarks
 from suntally.sources.tables import SPLIT_COLUMNS, Split, Table
 
 # The revision of rows that a compaction has kept.
@@ -30,6 +31,7 @@ class RevisedTable:
         self._compact_every = compact_every
         logged = layout.adding(revision="bigint", attempt="bigint", withdrawn="boolean")
         self._log = Table(spark, location, logged, split)
+        self._revised_lately = DateMarks(spark, f"{location}/_revised.json")
 
     def read(
         self, days: Days | Footprint | None = None, before: int | None = None, matching: DataFrame | None = None
@@ -50,14 +52,25 @@ class RevisedTable:
     def days_of(self, rows: DataFrame) -> Footprint | None:
         return self._log.days_of(rows)
 
-    def upsert(self, rows: DataFrame, revision: int) -> None:
-        """Insert or replace ``rows``. If they have a column ``withdrawn``, true there removes the key."""
+    def upsert(self, rows: DataFrame, revision: int, days: Days | None = None) -> None:
+        """Insert or replace ``rows``. If they have a column ``withdrawn``, true there removes the key.
+
+        ``days``, which includes their dates, saves a pass over them.
+        """
         if "withdrawn" not in rows.columns:
             rows = rows.withColumn("withdrawn", F.lit(False))
+        if self.layout.dated_by:
+            self._note(self.days_of(rows) if days is None else days, revision)
         self._log.append(rows.withColumns({"revision": F.lit(revision), "attempt": F.lit(time.time_ns())}))
         if revision > 0 and revision % self._compact_every == 0:
             self._compact(revision)
 
+    def _note(self, days: Days, revision: int) -> None:
+        """Remember the dates that the next compaction has to look at."""
+        since = revision - self._compact_every
+        lately = {day: number for day, number in self._revised_lately.read().items() if number >= since}
+        self._revised_lately.write(lately | dict.fromkeys(filter(None, days), revision))
+
     def _latest(self, log: DataFrame) -> DataFrame:
         return first_rows(log, self.layout.key, F.struct(-F.col("revision"), -F.col("attempt")))
 
@@ -68,12 +81,11 @@ class RevisedTable:
         def compacted(log: DataFrame) -> DataFrame:
             return self._latest(log.where(settled)).withColumn("revision", F.lit(COMPACTED)).union(log.where(~settled))
 
-        self._log.rewrite(compacted, self._doubled_subfolders(revision) if self.layout.dated_by else None)
+        self._log.rewrite(compacted, self._doubled_subfolders() if self.layout.dated_by else None)
 
-    def _doubled_subfolders(self, revision: int) -> Days:
+    def _doubled_subfolders(self) -> Days:
         """Those revised lately that have doubled since their last compaction, so rewriting keeps pace with writing."""
         subfolder = F.expr(SPLIT_COLUMNS[self._log.split])
         doubled = F.expr(f"count(*) >= 2 * count_if(revision = {COMPACTED}) AS doubled")
-        recent = self._log.days_of(self._log.read().where(F.col("revision") >= revision - self._compact_every))
-        sizes = self._log.read_subfolders(recent).groupBy(subfolder).agg(doubled)
+        sizes = self._log.read_subfolders(self._revised_lately.read()).groupBy(subfolder).agg(doubled)
         return [day for day, _ in sizes.where("doubled").collect()]

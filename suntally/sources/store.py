@@ -1,6 +1,7 @@
 """The fleet's store: one folder that holds all the tables that jobs write."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +9,15 @@ from suntally.schemas import FEEDS, Layout
 from suntally.sources.revisions import RevisedTable
 from suntally.sources.tables import Split, Table
 
+# The version of each feed and date, and the layout in which a job remembers those that it has seen.
+Versions = dict[tuple[str, date], int | None]
+VERSIONS = Layout({"feed": "string", "date": "date", "version": "bigint"}, ("feed", "date"))
+
+
+def changed_versions(current: Versions, seen: Versions) -> Versions:
+    """The ``current`` versions that differ from those ``seen``. A date that is gone has none."""
+    return {key: current.get(key) for key in current.keys() | seen.keys() if current.get(key) != seen.get(key)}
+
 
 @dataclass(frozen=True)
 class Store:
@@ -31,6 +41,10 @@ class Store:
     def readings(self, feed: str) -> Table:
         return self.table(f"{feed}_readings", FEEDS[feed])
 
+    def versions(self) -> Versions:
+        """The versions of both tables of readings, from one small file each."""
+        return {(feed, day): version for feed in FEEDS for day, version in self.readings(feed).versions().items()}
+
     @property
     def meter(self) -> Table:
         return self.readings("meter")

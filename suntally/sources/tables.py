@@ -3,22 +3,24 @@
 Plain Parquet has no transactions, so each table takes one writer at a time.
 """
 
+from __future__ import annotations
+
 import math
 import secrets
 from calendar import monthrange
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 from typing import Literal, NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from suntally.operators.ranges import Days, Footprint, footprint, near_footprint, on_dates
-from suntally.schemas import Layout
+from suntally.schemas import FEEDS, Layout
 from suntally.session import local_rows, settings_applied
 from suntally.sources import folders
+from suntally.sources.marks import DateMarks
 
 Split = Literal["day", "month"]
 
@@ -28,6 +30,7 @@ UNSPLIT = "unsplit"
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 STAGING, STAGED, APPLIED = "_staging", "_STAGED", "_APPLIED"
+VERSIONS = "_versions.json"
 
 # Small subfolders cost time per file, not per byte, so their writing is not merged into a single task.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
@@ -44,13 +47,26 @@ class Files(NamedTuple):
     digest: int
 
 
+class Insertion(NamedTuple):
+    """One ``insert_absent``: the dates of the rows offered, the ``version`` it gave them, and those it ``replaced``."""
+
+    table: Table
+    days: Days | None
+    version: int
+    replaced: Mapping[date, int]
+
+    def added(self) -> DataFrame:
+        """The rows that were new, read back from the files of this write. It is valid until the next rewrite."""
+        return self.table.read_subfolders(self.days, f"{_file_prefix(self.version)}-*")
+
+
 class Table:
     """A folder of Parquet files with a declared layout. One that does not exist yet reads as empty.
 
     A dated table also has the column ``day``, and a subfolder per date or per month. Dates suit tables that are
     rewritten in part. Months give fewer files to tables that mostly grow; as files are sorted by ``day``, a scan
     still skips other dates. ``split`` applies to a new table: an existing one keeps its own. Files without
-    subfolders can be read but not changed.
+    subfolders can be read but not changed. A table of readings also keeps its ``versions``, for the jobs that follow it.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout, split: Split = "day") -> None:
@@ -59,6 +75,7 @@ class Table:
         self.layout = layout
         self._stored = layout.adding(day="date") if layout.dated_by else layout
         self._split_if_new = split if layout.dated_by else "part"
+        self._versions = DateMarks(spark, f"{self.location}/{VERSIONS}") if layout in FEEDS.values() else None
 
     @property
     def split(self) -> str:
@@ -74,42 +91,39 @@ class Table:
             rows = near_footprint(rows, self.layout.dated_by, days)
         return rows if days is None else on_dates(rows, days)
 
-    def read_subfolders(self, days: Days | None) -> DataFrame:
-        """All rows of the subfolders that hold ``days``, or of all subfolders."""
+    def read_subfolders(self, days: Days | None, file_names: str = "*") -> DataFrame:
+        """All rows of the subfolders that hold ``days``, or of all subfolders, in the files that match a pattern."""
         split = self._stored_split()
         if split == UNSPLIT:
             files = self.spark.read.schema(self.layout.ddl).parquet(self.location)
             return self._with_day(files).selectExpr(*self._stored.names)
-        paths = [self.location] if split else []
-        if split and days is not None:
-            values = {day.replace(day=1) if day and split == "month" else day for day in days}
-            wanted = {f"{split}={value or NO_DATE}" for value in values}
-            paths = [f"{self.location}/{name}" for name in self._entries() if name in wanted]
-        return self.read_files(paths)
-
-    def read_files(self, paths: Collection[str]) -> DataFrame:
-        """The rows of some of the table's ``files``, such as those that a write has added."""
-        if not paths:
+        if not (paths := self._paths(split, days)):
             return _no_rows(self.spark, self._stored)
         with self._listing():
-            reader = self.spark.read.schema(self._stored.ddl).option("basePath", self.location)
+            reader = self.spark.read.schema(self._stored.ddl).options(basePath=self.location, pathGlobFilter=file_names)
             return reader.parquet(*paths).selectExpr(*self._stored.names)
 
-    def files(self, days: Days | None = None) -> set[str]:
-        """The paths of the data files in the subfolders that hold ``days``, or in all. Nothing is opened."""
-        return set(map(unquote, self.read_subfolders(days).inputFiles()))
-
-    def inventory(self) -> dict[date | None, Files]:
-        """The files of each subfolder, by its first date. Nothing is opened."""
+    def inventory(self, days: Days | None = None) -> dict[date | None, Files]:
+        """The files of each subfolder that holds ``days``, or of all, by its first date. Nothing is opened."""
         self.recover()
         split = self._stored_split()
-        if split not in SPLIT_COLUMNS:
+        if split not in SPLIT_COLUMNS or not (paths := self._paths(split, days)):
             return {}
         with self._listing():
-            files = self.spark.read.format("binaryFile").load(self.location)
+            files = self.spark.read.format("binaryFile").option("basePath", self.location).load(paths)
         sums = F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
         return {start: Files(*rest) for start, *rest in files.groupBy(_first_date(split)).agg(*sums).collect()}
 
+    def versions(self) -> dict[date, int]:
+        """For each date of a table of readings, a number that changes whenever its rows may have.
+
+        Compaction keeps it. In a table that something else has written, all dates start at 0.
+        """
+        if versions := self._versions.read():
+            return versions
+        unsplit = self._stored_split() == UNSPLIT
+        return dict.fromkeys(self.days_of(self.read()) if unsplit else self.days_in(self.subfolder_days()), 0)
+
     def days_of(self, rows: DataFrame) -> Footprint | None:
         """The dates and times that ``rows`` touch; none if the table is not dated."""
         return footprint(rows, self.layout.dated_by) if self.layout.dated_by else None
@@ -129,30 +143,34 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
         self.recover()
-        self._write(rows, "append")
+        with self._changing(self.days_of(rows) if self._versions else None):
+            self._write(rows, "append")
 
-    def insert_absent(self, rows: DataFrame, days: Days | None = None, keys: DataFrame | None = None) -> None:
+    def insert_absent(self, rows: DataFrame, days: Days | None = None, keys: DataFrame | None = None) -> Insertion:
         """Add the rows whose key is not stored yet. ``rows`` holds each key once.
 
         Only the dates and times that they touch are read. If ``rows`` are costly to compute, pass those as
         ``days``, and as ``keys`` any cheaper DataFrame that includes their keys.
         """
         self.recover()
-        if not self._stored_split():
-            self._write(rows, "append")
-            return
-        days = self.days_of(rows) if days is None else days
-        if days is not None and not days:
-            return
-        key = list(self.layout.key)
-        # Narrowed first, so that Spark can broadcast a small batch instead of shuffling the stored dates.
-        known = self.read(days).join((rows if keys is None else keys).select(key).distinct(), key, "left_semi")
-        self._write(rows.join(known, key, "left_anti"), "append")
+        filled = self._stored_split()
+        if days is None and (filled or self._versions):
+            days = self.days_of(rows)
+        if filled:
+            key = list(self.layout.key)
+            # Narrowed first, so that Spark can broadcast a small batch instead of shuffling the stored dates.
+            known = self.read(days).join((rows if keys is None else keys).select(key).distinct(), key, "left_semi")
+            rows = rows.join(known, key, "left_anti")
+        with self._changing(days) as insertion:
+            if days or days is None or not filled:
+                self._write(rows, "append", None, _file_prefix(insertion.version))
+        return insertion
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the subfolders into which ``rows`` fall, and keep the others."""
         self.recover()
-        self._write(rows, "overwrite")
+        with self._changing(self._days_beside(self.days_of(rows)) if self._versions else None):
+            self._write(rows, "overwrite")
 
     def upsert(self, rows: DataFrame, days: Days | None = None) -> None:
         """Replace the stored rows that share a key with one of ``rows``, and add the rest."""
@@ -162,42 +180,46 @@ class Table:
             self.days_of(rows) if days is None else days,
         )
 
-    def compact(self, today: date, file_bytes: int = COMPACT_FILE_BYTES, spare_files: int = 0) -> None:
+    def compact(
+        self, today: date, file_bytes: int = COMPACT_FILE_BYTES, spare_files: int = 0, days: Days | None = None
+    ) -> None:
         """Merge the files of each subfolder that ended before ``today`` into one per started ``file_bytes``.
 
-        A subfolder with at most ``spare_files`` more than that is left as it is. An undated table counts as ended.
+        A subfolder with at most ``spare_files`` more than that is left as it is, and given ``days``, no others are
+        looked at. An undated table counts as ended.
         """
         current = today.replace(day=1) if self.split == "month" else today
         file_counts = {}
-        for start, files in self.inventory().items():
+        for start, files in self.inventory(days).items():
             needed = math.ceil(files.size / file_bytes)
             if (start is None or start < current) and files.number > needed + spare_files:
                 file_counts[start] = needed
         if file_counts:
-            self.rewrite(lambda rows: rows, list(file_counts) if self.layout.dated_by else None, file_counts)
+            self._replace(self.read_subfolders(list(file_counts) if self.layout.dated_by else None), file_counts)
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        days: Days | None = None,
-        file_counts: Mapping[date | None, int] | None = None,
-    ) -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Days | None = None) -> None:
         """Replace the subfolders that hold ``days`` by ``change`` of their rows, which must empty none.
 
         The new content is staged in full before a subfolder is touched, so a stop at any point loses nothing.
-        ``file_counts`` limits the number of files of each subfolder.
         """
         self.recover()
         if days is not None and not days:
             return
         changed = change(self.read_subfolders(days))
-        if not self._stored_split():
-            self._write(changed, "overwrite")
-            return
-        with folders.staging_folder(self.spark, f"{self.location}/{STAGING}") as staging:
-            changed.selectExpr(*self.layout.casts).write.mode("append").parquet(staging)
-            folders.mark(self.spark, staging, STAGED)
-            self._apply(staging, file_counts)
+        with self._changing(self._days_beside(days) if self._versions else None):
+            if self._stored_split():
+                self._replace(changed)
+            else:
+                self._write(changed, "overwrite")
+
+    def rewrite_as_empty(self, days: Days | None = None) -> None:
+        """``rewrite`` for subfolders that are to keep no row, and so need no staging."""
+        self.recover()
+        split = self._writable_split()
+        paths = [f"{self.location}/{name}" for name in self._entries()] if days is None else self._paths(split, days)
+        with self._changing(self._days_beside(days) if self._versions else None):
+            for path in paths:
+                _no_rows(self.spark, self._stored).drop(split).write.mode("overwrite").parquet(path)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after staging. Every write does this first."""
@@ -205,7 +227,46 @@ class Table:
             staging = f"{self.location}/{STAGING}/{name}"
             staged, applied = (folders.exists(self.spark, f"{staging}/{marker}") for marker in (STAGED, APPLIED))
             if staged and not applied:
-                self._apply(staging)
+                with self._changing(()):
+                    self._apply(staging)
+
+    @contextmanager
+    def _changing(self, days: Days | None) -> Iterator[Insertion]:
+        """Give ``days`` a new version both before and after a write.
+
+        The first, which is negative, survives a stop, and the next write replaces it. The second tells a reader that
+        came in between to look again.
+        """
+        version = 1 + secrets.randbits(62)
+        if not self._versions:
+            yield Insertion(self, days, version, {})
+            return
+        replaced = self.versions()
+        opened = replaced | dict.fromkeys(filter(None, days), -version)
+        unsettled = [day for day, number in opened.items() if number < 0]
+        if unsettled:
+            self._writable_split()
+            self._versions.write(opened)
+        yield Insertion(self, days, version, replaced)
+        if unsettled:
+            self._versions.write(opened | dict.fromkeys(unsettled, version))
+
+    def _days_beside(self, days: Days | None) -> Days:
+        """All dates of the subfolders that hold ``days``, or of the table."""
+        return self.versions() if days is None else self.days_in(filter(None, _first_dates(self.split, days)))
+
+    def _paths(self, split: str | None, days: Days | None) -> list[str]:
+        if not split or days is None:
+            return [self.location] if split else []
+        names = sorted(f"{split}={start or NO_DATE}" for start in _first_dates(split, days))
+        return folders.existing(self.spark, self.location, names)
+
+    def _replace(self, rows: DataFrame, file_counts: Mapping[date | None, int] | None = None) -> None:
+        self._writable_split()
+        with folders.staging_folder(self.spark, f"{self.location}/{STAGING}") as staging:
+            rows.selectExpr(*self.layout.casts).write.mode("append").parquet(staging)
+            folders.mark(self.spark, staging, STAGED)
+            self._apply(staging, file_counts)
 
     def _listing(self) -> AbstractContextManager:
         """By default Spark starts a task for every folder that it lists."""
@@ -229,10 +290,15 @@ class Table:
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("day", F.to_date(self.layout.dated_by)) if self.layout.dated_by else rows
 
-    def _write(self, rows: DataFrame, mode: str, file_counts: Mapping[date | None, int] | None = None) -> None:
-        split = self.split
-        if split == UNSPLIT:
+    def _writable_split(self) -> str:
+        if (split := self.split) == UNSPLIT:
             raise ValueError(f"{self.location} holds other files; load them into a new table first")
+        return split
+
+    def _write(
+        self, rows: DataFrame, mode: str, file_counts: Mapping[date | None, int] | None = None, prefix: str = "part"
+    ) -> None:
+        split = self._writable_split()
         order = dict.fromkeys([split, *(["day"] if self.layout.dated_by else []), *self.layout.key])
         rows = self._with_day(rows.selectExpr(*self.layout.casts)).withColumn(split, F.expr(SPLIT_COLUMNS[split]))
         # Unlike a plain repartition, a rebalance cuts a large date into several tasks.
@@ -241,6 +307,7 @@ class Table:
             dealt.sortWithinPartitions(*order)
             .write.partitionBy(split)
             .option("partitionOverwriteMode", "dynamic")
+            .option("mapreduce.output.basename", prefix)
             # Under the default attempt id, this job's commit would also publish what a killed job's tasks left.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         )
@@ -266,6 +333,14 @@ def open_table(spark: SparkSession, location: str, layouts: Iterable[Layout]) ->
     raise ValueError(f"{location} has the columns of none of the expected tables")
 
 
+def _file_prefix(version: int) -> str:
+    return f"part-{version:x}"
+
+
+def _first_dates(split: str, days: Days) -> set[date | None]:
+    return {day.replace(day=1) if day and split == "month" else day for day in days}
+
+
 def _first_date(split: str) -> Column:
     return F.col(split).try_cast("date")
 

@@ -18,7 +18,7 @@ from suntally.session import cached
 from suntally.sources.fleet import read_files
 from suntally.sources.revisions import RevisedTable
 from suntally.sources.store import Store
-from suntally.sources.tables import Table
+from suntally.sources.tables import Insertion, Table
 from suntally.streaming.runner import Schedule
 
 AREA_POWER = Layout(
@@ -62,10 +62,10 @@ def stream_area_power(arrivals: DataFrame, sites: str, store: Store, schedule: S
     powers = Table(store.spark, f"{schedule.progress}/powers", FIRST_POWERS, store.split)
     slot = floor_time("sample", SLOT).alias("slot")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> list[Insertion]:
         slot_ends = F.explode(F.array(slot, slot + interval(SLOT - MICROSECOND)))
         days = powers.days_of(batch.select(slot_ends.alias("sample")))
-        powers.insert_absent(first_arrivals(batch), days)
+        insertion = powers.insert_absent(first_arrivals(batch), days)
         site_means = (
             powers.read(days)
             .dropna()
@@ -83,10 +83,11 @@ def stream_area_power(arrivals: DataFrame, sites: str, store: Store, schedule: S
             .groupBy(*AREA_POWER.key)
             .agg(F.count("*").alias("site_count"), *(F.sum(name).alias(name) for name in site_means.columns[2:]))
         )
-        table.upsert(totals, batch_id)
+        table.upsert(totals, batch_id, days)
+        return [insertion]
 
     timed = arrivals.where("sample IS NOT NULL").select("arrival_id", *FIRST_POWERS.names)
-    return schedule.start(timed, write, growing=[powers])
+    return schedule.start(timed, write)
 
 
 def stream_arrival_audit(arrivals: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
@@ -94,16 +95,17 @@ def stream_arrival_audit(arrivals: DataFrame, store: Store, schedule: Schedule)
     audit = audit_table(store)
     newest = schedule.memory(store.spark, NEWEST_SAMPLE)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> list[Insertion]:
         with cached(batch):
             days = audit.days_of(batch)
             before = newest.read(before=batch_id, matching=batch.select("site_id").distinct())
             earlier = audit.read(days).join(batch.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi")
-            audit.insert_absent(audit_arrivals(batch, earlier, before), days, keys=batch)
+            insertion = audit.insert_absent(audit_arrivals(batch, earlier, before), days, keys=batch)
             samples = batch.select(*READING_KEY).union(before)
             newest.upsert(samples.groupBy("site_id").agg(F.max("sample").alias("sample")), batch_id)
+        return [insertion]
 
-    return schedule.start(arrivals, write, growing=[audit])
+    return schedule.start(arrivals, write)
 
 
 def audit_arrivals(arrivals: DataFrame, earlier: DataFrame, newest: DataFrame) -> DataFrame:

@@ -116,7 +116,8 @@ def _merging_into(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(reduced(batch)) as parts:
-            stored = table.read(table.days_of(parts), before=batch_id, matching=parts.select(*table.layout.key))
-            table.upsert(finish(reduced(parts.union(stored.select(parts.columns)))), batch_id)
+            days = table.days_of(parts)
+            stored = table.read(days, before=batch_id, matching=parts.select(*table.layout.key))
+            table.upsert(finish(reduced(parts.union(stored.select(parts.columns)))), batch_id, days)
 
     return write

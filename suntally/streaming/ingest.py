@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from suntally.jobs.ingest import FRAME_FEED, TELEGRAM_FEED, RawFeed
-from suntally.operators.ranges import Days
 from suntally.sources.store import Store
+from suntally.sources.tables import Insertion
 from suntally.streaming.runner import Schedule
 
 
@@ -31,20 +31,23 @@ def stream_ingest(
     streams: Mapping[RawFeed, DataFrame],
     store: Store,
     schedule: Schedule,
-    then: Callable[[Days, int], None] | None = None,
+    then: Callable[[Mapping[RawFeed, Insertion], int], None] | None = None,
 ) -> StreamingQuery:
-    """Ingest several feeds in one query, so that the store has one writer. ``then`` gets a batch's dates and id."""
+    """Ingest several feeds in one query, so that the store has one writer.
+
+    ``then`` gets each batch's insertions of readings, in the order in which they were made, and the batch's id.
+    """
     if not streams:
         raise ValueError("there is no feed to ingest")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        touched = set()
-        for feed, stream in streams.items():
-            touched.update(feed.ingest(batch.where(F.col("feed") == feed.name).select(stream.columns), store))
+    def write(batch: DataFrame, batch_id: int) -> list[Insertion]:
+        ingested = {
+            feed: feed.ingest(batch.where(F.col("feed") == feed.name).select(stream.columns), store)
+            for feed, stream in streams.items()
+        }
         if then:
-            then(touched, batch_id)
+            then({feed: both.readings for feed, both in ingested.items()}, batch_id)
+        return [insertion for both in ingested.values() for insertion in both]
 
     labelled = (stream.withColumn("feed", F.lit(feed.name)) for feed, stream in streams.items())
-    together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled)
-    growing = [table for feed in streams for table in (store.readings(feed.readings), feed.quarantine(store))]
-    return schedule.start(together, write, growing)
+    return schedule.start(reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled), write)

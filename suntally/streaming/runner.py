@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from suntally.schemas import Layout
+from suntally.sources.marks import DateMarks
 from suntally.sources.revisions import RevisedTable
-from suntally.sources.tables import Split, Table
+from suntally.sources.tables import Insertion, Split, Table
 
 # By default Spark skips a file that was modified over a week before the newest, as one from a backlog may be.
 ANY_FILE_AGE = "36500d"
@@ -33,16 +34,12 @@ class Schedule:
     def read(self, spark: SparkSession, source: str, layout: Layout) -> DataFrame:
         return read_stream(spark, source, layout, self.max_files)
 
-    def start(
-        self, stream: DataFrame, write: Callable[[DataFrame, int], object], growing: Sequence[Table] = ()
-    ) -> StreamingQuery:
-        """Call ``write`` with each batch's rows and its id. It may add files to the ``growing`` tables."""
+    def start(self, stream: DataFrame, write: Callable[[DataFrame, int], Sequence[Insertion] | None]) -> StreamingQuery:
+        """Call ``write`` with each batch's rows and its id. It returns any insertions whose files are to be merged."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            write(batch, batch_id)
-            if (batch_id + 1) % self.compact_every == 0:
-                for table in growing:
-                    table.compact(_newest_date(table), spare_files=SPARE_FILES)
+            for insertion in write(batch, batch_id) or ():
+                self._merge_files(insertion, batch_id)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return stream.writeStream.foreachBatch(run).trigger(**trigger).start(checkpointLocation=self.progress)
@@ -51,6 +48,19 @@ class Schedule:
         """A table for what the stream carries from batch to batch. Write it last within a batch."""
         return RevisedTable(spark, f"{self.progress}/{name}", layout, split)
 
+    def _merge_files(self, insertion: Insertion, batch_id: int) -> None:
+        """Remember the dates that have grown, and when it is time, compact those of them that have ended."""
+        table = insertion.table
+        marks = DateMarks(table.spark, f"{self.progress}/grown/{table.location.rpartition('/')[2]}.json")
+        known = marks.read()
+        grown = dict.fromkeys(filter(None, insertion.days or ()), batch_id) | known
+        if (batch_id + 1) % self.compact_every == 0:
+            newest = _newest_date(table)
+            table.compact(newest, spare_files=SPARE_FILES, days=grown if table.layout.dated_by else None)
+            grown = {day: since for day, since in grown.items() if day >= newest}
+        if grown != known:
+            marks.write(grown)
+
 
 def read_stream(spark: SparkSession, source: str, layout: Layout, max_files: int | None = None) -> DataFrame:
     """The Parquet files of any age that appear under ``source``, oldest first, at most ``max_files`` to a batch."""

@@ -1,12 +1,17 @@
 """The five-minute status table, revised as either feed arrives.
 
-The table follows the store rather than the batch: after each ingest, the files of readings that it has not seen yet
-say what changed, whoever wrote them. What a slot needs from the rest of its date is remembered in a row per site and
-date, so a reading that comes in order has only the minutes around it read again.
+The rows that a batch adds to the store drive its revision. What a slot needs from the rest of its date is remembered
+in a row per site and date, so a reading that comes in order has only the minutes around it read again.
+
+The stream also remembers the version of each date of readings. A date whose version moved by anything but the batch's
+own insertions is worked out anew from all its rows. That covers the first batch, an attempt that stopped halfway, other
+writers, and rows that were thinned out or erased. Compaction keeps the versions, and so costs nothing here. No list of
+files is kept, and a batch opens only the subfolders of its own dates and those beside them.
 """
 
-from datetime import datetime
-from itertools import count
+from collections.abc import Mapping
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,11 +21,12 @@ from suntally.energy.slots import SITE_SLOT
 from suntally.energy.status import STATUS, align_readings, balance_slots
 from suntally.functions.clock import MINUTE, interval, moment
 from suntally.jobs import ingest
-from suntally.operators.ranges import Days, days_around, footprint
+from suntally.operators.ranges import days_around, footprint
 from suntally.schemas import FEEDS, INVERTER_VALUES, METER_COUNTERS, METER_VALUES, SITE_DAY, Layout
 from suntally.session import cached, local_rows
 from suntally.sources.revisions import RevisedTable
-from suntally.sources.store import Store
+from suntally.sources.store import VERSIONS, Store, Versions, changed_versions
+from suntally.sources.tables import Insertion
 from suntally.streaming.ingest import stream_ingest
 from suntally.streaming.runner import Schedule
 
@@ -29,10 +35,7 @@ NEAR = 3 * MINUTE
 # A meter row sets the baseline of the next date, whose last minutes can serve the midnight slot after that.
 # So a row reaches slots this many dates ahead, and a slot draws on rows this many dates back.
 REACH_DAYS = 2
-# A batch looks for new files on the dates that it touches. The first after a start, and one in so many, looks on all.
-SWEEP_EVERY = 60
 
-SEEN_FILES = Layout({"file": "string"}, ("file",))
 DAY_SUMMARY = Layout(
     {
         "site_id": "bigint",
@@ -65,13 +68,7 @@ def stream_status(
     """
     feeds = {ingest.ARRIVAL_FEED: arrivals, ingest.FRAME_FEED: frames, ingest.TELEGRAM_FEED: lines}
     given = {feed: stream for feed, stream in feeds.items() if stream is not None}
-    batches_since_start = count()
-
-    def catch_up(touched: Days, batch_id: int) -> None:
-        sweep = next(batches_since_start) % SWEEP_EVERY == 0
-        _catch_up(store, schedule, None if sweep else touched, batch_id)
-
-    return stream_ingest(given, store, schedule, then=catch_up)
+    return stream_ingest(given, store, schedule, then=partial(_catch_up, store, schedule))
 
 
 def stream_raw_to_status(frames: DataFrame, lines: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
@@ -79,28 +76,43 @@ def stream_raw_to_status(frames: DataFrame, lines: DataFrame, store: Store, sche
     return stream_status(None, store, schedule, frames, lines)
 
 
-def _catch_up(store: Store, schedule: Schedule, searched: Days | None, batch_id: int) -> None:
-    """Revise the table for the unseen files on the ``searched`` dates, or on all."""
-    seen = schedule.memory(store.spark, SEEN_FILES, "files")
-    summaries = schedule.memory(store.spark, DAY_SUMMARY, "days", store.split)
-    listed = {feed: store.readings(feed).files(searched) for feed in FEEDS}
-    known = {file for (file,) in seen.read(before=batch_id, matching=_file_rows(store, listed)).collect()}
-    unseen = {feed: files - known for feed, files in listed.items()}
-    if not any(unseen.values()):
+def _catch_up(store: Store, schedule: Schedule, insertions: Mapping[ingest.RawFeed, Insertion], batch_id: int) -> None:
+    memory = schedule.memory(store.spark, VERSIONS, "versions")
+    seen = {(row.feed, row.date): row.version for row in memory.read(before=batch_id).collect()}
+    current = store.versions()
+    if not (changed := changed_versions(current, seen)):
         return
 
-    with cached(_arrived(*(store.readings(feed).read_files(files) for feed, files in unseen.items()))) as arrived:
-        around = days_around(summaries.days_of(arrived), REACH_DAYS, REACH_DAYS)
-        remembered = summaries.read(around, before=batch_id, matching=arrived.select("site_id"))
+    unexplained = {day for _, day in changed_versions(current, _after(insertions, seen))}
+    readings = {feed: store.readings(feed).read(unexplained) for feed in FEEDS}
+    for feed, insertion in insertions.items():
+        readings[feed.readings] = readings[feed.readings].union(insertion.added())
+    _revise(store, schedule, readings, unexplained, batch_id)
+    memory.upsert(local_rows(store.spark, [(*key, number) for key, number in changed.items()], VERSIONS.ddl), batch_id)
+
+
+def _after(insertions: Mapping[ingest.RawFeed, Insertion], seen: Versions) -> Versions:
+    """The versions that the store has if nothing but ``insertions`` has happened since those ``seen``."""
+    expected = dict(seen)
+    for feed, insertion in insertions.items():
+        for day in insertion.days:
+            if expected.get((feed.readings, day)) == insertion.replaced.get(day):
+                expected[feed.readings, day] = insertion.version
+    return expected
+
+
+def _revise(store: Store, schedule: Schedule, readings: dict[str, DataFrame], anew: set[date], batch_id: int) -> None:
+    """Revise the table for ``readings``, which are new or, on the dates to be done ``anew``, all that there are."""
+    table, summaries = status_table(store), schedule.memory(store.spark, DAY_SUMMARY, "days", store.split)
+    with cached(_arrived(readings["meter"], readings["inverter"], summaries.read(anew, before=batch_id))) as arrived:
+        if not (touched := summaries.days_of(arrived)):
+            return
+        around = days_around(touched, REACH_DAYS, REACH_DAYS)
+        remembered = summaries.read(around - anew, before=batch_id, matching=arrived.select("site_id"))
         with cached(_merged(arrived, remembered)) as days:
-            table = status_table(store)
-            table.upsert(_revisions(days, store, table, batch_id), batch_id)
-            summaries.upsert(days.where("stale_from IS NOT NULL"), batch_id)
-    seen.upsert(_file_rows(store, unseen), batch_id)
-
-
-def _file_rows(store: Store, files: dict[str, set[str]]) -> DataFrame:
-    return local_rows(store.spark, [(file,) for of_feed in files.values() for file in of_feed], SEEN_FILES.ddl)
+            table.upsert(_revisions(days, store, table, batch_id), batch_id, around)
+            emptied = F.expr("metered IS NULL AND last_sample IS NULL")
+            summaries.upsert(days.where("stale_from IS NOT NULL").withColumn("withdrawn", emptied), batch_id, touched)
 
 
 def _extremes() -> list[Column]:
@@ -108,12 +120,17 @@ def _extremes() -> list[Column]:
     return [(F.min if name == "min_yield_total" else F.max)(name).alias(name) for name in names]
 
 
-def _arrived(meter: DataFrame, inverter: DataFrame) -> DataFrame:
-    """New readings summarised per site and date, with the ``earliest`` and ``latest`` of them."""
+def _arrived(meter: DataFrame, inverter: DataFrame, outdated: DataFrame) -> DataFrame:
+    """Readings summarised per site and date, with the ``earliest`` and ``latest`` of them.
+
+    An ``outdated`` summary may stand for rows that are gone, so it spans all the time that its date can affect.
+    """
+    reach = f"explode(array(to_timestamp_ntz(day), to_timestamp_ntz(day + {REACH_DAYS}))) AS sample"
     solar = ("yield_total AS min_yield_total", "yield_total AS max_yield_total", "sample AS last_sample")
     return (
         meter.selectExpr(*SITE_DAY, "sample", "true AS metered", *METER_COUNTERS)
         .unionByName(inverter.selectExpr(*SITE_DAY, "sample", *solar), allowMissingColumns=True)
+        .unionByName(outdated.selectExpr(*SITE_DAY, reach), allowMissingColumns=True)
         .groupBy(*SITE_DAY)
         .agg(*_extremes(), F.min("sample").alias("earliest"), F.max("sample").alias("latest"))
     )
@@ -151,7 +168,7 @@ def _merged(arrived: DataFrame, remembered: DataFrame) -> DataFrame:
         .select(
             *DAY_SUMMARY.names,
             (F.expr(start) - interval(NEAR)).alias("stale_from"),
-            (F.coalesce(F.expr(end), "latest") + interval(NEAR)).alias("stale_to"),
+            (F.greatest(F.expr(end), "latest") + interval(NEAR)).alias("stale_to"),
         )
     )
 

@@ -6,6 +6,7 @@ from itertools import count
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from suntally.sources.tables import Table
 
@@ -44,3 +45,14 @@ def executor_lost_before_every_write(spark) -> Iterator[None]:
 
     with patch.object(Table, "_write", write_after_loss):
         yield
+
+
+@contextmanager
+def recorded_reads() -> Iterator[list[str]]:
+    """Collect the locations that Spark is asked to list and read, in a stream's batches too."""
+    locations, parquet, load = [], DataFrameReader.parquet, DataFrameReader.load
+    with (
+        patch.object(DataFrameReader, "parquet", lambda self, *paths: locations.extend(paths) or parquet(self, *paths)),
+        patch.object(DataFrameReader, "load", lambda self, paths: locations.extend(paths) or load(self, paths)),
+    ):
+        yield locations

@@ -19,7 +19,7 @@ from suntally.sources.serial_logs import read_serial_logs
 from suntally.sources.store import Store
 from suntally.sources.tables import Table
 from tests.builders import dataframe, frame, rows_of, table, telegram, write_parquet
-from tests.failures import executor_lost_before_every_write, stopped_at_write
+from tests.failures import executor_lost_before_every_write, recorded_reads, stopped_at_write
 from tests.worked_day import EVENING, INVERTER_ROWS, METER_ROWS
 
 LATE = "2021-06-07 21:00:00"
@@ -122,8 +122,18 @@ def test_the_days_to_publish_again_survive_a_stop_and_an_absurd_date(spark, fill
     assert rows_of(changes, "day old_consumed_wh consumed_wh") == [("2021-06-07", 14000, 13500)]
 
 
+def test_compaction_makes_the_nightly_run_read_no_readings(filled, frames, lines):
+    daily.nightly_run(frames, lines, filled)
+    filled.meter.compact(date.max)
+    with recorded_reads() as locations:
+        assert daily.revise_daily(filled).isEmpty()
+    assert len(filled.meter.read().inputFiles()) == 2 and not [path for path in locations if "_readings" in path]
+
+
 def test_the_added_readings_are_read_back_without_the_earlier_files(filled, frames):
-    added = ingest.added_readings(ingest.FRAME_FEED, frames, filled)
+    with recorded_reads() as locations:
+        added = ingest.added_readings(ingest.FRAME_FEED, frames, filled)
+    assert set(locations) == {f"{filled.inverter.location}/day=2021-06-07"}
     assert rows_of(added, "sample yield_total") == [(LATE, 3031)] and len(added.inputFiles()) == 1
 
 

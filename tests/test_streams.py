@@ -3,7 +3,7 @@
 import os
 import random
 import time
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -15,13 +15,14 @@ from suntally.energy.status import status_history
 from suntally.plans.sql import statement
 from suntally.schemas import ARRIVALS, FEEDS, FRAMES, INVERTER, LINES, METER, SITES, Layout
 from suntally.sources.fleet import Fleet
+from suntally.sources.revisions import RevisedTable
 from suntally.sources.tables import Table
 from suntally.streaming import arrivals, balances, ingest, runner, sessions, snapshot, status
 from suntally.streaming.replay import Recording, replay
 from suntally.streaming.runner import Schedule, read_stream
 from tests.builders import frame, named, rows_of, table, telegram, write_parquet
 from tests.comparison import assert_same_table, run_sql
-from tests.failures import stopped_at_write
+from tests.failures import recorded_reads, stopped_at_write
 
 
 def at(clock: str) -> str:
@@ -169,6 +170,57 @@ def test_readings_in_order_have_only_the_minutes_around_them_read_again(rig, sto
     assert rows_of(status.status_table(store).read(), "slot") == [(at("08:00:00"),), (at("12:00:00"),)]
 
 
+@pytest.fixture
+def followed(spark, rig, store) -> Rig:
+    """A status stream that has caught up with June's first 20 dates of two sites, each date in two files."""
+    for clock in ("00:00:00", "12:00:00"):
+        rows = [(site_id, f"2021-06-{day:02d} {clock}", day) for site_id in (1, 2) for day in range(1, 21)]
+        store.meter.append(table(spark, METER, "site_id sample kwh_in_1", *rows))
+        store.inverter.append(table(spark, INVERTER, "site_id sample yield_total", *rows))
+    job = rig(partial(status.stream_status, store=store), ARRIVALS)
+    job.deliver([])
+    return job
+
+
+def arrival(sample: str) -> list[dict]:
+    return [{"arrival_id": 1, "arrived_at": "2021-07-01", "sample": sample, "kwh_in_1": 50}]
+
+
+def assert_equals_the_backfill(store) -> None:
+    expected = rows_of(status_history(store.meter.read(), store.inverter.read()))
+    assert expected and rows_of(status.status_table(store).read()) == expected
+
+
+def test_after_a_compaction_and_a_restart_a_batch_lists_only_the_dates_around_its_own(followed, store, monkeypatch):
+    for readings in (store.meter, store.inverter):
+        readings.compact(date.max)
+    # This batch also compacts every table that the stream writes.
+    followed.schedule = Schedule(followed.schedule.progress, every=None, compact_every=1)
+    monkeypatch.setattr(RevisedTable.__init__, "__defaults__", ("day", 1))
+    with recorded_reads() as locations:
+        followed.deliver(arrival("2021-06-20 12:05:00"))
+    names = {Path(location).name for location in locations if "_staging" not in location}
+    assert {name for name in names if not name.startswith("day=")} == {"versions"}
+    assert {Path(location).name for location in locations if "_readings" in location} == {"day=2021-06-20"}
+    assert_equals_the_backfill(store)
+
+
+def test_rows_that_another_job_removes_take_their_slots_and_the_next_dates_baseline_along(followed, store):
+    store.meter.rewrite(lambda rows: rows.where("site_id = 1"), [date(2021, 6, 5)])
+    store.inverter.rewrite_as_empty([date(2021, 6, 10)])
+    followed.deliver([], crash_after_write=1)
+    assert status.status_table(store).read().where("site_id = 2 AND day(slot) IN (5, 6)").isEmpty()
+    assert_equals_the_backfill(store)
+    followed.deliver([{**arrival("2021-06-06 12:05:00")[0], "site_id": 2}])
+    assert_equals_the_backfill(store)
+
+
+def test_rows_that_a_stopped_attempt_had_stored_already_still_revise_the_status(followed, store):
+    for write in (1, 3, 4):
+        followed.deliver(arrival(f"2021-06-0{write + 1} 12:05:00"), crash_after_write=write)
+    assert_equals_the_backfill(store)
+
+
 def test_a_stream_merges_the_files_of_its_closed_dates(rig, store, monkeypatch):
     monkeypatch.setattr(runner, "SPARE_FILES", 0)
     job = rig(partial(ingest.stream_inverter_ingest, store=store), FRAMES)

@@ -145,7 +145,38 @@ def test_compaction_keeps_a_large_date_in_several_files(spark, tmp_path):
     for part in range(4):
         stored.append(notes(spark, *((site_id, JAN_1, "x") for site_id in range(part, 400, 4))))
     stored.compact(date.max, file_bytes=stored.inventory()[date(2021, 1, 1)].size // 3 + 1)
-    assert len(stored.files()) in (2, 3) and stored.read().count() == 400
+    assert len(stored.read().inputFiles()) in (2, 3) and stored.read().count() == 400
+
+
+def test_a_dates_version_moves_with_its_rows_and_not_with_its_files(spark, store):
+    def moved_by(write) -> set[int]:
+        before = store.meter.versions()
+        write()
+        return {day.day for day, version in store.meter.versions().items() if before.get(day) != version}
+
+    def rows(*samples: str):
+        return table(spark, METER, "sample", *((f"2021-06-0{sample}",) for sample in samples))
+
+    def stopped_insert() -> None:
+        with stopped_at_write(1, after_writing=True):
+            store.meter.insert_absent(rows("3 12:00"))
+
+    assert moved_by(lambda: store.meter.append(rows("1 12:00", "2 12:00"))) == {1, 2}
+    assert moved_by(lambda: store.meter.insert_absent(rows("2 13:00"))) == {2}
+    assert moved_by(lambda: store.meter.compact(date.max)) == set() and len(store.meter.read().inputFiles()) == 2
+    assert moved_by(lambda: store.meter.rewrite(lambda stored: stored.limit(1), [date(2021, 6, 2)])) == {2}
+    assert moved_by(lambda: store.meter.rewrite_as_empty([date(2021, 6, 1)])) == {1}
+    assert moved_by(stopped_insert) == {3}
+    # A reader may have looked before the stopped write's rows were there, so the next write moves that date again.
+    assert moved_by(lambda: store.meter.insert_absent(rows())) == {3}
+    assert moved_by(lambda: store.meter.insert_absent(rows())) == set()
+
+
+def test_a_table_from_another_tool_has_versions_too(spark, tmp_path):
+    write_parquet(tmp_path / "day=2021-06-01" / "rows.parquet", METER, [{"sample": "2021-06-01"}])
+    meter = Table(spark, str(tmp_path), METER)
+    version = meter.insert_absent(table(spark, METER, "sample", ("2021-06-02",))).version
+    assert meter.versions() == {date(2021, 6, 1): 0, date(2021, 6, 2): version}
 
 
 def test_a_table_with_unknown_columns_is_not_compacted(stored):
