@@ -1,125 +1,159 @@
 """Daily power curves reduced to the points needed to redraw them (Douglas and Peucker, 1973).
 
-A stretch of a curve is split at the point farthest from the line between its ends, until all points fit. Stretches
-too long for a task are split by the cluster and the rest within tasks, by one rule, so size changes no result.
+A stretch of a curve is split at the point farthest from the line between its ends, the earliest on a tie, until all
+points fit. The result is exactly that rule's at every size.
+
+On a periodic curve each split peels off only a few points, so going over all points for every split would take
+quadratic time. But of any run of points, the one farthest from a line is a corner of their convex hull. A run that no
+split has entered yet is therefore stood in for by a few points, both within a task and across the cluster.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.functions.clock import from_micros, to_micros
+from suntally.operators.ordering import with_blocks, with_running
 from suntally.operators.ranges import with_day
 from suntally.schemas import SITE_DAY
 from suntally.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# On a regular zigzag every split would peel off a single point. From this depth on, a misfit point in the middle
-# half of a stretch is preferred, which bounds the number of passes.
-BALANCED_FROM_DEPTH = 24
-
+# A stretch is named by the place of its first point on the curve. It includes both its ends.
 STRETCH = [*SITE_DAY, "stretch"]
+# Within a task, runs of this many points are thinned to their corners in this many rounds. Neither affects the result.
+_RUN_POINTS, _HULL_ROUNDS = 256, 8
 
 
 def compress_power_curves(inverter: DataFrame, tolerance_w: int = 100, task_rows: int = 200_000) -> DataFrame:
     """The readings from which straight lines redraw each site's day to within ``tolerance_w``.
 
-    A day's first and last reading always stay. No task holds a stretch of more than ``task_rows`` readings.
+    A day's first and last reading always stay. A task holds at most ``task_rows`` readings of one stretch, and two
+    more for each value of power.
     """
-    # A stretch includes both its ends, so the point at a split also stands as a ``copy`` in the stretch before it.
-    points = (
-        with_day(inverter)
-        .where("power_ac IS NOT NULL")
-        .withColumn("at", to_micros("sample"))
-        .selectExpr(*SITE_DAY, "0L AS stretch", "at", "power_ac", "0 AS depth", "false AS copy")
-    )
-    short = []
-    while not (long := _long_stretches(points, max(task_rows, 2))).isEmpty():
-        short.append(points.join(long, STRETCH, "left_anti"))
-        points = materialize(_split(points, long, tolerance_w))
+    curves = with_day(inverter).where("power_ac IS NOT NULL").select(*SITE_DAY, "sample", "power_ac")
+    points = curves.withColumns({"at": to_micros("sample"), "stretch": F.lit(0).cast("long")})
+    edge = max(task_rows // 2, 1)
+    long = _long_stretches(points, 2 * edge)
+    if long.isEmpty():
+        kept = _simplified_whole(points, tolerance_w)
+    else:
+        kept = _simplified_whole(points.join(long, STRETCH, "left_anti"), tolerance_w)
+        kept = kept.union(_simplified_in_passes(points.join(long, STRETCH, "left_semi"), long, edge, tolerance_w))
+    return kept.select("site_id", from_micros("at").alias("sample"), "power_ac")
+
+
+def _long_stretches(points: DataFrame, task_rows: int) -> DataFrame:
+    return materialize(points.groupBy(*STRETCH).agg(F.count("*").alias("size")).where(F.col("size") > task_rows))
+
+
+def _simplified_whole(points: DataFrame, tolerance_w: int) -> DataFrame:
+    return _simplified(points.withColumn("sealed", F.lit(False)), tolerance_w, "site_id").drop("sealed")
+
+
+def _simplified_in_passes(curves: DataFrame, long: DataFrame, edge: int, tolerance_w: int) -> DataFrame:
+    """Each pass follows the rule within ``edge`` points of a stretch's ends, until it makes a split between them."""
+    placed = with_running(with_blocks(curves), SITE_DAY, "block", "at", earlier={"place": (F.sum, F.lit(1))})
+    points, results = materialize(placed.select(*STRETCH, "place", "at", "power_ac")), []
+    while not long.isEmpty():
+        kept = materialize(_simplified(_outlined(points.join(long, STRETCH), edge), tolerance_w, *STRETCH, "place"))
+        points = materialize(_halves(points, kept))
+        long = _long_stretches(points, 2 * edge)
+        results.append((kept, points.join(long, STRETCH, "left_anti")))
+    settled, short = (reduce(DataFrame.unionByName, parts) for parts in zip(*results, strict=True))
+    return settled.select("site_id", "at", "power_ac").union(_simplified_whole(short, tolerance_w)).distinct()
+
+
+def _outlined(points: DataFrame, edge: int) -> DataFrame:
+    """The points near each stretch's ends, and of the ``sealed`` rest the first and last with each value of power."""
+    sealed = (F.col("place") - F.col("stretch")).between(edge, F.col("size") - edge - 1)
+    ends = F.array(*(F.struct(pick("place").alias("place"), pick("at").alias("at")) for pick in (F.min, F.max)))
+    levels = points.where(sealed).groupBy(*STRETCH, "power_ac").agg(F.array_distinct(ends).alias("ends"))
+    outline = levels.select(*STRETCH, "power_ac", F.inline("ends"), F.lit(True).alias("sealed"))
+    return outline.union(points.where(~sealed).select(*STRETCH, "power_ac", "place", "at", F.lit(False)))
+
 
+def _halves(points: DataFrame, kept: DataFrame) -> DataFrame:
+    """What is still undecided: the two stretches from each kept sealed point to the kept points beside it."""
+    in_order = Window.partitionBy(*STRETCH).orderBy("place")
+    beside = F.lag("place").over(in_order).alias("first"), F.lead("place").over(in_order).alias("last")
+    cuts = kept.select(*STRETCH, "sealed", F.col("place").alias("cut"), *beside).where("sealed")
+    half = "explode(array_compact(array(IF(place <= cut, first, NULL), IF(place >= cut, cut, NULL)))) AS stretch"
+    undecided = points.join(materialize(cuts), STRETCH).where("place BETWEEN first AND last")
+    return undecided.selectExpr(*SITE_DAY, half, "place", "at", "power_ac")
+
+
+def _simplified(points: DataFrame, tolerance_w: int, *carried: str) -> DataFrame:
+    """The ``carried`` columns, ``at``, ``power_ac`` and ``sealed`` of the points that ``_simplify`` keeps."""
     in_order = Window.partitionBy(*STRETCH).orderBy("at")
     ordered = (
-        reduce(DataFrame.unionByName, short, points)
-        .withColumn("kept", F.lag("at").over(in_order).isNull() | F.lead("at").over(in_order).isNull())
+        points.withColumn("end", F.lag("at").over(in_order).isNull() | F.lead("at").over(in_order).isNull())
         .sortWithinPartitions(*STRETCH, "at")
-        .drop("day", "stretch")
+        .select(*carried, "at", "power_ac", "sealed", "end")
     )
-    simplified = ordered.mapInPandas(partial(_simplify_batches, tolerance_w), ordered.schema)
-    return simplified.where("NOT copy").select("site_id", from_micros("at").alias("sample"), "power_ac")
+    return ordered.mapInArrow(partial(_simplify_batches, tolerance_w), ordered.schema).drop("end")
 
 
-def _long_stretches(points: DataFrame, task_rows: int) -> DataFrame:
-    sized = points.groupBy(*STRETCH).agg(
-        F.count("*").alias("size"),
-        F.min("at").alias("first_at"),
-        F.max("at").alias("last_at"),
-        F.min_by("power_ac", "at").alias("first_w"),
-        F.max_by("power_ac", "at").alias("last_w"),
-    )
-    return materialize(sized.where(F.col("size") > task_rows))
-
-
-def _split(points: DataFrame, long: DataFrame, tolerance_w: int) -> DataFrame:
-    """The two halves of each ``long`` stretch, or just its ends if all its points fit."""
-    duration, elapsed = "(last_at - first_at)", "(at - first_at)"
-    error = f"abs((int(power_ac) - first_w) * {duration} - (int(last_w) - first_w) * {elapsed})"
-    preferred = f"depth >= {BALANCED_FROM_DEPTH} AND abs(4 * {elapsed} - 2 * {duration}) <= {duration}"
-    choice = f"max_by(at, struct({preferred}, {error}, -at)) FILTER (WHERE {error} > {tolerance_w} * {duration})"
-    cuts = points.join(long, STRETCH).groupBy(*STRETCH, "first_at", "last_at").agg(F.expr(f"{choice} AS cut"))
-    return (
-        points.join(materialize(cuts), STRETCH)
-        .where("cut IS NOT NULL OR at IN (first_at, last_at)")
-        .withColumn("doubled", F.expr("explode(IF(at = cut, array(false, true), array(false)))"))
-        .selectExpr(
-            *SITE_DAY,
-            "IF(at >= cut AND NOT doubled, cut, first_at) AS stretch",
-            "at",
-            "power_ac",
-            "depth + 1 AS depth",
-            "copy OR doubled AS copy",
-        )
-    )
+def _simplify_batches(tolerance_w: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Simplify up to each batch's last end of a stretch, and carry the rest over to the next batch."""
+    pending = []
+    for batch in batches:
+        points = pa.concat_batches([*pending, batch])
+        last_end = np.flatnonzero(points["end"])[-1]
+        ready, pending = points[: last_end + 1], [points[last_end:]]
+        time, power, ends, sealed = (np.asarray(ready[name]) for name in ("at", "power_ac", "end", "sealed"))
+        yield ready.filter(_simplify(time, power.astype(np.int64), ends, sealed, tolerance_w))[:-1]
+    yield from pending
 
 
-def _simplify_batches(tolerance_w: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Simplify up to each batch's last fixed point, and carry the rest over to the next batch."""
-    pending = None
-    for batch in batches:
-        points = pd.concat([pending, batch], ignore_index=True)
-        last_fixed = np.flatnonzero(points["kept"])[-1]
-        ready, pending = points.iloc[: last_fixed + 1], points.iloc[last_fixed:]
-        kept = _simplify(*(ready[name].to_numpy(np.int64) for name in ("at", "power_ac", "kept", "depth")), tolerance_w)
-        yield ready[kept].iloc[:-1]
-    if pending is not None:
-        yield pending
-
-
-def _simplify(time: np.ndarray, power: np.ndarray, ends: np.ndarray, depth: np.ndarray, tolerance_w: int) -> np.ndarray:
-    """Keep the worst point of every stretch between kept points, for all stretches at once, until all fit."""
-    kept = ends.astype(bool)
-    undecided, passes = np.flatnonzero(~kept), 0
-    while len(undecided):
-        anchors = np.flatnonzero(kept)
-        stretch = anchors.searchsorted(undecided)
+def _simplify(
+    time: np.ndarray, power: np.ndarray, ends: np.ndarray, sealed: np.ndarray, tolerance_w: int
+) -> np.ndarray:
+    """Which points the rule keeps, for all stretches between ``ends`` at once.
+
+    A sealed point stands in for others that are absent, so the two halves of a split there are left as they are.
+    """
+    kept, anchors, run = ends.copy(), np.flatnonzero(ends), np.arange(len(ends)) // _RUN_POINTS
+    entered = np.bincount(run[anchors]) > 0
+    candidates = np.union1d(np.flatnonzero(entered[run] & ~kept), _corners(time, power, np.flatnonzero(~entered[run])))
+    while len(candidates):
+        stretch = anchors.searchsorted(candidates)
         left, right = anchors[stretch - 1], anchors[stretch]
-        # Errors are multiplied by the stretch's duration, which keeps them whole numbers below 2 ** 60.
-        duration, elapsed = time[right] - time[left], time[undecided] - time[left]
-        error = np.abs((power[undecided] - power[left]) * duration - (power[right] - power[left]) * elapsed)
-        central = np.abs(4 * elapsed - 2 * duration) <= duration
-        preferred = central & (depth[undecided] + passes >= BALANCED_FROM_DEPTH)
-        claim = np.where(error > tolerance_w * duration, error + preferred * 2**60, 0)
-
-        strongest = np.zeros(len(anchors), np.int64)
-        np.maximum.at(strongest, stretch, claim)
-        misfit = strongest[stretch] > 0
-        farthest = np.flatnonzero(misfit & (claim == strongest[stretch]))
-        _, earliest = np.unique(stretch[farthest], return_index=True)
-        kept[undecided[farthest[earliest]]] = True
-        undecided, passes = undecided[misfit & ~kept[undecided]], passes + 1
+        error = np.abs(_height(time, power, left, candidates, right))
+        worst = np.zeros(len(anchors), np.int64)
+        np.maximum.at(worst, stretch, error)
+        farthest = np.flatnonzero((error == worst[stretch]) & (error > tolerance_w * (time[right] - time[left])))
+        chosen = farthest[np.diff(stretch[farthest], prepend=0) > 0]
+        kept[candidates[chosen]] = True
+
+        chosen = chosen[~sealed[candidates[chosen]]]
+        cuts, going_on = candidates[chosen], np.bincount(stretch[chosen], minlength=len(anchors)) > 0
+        anchors, candidates = np.unique([left[chosen], cuts, right[chosen]]), candidates[going_on[stretch]]
+        if len(new_runs := run[cuts][~entered[run[cuts]]]):
+            entered[new_runs] = True
+            candidates = np.union1d(candidates, new_runs[:, None] * _RUN_POINTS + np.arange(_RUN_POINTS))
+        candidates = candidates[~kept[candidates]]
     return kept
+
+
+def _corners(time: np.ndarray, power: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Of the ``points`` of whole runs, at least the corners of each run's convex hull."""
+    sides = []
+    for sign in (1, -1):
+        side = points
+        for _ in range(_HULL_ROUNDS):
+            bulging = sign * _height(time, power, np.roll(side, 1), side, np.roll(side, -1)) > 0
+            side = side[bulging | ((side + 1) % _RUN_POINTS < 2)]
+        sides.append(side)
+    return np.union1d(*sides)
+
+
+def _height(time: np.ndarray, power: np.ndarray, left: np.ndarray, at: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How far a point lies above the line between two others, times that line's duration, so that it is whole."""
+    duration, elapsed = time[right] - time[left], time[at] - time[left]
+    return (power[at] - power[left]) * duration - (power[right] - power[left]) * elapsed

@@ -76,17 +76,41 @@ def test_compressed_curves_redraw_with_as_few_points_as_the_recursive_rule(spark
     assert len(kept) == pytest.approx(redrawn_size(run_sql(sql, data_dir).to_pandas(), kept), rel=0.001)
 
 
-@pytest.mark.parametrize("shape", ["walk", "zigzag"])
-def test_a_curve_split_by_the_cluster_keeps_the_same_points_as_within_a_task(spark, monkeypatch, shape):
-    watts = np.random.default_rng(0).integers(-20, 21, 3000).cumsum()
-    if shape == "zigzag":
-        monkeypatch.setattr(curves, "BALANCED_FROM_DEPTH", 2)
-        watts = np.arange(3000) % 2 * 500
-    rows = ((datetime(2021, 6, 7) + timedelta(seconds=second), value) for second, value in enumerate(watts.tolist()))
-    inverter = table(spark, INVERTER.only("power_ac"), "sample power_ac", *rows)
-    split, whole = (curves.compress_power_curves(inverter, task_rows=size).toArrow() for size in (1200, 200_000))
-    assert split.sort_by("sample") == whole.sort_by("sample")
-    assert len(split) <= 1.01 * redrawn_size(inverter.toArrow().to_pandas(), split.to_pandas())
+def shaped_days(size: int) -> dict[int, np.ndarray]:
+    """The power of several sites: a random walk, and periodic shapes on which the rule peels off a point at a time."""
+    step, walk = np.arange(size), np.random.default_rng(0).integers(-20, 21, size).cumsum()
+    square, zigzag = step // (size // 144) % 2 * 2000, step % 2 * 500
+    shapes = [walk, zigzag, zigzag + step % 2 * step, square, square + walk, step % 40 * 50, (step % 50 == 0) * 500]
+    return dict(enumerate(shapes))
+
+
+def kept_by_the_rule(power: np.ndarray) -> list[int]:
+    """The rule for evenly spaced readings, in whole numbers."""
+    kept, stretches = {0, len(power) - 1}, [(0, len(power) - 1)]
+    while stretches:
+        first, last = stretches.pop()
+        steps = np.arange(last - first + 1)
+        errors = np.abs(power[first : last + 1] * steps[-1] - power[first] * steps[::-1] - power[last] * steps)
+        if errors.max() > 100 * steps[-1]:
+            kept.add(cut := first + int(errors.argmax()))
+            stretches += [(first, cut), (cut, last)]
+    return sorted(kept)
+
+
+@pytest.mark.parametrize(("size", "task_rows"), [(720, 200_000), (4320, 200_000), (720, 300), (4320, 2000)])
+def test_tasks_and_the_cluster_keep_exactly_the_rules_points(spark, size, task_rows):
+    days, midnight = shaped_days(size), datetime(2021, 6, 7)
+    rows = [(site, midnight + timedelta(0, 10 * step), int(days[site][step])) for site in days for step in range(size)]
+    inverter = table(spark, INVERTER.only("power_ac"), "site_id sample power_ac", *rows)
+    kept = curves.compress_power_curves(inverter, task_rows=task_rows).collect()
+    assert sorted(kept) == [rows[site * size + place] for site in days for place in kept_by_the_rule(days[site])]
+
+
+def test_a_zigzag_is_not_gone_over_whole_for_every_split(monkeypatch):
+    step, measured, height = np.arange(20_000), [], curves._height
+    monkeypatch.setattr(curves, "_height", lambda *given: measured.append(len(given[3])) or height(*given))
+    assert curves._simplify(step, step % 2 * 500, step % step[-1] == 0, step < 0, 100).all()
+    assert sum(measured) < len(step) ** 2 / 2 / 20
 
 
 def test_a_flat_day_of_any_length_keeps_two_points(spark):
