@@ -22,6 +22,8 @@ OPTIONS = {
     "frames": {"help": "Parquet files of captured inverter replies"},
     "lines": {"help": "Parquet files of serial captures"},
     "output": {"help": "where to write the result; a report without it prints its first rows"},
+    "tables": {"nargs": "+", "help": "folders of stored tables"},
+    "audit": {"help": "folder of the table that accounts for every erasure"},
     "outbox": {"help": "folder for the upload requests"},
     "progress": {"help": "folder in which the stream keeps its progress"},
     "every": {"help": "time between batches, such as '1 minute'"},

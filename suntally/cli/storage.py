@@ -1,19 +1,21 @@
 """Commands that get readings into the store, out of it, and keep it in order."""
 
 from datetime import date, datetime, timedelta
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
+from suntally.analytics.sharing import SETTLEMENT, monthly_statements
 from suntally.cli.reports import deliver
 from suntally.energy.days import DAILY_OUTPUT
 from suntally.energy.status import STATUS
 from suntally.ingest.telegrams import HEADER
-from suntally.jobs import daily, databases, history, ingest
+from suntally.jobs import daily, databases, erasure, history, ingest, settlement
 from suntally.operators.ranges import TimeRange
-from suntally.schemas import ARRIVALS, DUMPS, FEEDS, FRAMES, LINES, METER, SITES
+from suntally.schemas import ARRIVALS, DUMPS, FEEDS, FRAMES, HOUSEHOLD_TABLES, LINES, METER, SITES
 from suntally.sources.database import Database, households_from_config
 from suntally.sources.exports import export_csv
-from suntally.sources.fleet import read_files
+from suntally.sources.fleet import Fleet, read_files
 from suntally.sources.serial_logs import SITE_IN_PATH, read_serial_logs
 from suntally.sources.store import Store
 from suntally.sources.tables import COMPACT_FILE_BYTES, Table, open_table
@@ -25,6 +27,12 @@ DATED_LAYOUTS = (
     ARRIVAL_AUDIT,
     DAILY_OUTPUT,
     STATUS,
+    SETTLEMENT,
+)
+SITE_LAYOUTS = (
+    *HOUSEHOLD_TABLES.values(),
+    *DATED_LAYOUTS,
+    *(layout.adding(verdict="string") for layout in (ingest.TELEGRAM_LINES, DUMPS)),
 )
 
 
@@ -110,6 +118,33 @@ def compact(spark: SparkSession, source: str, today: date, file_mb: int = COMPAC
     open_table(spark, source, DATED_LAYOUTS).compact(today, file_mb << 20)
 
 
+def erase_unregistered(
+    spark: SparkSession, sites: str, tables: list[str], audit: str, output: str | None = None
+) -> None:
+    """Erase the households that are not in the register from stored tables, and report what was removed.
+
+    Readings, raw captures, locations, quarantines, daily totals, status history and settlements can be given.
+    """
+    register = read_files(spark, sites, SITES)
+    if register.dropna(subset="site_id").isEmpty():
+        raise SystemExit(f"{sites} registers no site, so everything would be erased")
+    opened = {PurePosixPath(location).stem: open_table(spark, location, SITE_LAYOUTS) for location in tables}
+    if len(opened) < len(tables):
+        raise SystemExit("the audit needs a different name for each table")
+    report = erasure.erase_unregistered(register, opened, Table(spark, audit, erasure.AUDIT))
+    deliver(report, output, "registered", "table_name", "site_id")
+
+
+def settle_sharing(
+    spark: SparkSession, store: str, first: date = date.min, last: date = date.max, output: str | None = None
+) -> None:
+    """Store what neighbours shared in each quarter of an hour, and give the statements of those months."""
+    fleet = Fleet(spark, store)
+    settled = settlement.write_settlement(fleet.meter, fleet.sites, Store(spark, store), first, last).read()
+    months = settled.where(f"day BETWEEN DATE'{first.replace(day=1)}' AND last_day(DATE'{last}')")
+    deliver(monthly_statements(months), output, "site_id", "period")
+
+
 def export_meter(
     spark: SparkSession,
     store: str,
@@ -151,5 +186,7 @@ COMMANDS = (
     rebuild_daily,
     thin_meter,
     compact,
+    erase_unregistered,
+    settle_sharing,
     export_meter,
 )

@@ -1,7 +1,7 @@
 """Keeping the stored daily totals in step with the readings, however those reached the store.
 
 Each run ends by recording the version of every date of readings. The next run recomputes the dates whose versions
-differ, so no ingest has to announce itself, compaction causes no work, and a run that stops midway is simply done again.
+differ, so no ingest has to announce itself, compaction causes no work, and a stopped run is simply done again.
 """
 
 from collections.abc import Callable

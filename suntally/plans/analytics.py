@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from suntally.analytics import activity, balances, batteries, counters, curves, demand, grid, inverters, quality, yields
+from suntally.analytics.sharing import monthly_statements
 from suntally.energy.days import daily_balance, usable_days
 from suntally.energy.slots import quarter_hour_energy
-from suntally.plans import REPORTING_START
+from suntally.jobs.settlement import write_settlement
+from suntally.plans import REPORTING_START, trial_store
 from suntally.session import work_folder
 from suntally.sources.fleet import Fleet
 from suntally.sources.tables import Table
@@ -48,6 +50,12 @@ def home_battery_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return batteries.battery_savings(quarter_hour_energy(Fleet(spark, data_dir).meter))
 
 
+def area_energy_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's monthly statement of the solar energy that it received from and supplied to its neighbours."""
+    fleet = Fleet(spark, data_dir)
+    return monthly_statements(write_settlement(fleet.meter, fleet.sites, trial_store(fleet)).read())
+
+
 def reset_safe_monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly energy per counter that survives meter swaps and glitches."""
     fleet = Fleet(spark, data_dir)

@@ -1,16 +1,17 @@
-"""Plans that load, export and thin stored readings."""
+"""Plans that load, export, thin and erase stored readings."""
 
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from suntally.jobs import history
+from suntally.jobs import erasure, history
 from suntally.operators.ranges import TimeRange
 from suntally.plans import LAST_MONTH, TODAY, trial_store
-from suntally.schemas import FEEDS, METER
+from suntally.schemas import FEEDS, HOUSEHOLD_TABLES, METER
 from suntally.session import work_folder
 from suntally.sources.exports import export_csv, read_csv_export
 from suntally.sources.fleet import Fleet
+from suntally.sources.tables import Table
 
 EXPORT_RANGE = TimeRange(datetime.combine(LAST_MONTH, time.min), datetime.combine(TODAY, time.min))
 
@@ -34,3 +35,13 @@ def thin_meter_history(spark: SparkSession, data_dir: str, before: date = LAST_M
     meter = trial_store(Fleet(spark, data_dir), "meter").meter
     history.thin_meter_history(meter, before)
     return meter.read().drop("day")
+
+
+def erase_unregistered_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's rows per stored table, before and after the households that are not registered were erased."""
+    fleet = Fleet(spark, data_dir)
+    store = trial_store(fleet)
+    tables = {name: store.table(name, layout) for name, layout in HOUSEHOLD_TABLES.items()}
+    for name, table in tables.items():
+        table.append(Table(spark, fleet.location(name), table.layout).read())
+    return erasure.erase_unregistered(fleet.sites, tables, store.table("erasure_audit", erasure.AUDIT))

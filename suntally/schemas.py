@@ -118,3 +118,14 @@ LOCATIONS = Layout({"site_id": "bigint", "latitude": "double", "longitude": "dou
 TEMPERATURES = Layout(
     {"station_id": "bigint", "day": "date", "grid_area": "string", "mean_celsius": "double"}, ("station_id", "day")
 )
+
+# The tables that hold a household's own data, by name.
+HOUSEHOLD_TABLES = {
+    "meter_readings": METER,
+    "inverter_readings": INVERTER,
+    "inverter_frames": FRAMES,
+    "meter_lines": LINES,
+    "meter_arrivals": ARRIVALS,
+    "inverter_dumps": DUMPS,
+    "site_locations": LOCATIONS,
+}

@@ -15,6 +15,14 @@ def entries(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
+def files_below(spark: SparkSession, location: str) -> Iterator[str]:
+    """All files at any depth, including the hidden ones that Spark's readers pass over."""
+    system, path = _locate(spark, location)
+    for status in system.listStatus(path):
+        found = status.getPath().toString()
+        yield from files_below(spark, found) if status.isDirectory() else [found]
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _locate(spark, location)
     return system.exists(path)

@@ -66,7 +66,7 @@ class Table:
     A dated table also has the column ``day``, and a subfolder per date or per month. Dates suit tables that are
     rewritten in part. Months give fewer files to tables that mostly grow; as files are sorted by ``day``, a scan
     still skips other dates. ``split`` applies to a new table: an existing one keeps its own. Files without
-    subfolders can be read but not changed. A table of readings also keeps its ``versions``, for the jobs that follow it.
+    subfolders can be read but not changed. A table of readings also keeps ``versions`` for the jobs that follow it.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout, split: Split = "day") -> None:

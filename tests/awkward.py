@@ -82,6 +82,7 @@ def write_awkward_fleet(folder: Path, seed: int = 0) -> str:
         "meter_lines": (schemas.LINES, _with_copies(random, _lines(random, meter))),
         "meter_arrivals": (schemas.ARRIVALS, _arrivals(random, meter)),
         "inverter_dumps": (schemas.DUMPS, _dumps(random, inverter)),
+        "site_locations": (schemas.LOCATIONS, ({"site_id": site_id} for site_id in SITE_IDS[1:])),
     }
     for name, (layout, rows) in tables.items():
         rows = list(rows)
