@@ -1,5 +1,6 @@
 """Texts cut into pre-tokens, so that a tokenizer has to encode each distinct one only once."""
 
+import os
 import re
 import unicodedata
 from array import array
@@ -10,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from suntally.llm.arrays import bounds_of, group_sums, list_array
 from suntally.llm.text import Texts, release_memory, row_ranges, seams, slices, utf8_bytes
@@ -46,18 +47,18 @@ class PreTokenizer:
     """
 
     def __init__(self, definition: str):
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id, self._bytes_of_id = max(vocabulary.values()), _bytes_of_id(self._tokenizer, vocabulary)
         self._kinds: dict[str, int] = {}
         self._remembered = _remembered([], [])
         release_memory()
 
-    @property
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
-
     def encode_texts(
         self, texts: pa.Array, end_id: int, dtype: str = "<u4"
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -108,10 +109,16 @@ class PreTokenizer:
         follows[::_WORDS_PER_CALL] = False
 
         joined, ids, starts = "".join(pre_tokens.to_pylist()), array("I"), array("q")
-        for first, last in pairwise(edges[np.append(~follows, True)].tolist()):
+        calls = pairwise(edges[np.append(~follows, True)].tolist())
+        if self._bytes_of_id is not None:
+            for first, last in calls:
+                ids.fromlist(self._tokenizer.encode_batch_fast([joined[first:last]], add_special_tokens=False)[0].ids)
+            found, byte_edges = np.array(ids, "<u4"), bounds_of(pc.binary_length(pre_tokens).to_numpy())
+            return found, np.diff(bounds_of(self._bytes_of_id[found]).searchsorted(byte_edges))
+        for first, last in calls:
             encoding = self._tokenizer.encode(joined[first:last], add_special_tokens=False)
-            ids.extend(encoding.ids)
-            starts.extend([first + start for start, _ in encoding.offsets])
+            ids.fromlist(encoding.ids)
+            starts.fromlist([first + start for start, _ in encoding.offsets])
         return np.array(ids, "<u4"), np.diff(np.array(starts).searchsorted(edges))
 
     def ids_of(self, distinct: pa.Array) -> pa.ListArray:
@@ -168,5 +175,18 @@ class PreTokenizer:
         return _SPACE if char.isspace() else _ATTACHED
 
 
+def _bytes_of_id(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if that is fixed. It spares asking for offsets, which is slow."""
+    added = tokenizer.get_added_tokens_decoder()
+    byte_level = tokenizer.normalizer is None and isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
+    if not byte_level or any(token.lstrip or token.rstrip for token in added.values()):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    covered = sizes[tokenizer.encode(_SELF_CHECK, add_special_tokens=False).ids].sum() == len(_SELF_CHECK.encode())
+    return sizes if covered and vocabulary.keys() >= set(pre_tokenizers.ByteLevel.alphabet()) else None
+
+
 def _remembered(pre_tokens: pa.Array | list, ids: pa.ListArray | list) -> pa.RecordBatch:
     return pa.record_batch([pre_tokens, ids], pa.schema({"pre_token": pa.string(), "ids": pa.list_(pa.uint32())}))
