@@ -1,15 +1,16 @@
 """The visible text of web pages, laid out as a text browser would: spaced blocks, marked lists, aligned tables."""
 
 import re
-import unicodedata
-from itertools import zip_longest
+import sys
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Page
+from suntally.llm.css_selectors import Element
+from suntally.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Page
 from suntally.llm.text import whole_text
+from suntally.llm.text_tables import Cell, table_lines
 
 _PREFORMATTED = frozenset(("listing", "pre", "textarea", "xmp"))
 # The line feeds around each block: two leave an empty line.
@@ -17,10 +18,10 @@ _MARGINS = dict.fromkeys(BLOCKS | CELLS | {"caption", "optgroup", "option", "tex
     HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table", "xmp"}, 2
 )
 _WHITE_SPACE = re.compile(r"[ \t\n\f]+")
-_COLUMN_GAP = 2
-# A longer cell is written in full but does not widen its column, which would pad every other row as far.
-_WIDEST_COLUMN = 80
-_WIDEST_SPAN = 64
+# The values of ``display`` that give any element lines of its own.
+_BLOCK_DISPLAYS = frozenset(("block", "flex", "flow-root", "grid", "list-item", "table", "table-row"))
+# The most columns that the HTML standard lets a cell span.
+_MOST_COLUMNS = 1000
 # The Roman numerals, from the largest down.
 _ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
@@ -28,9 +29,10 @@ _ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``title`` and all visible ``text`` for each row, menus and footers included. Nothing is shuffled.
 
-    Scripts, comments, and whatever an attribute, an inline style or the page's own rule for a tag, class or id hides
-    are left out. Broken markup never fails. A null or empty page has an empty text and a null title. Repeated rows
-    and null ids are rendered like the rest, and columns other than ``page_id`` and ``html`` are ignored.
+    Scripts, comments, and whatever an attribute or the cascade of the page's own styles hides are left out. Broken
+    markup never fails, and the text grows in proportion to the page, whatever its tables span. A null or empty page has
+    an empty text and a null title. Repeated rows and null ids are rendered like the rest, and columns other than
+    ``page_id`` and ``html`` are ignored. A page's whole tree is held in memory, at about 1 KB an element.
     """
 
     @F.arrow_udf("title string, text string")
@@ -64,9 +66,9 @@ class _Flow:
                 self._add_text(child, verbatim)
             elif child.tag == "br":
                 self._line_feeds += 1
-            elif child.tag in _MARGINS:
+            elif child.tag in _MARGINS or child.display in _BLOCK_DISPLAYS:
                 nested = child.tag in LISTS and (self._block.tag == "li" or self._block.tag in LISTS)
-                margin = 1 if nested else _MARGINS[child.tag]
+                margin = 1 if nested else _MARGINS.get(child.tag, 1)
                 self._line_feeds = max(self._line_feeds, margin)
                 self._add_block(child, verbatim)
                 self._line_feeds = max(self._line_feeds, margin)
@@ -130,13 +132,6 @@ def _whole_number(element: Element, attribute: str, default: int) -> int:
     return int(value) if value and re.fullmatch(r" *-?[0-9]{1,9} *", value) else default
 
 
-def _width(text: str) -> int:
-    """The columns that text takes in a terminal: two for East Asian characters, none for combining marks."""
-    if text.isascii():
-        return len(text)
-    return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in text if not unicodedata.combining(char))
-
-
 def _table(table: Element) -> str:
     """Rows with their cells in columns. The caption, and text that stands in no cell, come above them."""
     above = Element("div")
@@ -146,43 +141,11 @@ def _table(table: Element) -> str:
         return [child for child in parent.children if getattr(child, "tag", None) in tags]
 
     groups = sorted(parts(table, ROW_GROUPS), key=lambda group: ("thead", "tbody", "tfoot").index(group.tag))
-    rows = [row for group in groups for row in _placed([parts(each, CELLS) for each in parts(group, {"tr"})])]
-
-    # Where each column starts, from left to right: far enough for every cell that ends before it.
-    starts = [0]
-    for first, end, lines in sorted((cell for row in rows for cell in row), key=lambda cell: cell[1]):
-        starts += [starts[-1]] * (end + 1 - len(starts))
-        width = min(max(map(_width, lines)), _WIDEST_COLUMN)
-        starts[end] = max(starts[end], starts[first] + (width and width + _COLUMN_GAP))
-
-    written = [render(above)]
-    for row in rows:
-        for texts in zip_longest(*(lines for _, _, lines in row), fillvalue=""):
-            written.append(_aligned(texts, [starts[first] for first, _, _ in row]))
-    return "\n".join(written).strip("\n")
-
-
-def _placed(rows: list[list[Element]]) -> list[list[tuple[int, int, list[str]]]]:
-    """Each cell's first column, the column after it and its lines. Cells from rows above push it to the right."""
-    free_from, placed = {}, []
-    for number, cells in enumerate(rows):
-        column = 0
-        placed.append([])
-        for cell in cells:
-            while free_from.get(column, 0) > number:
-                column += 1
-            end = column + min(max(_whole_number(cell, "colspan", 1), 1), _WIDEST_SPAN)
-            free_from |= dict.fromkeys(range(column, end), number + _whole_number(cell, "rowspan", 1))
-            placed[-1].append((column, end, render(cell).split("\n")))
-            column = end
-    return placed
-
-
-def _aligned(texts: tuple[str, ...], starts: list[int]) -> str:
-    parts, reached = [], 0
-    for text, start in zip(texts, starts, strict=True):
-        if text:
-            gap = max(start - reached, _COLUMN_GAP if parts else 0)
-            parts.append(" " * gap + text)
-            reached += gap + _width(text)
-    return "".join(parts)
+    cells = [[list(map(_cell, parts(row, CELLS))) for row in parts(group, {"tr"})] for group in groups]
+    return "\n".join([render(above), *table_lines(cells)]).strip("\n")
+
+
+def _cell(cell: Element) -> Cell:
+    """A ``rowspan`` of zero reaches to the end of the group of rows."""
+    columns, rows = _whole_number(cell, "colspan", 1), _whole_number(cell, "rowspan", 1)
+    return Cell(render(cell).split("\n"), min(max(columns, 1), _MOST_COLUMNS), rows or sys.maxsize)

@@ -4,6 +4,9 @@ import re
 from collections import Counter
 from html import unescape
 
+from suntally.llm.css_cascade import Cascade, hides
+from suntally.llm.css_selectors import Element
+
 
 def _names(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -53,39 +56,7 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in _RAW_TEXT}
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|opacity)\s*:\s*([\w.-]+)")
-_VISIBILITIES = {"visible": True, "hidden": False, "collapse": False}
-_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-
-# For each selector of a page's style sheets, what it declares about visibility.
-Styles = dict[str, dict[str, str]]
-
-
-class Element:
-    """``shown`` is false if it takes no room at all; ``visible`` is false if only its own text is not drawn."""
-
-    __slots__ = ("attributes", "children", "shown", "tag", "visible")
-
-    def __init__(self, tag: str, markup: str = ""):
-        self.tag, self.children, self.shown, self.visible = tag, [], True, True
-        self.attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(markup))}
-
-    def apply_styles(self, parent: "Element", styles: Styles) -> None:
-        """Rules for the tag yield to those for a class, those to the id's, and those to the element's own style."""
-        attributes = self.attributes
-        closed = "hidden" in attributes or self.tag == "dialog" and "open" not in attributes
-        style = {"display": "none"} if closed else {}
-        if styles:
-            classes = (f"{tag}.{name}" for tag in ("", self.tag) for name in attributes.get("class", "").split())
-            own = f"#{attributes.get('id', '')}"
-            for selector in (self.tag, *classes, own, self.tag + own):
-                style |= styles.get(selector, ())
-        if "style" in attributes:
-            style |= _DECLARATION.findall(attributes["style"].lower())
-        undrawn = style.get("display") == "none" or style.get("opacity", "1").strip("0.") == ""
-        self.shown = parent.shown and self.tag not in _NEVER_SHOWN and not undrawn
-        self.visible = _VISIBILITIES.get(style.get("visibility"), parent.visible)
+_VISIBILITIES = {"visible": True, "initial": True, "hidden": False, "collapse": False}
 
 
 class Page:
@@ -93,15 +64,14 @@ class Page:
 
     def __init__(self, html: str):
         html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
-        html = _ENDLESS_REFERENCE.sub("\ufffd", html)
-        self._build(html, {})
-        # A style sheet also governs what stands before it, so a page that has rules is built again with all of them.
-        if self._declared:
-            self._build(html, self._declared)
-
-    def _build(self, html: str, styles: Styles) -> None:
-        self.title, self.body = None, Element("body")
-        self._open, self._open_count, self._styles, self._declared = [self.body], Counter(), styles, {}
+        root = Element("html")
+        self.title, self.body = None, Element("body", parent=root)
+        self._elements, self._cascade = [root, self.body], Cascade()
+        self._open, self._open_count = [self.body], Counter()
+        self._build(_ENDLESS_REFERENCE.sub("\ufffd", html))
+        self._prune()
+
+    def _build(self, html: str) -> None:
         position = 0
         while match := _MARKUP.search(html, position):
             self._add_text(unescape(html[position : match.start()]))
@@ -115,8 +85,22 @@ class Page:
                 position = end
         self._add_text(unescape(html[position:]))
 
+    def _prune(self) -> None:
+        """Takes out what is hidden. It comes last, since a style sheet also governs what stands before it."""
+        for element, style in zip(self._elements, self._cascade.styles(self._elements), strict=True):
+            parent, element.display = element.parent or element, style.get("display", "")
+            element.shown = parent.shown and not _hidden(element, style)
+            element.visible = element.shown and _VISIBILITIES.get(style.get("visibility"), parent.visible)
+        for element in self._elements:
+            own_text = element.visible and not _folded(element)
+            element.children = [child for child in element.children if getattr(child, "shown", own_text)]
+            element.parent = None
+
     def _start(self, tag: str, markup: str) -> bool:
         """Adds an element, and says whether it stays open."""
+        if tag in ("html", "body"):
+            implied = self._elements[tag == "body"]
+            implied.attributes = Element(tag, markup).attributes | implied.attributes
         if tag in ("html", "head", "body", "colgroup") or tag in _TABLE_PARTS and not self._open_count["table"]:
             return False
         if tag in BLOCKS and self._open_count["p"]:
@@ -130,10 +114,9 @@ class Page:
         elif tag == "tr" and self._open[-1].tag == "table":
             self._start("tbody", "")
 
-        element = Element(tag, markup)
-        element.apply_styles(self._open[-1], self._styles)
-        if element.shown:
-            self._open[min(len(self._open), _DEEPEST) - 1].children.append(element)
+        element = Element(tag, markup, self._open[-1])
+        self._elements.append(element)
+        self._open[min(len(self._open), _DEEPEST) - 1].children.append(element)
         if tag in _VOID or markup.endswith("/") and (tag in ("svg", "math") or self._in_drawing()):
             return False
         self._open.append(element)
@@ -167,21 +150,27 @@ class Page:
         return self._open_count["svg"] + self._open_count["math"] > 0
 
     def _add_text(self, text: str) -> None:
-        if text and self._open[-1].visible:
+        if text:
             self._open[-1].children.append(text)
 
     def _add_raw_text(self, tag: str, text: str) -> None:
         if tag == "title" and self.title is None and not self._in_drawing():
             self.title = " ".join(unescape(text).split())
-        elif tag == "style" and self._open[-1].attributes.get("media", "all") in ("all", "screen"):
-            self._add_style_sheet(text)
+        elif tag == "style" and not self._open_count["template"]:
+            self._cascade.add_sheet(text, self._open[-1].attributes.get("media", ""))
         self._add_text(unescape(text) if tag == "textarea" else text)
 
-    def _add_style_sheet(self, sheet: str) -> None:
-        """Takes in the top-level rules. Those nested in a condition, such as a media query, are passed over."""
-        parts, depth = re.split("([{}])", _STYLE_COMMENT.sub("", sheet)), 0
-        for selectors, brace, body in zip(parts[::2], parts[1::2], parts[2::2], strict=False):
-            if brace == "{" and depth == 0 and (declared := _DECLARATION.findall(body.lower())):
-                for selector in selectors.rpartition(";")[2].split(","):
-                    self._declared.setdefault(selector.strip(), {}).update(declared)
-            depth = max(depth + (1 if brace == "{" else -1), 0)
+
+def _folded(element: Element | None) -> bool:
+    return element is not None and element.tag == "details" and "open" not in element.attributes
+
+
+def _hidden(element: Element, style: dict[str, str]) -> bool:
+    """Whether an element is hidden with all that it holds. A transparent one that is animated is taken to fade in."""
+    tag, attributes = element.tag, element.attributes
+    if tag in _NEVER_SHOWN or _folded(element.parent) and (tag, element.places[1]) != ("summary", 1):
+        return True
+    closed = "hidden" in attributes or "popover" in attributes or tag == "dialog" and "open" not in attributes
+    hiding = {name for name, value in style.items() if hides(name, value)}
+    transparent = "opacity" in hiding and ("animation" in hiding or "animation" not in style)
+    return closed and "display" not in style or "display" in hiding or "content-visibility" in hiding or transparent

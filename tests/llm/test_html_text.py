@@ -1,6 +1,7 @@
 """Hand-worked layouts, and pages whose broken markup is made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -43,7 +44,37 @@ LAYOUTS = {
     "<style>b.ad, i#own{display:none} .ad{display:inline}</style><b class=ad>no</b><i id=own>no</i><u class=ad>a": "a",
     "<ol reversed><li>a<li hidden>no<li>b</ol><ol type=a start=26><li>c<li>d</ol>": "2. a\n1. b\n\nz. c\naa. d",
     "<ol type=I start=1994><li>a<li value=0>b</ol>": "MCMXCIV. a\n0. b",
+    "a<span style='display:block'>b</span>c": "a\nb\nc",
+    "<table><tr><td rowspan=0>a<td>b<tr><td>c<tbody><td>d</table>": "a  b\n   c\nd",
 }
+# Style sheets with a page each, of which a browser shows every "yes" and no "no".
+CASCADES = [
+    (".tab{display:none} .tab.active{display:block}", "<div class='tab active'>yes</div><div class=tab>no"),
+    ("li{display:none} ul li{display:list-item}", "<ul><li>yes</ul><ol><li>no"),
+    (".b{display:none} .a{display:block} .c{display:none}", "<p class='a b'>yes<p class='c a'>no"),
+    (".nav .sub{display:none}", "<div class=nav>yes<p><b class=sub>no</b></div><b class=sub>yes"),
+    ("p{display:none!important} #a{display:block}", "<p id=a style='display:block'>no"),
+    ("p{display:none!important}", "<p style='display:block ! important'>yes"),
+    ("", "<body hidden><p>no"),
+    ("html.js p, :root>body>b{display:none}", "<html class=js><p>no</p><b>no</b><i><b>yes"),
+    ("", "<details>no<summary>yes</summary><summary>no</summary><p>no</details><details open>yes<p>yes"),
+    ("h1 + p, h2 ~ p{display:none}", "<p>yes<h1>yes</h1><p>no<p>yes<h2>yes</h2><div><p>yes</div><p>no"),
+    ("p:not(.on, [lang|=en]){display:none}", "<p class=on>yes<p lang=en-GB>yes<p lang=eng>no"),
+    ("[data-x='a,b'], [href$=\".pdf\"], [title^='']{display:none}", "<p data-x='a,b'>no<p title=t>yes<a href=a.pdf>no"),
+    ("li:nth-child(2n), li:last-child{display:none}", "<ul><li>yes<li>no<li>yes<li>no<li>no"),
+    ("p:nth-of-type(-n + 2), b:only-child{visibility:hidden}", "<h1>yes</h1><p>no<p>no<p>yes <b>no</b>"),
+    ("p:hover, p::before, p:after{display:none} b{display:none} p:hover b{display:inline}", "<p>yes<b>no"),
+    (":where(#a){display:none} p{display:block} :is(#b, i){display:none}", "<p id=a>yes<p id=b class=c>no"),
+    ("p{display:none} input:checked + p{display:block}", "<input checked><p>yes</p><input><p>no"),
+    (".md\\:hide, .\\31 st{display:none}", "<p class=md:hide>no<p class=1st>no<p class=md>yes"),
+    ("p{display:none} @media screen and (min-width:48em){p{display:block} b{display:none}}", "<p>yes<b>no"),
+    ("@media (max-width:600px), print{p{display:none}} @media not print{b{display:none}}", "<p>yes<b>no"),
+    ("p{opacity:0;animation:in 1s forwards} @keyframes in{to{opacity:1}} b{opacity:0.0}", "<p>yes<b>no"),
+    ("i::after{content:'}p{display:none}'} b{display:none", "<p>yes<b>no"),
+    ("p{display:none} p:has(b){display:block} b:has(u), b:not(p b){display:none}", "<p><b>yes"),
+    ("p{display:none; &.on{display:block}} @supports (x:y){p{display:none}}", "<p class=on>yes"),
+    ("[hidden]{display:block}", "<p hidden>yes<template><style>p{display:none!important}</style></template>"),
+]
 STRUCTURE = "a b blockquote br caption dd div dl dt h1 li ol option p pre select table tbody td th thead tr ul".split()
 
 
@@ -56,6 +87,58 @@ def test_layout(source, expected):
     assert text_of(source) == expected
 
 
+@pytest.mark.parametrize(("sheet", "body"), CASCADES)
+def test_the_cascade(sheet, body):
+    assert re.findall("yes|no", text_of(f"<style>{sheet}</style>{body}")) == ["yes"] * body.count("yes")
+
+
+def plainly_matches(path: list[list[str]], steps: list[tuple[str, str]]) -> bool:
+    """``path`` lists, for the element and each ancestor, the classes of its siblings up to itself."""
+    *earlier, (combinator, name) = steps
+    if not (path and path[-1] and path[-1][-1] == name):
+        return False
+    ancestors = [path[:depth] for depth in range(len(path))]
+    siblings = [[*path[:-1], path[-1][:place]] for place in range(len(path[-1]))]
+    options = {" ": ancestors, ">": ancestors[-1:], "~": siblings, "+": siblings[-1:]}[combinator]
+    return not earlier or any(plainly_matches(option, earlier) for option in options)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_random_sheets_hide_what_a_backtracking_cascade_hides(seed):
+    draw = random.Random(seed)
+
+    def page(above: list[list[str]], shown: bool) -> tuple[str, str]:
+        source, expected, names = "", "", []
+        for _ in range(draw.randint(0, 4 - len(above))):
+            path = [*above, names := [*names, draw.choice("ab")]]
+            ranked = [(len(steps), n, value) for n, (steps, value) in enumerate(rules) if plainly_matches(path, steps)]
+            word, here = f"{draw.random()} ", shown and max(ranked, default=["block"])[-1] == "block"
+            inner = page(path, here)
+            source += f"<div class={names[-1]}>{word}{inner[0]}</div>"
+            expected += here * word + inner[1]
+        return source, expected
+
+    for _ in range(60):
+        selectors = [[(draw.choice(" >~+"), draw.choice("ab")) for _ in range(draw.randint(1, 3))] for _ in range(5)]
+        rules = [(steps, draw.choice(["none", "block"])) for steps in selectors]
+        sheet = "".join("".join(map(".".join, steps))[1:] + f"{{display:{value}}}" for steps, value in rules)
+        source, expected = page([], True)
+        assert text_of(f"{source}<style>{sheet}</style>").split() == expected.split()
+
+
+@pytest.mark.parametrize("long_cell", ["some words " * 30, "x" * 90, "東京" * 50])
+def test_a_long_cell_keeps_the_next_column_aligned(long_cell):
+    text = text_of(f"<table><tr><td>short<td>|<tr><td>{long_cell}<td>|</table>")
+    assert [line.index("|") for line in text.split("\n") if "|" in line] == [text.index("|")] * 2
+    assert text.replace("|", "").split() == ["short", *long_cell.split()]
+
+
+@pytest.mark.parametrize("row", ["<tr><td rowspan=65000>x", "<tr><td rowspan=0 colspan=1000>x", "<td>x<br>"])
+def test_the_text_of_a_table_grows_with_its_cells_whatever_they_span(row):
+    small, large = (text_of("<table>" + row * count) for count in (2000, 8000))
+    assert large.count("x") == 8000 and len(large) < 4.1 * len(small)
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.tuples(st.sampled_from(["", "", "/"]), st.sampled_from(STRUCTURE)), max_size=25))
 def test_no_order_of_tags_loses_or_repeats_a_word(tags):
