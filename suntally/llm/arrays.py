@@ -48,10 +48,30 @@ def group_sums(values: np.ndarray, counts: np.ndarray, dtype: type | None = None
     return sums
 
 
-def tally(values: np.ndarray, groups: np.ndarray, group_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct values (below ``2 ** 32``) of each group, how often each occurs, and how many each group has."""
-    keys, frequencies = np.unique((groups << 32) | values, return_counts=True)
-    return keys & 0xFFFFFFFF, frequencies, np.bincount(keys >> 32, minlength=group_count)
+class Tally:
+    """Counts of values below ``2 ** 32`` within groups. Its memory follows the number of distinct ones."""
+
+    def __init__(self) -> None:
+        self._parts = []
+
+    def add(self, values: np.ndarray, groups: np.ndarray) -> None:
+        self._parts.append(np.unique((groups << 32) | values, return_counts=True))
+        while len(self._parts) > 1 and len(self._parts[-2][0]) <= 2 * len(self._parts[-1][0]):
+            self._merge()
+
+    def totals(self, group_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct values of each group, how often each occurs, and how many each group has."""
+        while len(self._parts) > 1:
+            self._merge()
+        keys, frequencies = self._parts[0]
+        return keys & 0xFFFFFFFF, frequencies, np.bincount(keys >> 32, minlength=group_count)
+
+    def _merge(self) -> None:
+        keys, frequencies = map(np.concatenate, zip(self._parts.pop(), self._parts.pop(), strict=True))
+        frequencies = frequencies[keys.argsort(kind="stable")]
+        keys.sort(kind="stable")
+        firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+        self._parts.append((keys[firsts], np.add.reduceat(frequencies, firsts)))
 
 
 def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:

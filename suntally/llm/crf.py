@@ -9,6 +9,7 @@ from suntally.llm.arrays import bounds_of
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 # Training cuts its token sequence into chains of this length, which are processed side by side.
 _CHAIN, _CHAINS_PER_STEP = 32, 128
+_FEWEST_USES = 10
 
 
 class Crf(NamedTuple):
@@ -22,17 +23,21 @@ class Crf(NamedTuple):
         return sum(self.weights.take(template, axis=0) for template in features)
 
 
-def viterbi(emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The best tags for consecutive chains of ``counts`` tokens, each with an outside tag before and after it.
-
-    A token whose outside score leads by more than any neighbours could make up is outside on the best path. Such
-    tokens cut the chains into short stretches, which are decoded side by side, longest first.
-    """
+def undecided(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False for each token whose outside score leads by more than any neighbours could make up."""
     detours = transitions[:, 1:, None] + transitions[None, 1:, :]
     direct = transitions[:, OUTSIDE, None, None] + transitions[None, None, OUTSIDE, :]
     most = (detours - direct).max(axis=(0, 2))
-    open_ = np.maximum(emissions[:, BEGIN] + most[0], emissions[:, INSIDE] + most[1]) > emissions[:, OUTSIDE]
+    return np.maximum(emissions[:, BEGIN] + most[0], emissions[:, INSIDE] + most[1]) > emissions[:, OUTSIDE]
 
+
+def viterbi(emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The best tags for consecutive chains of ``counts`` tokens, each with an outside tag before and after it.
+
+    A token that is not ``undecided`` is outside on the best path. Such tokens cut the chains into short stretches,
+    which are decoded side by side, longest first.
+    """
+    open_ = undecided(emissions, transitions)
     joined = np.append(open_, False) & np.insert(open_, 0, False)
     joined[bounds_of(counts)] = False
     starts, lasts = np.flatnonzero(open_ & ~joined[:-1]), np.flatnonzero(open_ & ~joined[1:])
@@ -54,20 +59,35 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray)
     return tags
 
 
+def inside_chances(emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The chance that each token is not outside, for chains as in ``viterbi``."""
+    chances, bounds, bordered = np.zeros(len(emissions)), bounds_of(counts), emissions.astype(np.float64)
+    bordered[bounds[:-1][counts > 0]] += transitions[OUTSIDE]
+    bordered[bounds[1:][counts > 0] - 1] += transitions[:, OUTSIDE]
+    for length in np.unique(counts[counts > 0]):
+        tokens = np.arange(length)[:, None] + bounds[:-1][counts == length]
+        chances[tokens] = 1 - marginals(bordered[tokens], transitions)[0][..., OUTSIDE]
+    return chances
+
+
 def fit_crf(features: np.ndarray, tags: np.ndarray, size: int, epochs: int = 6, rate: float = 0.3) -> Crf:
-    """The field over ``size`` features that makes ``tags`` likely, by AdaGrad on the conditional likelihood."""
+    """The field over ``size`` features that makes ``tags`` likely, by AdaGrad on the conditional likelihood.
+
+    Each epoch starts its sums of squares afresh, since the huge first gradients would stall all later steps. Rare
+    features get no weight, as they would only learn single examples by heart.
+    """
     model = Crf(np.zeros((size, len(TAGS)), np.float32), np.zeros((len(TAGS), len(TAGS))))
-    weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
     chains = np.arange(len(tags) // _CHAIN * _CHAIN).reshape(-1, _CHAIN)
-    random = np.random.default_rng(0)
+    random, common = np.random.default_rng(0), np.bincount(features.ravel(), minlength=size) >= _FEWEST_USES
     for _ in range(epochs):
+        weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
         for batch in np.array_split(random.permutation(chains), 1 + len(chains) // _CHAINS_PER_STEP):
             active, seen = features[:, batch.T], np.eye(len(TAGS))[tags[batch.T]]
             singles, pairs = marginals(model.emissions(active), model.transitions)
 
             touched, entry = np.unique(active, return_inverse=True)
             errors = np.tile((singles - seen).reshape(-1, len(TAGS)).T, len(active))
-            gradient = np.column_stack([np.bincount(entry.ravel(), error) for error in errors])
+            gradient = np.column_stack([np.bincount(entry.ravel(), error) for error in errors]) * common[touched, None]
             weight_squares[touched] += gradient**2
             model.weights[touched] -= rate * gradient / np.sqrt(weight_squares[touched])
 

@@ -21,10 +21,11 @@ _TIME_BITS, _FIELD_BITS = 40, 12
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    """A row of ``size`` 16-bit values for each set. Set ``i`` is the next ``counts[i]`` of the hashed ``elements``.
+    """A row of ``size`` dart times for each set. Set ``i`` is the next ``counts[i]`` of the hashed ``elements``.
 
     Weights are positive and of the order of counts. The work for a set is its total weight plus about
-    ``size * log(size)`` darts, instead of their product. An empty set gets a constant row.
+    ``size * log(size)`` darts, instead of their product. An empty set gets a constant row, and the row of a union is
+    the least of its parts' rows.
     """
     if not 0 < size <= 1 << _FIELD_BITS:
         raise ValueError(f"a signature has 1 to {1 << _FIELD_BITS} coordinates")
@@ -48,7 +49,7 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, counts: np.ndarra
         unfinished = (earliest == _NO_DART).any(axis=1)[owner]
         seeds, covered, owner = seeds[unfinished], covered[unfinished], owner[unfinished]
         volley += 1
-    return earliest.astype(np.uint16)
+    return earliest
 
 
 def _throw(seeds: np.ndarray, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -1,9 +1,9 @@
 """Classes of near-duplicate documents, found by banded DartMinHash signatures and verified exactly.
 
-A document is the bag of its hashed shingles: runs of five lower-cased words, split at white space. A shingle weighs 1,
-and 1 more each time its count doubles, so repetition matters but one repeated line cannot outweigh a text. Two
-documents are linked if their weighted Jaccard similarity reaches the threshold, and a class is everything that links
-connect. No step lists the pairs of a bucket:
+A document is the bag of its hashed shingles: runs of five lower-cased words, split at white space. In a script without
+spaces, such as Chinese, each character counts as a word. A shingle weighs 1, and 1 more each time its count doubles, so
+repetition matters but one repeated line cannot outweigh a text. Two documents are linked if their weighted Jaccard
+similarity reaches the threshold, and a class is everything that links connect. No step lists the pairs of a bucket:
 
 1. Exact copies collapse into one original by a plain aggregate.
 2. Each member of a band's bucket is compared with the bucket's leader only. This settles a group of near copies of
@@ -15,6 +15,8 @@ connect. No step lists the pairs of a bucket:
 
 import hashlib
 import math
+import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -27,17 +29,20 @@ from suntally.llm.arrays import STRIDE, bounds_of, combine, group_sums, list_arr
 from suntally.llm.components import connected_components, with_root
 from suntally.llm.darts import dart_signatures
 from suntally.llm.joins import with_ids, without_ids
-from suntally.llm.text import Texts, per_text, small_batches
+from suntally.llm.text import ALONE, UNSPACED, Window, per_text, small_batches, windows
 from suntally.operators.groups import summaries
 from suntally.session import materialize
 
-BAND_ROWS = 5
+# A band has as many rows as it can without more bands than this being needed.
+MOST_BAND_ROWS, MOST_BANDS = 5, 48
 # Bands are added until a pair exactly at the threshold shares none of them with at most this chance.
 MISS_CHANCE = 1e-5
 # A tile compares two blocks, each of up to about this many documents or shingles, whichever is reached first.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1 << 19
 # Blocks are only a quarter full until there are this many, so that a modest crowd is spread over the tasks too.
 AMPLE_BLOCKS = 16
+# Darts are thrown at about this many shingles of a long text at a time.
+_SKETCHED_AT_ONCE = 1 << 17
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -45,14 +50,17 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, width:
 
     A text of fewer than ``width`` words is one shingle, so it matches only the same words. Null, empty and blank
     texts form one class. Rows that share an id are taken for one document, rows without an id are left out, and
-    columns other than ``doc_id`` and ``text`` are ignored.
+    columns other than ``doc_id`` and ``text`` are ignored. A long text is read in windows, with the same result.
+
+    Each changed word spoils ``width`` shingles. So a threshold of 0.8 links copies in which up to about one word in
+    fifty was changed, and one of 0.5 those with up to one in fourteen. The bands follow the threshold.
     """
     if not 0.5 <= threshold <= 1:
         raise ValueError("the threshold must lie between 0.5 and 1")
-    bands = math.ceil(math.log(MISS_CHANCE) / math.log(max(1 - threshold**BAND_ROWS, MISS_CHANCE)))
+    bands, rows = band_shape(threshold)
     texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
 
-    sketch = per_text(partial(_sketches, width, bands * BAND_ROWS), "digest binary, weight long, signature binary")
+    sketch = per_text(partial(_sketches, width, bands, rows), "digest binary, weight long, signature binary")
     bag, first_id = per_text(partial(_bags, width), "array<long>"), F.min("doc_id").alias("doc_id")
     with small_batches(documents.sparkSession):
         sketches = materialize(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
@@ -78,40 +86,69 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, width: in
     return without_ids(kept, repeated).union(with_ids(kept, repeated).dropDuplicates(["doc_id"]))
 
 
-def _weighted_shingles(width: int, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct shingles, their weights, and how many each text has."""
-    words = texts.tokens(lambda char: not char.isspace())
+def band_shape(threshold: float) -> tuple[int, int]:
+    """The number of bands, and of rows in each, that find the pairs at a threshold."""
+
+    def bands(rows: int) -> int:
+        return math.ceil(math.log(MISS_CHANCE) / math.log(max(1 - threshold**rows, MISS_CHANCE)))
+
+    return next((bands(rows), rows) for rows in range(MOST_BAND_ROWS, 0, -1) if bands(rows) <= MOST_BANDS)
+
+
+def _word_kind(char: str) -> int:
+    return ALONE if re.match(f"[{UNSPACED}]", char) else not char.isspace()
+
+
+def _shingles(window: Window, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the shingles that start at the window's own words, and how many each text has."""
+    words = window.tokens
     spaced, _ = words.spaced(words.hashes, width)
     counts = np.maximum(words.counts - width + 1, 1)
-    first_words = np.repeat(bounds_of(words.counts + width)[:-1] + width, counts) + places(counts)
+    first_words = (np.repeat(bounds_of(words.counts + width)[:-1] + width, counts) + places(counts))[window.own]
     shingles = np.zeros(len(first_words), np.uint64)
     for step in range(width):
         shingles = shingles * STRIDE + spaced[first_words + step]
-    shingles, bounds = mix(shingles), bounds_of(counts)
-    for start, end in pairwise(bounds):
-        shingles[start:end].sort()
-    new = shingles != np.roll(shingles, 1)
-    new[bounds[:-1]] = True
-    _, weights = np.frexp(np.diff(np.flatnonzero(new), append=len(new)))
-    return shingles[new], weights.astype(np.int64), group_sums(new, counts, np.int64)
-
+    return mix(shingles), np.minimum(counts, len(shingles))
 
-def _sketches(width: int, size: int, texts: Texts) -> pa.Array:
-    shingles, weights, counts = _weighted_shingles(width, texts)
-    contents = np.split(combine(shingles, weights), bounds_of(counts)[1:-1])
-    columns = {
-        "digest": [hashlib.blake2b(content, digest_size=16).digest() for content in contents],
-        "weight": group_sums(weights, counts),
-        "signature": [row.tobytes() for row in dart_signatures(shingles, weights, counts, size)],
-    }
-    return pa.record_batch(columns).to_struct_array()
 
+def _weighted_shingles(width: int, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The sorted hashes of each text's distinct shingles, their weights, and how many each text has.
 
-def _bags(width: int, texts: Texts) -> pa.Array:
+    Those of a long text come in several parts.
+    """
+    shingles, counts = zip(*(_shingles(window, width) for window in windows(texts, _word_kind, width)), strict=True)
+    shingles, bounds = np.concatenate(shingles), bounds_of(sum(counts))
+    for start, end in pairwise(bounds):
+        shingles[start:end].sort()
+    cuts = np.unique(shingles.searchsorted(shingles[::_SKETCHED_AT_ONCE])) if len(texts) == 1 else [0]
+    for start, end in pairwise([*cuts, len(shingles)]):
+        part, edges = shingles[start:end], bounds.clip(start, end) - start
+        new = part != np.roll(part, 1)
+        new[edges[:-1]] = True
+        _, weights = np.frexp(np.diff(np.flatnonzero(new), append=len(new)))
+        yield part[new], weights.astype(np.int64), group_sums(new, np.diff(edges), np.int64)
+
+
+def _sketches(width: int, bands: int, rows: int, texts: pa.Array) -> pa.Array:
+    """Each text's ``digest``, its total ``weight``, and as its ``signature`` an 8-byte hash of each band."""
+    digests, totals, darts = [hashlib.blake2b(digest_size=16) for _ in range(len(texts))], 0, []
+    for shingles, weights, counts in _weighted_shingles(width, texts):
+        for digest, content in zip(digests, np.split(combine(shingles, weights), bounds_of(counts)[1:-1]), strict=True):
+            digest.update(content)
+        totals = totals + group_sums(weights, counts)
+        darts.append(dart_signatures(shingles, weights, counts, bands * rows))
+    banded = mix(np.min(darts, axis=0)).reshape(len(texts), bands, rows).sum(axis=2)
+    columns = [[digest.digest() for digest in digests], totals, [row.tobytes() for row in banded]]
+    return pa.StructArray.from_arrays(columns, ["digest", "weight", "signature"])
+
+
+def _bags(width: int, texts: pa.Array) -> pa.Array:
     """Each unit of a shingle's weight as a value of its own, which turns weighted similarity into that of sets."""
-    shingles, weights, counts = _weighted_shingles(width, texts)
-    units = combine(np.repeat(shingles, weights), places(weights))
-    return list_array(units.view(np.int64), group_sums(weights, counts))
+    units, totals = [], 0
+    for shingles, weights, counts in _weighted_shingles(width, texts):
+        units.append(combine(np.repeat(shingles, weights), places(weights)).view(np.int64))
+        totals = totals + group_sums(weights, counts)
+    return list_array(np.concatenate(units), totals)
 
 
 def _shared_buckets(originals: DataFrame, bands: int) -> DataFrame:
@@ -119,7 +156,7 @@ def _shared_buckets(originals: DataFrame, bands: int) -> DataFrame:
 
     The lightest member leads: among documents built around one passage, it is the closest to all the others.
     """
-    band = F.substring("signature", F.col("band") * (2 * BAND_ROWS) + 1, F.lit(2 * BAND_ROWS))
+    band = F.substring("signature", 8 * F.col("band") + 1, 8)
     lightness = F.shiftleft("weight", 32) + F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
     entries = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))).select(
         F.xxhash64("band", band).alias("bucket"), "doc_id", lightness.alias("lightness")

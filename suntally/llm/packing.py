@@ -9,14 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.llm.arrays import bounds_of, group_sums, owners, places
+from suntally.llm.arrays import byte_array, owners, places
 from suntally.llm.patterns import Layout, plan_layouts
 from suntally.llm.pretokens import PreTokenizer, read_tokenizer
-from suntally.llm.text import release_memory, row_ranges, small_batches, whole_text
+from suntally.llm.text import release_memory, small_batches, whole_text
 from suntally.session import local_rows, materialize
 
-# So much text is turned into ids at a time.
-_ENCODED_BYTES = 1 << 20
 # The pieces of one length are numbered in shards of about this size, so a common length is spread over many tasks.
 _SHARD_PIECES = 256
 _MOST_SHARDS = 4096
@@ -28,7 +26,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacit
 
     A row has ``doc_id``, ``piece``, its ``start`` within the document, its ``length``, and its ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece with just ``end_id``. Repeated rows and
-    null ids are treated like the rest, and columns other than ``doc_id`` and ``text`` are ignored.
+    null ids are treated like the rest, and columns other than ``doc_id`` and ``text`` are ignored. A long text is
+    encoded in parts that end between pre-tokens, with the same result.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -78,12 +77,8 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
 def _pieces(definition: str, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     splitter = PreTokenizer(definition)
     for batch in batches:
-        for rows in row_ranges(batch["text"], _ENCODED_BYTES):
-            distinct, order, counts = splitter.split(batch["text"][rows])
-            words = splitter.ids_of(distinct).take(order)
-            sizes = group_sums(words.value_lengths().to_numpy(), counts, np.int64)
-            ids = np.insert(words.flatten().to_numpy(), bounds_of(sizes)[1:], end_id)
-            yield _cut(batch["doc_id"][rows], ids, sizes + 1, capacity)
+        for rows, ids, sizes in splitter.encode_texts(batch["text"], end_id):
+            yield _cut(batch["doc_id"][rows], ids, sizes, capacity)
             release_memory()
 
 
@@ -91,14 +86,13 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     piece_counts = -(-sizes // capacity)
     document, piece = owners(piece_counts), places(piece_counts)
     lengths = np.minimum(sizes[document] - piece * capacity, capacity)
-    buffers = [None, pa.py_buffer((4 * bounds_of(lengths)).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+            "ids": byte_array(ids, lengths),
         }
     )
 

@@ -90,7 +90,7 @@ class PreTokenizer:
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens of the texts, the index there of every occurrence, and the count per text."""
-        parts, counts = zip(*(self.cut(part) for _, part in slices(texts)), strict=True)
+        parts, counts = zip(*(self.cut(Texts(some.to_pylist())) for some in slices(texts)), strict=True)
         encoded = pa.chunked_array(parts).dictionary_encode().chunks
         if not encoded:
             return pa.array([], pa.string()), np.zeros(0, np.int32), np.concatenate(counts)

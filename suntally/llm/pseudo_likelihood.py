@@ -1,29 +1,35 @@
 """Documents scored by masked pseudo-likelihood (Salazar et al., 2020), under a model of the corpus itself.
 
 Every token, a lower-cased word or a run of symbols, is masked in turn and predicted from both sides. A softmax over
-all words would be too slow, so the probability has two factors: the window network predicts the token's frequency
-class, and the corpus counts give the token's share of that class. The commonest tokens are classes of their own.
+all words would be too slow, so the window network predicts the token's frequency class and then its branch of that
+class. Common tokens have such a leaf to themselves. Rare ones share it, in proportion to their counts in the corpus.
 
-Counts and training both cover every token of every document. The documents are dealt into shifts; in each, all
-partitions train from the same parameters, and the results are averaged by a shuffle.
+Counts and training both cover every token of every document. The corpus is tokenised once, and a hash deals the stored
+passages into shifts and shards and orders them there. In each shift all shards train from the same parameters, and the
+results are averaged. The model therefore depends on the documents alone, not on how they are ordered or partitioned.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.llm.arrays import group_sums, top_bits
-from suntally.llm.text import Texts, Tokens, per_text, slices, whole_text
+from suntally.llm.arrays import byte_array, group_sums, top_bits
+from suntally.llm.sums import BLOCKS, as_blocks, sum_blocks
+from suntally.llm.text import SLICE_BYTES, per_text, row_ranges, small_batches, whole_text, windows
 from suntally.llm.window_network import NO_TARGET, WindowNetwork
+from suntally.session import work_folder
 
-# For each hash bucket of tokens: the network's input number, the class, and the log of the share within the class.
-_ENTRY = np.dtype([("input", np.int16), ("class", np.int16), ("log_share", np.float32)])
+# A shift has a shard for about every so many tokens, and at least two.
+SHARD_TOKENS = 1 << 21
+# For each hash bucket of tokens: the network's input number, the leaf, and the log of the share within the leaf.
+_ENTRY = np.dtype([("input", np.int16), ("leaf", np.int16), ("log_share", np.float32)])
 # The share of probability that is set aside for tokens that the corpus lacks.
 _UNSEEN = 1e-3
 
@@ -38,24 +44,28 @@ def fit_masked_model(
     documents: DataFrame,
     network: WindowNetwork = WindowNetwork(),
     bucket_bits: int = 21,
-    shifts: int = 3,
+    shifts: int = 6,
     epochs: int = 1,
 ) -> MaskedModel:
     """A model of all of ``documents``. Tokens are hashed into ``2 ** bucket_bits`` buckets, which bounds its size.
 
-    As with any parallel descent, the parameters vary a little with the partitioning. Without any token, the model
-    finds all tokens equally likely.
+    Any partitioning gives the same scores to within rounding, about one part in a million. Without any token, the
+    model finds all tokens equally likely.
     """
-    texts = documents.select("doc_id", whole_text().alias("text"))
-    counts = _summed(texts, partial(_bucket_counts, bucket_bits), 1 << bucket_bits)
-    lexicon, class_shares = _lexicon(counts, network)
-    parameters = network.initial(class_shares)
+    passages = _stored_passages(documents, bucket_bits, network.reach, shifts)
+    counted = passages.select("codes").mapInArrow(partial(_bucket_counts, bucket_bits), BLOCKS)
+    counts = sum_blocks(counted, 1 << bucket_bits)
+    lexicon, leaf_shares = _lexicon(counts, network)
+    parameters = network.initial(leaf_shares)
     state = np.stack([parameters, np.ones_like(parameters)])
 
+    shards = max(math.ceil(counts.sum() / shifts / SHARD_TOKENS), 2)
+    dealt = passages.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int"))
     shared = documents.sparkSession.sparkContext.broadcast(lexicon)
-    for turn in range(epochs * shifts):
-        on_shift = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(shifts)) == turn % shifts)
-        totals = _summed(on_shift, partial(_trained, network, shared, state), state.size + 1)
+    for turn in range(epochs * shifts if counts.any() else 0):
+        on_shift = dealt.where(F.col("shift") == turn % shifts).repartitionById(shards, "shard")
+        ordered = on_shift.sortWithinPartitions("key").select("codes")
+        totals = sum_blocks(ordered.mapInArrow(partial(_trained, network, shared, state), BLOCKS), state.size + 1)
         if totals[-1]:
             state = (totals[:-1] / totals[-1]).astype(np.float32).reshape(state.shape)
     shared.unpersist()
@@ -66,17 +76,13 @@ def pseudo_likelihoods(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, summed ``log_likelihood`` and ``pseudo_perplexity`` of the whole text of each row.
 
     A text without tokens, null included, has a log-likelihood of 0 and a null perplexity. Repeated rows and null ids
-    are scored like the rest, and columns other than ``doc_id`` and ``text`` are ignored. Nothing is shuffled.
+    are scored like the rest, and columns other than ``doc_id`` and ``text`` are ignored. Nothing is shuffled. A long
+    text is read in windows, with the same result.
     """
     network, shared = model.network, documents.sparkSession.sparkContext.broadcast((model.lexicon, model.parameters))
 
-    def scores(texts: Texts) -> pa.Array:
-        lexicon, parameters = shared.value
-        tokens = texts.tokens(_token_kind)
-        entries, positions = _looked_up(tokens, lexicon, network.reach)
-        terms = network.log_chances(parameters, *_inputs_and_targets(entries)) + entries["log_share"]
-        columns = {"n_tokens": tokens.counts, "log_likelihood": group_sums(terms[positions], tokens.counts)}
-        return pa.record_batch(columns).to_struct_array()
+    def scores(texts: pa.Array) -> pa.Array:
+        return _scores(MaskedModel(network, *shared.value), texts)
 
     scored = documents.select("doc_id", per_text(scores, "n_tokens long, log_likelihood double").alias("score"))
     perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
@@ -87,29 +93,69 @@ def _token_kind(char: str) -> int:
     return 0 if char.isspace() else 1 + char.isalnum()
 
 
-def _summed(texts: DataFrame, vector_of: Callable[[Iterator[Texts]], np.ndarray], size: int) -> np.ndarray:
-    """The sum over all partitions of the vector of ``size`` numbers that ``vector_of`` makes from their texts."""
+def _coded(texts: pa.Array, bits: int, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each window, its texts' codes and how many each has. Every text's codes are followed by ``reach`` pads.
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = vector_of(part for batch in batches for _, part in slices(batch["text"]))
-        filled = np.flatnonzero(vector).astype(np.int32)
-        yield pa.record_batch({"index": filled, "value": vector[filled].astype(float)})
+    A code is a token's bucket plus one, negated if the token is only there as context. A pad is 0.
+    """
+    for window in windows(texts, _token_kind, reach):
+        codes = -1 - top_bits(window.tokens.hashes, bits).astype(np.int32)
+        codes[window.own] *= -1
+        yield window.tokens.spaced(codes, reach)[0][reach:], window.tokens.counts + reach
+
+
+def _looked_up(codes: np.ndarray, lexicon: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The input, the target and the log of the share of each code, after ``reach`` leading pads."""
+    codes = np.pad(codes, (reach, 0))
+    entries = lexicon.take(np.abs(codes) - 1)
+    inputs, targets = np.where(codes == 0, 0, entries["input"]), np.where(codes > 0, entries["leaf"], NO_TARGET)
+    return inputs.astype(np.intp), targets.astype(np.intp), np.where(codes > 0, entries["log_share"], 0)
+
+
+def _scores(model: MaskedModel, texts: pa.Array) -> pa.Array:
+    (network, lexicon, parameters), tokens, likelihood = model, 0, 0
+    for codes, counts in _coded(texts, len(lexicon).bit_length() - 1, network.reach):
+        inputs, targets, log_shares = _looked_up(codes, lexicon, network.reach)
+        terms = network.log_chances(parameters, inputs, targets) + log_shares
+        tokens = tokens + group_sums(codes > 0, counts, np.int64)
+        likelihood = likelihood + group_sums(terms[network.reach :], counts)
+    return pa.StructArray.from_arrays([tokens, likelihood], ["n_tokens", "log_likelihood"])
+
+
+def _stored_passages(documents: DataFrame, bits: int, reach: int, shifts: int) -> DataFrame:
+    """The ``codes`` of each text or window with a random ``key``, stored in a subfolder per ``shift``."""
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[rows] for batch in batches for rows in row_ranges(batch["text"], SLICE_BYTES)):
+            for codes, counts in _coded(some["text"], bits, reach):
+                yield pa.record_batch({"origin": some["origin"], "codes": byte_array(codes, counts)})
+
+    spark, folder = documents.sparkSession, work_folder(documents.sparkSession, "passages")
+    texts = documents.select(F.xxhash64("doc_id").alias("origin"), whole_text().alias("text"))
+    keyed = texts.mapInArrow(passages, "origin long, codes binary").select(F.xxhash64("*").alias("key"), "codes")
+    dealt = keyed.withColumn("shift", F.pmod("key", F.lit(shifts)))
+    with small_batches(spark):
+        dealt.write.mode("append").partitionBy("shift").parquet(folder)
+    return spark.read.schema(dealt.schema).parquet(folder)
 
-    parts = texts.select("text").mapInArrow(entries, "index int, value double")
-    sums = parts.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
-    return np.bincount(sums["index"].to_numpy(), sums["value"].to_numpy(), size)
 
+def _joined(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["codes"].to_pylist()), np.int32)
 
-def _bucket_counts(bits: int, parts: Iterator[Texts]) -> np.ndarray:
+
+def _bucket_counts(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << bits, np.int64)
-    for texts in parts:
-        np.add.at(counts, top_bits(texts.tokens(_token_kind).hashes, bits), 1)
-    return counts
+    for codes in map(_joined, batches):
+        np.add.at(counts, codes[codes > 0] - 1, 1)
+    yield as_blocks(TaskContext.get().partitionId(), counts)
 
 
 def _lexicon(counts: np.ndarray, network: WindowNetwork) -> tuple[np.ndarray, np.ndarray]:
-    """The entry of each bucket, and the share of each class. Classes are ranges of rank with about equal shares."""
-    by_rank = np.argsort(-counts, kind="stable")
+    """The entry of each bucket, and the share of each leaf.
+
+    Classes are ranges of rank with about equal shares, and each deals its tokens out to its branches in turn.
+    """
+    by_rank, ranks = np.argsort(-counts, kind="stable"), np.arange(len(counts))
     shares = counts[by_rank] + max(counts.sum(), 1) * _UNSEEN / len(counts)
     shares /= shares.sum()
     running, classes, start = np.cumsum(shares), np.zeros(len(counts), np.int16), 0
@@ -118,31 +164,22 @@ def _lexicon(counts: np.ndarray, network: WindowNetwork) -> tuple[np.ndarray, np
         classes[start:] = number
         wanted = running.searchsorted(done + (1 - done) / (network.classes - number))
         start = min(max(wanted, start + 1), len(counts) - network.classes + number + 1)
-    class_shares = np.bincount(classes, shares)
+    leaves = classes * network.branches + ranks % network.branches
+    leaf_shares = np.bincount(leaves, shares, network.classes * network.branches)
 
     # Input 0 is the pad. Common tokens have an input of their own, and the others share that of their class.
-    own_input = 1 + network.classes + np.arange(len(counts))
+    own_input = 1 + network.classes + ranks
     lexicon = np.zeros(len(counts), _ENTRY)
     lexicon["input"][by_rank] = np.where(own_input < network.inputs, own_input, 1 + classes)
-    lexicon["class"][by_rank] = classes
-    lexicon["log_share"][by_rank] = np.log(shares / class_shares[classes])
-    return lexicon, class_shares
-
-
-def _looked_up(tokens: Tokens, lexicon: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of all tokens with pads around each text, and where the tokens are among them."""
-    return tokens.spaced(lexicon.take(top_bits(tokens.hashes, len(lexicon).bit_length() - 1)), reach)
-
-
-def _inputs_and_targets(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return entries["input"].astype(np.intp), np.where(entries["input"] == 0, NO_TARGET, entries["class"])
-
-
-def _trained(network: WindowNetwork, lexicon: Broadcast, start: np.ndarray, parts: Iterator[Texts]) -> np.ndarray:
-    """The parameters and AdaGrad sums after one partition, times its number of tokens, and then that number."""
-    state, seen = start.copy(), 0
-    for texts in parts:
-        entries, positions = _looked_up(texts.tokens(_token_kind), lexicon.value, network.reach)
-        network.train(*state, *_inputs_and_targets(entries))
-        seen += len(positions)
-    return np.append(state, 1.0) * seen
+    lexicon["leaf"][by_rank] = leaves
+    lexicon["log_share"][by_rank] = np.log(shares / leaf_shares[leaves])
+    return lexicon, leaf_shares
+
+
+def _trained(
+    network: WindowNetwork, lexicon: Broadcast, start: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The parameters and AdaGrad sums after one shard, times its number of tokens, and then that number."""
+    codes, state = np.concatenate([np.zeros(0, np.int32), *map(_joined, batches)]), start.copy()
+    network.train(*state, *_looked_up(codes, lexicon.value, network.reach)[:2])
+    yield as_blocks(TaskContext.get().partitionId(), np.append(state, 1.0) * np.count_nonzero(codes > 0))

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
@@ -11,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from suntally.llm.arrays import bounds_of, group_sums, owners, sigmoid, tally, top_bits
+from suntally.llm.arrays import Tally, bounds_of, group_sums, owners, sigmoid, top_bits
 from suntally.llm.factorisation import SparseRows, fit_machine, margins
 from suntally.llm.labelled import SampleBound, fit_on_sample, known_labels
-from suntally.llm.text import Texts, Tokens, slices, whole_text
+from suntally.llm.text import SLICE_BYTES, Window, row_ranges, whole_text, windows
 
 _LOWER, _UPPER, _DIGIT, _SPACE, _LINE_FEED, _PUNCTUATION, _SYMBOL = _CHARACTER_KINDS = range(7)
 # The machine's columns: hashed words, hashed metadata, and for each statistic its levels from 0 to 1.
@@ -52,7 +53,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score``, the chance that the whole text is good, for each row. Nothing is shuffled.
 
     Null is the empty text, which is scored by its statistics, all zero. Repeated rows and null ids are scored like
-    the rest, and columns other than ``doc_id``, ``text`` and the model's metadata are ignored.
+    the rest, and columns other than ``doc_id``, ``text`` and the model's metadata are ignored. A long text is read in
+    windows, with the same result.
     """
     parameters = documents.sparkSession.sparkContext.broadcast(model.parameters)
 
@@ -90,12 +92,15 @@ def _learn(rank: int, epochs: int, batches: Iterator[pa.RecordBatch]) -> tuple[n
 
 def _rows(texts: pa.Array, metadata: pa.ListArray) -> Iterator[SparseRows]:
     """The machine's input. Words form a unit vector, and a statistic is shared by the two levels around it."""
-    for span, part in slices(texts):
-        words = part.tokens(str.isalnum)
-        buckets, frequencies, distinct = tally(top_bits(words.hashes, _WORD_BITS), owners(words.counts), len(part))
-        shares = frequencies / np.repeat(words.counts, distinct)
-
-        heights = _statistics(part, words, shares, distinct).clip(0, 1) * _LEVELS
+    for span in row_ranges(texts, SLICE_BYTES):
+        part, tally, counts = texts[span], Tally(), 0
+        for window in windows(part, str.isalnum, 1):
+            tally.add(top_bits(window.tokens.hashes[window.own], _WORD_BITS), owners(window.counts))
+            counts = counts + _counts(window)
+        buckets, frequencies, distinct = tally.totals(len(part))
+        shares = frequencies / np.repeat(group_sums(frequencies, distinct), distinct)
+
+        heights = _statistics(part, counts, shares, distinct).clip(0, 1) * _LEVELS
         below = np.minimum(heights.astype(np.int64), _LEVELS - 1)
         levels = _FIRST_LEVEL + np.arange(_STATISTICS) * (_LEVELS + 1) + below
         categories = metadata[span].flatten().to_numpy().reshape(len(part), -1)
@@ -110,23 +115,31 @@ def _rows(texts: pa.Array, metadata: pa.ListArray) -> Iterator[SparseRows]:
         )
 
 
-def _statistics(texts: Texts, words: Tokens, shares: np.ndarray, distinct: np.ndarray) -> np.ndarray:
-    """A row per text. Shares are taken by their square roots, which spreads the small ones over more levels."""
-    lengths, kinds = np.diff(texts.bounds), texts.describe(_character_kind)
-    characters = np.column_stack([group_sums(kinds == kind, lengths, np.int32) for kind in _CHARACTER_KINDS])
-    characters[:, _LINE_FEED] -= 1
+def _counts(window: Window) -> np.ndarray:
+    """A column per text: its words, their letters, the words that repeat the one before, and each kind of character."""
+    words, own, lengths = window.tokens, window.own, np.diff(window.texts.bounds)
     spaced, positions = words.spaced(words.hashes, 1)
-    word_count = np.maximum(words.counts, 1)
-    lines = [string.split("\n") for string in texts.strings]
+    per_word = (words.ends - words.starts)[own], (spaced[positions - 1] == words.hashes)[own]
+    kinds = np.full(lengths.sum(), -1, np.int8)
+    kinds[window.span] = window.texts.describe(_character_kind)[window.span]
+    kinds[window.texts.bounds[1:] - 1] = -1
+    characters = (group_sums(kinds == kind, lengths, np.int32) for kind in _CHARACTER_KINDS)
+    return np.stack([window.counts, *(group_sums(each, window.counts, np.int64) for each in per_word), *characters])
+
+
+def _statistics(texts: pa.Array, counts: np.ndarray, shares: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+    """A row per text. Shares are taken by their square roots, which spreads the small ones over more levels."""
+    (words, letters, repeats), characters = counts[:3], counts[3:]
+    distinct_lines = [len(set(map(hash, BytesIO(b"".join([text.as_buffer(), b"\n"]))))) for text in texts]
     return np.column_stack(
         [
-            np.sqrt(characters / np.maximum(lengths - 1, 1)[:, None]),
-            np.log1p(words.counts) / np.log(100_000),
-            group_sums(words.ends - words.starts, words.counts) / word_count / 16,
-            distinct / word_count,
+            *np.sqrt(characters / np.maximum(characters.sum(axis=0), 1)),
+            np.log1p(words) / np.log(100_000),
+            letters / np.maximum(words, 1) / 16,
+            distinct / np.maximum(words, 1),
             np.sqrt(group_sums(shares**2, distinct)),
-            np.sqrt(group_sums(spaced[positions - 1] == words.hashes, words.counts, np.int64) / word_count),
-            np.sqrt([1 - len(set(each)) / len(each) for each in lines]),
+            np.sqrt(repeats / np.maximum(words, 1)),
+            np.sqrt(1 - distinct_lines / (characters[_LINE_FEED] + 1)),
         ]
     )
 

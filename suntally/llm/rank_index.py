@@ -6,6 +6,7 @@ column. It can be stored beside its text, and a lookup needs only built-in funct
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from suntally.llm.arrays import bounds_of, byte_array, list_array, places
-from suntally.llm.text import SLICE_BYTES, row_ranges, utf8_bytes, whole_text
+from suntally.llm.text import SLICE_BYTES, per_text, utf8_bytes
 
 INDEX_TYPE = "struct<segments: array<struct<rank: int, offset: int, slope: double>>, residuals: binary>"
 # Predictions are rounded down, so a residual lies between minus this bound and one more than it, and fits a byte.
@@ -34,12 +35,7 @@ def boundary_index(column: str = "text", unit: str = "line") -> Column:
     """The index of each text's units, of which the last ends with the text. Null and empty texts have no units."""
     if unit not in UNITS:
         raise ValueError(f"the unit must be one of {sorted(UNITS)}")
-
-    @F.arrow_udf(INDEX_TYPE)
-    def index(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_index(texts[rows], unit) for rows in row_ranges(texts, SLICE_BYTES)])
-
-    return index.asNondeterministic()(whole_text(column))
+    return per_text(partial(_index, unit=unit), INDEX_TYPE, column)
 
 
 def unit_count(index: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Training text for the secret tagger: random credentials, and harmless look-alikes, set among real words.
+"""Training text for the secret tagger: random credentials, and harmless look-alikes, set into prose and code.
 
 Real leaks cannot be collected as training data, so every credential here is drawn at random and opens nothing.
 """
@@ -6,9 +6,11 @@ Real leaks cannot be collected as training data, so every credential here is dra
 import random
 import re
 import string
+from collections.abc import Sequence
 
 _BASE62 = string.ascii_letters + string.digits
-# A slot such as {base62:20-40} stands for that many random characters of an alphabet. {word} is a word of the corpus.
+# A slot such as {base62:20-40} stands for that many random characters of an alphabet. {word} is a word of the corpus,
+# {term} one of ``_TERMS``, each also in title and upper case, and {name} and {value} are one of those templates.
 _ALPHABETS = {
     "base62": _BASE62,
     "base64": _BASE62 + "+/",
@@ -17,6 +19,9 @@ _ALPHABETS = {
     "HEX": "0123456789ABCDEF",
     "CODE": string.ascii_uppercase + string.digits,
     "digits": string.digits,
+    "lower": string.ascii_lowercase,
+    "UPPER": string.ascii_uppercase,
+    "mask": "00000FFFF78",
 }
 _SLOT = re.compile(r"\{(\w+):(\d+)-(\d+)\}|\{([^{}]*)\}")
 _SHORT_WORD = re.compile(r"[^ ]{1,60}")
@@ -30,7 +35,9 @@ _SECRETS = (
     "«AIza{base64url:35-35}»",
     "«{AKIA|ASIA}{CODE:16-16}»",
     "«eyJ{base62:17-33}.eyJ{base62:24-90}.{base64url:43-43}»",
+    "«{base62:20-32}»",
     "«{base62:24-64}»",
+    "«{base64url:22-44}»",
     "«{base64:40-88}»{|=|==}",
     "«{HEX:32-64}»",
     "«{hex:32-64}»",
@@ -46,7 +53,7 @@ _SECRETS = (
     "\n-----END {RSA |EC |OPENSSH |}PRIVATE KEY-----\n",
 )
 _LOOK_ALIKES = (
-    "{hex:8-8}-{hex:4-4}-{hex:4-4}-{hex:4-4}-{hex:12-12}",
+    "{||urn:uuid:}{hex:8-8}-{hex:4-4}-{hex:4-4}-{hex:4-4}-{hex:12-12}",
     "{commit|revision|build|colour #|id} {hex:6-12}",
     "20{digits:2-2}-{digits:2-2}-{digits:2-2}T{digits:2-2}:{digits:2-2}:{digits:2-2}Z",
     "{v|version |python|utf|sha|x86_}{digits:1-3}.{digits:1-2}.{digits:1-2}",
@@ -61,35 +68,128 @@ _LOOK_ALIKES = (
     "{Word}{Word}{Word}{digits:0-2}",
     "{WORD}{_| |!! }{WORD}{WORD}{_| |!! }{WORD}",
     "{word}{word}{word}{word}{word}",
+    "{|/}{Word}/{Word}{Term}/{Term}{|_|.|/}{Word}{|/}{Term}",
+    "{identified by|used by|password is|type is|Bearer|Token} {Term}{Term}",
     '{name|title|user|mode|key|Note}{ = "|: |=}{word}',
     "{password|token|secret|key|pass|passphrase|bearer|basic|auth}{ | is |, |. }{word}",
     '{password|token|secret|api_key}{ = "|: |=}{[REDACTED]|<hidden>|None|null|true}',
     "\n{Copyright (c) 20|SPDX-License-Identifier: Apache-|Licensed under CC-BY-}{digits:1-2}\n",
 )
+# Words of which programs make their names.
+_TERMS = """
+abs access account add addr address alloc api append arg args array ascii async attr auth base batch bin block bool buf
+buffer build byte bytes cache call cert cfg char check class client close cmd code codec config conn connection const
+context count create ctx data date db debug decode default dict digest dir doc dst encode entry env err error event
+exception exec field file filter find flag float fmt format func get handle handler hash header hex host html http id
+impl index info init input int interface io ip item iter json key len length lib line list load lock log manager map max
+message meta method min mode module msg name net network node num obj object offset open option output param parse pass
+password path pkg port prefix private proxy ptr public pwd query read ref request response result row secret self server
+service session set size socket sql src ssl start state str stream string struct sys table test text thread time tmp
+token type uint update url user utf util value version write xml
+""".split()
+_NESTED = {
+    "name": (
+        "{term}",
+        "{term}{digits:0-2}",
+        "{_|__|}{term}_{term}{_|}{term}",
+        "{Term}{Term}",
+        "{Term}{8|32|64|2Py}{Term}{|UDF|_1d}",
+        "{term}{Term}{Term}",
+        "{Term}{Term}{Term}{Term}",
+        "{term}{Term}{To|By|Of|As|Is|In}{Term}{Or|And|At|If}{Term}{Term}{Term}",
+        "{TERM}{Term}{digits:0-2}{Term}",
+        "{Term}{UPPER:2-4}{Term}{V|v|}{digits:0-2}",
+        "{UPPER:2-4}{v|}{digits:1-4}{Term}{|Error|Type}",
+        "{term}{2|4|8|16|32|64}{term}",
+        "{TERM}_{TERM}{digits:0-3}_{TERM}",
+        "{TERM}_{UPPER:2-6}{v|}{digits:0-3}_{UPPER:2-4}{digits:0-3}",
+        "{TERM}{TERM}{TERM}",
+        "{lower:1-5}{digits:0-3}{lower:0-3}",
+        "{term}-{term}-{lower:1-3}{digits:0-3}",
+    ),
+    "value": (
+        "{name}",
+        "{name}.{name}",
+        "{name}({name}, {name}={digits:1-3})",
+        '"{name}"',
+        "'{name} {term} {term}'",
+        "{None|True|null|false|[]|0}",
+        "{|-}{digits:1-3}.{digits:1-30}{|e-07|E+300}",
+        "{digits:1-40}",
+        "0x{HEX:2-16}{||ULL}",
+        "0x{hex:2-16}",
+        "'{|0x}{mask:8-40}'",
+        '"{alphabet}{|+/|_-}"',
+        "'{alphabet}'",
+        "b'\\x{hex:2-2}{base62:0-2}\\x{hex:2-2}\\u{HEX:4-4}{lower:0-3}\\n{Term}'",
+        "r'{^|(?P<id>|\\b}[{a-zA-Z0-9_|0-9A-Fa-f|A-Za-z}]+{\\s*|\\d|$}'",
+        '"%Y-%m-%dT%H:%M:%S{Z|.%fZ|}"',
+        '"/{term}/{name}/{name}.{lower:1-3}"',
+        '"https://{term}.example.org/{name}/{digits:1-8}/{name}{#|?q=|.}{name}"',
+    ),
+}
+# How code holds a string, which takes the place of the per cent sign.
+_QUOTINGS = (
+    "{name}{ = |=|: | := | => }{\"%\"|'%'|%}{||,|;}",
+    "{name}({|self, |url, }{\"%\"|'%'})",
+    '  "{name}": "%",',
+    "{#|//|--} {term}{:|} %",
+    "export {TERM}_{TERM}=%",
+    "<{name}>%</{name}>",
+)
+_CODE_LINES = (
+    "{name} = {value}",
+    "    self.{name} = {value}",
+    "{const|let|final int|static} {name} = {value};",
+    "def {name}({name}, {name}={value}):",
+    "class {name}({name}):",
+    "from {name}.{name} import {name}, {name}",
+    "    {return|raise|yield|assert|if|pass\n} {value}",
+    "    {value}, {value},",
+    '  "{name}": {value},',
+    "{name}{: |=| }{value}",
+    '<{name} {name}="{name}">{value}</{name}>',
+    "{#|//|*} {Term} the {name} {is|by|of} {term} {name}.",
+    "{pwd|pass|secret_key|auth|credentials|private_key|Authorization}{ = |=|: | is |, }{name}",
+)
 
 
 def planted_examples(carriers: list[str], count: int) -> list[tuple[str, list[tuple[int, int]]]]:
-    """``count`` passages of the ``carriers``, each with a secret or a look-alike, and the extent of the secret."""
+    """``count`` passages of the ``carriers`` or of code, and the extent of the secret that a third of them have."""
     draw = random.Random(0)
     passages = [_SHORT_WORD.findall(carrier) or [""] for carrier in [*carriers, _PLAIN_WORDS]]
-    words = [word.lower() for passage in passages for word in passage if word.isalpha()]
+    words = {"word": [word.lower() for passage in passages for word in passage if word.isalpha()], "term": _TERMS}
+
+    def one_of(templates: Sequence[str]) -> str:
+        return _SLOT.sub(fill, draw.choice(templates))
 
     def fill(slot: re.Match) -> str:
-        alphabet, shortest, longest, choices = slot.groups()
+        alphabet, shortest, longest, name = slot.groups()
         if alphabet:
             return "".join(draw.choices(_ALPHABETS[alphabet], k=draw.randint(int(shortest), int(longest))))
-        word = draw.choice(words)
-        return {"word": word, "Word": word.title(), "WORD": word.upper()}.get(choices, draw.choice(choices.split("|")))
+        if name.lower() in words:
+            word = draw.choice(words[name.lower()])
+            return word.upper() if name.isupper() else word.title() if name.istitle() else word
+        if name == "alphabet":
+            ranges = draw.sample([_ALPHABETS[kind] for kind in ("lower", "UPPER", "digits")], draw.randint(1, 3))
+            return "".join(letters[: draw.choice((6, 10, 26, 26))] for letters in ranges)
+        return one_of(_NESTED[name]) if name in _NESTED else draw.choice(name.split("|"))
 
     def some_words() -> list[str]:
         passage = draw.choice(passages)
         start = draw.randrange(len(passage))
-        return passage[start : start + draw.choice((0, 1, 3, 8, 40))]
+        return passage[start : start + draw.choice((0, 1, 3, 5, 12))]
+
+    def some_lines() -> list[str]:
+        return [one_of(_CODE_LINES) for _ in range(draw.choice((0, 1, 1, 2)))]
 
     examples = []
     for number in range(count):
-        planted = _SLOT.sub(fill, draw.choice(_LOOK_ALIKES if number % 2 else _SECRETS))
-        before = " ".join([*some_words(), ""])
+        planted = one_of(_LOOK_ALIKES if number % 3 else _SECRETS)
+        between, surroundings = ("\n", some_lines) if number % 2 else (" ", some_words)
+        if number % 2 and not re.search(r"\s|=.", planted):
+            planted = one_of(_QUOTINGS).replace("%", planted)
+        before = between.join([*surroundings(), ""])
         spans = [(len(before) + planted.index("«"), len(before) + planted.index("»") - 1)] if "«" in planted else []
-        examples.append((" ".join([before + re.sub("[«»]", "", planted), *some_words()]), spans))
+        examples.append((between.join([before + re.sub("[«»]", "", planted), *surroundings()]), spans))
     return examples

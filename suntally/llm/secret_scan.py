@@ -2,12 +2,15 @@
 
 The field tags every run of letters and digits as beginning a secret, inside one or outside, from its shape, its
 neighbours and what kind of file it stands in. It learns from a bounded sample of the corpus, in which the patterns
-supply the labels, and from random credentials and look-alikes set into that sample.
+supply the labels, and from random credentials and look-alikes set into that sample and into made-up source code.
+A span of the best path counts only if forward-backward also gives it a high probability.
 """
 
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.llm.arrays import STRIDE, bounds_of, group_sums, owners, top_bits
-from suntally.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf, viterbi
+from suntally.llm.crf import BEGIN, INSIDE, OUTSIDE, TAGS, Crf, fit_crf, inside_chances, undecided, viterbi
 from suntally.llm.labelled import SampleBound, fit_on_sample
 from suntally.llm.secret_examples import planted_examples
-from suntally.llm.text import Texts, Tokens, per_text
+from suntally.llm.text import Texts, Tokens, per_text, slices, windows
 
 # Each kind's pattern, whose last group is the secret, and the least length of that secret.
 PATTERNS = {
@@ -30,12 +33,18 @@ PATTERNS = {
 }
 TAGGED = "tagged"
 
+# Some token of a span must be secret with this probability, and have this many characters: a shorter random string
+# cannot be told from an abbreviation.
+CONFIDENCE, SHORTEST_EVIDENCE = 0.9, 8
+
 _FEATURE_BITS = 18
-_PLANTED_EXAMPLES = 4000
+_PLANTED_EXAMPLES = 12_000
+# A token's features look at this many tokens to each side.
+_REACH = 2
+_TOKEN = np.dtype([("opens", bool), ("row", int), ("start", int), ("end", int), ("emissions", np.float32, len(TAGS))])
 # Traits of characters within tokens, and of those between them.
 _LOWER_HEX, _LOWER, _UPPER_HEX, _UPPER, _DIGIT, _FOREIGN = (1 << bit for bit in range(6))
 _SEPARATORS = (" \t", "\r\n", "\"'`", "=", ":", "-_", "+/", ".", "@")
-_ASSIGNING = 0b11000 << 6
 
 
 class Span(NamedTuple):
@@ -49,30 +58,35 @@ def fit_secret_tagger(documents: DataFrame, bound: SampleBound = SampleBound(400
     return Crf(*fit_on_sample(documents.select("doc_id", "text"), documents.select("doc_id"), _learn, bound))
 
 
-def scan_secrets(documents: DataFrame, tagger: Crf) -> DataFrame:
+def scan_secrets(documents: DataFrame, tagger: Crf, confidence: float = CONFIDENCE) -> DataFrame:
     """``doc_id`` and ``spans`` of ``kind``, ``start`` and ``end`` (code points, end exclusive) for each row.
 
     Every match of ``PATTERNS`` is listed, even where kinds overlap, and the tagger adds its spans unless a match
     covers them. They are ordered by start, then by kind. Null and empty texts have none. Repeated rows and null ids
-    are scanned like the rest, and columns other than ``doc_id`` and ``text`` are ignored. Nothing is shuffled.
+    are scanned like the rest, and columns other than ``doc_id`` and ``text`` are ignored. Nothing is shuffled. A long
+    text is tagged in windows, with the same result.
     """
     schema = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
-    def listed(texts: Texts) -> pa.Array:
-        return pa.array(_spans(tagger, texts), schema)
+    def listed(texts: pa.Array) -> pa.Array:
+        return pa.array(_spans(tagger, confidence, texts), schema)
 
     spans = per_text(listed, "array<struct<kind: string, start: long, end: long>>")
     return documents.select("doc_id", spans.alias("spans"))
 
 
 def redact_secrets(
-    documents: DataFrame, tagger: Crf, mask: str = "[REDACTED]", length_column: str | None = None
+    documents: DataFrame,
+    tagger: Crf,
+    mask: str = "[REDACTED]",
+    length_column: str | None = None,
+    confidence: float = CONFIDENCE,
 ) -> DataFrame:
     """``documents`` with ``mask`` in place of each stretch of secrets, and the new length in ``length_column``.
 
     Rows without a secret, null texts included, are unchanged.
     """
-    masked = per_text(partial(_redacted, tagger, mask), "string")
+    masked = per_text(partial(_redacted, tagger, confidence, mask), "string")
     row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
     if length_column in documents.columns:
         length = F.length("masked").cast(documents.schema[length_column].dataType)
@@ -81,7 +95,7 @@ def redact_secrets(
     return both.select(row.alias("row")).select("row.*")
 
 
-def _redacted(tagger: Crf, mask: str, texts: Texts) -> pa.Array:
+def _redacted(tagger: Crf, confidence: float, mask: str, texts: pa.Array) -> pa.Array:
     def redact(text: str, spans: list[Span]) -> str:
         kept, done = [], 0
         for span in spans:
@@ -90,70 +104,109 @@ def _redacted(tagger: Crf, mask: str, texts: Texts) -> pa.Array:
             done = max(done, span.end)
         return mask.join([*kept, text[done:]])
 
-    pairs = zip(texts.strings, _spans(tagger, texts), strict=True)
-    return pa.array([redact(text, spans) if spans else None for text, spans in pairs], pa.string())
+    pairs = zip(texts, _spans(tagger, confidence, texts), strict=True)
+    return pa.array([redact(text.as_py(), spans) if spans else None for text, spans in pairs], pa.string())
 
 
-def _matches(texts: Texts) -> list[list[Span]]:
+def _matches(texts: pa.Array) -> list[list[Span]]:
     """The matches of the patterns. Arrow's faster engine picks the few texts that Python has to search."""
-    found, strings = [[] for _ in texts.strings], pa.array(texts.strings, pa.string())
+    found = [[] for _ in range(len(texts))]
     for kind, (pattern, shortest) in PATTERNS.items():
-        for row in pc.indices_nonzero(pc.match_substring_regex(strings, pattern)).to_pylist():
-            extents = (match.span(match.lastindex) for match in re.finditer(pattern, texts.strings[row], re.ASCII))
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
+            extents = (match.span(match.lastindex) for match in re.finditer(pattern, texts[row].as_py(), re.ASCII))
             found[row] += [Span(kind, start, end) for start, end in extents if end - start >= shortest]
     return found
 
 
-def _spans(tagger: Crf, texts: Texts) -> list[list[Span]]:
-    tokens = texts.tokens(str.isalnum)
-    tags = viterbi(tagger.emissions(_features(texts, tokens)), tagger.transitions, tokens.counts)
-    secret = tags != OUTSIDE
-    continues = np.append(tags == INSIDE, False) & np.insert(secret, 0, False)
-    continues[bounds_of(tokens.counts)] = False
-    starts, ends = tokens.starts[secret & ~continues[:-1]], tokens.ends[secret & ~continues[1:]]
-
-    found, covered = _matches(texts), np.zeros(len(texts.points), bool)
-    for offset, spans in zip(texts.bounds, found, strict=False):
-        for span in spans:
-            covered[offset + span.start : offset + span.end] = True
-    for row, start, end in zip(texts.bounds.searchsorted(starts, side="right") - 1, starts, ends, strict=True):
-        if not covered[start:end].all():
-            found[row].append(Span(TAGGED, start - texts.bounds[row], end - texts.bounds[row]))
+def _spans(tagger: Crf, confidence: float, texts: pa.Array) -> list[list[Span]]:
+    found = _matches(texts)
+    for row, tagged in groupby(_tagged(tagger, confidence, texts), itemgetter(0)):
+        covered = np.zeros(texts[row].as_buffer().size, bool)
+        for span in found[row]:
+            covered[span.start : span.end] = True
+        found[row] += [Span(TAGGED, start, end) for _, start, end in tagged if not covered[start:end].all()]
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
+def _tagged(tagger: Crf, confidence: float, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
+    """The row, start and end of each span of the best path that the field is sure of."""
+    for tokens in _undecided_chains(tagger, texts):
+        lengths = np.diff(np.flatnonzero(tokens["opens"]), append=len(tokens))
+        tags = viterbi(tokens["emissions"], tagger.transitions, lengths)
+        secret = tags != OUTSIDE
+        telling = group_sums(secret, lengths)
+        weighed, chances = np.repeat(telling, lengths), np.zeros(len(tokens))
+        chances[weighed] = inside_chances(tokens["emissions"][weighed], tagger.transitions, lengths[telling])
+        convincing = (chances >= confidence) & (tokens["end"] - tokens["start"] >= SHORTEST_EVIDENCE)
+
+        continues = np.append((tags == INSIDE) & ~tokens["opens"], False) & np.insert(secret, 0, False)
+        firsts, lasts = np.flatnonzero(secret & ~continues[:-1]), np.flatnonzero(secret & ~continues[1:])
+        for first, last in zip(firsts, lasts, strict=True):
+            if convincing[first : last + 1].any():
+                yield tokens["row"][first], tokens["start"][first], tokens["end"][last]
+
+
+def _undecided_chains(tagger: Crf, texts: pa.Array) -> Iterator[np.ndarray]:
+    """The tokens that may be secret, in whole chains of neighbours. A window's last chain waits for the next one."""
+    file_kinds, waiting, runs_on = _file_kinds(texts), np.zeros(0, _TOKEN), False
+    for part, tokens, own, _, offset in windows(texts, str.isalnum, _REACH):
+        emissions = tagger.emissions(_features(part, tokens, file_kinds)[:, own])
+        chosen = np.flatnonzero(undecided(emissions, tagger.transitions))
+        rows, starts, ends = (each[own][chosen] for each in (owners(tokens.counts), tokens.starts, tokens.ends))
+        opens = (np.diff(chosen, prepend=-1 if runs_on else -2) > 1) | (np.diff(rows, prepend=0) > 0)
+        shift = offset - part.bounds[rows]
+        found = np.rec.fromarrays([opens, rows, starts + shift, ends + shift, emissions[chosen]], _TOKEN)
+        found, runs_on = np.concatenate([waiting, found]), len(emissions) - 1 in chosen[-1:]
+        last_chain = np.flatnonzero(found["opens"]).max(initial=0)
+        yield found[:last_chain]
+        waiting = found[last_chain:]
+    yield waiting
+
+
 def _learn(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     carriers = [text for batch in batches for text in batch["text"].to_pylist()]
     examples = [(text, []) for text in carriers] + planted_examples(carriers, _PLANTED_EXAMPLES)
-    texts = Texts([text for text, _ in examples])
-    tokens = texts.tokens(str.isalnum)
-    tags = np.full(len(tokens.starts), OUTSIDE)
-    for offset, (_, planted), matched in zip(texts.bounds, examples, _matches(texts), strict=False):
-        for start, end in [span[1:] for span in matched] + planted:
-            secret = tags[tokens.ends.searchsorted(offset + start, "right") : tokens.starts.searchsorted(offset + end)]
-            secret[:1], secret[1:] = BEGIN, INSIDE
-    return tuple(fit_crf(_features(texts, tokens), tags, 1 << _FEATURE_BITS))
-
-
-def _features(texts: Texts, tokens: Tokens) -> np.ndarray:
+    planted, features, tags = (spans for _, spans in examples), [], []
+    for some in slices(pa.array([text for text, _ in examples])):
+        texts = Texts(some.to_pylist())
+        tokens = texts.tokens(str.isalnum)
+        features.append(_features(texts, tokens, _file_kinds(some)).astype(np.int32))
+        tags.append(np.full(len(tokens.starts), OUTSIDE))
+        for offset, matched in zip(texts.bounds, _matches(some), strict=False):
+            for start, end in [span[1:] for span in matched] + next(planted):
+                first = tokens.ends.searchsorted(offset + start, "right")
+                secret = tags[-1][first : tokens.starts.searchsorted(offset + end)]
+                secret[:1], secret[1:] = BEGIN, INSIDE
+    return tuple(fit_crf(np.hstack(features), np.hstack(tags), 1 << _FEATURE_BITS))
+
+
+def _features(texts: Texts, tokens: Tokens, file_kinds: np.ndarray) -> np.ndarray:
     """The hashed features, with a row per template and a column per token."""
-    shape, outline, gap = _shapes(texts, tokens)
-    words, at = tokens.spaced(tokens.hashes.view(np.int64), 2)
-    outlines, gaps = tokens.spaced(outline, 2)[0], tokens.spaced(gap, 2)[0]
+    shape, outline, disorder, texture, gap = _shapes(texts, tokens)
+    words, at = tokens.spaced(tokens.hashes.view(np.int64), _REACH)
+    outlines, gaps = tokens.spaced(outline, _REACH)[0], tokens.spaced(gap, _REACH)[0]
     previous, next_gap = words[at - 1], gaps[at + 1]
     templates = [
         shape,
         outline,
+        texture,
+        outline << 16 | texture,
+        disorder,
+        disorder << 16 | texture,
+        disorder << 16 | outline >> 8,
+        (texts.points[tokens.starts] == ord("0")) & (texts.points[tokens.starts + 1] == ord("x")),
         words[at],
         previous,
         words[at - 2],
         words[at + 1],
         previous + gap,
+        gap,
+        next_gap,
         outline << 16 | gap,
         outline << 16 | next_gap,
         outlines[at - 1] << 16 | gap,
         outlines[at + 1] << 16 | next_gap,
-        outline << 16 | _file_kinds(texts, tokens, gap)[owners(tokens.counts)],
+        outline << 16 | file_kinds[owners(tokens.counts)],
     ]
     features = np.stack(templates).view(np.uint64)
     features += np.arange(len(templates), dtype=np.uint64)[:, None] << 40
@@ -161,22 +214,33 @@ def _features(texts: Texts, tokens: Tokens) -> np.ndarray:
     return top_bits(features, _FEATURE_BITS)
 
 
-def _shapes(texts: Texts, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's fine shape, its rough outline, and the kinds of separator before it (none at a text's start)."""
-    traits = texts.describe(_traits, np.uint16)
+def _shapes(texts: Texts, tokens: Tokens) -> tuple[np.ndarray, ...]:
+    """Each token's fine shape, rough outline, disorder and texture, and the kinds of separator before it.
+
+    Random strings switch between lower case, upper case and digits far more often than names do. Unlike words, they
+    seldom alternate between vowels and consonants, and unlike alphabets and masks, they seldom count up or repeat.
+    """
+    traits, lengths = texts.describe(_traits, np.uint16), tokens.ends - tokens.starts
     edges = np.column_stack([tokens.starts, tokens.ends]).ravel()
     inside, after = np.bitwise_or.reduceat(traits, edges).astype(np.int64).reshape(-1, 2).T
     gap = np.roll(after, 1)
     gap[bounds_of(tokens.counts)[:-1][tokens.counts > 0]] = 0
 
-    # Random strings switch between lower case, upper case and digits far more often than words and names do.
-    cases = _without_hex(traits)
-    switches = np.cumsum(cases != np.roll(cases, 1), dtype=np.int32)
-    switches = switches[tokens.ends - 1] - switches[tokens.starts]
-    lengths = tokens.ends - tokens.starts
+    def pairs_with(flags: np.ndarray) -> np.ndarray:
+        running = np.cumsum(flags, dtype=np.int32)
+        return running[tokens.ends - 1] - running[tokens.starts]
+
+    cases, vowels = _without_hex(traits), texts.describe(lambda char: char in "aeiouyAEIOUY", bool)
+    low_bytes, switching = texts.points.astype(np.uint8), cases != np.roll(cases, 1)
+    switches, spoken = pairs_with(switching), pairs_with((vowels != np.roll(vowels, 1)) & ~switching)
+    jumps = pairs_with(switching & ~((cases == _LOWER) & (np.roll(cases, 1) == _UPPER)))
+    counting = pairs_with(low_bytes - np.roll(low_bytes, 1) < 2)
     size = np.minimum(2 * np.log2(lengths), 12).astype(np.int64)
     shape = inside << 8 | size << 3 | 6 * switches // lengths
-    return shape, _without_hex(inside) << 8 | size // 2 << 3 | np.minimum(switches // 2, 5), gap
+    outline = _without_hex(inside) << 8 | size // 2 << 3 | np.minimum(switches // 2, 5)
+    disorder = np.digitize(lengths, (8, 20)) << 4 | np.minimum(8 * jumps // lengths, 3)
+    texture = (size >= 8) << 8 | np.minimum(8 * spoken // lengths, 4) << 4 | 3 * counting // lengths
+    return shape, outline, disorder, texture, gap
 
 
 def _without_hex(traits: np.ndarray) -> np.ndarray:
@@ -195,7 +259,8 @@ def _traits(char: str) -> int:
     return _LOWER_HEX if char <= "f" else _LOWER
 
 
-def _file_kinds(texts: Texts, tokens: Tokens, gap: np.ndarray) -> np.ndarray:
-    """Whether each text holds a key file, and how much it looks like configuration rather than prose."""
-    assignments = group_sums(gap & _ASSIGNING != 0, tokens.counts, np.int64) / np.maximum(tokens.counts, 1)
-    return 2 * np.digitize(assignments, (0.02, 0.15)) + np.array(["PRIVATE KEY" in text for text in texts.strings])
+def _file_kinds(texts: pa.Array) -> np.ndarray:
+    """Whether each text holds a key file, and how much it looks like code or configuration rather than prose."""
+    signs = sum(pc.count_substring(texts, sign).to_numpy() for sign in "=:")
+    density = signs / np.maximum(pc.binary_length(texts).to_numpy(), 1)
+    return 2 * np.digitize(density, (0.003, 0.02)) + np.asarray(pc.match_substring_regex(texts, "PRIVATE KEY"))

@@ -1,8 +1,14 @@
-"""Texts as NumPy arrays, so that a task splits and hashes a batch without a Python loop over its words."""
+"""Texts as NumPy arrays, so that a task splits and hashes a batch without a Python loop over its words.
+
+Those arrays take some sixty bytes a character, so a task works on a slice of short texts at a time, and goes through a
+long text in overlapping windows. Only a single token is never divided.
+"""
 
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +23,12 @@ from suntally.session import settings_applied
 SLICE_BYTES = 1 << 18
 _PROBE_BYTES = 1 << 13
 
+# The kind of character that is a token by itself.
+ALONE = 255
+# The scripts that put no spaces between words, as ranges of a regular expression: Thai, Lao, Tibetan and Myanmar,
+# Khmer, kana, ideographs, compatibility ideographs, half-width kana, and the two planes of rare ideographs.
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+
 
 def small_batches(spark: SparkSession) -> AbstractContextManager:
     """A block in which Spark hands texts to Python a few slices at a time, since larger batches only cost memory."""
@@ -74,9 +86,12 @@ class Texts:
         return table.take(self.points)
 
     def tokens(self, kind: Callable[[str], int]) -> Tokens:
-        """The longest runs of characters of one ``kind``. Kind zero, which line feeds must have, separates tokens."""
+        """The longest runs of characters of one ``kind``, and each single one of the kind ``ALONE``.
+
+        Kind zero, which line feeds must have, separates tokens.
+        """
         kinds = self.describe(kind)
-        edges = np.flatnonzero(kinds != np.roll(kinds, 1))
+        edges = np.flatnonzero((kinds != np.roll(kinds, 1)) | (kinds == ALONE))
         opening = np.flatnonzero(kinds[edges] != 0)
         starts, ends = edges[opening], edges[opening + 1]
         return Tokens(starts, ends, self.hashes(starts, ends), np.diff(starts.searchsorted(self.bounds)))
@@ -91,6 +106,24 @@ class Texts:
         return mix((running[ends] - running[starts]) * powers[size - starts] * pow(STRIDE, -size, 1 << 64))
 
 
+class Window(NamedTuple):
+    """Some whole texts, or a stretch of a long one together with a few tokens from either side.
+
+    ``own`` picks the stretch's tokens and ``span`` its characters. ``offset`` characters of the text lie before it all.
+    """
+
+    texts: Texts
+    tokens: Tokens
+    own: slice = slice(None)
+    span: slice = slice(None)
+    offset: int = 0
+
+    @property
+    def counts(self) -> np.ndarray:
+        """How many of each text's tokens are the window's own."""
+        return self.tokens.counts if self.own.stop is None else np.array([self.own.stop - self.own.start])
+
+
 def utf8_bytes(texts: pa.Array) -> memoryview:
     """The bytes of all the texts, one after the other, without a copy."""
     _, offsets, data = texts.buffers()
@@ -127,19 +160,36 @@ def seams(text: memoryview, starts_of: Callable[[Texts], np.ndarray], context: i
             yield [place + len(probe[: starts[1 + steps * context]].encode()) for steps in range(3)]
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[slice, Texts]]:
-    """The ranges of ``SLICE_BYTES`` with their texts."""
-    return ((rows, Texts(texts[rows].to_pylist())) for rows in row_ranges(texts, SLICE_BYTES))
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """About ``SLICE_BYTES`` of the texts at a time, or one longer text alone."""
+    return (texts[rows] for rows in row_ranges(texts, SLICE_BYTES))
+
+
+def windows(texts: pa.Array, kind: Callable[[str], int], context: int) -> Iterator[Window]:
+    """Windows that between them own each token of a slice of texts once, with ``context`` tokens to each side of it."""
+    data = utf8_bytes(texts)
+    inner = list(seams(data, lambda probe: probe.tokens(kind).starts, context)) if len(texts) == 1 else []
+    if not inner:
+        whole = Texts(texts.to_pylist())
+        yield Window(whole, whole.tokens(kind))
+        return
+    passed = 0
+    for (first, start, _), (_, end, last) in pairwise([[0] * 3, *inner, [len(data)] * 3]):
+        before, stretch, after = (str(data[low:high], "utf-8") for low, high in pairwise((first, start, end, last)))
+        part, span = Texts([before + stretch + after]), (len(before), len(before) + len(stretch))
+        tokens = part.tokens(kind)
+        yield Window(part, tokens, slice(*tokens.starts.searchsorted(span)), slice(*span), passed - len(before))
+        passed += len(stretch)
 
 
-def per_text(function: Callable[[Texts], pa.Array], return_type: str, column: str = "text") -> Column:
-    """A column with the value that ``function`` gives for each whole text.
+def per_text(function: Callable[[pa.Array], pa.Array], return_type: str, column: str = "text") -> Column:
+    """A column with the value that ``function`` gives for each text of a slice: some short texts, or one long one.
 
     It is marked non-deterministic only so that the optimizer does not repeat the call for each use of its result.
     """
 
     @F.arrow_udf(return_type)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for _, part in slices(texts)])
+        return pa.concat_arrays([function(some) for some in slices(texts)])
 
     return apply.asNondeterministic()(whole_text(column))

@@ -11,14 +11,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.llm.arrays import group_sums, list_array, owners, tally
+from suntally.llm.arrays import Tally, group_sums, list_array, owners, places
 from suntally.llm.pretokens import PreTokenizer, read_tokenizer
-from suntally.llm.text import whole_text
+from suntally.llm.text import row_ranges, whole_text
 from suntally.session import materialize
 
 # Longer pre-tokens are never broadcast, so that a bound on their number is a bound on their size.
 _COMMON_BYTES = 32
-_FREQUENCIES = "known long, rare array<struct<pre_token: string, frequency: long>>"
+# So much text is split into pre-tokens at a time.
+_SPLIT_BYTES = 16 << 20
+_FREQUENCIES = "opens boolean, known long, rare array<struct<pre_token: string, frequency: long>>"
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, common_limit: int = 1 << 19) -> DataFrame:
@@ -26,7 +28,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, common_limit: int =
 
     No special tokens are added, and special strings in a text count as one token each. Null is the empty text, with
     no tokens. A repeated row is counted each time on its own, a null id is carried along, and columns other than
-    ``doc_id`` and ``text`` are ignored.
+    ``doc_id`` and ``text`` are ignored. A long text is counted in parts that end between pre-tokens.
 
     Word frequencies are too skewed to join on as they are. Up to ``common_limit`` of the commonest pre-tokens are
     therefore broadcast and joined where the text is read, and only the rare rest goes through a shuffle.
@@ -40,14 +42,15 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, common_limit: int =
     keyed = texts.select(row.alias("row"), "text")
     schema = f"row {keyed.schema['row'].dataType.simpleString()}, {_FREQUENCIES}"
     frequencies = keyed.mapInArrow(partial(_frequencies, definition, common), schema)
-    terms = frequencies.select("row.*", "known", F.posexplode_outer("rare").alias("place", "term")).select(
-        "doc_id", "n_bytes", "version", F.when(F.zeroifnull("place") == 0, F.col("known")).alias("known"), "term.*"
+    first_term = F.zeroifnull("place") == 0
+    terms = frequencies.select("row.*", "opens", "known", F.posexplode_outer("rare").alias("place", "term")).select(
+        "doc_id", "n_bytes", "version", "opens", F.when(first_term, F.col("known")).alias("known"), "term.*"
     )
     totals = (
         terms.join(vocabulary.drop("uses"), "pre_token", "left")
         .groupBy("doc_id", "n_bytes", "version")
         .agg(
-            F.count("known").cast("int").alias("copies"),
+            F.count(F.when(F.col("opens"), F.col("known"))).cast("int").alias("copies"),
             (F.sum("known") + F.zeroifnull(F.sum(F.col("frequency") * F.col("pieces")))).alias("total"),
         )
     )
@@ -61,8 +64,10 @@ def _vocabulary(texts: DataFrame, definition: str) -> DataFrame:
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = PreTokenizer(definition)
         for batch in batches:
-            distinct, order, _ = splitter.split(batch["text"])
-            yield pa.record_batch({"pre_token": distinct, "uses": np.bincount(order)})
+            parts, _ = splitter.parts(batch["text"])
+            for some in row_ranges(parts, _SPLIT_BYTES):
+                distinct, order, _ = splitter.split(parts[some])
+                yield pa.record_batch({"pre_token": distinct, "uses": np.bincount(order)})
 
     @F.arrow_udf("long")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -85,14 +90,21 @@ def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
 
 
 def _frequencies(definition: str, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per row, the tokens ``known`` from its common pre-tokens, and the frequencies of its ``rare`` ones."""
+    """Per part of a text: whether it ``opens`` it, the tokens ``known`` from common pre-tokens, and the ``rare``."""
     splitter = PreTokenizer(definition)
     for batch in batches:
-        distinct, order, counts = splitter.split(batch["text"])
-        found = pc.index_in(distinct, common.value["pre_token"].cast(pa.string()))
-        pieces = common.value["pieces"].take(found).fill_null(-1).to_numpy().astype(np.int32)[order]
-        rare = pieces < 0
-        terms, frequencies, sizes = tally(order[rare], owners(group_sums(rare, counts, np.int64)), len(counts))
-        listed = pa.StructArray.from_arrays([distinct.take(terms), frequencies], ["pre_token", "frequency"])
-        known = group_sums(pieces.clip(0), counts, np.int64)
-        yield pa.record_batch({"row": batch["row"], "known": known, "rare": list_array(listed, sizes)})
+        parts, part_counts = splitter.parts(batch["text"])
+        rows, opens = batch["row"].take(owners(part_counts)), places(part_counts) == 0
+        for some in row_ranges(parts, _SPLIT_BYTES):
+            counted = _counted(*splitter.split(parts[some]), common.value)
+            yield pa.record_batch({"row": rows[some], "opens": opens[some], **counted})
+
+
+def _counted(distinct: pa.Array, order: np.ndarray, counts: np.ndarray, common: pa.Table) -> dict:
+    found = pc.index_in(distinct, common["pre_token"].cast(pa.string()))
+    pieces = common["pieces"].take(found).fill_null(-1).to_numpy().astype(np.int32)[order]
+    rare, tally = pieces < 0, Tally()
+    tally.add(order[rare], owners(group_sums(rare, counts, np.int64)))
+    terms, frequencies, sizes = tally.totals(len(counts))
+    listed = pa.StructArray.from_arrays([distinct.take(terms), frequencies], ["pre_token", "frequency"])
+    return {"known": group_sums(pieces.clip(0), counts, np.int64), "rare": list_array(listed, sizes)}

@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from suntally.llm.arrays import bounds_of, combine, group_sums, owners, sigmoid, tally, top_bits
+from suntally.llm.arrays import Tally, bounds_of, combine, group_sums, owners, sigmoid, top_bits
 from suntally.llm.labelled import SampleBound, fit_on_sample, known_labels
-from suntally.llm.text import Texts, Tokens, per_text, slices
+from suntally.llm.text import Window, per_text, slices, windows
 
 _FARTHEST_PARTNER = 3
 # A stem is the beginning of a word, which needs no knowledge of its language.
@@ -32,6 +32,7 @@ _STEM_LENGTHS = np.array([3, 5, 7])
 _GRADE_COUNTS, _GRADE_SHARES = np.array([(1, 0), (2, 0), (1, 1 / 512), (1, 1 / 256), (1, 1 / 128)]).T
 # The bit that is set in the hashes of graded features, and in no others.
 _GRADED = np.uint64(1)
+_GRADED_AT_ONCE = 1 << 18
 # Pseudo-documents that pull a rare feature's value towards nothing.
 _PRIOR_DOCUMENTS = 10
 # Features of a smaller value are left out. They are most of every text, and their lead is mere chance.
@@ -89,7 +90,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the chance that the whole text is toxic, for each row. Nothing is shuffled.
 
     Null and empty texts score like any text without a telling feature. Repeated rows and null ids are scored like
-    the rest, and columns other than ``doc_id`` and ``text`` are ignored.
+    the rest, and columns other than ``doc_id`` and ``text`` are ignored. A long text is read in windows, with the
+    same result and in memory that follows its distinct words.
     """
     return documents.select("doc_id", _score(documents.sparkSession, model).alias("score"))
 
@@ -102,7 +104,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     shared = spark.sparkContext.broadcast((*model, _bitmap(model.features)))
 
-    def chances(texts: Texts) -> pa.Array:
+    def chances(texts: pa.Array) -> pa.Array:
         features, weights, bias, bitmap = shared.value
         held, counts = _held(texts, features, bitmap)
         return pa.array(sigmoid(bias + group_sums(weights[held], counts)).max(axis=1))
@@ -110,28 +112,39 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     return per_text(chances, "double")
 
 
-def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every occurrence of a feature, and the number of its text."""
-    words = texts.tokens(str.isalnum)
-    spaced, positions = words.spaced(words.hashes, _FARTHEST_PARTNER)
-    hashes, numbers = [words.hashes], [owners(words.counts)]
+def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hash of every occurrence of a feature in a slice, and the number of its text, a bounded part at a time."""
+    tally, word_counts = Tally(), 0
+    for window in windows(texts, str.isalnum, _FARTHEST_PARTNER):
+        yield _words_and_pairs(window)
+        tally.add(*_words_and_stems(window))
+        word_counts = word_counts + window.counts
+
+    terms, occurrences, distinct = tally.totals(len(texts))
+    numbers, needed = owners(distinct), np.maximum(_GRADE_COUNTS, word_counts[:, None] * _GRADE_SHARES)
+    for first in range(0, len(terms), _GRADED_AT_ONCE):
+        some = slice(first, first + _GRADED_AT_ONCE)
+        term, grade = np.nonzero(occurrences[some, None] >= needed[numbers[some]])
+        yield combine(terms[some][term], grade) | _GRADED, numbers[some][term]
+
+
+def _words_and_pairs(window: Window) -> tuple[np.ndarray, np.ndarray]:
+    spaced, positions = window.tokens.spaced(window.tokens.hashes, _FARTHEST_PARTNER)
+    hashes, numbers = [window.tokens.hashes[window.own]], [owners(window.counts)]
     for distance in range(1, _FARTHEST_PARTNER + 1):
-        partners = spaced[positions + distance]
-        hashes.append(combine(words.hashes + distance, partners)[partners != 0])
+        partners = spaced[positions[window.own] + distance]
+        hashes.append(combine(hashes[0] + distance, partners)[partners != 0])
         numbers.append(numbers[0][partners != 0])
-    graded, graded_numbers = _graded_features(texts, words)
-    return np.append(np.concatenate(hashes) & ~_GRADED, graded), np.concatenate([*numbers, graded_numbers])
+    return np.concatenate(hashes) & ~_GRADED, np.concatenate(numbers)
 
 
-def _graded_features(texts: Texts, words: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each grade that each word and stem reaches in a text, and the number of that text."""
-    word, stem = np.nonzero((words.ends - words.starts)[:, None] >= _STEM_LENGTHS)
-    stems = texts.hashes(words.starts[word], words.starts[word] + _STEM_LENGTHS[stem])
-    hashes, numbers = np.append(words.hashes, combine(stems, stem)), owners(words.counts)
-    terms, occurrences, distinct = tally(top_bits(hashes, 32), np.append(numbers, numbers[word]), len(texts))
-    needed = np.maximum(_GRADE_COUNTS, words.counts[:, None] * _GRADE_SHARES)
-    term, grade = np.nonzero(occurrences[:, None] >= np.repeat(needed, distinct, axis=0))
-    return combine(terms[term], grade) | _GRADED, owners(distinct)[term]
+def _words_and_stems(window: Window) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash for each occurrence of a term that is graded, and the number of its text."""
+    words, numbers = window.tokens, owners(window.counts)
+    starts, ends = words.starts[window.own], words.ends[window.own]
+    word, stem = np.nonzero((ends - starts)[:, None] >= _STEM_LENGTHS)
+    stems = window.texts.hashes(starts[word], starts[word] + _STEM_LENGTHS[stem])
+    return top_bits(np.append(words.hashes[window.own], combine(stems, stem)), 32), np.append(numbers, numbers[word])
 
 
 def _bitmap(features: np.ndarray) -> np.ndarray:
@@ -142,14 +155,16 @@ def _bitmap(features: np.ndarray) -> np.ndarray:
     return bitmap
 
 
-def _held(texts: Texts, features: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _held(texts: pa.Array, features: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the sorted ``features`` each text holds, and how many. Searches go in order, to stay in the cache."""
-    hashes, numbers = _features(texts)
-    likely = np.flatnonzero(bitmap.take(top_bits(hashes, len(bitmap).bit_length() - 1)))
-    likely = likely[hashes[likely].argsort()]
-    nearest = np.minimum(features.searchsorted(hashes[likely]), len(features) - 1)
-    found = features[nearest] == hashes[likely]
-    held, _, counts = tally(nearest[found], numbers[likely[found]], len(texts))
+    tally = Tally()
+    for hashes, numbers in _features(texts):
+        likely = np.flatnonzero(bitmap.take(top_bits(hashes, len(bitmap).bit_length() - 1)))
+        likely = likely[hashes[likely].argsort()]
+        nearest = np.minimum(features.searchsorted(hashes[likely]), len(features) - 1)
+        found = features[nearest] == hashes[likely]
+        tally.add(nearest[found], numbers[likely[found]])
+    held, _, counts = tally.totals(len(texts))
     return held, counts
 
 
@@ -162,7 +177,7 @@ def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray
     features = _recurring([batch["text"].filter(pc.greater(batch["label"], 0)) for batch in sample])
     examples, holders, bitmap = [], np.zeros((2, len(features))), _bitmap(features)
     while sample:
-        for _, texts in slices(sample.pop(0)["text"]):
+        for texts in slices(sample.pop(0)["text"]):
             held, counts = _held(texts, features, bitmap)
             examples += np.split(held.astype(np.int32), bounds_of(counts)[1:-1])
     for held, label in zip(examples, labels, strict=True):
@@ -180,6 +195,6 @@ def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray
 
 def _recurring(text_batches: list[pa.Array]) -> np.ndarray:
     """The sorted features that occur more than once in the texts. No weight could be learned for the others."""
-    hashes = np.concatenate([_features(texts)[0] for batch in text_batches for _, texts in slices(batch)])
+    hashes = np.concatenate([part for batch in text_batches for texts in slices(batch) for part, _ in _features(texts)])
     hashes.sort()
     return np.unique(hashes[1:][hashes[1:] == hashes[:-1]])

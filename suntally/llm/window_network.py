@@ -1,17 +1,35 @@
-"""A small network that predicts the class of a masked token from the tokens on both sides of it.
+"""A small network that predicts a masked token from the tokens on both sides of it, by a softmax of two levels.
+
+The first level picks a class, and the second a branch within it. Both see the context: the second through the hidden
+layer scaled by that class's own gates. A target is the number of a leaf, ``class * branches + branch``.
 
 All parameters lie in one flat array, so that copies trained apart can be averaged. Activations have a column per
 token, which lets NumPy run along the long axis.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from suntally.llm.arrays import bounds_of
 
-# The target of a position that only pads a text.
+# The target of a position that only pads a text or serves as context.
 NO_TARGET = -1
+_LARGEST_LOGIT = 30
+
+
+class Layers(NamedTuple):
+    """Views of the flat parameters."""
+
+    table: np.ndarray
+    mixing: np.ndarray
+    hidden_bias: np.ndarray
+    class_output: np.ndarray
+    class_bias: np.ndarray
+    gates: np.ndarray
+    branch_output: np.ndarray
+    branch_bias: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -23,23 +41,32 @@ class WindowNetwork:
     embedding: int = 16
     hidden: int = 32
     classes: int = 64
+    branches: int = 64
     batch_tokens: int = 2048
     rate: float = 0.1
 
-    def initial(self, class_shares: np.ndarray) -> np.ndarray:
-        """Parameters that ignore the context, and give each class its share of the corpus."""
+    def initial(self, leaf_shares: np.ndarray) -> np.ndarray:
+        """Parameters that ignore the context, and give each leaf its share of the corpus."""
         parameters = np.random.default_rng(0).normal(0, 0.2, sum(map(np.prod, self._shapes()))).astype(np.float32)
-        _, _, _, output, output_bias = self._layers(parameters)
-        output[:], output_bias[:, 0] = 0, np.log(class_shares)
+        layers, shares = self.layers(parameters), leaf_shares.reshape(self.classes, self.branches).T
+        layers.class_output[:], layers.branch_output[:], layers.gates[:] = 0, 0, 1
+        layers.class_bias[:, 0] = np.log(shares.sum(axis=0))
+        layers.branch_bias[:] = np.log(np.maximum(shares / shares.sum(axis=0), 1e-300))
         return parameters
 
+    def layers(self, parameters: np.ndarray) -> Layers:
+        shapes = self._shapes()
+        parts = np.split(parameters, bounds_of([rows * columns for rows, columns in shapes])[1:-1])
+        return Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)))
+
     def log_chances(self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each position's target. The sequence starts and ends with ``reach`` pads."""
-        layers, result = self._layers(parameters), np.zeros(len(inputs))
+        """The log-probability of each position's target, or 0. The sequence starts and ends with ``reach`` pads."""
+        layers, result = self.layers(parameters), np.zeros(len(inputs))
         for centre, around in self._batches(len(inputs)):
-            _, _, odds = self._forward(layers, inputs[around])
-            result[centre] = np.log(odds[targets[centre], np.arange(odds.shape[1])]) - np.log(odds.sum(axis=0))
-        return result
+            path = np.divmod(targets[centre].clip(0), self.branches)
+            for chosen, odds in zip(path, self._forward(layers, inputs[around], path[0])[2:], strict=True):
+                result[centre] += np.log(odds[chosen, np.arange(len(chosen))] / odds.sum(axis=0))
+        return np.where(targets == NO_TARGET, 0, result)
 
     def train(self, parameters: np.ndarray, squares: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> None:
         """One pass of AdaGrad over a sequence, in place. ``squares`` sums each parameter's squared gradients."""
@@ -50,30 +77,39 @@ class WindowNetwork:
 
     def gradient(self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities. ``inputs`` has ``reach`` more tokens at each end."""
-        layers, count = self._layers(parameters), len(targets)
-        windows, hidden, errors = self._forward(layers, inputs)
-        counted = targets != NO_TARGET
-        errors *= counted / errors.sum(axis=0)
-        errors[targets, np.arange(count)] -= counted
-
-        _, mixing, _, output, _ = layers
-        hidden_errors = output.T @ errors * (hidden > 0)
+        layers, count, counted = self.layers(parameters), len(targets), targets != NO_TARGET
+        classes, branches = np.divmod(targets.clip(0), self.branches)
+        windows, hidden, class_errors, branch_errors = self._forward(layers, inputs, classes)
+        for errors, chosen in ((class_errors, classes), (branch_errors, branches)):
+            errors *= counted / errors.sum(axis=0)
+            errors[chosen, np.arange(count)] -= counted
+
+        gates, gated_errors = layers.gates.take(classes, axis=1), layers.branch_output.T @ branch_errors
+        hidden_errors = (layers.class_output.T @ class_errors + gated_errors * gates) * (hidden > 0)
         vector_errors = np.zeros((self.embedding, len(inputs)), parameters.dtype)
-        for start, part in zip(self._starts(), np.split(mixing.T @ hidden_errors, 2 * self.reach), strict=True):
+        for start, part in zip(self._starts(), np.split(layers.mixing.T @ hidden_errors, 2 * self.reach), strict=True):
             vector_errors[:, start : start + count] += part
-        parts = [np.bincount(inputs, row, self.inputs) for row in vector_errors]
-        parts += [hidden_errors @ windows.T, hidden_errors.sum(axis=1), errors @ hidden.T, errors.sum(axis=1)]
+        of_class = np.eye(self.classes, dtype=parameters.dtype)[classes]
+        parts = Layers(
+            table=np.stack([np.bincount(inputs, row, self.inputs) for row in vector_errors]),
+            mixing=hidden_errors @ windows.T,
+            hidden_bias=hidden_errors.sum(axis=1),
+            class_output=class_errors @ hidden.T,
+            class_bias=class_errors.sum(axis=1),
+            gates=(gated_errors * hidden) @ of_class,
+            branch_output=branch_errors @ (hidden * gates).T,
+            branch_bias=branch_errors @ of_class,
+        )
         return np.concatenate(parts, axis=None, dtype=parameters.dtype)
 
-    def _forward(self, layers: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        table, mixing, hidden_bias, output, output_bias = layers
-        vectors, count = table.take(inputs, axis=1), len(inputs) - 2 * self.reach
+    def _forward(self, layers: Layers, inputs: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The windows, the hidden layer, the odds of all classes, and the odds of the given classes' branches."""
+        vectors, count = layers.table.take(inputs, axis=1), len(classes)
         windows = np.concatenate([vectors[:, start : start + count] for start in self._starts()])
-        hidden = mixing @ windows
-        hidden += hidden_bias
-        odds = output @ np.maximum(hidden, 0, out=hidden)
-        odds += output_bias
-        return windows, hidden, np.exp(odds.clip(-40, 40, out=odds), out=odds)
+        hidden = np.maximum(layers.mixing @ windows + layers.hidden_bias, 0)
+        gated = hidden * layers.gates.take(classes, axis=1)
+        branch_odds = _odds(layers.branch_output @ gated, layers.branch_bias.take(classes, axis=1))
+        return windows, hidden, _odds(layers.class_output @ hidden, layers.class_bias), branch_odds
 
     def _starts(self) -> list[int]:
         """Where each neighbour's column starts in a batch. The token's own place is left out: that is the mask."""
@@ -84,16 +120,19 @@ class WindowNetwork:
         spans = [(start, min(start + self.batch_tokens, length - self.reach)) for start in starts]
         return [(slice(start, end), slice(start - self.reach, end + self.reach)) for start, end in spans]
 
-    def _shapes(self) -> list[tuple[int, int]]:
-        return [
-            (self.embedding, self.inputs),
-            (self.hidden, 2 * self.reach * self.embedding),
-            (self.hidden, 1),
-            (self.classes, self.hidden),
-            (self.classes, 1),
-        ]
-
-    def _layers(self, parameters: np.ndarray) -> list[np.ndarray]:
-        shapes = self._shapes()
-        parts = np.split(parameters, bounds_of([rows * columns for rows, columns in shapes])[1:-1])
-        return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
+    def _shapes(self) -> Layers:
+        return Layers(
+            table=(self.embedding, self.inputs),
+            mixing=(self.hidden, 2 * self.reach * self.embedding),
+            hidden_bias=(self.hidden, 1),
+            class_output=(self.classes, self.hidden),
+            class_bias=(self.classes, 1),
+            gates=(self.hidden, self.classes),
+            branch_output=(self.branches, self.hidden),
+            branch_bias=(self.branches, self.classes),
+        )
+
+
+def _odds(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    logits += bias
+    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)

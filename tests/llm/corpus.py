@@ -20,6 +20,10 @@ def prose(seed: int, words: int, vocabulary: int = 50_000) -> str:
     return " ".join(word_number(draw.randrange(vocabulary)) for _ in range(words))
 
 
+def ideographs(seed: int, count: int) -> str:
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5A00), k=count)))
+
+
 def word_number(number: int) -> str:
     return "".join("ka lo mi ne ru sa ti vo we zu".split()[int(digit)] for digit in str(number))
 

@@ -1,16 +1,22 @@
 """The toxicity and quality models on held-out documents. The insults and the junk here are made up for the tests."""
 
+import math
+import re
 import zlib
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from suntally.llm import plans
+from suntally.llm import plans, toxicity
+from suntally.llm.arrays import combine
 from suntally.llm.factorisation import SparseRows, fit_machine, margins
 from suntally.llm.labelled import SampleBound, fit_on_sample, known_labels
 from suntally.llm.quality import fit_quality, score_quality
+from suntally.llm.text import Texts
 from suntally.llm.toxicity import Ftrl, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -104,6 +110,85 @@ def test_a_word_that_harmless_texts_hold_too_offends_only_in_numbers(spark):
     assert set(ids_of(drop_toxic(documents(spark, {1: text(301, 7), 2: text(302, 1)}), model).collect())) == {2}
 
 
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def word_hash(word: str) -> np.ndarray:
+    return Texts([word]).tokens(str.isalnum).hashes
+
+
+def plain_toxicity_features(text: str) -> set[int]:
+    words = words_of(text)
+    pairs = [(one, gap, other) for gap in (1, 2, 3) for one, other in zip(words, words[gap:])]
+    grams = [*map(word_hash, words), *(combine(word_hash(one) + gap, word_hash(other)) for one, gap, other in pairs)]
+    cuts = [(word[:size], number) for word in words for number, size in enumerate((3, 5, 7)) if len(word) >= size]
+    stems = [combine(word_hash(stem), number) for stem, number in cuts]
+    terms = Counter(int(term[0]) >> 32 for term in [*map(word_hash, words), *stems])
+    bars = [1, 2, *(len(words) / part for part in (512, 256, 128))]
+    graded = [combine(np.array([term]), n) for term, uses in terms.items() for n, bar in enumerate(bars) if uses >= bar]
+    return {int(gram[0]) & ~1 for gram in grams} | {int(grade[0]) | 1 for grade in graded}
+
+
+def test_toxicity_features_and_scores_equal_plain_lists_of_grams(spark, sample_dir, sample_texts):
+    texts, model = [sample_texts[doc_id] for doc_id in range(15)] + ["", "a b"], plans.toxicity_model(spark, sample_dir)
+    expected = list(map(plain_toxicity_features, texts))
+    hashes, numbers = map(np.concatenate, zip(*toxicity._features(pa.array(texts))))
+    assert [set(hashes[numbers == number].tolist()) for number in range(len(texts))] == expected
+
+    weights = dict(zip(model.features.tolist(), model.weights))
+    best = [max(model.bias + sum(weights.get(feature, 0) for feature in held)) for held in expected]
+    scores = sorted(score_toxicity(documents(spark, enumerate(texts)), model).collect())
+    assert [row.score for row in scores] == pytest.approx([1 / (1 + math.exp(-margin)) for margin in best])
+
+
+def test_the_weights_equal_those_of_textbook_ftrl_proximal():
+    draw, learner = np.random.default_rng(0), Ftrl(l1=1.5)
+    examples, values = [draw.permutation(20)[:5] for _ in range(80)], draw.uniform(0.5, 2, 20)
+    labels, z, n = np.array([min(held) < 2 for held in examples]), [0.0] * 20, [0.0] * 20
+
+    def weight(i: int) -> float:
+        rate = (learner.beta + math.sqrt(n[i])) / learner.alpha + learner.l2
+        return 0 if abs(z[i]) <= learner.l1 else -(z[i] - math.copysign(learner.l1, z[i])) / rate
+
+    for held, label in list(zip(examples, labels)) * learner.epochs:
+        error = 1 / (1 + math.exp(-sum(weight(i) * values[i] for i in held))) - label
+        for i in held:
+            gradient = error * values[i]
+            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / learner.alpha * weight(i)
+            n[i] += gradient**2
+    assert learner.fit(examples, labels, values) == pytest.approx(list(map(weight, range(20))))
+
+
+def plain_quality_features(text: str) -> dict[int, float]:
+    words, lines = words_of(text), text.split("\n")
+    counts, count = Counter(int(word_hash(word)[0]) >> 48 for word in words), max(len(words), 1)
+    upper, digits, blanks = (sum(map(kind, text)) for kind in (str.isupper, str.isdigit, str.isspace))
+    kinds = [sum(map(str.isalpha, text)) - upper, upper, digits, blanks - len(lines) + 1, len(lines) - 1]
+    kinds.append(sum(map(text.count, ".,;:'\"()-")))
+    statistics = [
+        *(math.sqrt(number / max(len(text), 1)) for number in (*kinds, len(text) - sum(kinds))),
+        math.log(1 + len(words), 100_000),
+        sum(map(len, words)) / count / 16,
+        len(counts) / count,
+        math.hypot(*counts.values()) / count,
+        math.sqrt(sum(one == other for one, other in pairwise(words)) / count),
+        math.sqrt(1 - len(set(lines)) / len(lines)),
+    ]
+    levels = [max(1 - abs(12 * min(statistic, 1) - level), 0) for statistic in statistics for level in range(13)]
+    return {bucket: math.sqrt(uses / count) for bucket, uses in counts.items()} | dict(enumerate(levels, 2**16 + 2**12))
+
+
+def test_quality_scores_equal_plain_features_with_explicit_pairs(spark, sample_dir, sample_documents, sample_texts):
+    texts, expected = [sample_texts[doc_id] for doc_id in range(15)] + ["", "No no 42!\n\nNo no 42!\n"], []
+    model = fit_quality(sample_documents, plans.read_table(spark, sample_dir, "labels"))
+    for text in texts:
+        terms = np.array([model.parameters[column] * value for column, value in plain_quality_features(text).items()])
+        expected.append(terms[:, 0].sum() + np.triu(terms[:, 1:] @ terms[:, 1:].T, 1).sum())
+    scores = sorted(score_quality(documents(spark, enumerate(texts)), model).collect())
+    assert [math.log(row.score / (1 - row.score)) for row in scores] == pytest.approx(expected, abs=1e-3)
+
+
 def test_the_l1_term_leaves_a_rare_weight_at_exactly_zero():
     examples, labels = [np.array([0, 2]), *[np.array([0]), np.array([1])] * 20], np.array([1, *[1, 0] * 20])
     sparse, dense = (Ftrl(l1=l1).fit(examples, labels, np.ones(3)) for l1 in (2, 0))

@@ -12,7 +12,7 @@ from suntally.llm import near_duplicates, plans
 from suntally.llm.components import connected_components
 from suntally.llm.darts import dart_signatures
 from suntally.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from tests.llm.corpus import LONG_TEXT, documents, ids_of, odd_documents, prose, shingles
+from tests.llm.corpus import LONG_TEXT, documents, ideographs, ids_of, odd_documents, prose, shingles
 
 
 def bag_of(text: str) -> set[tuple]:
@@ -31,8 +31,8 @@ def brute_force_classes(texts: dict[int, str]) -> dict[int, int]:
     return classes
 
 
-def classes_of(spark, texts: dict[int, str]) -> dict[int, int]:
-    return dict(near_duplicate_classes(documents(spark, texts)).select("doc_id", "class_id").collect())
+def classes_of(spark, texts: dict[int, str], **options) -> dict[int, int]:
+    return dict(near_duplicate_classes(documents(spark, texts), **options).select("doc_id", "class_id").collect())
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -106,6 +106,24 @@ def test_large_groups_of_exact_and_near_copies_form_one_class(spark):
     assert set(classes_of(spark, texts).values()) == {0}
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.6, 0.7, 0.8, 0.95, 1])
+def test_the_bands_follow_the_threshold_and_stay_few(threshold):
+    bands, rows = near_duplicates.band_shape(threshold)
+    assert (1 - threshold**rows) ** bands <= near_duplicates.MISS_CHANCE and bands * rows < 200
+
+
+def test_a_lower_threshold_catches_copies_with_two_to_six_percent_of_their_words_changed(spark):
+    originals = {number: f"{prose(-1, 60)} {prose(10 + number, 240)}" for number in range(100)}
+    copies = {100 + number: edited(text, number, 3 * (2 + number % 5)) for number, text in originals.items()}
+    assert classes_of(spark, originals | copies, threshold=0.5) == {number: number % 100 for number in range(200)}
+
+
+def test_texts_without_spaces_are_compared_by_their_characters(spark):
+    first, second = ideographs(1, 3000), ideographs(2, 3000)
+    texts = {1: first, 2: first[:1500] + "の" + first[1501:], 3: second, 4: first[:1500] + second[1500:]}
+    assert classes_of(spark, texts) == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
 def test_long_texts_are_compared_to_their_end(spark):
     half = LONG_TEXT[: len(LONG_TEXT) // 2]
     texts = {1: LONG_TEXT, 2: "a new start " + LONG_TEXT, 3: half + prose(7, 75_000)}

@@ -2,23 +2,46 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 
 from suntally.llm import plans
 from suntally.llm.pseudo_likelihood import fit_masked_model, pseudo_likelihoods
+from suntally.llm.text import Texts
 from suntally.llm.window_network import NO_TARGET, WindowNetwork
 from tests.llm.corpus import ODD_ROWS, documents, ids_of, odd_documents, word_number
 
-SMALL = WindowNetwork(inputs=9, embedding=3, hidden=4, classes=5, batch_tokens=4)
+SMALL = WindowNetwork(inputs=9, embedding=3, hidden=4, classes=5, branches=3, batch_tokens=4)
 INPUTS = np.array([0, 0, 3, 8, 1, 5, 2, 7, 4, 0, 0])
-TARGETS = np.array([NO_TARGET, NO_TARGET, 1, 4, 0, NO_TARGET, 2, 3, 3, NO_TARGET, NO_TARGET])
+TARGETS = np.array([NO_TARGET, NO_TARGET, 1, 14, 0, NO_TARGET, 8, 9, 9, NO_TARGET, NO_TARGET])
 
 
 @pytest.fixture
 def parameters() -> np.ndarray:
-    return np.random.default_rng(0).normal(size=len(SMALL.initial(np.full(5, 0.2))))
+    return np.random.default_rng(0).normal(size=len(SMALL.initial(np.full(15, 1 / 15))))
+
+
+@pytest.fixture(scope="module")
+def model(sample_documents):
+    return fit_masked_model(sample_documents.where("doc_id % 5 > 0").coalesce(1))
+
+
+def plain_log_likelihood(model, text: str) -> float:
+    """The model's score, one masked token at a time."""
+    network, layers, total = model.network, model.network.layers(model.parameters.astype(float)), 0
+    words = re.findall(r"[^\W_]+|(?:[^\w\s]|_)+", text)
+    entries = [model.lexicon[Texts([word]).tokens(lambda char: char != "\n").hashes[0] >> 43] for word in words]
+    inputs = [0, 0, *(entry["input"] for entry in entries), 0, 0]
+    for place, entry in enumerate(entries):
+        window = np.concatenate([layers.table[:, inputs[place + step]] for step in (0, 1, 3, 4)])
+        hidden = np.maximum(layers.mixing @ window + layers.hidden_bias[:, 0], 0)
+        group, branch = divmod(entry["leaf"], network.branches)
+        first = np.exp(layers.class_output @ hidden + layers.class_bias[:, 0])
+        second = np.exp(layers.branch_output @ (hidden * layers.gates[:, group]) + layers.branch_bias[:, group])
+        total += math.log(first[group] / first.sum() * second[branch] / second.sum()) + float(entry["log_share"])
+    return total
 
 
 def paired_words(seed: int, pairs: int) -> list[str]:
@@ -37,7 +60,7 @@ def test_the_gradient_matches_finite_differences(parameters):
 
 def test_chances_add_up_to_one_and_a_token_is_masked_from_itself(parameters):
     def chances(inputs: np.ndarray) -> list[float]:
-        return [math.exp(SMALL.log_chances(parameters, inputs, np.full(len(inputs), target))[5]) for target in range(5)]
+        return [math.exp(SMALL.log_chances(parameters, inputs, np.full(len(inputs), leaf))[5]) for leaf in range(15)]
 
     def depends_on(position: int) -> bool:
         return chances(np.where(np.arange(len(INPUTS)) == position, 6, INPUTS)) != pytest.approx(chances(INPUTS))
@@ -55,10 +78,9 @@ def test_held_out_text_is_predicted_better_than_one_side_could_and_shuffled_text
     assert perplexities[1] < 1.5 < math.sqrt(20) and perplexities[2] > 40
 
 
-def test_word_order_in_the_sample_corpus_is_learned_and_every_class_is_a_distribution(spark, sample_documents):
-    model = fit_masked_model(sample_documents.where("doc_id % 5 > 0"))
-    shares = np.bincount(model.lexicon["class"], np.exp(model.lexicon["log_share"]))
-    assert shares == pytest.approx(np.ones(model.network.classes), rel=1e-4)
+def test_word_order_in_the_sample_corpus_is_learned_and_every_leaf_is_a_distribution(model, sample_documents):
+    shares = np.bincount(model.lexicon["leaf"], np.exp(model.lexicon["log_share"]))
+    assert shares[np.unique(model.lexicon["leaf"])] == pytest.approx(1, rel=1e-4)
 
     held_out = sample_documents.where("doc_id % 5 = 0")
     shuffled = held_out.selectExpr("doc_id", r"array_join(shuffle(split(text, r'\s+'), 0), ' ') AS text")
@@ -66,6 +88,29 @@ def test_word_order_in_the_sample_corpus_is_learned_and_every_class_is_a_distrib
     assert natural["n_tokens"] == scrambled["n_tokens"] and natural["log_likelihood"] > scrambled["log_likelihood"]
 
 
+def test_scores_equal_a_plain_loop_over_the_masked_tokens(model, sample_documents, sample_texts):
+    found = pseudo_likelihoods(sample_documents.where("doc_id < 12"), model).select("doc_id", "log_likelihood")
+    expected = {doc_id: plain_log_likelihood(model, sample_texts[doc_id]) for doc_id in range(12)}
+    assert dict(found.collect()) == pytest.approx(expected, rel=1e-5)
+
+
+def test_any_partitioning_gives_the_same_scores_and_they_beat_the_counts_alone(model, sample_documents):
+    scattered = fit_masked_model(sample_documents.where("doc_id % 5 > 0").repartition(32))
+    untrained = fit_masked_model(sample_documents.where("doc_id % 5 > 0"), epochs=0)
+    held_out = sample_documents.where("doc_id % 5 = 0")
+    one, many, none = (pseudo_likelihoods(held_out, each).toPandas() for each in (model, scattered, untrained))
+    assert list(many["log_likelihood"]) == pytest.approx(list(one["log_likelihood"]), rel=1e-6)
+    assert math.exp((none["log_likelihood"].sum() - one["log_likelihood"].sum()) / one["n_tokens"].sum()) < 0.8
+
+
+def test_context_tells_two_words_of_one_frequency_class_apart(spark):
+    corpus = documents(spark, {number: " ".join(paired_words(number, 300)) for number in range(300)})
+    one_class = fit_masked_model(corpus, WindowNetwork(classes=1), bucket_bits=16, shifts=2)
+    texts = {second: " ".join(map(word_number, (5, 105, 3, second, 6, 106))) for second in (103, 104)}
+    scores = dict(pseudo_likelihoods(documents(spark, texts), one_class).select("doc_id", "log_likelihood").collect())
+    assert scores[103] > scores[104] + math.log(100)
+
+
 def test_every_sample_document_is_scored(spark, sample_dir, sample_texts):
     scores = plans.language_model_scores(spark, sample_dir).collect()
     assert len(scores) == len(sample_texts) and all(1 < row.pseudo_perplexity < math.inf for row in scores)

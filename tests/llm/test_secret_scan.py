@@ -4,13 +4,15 @@ import hashlib
 import random
 import re
 import string
+import sysconfig
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from suntally.llm import plans
-from suntally.llm.crf import OUTSIDE, TAGS, marginals, viterbi
+from suntally.llm.crf import OUTSIDE, TAGS, inside_chances, marginals, viterbi
 from suntally.llm.secret_examples import planted_examples
 from suntally.llm.secret_scan import fit_secret_tagger, redact_secrets, scan_secrets
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, ids_of, odd_documents, with_clashing_columns
@@ -65,6 +67,31 @@ def test_marginals_equal_sums_over_all_paths():
     assert pairs == pytest.approx(np.einsum("p,pti,ptj->ij", chances, seen[:, :-1], seen[:, 1:]))
 
 
+def test_inside_chances_equal_sums_over_all_paths_between_outside_tags():
+    draw, counts, expected = np.random.default_rng(0), np.array([3, 1, 0, 3, 2]), []
+    emissions, transitions = draw.normal(size=(counts.sum(), 3)), draw.normal(size=(3, 3))
+    for chain in np.split(emissions, counts.cumsum()[:-1]):
+        paths = [(OUTSIDE, *tags, OUTSIDE) for tags in product(TAGS, repeat=len(chain))]
+        weights = np.exp([path_score(np.pad(chain, ((1, 1), (0, 0))), transitions, path) for path in paths])
+        expected += list(np.average(np.array(paths) != OUTSIDE, axis=0, weights=weights)[1:-1])
+    assert inside_chances(emissions, transitions, counts) == pytest.approx(expected)
+
+
+def test_real_source_code_is_left_alone_but_credentials_set_into_it_are_found(spark, tagger):
+    sources = [path.read_text(errors="replace") for path in sorted(Path(sysconfig.get_path("stdlib")).glob("*.py"))]
+    draw, texts, extents = random.Random(3), {-1 - number: source for number, source in enumerate(sources)}, {}
+    for number, source in enumerate(sources):
+        secret = "".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(24, 50)))
+        line = draw.choice(['SIGNER = "{}"', "    connect(user, '{}')", "# was {}", '  "x-key": "{}",']).format(secret)
+        lines = source[:3000].split("\n")
+        lines.insert(draw.randrange(len(lines)), line)
+        texts[number] = "\n".join(lines)
+        extents[number] = re.search(secret, texts[number]).span()
+    found = dict(scan_secrets(documents(spark, texts), tagger).collect())
+    assert np.mean([any(span.kind == "tagged" for span in found[-1 - number]) for number in extents]) < 0.02
+    assert np.mean([("tagged", *extent) in found[number] for number, extent in extents.items()]) >= 0.9
+
+
 def test_findings_equal_a_plain_scan_and_the_tagger_leaves_prose_alone(spark, sample_texts, tmp_path):
     texts = sample_texts | {-number: text for number, text in enumerate(EDGE_CASES, start=1)}
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
@@ -92,6 +119,7 @@ def test_redaction_masks_overlapping_and_multi_line_secrets_once_and_spares_look
     key = "\n".join("".join(draw.choices(string.ascii_letters + string.digits, k=64)) for _ in range(6))
     armour = "-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END RSA PRIVATE KEY-----"
     harmless = "The password is required; see getElementById, v2.10.3 and 123e4567-e89b-12d3-a456-426614174000."
+    harmless += " Use the IPv6Network class."
     texts = {1: f'token = "{HEX}" ok', 2: armour.format(key), 3: harmless, 4: None, 5: HEX}
     rows = with_clashing_columns(documents(spark, texts)).selectExpr("*", "-1 AS n_chars")
     redacted = redact_secrets(rows, tagger, "#", length_column="n_chars")

@@ -29,5 +29,5 @@ def test_a_hash_does_not_depend_on_the_rest_of_the_batch():
 
 def test_slices_cover_every_text_whole():
     strings = ["", "a" * 3 * SLICE_BYTES, *["b" * 1000] * 600]
-    parts = [part.strings for _, part in slices(pa.array(strings))]
+    parts = [part.to_pylist() for part in slices(pa.array(strings))]
     assert len(parts) > 3 and [string for part in parts for string in part] == strings
