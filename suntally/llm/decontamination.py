@@ -1,7 +1,8 @@
 """Benchmark items found inside documents, by size-partitioned MinHash containment search. Built-in functions only.
 
 An item leaks into a document if the document holds at least ``threshold`` of the item's distinct shingles: runs of
-five words, where a word is a run of letters and digits and case is ignored.
+five words, where a word is a run of letters and digits and case is ignored. In a script without spaces, such as
+Chinese, each letter is a word. A shorter item is a single narrower shingle.
 
 Plain MinHash estimates Jaccard similarity, which is near zero for a short item in a long document. Containment
 needs the one-sided form: each of an item's smallest shingle hashes is in the document with a chance equal to the
@@ -10,47 +11,58 @@ tuned for its bounds:
 
 - Its upper bound sets the length of its bottom-k sketches, one more than the shingles that a leak may lack. A leak
   therefore always shows in the sketch, and the search has no false negatives.
+- Items of fewer than five words have partitions of their own, and documents are shingled at each width in use.
 - Its smallest item sets the shortest document worth searching, and its largest sketch value sets how far up the
   hash range the sketch of such a document must reach.
 
 A shingle that several items share, such as the opening of a question, enters a sketch only after all of the item's
 own, so a document that holds it is not paired with all of them. Only pairs whose sketches share enough values have
 their shingles compared as text.
+
+A document's hashes are tested against a bitmap of all sketches before they are joined to them. So where a benchmark is
+too large to broadcast, only a few in a hundred of the corpus's shingles are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.llm.joins import without_ids
-from suntally.llm.text import whole_text
+from suntally.llm.text import UNSPACED, whole_text
 from suntally.operators.groups import summaries
 from suntally.session import NARROW_ROW_BYTES, broadcast_if_small
 
-_WORD = r"[\p{L}\p{N}]+"
+_LETTERS = r"\p{L}\p{N}"
+_SPACED_LETTER = f"[a-z[{_LETTERS}&&[^{UNSPACED}]]]"
+_WORD = f"{_SPACED_LETTER}++|[{_LETTERS}]"
+# A longer text is split into words in overlapping parts of this many characters.
+PART_CHARACTERS = 1 << 18
+# The bitmap has so many bits for each value of the sketches, up to 32 MB.
+_BITS_PER_VALUE, _MOST_BITS = 64, 1 << 28
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """``doc_id``, ``item_id`` and exact ``containment`` for every item of ``benchmark`` that leaks into a document.
 
-    A text of fewer than ``width`` words is one shingle, so such an item matches only a document of just those words.
-    Texts without words, null included, match nothing. Repeated rows count once, documents without an id are left
-    out, and columns other than the ids and ``text`` are ignored.
+    An item of fewer than ``width`` words leaks into every document that holds those words in a row. Texts without
+    words, null included, match nothing. Rows that share an id are taken for one document, documents without an id are
+    left out, and other columns are ignored. A long text is searched in overlapping parts, with the same result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     bulk = F.col("size") + F.octet_length(F.array_join("shingles.text", "")) / NARROW_ROW_BYTES
     items = broadcast_if_small(_items(benchmark, threshold, width), weight=bulk)
     texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    sketches = _item_sketches(items, threshold)
     suspects = broadcast_if_small(
-        _candidates(texts, _item_sketches(items, threshold), width)
-        .groupBy("doc_id")
-        .agg(F.collect_list("item").alias("suspected")),
+        _candidates(texts, sketches, width).groupBy("doc_id").agg(F.collect_list("item").alias("suspected")),
         weight=F.size("suspected"),
     )
-    shingled = _with_words(texts.join(suspects, "doc_id")).select("doc_id", "suspected", _shingles(width).alias("held"))
+    held = F.concat(*(_shingles(each)["text"] for each in _widths(sketches, width))).alias("held")
+    shingled = _with_words(_in_parts(texts.join(suspects, "doc_id"), width)).select("doc_id", "suspected", held)
     pairs = shingled.select("doc_id", "held", F.explode("suspected").alias("item")).join(items, "item")
-    found = F.size(F.array_intersect(F.col("held.text"), F.col("shingles.text")))
-    measured = pairs.groupBy("doc_id", "item_id").agg(F.max(found / F.col("size")).alias("containment"))
+    found = pairs.withColumn("found", F.explode_outer(F.array_intersect("held", "shingles.text")))
+    shares = found.groupBy("doc_id", "item_id", "item").agg((F.count_distinct("found") / F.max("size")).alias("share"))
+    measured = shares.groupBy("doc_id", "item_id").agg(F.max("share").alias("containment"))
     return measured.where(F.col("containment") >= threshold)
 
 
@@ -70,6 +82,15 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, threshold: flo
     return without_ids(documents, benchmark_leaks(documents, benchmark, threshold, width))
 
 
+def _in_parts(rows: DataFrame, width: int) -> DataFrame:
+    """A row for each part of each ``text``, and whether it is the ``whole``. Every shingle lies within some part."""
+    stretch = f".{{1,{PART_CHARACTERS}}}+{_SPACED_LETTER}*+"
+    with_overlap = f"(?s)(?=({stretch}(?:[^{_LETTERS}]*+(?:{_WORD})){{0,{width - 1}}})){stretch}"
+    long = F.octet_length("text") > PART_CHARACTERS
+    parts = F.when(long, F.regexp_extract_all(whole_text(), F.lit(with_overlap))).otherwise(F.array("text"))
+    return rows.withColumn("whole", ~long).withColumn("text", F.explode_outer(parts))
+
+
 def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0))
 
@@ -104,7 +125,8 @@ def _items(benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
     """Each item's distinct shingles. ``item`` is a key that survives null and reused ids."""
     worded = _with_words(benchmark.select("item_id", "text").distinct()).where(F.size("words") > 0)
     shingles = F.array_distinct(_shingles(width))
-    items = worded.select(F.xxhash64("item_id", "text").alias("item"), "item_id", shingles.alias("shingles"))
+    key, own_width = F.xxhash64("item_id", "text"), F.least(F.size("words"), F.lit(width))
+    items = worded.select(key.alias("item"), "item_id", own_width.alias("width"), shingles.alias("shingles"))
     return items.withColumns({"size": F.size("shingles"), "may_lack": _may_lack(F.size("shingles"), threshold)})
 
 
@@ -114,6 +136,7 @@ def _item_sketches(items: DataFrame, threshold: float) -> DataFrame:
     length = F.least(_may_lack(F.pow(2, partition), threshold) + 1, F.col("size")).cast("int")
     hashes = items.select(
         "item",
+        "width",
         partition.alias("partition"),
         length.alias("length"),
         (F.col("size") - F.col("may_lack")).alias("shortest"),
@@ -125,17 +148,45 @@ def _item_sketches(items: DataFrame, threshold: float) -> DataFrame:
     return broadcast_if_small(ranked.where("rank <= length").drop("length", "holders", "rank"))
 
 
+def _widths(sketches: DataFrame, widest: int) -> list[int]:
+    return sorted(width for (width,) in sketches.select("width").distinct().collect()) or [widest]
+
+
 def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     """The pairs of ``doc_id`` and ``item`` whose sketches share enough values to be a leak."""
-    # One row per power of two, so at most 32.
-    partitions = sketches.groupBy("partition").agg(F.min("shortest"), F.max("hash")).collect()
-    reaches = [F.when(_shingle_count(width) >= shortest, F.lit(highest)) for _, shortest, highest in partitions]
-    reach = F.array_max(F.array(*reaches).cast("array<long>"))
-
-    # The outer explode and the coalesce keep Spark from deriving filters that would split every text again.
-    sized = _with_words(texts).select("doc_id", "words", reach.alias("reach"))
-    starts = sized.withColumn("start", F.explode_outer(_shingle_starts(width)))
-    hashes = starts.select("doc_id", "reach", F.xxhash64(*_words_from(F.col("start"), width)).alias("hash"))
-    hits = hashes.where(F.col("hash") <= F.coalesce("reach", F.lit(-(1 << 63)))).join(sketches, "hash")
+    hits = _likely_hashes(texts, sketches, width).join(sketches, "hash")
     shared = hits.groupBy("doc_id", "item", "needed").agg(F.count_distinct("hash").alias("shared"))
     return shared.where(F.col("shared") >= F.col("needed"))
+
+
+def _likely_hashes(texts: DataFrame, sketches: DataFrame, widest: int) -> DataFrame:
+    """``doc_id`` and ``hash`` for every shingle that may be in the sketch of an item that the document could hold."""
+    # One row per power of two and per narrower width.
+    bounds = F.min("shortest").alias("shortest"), F.max("hash").alias("highest"), F.count("*").alias("values")
+    partitions = sketches.groupBy("width", "partition").agg(*bounds).collect()
+    widths = sorted({row.width for row in partitions}) or [widest]
+    reaches = [F.when(~F.col("whole") | (_shingle_count(row.width) >= row.shortest), row.highest) for row in partitions]
+    reach = F.array_max(F.array(*reaches).cast("array<long>"))
+
+    # The outer explodes and the coalesce keep Spark from deriving filters that would split and hash every text again.
+    sized = _with_words(_in_parts(texts, widest)).select("doc_id", "words", reach.alias("reach"))
+    starts = sized.withColumn("start", F.explode_outer(_shingle_starts(widths[0])))
+    at_each_width = F.array(*(F.xxhash64(*_words_from(F.col("start"), width)) for width in widths))
+    hashes = starts.select("doc_id", "reach", F.explode_outer(at_each_width).alias("hash"))
+    within_reach = hashes.where(F.col("hash") <= F.coalesce("reach", F.lit(-(1 << 63)))).drop("reach")
+    return within_reach.where(_in_bitmap(sketches, sum(row["values"] for row in partitions)))
+
+
+def _in_bitmap(sketches: DataFrame, values: int) -> Column:
+    """A condition on ``hash`` that all ``values`` of the sketches meet, and few others."""
+
+    def in_order(key: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(key, "bits")))["bits"]
+
+    longs = min(values * _BITS_PER_VALUE, _MOST_BITS) // 64 + 1
+    place, bit = F.pmod(F.shiftright("hash", 6), F.lit(longs)).cast("int"), F.pmod("hash", F.lit(64)).cast("int")
+    marks = sketches.select(place, F.call_function("shiftleft", F.lit(1).cast("long"), bit)).toDF("place", "bits")
+    zeros = sketches.sparkSession.range(longs).select("id", F.lit(0))
+    dense = marks.union(zeros).groupBy("place").agg(F.bit_or("bits").alias("bits"))
+    pages = dense.groupBy(F.shiftright("place", 12).alias("page")).agg(in_order("place").alias("bits"))
+    return F.getbit(F.get(pages.select(F.flatten(in_order("page"))).scalar(), place), bit) == 1

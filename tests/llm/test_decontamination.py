@@ -7,7 +7,7 @@ import pytest
 from suntally import session
 from suntally.llm import decontamination, plans
 from suntally.llm.decontamination import benchmark_leaks, contamination, drop_contaminated
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, ids_of, odd_documents, prose, shingles
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, ideographs, ids_of, odd_documents, prose, shingles
 
 
 def benchmark_of(spark, items):
@@ -34,8 +34,9 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_dir, sample_texts):
     assert {row.doc_id: row.n_items for row in found if row.contaminated} == ids_of(expected)
 
 
-@pytest.mark.parametrize("broadcast_rows", [session.BROADCAST_ROWS, 0])
-def test_partial_leaks_of_every_size_are_judged_exactly(spark, monkeypatch, broadcast_rows):
+@pytest.mark.parametrize(("broadcast_rows", "part"), [(session.BROADCAST_ROWS, 1 << 18), (0, 1 << 18), (10_000, 7)])
+def test_partial_leaks_of_every_size_are_judged_exactly(spark, monkeypatch, broadcast_rows, part):
+    monkeypatch.setattr(decontamination, "PART_CHARACTERS", part)
     monkeypatch.setattr(session, "BROADCAST_ROWS", broadcast_rows)
     items = {size: prose(size, size + 4) for size in (1, 2, 5, 8, 9, 10, 16, 17, 33, 100, 700)}
     texts = {}
@@ -56,11 +57,31 @@ def test_an_opening_that_all_items_share_makes_no_document_a_candidate(spark):
     assert ids_of(candidates.collect()) == {2: 1}
 
 
+def test_short_items_and_items_without_spaces_are_found_inside_long_documents(spark):
+    items = {1: "Guernica", 2: "painted guernica", 3: "Who painted Guernica", 4: "Who painted Guernica first?"}
+    items |= {5: ideographs(5, 21), 6: "用Spark分析"}
+    texts = {
+        1: f"{LONG_TEXT} So who painted 'Guernica' first? {prose(1, 50)}",
+        2: "Who first painted Guernica",
+        3: "Who painted Guernicas first?",
+        4: ideographs(1, 100_000) + items[5] + ideographs(2, 40) + items[6],
+        5: items[5][:15] + "用Sparks分析",
+    }
+    expected = [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1), (2, 2), (4, 5), (4, 6)]
+    assert leaks_of(documents(spark, texts), benchmark_of(spark, items)) == dict.fromkeys(expected, 1)
+
+
+def test_few_shingles_reach_the_join_although_the_sketches_span_the_whole_hash_range(spark):
+    items = decontamination._items(benchmark_of(spark, {n: prose(n, 5 + n % 9) for n in range(1, 6000)}), 0.8, 5)
+    sketches = decontamination._item_sketches(items, 0.8)
+    assert 0 < decontamination._likely_hashes(documents(spark, {1: LONG_TEXT}), sketches, 5).count() < 0.02 * 150_000
+
+
 def test_odd_rows_and_odd_items(spark):
     tail = " ".join(LONG_TEXT.split()[-12:])
     items = [(1, None), (2, ""), (3, "?!"), (4, "X"), (5, "row"), (6, tail), (6, tail), (None, ODD_ROWS[6][1])]
     rows, benchmark = odd_documents(spark), benchmark_of(spark, items)
-    assert leaks_of(rows, benchmark) == {(4, 4): 1, (6, 6): 1, (7, None): 1}
+    assert leaks_of(rows, benchmark) == {(4, 4): 1, (6, 6): 1, (7, 5): 1, (7, None): 1}
     kept = drop_contaminated(rows, benchmark)
     assert kept.columns == rows.columns and set(ids_of(kept.collect())) == {1, 2, 3, 5, None}
 
