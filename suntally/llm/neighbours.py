@@ -2,37 +2,65 @@
 
 Vectors get one more coordinate that puts them all on a sphere, where the largest inner product is the shortest
 distance. Each curve orders queries and candidates together in a range-partitioned sort. A query is scored against
-the candidates in a window around its place on each curve, and the windows' best are merged.
+the candidates in a window around its place on each curve, and the windows' best are merged. Only short codes travel
+along the curves. They give each query a shortlist of twice the wanted length, which the original vectors rerank.
 
-How wide a window must be depends on the data, so it is measured: a bounded sample of queries is searched exactly,
-and the window is set to reach the wanted share of their true neighbours. Clustered vectors need narrow windows.
+How wide a window and how fine a code must be depends on the data, so both are measured: a bounded sample of queries is
+searched exactly, and both must keep the wanted share of its true neighbours. Clustered vectors need narrow windows.
 Vectors without any structure need windows that add up to much of the table, as with every index.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.llm.arrays import list_array, owners, places
+from suntally.llm.codes import LOSSLESS, PRECISIONS, decode, encode
 from suntally.llm.hilbert import fit_curves
 from suntally.operators.groups import summaries
-from suntally.session import local_rows, materialize
+from suntally.operators.ordering import first_rows
+from suntally.session import NARROW_ROW_BYTES, broadcast_if_small, local_rows, materialize
 
 # The curves are centred and scaled on this many vectors. Every vector is indexed.
 FIT_SAMPLE = 2048
 # A task scores one block of candidates, as long as the window within these limits, against one lane of queries.
 _SMALLEST_BLOCK, _LARGEST_BLOCK, _LANE_QUERIES = 32, 4096, 512
+# The share of true neighbours that the codes must put on the shortlist.
+_SHORTLISTED = 0.99
 _FOUND = "query_id long, vec_ids array<long>, scores array<double>"
 
 
+class _Space(NamedTuple):
+    """The most ``dimensions`` of any vector, the largest candidate's length, and the ``bits`` of a candidate's code."""
+
+    dimensions: int
+    radius: float
+    bits: int = LOSSLESS
+
+    def scaled(self, vectors: pa.Array | pa.ChunkedArray, asks: bool) -> np.ndarray:
+        """Queries brought to length 1, or candidates to at most that, which changes no query's ranking."""
+        vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+        matrix = np.zeros((len(vectors), self.dimensions))
+        matrix[np.arange(self.dimensions) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+        return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True) if asks else self.radius, 1e-150)
+
+    def bits_of(self, asks: bool) -> int:
+        """Queries are few, so they get the next finer code."""
+        return next((finer for finer in PRECISIONS if asks and finer > self.bits), self.bits)
+
+    def coded(self, points: pa.Table | pa.RecordBatch, asks: bool) -> pa.Table:
+        return pa.table({"id": points["id"], "code": encode(self.scaled(points["vector"], asks), self.bits_of(asks))})
+
+
 def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int = 20, curves: int = 16, recall: float = 0.97, audited: int = 256
+    queries: DataFrame, vectors: DataFrame, k: int = 20, curves: int = 8, recall: float = 0.97, audited: int = 256
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best ``vectors`` found for each of ``queries``.
 
@@ -42,57 +70,60 @@ def nearest_neighbours(
     padded with zeros, and other columns are ignored. Windows are sized for ``recall`` on ``audited`` of the queries.
     """
     asked, indexed = _usable(queries), _usable(vectors)
-    points = materialize(asked.withColumn("asks", F.lit(True)).union(indexed.withColumn("asks", F.lit(False))))
-    asked, indexed = points.where("asks").select("id", "vector"), points.where("not asks").select("id", "vector")
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    size, dimensions, radius = points.agg(
-        F.count_if(~F.col("asks")), F.max(F.size("vector")), F.sqrt(F.max(F.when(~F.col("asks"), squared_length)))
-    ).first()
-    if not size:
-        return _merged(local_rows(vectors.sparkSession, [], _FOUND), k)
-
-    positions = materialize(_positions(_keys(points, curves, dimensions, radius), size))
-    truth = _exact_neighbours(_sample(asked, audited), indexed, dimensions, k)
+    squared_length = F.when(~F.col("asks"), _inner_product("vector", "vector"))
+    points = asked.withColumn("asks", F.lit(True)).union(indexed.withColumn("asks", F.lit(False)))
+    space = _Space(*points.agg(F.max(F.size("vector")), F.sqrt(F.max(squared_length))).first())
+    audit = _sample(asked, audited)
+    if space.radius is None or not len(audit):
+        return _merged(_pairs(local_rows(vectors.sparkSession, [], _FOUND)), k)
+
+    truth = materialize(_search_all(audit, indexed, space, k))
+    space = space._replace(bits=_needed_bits(audit, indexed, space, truth, 2 * k))
+    coded = materialize(_coded(asked, indexed, space, curves))
+    size = coded.where("NOT asks").count()
+    positions = _positions(coded.select("id", "asks", F.posexplode("keys").alias("curve", "key")), size)
     reach = max(_needed_reach(truth, positions, recall), k + 1)
-    return _merged(_search_windows(points, positions, size, reach, dimensions, k), k)
+    shortlist = _merged(_search_windows(coded.drop("keys"), positions, size, reach, space, 2 * k), 2 * k)
+    return _merged(_rescored(shortlist, asked, indexed), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    kept = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    return kept.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min("embedding").alias("vector"))
+    # A search for NaN also gives no answer for an array that holds a null.
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    finite = ~F.array_contains("embedding", math.nan) & (largest < math.inf)
+    kept = rows.where(F.col("vec_id").isNotNull() & finite & (largest > 0))
+    return kept.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
+
+
+def _inner_product(one: str, other: str) -> Column:
+    products = F.zip_with(one, other, lambda left, right: left.cast("double") * right)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + F.coalesce(product, F.lit(0.0)))
 
 
 def _sample(points: DataFrame, count: int) -> pa.Table:
     """The ``count`` points whose ids have the smallest hashes. Only ids pass through the task that picks them."""
     ids = points.select("id").orderBy(F.xxhash64("id")).limit(count)
-    return points.join(F.broadcast(ids), "id", "left_semi").toArrow().sort_by("id")
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+    return points.join(F.broadcast(ids), "id", "left_semi").dropDuplicates(["id"]).toArrow().sort_by("id")
 
 
-def _keys(points: DataFrame, count: int, dimensions: int, radius: float) -> DataFrame:
-    """The ``key`` of every query and candidate on every ``curve``."""
+def _coded(asked: DataFrame, indexed: DataFrame, space: _Space, count: int) -> DataFrame:
+    """For each query and candidate once: its ``keys`` on ``count`` curves, and its ``code``."""
 
-    def on_sphere(vectors: pa.Array, asks: pa.Array) -> np.ndarray:
-        matrix = _matrix(vectors, dimensions)
-        matrix /= np.maximum(np.where(asks, np.linalg.norm(matrix, axis=1), radius), 1e-150)[:, None]
+    def on_sphere(vectors: pa.Array, asks: bool) -> np.ndarray:
+        matrix = space.scaled(vectors, asks)
         return np.column_stack([matrix, np.sqrt(np.maximum(1 - (matrix**2).sum(axis=1), 0))])
 
-    sample = _sample(points.where("not asks"), FIT_SAMPLE)
-    curves = fit_curves(on_sphere(sample["vector"], sample["asks"]), count)
-
-    @F.arrow_udf("array<long>")
-    def keys(vectors: pa.Array, asks: pa.Array) -> pa.Array:
-        return list_array(curves.keys(on_sphere(vectors, asks)).ravel(), np.full(len(vectors), count))
+    def coded(asks: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = list_array(curves.keys(on_sphere(batch["vector"], asks)).ravel(), np.full(len(batch), count))
+            yield from space.coded(batch, asks).append_column("keys", keys).to_batches()
 
-    keyed = points.select("id", "asks", keys.asNondeterministic()("vector", "asks").alias("keys"))
-    return keyed.select("id", "asks", F.posexplode("keys").alias("curve", "key"))
+    curves = fit_curves(on_sphere(_sample(indexed, FIT_SAMPLE)["vector"], False), count)
+    queries, candidates = (
+        rows.mapInArrow(partial(coded, asks), "id long, code binary, keys array<long>").withColumn("asks", F.lit(asks))
+        for rows, asks in ((asked, True), (indexed, False))
+    )
+    return first_rows(queries.union(candidates), ["id", "asks"], F.struct("code", "keys"))
 
 
 def _positions(keys: DataFrame, size: int) -> DataFrame:
@@ -107,7 +138,7 @@ def _positions(keys: DataFrame, size: int) -> DataFrame:
             passed += candidate.sum()
 
     order = ["curve", "key", F.desc("asks"), "id"]
-    ordered = materialize(keys).repartitionByRange(*order).sortWithinPartitions(*order).drop("key")
+    ordered = keys.repartitionByRange(*order).sortWithinPartitions(*order).drop("key")
     local = materialize(ordered.mapInArrow(numbered, "id long, asks boolean, curve int, part long, within long"))
 
     # One row per range partition.
@@ -118,11 +149,24 @@ def _positions(keys: DataFrame, size: int) -> DataFrame:
     return local.join(F.broadcast(starts), "part").select("id", "asks", "curve", position.alias("position"))
 
 
-def _exact_neighbours(asked: pa.Table, indexed: DataFrame, dimensions: int, k: int) -> DataFrame:
+def _search_all(audit: pa.Table, indexed: DataFrame, space: _Space, k: int) -> DataFrame:
+    """The ``k`` best of all candidates for each audited query, by their codes."""
+    asked = space.coded(audit, True)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(partial(_best, asked, dimensions=dimensions, k=k), batches)
+        return (_best(asked, space.coded(batch, False), space, k) for batch in batches)
+
+    return _merged(_pairs(indexed.mapInArrow(search, _FOUND)), k)
+
 
-    return _merged(indexed.mapInArrow(search, _FOUND), k)
+def _needed_bits(audit: pa.Table, indexed: DataFrame, space: _Space, truth: DataFrame, shortlist: int) -> int:
+    """The shortest code that puts nearly all true neighbours on the shortlist. Tight clusters need finer ones."""
+    needed = _SHORTLISTED * truth.count()
+    for bits in PRECISIONS[:-1]:
+        found = _search_all(audit, indexed, space._replace(bits=bits), shortlist)
+        if truth.join(found, ["query_id", "vec_id"], "left_semi").count() >= needed:
+            return bits
+    return LOSSLESS
 
 
 def _needed_reach(truth: DataFrame, positions: DataFrame, recall: float) -> int:
@@ -134,9 +178,7 @@ def _needed_reach(truth: DataFrame, positions: DataFrame, recall: float) -> int:
     return math.ceil(gaps.agg(F.percentile("gap", recall)).first()[0] or 0)
 
 
-def _search_windows(
-    points: DataFrame, positions: DataFrame, size: int, reach: int, dimensions: int, k: int
-) -> DataFrame:
+def _search_windows(points: DataFrame, positions: DataFrame, size: int, reach: int, space: _Space, k: int) -> DataFrame:
     """Each query's best in each block that its windows touch. A block that many queries want is copied per lane."""
     length = min(max(reach // 2, _SMALLEST_BLOCK), _LARGEST_BLOCK)
     extent = F.when(F.col("asks"), reach).otherwise(0)
@@ -153,19 +195,20 @@ def _search_windows(
 
     def search(group: pa.Table) -> pa.Table:
         asks = group["asks"].to_numpy()
-        return pa.table(_best(group.filter(asks), group.filter(~asks), dimensions, k))
+        return pa.table(_best(group.filter(asks), group.filter(~asks), space, k))
 
-    return routed.groupBy("block", "lane").applyInArrow(search, _FOUND)
+    return _pairs(routed.groupBy("block", "lane").applyInArrow(search, _FOUND))
 
 
-def _best(asked: pa.Table, block: pa.Table | pa.RecordBatch, dimensions: int, k: int) -> pa.RecordBatch:
-    """The ``k`` best of a block for each query.
+def _best(asked: pa.Table, block: pa.Table, space: _Space, k: int) -> pa.RecordBatch:
+    """The ``k`` best of a block for each query, by their codes.
 
     A matrix product finds the contenders. Its rounding depends on where a row stands, so they are scored again in
     a fixed order of addition, which gives a pair the same score in every block.
     """
     query_ids, ids = asked["id"].to_numpy(), block["id"].to_numpy()
-    queries, vectors = _matrix(asked["vector"], dimensions), _matrix(block["vector"], dimensions)
+    queries = decode(asked["code"], space.bits_of(asks=True), space.dimensions)
+    vectors = decode(block["code"], space.bits, space.dimensions)
     other = query_ids[:, None] != ids
     rough = np.where(other, queries @ vectors.T, -np.inf)
     bar = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
@@ -181,7 +224,18 @@ def _best(asked: pa.Table, block: pa.Table | pa.RecordBatch, dimensions: int, k:
     return pa.record_batch([pa.array(query_ids), *lists], ["query_id", "vec_ids", "scores"])
 
 
-def _merged(found: DataFrame, k: int) -> DataFrame:
-    pairs = found.select("query_id", F.inline(F.arrays_zip("vec_ids", "scores")).alias("vec_id", "score"))
+def _pairs(found: DataFrame) -> DataFrame:
+    return found.select("query_id", F.inline(F.arrays_zip("vec_ids", "scores")).alias("vec_id", "score"))
+
+
+def _rescored(shortlist: DataFrame, asked: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The shortlisted pairs with their exact scores. While these and the queries are few, no candidate is shuffled."""
+    pairs = broadcast_if_small(shortlist.select("query_id", "vec_id"))
+    queries = broadcast_if_small(asked.toDF("query_id", "query"), weight=1 + 8 * F.size("query") / NARROW_ROW_BYTES)
+    both = indexed.toDF("vec_id", "vector").join(pairs, "vec_id").join(queries, "query_id")
+    return both.groupBy("query_id", "vec_id").agg(F.max(_inner_product("query", "vector")).alias("score"))
+
+
+def _merged(pairs: DataFrame, k: int) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()

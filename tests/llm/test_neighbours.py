@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from suntally.llm import neighbours, plans
+from suntally.llm.codes import PRECISIONS, decode, encode
 from suntally.llm.hilbert import hilbert_keys
 from suntally.llm.neighbours import nearest_neighbours
 
@@ -60,6 +61,20 @@ def test_clustered_vectors_of_unequal_length_need_only_narrow_windows(spark, mon
     assert reaches[0] < len(vectors) / 100
 
 
+@pytest.mark.parametrize("bits", PRECISIONS)
+def test_codes_are_as_short_and_as_close_as_their_bits_allow(bits):
+    vectors = np.random.default_rng(0).uniform(-0.1, 0.1, (50, 33))
+    codes = encode(vectors, bits)
+    assert len(codes[0].as_py()) <= 4 + math.ceil(33 * bits / 8)
+    assert np.abs(decode(codes, bits, 33) - vectors).max() <= 0.2 / 2**bits
+
+
+def test_a_cluster_too_tight_for_short_codes_gets_finer_ones(spark):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=16) + random.normal(0, 1e-3, (1000, 16))
+    assert recall_of(search(spark, vectors), vectors) >= 0.95
+
+
 def test_a_third_of_the_rows_being_one_vector_is_split_into_lanes(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_LANE_QUERIES", 8)
     vectors = np.random.default_rng(0).normal(size=(1800, 8))
