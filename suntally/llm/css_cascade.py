@@ -1,12 +1,14 @@
-"""Which of a page's style declarations win for each element: by importance, inline style, specificity and order.
+"""Which style declarations win for each element: by importance, inline style, layer, specificity, order.
 
 The page is taken as just loaded on a desktop screen. Where a selector or a condition cannot be worked out, what it
 shows counts and what it hides does not, so doubt never costs visible text.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from suntally.llm.css_selectors import Element, Step, parse_selectors
 
@@ -19,12 +21,27 @@ _DECLARATION = re.compile(
 _MEDIA_TERM = re.compile(r"\([^()]*\)|[-\w]+")
 _WIDTH = re.compile(r"\(\s*(min|max)-width\s*:\s*([0-9]{1,9}(?:\.[0-9]+)?)(px|r?em)\s*\)")
 _MEDIA_TYPES = {"all": True, "and": True, "only": True, "screen": True, "print": False, "speech": False}
+# The values that hide, or that switch an animation off.
+_HIDING = {
+    "display": "none",
+    "visibility": "hidden|collapse",
+    "opacity": "[0.]+%?",
+    "content-visibility": "hidden",
+    "animation": "none",
+}
 _NONE = frozenset()
 
 
+class _Block(NamedTuple):
+    """Within a pair of braces: whether it applies (none if unknown), the rule's selectors, and the layer's rank."""
+
+    applies: bool | None
+    selectors: str = ""
+    layer: float = math.inf
+
+
 def hides(name: str, value: str) -> bool:
-    """Whether a property's value is one that hides, or that switches an animation off."""
-    return bool(re.fullmatch(r"[0.]+%?", value)) if name == "opacity" else value in ("none", "hidden", "collapse")
+    return bool(re.fullmatch(_HIDING[name], value))
 
 
 def media_matches(queries: str) -> bool | None:
@@ -52,20 +69,22 @@ class Cascade:
         # The steps of all selectors in one list, their numbers by key, and what each last step declares.
         self._steps: list[Step] = []
         self._by_key, self._declared = defaultdict(list), {}
+        self._layers: dict[str | int, int] = {}
 
     def add_sheet(self, sheet: str, media: str = "") -> None:
-        # For each open block: whether it applies, and the selectors of the rule that it is or lies in.
-        blocks, text = [(media_matches(media), "")], []
+        blocks, text = [_Block(media_matches(media))], []
         for token in [*_SYNTAX.findall(sheet), ";"]:
             if token not in ("{", "}", ";"):
                 text.append("" if token.startswith("/*") else token)
                 continue
             statement, text = "".join(text).replace("<!--", "").strip(), []
             if token == "{":
-                blocks.append(_block(statement, *blocks[-1]))
+                blocks.append(self._nested(blocks[-1], statement))
                 continue
+            if statement.startswith("@layer"):
+                self._layer(statement.removeprefix("@layer"))
             for name, value, important in _DECLARATION.findall(statement.lower()):
-                self._add(*blocks[-1], name, value.strip(), bool(important))
+                self._add(blocks[-1], name, value.strip(), bool(important))
             if token == "}" and len(blocks) > 1:
                 blocks.pop()
 
@@ -87,13 +106,29 @@ class Cascade:
                 ranked += [(bool(flag), True, (), order, name, value.strip()) for order, (name, value, flag) in inline]
             yield {name: value for *_, name, value in sorted(ranked)}
 
-    def _add(self, applies: bool | None, selectors: str, name: str, value: str, important: bool) -> None:
-        shows = not hides(name, value)
-        for steps, specificity in parse_selectors(selectors, shows) if applies or applies is None and shows else ():
+    def _nested(self, outer: _Block, prelude: str) -> _Block:
+        if not prelude.startswith("@"):
+            return outer._replace(applies=_both(outer.applies, None if outer.selectors else True), selectors=prelude)
+        name, condition = re.match(r"@([-\w]*)(.*)", prelude, re.DOTALL).groups()
+        if name == "layer":
+            return outer._replace(layer=self._layer(condition))
+        held = media_matches(condition) if name.lower() == "media" else None
+        return outer._replace(applies=_both(outer.applies, held, "keyframes" not in name))
+
+    def _layer(self, names: str) -> int:
+        """The rank of the last of the layers named. They rank in the order in which they are first mentioned."""
+        layers = self._layers
+        return [layers.setdefault(name.strip() or len(layers), len(layers)) for name in names.split(",")][-1]
+
+    def _add(self, block: _Block, name: str, value: str, important: bool) -> None:
+        shows, layer = not hides(name, value), -block.layer if important else block.layer
+        if not (shows if block.applies is None else block.applies):
+            return
+        for steps, specificity in parse_selectors(block.selectors, shows):
             for step in steps:
                 self._by_key[step.keys[-1]].append(len(self._steps))
                 self._steps.append(step)
-            self._declared[len(self._steps) - 1] = important, False, specificity, len(self._steps), name, value
+            self._declared[len(self._steps) - 1] = important, False, (layer, specificity), len(self._steps), name, value
 
     def _matched(self, element: Element, before: dict[str, frozenset[int]]) -> frozenset[int]:
         keys = set(element.keys())
@@ -105,15 +140,6 @@ class Cascade:
         )
 
 
-def _block(prelude: str, applies: bool | None, selectors: str) -> tuple[bool | None, str]:
-    """Whether a block inside the given one applies, and its selectors."""
-    if not prelude.startswith("@"):
-        return (_both(applies, None) if selectors else applies), prelude
-    name, condition = re.match(r"@([-\w]*)(.*)", prelude.lower(), re.DOTALL).groups()
-    held = media_matches(condition) if name == "media" else True if name == "layer" else None
-    return _both(applies, held, "keyframes" not in name), selectors
-
-
 def _both(*conditions: bool | None) -> bool | None:
     return False not in conditions and (None if None in conditions else True)
 

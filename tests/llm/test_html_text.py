@@ -73,6 +73,8 @@ CASCADES = [
     ("i::after{content:'}p{display:none}'} b{display:none", "<p>yes<b>no"),
     ("p{display:none} p:has(b){display:block} b:has(u), b:not(p b){display:none}", "<p><b>yes"),
     ("p{display:none; &.on{display:block}} @supports (x:y){p{display:none}}", "<p class=on>yes"),
+    ("@layer a, b; @layer b{p{display:block} i{display:none}} @layer a{#x{display:none}}", "<p id=x>yes<i>no"),
+    ("p{display:hidden; visibility:none} b{display:inline} @layer{#x{display:none}}", "<p>yes <b id=x>yes"),
     ("[hidden]{display:block}", "<p hidden>yes<template><style>p{display:none!important}</style></template>"),
 ]
 STRUCTURE = "a b blockquote br caption dd div dl dt h1 li ol option p pre select table tbody td th thead tr ul".split()
@@ -152,6 +154,12 @@ def test_any_characters_can_be_rendered(source):
     assert isinstance(text_of(source), str)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{}()[];,:.#*>+~\\'\" =0n-", "p", ":not(", ":nth-child(", "@media", "@layer", "/*"])))
+def test_any_characters_can_stand_in_a_style_sheet(parts):
+    assert text_of(f"<style>{''.join(parts)}{{display:block}}</style><p>yes") == "yes"
+
+
 def test_a_character_reference_too_long_to_be_a_number_is_replaced():
     assert text_of(f"a&#{'9' * 5000};b") == "a\ufffdb"
 
