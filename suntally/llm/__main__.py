@@ -1,6 +1,7 @@
 """Run a corpus plan from the command line: ``python -m suntally.llm --help``."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -19,8 +20,11 @@ COMMANDS = (
     plans.packed_documents,
     plans.embedding_neighbours,
     plans.page_texts,
+    plans.whitened_vectors,
     plans.whitened_embeddings,
+    plans.token_files,
     plans.token_records,
+    plans.infilling_texts,
     plans.infilling_examples,
 )
 
@@ -32,9 +36,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command = subcommands.add_parser(plan.__name__.replace("_", "-"), help=plan.__doc__, description=plan.__doc__)
         command.add_argument("--corpus", required=True, help="folder of corpus tables")
         command.add_argument("--output", required=True, help="new folder for the result")
+        for name, parameter in inspect.signature(plan).parameters.items():
+            if parameter.annotation in (int, float):
+                described = {"default": parameter.default, "help": "default: %(default)s"}
+                command.add_argument(f"--{name}", type=parameter.annotation, **described)
         command.set_defaults(plan=plan)
-    options = parser.parse_args(arguments)
-    options.plan(SparkSession.getActiveSession() or build_session(), options.corpus).write.parquet(options.output)
+
+    options = vars(parser.parse_args(arguments))
+    spark, plan, corpus = SparkSession.getActiveSession() or build_session(), options.pop("plan"), options.pop("corpus")
+    if "output" in inspect.signature(plan).parameters:
+        plan(spark, corpus, **options)
+    else:
+        output = options.pop("output")
+        plan(spark, corpus, **options).write.parquet(output)
 
 
 if __name__ == "__main__":

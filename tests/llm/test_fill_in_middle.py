@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from suntally.llm import plans
+from suntally.llm.__main__ import main
 from suntally.llm.fill_in_middle import Markers, fill_in_middle, restored_text
 from suntally.llm.rank_index import ERROR_BOUND, boundary_index, end_of_unit, fit_segments, unit_count
 from suntally.llm.text import SLICE_BYTES
@@ -81,6 +82,11 @@ def test_a_stored_index_serves_any_seed_without_python(spark):
     assert all(row.output.startswith({"psm": "[pre]", "spm": "[suf]"}.get(row.form, row.restored)) for row in first)
 
 
+def test_the_command_line_writes_the_texts_and_takes_the_share_to_rearrange(spark, sample_dir, sample_texts, tmp_path):
+    main(["infilling-texts", "--corpus", sample_dir, "--output", f"{tmp_path}/texts", "--percent", "0"])
+    assert dict(spark.read.parquet(f"{tmp_path}/texts").select("doc_id", "output").collect()) == sample_texts
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = odd_documents(spark).selectExpr("*", "'x' AS index", "'x' AS form", "'x' AS n", "'x' AS output")
     found = fill_in_middle(rows, percent=100).withColumn("restored", restored_text(F.col("output"), F.col("form")))

@@ -16,6 +16,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from suntally.llm import plans, token_files
+from suntally.llm.__main__ import main
 from suntally.llm.pretokens import read_tokenizer
 from suntally.llm.records import CorruptRecord, Framer
 from suntally.llm.token_files import fetch_records, read_index, read_token_files, write_token_files
@@ -134,8 +135,9 @@ def test_a_task_that_is_lost_midway_and_repeated_leaves_each_record_once(tmp_pat
 
 
 def test_odd_rows(spark, tmp_path):
-    write_token_files(odd_documents(spark), str(tmp_path), tokenizer_path(), end_id=0)
-    found = read_token_files(spark, str(tmp_path)).collect()
+    odd_documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["token-files", "--corpus", str(tmp_path), "--output", f"{tmp_path}/tokens"])
+    found = read_token_files(spark, f"{tmp_path}/tokens").collect()
     assert [row.doc_id for row in found] == [None, 1, 2, 3, 4, 5, 6, 7, 7]
     expected = Counter((doc_id, *library_ids(text), 0) for doc_id, text in ODD_ROWS)
     assert Counter((row.doc_id, *ids_in(row)) for row in found) == expected
