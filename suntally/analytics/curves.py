@@ -26,8 +26,8 @@ ship_with_tasks(__name__)
 
 # A stretch is named by the place of its first point on the curve. It includes both its ends.
 STRETCH = [*SITE_DAY, "stretch"]
-# Within a task, runs of this many points are thinned to their corners in this many rounds. Neither affects the result.
-_RUN_POINTS, _HULL_ROUNDS = 256, 8
+# Within a task, runs of this many points are thinned to their corners in this many sweeps. Neither affects the result.
+_RUN_POINTS, _HULL_SWEEPS = 256, 8
 
 
 def compress_power_curves(inverter: DataFrame, tolerance_w: int = 100, task_rows: int = 200_000) -> DataFrame:
@@ -146,7 +146,7 @@ def _corners(time: np.ndarray, power: np.ndarray, points: np.ndarray) -> np.ndar
     sides = []
     for sign in (1, -1):
         side = points
-        for _ in range(_HULL_ROUNDS):
+        for _ in range(_HULL_SWEEPS):
             bulging = sign * _height(time, power, np.roll(side, 1), side, np.roll(side, -1)) > 0
             side = side[bulging | ((side + 1) % _RUN_POINTS < 2)]
         sides.append(side)
