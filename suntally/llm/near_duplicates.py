@@ -70,7 +70,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, width:
 
     classes = connected_components(_links_to_leaders(buckets, bags, threshold))
     hidden = _links_past_leaders(with_root(buckets, classes, "doc_id", "class_id"), bags, threshold)
-    classes = connected_components(classes.union(hidden))
+    if hidden is not None:
+        classes = connected_components(classes.union(hidden))
 
     copies = sketches.join(originals.select("digest", F.col("doc_id").alias("original")), "digest")
     members = with_root(copies.select("doc_id", "original"), classes, "original", "class_id")
@@ -177,9 +178,11 @@ def _similar(overlap: Column | np.ndarray, both_weights: Column | np.ndarray, th
     return overlap * (1 + threshold) + 1e-6 >= both_weights * threshold
 
 
-def _links_past_leaders(buckets: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Enough links to connect all similar documents that share a bucket but not yet a class."""
+def _links_past_leaders(buckets: DataFrame, bags: DataFrame, threshold: float) -> DataFrame | None:
+    """Enough links to connect all similar documents that share a bucket but not yet a class, if there can be any."""
     contested = materialize(_across_classes(buckets.where(F.col("members") > 2), "bucket"))
+    if contested.isEmpty():
+        return None
     occurrences = (
         bags.join(contested.select("doc_id", "class_id").distinct(), "doc_id")
         .withColumn("weight", F.size("bag"))
@@ -192,6 +195,8 @@ def _links_past_leaders(buckets: DataFrame, bags: DataFrame, threshold: float) -
         .where(_similar(F.size("shared"), F.col("weight") + F.size("shared"), threshold))
     )
     still_open = materialize(_across_classes(_able_to_link(contested, suspects, threshold), "bucket"))
+    if still_open.isEmpty():
+        return None
     stars = still_open.join(summaries(still_open, "bucket", first=F.min("doc_id")), "bucket").select("doc_id", "first")
     compared = suspects.join(still_open, "doc_id", "left_semi")
     tiles = _tiles(materialize(with_root(compared, connected_components(stars), "doc_id", "crowd")))

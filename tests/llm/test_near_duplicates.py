@@ -98,7 +98,7 @@ def test_texts_from_one_template_just_below_the_threshold_are_cleared_without_co
     compared, tiles = [], near_duplicates._tiles
     monkeypatch.setattr(near_duplicates, "_tiles", lambda rows: compared.append(rows.count()) or tiles(rows))
     texts = {number: f"{prose(-1, 104)} {prose(10 + number, 14)}" for number in range(300)}
-    assert classes_of(spark, texts) == {number: number for number in texts} and compared == [0]
+    assert classes_of(spark, texts) == {number: number for number in texts} and compared == []
 
 
 def test_large_groups_of_exact_and_near_copies_form_one_class(spark):
