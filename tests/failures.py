@@ -1,4 +1,4 @@
-"""Failures for jobs to survive: a crash at a chosen write, and the loss of everything that executors hold."""
+"""Ways to disturb and watch a job: a crash at a chosen write, the loss of executors, and a record of its reads."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
