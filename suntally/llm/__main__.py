@@ -21,7 +21,6 @@ COMMANDS = (
     plans.embedding_neighbours,
     plans.page_texts,
     plans.whitened_vectors,
-    plans.whitened_embeddings,
     plans.token_files,
     plans.token_records,
     plans.infilling_texts,

@@ -69,26 +69,11 @@ def test_arrays_from_more_sources_than_one_step_takes_are_summed(spark):
     assert sums.sum_blocks(spark.createDataFrame(blocks), size).tolist() == [n * sum(range(count)) for n in range(size)]
 
 
-def test_the_plan_equals_exact_arithmetic_and_a_plain_decomposition(spark, sample_dir, tmp_path):
-    vectors = dict(plans.read_table(spark, sample_dir, "embeddings").select("vec_id", "embedding").collect())
-    unusable = [None, [None] * 64, [math.nan] * 64, [0.0] * 63 + [-math.inf], [1e30] * 64]
-    rows = embeddings_of(spark, [*vectors.values(), *unusable], [*vectors, *range(-len(unusable), 0)])
-    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
-    found = plans.whitened_embeddings(spark, str(tmp_path))
-    assert found.columns == "vec_id component n deviation whitened explained identity_error".split()
-    assert [kind for _, kind in found.dtypes] == "bigint int bigint bigint double double double".split()
-
-    steps = np.array([[math.floor(1024 * entry) + 100_000 for entry in vectors[key]] for key in sorted(vectors)])
-    n, centred = len(steps), steps - steps.mean(axis=0)
-    values, axes = (part[..., ::-1] for part in np.linalg.eigh(centred.T @ centred / n))
-    expected = centred @ axes[:, :8] / np.sqrt(values[:8])
-    table = found.toArrow().sort_by([("vec_id", "ascending"), ("component", "ascending")])
-    columns = {name: table[name].to_numpy().reshape(n, 8) for name in found.columns}
-    assert (columns["component"] == np.arange(1, 9)).all() and (columns["n"] == n).all()
-    assert (columns["deviation"].T == ((n * steps - steps.sum(axis=0)) ** 2).sum(axis=1)).all()
-    assert angles(columns["whitened"], expected).max() < 1e-9
-    assert columns["explained"] == pytest.approx(np.tile(values[:8] / values.sum(), (n, 1)), rel=1e-12)
-    assert len(np.unique(columns["identity_error"])) == 1 and 0 < columns["identity_error"].max() < 1e-12
+def test_the_sample_vectors_are_whitened_as_by_a_plain_decomposition(spark, sample_dir):
+    found = plans.whitened_vectors(spark, sample_dir, components=20).collect()
+    vectors = np.array([row.embedding for row in found])
+    expected = np.linalg.svd(vectors - vectors.mean(axis=0)).U[:, :20] * math.sqrt(len(vectors))
+    assert len(found) == 500 and angles(np.array([row.whitened for row in found]), expected).max() < 1e-9
 
 
 @pytest.mark.parametrize("parts", [1, 7])
@@ -116,13 +101,8 @@ def test_odd_rows_take_no_part_and_flat_directions_are_left_out(spark):
 
 
 @pytest.mark.parametrize("vectors", [[], [None], [[0.1, 0.7]], [[0.1, 0.7]] * 49])
-def test_a_table_without_variance_has_no_components(spark, tmp_path, vectors):
-    assert fit_whitening(embeddings_of(spark, vectors)).variances.tolist() == []
-    embeddings_of(spark, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
-    assert plans.whitened_embeddings(spark, str(tmp_path)).collect() == []
-
-
-def test_a_deviation_beyond_64_bits_is_null(spark, tmp_path):
-    embeddings_of(spark, [[-1e9], [0], [1e9]]).write.parquet(f"{tmp_path}/embeddings.parquet")
-    found = plans.whitened_embeddings(spark, str(tmp_path)).select("vec_id", "deviation").collect()
-    assert dict(found) == {0: None, 1: 0, 2: None}
+def test_a_table_without_variance_has_no_components(spark, vectors):
+    rows = embeddings_of(spark, vectors)
+    whitened = whiten(rows, fit_whitening(rows))
+    assert [row.whitened for row in whitened.collect()] == [[] for vector in vectors if vector]
+    assert identity_error(whitened) == 0
