@@ -10,7 +10,7 @@ files is kept, and a batch opens only the subfolders of its own dates and those
 """
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,7 @@ from suntally.energy.slots import SITE_SLOT
 from suntally.energy.status import STATUS, align_readings, balance_slots
 from suntally.functions.clock import MINUTE, interval, moment
 from suntally.jobs import ingest
-from suntally.operators.ranges import days_around, footprint
+from suntally.operators.ranges import Footprint, days_around, footprint
 from suntally.schemas import FEEDS, INVERTER_VALUES, METER_COUNTERS, METER_VALUES, SITE_DAY, Layout
 from suntally.session import cached, local_rows
 from suntally.sources.revisions import RevisedTable
@@ -83,7 +83,7 @@ def _catch_up(store: Store, schedule: Schedule, insertions: Mapping[ingest.RawFe
     if not (changed := changed_versions(current, seen)):
         return
 
-    unexplained = {day for _, day in changed_versions(current, _after(insertions, seen))}
+    unexplained = dict.fromkeys(day for _, day in changed_versions(current, _after(insertions, seen)))
     readings = {feed: store.readings(feed).read(unexplained) for feed in FEEDS}
     for feed, insertion in insertions.items():
         readings[feed.readings] = readings[feed.readings].union(insertion.added())
@@ -101,14 +101,14 @@ def _after(insertions: Mapping[ingest.RawFeed, Insertion], seen: Versions) -> Ve
     return expected
 
 
-def _revise(store: Store, schedule: Schedule, readings: dict[str, DataFrame], anew: set[date], batch_id: int) -> None:
+def _revise(store: Store, schedule: Schedule, readings: dict[str, DataFrame], anew: Footprint, batch_id: int) -> None:
     """Revise the table for ``readings``, which are new or, on the dates to be done ``anew``, all that there are."""
     table, summaries = status_table(store), schedule.memory(store.spark, DAY_SUMMARY, "days", store.split)
     with cached(_arrived(readings["meter"], readings["inverter"], summaries.read(anew, before=batch_id))) as arrived:
         if not (touched := summaries.days_of(arrived)):
             return
         around = days_around(touched, REACH_DAYS, REACH_DAYS)
-        remembered = summaries.read(around - anew, before=batch_id, matching=arrived.select("site_id"))
+        remembered = summaries.read(around - anew.keys(), before=batch_id, matching=arrived.select("site_id"))
         with cached(_merged(arrived, remembered)) as days:
             table.upsert(_revisions(days, store, table, batch_id), batch_id, around)
             emptied = F.expr("metered IS NULL AND last_sample IS NULL")
