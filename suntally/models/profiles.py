@@ -55,7 +55,9 @@ def segment_profiles(profiles: DataFrame, count: int = 4, attempts: int = 24) ->
     segment and its distance from that segment's mean; ``segments`` gives each mean and size.
     """
     profiles = materialize(profiles).withColumn("features", array_to_vector("profile"))
-    shapes = materialize(profiles.groupBy("profile").count()).withColumn("features", array_to_vector("profile"))
+    # Sorted, because the seeding draws rows by their position, which a shuffle leaves to chance.
+    shapes = materialize(profiles.groupBy("profile").count().sortWithinPartitions("profile"))
+    shapes = shapes.withColumn("features", array_to_vector("profile"))
     count = min(count, shapes.count())
     if count < 2:
         members = profiles.withColumn("segment", F.lit(0))
