@@ -1,8 +1,8 @@
 """Documents scored by masked pseudo-likelihood (Salazar et al., 2020), under a model of the corpus itself.
 
 Every token, a lower-cased word or a run of symbols, is masked in turn and predicted from both sides. A softmax over
-all words would be too slow, so the window network predicts the token's frequency class and then its branch of that
-class. Common tokens have such a leaf to themselves. Rare ones share it, in proportion to their counts in the corpus.
+all words would be too slow, so the window network narrows down the token's frequency class, and then picks a branch of
+it. Common tokens have such a leaf to themselves. Rare ones share it, in proportion to their counts in the corpus.
 
 Counts and training both cover every token of every document. The corpus is tokenised once, and a hash deals the stored
 passages into shifts and shards and orders them there. In each shift all shards train from the same parameters, and the

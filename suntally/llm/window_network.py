@@ -1,12 +1,14 @@
-"""A small network that predicts a masked token from the tokens on both sides of it, by a softmax of two levels.
+"""A small network that predicts a masked token from the tokens on both sides of it, by a hierarchical softmax.
 
-The first level picks a class, and the second a branch within it. Both see the context: the second through the hidden
-layer scaled by that class's own gates. A target is the number of a leaf, ``class * branches + branch``.
+A target is the number of a leaf of a tree, and each level has a softmax over the children of the node reached so far.
+All levels see the context: the first through the hidden layer, and the others through that layer scaled by the gates
+of the first choice. Every node has a bias of its own.
 
 All parameters lie in one flat array, so that copies trained apart can be averaged. Activations have a column per
 token, which lets NumPy run along the long axis.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,16 +22,23 @@ _LARGEST_LOGIT = 30
 
 
 class Layers(NamedTuple):
-    """Views of the flat parameters."""
+    """Views of the flat parameters. A level has an output matrix, and biases with a column per node above it."""
 
     table: np.ndarray
     mixing: np.ndarray
     hidden_bias: np.ndarray
-    class_output: np.ndarray
-    class_bias: np.ndarray
     gates: np.ndarray
-    branch_output: np.ndarray
-    branch_bias: np.ndarray
+    outputs: list[np.ndarray]
+    biases: list[np.ndarray]
+
+
+class _Level(NamedTuple):
+    """For each token: the node reached, the child that is right, what the level sees, and the odds of all children."""
+
+    nodes: np.ndarray
+    chosen: np.ndarray
+    seen: np.ndarray
+    odds: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -40,33 +49,42 @@ class WindowNetwork:
     inputs: int = 4096
     embedding: int = 16
     hidden: int = 32
-    classes: int = 64
-    branches: int = 64
+    children: tuple[int, ...] = (16, 16, 16)
     batch_tokens: int = 2048
     rate: float = 0.1
 
+    @property
+    def classes(self) -> int:
+        """The nodes just above the leaves."""
+        return math.prod(self.children[:-1])
+
+    @property
+    def branches(self) -> int:
+        return self.children[-1]
+
     def initial(self, leaf_shares: np.ndarray) -> np.ndarray:
         """Parameters that ignore the context, and give each leaf its share of the corpus."""
         parameters = np.random.default_rng(0).normal(0, 0.2, sum(map(np.prod, self._shapes()))).astype(np.float32)
-        layers, shares = self.layers(parameters), leaf_shares.reshape(self.classes, self.branches).T
-        layers.class_output[:], layers.branch_output[:], layers.gates[:] = 0, 0, 1
-        layers.class_bias[:, 0] = np.log(shares.sum(axis=0))
-        layers.branch_bias[:] = np.log(np.maximum(shares / shares.sum(axis=0), 1e-300))
+        layers = self.layers(parameters)
+        layers.gates[:] = 1
+        for output, bias in zip(layers.outputs, layers.biases, strict=True):
+            shares = leaf_shares.reshape(*bias.T.shape, -1).sum(axis=2).T
+            output[:], bias[:] = 0, np.log(np.maximum(shares / shares.sum(axis=0), 1e-300))
         return parameters
 
     def layers(self, parameters: np.ndarray) -> Layers:
         shapes = self._shapes()
         parts = np.split(parameters, bounds_of([rows * columns for rows, columns in shapes])[1:-1])
-        return Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)))
+        views = [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
+        return Layers(*views[:4], views[4::2], views[5::2])
 
     def log_chances(self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each position's target, or 0. The sequence starts and ends with ``reach`` pads."""
-        layers, result = self.layers(parameters), np.zeros(len(inputs))
+        layers, chances = self.layers(parameters), np.ones(len(inputs))
         for centre, around in self._batches(len(inputs)):
-            path = np.divmod(targets[centre].clip(0), self.branches)
-            for chosen, odds in zip(path, self._forward(layers, inputs[around], path[0])[2:], strict=True):
-                result[centre] += np.log(odds[chosen, np.arange(len(chosen))] / odds.sum(axis=0))
-        return np.where(targets == NO_TARGET, 0, result)
+            for _, chosen, _, odds in self._forward(layers, inputs[around], targets[centre])[-1]:
+                chances[centre] *= odds.take(_entries(chosen)) / odds.sum(axis=0)
+        return np.where(targets == NO_TARGET, 0, np.log(chances))
 
     def train(self, parameters: np.ndarray, squares: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> None:
         """One pass of AdaGrad over a sequence, in place. ``squares`` sums each parameter's squared gradients."""
@@ -77,39 +95,41 @@ class WindowNetwork:
 
     def gradient(self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities. ``inputs`` has ``reach`` more tokens at each end."""
-        layers, count, counted = self.layers(parameters), len(targets), targets != NO_TARGET
-        classes, branches = np.divmod(targets.clip(0), self.branches)
-        windows, hidden, class_errors, branch_errors = self._forward(layers, inputs, classes)
-        for errors, chosen in ((class_errors, classes), (branch_errors, branches)):
+        layers, counted, of_levels, passed_back = self.layers(parameters), targets != NO_TARGET, [], []
+        windows, gates, levels = self._forward(layers, inputs, targets)
+        for (nodes, chosen, seen, errors), output, bias in zip(levels, layers.outputs, layers.biases, strict=True):
             errors *= counted / errors.sum(axis=0)
-            errors[chosen, np.arange(count)] -= counted
+            errors.reshape(-1)[_entries(chosen)] -= counted
+            of_levels += errors @ seen.T, _sums_by(nodes, errors, bias.shape[1])
+            passed_back.append(errors)
 
-        gates, gated_errors = layers.gates.take(classes, axis=1), layers.branch_output.T @ branch_errors
-        hidden_errors = (layers.class_output.T @ class_errors + gated_errors * gates) * (hidden > 0)
+        hidden, gated_errors = levels[0].seen, np.vstack(layers.outputs[1:]).T @ np.vstack(passed_back[1:])
+        hidden_errors = (layers.outputs[0].T @ passed_back[0] + gated_errors * gates) * (hidden > 0)
         vector_errors = np.zeros((self.embedding, len(inputs)), parameters.dtype)
         for start, part in zip(self._starts(), np.split(layers.mixing.T @ hidden_errors, 2 * self.reach), strict=True):
-            vector_errors[:, start : start + count] += part
-        of_class = np.eye(self.classes, dtype=parameters.dtype)[classes]
-        parts = Layers(
-            table=np.stack([np.bincount(inputs, row, self.inputs) for row in vector_errors]),
-            mixing=hidden_errors @ windows.T,
-            hidden_bias=hidden_errors.sum(axis=1),
-            class_output=class_errors @ hidden.T,
-            class_bias=class_errors.sum(axis=1),
-            gates=(gated_errors * hidden) @ of_class,
-            branch_output=branch_errors @ (hidden * gates).T,
-            branch_bias=branch_errors @ of_class,
-        )
-        return np.concatenate(parts, axis=None, dtype=parameters.dtype)
-
-    def _forward(self, layers: Layers, inputs: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The windows, the hidden layer, the odds of all classes, and the odds of the given classes' branches."""
-        vectors, count = layers.table.take(inputs, axis=1), len(classes)
-        windows = np.concatenate([vectors[:, start : start + count] for start in self._starts()])
-        hidden = np.maximum(layers.mixing @ windows + layers.hidden_bias, 0)
-        gated = hidden * layers.gates.take(classes, axis=1)
-        branch_odds = _odds(layers.branch_output @ gated, layers.branch_bias.take(classes, axis=1))
-        return windows, hidden, _odds(layers.class_output @ hidden, layers.class_bias), branch_odds
+            vector_errors[:, start : start + len(targets)] += part
+        parts = [_sums_by(inputs, vector_errors, self.inputs), hidden_errors @ windows.T, hidden_errors.sum(axis=1)]
+        parts.append(_sums_by(levels[0].chosen, gated_errors * hidden, self.children[0]))
+        return np.concatenate(parts + of_levels, axis=None, dtype=parameters.dtype)
+
+    def _forward(
+        self, layers: Layers, inputs: np.ndarray, targets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, list[_Level]]:
+        """The windows, the gates and the levels on the way to each target."""
+        vectors, path = layers.table.take(inputs, axis=1), np.unravel_index(targets.clip(0), self.children)
+        windows = np.concatenate([vectors[:, start : start + len(targets)] for start in self._starts()])
+        hidden = layers.mixing @ windows
+        hidden += layers.hidden_bias
+        gates, nodes, levels = layers.gates.take(path[0], axis=1), np.zeros_like(path[0]), []
+        gated = gates * np.maximum(hidden, 0, out=hidden)
+        for chosen, output, bias in zip(path, layers.outputs, layers.biases, strict=True):
+            seen = gated if levels else hidden
+            odds = output @ seen
+            odds += bias.take(nodes, axis=1) if levels else bias
+            np.exp(odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
+            levels.append(_Level(nodes, chosen, seen, odds))
+            nodes = nodes * len(output) + chosen
+        return windows, gates, levels
 
     def _starts(self) -> list[int]:
         """Where each neighbour's column starts in a batch. The token's own place is left out: that is the mask."""
@@ -120,19 +140,23 @@ class WindowNetwork:
         spans = [(start, min(start + self.batch_tokens, length - self.reach)) for start in starts]
         return [(slice(start, end), slice(start - self.reach, end + self.reach)) for start, end in spans]
 
-    def _shapes(self) -> Layers:
-        return Layers(
-            table=(self.embedding, self.inputs),
-            mixing=(self.hidden, 2 * self.reach * self.embedding),
-            hidden_bias=(self.hidden, 1),
-            class_output=(self.classes, self.hidden),
-            class_bias=(self.classes, 1),
-            gates=(self.hidden, self.classes),
-            branch_output=(self.branches, self.hidden),
-            branch_bias=(self.branches, self.classes),
-        )
-
-
-def _odds(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    logits += bias
-    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+    def _shapes(self) -> list[tuple[int, int]]:
+        shapes = [(self.embedding, self.inputs), (self.hidden, 2 * self.reach * self.embedding), (self.hidden, 1)]
+        shapes.append((self.hidden, self.children[0]))
+        for level, children in enumerate(self.children):
+            shapes += (children, self.hidden), (children, math.prod(self.children[:level]))
+        return shapes
+
+
+def _entries(rows: np.ndarray) -> np.ndarray:
+    """Where one row of each column lies in a flattened matrix."""
+    return rows * len(rows) + np.arange(len(rows))
+
+
+def _sums_by(keys: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the columns of each of ``size`` keys. For a few keys, a matrix product is the faster way."""
+    if size <= 32:
+        return columns @ np.eye(size, dtype=columns.dtype).take(keys, axis=0)
+    sums = np.zeros((len(columns), size), columns.dtype)
+    np.add.at(sums.reshape(-1), (size * np.arange(len(columns))[:, None] + keys).reshape(-1), columns.reshape(-1))
+    return sums

@@ -13,14 +13,14 @@ from suntally.llm.text import Texts
 from suntally.llm.window_network import NO_TARGET, WindowNetwork
 from tests.llm.corpus import ODD_ROWS, documents, ids_of, odd_documents, word_number
 
-SMALL = WindowNetwork(inputs=9, embedding=3, hidden=4, classes=5, branches=3, batch_tokens=4)
+SMALL = WindowNetwork(inputs=9, embedding=3, hidden=4, children=(2, 4, 3), batch_tokens=4)
 INPUTS = np.array([0, 0, 3, 8, 1, 5, 2, 7, 4, 0, 0])
-TARGETS = np.array([NO_TARGET, NO_TARGET, 1, 14, 0, NO_TARGET, 8, 9, 9, NO_TARGET, NO_TARGET])
+TARGETS = np.array([NO_TARGET, NO_TARGET, 1, 23, 14, NO_TARGET, 8, 9, 9, NO_TARGET, NO_TARGET])
 
 
 @pytest.fixture
 def parameters() -> np.ndarray:
-    return np.random.default_rng(0).normal(size=len(SMALL.initial(np.full(15, 1 / 15))))
+    return np.random.default_rng(0).normal(size=len(SMALL.initial(np.full(24, 1 / 24))))
 
 
 @pytest.fixture(scope="module")
@@ -37,10 +37,12 @@ def plain_log_likelihood(model, text: str) -> float:
     for place, entry in enumerate(entries):
         window = np.concatenate([layers.table[:, inputs[place + step]] for step in (0, 1, 3, 4)])
         hidden = np.maximum(layers.mixing @ window + layers.hidden_bias[:, 0], 0)
-        group, branch = divmod(entry["leaf"], network.branches)
-        first = np.exp(layers.class_output @ hidden + layers.class_bias[:, 0])
-        second = np.exp(layers.branch_output @ (hidden * layers.gates[:, group]) + layers.branch_bias[:, group])
-        total += math.log(first[group] / first.sum() * second[branch] / second.sum()) + float(entry["log_share"])
+        path, node = np.unravel_index(entry["leaf"], network.children), 0
+        for level, child in enumerate(path):
+            seen = hidden * layers.gates[:, path[0]] if level else hidden
+            odds = np.exp(layers.outputs[level] @ seen + layers.biases[level][:, node])
+            total, node = total + math.log(odds[child] / odds.sum()), node * len(odds) + child
+        total += float(entry["log_share"])
     return total
 
 
@@ -60,7 +62,7 @@ def test_the_gradient_matches_finite_differences(parameters):
 
 def test_chances_add_up_to_one_and_a_token_is_masked_from_itself(parameters):
     def chances(inputs: np.ndarray) -> list[float]:
-        return [math.exp(SMALL.log_chances(parameters, inputs, np.full(len(inputs), leaf))[5]) for leaf in range(15)]
+        return [math.exp(SMALL.log_chances(parameters, inputs, np.full(len(inputs), leaf))[5]) for leaf in range(24)]
 
     def depends_on(position: int) -> bool:
         return chances(np.where(np.arange(len(INPUTS)) == position, 6, INPUTS)) != pytest.approx(chances(INPUTS))
@@ -105,7 +107,7 @@ def test_any_partitioning_gives_the_same_scores_and_they_beat_the_counts_alone(m
 
 def test_context_tells_two_words_of_one_frequency_class_apart(spark):
     corpus = documents(spark, {number: " ".join(paired_words(number, 300)) for number in range(300)})
-    one_class = fit_masked_model(corpus, WindowNetwork(classes=1), bucket_bits=16, shifts=2)
+    one_class = fit_masked_model(corpus, WindowNetwork(children=(1, 64)), bucket_bits=16, shifts=2)
     texts = {second: " ".join(map(word_number, (5, 105, 3, second, 6, 106))) for second in (103, 104)}
     scores = dict(pseudo_likelihoods(documents(spark, texts), one_class).select("doc_id", "log_likelihood").collect())
     assert scores[103] > scores[104] + math.log(100)
