@@ -21,20 +21,21 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.llm.arrays import list_array, owners, places
+from suntally.llm.arrays import list_array
 from suntally.llm.codes import LOSSLESS, PRECISIONS, decode, encode
 from suntally.llm.hilbert import fit_curves
 from suntally.operators.groups import summaries
-from suntally.operators.ordering import first_rows
 from suntally.session import NARROW_ROW_BYTES, broadcast_if_small, local_rows, materialize
 
 # The curves are centred and scaled on this many vectors. Every vector is indexed.
 FIT_SAMPLE = 2048
 # A task scores one block of candidates, as long as the window within these limits, against one lane of queries.
-_SMALLEST_BLOCK, _LARGEST_BLOCK, _LANE_QUERIES = 32, 4096, 512
+_SMALLEST_BLOCK, _LARGEST_BLOCK, _LANE_QUERIES = 32, 16_384, 8192
+# It works out this many scores at a time, as whole multiples of one part in this many.
+_SCORES_AT_ONCE, _SCORE_STEPS = 1 << 20, 1 << 37
 # The share of true neighbours that the codes must put on the shortlist.
 _SHORTLISTED = 0.99
-_FOUND = "query_id long, vec_ids array<long>, scores array<double>"
+_FOUND = "query_id long, vec_ids array<long>, scores array<long>"
 
 
 class _Space(NamedTuple):
@@ -75,7 +76,7 @@ def nearest_neighbours(
     space = _Space(*points.agg(F.max(F.size("vector")), F.sqrt(F.max(squared_length))).first())
     audit = _sample(asked, audited)
     if space.radius is None or not len(audit):
-        return _merged(_pairs(local_rows(vectors.sparkSession, [], _FOUND)), k)
+        return local_rows(vectors.sparkSession, [], "query_id long, rank int, vec_id long, score double")
 
     truth = materialize(_search_all(audit, indexed, space, k))
     space = space._replace(bits=_needed_bits(audit, indexed, space, truth, 2 * k))
@@ -107,7 +108,7 @@ def _sample(points: DataFrame, count: int) -> pa.Table:
 
 
 def _coded(asked: DataFrame, indexed: DataFrame, space: _Space, count: int) -> DataFrame:
-    """For each query and candidate once: its ``keys`` on ``count`` curves, and its ``code``."""
+    """For each query and candidate: its ``keys`` on ``count`` curves, and its ``code``."""
 
     def on_sphere(vectors: pa.Array, asks: bool) -> np.ndarray:
         matrix = space.scaled(vectors, asks)
@@ -121,9 +122,9 @@ def _coded(asked: DataFrame, indexed: DataFrame, space: _Space, count: int) -> D
     curves = fit_curves(on_sphere(_sample(indexed, FIT_SAMPLE)["vector"], False), count)
     queries, candidates = (
         rows.mapInArrow(partial(coded, asks), "id long, code binary, keys array<long>").withColumn("asks", F.lit(asks))
-        for rows, asks in ((asked, True), (indexed, False))
+        for rows, asks in ((asked.dropDuplicates(["id"]), True), (indexed, False))
     )
-    return first_rows(queries.union(candidates), ["id", "asks"], F.struct("code", "keys"))
+    return queries.union(candidates)
 
 
 def _positions(keys: DataFrame, size: int) -> DataFrame:
@@ -154,7 +155,9 @@ def _search_all(audit: pa.Table, indexed: DataFrame, space: _Space, k: int) -> D
     asked = space.coded(audit, True)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_best(asked, space.coded(batch, False), space, k) for batch in batches)
+        for batch in batches:
+            for first in range(0, len(batch), _LARGEST_BLOCK):
+                yield _best(asked, space.coded(batch[first : first + _LARGEST_BLOCK], False), space, k)
 
     return _merged(_pairs(indexed.mapInArrow(search, _FOUND)), k)
 
@@ -180,7 +183,7 @@ def _needed_reach(truth: DataFrame, positions: DataFrame, recall: float) -> int:
 
 def _search_windows(points: DataFrame, positions: DataFrame, size: int, reach: int, space: _Space, k: int) -> DataFrame:
     """Each query's best in each block that its windows touch. A block that many queries want is copied per lane."""
-    length = min(max(reach // 2, _SMALLEST_BLOCK), _LARGEST_BLOCK)
+    length = min(max(reach, _SMALLEST_BLOCK), _LARGEST_BLOCK)
     extent = F.when(F.col("asks"), reach).otherwise(0)
     first = F.floor(F.greatest(F.col("position") - extent, F.lit(0)) / length)
     last = F.floor(F.least(F.col("position") + extent, F.lit(size - 1)) / length)
@@ -203,24 +206,20 @@ def _search_windows(points: DataFrame, positions: DataFrame, size: int, reach: i
 def _best(asked: pa.Table, block: pa.Table, space: _Space, k: int) -> pa.RecordBatch:
     """The ``k`` best of a block for each query, by their codes.
 
-    A matrix product finds the contenders. Its rounding depends on where a row stands, so they are scored again in
-    a fixed order of addition, which gives a pair the same score in every block.
+    The last digits of a matrix product depend on where a row stands. Scores are therefore rounded to steps, which
+    gives copies the same one and leaves room below it for the candidate's place, so that ties go to the smaller id.
     """
-    query_ids, ids = asked["id"].to_numpy(), block["id"].to_numpy()
-    queries = decode(asked["code"], space.bits_of(asks=True), space.dimensions)
-    vectors = decode(block["code"], space.bits, space.dimensions)
-    other = query_ids[:, None] != ids
-    rough = np.where(other, queries @ vectors.T, -np.inf)
-    bar = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-    slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    rows, columns = np.nonzero(other & (rough >= (bar - slack)[:, None]))
-
-    scores = np.zeros(len(rows))
-    for left, right in zip(queries.T, vectors.T, strict=True):
-        scores += left[rows] * right[columns]
-    contenders = np.bincount(rows, minlength=len(query_ids))
-    kept = np.lexsort((ids[columns], -scores, owners(contenders)))[places(contenders) < k]
-    lists = (list_array(values, np.minimum(contenders, k)) for values in (ids[columns[kept]], scores[kept]))
+    query_ids, (ids, rows) = asked["id"].to_numpy(), np.unique(block["id"], return_index=True)
+    queries = decode(asked["code"], space.bits_of(asks=True), space.dimensions) * _SCORE_STEPS
+    vectors, best = decode(block["code"], space.bits, space.dimensions)[rows], []
+    for some in np.array_split(np.arange(len(queries)), 1 + len(queries) * len(ids) // _SCORES_AT_ONCE):
+        keys = np.rint(queries[some] @ vectors.T) * -len(ids) + np.arange(len(ids))
+        # One more is taken, in case it is the query itself.
+        best.append(np.sort(np.partition(keys, min(k, len(ids) - 1))[:, : k + 1]))
+    losses, places = np.divmod(np.concatenate(best).astype(np.int64), len(ids))
+    kept = ids[places] != query_ids[:, None]
+    kept &= kept.cumsum(axis=1) <= k
+    lists = (list_array(values[kept], kept.sum(axis=1)) for values in (ids[places], -losses))
     return pa.record_batch([pa.array(query_ids), *lists], ["query_id", "vec_ids", "scores"])
 
 
