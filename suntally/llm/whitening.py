@@ -8,6 +8,7 @@ A vector takes part unless it is null or empty, holds a null or a value whose sq
 length from most others. Repeated rows count each time, and ids play no part.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -53,7 +54,7 @@ class Whitening(NamedTuple):
 
 def moments(embeddings: DataFrame, column: str = "embedding") -> Moments:
     """The moments of all vectors that take part. Without any, the count is 0 and there are no dimensions."""
-    sizes = embeddings.where(_finite(column)).select(F.size(column).alias("size")).where("size > 0")
+    sizes = embeddings.where(_finite(column)).select(F.size(column).alias("size"))
     dimensions = sizes.select(F.mode("size", deterministic=True)).first()[0]
     if dimensions is None:
         return Moments(0, [], np.zeros((0, 0)))
@@ -101,11 +102,13 @@ def identity_error(whitened: DataFrame, column: str = "whitened") -> float:
 
 
 def _finite(column: str) -> Column:
-    return F.forall(column, lambda value: F.abs(value.cast("double")) < _LARGEST_VALUE)
+    # A search for NaN also gives no answer for an array that holds a null.
+    in_range = (F.array_max(column) < _LARGEST_VALUE) & (F.array_min(column) > -_LARGEST_VALUE)
+    return ~F.array_contains(column, math.nan) & in_range
 
 
 def _taking_part(embeddings: DataFrame, column: str, dimensions: int) -> DataFrame:
-    return embeddings.where((F.size(column) == dimensions) & (F.size(column) > 0) & _finite(column))
+    return embeddings.where((F.size(column) == dimensions) & _finite(column))
 
 
 def _centred(vectors: pa.Array, mean: np.ndarray) -> np.ndarray:
