@@ -5,18 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.functions.clock import (
-    HOUR,
-    MICROSECOND,
-    MINUTE,
-    floor_time,
-    from_micros,
-    interval,
-    nearest_time,
-    to_micros,
-)
+from suntally.functions.clock import MICROSECOND, MINUTE, floor_time, from_micros, interval, nearest_time, to_micros
 from suntally.functions.numbers import from_kilo
-from suntally.operators.ordering import first_rows, with_neighbours
+from suntally.operators.ordering import first_rows, nearest, with_blocks, with_neighbours, with_running
 from suntally.operators.ranges import with_day
 from suntally.schemas import METER_COUNTERS, SITE_DAY
 
@@ -43,32 +34,23 @@ def meter_slots(meter: DataFrame, step: timedelta = SLOT) -> DataFrame:
 def nearest_power_balance(meter: DataFrame, inverter: DataFrame, tolerance: timedelta = SLOT / 2) -> DataFrame:
     """Momentary consumption for every meter row, from the inverter row nearest in time; a tie goes earlier.
 
-    Both feeds are sorted together per site and hour, so no pairs are formed. An inverter row near the end of an
-    hour is also entered under the neighbouring one.
+    Both feeds are sorted together, so no pairs are formed. A site's date is cut into blocks where it is busy, and
+    each block passes on only its first and last inverter row.
     """
+    # On equal times the inverter row comes first, so that it counts as earlier.
+    position = (2 * to_micros("sample") + F.col("solar").isNull().cast("int")).alias("position")
+    grid = meter.select("site_id", "sample", from_kilo(F.expr("power_in - power_out")).alias("grid_w"))
+    solar = inverter.select("site_id", "sample", F.struct("sample", "power_ac").alias("solar"))
+    both = with_blocks(grid.unionByName(solar, allowMissingColumns=True).select("*", position))
+    sides = {side: {side: (nearest, "solar")} for side in ("earlier", "later")}
 
-    def hour_number(time: Column) -> Column:
-        return F.call_function("div", to_micros(time), F.lit(HOUR // MICROSECOND)).alias("hour")
-
-    sample, reach = F.col("sample"), interval(tolerance)
-    grid_w = from_kilo(F.expr("power_in - power_out")).alias("grid_w")
-    grid = meter.select("site_id", hour_number(sample), "sample", grid_w)
-    solar = inverter.select(
-        "site_id",
-        F.explode(F.sequence(hour_number(sample - reach), hour_number(sample + reach))).alias("hour"),
-        "sample",
-        F.struct("sample", "power_ac").alias("solar"),
-    )
-
-    def closest(direction):
-        so_far = Window.partitionBy("site_id", "hour").orderBy(direction, F.col("solar").isNull())
-        found = F.last("solar", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-        return F.when(F.abs(found["sample"] - sample) <= reach, found)
+    def if_in_reach(side: str) -> Column:
+        return F.when(F.abs(F.col(f"{side}.sample") - F.col("sample")) <= interval(tolerance), F.col(side))
 
     return (
-        grid.unionByName(solar, allowMissingColumns=True)
-        .withColumns({"earlier": closest(sample.asc()), "later": closest(sample.desc())})
+        with_running(both, ["site_id"], "block", "position", **sides)
         .where("solar IS NULL")
+        .withColumns({side: if_in_reach(side) for side in sides})
         .withColumn(
             "solar", F.expr("IF(later.sample - sample < sample - earlier.sample, later, coalesce(earlier, later))")
         )

@@ -82,7 +82,15 @@ def test_a_single_busy_date_is_spread_over_the_tasks(spark, monkeypatch, job):
     assert is_balanced(JOBS[job](*(busy_site(spark, feed, "SECOND") for feed in (METER, INVERTER))))
 
 
-@pytest.mark.parametrize("plan", ["counter_drops", "clean_yield_counter", "reading_gaps", "inverter_state_episodes"])
+def test_a_burst_of_readings_within_two_minutes_is_matched_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", ROWS // 50)
+    balance = slots.nearest_power_balance(*(busy_site(spark, feed, "MILLISECOND") for feed in (METER, INVERTER)))
+    assert is_balanced(balance) and balance.where("inverter_sample = sample").count() == ROWS
+
+
+@pytest.mark.parametrize(
+    "plan", ["counter_drops", "clean_yield_counter", "reading_gaps", "inverter_state_episodes", "nearest_power_balance"]
+)
 def test_cutting_dates_into_blocks_changes_no_result(spark, awkward_dir, monkeypatch, plan):
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 3)
     assert_same_table(PLANS[plan](spark, awkward_dir), run_sql(statement(plan), awkward_dir))
