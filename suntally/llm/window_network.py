@@ -4,8 +4,9 @@ A target is the number of a leaf of a tree, and each level has a softmax over th
 All levels see the context: the first through the hidden layer, and the others through that layer scaled by the gates
 of the first choice. Every node has a bias of its own.
 
-All parameters lie in one flat array, so that copies trained apart can be averaged. Activations have a column per
-token, which lets NumPy run along the long axis.
+All parameters lie in one flat array, so that copies trained apart can be averaged. Each matrix lies there column by
+column, so looking up a token's vector or gates copies one run of memory, and those activations have a row per token.
+The odds have a column per token instead, which lets the softmax run along the long axis.
 """
 
 import math
@@ -41,6 +42,26 @@ class _Level(NamedTuple):
     odds: np.ndarray
 
 
+class _Scratch:
+    """Named arrays that each batch overwrites. New ones would cost page faults and push the others out of the cache."""
+
+    def __init__(self, dtype: np.dtype) -> None:
+        self._dtype, self._arrays = dtype, {}
+
+    def array(self, name: str, *shape: int) -> np.ndarray:
+        size = math.prod(shape)
+        if name not in self._arrays or len(self._arrays[name]) < size:
+            self._arrays[name] = np.empty(size, self._dtype)
+        return self._arrays[name][:size].reshape(shape)
+
+    def product(self, name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.matmul(left, right, out=self.array(name, len(left), right.shape[1]))
+
+    def lookup(self, name: str, layer: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Each key's column of ``layer`` as a row. NumPy would write to a copy first if it had to check the keys."""
+        return layer.T.take(keys, axis=0, out=self.array(name, *keys.shape, len(layer)), mode="clip")
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """The network's shape. It sees ``reach`` tokens to each side, each as one of ``inputs`` learned vectors."""
@@ -64,76 +85,107 @@ class WindowNetwork:
 
     def initial(self, leaf_shares: np.ndarray) -> np.ndarray:
         """Parameters that ignore the context, and give each leaf its share of the corpus."""
-        parameters = np.random.default_rng(0).normal(0, 0.2, sum(map(np.prod, self._shapes()))).astype(np.float32)
+        parameters, random = np.zeros(sum(map(math.prod, self._shapes())), np.float32), np.random.default_rng(0)
         layers = self.layers(parameters)
+        for layer in (layers.table, layers.mixing, layers.hidden_bias):
+            layer[:] = random.normal(0, 0.2, layer.shape)
         layers.gates[:] = 1
-        for output, bias in zip(layers.outputs, layers.biases, strict=True):
+        for bias in layers.biases:
             shares = leaf_shares.reshape(*bias.T.shape, -1).sum(axis=2).T
-            output[:], bias[:] = 0, np.log(np.maximum(shares / shares.sum(axis=0), 1e-300))
+            bias[:] = np.log(np.maximum(shares / shares.sum(axis=0), 1e-300))
         return parameters
 
     def layers(self, parameters: np.ndarray) -> Layers:
         shapes = self._shapes()
         parts = np.split(parameters, bounds_of([rows * columns for rows, columns in shapes])[1:-1])
-        views = [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
+        views = [part.reshape(shape, order="F") for part, shape in zip(parts, shapes, strict=True)]
         return Layers(*views[:4], views[4::2], views[5::2])
 
     def log_chances(self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each position's target, or 0. The sequence starts and ends with ``reach`` pads."""
-        layers, chances = self.layers(parameters), np.ones(len(inputs))
+        """The log-probability of each position's target, or 0. The sequence starts and ends with ``reach`` pads.
+
+        What an input adds to the hidden layer from each place of the window is worked out once, and then looked up.
+        """
+        layers, chances, scratch = self.layers(parameters), np.ones(len(inputs)), _Scratch(parameters.dtype)
+        effects = [(layers.table.T @ mixing.T).T for mixing in np.hsplit(layers.mixing, 2 * self.reach)]
+        effects[0] += layers.hidden_bias
         for centre, around in self._batches(len(inputs)):
-            for _, chosen, _, odds in self._forward(layers, inputs[around], targets[centre])[-1]:
+            first, *others = self._neighbours(inputs[around])
+            hidden = scratch.lookup("hidden", effects[0], first)
+            for effect, neighbours in zip(effects[1:], others, strict=True):
+                hidden += scratch.lookup("spare", effect, neighbours)
+            for _, chosen, _, odds in self._descend(layers, hidden, targets[centre], scratch)[1]:
                 chances[centre] *= odds.take(_entries(chosen)) / odds.sum(axis=0)
         return np.where(targets == NO_TARGET, 0, np.log(chances))
 
     def train(self, parameters: np.ndarray, squares: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> None:
         """One pass of AdaGrad over a sequence, in place. ``squares`` sums each parameter's squared gradients."""
+        gradient, spare, scratch = np.empty_like(parameters), np.empty_like(parameters), _Scratch(parameters.dtype)
+        layers, slopes = self.layers(parameters), self.layers(gradient)
         for centre, around in self._batches(len(inputs)):
-            gradient = self.gradient(parameters, inputs[around], targets[centre])
-            squares += gradient * gradient
-            parameters -= self.rate * gradient / np.sqrt(squares)
+            self._backward(layers, inputs[around], targets[centre], slopes, scratch)
+            squares += np.multiply(gradient, gradient, out=spare)
+            gradient *= self.rate
+            parameters -= np.divide(gradient, np.sqrt(squares, out=spare), out=spare)
 
     def gradient(self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities. ``inputs`` has ``reach`` more tokens at each end."""
-        layers, counted, of_levels, passed_back = self.layers(parameters), targets != NO_TARGET, [], []
-        windows, gates, levels = self._forward(layers, inputs, targets)
-        for (nodes, chosen, seen, errors), output, bias in zip(levels, layers.outputs, layers.biases, strict=True):
-            errors *= counted / errors.sum(axis=0)
-            errors.reshape(-1)[_entries(chosen)] -= counted
-            of_levels += errors @ seen.T, _sums_by(nodes, errors, bias.shape[1])
-            passed_back.append(errors)
-
-        hidden, gated_errors = levels[0].seen, np.vstack(layers.outputs[1:]).T @ np.vstack(passed_back[1:])
-        hidden_errors = (layers.outputs[0].T @ passed_back[0] + gated_errors * gates) * (hidden > 0)
-        vector_errors = np.zeros((self.embedding, len(inputs)), parameters.dtype)
-        for start, part in zip(self._starts(), np.split(layers.mixing.T @ hidden_errors, 2 * self.reach), strict=True):
-            vector_errors[:, start : start + len(targets)] += part
-        parts = [_sums_by(inputs, vector_errors, self.inputs), hidden_errors @ windows.T, hidden_errors.sum(axis=1)]
-        parts.append(_sums_by(levels[0].chosen, gated_errors * hidden, self.children[0]))
-        return np.concatenate(parts + of_levels, axis=None, dtype=parameters.dtype)
-
-    def _forward(
-        self, layers: Layers, inputs: np.ndarray, targets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, list[_Level]]:
-        """The windows, the gates and the levels on the way to each target."""
-        vectors, path = layers.table.take(inputs, axis=1), np.unravel_index(targets.clip(0), self.children)
-        windows = np.concatenate([vectors[:, start : start + len(targets)] for start in self._starts()])
-        hidden = layers.mixing @ windows
-        hidden += layers.hidden_bias
-        gates, nodes, levels = layers.gates.take(path[0], axis=1), np.zeros_like(path[0]), []
-        gated = gates * np.maximum(hidden, 0, out=hidden)
+        gradient = np.empty_like(parameters)
+        self._backward(self.layers(parameters), inputs, targets, self.layers(gradient), _Scratch(parameters.dtype))
+        return gradient
+
+    def _descend(
+        self, layers: Layers, hidden: np.ndarray, targets: np.ndarray, scratch: _Scratch
+    ) -> tuple[np.ndarray, list[_Level]]:
+        """The gates and the levels on the way to each target. ``hidden`` is rectified in place."""
+        hidden.clip(0, np.inf, out=hidden)
+        path = np.unravel_index(np.maximum(targets, 0), self.children)
+        gates, nodes, levels = scratch.lookup("gates", layers.gates, path[0]), np.zeros_like(path[0]), []
+        gated = np.multiply(gates, hidden, out=scratch.array("spare", *hidden.shape))
         for chosen, output, bias in zip(path, layers.outputs, layers.biases, strict=True):
             seen = gated if levels else hidden
-            odds = output @ seen
-            odds += bias.take(nodes, axis=1) if levels else bias
+            odds = scratch.product(f"odds {len(levels)}", output, seen.T)
+            odds += scratch.lookup("biases", bias, nodes).T if levels else bias
             np.exp(odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
             levels.append(_Level(nodes, chosen, seen, odds))
             nodes = nodes * len(output) + chosen
-        return windows, gates, levels
-
-    def _starts(self) -> list[int]:
-        """Where each neighbour's column starts in a batch. The token's own place is left out: that is the mask."""
-        return [start for start in range(2 * self.reach + 1) if start != self.reach]
+        return gates, levels
+
+    def _backward(
+        self, layers: Layers, inputs: np.ndarray, targets: np.ndarray, slopes: Layers, scratch: _Scratch
+    ) -> None:
+        """Overwrite ``slopes`` with a batch's gradient. Errors take the place of activations that are done with."""
+        windows = scratch.lookup("windows", layers.table, np.column_stack(self._neighbours(inputs)))
+        windows, counted = windows.reshape(len(targets), -1), (targets != NO_TARGET).astype(windows.dtype)
+        hidden = scratch.product("hidden", windows, layers.mixing.T)
+        hidden += layers.hidden_bias.T
+        gates, levels = self._descend(layers, hidden, targets, scratch)
+        for (nodes, chosen, seen, errors), output, bias in zip(levels, slopes.outputs, slopes.biases, strict=True):
+            errors *= counted / errors.sum(axis=0)
+            errors.reshape(-1)[_entries(chosen)] -= counted
+            output[:] = errors @ seen
+            _sum_by(nodes, errors, bias)
+
+        lower_errors = np.vstack([level.odds for level in levels[1:]])
+        gated_errors = scratch.product("spare", lower_errors.T, np.vstack(layers.outputs[1:]))
+        hidden_errors = np.multiply(gates, gated_errors, out=gates)
+        _sum_by(levels[0].chosen, np.multiply(gated_errors, hidden, out=gated_errors).T, slopes.gates)
+        hidden_errors += scratch.product("spare", levels[0].odds.T, layers.outputs[0])
+        hidden_errors *= hidden > 0
+        slopes.mixing[:] = hidden_errors.T @ windows
+        _sum_by(levels[0].nodes, hidden_errors.T, slopes.hidden_bias)
+
+        window_errors = scratch.product("windows", layers.mixing.T, hidden_errors.T)
+        vector_errors = np.zeros((self.embedding, len(inputs)), windows.dtype)
+        by_place = window_errors.reshape(-1, self.embedding, len(targets))
+        for of_neighbours, errors in zip(self._neighbours(vector_errors), by_place, strict=True):
+            of_neighbours += errors
+        _sum_by(inputs, vector_errors, slopes.table)
+
+    def _neighbours(self, batch: np.ndarray) -> list[np.ndarray]:
+        """A view of a batch from each place of the window. The token's own place is left out: that is the mask."""
+        tokens = batch.shape[-1] - 2 * self.reach
+        return [batch[..., start : start + tokens] for start in range(2 * self.reach + 1) if start != self.reach]
 
     def _batches(self, length: int) -> list[tuple[slice, slice]]:
         starts = range(self.reach, length - self.reach, self.batch_tokens)
@@ -153,10 +205,11 @@ def _entries(rows: np.ndarray) -> np.ndarray:
     return rows * len(rows) + np.arange(len(rows))
 
 
-def _sums_by(keys: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
-    """The sum of the columns of each of ``size`` keys. For a few keys, a matrix product is the faster way."""
-    if size <= 32:
-        return columns @ np.eye(size, dtype=columns.dtype).take(keys, axis=0)
-    sums = np.zeros((len(columns), size), columns.dtype)
-    np.add.at(sums.reshape(-1), (size * np.arange(len(columns))[:, None] + keys).reshape(-1), columns.reshape(-1))
-    return sums
+def _sum_by(keys: np.ndarray, columns: np.ndarray, sums: np.ndarray) -> None:
+    """Overwrite a layer with the sum of each key's ``columns``. For a few keys, a matrix product is the faster way."""
+    if sums.shape[1] <= 32:
+        sums[:] = columns @ np.eye(sums.shape[1], dtype=sums.dtype).take(keys, axis=0)
+        return
+    sums[:] = 0
+    for totals, values in zip(sums, columns, strict=True):
+        np.add.at(totals, keys, values)

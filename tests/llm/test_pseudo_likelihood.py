@@ -60,6 +60,16 @@ def test_the_gradient_matches_finite_differences(parameters):
     assert SMALL.gradient(parameters, INPUTS, TARGETS[2:-2]) == pytest.approx(slopes, abs=1e-5)
 
 
+def test_training_in_reused_arrays_equals_plain_adagrad_over_a_full_and_a_short_batch(parameters):
+    expected, squares = parameters.copy(), np.ones_like(parameters)
+    for start, end in ((2, 6), (6, 9)):
+        gradient = SMALL.gradient(expected, INPUTS[start - 2 : end + 2], TARGETS[start:end])
+        squares = squares + gradient**2
+        expected = expected - SMALL.rate * gradient / np.sqrt(squares)
+    SMALL.train(parameters, np.ones_like(parameters), INPUTS, TARGETS)
+    assert parameters == pytest.approx(expected, rel=1e-12)
+
+
 def test_chances_add_up_to_one_and_a_token_is_masked_from_itself(parameters):
     def chances(inputs: np.ndarray) -> list[float]:
         return [math.exp(SMALL.log_chances(parameters, inputs, np.full(len(inputs), leaf))[5]) for leaf in range(24)]
