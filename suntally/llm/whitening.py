@@ -8,17 +8,18 @@ A vector takes part unless it is null or empty, holds a null or a value whose sq
 length from most others. Repeated rows count each time, and ids play no part.
 """
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
 
+from suntally.llm.arrays import bounds_of, group_sums
 from suntally.llm.eigen import eigenpairs
 from suntally.llm.sums import BLOCKS, as_blocks, sum_blocks
 
@@ -54,17 +55,9 @@ class Whitening(NamedTuple):
 
 def moments(embeddings: DataFrame, column: str = "embedding") -> Moments:
     """The moments of all vectors that take part. Without any, the count is 0 and there are no dimensions."""
-    sizes = embeddings.where(_finite(column)).select(F.size(column).alias("size"))
-    dimensions = sizes.select(F.mode("size", deterministic=True)).first()[0]
-    if dimensions is None:
-        return Moments(0, [], np.zeros((0, 0)))
-
-    vectors = _taking_part(embeddings, column, dimensions).select(F.col(column).alias("vector"))
-    whole = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
-    total = F.sum(F.col("col").cast("decimal(38,0)" if whole else "double"))
-    by_dimension = sorted(vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.count("*"), total).collect())
-    first = Moments(by_dimension[0][1], [int(row[2]) if whole else row[2] for row in by_dimension], np.zeros((0, 0)))
-    return first._replace(covariance=_covariance(vectors, first.mean, first.count))
+    vectors = embeddings.select(F.col(column).alias("vector"))
+    first = Moments(*_count_and_sums(vectors), np.zeros((0, 0)))
+    return first._replace(covariance=_covariance(vectors, first.mean, first.count)) if first.count else first
 
 
 def fit_whitening(embeddings: DataFrame, components: int | None = None, column: str = "embedding") -> Whitening:
@@ -89,10 +82,12 @@ def whiten(embeddings: DataFrame, model: Whitening, column: str = "embedding") -
 
     @F.arrow_udf("array<double>")
     def whitened(vectors: pa.Array) -> pa.Array:
-        values = _centred(vectors, mean) @ shared.value
-        return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+        taking_part = _usable_lengths(vectors) == len(mean)
+        values = (_matrix(vectors, taking_part, len(mean)) - mean) @ shared.value
+        offsets = pa.array(bounds_of(taking_part * values.shape[1]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, values.ravel(), mask=pa.array(~taking_part))
 
-    return _taking_part(embeddings, column, len(mean)).withColumn("whitened", whitened.asNondeterministic()(column))
+    return embeddings.withColumn("whitened", whitened.asNondeterministic()(column)).where("whitened IS NOT NULL")
 
 
 def identity_error(whitened: DataFrame, column: str = "whitened") -> float:
@@ -101,18 +96,46 @@ def identity_error(whitened: DataFrame, column: str = "whitened") -> float:
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
-def _finite(column: str) -> Column:
-    # A search for NaN also gives no answer for an array that holds a null.
-    in_range = (F.array_max(column) < _LARGEST_VALUE) & (F.array_min(column) > -_LARGEST_VALUE)
-    return ~F.array_contains(column, math.nan) & in_range
+def _usable_lengths(vectors: pa.Array) -> np.ndarray:
+    """Each vector's length, or -1 if it is null or empty or holds an unusable value."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    flaws = group_sums(~(np.abs(values, dtype=np.float64) < _LARGEST_VALUE), lengths)
+    return np.where(flaws | (lengths == 0), -1, lengths)
+
+
+def _matrix(vectors: pa.Array, chosen: np.ndarray, length: int) -> np.ndarray:
+    return vectors.filter(chosen).flatten().to_numpy().reshape(chosen.sum(), length)
 
 
-def _taking_part(embeddings: DataFrame, column: str, dimensions: int) -> DataFrame:
-    return embeddings.where((F.size(column) == dimensions) & _finite(column))
+def _count_and_sums(vectors: DataFrame) -> tuple[int, list[int] | list[float]]:
+    """The number and the sums of the vectors of the commonest length. All lengths are summed in the same pass."""
+    whole = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
+    numbers = dict.fromkeys(["length", "count", "dimension"], pa.int64())
+    schema = pa.schema(numbers | {"total": pa.decimal128(38) if whole else pa.float64()})
+
+    def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = _usable_lengths(batch["vector"])
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                values = _matrix(batch["vector"], lengths == length, length)
+                totals = _exact_sums(values) if whole else values.sum(axis=0, dtype=np.float64)
+                yield pa.record_batch([[length] * length, [len(values)] * length, range(length), totals], schema)
+
+    partial_sums = vectors.mapInArrow(batch_sums, from_arrow_schema(schema))
+    sums = partial_sums.groupBy("length", "dimension").agg(*(F.sum(name).alias(name) for name in ("count", "total")))
+    by_length = sums.groupBy("length", "count").agg(F.collect_list(F.struct("dimension", "total")).alias("totals"))
+    commonest = by_length.orderBy(F.desc("count"), "length").first()
+    if commonest is None:
+        return 0, []
+    return commonest["count"], [int(total) if whole else total for _, total in sorted(commonest["totals"])]
 
 
-def _centred(vectors: pa.Array, mean: np.ndarray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), len(mean)) - mean
+def _exact_sums(values: np.ndarray) -> list[int]:
+    """The column sums of whole numbers. Their upper and lower halves are added apart, so that neither overflows."""
+    values = values.astype(np.int64, copy=False)
+    upper, lower = (half.sum(axis=0).astype(object) for half in (values >> 32, values & 0xFFFFFFFF))
+    return ((upper << 32) + lower).tolist()
 
 
 def _covariance(vectors: DataFrame, mean: np.ndarray, count: int) -> np.ndarray:
@@ -122,7 +145,7 @@ def _covariance(vectors: DataFrame, mean: np.ndarray, count: int) -> np.ndarray:
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((size + 1, size))
         for batch in batches:
-            centred = _centred(batch["vector"], mean)
+            centred = _matrix(batch["vector"], _usable_lengths(batch["vector"]) == size, size) - mean
             sums[:-1] += centred.T @ centred
             sums[-1] += centred.sum(axis=0)
         yield as_blocks(TaskContext.get().partitionId(), sums)

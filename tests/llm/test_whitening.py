@@ -6,6 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from suntally.llm import plans, sums
 from suntally.llm.eigen import eigenpairs, refine, rough_eigenvectors
@@ -88,6 +89,28 @@ def test_a_huge_offset_and_uneven_scales_cost_no_accuracy(spark, parts):
     assert len(model.variances) == 100 and identity_error(whiten(rows, model)) < 1e-8
 
 
+def test_sums_of_whole_numbers_are_exact_beyond_64_bits(spark):
+    usable = [[2**63 - 1 - number, -(2**63) + number, number - 3] for number in range(7)]
+    rows = spark.createDataFrame([(vector,) for vector in (*usable, [1, None, 3], None)], "embedding array<long>")
+    assert moments(rows.coalesce(1))[:2] == (7, [sum(column) for column in zip(*usable)])
+
+
+def test_the_shorter_of_two_equally_common_lengths_is_fitted(spark):
+    assert moments(embeddings_of(spark, [[1, 2, 3], [1, 2], [4, 5, 6], [3, 5], [9]]))[:2] == (2, [4, 7])
+
+
+def test_a_fit_works_out_each_vector_twice(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("array<double>")
+    def counted(vectors: pa.Array) -> pa.Array:
+        seen.add(len(vectors))
+        return vectors
+
+    fit_whitening(embeddings_of(spark, np.eye(5)).select(counted("embedding").alias("embedding")))
+    assert seen.value == 10
+
+
 def test_odd_rows_take_no_part_and_flat_directions_are_left_out(spark):
     usable = [[0, 0, 0.1], [2, 0, 0.1], [2, 0, 0.1], [0, 4, 0.1]]
     odd = [None, [], [1, 2], [1, None, 3], [math.nan, 0, 0], [math.inf, 0, 0], [1e300, 0, 0]]
