@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.functions import ColumnOrName
-from suntally.functions.clock import DAY, MICROSECOND, to_micros
+from suntally.functions.clock import DAY, MINUTE, floor_time, to_micros
 from suntally.operators.ranges import with_day
 from suntally.schemas import SITE_DAY
 from suntally.session import broadcast_if_small
@@ -47,13 +47,25 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: ColumnOrName, *totals
 
 
 def with_blocks(readings: DataFrame) -> DataFrame:
-    """Add ``block``: a site's date, cut into equal spans of time where it has more than ``BLOCK_ROWS`` readings."""
-    dated, at, whole_day = with_day(readings), to_micros("sample"), F.lit(DAY // MICROSECOND)
-    span = F.ceil((F.max(at) - F.min(at) + 1) / F.count("*") * BLOCK_ROWS)
-    spans = dated.groupBy(*SITE_DAY).agg(F.when(F.count("*") > BLOCK_ROWS, span).alias("_span"))
-    block = at - F.pmod(at, whole_day) % F.coalesce("_span", whole_day)
-    busy = broadcast_if_small(spans.dropna())
-    return dated.join(busy, SITE_DAY, "left").select(*dated.columns, block.alias("block"))
+    """Add ``block``: a site's date, cut about every ``BLOCK_ROWS`` readings where it has more.
+
+    The cuts follow the number of readings in each minute, so a burst is divided however quiet the rest of its date is.
+    """
+    dated, at, midnight = with_day(readings), to_micros("sample"), to_micros(floor_time("sample", DAY))
+    busy = broadcast_if_small(dated.groupBy(*SITE_DAY).count().where(F.col("count") > BLOCK_ROWS))
+    if busy.isEmpty():
+        return dated.withColumn("block", midnight)
+
+    timed, site_minute = dated.withColumn("_minute", floor_time("sample", MINUTE)), [*SITE_DAY, "_minute"]
+    minutes = (
+        timed.join(busy, SITE_DAY, "left_semi")
+        .groupBy(*site_minute)
+        .agg(F.count("*").alias("_rows"), F.min(at).alias("_first"), (F.max(at) - F.min(at) + 1).alias("_span"))
+        .withColumn("_before", F.sum("_rows").over(Window.partitionBy(*SITE_DAY).orderBy("_minute")) - F.col("_rows"))
+    )
+    rank = F.col("_before") + (at - F.col("_first")) / F.col("_span") * F.col("_rows")
+    block = midnight + F.zeroifnull(F.floor(rank / BLOCK_ROWS))
+    return timed.join(broadcast_if_small(minutes), site_minute, "left").select(*dated.columns, block.alias("block"))
 
 
 def with_neighbours(

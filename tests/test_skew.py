@@ -82,6 +82,14 @@ def test_a_single_busy_date_is_spread_over_the_tasks(spark, monkeypatch, job):
     assert is_balanced(JOBS[job](*(busy_site(spark, feed, "SECOND") for feed in (METER, INVERTER))))
 
 
+def test_a_burst_on_an_otherwise_quiet_date_is_cut_into_even_blocks_in_order_of_time(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", ROWS // 50)
+    readings = busy_site(spark, INVERTER, "MILLISECOND").union(busy_site(spark, INVERTER))
+    blocks = ordering.with_blocks(readings).select("sample", "block").toPandas().sort_values("sample")["block"]
+    assert len(blocks) == 2 * ROWS and blocks.is_monotonic_increasing
+    assert blocks.value_counts().max() <= 1.1 * ordering.BLOCK_ROWS
+
+
 def test_a_burst_of_readings_within_two_minutes_is_matched_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(ordering, "BLOCK_ROWS", ROWS // 50)
     balance = slots.nearest_power_balance(*(busy_site(spark, feed, "MILLISECOND") for feed in (METER, INVERTER)))
