@@ -92,11 +92,14 @@ class Cascade:
         """The winning values for each of all ``elements`` of a page, in their order.
 
         Each element hands on the steps that it matched to its children and later siblings, so no selector backtracks.
+        Only the steps of the current element's ancestors are remembered.
         """
         reached = {None: dict.fromkeys(" >+~", _NONE)}
         for element in elements:
             ranked = []
             if self._steps:
+                while next(reversed(reached)) is not element.parent:
+                    reached.popitem()
                 matched = self._matched(element, before := reached[element.parent])
                 reached[element] = {" ": _with(before[" "], matched), ">": matched, "+": _NONE, "~": _NONE}
                 before.update({"+": matched, "~": _with(before["~"], matched)})

@@ -1,6 +1,7 @@
 """The elements of a page, and the CSS selectors that pick some of them."""
 
 import re
+import sys
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -33,18 +34,23 @@ _NEVER = "active focus focus-visible focus-within hover target visited after bef
 _STATES = {"checked": ("checked", "selected"), "disabled": ("disabled",), "link": ("href",), "open": ("open",)}
 
 
+def parse_attributes(markup: str) -> dict[str, str]:
+    """The attributes in a start tag, by lower-cased name. The first of a repeated name counts."""
+    return {sys.intern(name.lower()): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(markup))}
+
+
 class Element:
     """``shown`` is false if it takes no room at all; ``visible`` is false if only its own text is not drawn.
 
     ``tally`` counts its child elements, in all under ``*`` and by tag, and ``places`` has its own numbers among those.
+    Elements may share their ``attributes``, which must therefore never be changed in place.
     """
 
     __slots__ = ("attributes", "children", "display", "parent", "places", "shown", "tag", "tally", "visible")
 
-    def __init__(self, tag: str, markup: str = "", parent: "Element | None" = None):
-        self.tag, self.parent, self.children, self.tally = tag, parent, [], {}
-        self.display, self.shown, self.visible = "", True, True
-        self.attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(markup))}
+    def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None" = None):
+        self.tag, self.parent, self.children, self.tally = sys.intern(tag), parent, [], {}
+        self.attributes, self.display, self.shown, self.visible = attributes, "", True, True
         siblings = parent.tally if parent else {}
         self.places = siblings["*"], siblings[tag] = siblings.get("*", 0) + 1, siblings.get(tag, 0) + 1
 

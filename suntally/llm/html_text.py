@@ -32,7 +32,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Scripts, comments, and whatever an attribute or the cascade of the page's own styles hides are left out. Broken
     markup never fails, and the text grows in proportion to the page, whatever its tables span. A null or empty page has
     an empty text and a null title. Repeated rows and null ids are rendered like the rest, and columns other than
-    ``page_id`` and ``html`` are ignored. A page's whole tree is held in memory, at about 1 KB an element.
+    ``page_id`` and ``html`` are ignored. A page's whole tree is held in memory, at about 600 bytes an element.
     """
 
     @F.arrow_udf("title string, text string")
@@ -134,7 +134,7 @@ def _whole_number(element: Element, attribute: str, default: int) -> int:
 
 def _table(table: Element) -> str:
     """Rows with their cells in columns. The caption, and text that stands in no cell, come above them."""
-    above = Element("div")
+    above = Element("div", {})
 
     def parts(parent: Element, tags: frozenset[str] | set[str]) -> list[Element]:
         above.children += [child for child in parent.children if getattr(child, "tag", None) not in tags]

@@ -2,10 +2,11 @@
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html import unescape
 
 from suntally.llm.css_cascade import Cascade, hides
-from suntally.llm.css_selectors import Element
+from suntally.llm.css_selectors import Element, parse_attributes
 
 
 def _names(names: str) -> frozenset[str]:
@@ -48,6 +49,8 @@ _IMPLIED_ENDS = {
 }
 # As in browsers, elements nested deeper than this become siblings. No text is lost.
 _DEEPEST = 200
+# Elements share their attributes with any of so many recent start tags that reads the same.
+_REMEMBERED_TAGS = 4096
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
@@ -64,10 +67,11 @@ class Page:
 
     def __init__(self, html: str):
         html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
-        root = Element("html")
-        self.title, self.body = None, Element("body", parent=root)
+        root = Element("html", {})
+        self.title, self.body = None, Element("body", {}, root)
         self._elements, self._cascade = [root, self.body], Cascade()
         self._open, self._open_count = [self.body], Counter()
+        self._attributes = lru_cache(_REMEMBERED_TAGS)(parse_attributes)
         self._build(_ENDLESS_REFERENCE.sub("\ufffd", html))
         self._prune()
 
@@ -100,7 +104,7 @@ class Page:
         """Adds an element, and says whether it stays open."""
         if tag in ("html", "body"):
             implied = self._elements[tag == "body"]
-            implied.attributes = Element(tag, markup).attributes | implied.attributes
+            implied.attributes = self._attributes(markup) | implied.attributes
         if tag in ("html", "head", "body", "colgroup") or tag in _TABLE_PARTS and not self._open_count["table"]:
             return False
         if tag in BLOCKS and self._open_count["p"]:
@@ -114,7 +118,7 @@ class Page:
         elif tag == "tr" and self._open[-1].tag == "table":
             self._start("tbody", "")
 
-        element = Element(tag, markup, self._open[-1])
+        element = Element(tag, self._attributes(markup), self._open[-1])
         self._elements.append(element)
         self._open[min(len(self._open), _DEEPEST) - 1].children.append(element)
         if tag in _VOID or markup.endswith("/") and (tag in ("svg", "math") or self._in_drawing()):

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -169,6 +170,16 @@ def test_very_deep_nesting_keeps_all_text(opening):
     assert text_of(f"{opening}x" * 3000).count("x") == 3000
 
 
+def test_a_large_styled_page_takes_a_few_hundred_bytes_an_element():
+    source = "<style>.row .note{display:none}</style>" + '<div class="row">a<span class="note">b</span></div>' * 10_000
+    tracemalloc.start()
+    try:
+        text, (_, peak) = text_of(source), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert text.split("\n") == ["a"] * 10_000 and peak / 20_000 < 500
+
+
 def test_the_sample_pages_keep_exactly_their_visible_words(spark, sample_dir, tmp_path):
     sources = dict(plans.read_table(spark, sample_dir, "pages").select("page_id", "html").collect())
     main(["page-texts", "--corpus", sample_dir, "--output", f"{tmp_path}/texts"])
