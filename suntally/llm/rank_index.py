@@ -43,13 +43,22 @@ def unit_count(index: Column) -> Column:
 
 
 def end_of_unit(index: Column, rank: Column) -> Column:
-    """How many UTF-8 bytes the first ``rank`` units have, for a rank from 0 to ``unit_count``."""
+    """How many UTF-8 bytes the first ``rank`` units have, for a rank from 0 to ``unit_count``.
 
-    def by_last_segment(earlier: Column, segment: Column) -> Column:
-        steps = rank - segment["rank"]
-        return F.when(steps >= 0, segment["offset"] + F.floor(segment["slope"] * steps)).otherwise(earlier)
+    A binary search finds the rank's segment, one bit of its number at a time.
+    """
+    segments = index["segments"]
+
+    def advanced(number: Column, bit: Column) -> Column:
+        further = number + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(segments, further)["rank"] <= rank, further).otherwise(number)
+
+    def prediction(number: Column) -> Column:
+        segment = F.get(segments, number)
+        return segment["offset"] + F.floor(segment["slope"] * (rank - segment["rank"]))
 
-    predicted = F.aggregate(index["segments"], F.lit(0).cast("long"), by_last_segment)
+    bits = F.sequence(F.log2(F.size(segments)).cast("int"), F.lit(0), F.lit(-1))
+    predicted = F.aggregate(bits, F.lit(0), advanced, prediction)
     residual = F.conv(F.hex(F.substring(index["residuals"], rank.cast("int"), 1)), 16, 10).cast("long") - ERROR_BOUND
     return F.when(rank > 0, predicted + residual).otherwise(0).cast("int")
 

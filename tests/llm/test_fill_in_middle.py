@@ -52,6 +52,14 @@ def test_every_rank_leads_to_its_exact_boundary(spark, unit):
     assert dict(found) == {key: list(accumulate(map(len, each), initial=0)) for key, each in units.items()}
 
 
+def test_every_line_of_a_text_with_thousands_of_segments_is_looked_up(spark):
+    text, index = ragged_lines(7, 30_000), F.col("index")
+    ends = F.transform(F.sequence(F.lit(1), unit_count(index)), lambda rank: end_of_unit(index, rank))
+    indexed = documents(spark, {1: text}).withColumn("index", boundary_index())
+    segments, found = indexed.select(F.size(index["segments"]), ends).first()
+    assert segments > 8192 and found == list(accumulate(map(len, text.encode().splitlines(keepends=True))))
+
+
 def test_lines_of_similar_lengths_need_few_segments(spark):
     draw = random.Random(0)
     text = "".join("x" * draw.randint(20, 60) + "\n" for _ in range(10_000))
