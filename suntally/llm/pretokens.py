@@ -44,9 +44,11 @@ class PreTokenizer:
 
     A pre-token is a run of letters, digits or symbols with the white space before it. Apostrophes, combining marks
     and special strings stay attached to their surroundings, and the tokenizer sorts them out.
+
+    ``room`` multiplies how much text is remembered and encoded at a time. It trades memory for speed, not for ids.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, room: int = 1):
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -56,17 +58,17 @@ class PreTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id, self._bytes_of_id = max(vocabulary.values()), _bytes_of_id(self._tokenizer, vocabulary)
         self._kinds: dict[str, int] = {}
-        self._remembered = _remembered([], [])
+        self._room, self._remembered = room, _remembered([], [])
         release_memory()
 
     def encode_texts(
         self, texts: pa.Array, end_id: int, dtype: str = "<u4"
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For a few rows at a time, the ids of their texts, each followed by ``end_id``, and how many each has."""
-        for rows in row_ranges(texts, _ENCODED_BYTES):
+        for rows in row_ranges(texts, self._room * _ENCODED_BYTES):
             parts, part_counts = self.parts(texts[rows])
             closing, ids, sizes = np.isin(np.arange(len(parts)), part_counts.cumsum() - 1), [], []
-            for some in row_ranges(parts, _ENCODED_BYTES):
+            for some in row_ranges(parts, self._room * _ENCODED_BYTES):
                 distinct, order, counts = self.split(parts[some])
                 words = self.ids_of(distinct).take(order)
                 sizes.append(group_sums(words.value_lengths().to_numpy(), counts, np.int64))
@@ -123,7 +125,7 @@ class PreTokenizer:
 
     def ids_of(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each of the ``distinct`` pre-tokens. Only those not met lately are encoded."""
-        if self._remembered["pre_token"].nbytes > _REMEMBERED_BYTES:
+        if self._remembered["pre_token"].nbytes > self._room * _REMEMBERED_BYTES:
             self._remembered = _remembered([], [])
         # The remembered ones are looked up among the fewer new ones, which keeps the hash table small.
         places = pc.index_in(self._remembered["pre_token"], distinct).fill_null(-1).to_numpy()

@@ -19,7 +19,7 @@ from itertools import accumulate, groupby, islice, pairwise
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -38,6 +38,8 @@ _ENTRIES = pa.schema(
 )
 _HEADER = "<q?B"
 _ENTRIES_PER_BATCH, _READ_BYTES, _TASK_BYTES = 4096, 1 << 20, 128 << 20
+# Writing needs little other memory, so the tokenizer gets this many times its usual room.
+_TOKENIZER_ROOM = 4
 
 
 def write_token_files(
@@ -54,7 +56,8 @@ def write_token_files(
         raise FileExistsError(f"{folder} is not empty")
     order = ["doc_id", F.xxhash64("text")]
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    write = partial(_write, folders.full_address(spark, folder), read_tokenizer(tokenizer_path), end_id, file_bytes)
+    tokenizer = spark.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_path)})
+    write = partial(_write, folders.full_address(spark, folder), tokenizer, end_id, file_bytes)
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     with small_batches(spark):
         entries = materialize(ordered.mapInArrow(write, from_arrow_schema(_ENTRIES)))
@@ -103,11 +106,19 @@ def _file_system(address: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
 
 
+def _splitter(tokenizer: Broadcast) -> PreTokenizer:
+    """The worker's splitter. It is kept in the worker's copy of the broadcast, so later tasks find its words known."""
+    held = tokenizer.value
+    if "splitter" not in held:
+        held["splitter"] = PreTokenizer(held["definition"], _TOKENIZER_ROOM)
+    return held["splitter"]
+
+
 def _write(
-    address: str, definition: str, end_id: int, file_bytes: int, batches: Iterator[pa.RecordBatch]
+    address: str, tokenizer: Broadcast, end_id: int, file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     task, (system, folder) = TaskContext.get(), _file_system(address)
-    placed = _placed(_records(PreTokenizer(definition), end_id, batches), task.partitionId(), file_bytes)
+    placed = _placed(_records(_splitter(tokenizer), end_id, batches), task.partitionId(), file_bytes)
     for name, records in groupby(placed, lambda item: item[0]["file"]):
         draft = f"{folder}/.{name}.{task.taskAttemptId()}"
         system.create_dir(folder)

@@ -122,16 +122,18 @@ def test_the_plan_equals_the_tokenizer_across_many_tasks(spark, sample_dir, samp
 
 def test_a_task_that_is_lost_midway_and_repeated_leaves_each_record_once(tmp_path, monkeypatch):
     batch = pa.record_batch({"doc_id": sorted(TEXTS), "text": [TEXTS[doc_id] for doc_id in sorted(TEXTS)]})
+    tokenizer = SimpleNamespace(value={"definition": read_tokenizer(tokenizer_path())})
 
     def attempt(number: int):
         task = SimpleNamespace(partitionId=lambda: 0, taskAttemptId=lambda: number)
         monkeypatch.setattr(TaskContext, "get", lambda: task)
-        return token_files._write(tmp_path.as_uri(), read_tokenizer(tokenizer_path()), 0, 4000, iter([batch]))
+        return token_files._write(tmp_path.as_uri(), tokenizer, 0, 4000, iter([batch]))
 
     lost = attempt(0)
     assert len(next(lost)) + len(next(lost)) < len(TEXTS)
     assert sum(map(len, attempt(1))) == len(TEXTS)
-    assert [doc_id for doc_id, _ in plain_read(tmp_path)] == sorted(TEXTS)
+    assert plain_read(tmp_path) == [(doc_id, [*library_ids(TEXTS[doc_id]), 0]) for doc_id in sorted(TEXTS)]
+    assert token_files._splitter(tokenizer) is token_files._splitter(tokenizer)
 
 
 def test_odd_rows(spark, tmp_path):
