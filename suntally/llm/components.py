@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from suntally.llm.joins import shuffled_join
 from suntally.operators.groups import summaries
 from suntally.session import materialize
 
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def with_root(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
     """``rows`` with a column ``name`` that holds the root of their column ``node``."""
-    joined = rows.join(components.toDF(node, "_root"), node, "left")
+    joined = shuffled_join(rows, components.toDF(node, "_root"), node, "left")
     return joined.withColumn(name, F.coalesce("_root", node)).drop("_root")
 
 
@@ -32,7 +33,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(summaries(edges, "node", smallest=F.min("neighbour")), "node")
+    return shuffled_join(edges, summaries(edges, "node", smallest=F.min("neighbour")), "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,10 +1,18 @@
-"""Filters by a table of ids, which spare the corpus a shuffle when that table proves to be small."""
+"""Joins that broadcast only what has been counted and proves to be small."""
 
 from pyspark.sql import DataFrame
 
 from suntally.session import broadcast_if_small
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join of two tables that both grow with the corpus, so that neither may be broadcast.
+
+    Left alone, Spark broadcasts a table by the size of its compressed files, however many rows they explode into.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose ``doc_id`` is in ``ids``."""
     return _filter_by_id(documents, ids, "left_semi")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from suntally.llm.arrays import STRIDE, bounds_of, combine, group_sums, list_array, mix, owners, places
 from suntally.llm.components import connected_components, with_root
 from suntally.llm.darts import dart_signatures
-from suntally.llm.joins import with_ids, without_ids
+from suntally.llm.joins import shuffled_join, with_ids, without_ids
 from suntally.llm.text import ALONE, UNSPACED, Window, per_text, small_batches, windows
 from suntally.operators.groups import summaries
 from suntally.session import materialize
@@ -73,7 +73,7 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, width:
     if hidden is not None:
         classes = connected_components(classes.union(hidden))
 
-    copies = sketches.join(originals.select("digest", F.col("doc_id").alias("original")), "digest")
+    copies = shuffled_join(sketches, originals.select("digest", F.col("doc_id").alias("original")), "digest")
     members = with_root(copies.select("doc_id", "original"), classes, "original", "class_id")
     once = members.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     return once.withColumn("duplicate", F.col("doc_id") != F.col("class_id"))
@@ -163,12 +163,12 @@ def _shared_buckets(originals: DataFrame, bands: int) -> DataFrame:
         F.xxhash64("band", band).alias("bucket"), "doc_id", lightness.alias("lightness")
     )
     buckets = summaries(entries, "bucket", leader=F.min_by("doc_id", "lightness"), members=F.count("*"))
-    return entries.drop("lightness").join(buckets.where(F.col("members") > 1), "bucket")
+    return shuffled_join(entries.drop("lightness"), buckets.where(F.col("members") > 1), "bucket")
 
 
 def _links_to_leaders(buckets: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     pairs = buckets.select("doc_id", "leader").where(F.col("doc_id") != F.col("leader")).distinct()
-    both = pairs.join(bags, "doc_id").join(bags.toDF("leader", "leader_bag"), "leader")
+    both = shuffled_join(shuffled_join(pairs, bags, "doc_id"), bags.toDF("leader", "leader_bag"), "leader")
     overlap = F.size(F.array_intersect("bag", "leader_bag"))
     return both.where(_similar(overlap, F.size("bag") + F.size("leader_bag"), threshold)).select("doc_id", "leader")
 
@@ -184,7 +184,7 @@ def _links_past_leaders(buckets: DataFrame, bags: DataFrame, threshold: float) -
     if contested.isEmpty():
         return None
     occurrences = (
-        bags.join(contested.select("doc_id", "class_id").distinct(), "doc_id")
+        shuffled_join(bags, contested.select("doc_id", "class_id").distinct(), "doc_id")
         .withColumn("weight", F.size("bag"))
         .select("doc_id", "class_id", "weight", F.explode("bag").alias("shingle"))
     )
@@ -197,8 +197,9 @@ def _links_past_leaders(buckets: DataFrame, bags: DataFrame, threshold: float) -
     still_open = materialize(_across_classes(_able_to_link(contested, suspects, threshold), "bucket"))
     if still_open.isEmpty():
         return None
-    stars = still_open.join(summaries(still_open, "bucket", first=F.min("doc_id")), "bucket").select("doc_id", "first")
-    compared = suspects.join(still_open, "doc_id", "left_semi")
+    firsts = summaries(still_open, "bucket", first=F.min("doc_id"))
+    stars = shuffled_join(still_open, firsts, "bucket").select("doc_id", "first")
+    compared = shuffled_join(suspects, still_open, "doc_id", "left_semi")
     tiles = _tiles(materialize(with_root(compared, connected_components(stars), "doc_id", "crowd")))
 
     def spanning_links(tile: pa.Table) -> pa.Table:
@@ -210,8 +211,8 @@ def _links_past_leaders(buckets: DataFrame, bags: DataFrame, threshold: float) -
 def _able_to_link(buckets: DataFrame, suspects: DataFrame, threshold: float) -> DataFrame:
     """The suspects in each bucket who would be similar to the lightest one there if it had all that they share."""
     sizes = suspects.select("doc_id", "weight", F.size("shared").alias("shared"))
-    entries = buckets.select("bucket", "doc_id", "class_id").join(sizes, "doc_id")
-    rivals = entries.join(summaries(entries, "bucket", lightest=F.min("weight")), "bucket")
+    entries = shuffled_join(buckets.select("bucket", "doc_id", "class_id"), sizes, "doc_id")
+    rivals = shuffled_join(entries, summaries(entries, "bucket", lightest=F.min("weight")), "bucket")
     # Stored, because Spark does not split a join whose partitioning the next step would reuse.
     return materialize(rivals.where(_similar(F.col("shared"), F.col("weight") + F.col("lightest"), threshold)))
 
@@ -219,7 +220,7 @@ def _able_to_link(buckets: DataFrame, suspects: DataFrame, threshold: float) ->
 def _across_classes(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in more than one class."""
     mixed = summaries(rows, key, mixed=F.min("class_id") != F.max("class_id")).where("mixed")
-    return rows.join(mixed, key, "left_semi")
+    return shuffled_join(rows, mixed, key, "left_semi")
 
 
 def _tiles(suspects: DataFrame) -> DataFrame:
@@ -245,7 +246,7 @@ def _tiles(suspects: DataFrame) -> DataFrame:
     opened, closed = F.col("open_blocks"), F.col("settled_blocks")
     block = F.when(settled, opened + F.pmod(draw, closed)).otherwise(F.pmod(draw, opened))
     partners = F.sequence(F.lit(0), F.when(settled, opened).otherwise(opened + closed) - 1)
-    placed = suspects.join(crowds, "crowd").withColumn("partner", F.explode(partners))
+    placed = shuffled_join(suspects, crowds, "crowd").withColumn("partner", F.explode(partners))
     # As one column, the key keeps Spark from leaving all tiles of a crowd in the task that joined it.
     tile = F.xxhash64("crowd", F.least(block, "partner"), F.greatest(block, "partner"))
     return placed.select(tile.alias("tile"), F.col("class_id").cast("long"), "weight", "shared")

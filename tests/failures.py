@@ -1,5 +1,6 @@
 """Ways to disturb and watch a job: a crash at a chosen write, the loss of executors, and a record of its reads."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -7,6 +8,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql.classic.dataframe import DataFrame
 
 from suntally.sources.tables import Table
 
@@ -56,3 +58,17 @@ def recorded_reads() -> Iterator[list[str]]:
         patch.object(DataFrameReader, "load", lambda self, paths: locations.extend(paths) or load(self, paths)),
     ):
         yield locations
+
+
+@contextmanager
+def recorded_broadcasts() -> Iterator[set[tuple[str, str]]]:
+    """Collect the first key and the type of each broadcast join that is planned for a write."""
+    joins, write = set(), DataFrame.write.fget
+
+    def recording_write(rows: DataFrame):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        joins.update(re.findall(r"BroadcastHashJoin \[(\w+).*?\], (\w+), Build", plan))
+        return write(rows)
+
+    with patch.object(DataFrame, "write", property(recording_write)):
+        yield joins

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from suntally.llm.plans import PACKING_TOKENIZER, read_table
 from suntally.session import materialize
-from tests.failures import lose_executor_data
+from tests.failures import lose_executor_data, recorded_broadcasts
 from tests.llm.corpus import documents, ids_of, odd_documents, prose
 from tests.llm.test_token_counts import library_ids
 
@@ -71,3 +71,11 @@ def test_an_empty_corpus_gives_no_sequences(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_removing_near_duplicates_broadcasts_only_counted_ids(spark, folder):
+    docs = materialize(documents(spark, CLEAN | PLANTED))
+    with recorded_broadcasts() as joins:
+        kept = materialize(corpus_pipeline.remove_near_duplicates(spark, docs, folder))
+    assert joins == {("doc_id", "LeftSemi"), ("doc_id", "LeftAnti")}
+    assert set(ids_of(kept.collect())) == {*CLEAN, 302, 303, 304}
