@@ -12,6 +12,8 @@ from suntally.llm import near_duplicates, plans
 from suntally.llm.components import connected_components
 from suntally.llm.darts import dart_signatures
 from suntally.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from suntally.session import materialize
+from tests.failures import recorded_broadcasts
 from tests.llm.corpus import LONG_TEXT, documents, ideographs, ids_of, odd_documents, prose, shingles
 
 
@@ -144,3 +146,11 @@ def test_dropping_keeps_one_row_of_each_class_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert classes_of(spark, {}) == {}
+
+
+def test_buckets_bags_and_links_are_never_broadcast_however_small_their_files_are(spark):
+    texts = {number: edited(prose(4, 150), number, 2 + number % 2) for number in range(40)}
+    with recorded_broadcasts() as joins:
+        found = materialize(near_duplicate_classes(documents(spark, texts)))
+    assert joins == {("doc_id", "LeftSemi")}
+    assert dict(found.select("doc_id", "class_id").collect()) == brute_force_classes(texts)
