@@ -58,18 +58,22 @@ def fit_secret_tagger(documents: DataFrame, bound: SampleBound = SampleBound(400
     return Crf(*fit_on_sample(documents.select("doc_id", "text"), documents.select("doc_id"), _learn, bound))
 
 
-def scan_secrets(documents: DataFrame, tagger: Crf, confidence: float = CONFIDENCE) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, tagger: Crf, confidence: float = CONFIDENCE, whole_matches: bool = False
+) -> DataFrame:
     """``doc_id`` and ``spans`` of ``kind``, ``start`` and ``end`` (code points, end exclusive) for each row.
 
     Every match of ``PATTERNS`` is listed, even where kinds overlap, and the tagger adds its spans unless a match
     covers them. They are ordered by start, then by kind. Null and empty texts have none. Repeated rows and null ids
     are scanned like the rest, and columns other than ``doc_id`` and ``text`` are ignored. Nothing is shuffled. A long
     text is tagged in windows, with the same result.
+
+    The span of an assignment is its value, or with ``whole_matches`` all from its keyword through its value.
     """
     schema = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def listed(texts: pa.Array) -> pa.Array:
-        return pa.array(_spans(tagger, confidence, texts), schema)
+        return pa.array(_spans(tagger, confidence, texts, whole_matches), schema)
 
     spans = per_text(listed, "array<struct<kind: string, start: long, end: long>>")
     return documents.select("doc_id", spans.alias("spans"))
@@ -108,18 +112,20 @@ def _redacted(tagger: Crf, confidence: float, mask: str, texts: pa.Array) -> pa.
     return pa.array([redact(text.as_py(), spans) if spans else None for text, spans in pairs], pa.string())
 
 
-def _matches(texts: pa.Array) -> list[list[Span]]:
+def _matches(texts: pa.Array, whole: bool = False) -> list[list[Span]]:
     """The matches of the patterns. Arrow's faster engine picks the few texts that Python has to search."""
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, shortest) in PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            extents = (match.span(match.lastindex) for match in re.finditer(pattern, texts[row].as_py(), re.ASCII))
-            found[row] += [Span(kind, start, end) for start, end in extents if end - start >= shortest]
+            for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
+                start, end = match.span(match.lastindex)
+                if end - start >= shortest:
+                    found[row].append(Span(kind, match.start() if whole else start, end))
     return found
 
 
-def _spans(tagger: Crf, confidence: float, texts: pa.Array) -> list[list[Span]]:
-    found = _matches(texts)
+def _spans(tagger: Crf, confidence: float, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    found = _matches(texts, whole_matches)
     for row, tagged in groupby(_tagged(tagger, confidence, texts), itemgetter(0)):
         covered = np.zeros(texts[row].as_buffer().size, bool)
         for span in found[row]:

@@ -29,7 +29,7 @@ EDGE_CASES = [
 
 def plain_scan(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
+    found = [("assign", *match.span()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -144,3 +144,10 @@ def test_a_long_text_without_spaces_does_not_bloat_the_training_examples():
 
 def test_an_empty_table_has_no_findings(spark):
     assert scan_secrets(documents(spark, {}), fit_secret_tagger(documents(spark, {}))).collect() == []
+
+
+def test_a_whole_assignment_starts_at_its_keyword_but_is_judged_by_its_value(spark, tagger):
+    rows = documents(spark, {1: f"🙂 Token = '{HEX}' password=short"})
+    for whole_matches, start in ((True, 2), (False, 11)):
+        spans = scan_secrets(rows, tagger, whole_matches=whole_matches).first().spans
+        assert [span for span in spans if span.kind != "tagged"] == [("assign", start, 35), ("hex", 11, 35)]
