@@ -4,6 +4,7 @@ Most reports start here. The reduction happens before the shuffle, and afterward
 as the calendar has dates, so windows over a site stay small however often it was polled.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,13 @@ CONSUMPTION = "import_kwh - export_kwh + generation"
 # More than this in a day points to a counter restart or glitch, not to a household.
 MAX_DAILY_KWH = 300
 
+DayJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
+
+
+def join_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    """``rows`` beside the row of ``days`` for their site and date."""
+    return rows.join(days, SITE_DAY, how)
+
 
 def meter_days(meter: DataFrame) -> DataFrame:
     """Per site and date: first and last sample, row count, and ``min_`` and ``max_`` of each counter."""
@@ -83,13 +91,12 @@ def day_baselines(meter: DataFrame) -> DataFrame:
     )
 
 
-def energy_since_midnight(readings: DataFrame, baselines: DataFrame) -> DataFrame:
+def energy_since_midnight(readings: DataFrame, baselines: DataFrame, join: DayJoin = join_days) -> DataFrame:
     """Add each counter's rise over its baseline in Wh, and ``net_wh``. Days without a baseline drop out."""
     opening = baselines.selectExpr(*SITE_DAY, *(f"{name} AS opening_{name}" for name in METER_COUNTERS))
     rises = (f"bigint(({name} - opening_{name}) * 1000) AS {name.removeprefix('k')}" for name in METER_COUNTERS)
     return (
-        with_day(readings)
-        .join(opening, SITE_DAY)
+        join(with_day(readings), opening, "inner")
         .selectExpr(*readings.columns, *rises)
         .withColumn("net_wh", F.expr("wh_in_1 + wh_in_2 - wh_out_1 - wh_out_2"))
     )

@@ -6,15 +6,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from suntally.energy.days import daily_generation, day_baselines, energy_since_midnight
+from suntally.energy.days import DayJoin, daily_generation, day_baselines, energy_since_midnight, join_days
 from suntally.energy.slots import SITE_SLOT, SLOT
 from suntally.functions.clock import HOUR, MINUTE, interval, moment, nearest_time
 from suntally.operators.ranges import TimeRange, in_range, with_day
-from suntally.schemas import INVERTER_VALUES, METER_COUNTERS, SITE_DAY, Layout
+from suntally.schemas import INVERTER_VALUES, METER_COUNTERS, Layout
 
 TRACKER_COLUMNS = ["power_dc_1", "power_dc_2", "current_dc_1", "current_dc_2", "voltage_dc_1", "voltage_dc_2"]
 DIAGNOSTICS = ["power_ac", "temperature", "voltage_ac", *TRACKER_COLUMNS]
 
+SITE_SLOT_DAY = ["site_id", "slot_day"]
+
 STATUS = Layout(
     {
         "site_id": "bigint",
@@ -59,12 +61,14 @@ def status_history(meter: DataFrame, inverter: DataFrame) -> DataFrame:
 
 
 def align_readings(
-    meter: DataFrame, inverter: DataFrame, one_per_slot: bool, since: datetime = datetime.min
+    meter: DataFrame, inverter: DataFrame, one_per_slot: bool, since: datetime = datetime.min, tasks: int | None = None
 ) -> DataFrame:
     """Each meter row in the first minute of a slot, from ``since`` on, beside the slot's inverter row.
 
     Powers change within seconds, so meter rows from the inverter row's own minute stand in if there are any.
     A meter row is swapped whole, never value by value.
+
+    Given ``tasks``, the slots also have their date, ``slot_day``, and are dealt over the tasks by it and the site.
     """
     # A slot's inverter row lies within 150 seconds of it, so these six minutes hold every meter row it can use.
     reach = F.window("sample", "6 minutes", "5 minutes", "2 minutes")
@@ -82,11 +86,14 @@ def align_readings(
 
     grid_rows = readings_where(lambda time: (F.minute(time) == F.minute("slot")) & (time >= moment(since)))
     stand_ins = readings_where(lambda time: F.minute(time) == F.minute("solar.inverter_sample"))
+    both, key = nearby.unionByName(solar, allowMissingColumns=True), SITE_SLOT
+    if tasks:
+        both = both.withColumn("slot_day", F.to_date("slot")).repartition(tasks, *SITE_SLOT_DAY)
+        key = [*SITE_SLOT_DAY, "slot"]
     return (
-        nearby.unionByName(solar, allowMissingColumns=True)
-        .groupBy(*SITE_SLOT)
+        both.groupBy(*key)
         .agg(F.min("solar").alias("solar"), F.sort_array(F.collect_list("reading")).alias("readings"))
-        .select(*SITE_SLOT, "solar.*", grid_rows.alias("grid_rows"), stand_ins.alias("stand_ins"))
+        .select(*key, "solar.*", grid_rows.alias("grid_rows"), stand_ins.alias("stand_ins"))
         .withColumn("grid_row", F.explode("grid_rows"))
         .withColumn("grid_sample", F.col("grid_row.sample"))
         .selectExpr("*", "inline(IF(size(stand_ins) > 0, stand_ins, array(grid_row)))")
@@ -94,7 +101,19 @@ def align_readings(
     )
 
 
-def fill_yield(aligned: DataFrame, generation: DataFrame) -> DataFrame:
+def join_days_in_place(tasks: int, slots: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    """``join_days`` for slots that ``align_readings`` has dealt over ``tasks``. Only ``days`` are shuffled.
+
+    A date's last minutes can serve the next date's first slot, so its row goes to the tasks of both dates.
+    """
+    renamed = days.withColumnsRenamed({"site_id": "_site_id", "day": "_day"})
+    dealt = renamed.selectExpr("*", "explode(array(_day, _day + 1)) AS _for").repartition(tasks, "_site_id", "_for")
+    # As a plain equality, the last condition would make Spark shuffle the slots by it as well.
+    matches = F.expr("site_id = _site_id AND slot_day = _for AND datediff(day, _day) = 0")
+    return slots.join(dealt.hint("merge"), matches, how).drop("_site_id", "_day", "_for")
+
+
+def fill_yield(aligned: DataFrame, generation: DataFrame, join: DayJoin = join_days) -> DataFrame:
     """Add ``generated_wh``, given the ``daily_generation``.
 
     It is the inverter row's repaired yield. Lacking one, it is the day's total once the inverter has gone off
@@ -112,17 +131,17 @@ def fill_yield(aligned: DataFrame, generation: DataFrame) -> DataFrame:
     )
     repaired = "yield_total - IF(to_date(inverter_sample) < day, opening_before, opening)"
     known = f"coalesce({repaired}, IF(last_sample < sample, generation, 0))"
-    return (
-        with_day(aligned)
-        .join(day_totals, SITE_DAY, "left")
-        .selectExpr(*aligned.columns, f"bigint({known} * 1000) AS generated_wh")
-    )
+    dated = join(with_day(aligned), day_totals, "left")
+    return dated.selectExpr(*aligned.columns, f"bigint({known} * 1000) AS generated_wh")
 
 
-def balance_slots(aligned: DataFrame, baselines: DataFrame, generation: DataFrame) -> DataFrame:
+def balance_slots(
+    aligned: DataFrame, baselines: DataFrame, generation: DataFrame, join: DayJoin = join_days
+) -> DataFrame:
     """The status of ``align_readings``, given the ``day_baselines`` and the ``daily_generation`` of their dates."""
-    return fill_yield(energy_since_midnight(with_day(aligned), baselines), generation).selectExpr(
+    return fill_yield(energy_since_midnight(with_day(aligned), baselines, join), generation, join).selectExpr(
         *SITE_SLOT,
+        *(["slot_day"] if "slot_day" in aligned.columns else []),
         "grid_sample",
         "sample AS meter_sample",
         "inverter_sample",

@@ -1,6 +1,7 @@
 """Tables that a stream revises after every batch."""
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,16 @@ class RevisedTable:
         self._revised_lately = DateMarks(spark, f"{location}/_revised.json")
 
     def read(
-        self, days: Days | Footprint | None = None, before: int | None = None, matching: DataFrame | None = None
+        self,
+        days: Days | Footprint | None = None,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        only: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """The current rows, or, for the table's writer, the rows as they stood ``before`` its current revision.
 
         ``matching`` has some of the key's columns. Only revisions that agree with one of its rows are resolved.
+        ``only`` is any other filter to apply first. It must keep all revisions of a key or none.
         """
         if before is None:
             log = self._log.read(days)
@@ -47,7 +53,7 @@ class RevisedTable:
             log = self._log.read(days).where(F.col("revision") < before)
         if matching is not None:
             log = log.join(matching, matching.columns, "left_semi")
-        return self._latest(log).where("NOT withdrawn").selectExpr(*self.layout.names)
+        return self._latest(only(log) if only else log).where("NOT withdrawn").selectExpr(*self.layout.names)
 
     def days_of(self, rows: DataFrame) -> Footprint | None:
         return self._log.days_of(rows)

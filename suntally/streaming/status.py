@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from suntally.energy.slots import SITE_SLOT
-from suntally.energy.status import STATUS, align_readings, balance_slots
+from suntally.energy.status import SITE_SLOT_DAY, STATUS, align_readings, balance_slots, join_days_in_place
 from suntally.functions.clock import MINUTE, interval, moment
 from suntally.jobs import ingest
 from suntally.operators.ranges import Footprint, days_around, footprint
+from suntally.operators.shuffles import narrowed, spread, tasks_for
 from suntally.schemas import FEEDS, INVERTER_VALUES, METER_COUNTERS, METER_VALUES, SITE_DAY, Layout
 from suntally.session import cached, local_rows
 from suntally.sources.revisions import RevisedTable
@@ -109,8 +110,8 @@ def _revise(store: Store, schedule: Schedule, readings: dict[str, DataFrame], an
             return
         around = days_around(touched, REACH_DAYS, REACH_DAYS)
         remembered = summaries.read(around - anew.keys(), before=batch_id, matching=arrived.select("site_id"))
-        with cached(_merged(arrived, remembered)) as days:
-            table.upsert(_revisions(days, store, table, batch_id), batch_id, around)
+        with cached(_merged(arrived, remembered)) as days, cached(_stale(days)) as stale:
+            table.upsert(_revisions(days, stale, store, table, batch_id), batch_id, around)
             emptied = F.expr("metered IS NULL AND last_sample IS NULL")
             summaries.upsert(days.where("stale_from IS NOT NULL").withColumn("withdrawn", emptied), batch_id, touched)
 
@@ -173,34 +174,50 @@ def _merged(arrived: DataFrame, remembered: DataFrame) -> DataFrame:
     )
 
 
-def _revisions(days: DataFrame, store: Store, table: RevisedTable, batch_id: int) -> DataFrame:
-    """The stale slots whose status differs from the stored one, which may be that of a failed attempt."""
+def _times_needed() -> tuple[Column, Column]:
+    """The first and last time of the readings that stale slots can use."""
     first = F.greatest(F.col("stale_from") - interval(NEAR), moment(datetime.min))
-    last = F.least(F.col("stale_to") + interval(NEAR), moment(datetime.max))
-    stale = (
+    return first, F.least(F.col("stale_to") + interval(NEAR), moment(datetime.max))
+
+
+def _stale(days: DataFrame) -> DataFrame:
+    """Each site and date with stale slots or with readings that they can use, and the times of those slots."""
+    return (
         days.where("stale_from IS NOT NULL")
-        .withColumn("day", F.explode(F.sequence(F.to_date(first), F.to_date(last))))
+        .withColumn("day", F.explode(F.sequence(*map(F.to_date, _times_needed()))))
         .groupBy(*SITE_DAY)
         .agg(F.min("stale_from").alias("stale_from"), F.max("stale_to").alias("stale_to"))
     )
+
+
+def _revisions(days: DataFrame, stale: DataFrame, store: Store, table: RevisedTable, batch_id: int) -> DataFrame:
+    """The stale slots whose status differs from the stored one, which may be that of a failed attempt.
+
+    The readings of stale dates are shuffled once, by site and date, and all that their slots need is brought to them.
+    """
+    first, last = _times_needed()
     day_start, day_end = F.to_timestamp_ntz("day"), F.expr("to_timestamp_ntz(day + 1) - INTERVAL 1 MICROSECOND")
     ends = F.explode(F.array(F.greatest(first, day_start), F.least(last, day_end)))
     needed = footprint(stale.select(ends.alias("time")), "time")
 
+    def on_stale_dates(rows: DataFrame) -> DataFrame:
+        return narrowed(rows, stale.select(*SITE_DAY))
+
+    meter, inverter = (on_stale_dates(store.readings(feed).read(needed)) for feed in FEEDS)
+    tasks = tasks_for(meter.select("day").union(inverter.select("day"))) or store.spark.sparkContext.defaultParallelism
+    ranges = spread(stale.withColumnRenamed("day", "slot_day"), tasks, *SITE_SLOT_DAY).hint("merge")
+
     def figures(status: DataFrame, name: str) -> DataFrame:
-        dated = status.withColumn("day", F.to_date("slot")).join(stale, SITE_DAY)
-        values = F.struct(*STATUS.names[len(SITE_SLOT) :])
+        dated, values = status.join(ranges, SITE_SLOT_DAY), F.struct(*STATUS.names[len(SITE_SLOT) :])
         return dated.where("slot BETWEEN stale_from AND stale_to").select(*SITE_SLOT, values.alias(name))
 
-    meter, inverter = (
-        store.readings(feed).read(needed).join(stale, SITE_DAY).where(F.col("sample").between(first, last))
-        for feed in FEEDS
-    )
-    baselines = days.where("metered").withColumn("day", F.date_add("day", 1))
-    generation = days.withColumn("generation", F.expr("max_yield_total - min_yield_total"))
+    baselines = on_stale_dates(days.where("metered").withColumn("day", F.date_add("day", 1)))
+    generation = on_stale_dates(days).withColumn("generation", F.expr("max_yield_total - min_yield_total"))
+    aligned = align_readings(meter, inverter, one_per_slot=True, tasks=tasks)
+    stored = table.read(needed, before=batch_id + 1, only=on_stale_dates).withColumn("slot_day", F.to_date("slot"))
     return (
-        figures(balance_slots(align_readings(meter, inverter, one_per_slot=True), baselines, generation), "new")
-        .join(figures(table.read(needed, before=batch_id + 1), "old"), SITE_SLOT, "full")
+        figures(balance_slots(aligned, baselines, generation, partial(join_days_in_place, tasks)), "new")
+        .join(figures(stored, "old"), SITE_SLOT, "full")
         .where("new IS DISTINCT FROM old")
         .selectExpr(*SITE_SLOT, "new.*", "new IS NULL AS withdrawn")
     )
