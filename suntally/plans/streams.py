@@ -10,6 +10,7 @@ from suntally.functions.clock import to_micros
 from suntally.plans import trial_store
 from suntally.schemas import ARRIVALS, FEEDS, FRAMES, LINES, METER_COUNTERS
 from suntally.sources.fleet import Fleet
+from suntally.sources.store import Store
 from suntally.streaming import arrivals, balances, ingest, sessions, snapshot, status
 from suntally.streaming.replay import Recording, replay
 
@@ -33,7 +34,7 @@ def stream_meter_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_interval_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute status table, revised by every arriving meter row."""
     fleet = Fleet(spark, data_dir)
-    store = trial_store(fleet, "meter", "inverter")
+    store = _store_with_history(fleet)
     replay(partial(status.stream_status, store=store), _arrivals(fleet))
     return status.status_table(store).read().drop("temperature", "voltage_ac", *TRACKER_COLUMNS)
 
@@ -41,7 +42,7 @@ def stream_interval_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_raw_to_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute status table, kept current from the raw captures of both devices."""
     fleet = Fleet(spark, data_dir)
-    store = trial_store(fleet, "meter", "inverter")
+    store = _store_with_history(fleet)
     replay(partial(status.stream_raw_to_status, store=store), _frames(fleet), _captures(fleet))
     return status.status_table(store).read()
 
@@ -107,6 +108,13 @@ def stream_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.audit_table(store).read().select("arrival_id", "site_id", "sample", "verdict", "too_late")
 
 
+def _store_with_history(fleet: Fleet) -> Store:
+    store = trial_store(fleet)
+    for feed in FEEDS:
+        store.readings(feed).load(fleet.readings(feed))
+    return store
+
+
 def _feed(fleet: Fleet, feed: str, *columns: str) -> Recording:
     return Recording(fleet.readings(feed), FEEDS[feed].only(*columns), to_micros("sample"))
 

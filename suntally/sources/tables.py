@@ -34,6 +34,8 @@ VERSIONS = "_versions.json"
 
 # Small subfolders cost time per file, not per byte, so their writing is not merged into a single task.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# Without a shuffle, a task sorts all that it scans.
+LOAD_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 COMPACT_FILE_BYTES = 128 << 20
@@ -146,6 +148,13 @@ class Table:
         with self._changing(self.days_of(rows) if self._versions else None):
             self._write(rows, "append")
 
+    def load(self, rows: DataFrame) -> None:
+        """``append`` of scanned files without a shuffle. Each task writes a file per subfolder, so it suits months."""
+        self.recover()
+        days = self.days_of(rows) if self._versions else None
+        with self._changing(days), settings_applied(self.spark, LOAD_SETTINGS):
+            self._write_files(self._as_stored(rows), "append")
+
     def insert_absent(self, rows: DataFrame, days: Days | None = None, keys: DataFrame | None = None) -> Insertion:
         """Add the rows whose key is not stored yet. ``rows`` holds each key once.
 
@@ -298,13 +307,20 @@ class Table:
     def _write(
         self, rows: DataFrame, mode: str, file_counts: Mapping[date | None, int] | None = None, prefix: str = "part"
     ) -> None:
+        rows = self._as_stored(rows)
+        # Unlike a plain repartition, a rebalance cuts a large date into several tasks.
+        dealt = self._dealt_into_files(rows, file_counts) if file_counts else rows.hint("rebalance", self.split)
+        self._write_files(dealt, mode, prefix)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        split = self._writable_split()
+        return self._with_day(rows.selectExpr(*self.layout.casts)).withColumn(split, F.expr(SPLIT_COLUMNS[split]))
+
+    def _write_files(self, rows: DataFrame, mode: str, prefix: str = "part") -> None:
         split = self._writable_split()
         order = dict.fromkeys([split, *(["day"] if self.layout.dated_by else []), *self.layout.key])
-        rows = self._with_day(rows.selectExpr(*self.layout.casts)).withColumn(split, F.expr(SPLIT_COLUMNS[split]))
-        # Unlike a plain repartition, a rebalance cuts a large date into several tasks.
-        dealt = self._dealt_into_files(rows, file_counts) if file_counts else rows.hint("rebalance", split)
         writer = (
-            dealt.sortWithinPartitions(*order)
+            rows.sortWithinPartitions(*order)
             .write.partitionBy(split)
             .option("partitionOverwriteMode", "dynamic")
             .option("mapreduce.output.basename", prefix)

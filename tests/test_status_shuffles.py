@@ -6,6 +6,7 @@ from functools import partial
 from suntally.operators.shuffles import narrowed
 from suntally.schemas import ARRIVALS, METER
 from suntally.session import settings_applied
+from suntally.sources.tables import Table
 from suntally.streaming import status
 from tests.builders import rows_of, table
 from tests.test_streams import Rig, arrival, assert_equals_the_backfill
@@ -38,3 +39,15 @@ def test_the_first_batch_shuffles_the_stored_readings_once(spark, store, tmp_pat
         Rig(spark, tmp_path, partial(status.stream_status, store=store), ARRIVALS).deliver(arrival("2021-06-03 12:00"))
     assert counts == [1]
     assert_equals_the_backfill(store)
+
+
+def test_loading_stores_the_rows_and_dates_of_an_append_without_a_shuffle(spark, tmp_path, monkeypatch):
+    rows = table(spark, METER, "sample kwh_in_1", ("2021-06-30 23:59:59", 1), ("2021-07-01", None))
+    appended, loaded = (Table(spark, str(tmp_path / name), METER, "month") for name in ("appended", "loaded"))
+    appended.append(rows)
+    write, written = loaded._write_files, []
+    monkeypatch.setattr(loaded, "_write_files", lambda rows, mode: written.append(rows) or write(rows, mode))
+    loaded.load(rows)
+    assert "Exchange" not in written[0]._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(loaded.read()) == rows_of(appended.read())
+    assert loaded.versions().keys() == appended.versions().keys()
