@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from suntally.functions.clock import from_micros, to_micros
 from suntally.operators.ordering import with_blocks, with_running
 from suntally.operators.ranges import with_day
+from suntally.operators.shuffles import tasks_for
 from suntally.schemas import SITE_DAY
 from suntally.session import materialize, ship_with_tasks
 
@@ -58,7 +59,8 @@ def _simplified_whole(points: DataFrame, tolerance_w: int) -> DataFrame:
 
 def _simplified_in_passes(curves: DataFrame, long: DataFrame, edge: int, tolerance_w: int) -> DataFrame:
     """Each pass follows the rule within ``edge`` points of a stretch's ends, until it makes a split between them."""
-    placed = with_running(with_blocks(curves), SITE_DAY, "block", "at", earlier={"place": (F.sum, F.lit(1))})
+    place = {"place": (F.sum, F.lit(1))}
+    placed = with_running(with_blocks(curves), SITE_DAY, "block", "at", earlier=place, tasks=tasks_for(curves))
     points, results = materialize(placed.select(*STRETCH, "place", "at", "power_ac")), []
     while not long.isEmpty():
         kept = materialize(_simplified(_outlined(points.join(long, STRETCH), edge), tolerance_w, *STRETCH, "place"))

@@ -13,6 +13,7 @@ from suntally.functions.periods import label_months, month_of
 from suntally.operators.ordering import nearest, with_blocks, with_running
 from suntally.operators.quantiles import with_ranks
 from suntally.operators.ranges import with_day
+from suntally.operators.shuffles import spread, tasks_for
 from suntally.schemas import INVERTER_VALUES, METER_COUNTERS, METER_VALUES, SITE_DAY
 
 
@@ -33,17 +34,18 @@ def reading_gaps(
     """
     series = ["site_id", "feed"]
     feeds, length = with_blocks(both_feeds(meter, inverter)), F.expr("gap_end - sample")
-    # Short intervals are only counted per length. Lengths add up to a day, so there cannot be many different ones.
+    tasks = tasks_for(both_feeds(meter, inverter))
+    # A block only counts its short intervals per length. Lengths add up to a day, so few of them can differ.
     lengths = (
-        with_running(feeds, series, "block", "sample", later={"gap_end": (F.min, "sample")})
+        with_running(feeds, series, "block", "sample", later={"gap_end": (F.min, "sample")}, tasks=tasks)
         .where("gap_end IS NOT NULL AND NOT (feed = 'inverter' AND to_date(gap_end) = date_add(day, 1))")
         .withColumns({"length": length, "gap_start": F.when(length > interval(shortest), F.col("sample"))})
-        .groupBy(*series, "day", "length", "gap_start")
+        .groupBy(*series, "block", "day", "length", "gap_start")
         .count()
     )
     lower_middle = F.min(F.expr("IF(2 * reached >= total, length, NULL)")).over(Window.partitionBy(*series, "day"))
     return (
-        with_ranks(lengths, [*series, "day"], "length")
+        with_ranks(spread(lengths, tasks, *series, "day"), [*series, "day"], "length")
         .withColumn("usual", lower_middle)
         .where(F.col("gap_start").isNotNull() & (F.col("length") > F.least(F.col("usual") * factor, interval(DAY))))
         .selectExpr(
@@ -125,7 +127,7 @@ def counter_power_agreement(meter: DataFrame, max_gap: timedelta = timedelta(min
     )
     previous = {f"last_{name}": (nearest, name) for name in ("sample", "wh", "watts")}
     return (
-        with_running(readings, ["site_id"], "day", "sample", earlier=previous)
+        with_running(readings, ["site_id"], "day", "sample", earlier=previous, tasks=tasks_for(meter))
         .where((F.expr("sample - last_sample") <= interval(max_gap)) & F.expr("wh >= last_wh"))
         .withColumn("hours", micros_between("last_sample", "sample") / (HOUR / MICROSECOND))
         .groupBy("site_id", month_of("day"))

@@ -9,6 +9,7 @@ from suntally.functions.clock import MICROSECOND, MINUTE, floor_time, from_micro
 from suntally.functions.numbers import from_kilo
 from suntally.operators.ordering import first_rows, nearest, with_blocks, with_neighbours, with_running
 from suntally.operators.ranges import with_day
+from suntally.operators.shuffles import tasks_for
 from suntally.schemas import METER_COUNTERS, SITE_DAY
 
 SLOT = timedelta(minutes=5)
@@ -48,7 +49,7 @@ def nearest_power_balance(meter: DataFrame, inverter: DataFrame, tolerance: time
         return F.when(F.abs(F.col(f"{side}.sample") - F.col("sample")) <= interval(tolerance), F.col(side))
 
     return (
-        with_running(both, ["site_id"], "block", "position", **sides)
+        with_running(both, ["site_id"], "block", "position", **sides, tasks=tasks_for(both))
         .where("solar IS NULL")
         .withColumns({side: if_in_reach(side) for side in sides})
         .withColumn(

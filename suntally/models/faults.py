@@ -10,6 +10,7 @@ from suntally.ingest.frames import frame_series
 from suntally.models.regression import fit_logistic
 from suntally.operators.ordering import with_blocks, with_running
 from suntally.schemas import SITE_DAY
+from suntally.operators.shuffles import tasks_for
 from suntally.session import checkpoint
 
 # Each signal, limited to its physical range so that one absurd register cannot dominate the fit.
@@ -30,8 +31,8 @@ def fault_risk(frames: DataFrame, cutoff: datetime, horizon: timedelta = timedel
     frame after the scored one. The less history there is, the closer the risk stays to its base rate.
     """
     series = checkpoint(frame_series(frames, "status", *(f"double({sql}) AS {name}" for name, sql in SIGNALS.items())))
-    next_error = F.min, F.expr("IF(status = 'ERROR', sample, NULL)")
-    labelled = with_running(with_blocks(series), ["site_id"], "block", "sample", later={"next_error": next_error})
+    later = {"next_error": (F.min, F.expr("IF(status = 'ERROR', sample, NULL)"))}
+    labelled = with_running(with_blocks(series), ["site_id"], "block", "sample", later=later, tasks=tasks_for(series))
     features = {
         f"{name}_over_{knot}": F.expr(f"greatest({name} - {knot}, 0)")
         for name, knots in KNOTS.items()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from suntally.functions import ColumnOrName
 from suntally.functions.clock import DAY, MINUTE, floor_time, to_micros
 from suntally.operators.ranges import with_day
+from suntally.operators.shuffles import spread
 from suntally.schemas import SITE_DAY
 from suntally.session import broadcast_if_small
 
@@ -105,11 +106,13 @@ def with_running(
     *,
     earlier: dict[str, tuple[Aggregate, ColumnOrName]] | None = None,
     later: dict[str, tuple[Aggregate, ColumnOrName]] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add aggregates over each row's strictly ``earlier`` or strictly ``later`` rows of the same key.
 
     Both map a new column's name to ``F.max``, ``F.min``, ``F.sum`` or ``nearest``, and its input. Over no rows
-    a sum is 0 and the others are null. One summary row per block carries the other blocks' part.
+    a sum is 0 and the others are null. One summary row per block carries the other blocks' part. Pass the rows'
+    ``tasks_for`` as ``tasks``, so that what each task sorts does not grow with the table.
     """
     per_block, carried, combined = [], {}, {}
     for wanted, direction, closest in ((earlier, F.asc, F.max_by), (later, F.desc, F.min_by)):
@@ -126,6 +129,7 @@ def with_running(
 
     # The join implies this filter. Stated up front, it is the same on both sides, which can then share a scan.
     rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*key, block)))
-    summaries = rows.groupBy(*key, block).agg(*per_block).withColumns(carried)
+    summaries = spread(rows.groupBy(*key, block).agg(*per_block), tasks, *key).withColumns(carried)
+    rows, summaries = (spread(side, tasks, *key, block) for side in (rows, summaries))
     # A shuffled join leaves the rows partitioned as the windows need them, and hashing spares them a sort.
     return rows.join(summaries.hint("shuffle_hash"), [*key, block]).withColumns(combined)
