@@ -14,6 +14,7 @@ from suntally.functions.numbers import from_kilo, to_kilo
 from suntally.functions.periods import label_months, month_of
 from suntally.operators.automaton import with_state
 from suntally.operators.ordering import nearest, with_blocks, with_neighbours, with_running
+from suntally.operators.shuffles import tasks_for
 from suntally.schemas import METER_COUNTERS
 
 SITE_BLOCK = ["site_id", "block"]
@@ -91,7 +92,8 @@ def clean_yield_counter(inverter: DataFrame) -> DataFrame:
     """
     series = with_blocks(inverter).select(*SITE_BLOCK, "sample", "yield_total").where("yield_total IS NOT NULL")
     corrected = series.join(materialize(_corrections(series)), [*SITE_BLOCK, "sample"], "left")
-    carried = with_running(corrected, ["site_id"], "block", "sample", earlier={"carried_wh": (F.sum, "correction_wh")})
+    so_far = {"carried_wh": (F.sum, "correction_wh")}
+    carried = with_running(corrected, ["site_id"], "block", "sample", earlier=so_far, tasks=tasks_for(inverter))
     correction = to_kilo(F.expr("carried_wh + zeroifnull(correction_wh)"), "decimal(17,1)")
     return carried.select(
         "site_id",
@@ -111,7 +113,7 @@ def _steps(readings: DataFrame, counters: Sequence[str]) -> DataFrame:
     following = {f"{name}_after": (nearest, name) for name in counters}
     named = ", ".join(f"'{name}', {name}, {name}_since, {name}_before, {name}_after" for name in counters)
     return (
-        with_running(timed, ["site_id"], "block", "at", earlier=previous, later=following)
+        with_running(timed, ["site_id"], "block", "at", earlier=previous, later=following, tasks=tasks_for(readings))
         .select("*", month_of("day"))
         .selectExpr("*", f"stack({len(counters)}, {named}) AS (counter, wh, since, before, next_wh)")
         .where("wh IS NOT NULL")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from suntally.analytics import quality
+from suntally.analytics import counters, quality
 from suntally.operators import shuffles
 from suntally.schemas import INVERTER, METER
 from tests.test_skew import ROWS, SUMMARY_BYTES, busy_site, shuffle_sizes
@@ -19,6 +19,7 @@ def run(result: DataFrame) -> tuple[list, list[list[int]]]:
     "job",
     [
         quality.reading_gaps,
+        counters.reset_safe_monthly_energy,
     ],
 )
 def test_the_number_of_tasks_follows_the_readings_and_changes_no_result(spark, monkeypatch, job):
