@@ -20,6 +20,7 @@ def run(result: DataFrame) -> tuple[list, list[list[int]]]:
     [
         quality.reading_gaps,
         counters.reset_safe_monthly_energy,
+        counters.counter_drops,
     ],
 )
 def test_the_number_of_tasks_follows_the_readings_and_changes_no_result(spark, monkeypatch, job):
