@@ -94,7 +94,8 @@ def broadcast_if_small(rows: DataFrame, weight: Column | None = None) -> DataFra
     """
     stored = materialize(rows)
     size = stored.count() if weight is None else stored.select(F.sum(weight)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_ROWS else stored
+    # Left alone, Spark would still broadcast millions of rows whose compressed files are small.
+    return F.broadcast(stored) if size <= BROADCAST_ROWS else stored.hint("merge")
 
 
 def local_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from suntally import session
 from suntally.llm import near_duplicates, plans
 from suntally.llm.components import connected_components
 from suntally.llm.darts import dart_signatures
@@ -154,3 +155,12 @@ def test_buckets_bags_and_links_are_never_broadcast_however_small_their_files_ar
         found = materialize(near_duplicate_classes(documents(spark, texts)))
     assert joins == {("doc_id", "LeftSemi")}
     assert dict(found.select("doc_id", "class_id").collect()) == brute_force_classes(texts)
+
+
+def test_more_ids_than_may_be_broadcast_are_shuffled_however_small_their_files_are(spark, monkeypatch):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 10)
+    texts = {number: edited(prose(4, 150), number, 2 + number % 2) for number in range(40)}
+    with recorded_broadcasts() as joins:
+        found = materialize(near_duplicate_classes(documents(spark, texts)))
+    assert joins == set()
+    assert dict(found.select("doc_id", "class_id").collect()) == brute_force_classes(texts)
