@@ -23,12 +23,20 @@ class IncompleteCopy(RuntimeError):
     """A copy that lacks rows of its source."""
 
 
-def copy_database(database: Database, target: Table) -> None:
-    """Add the absent rows of a database table that is not being written to, and check that none was lost."""
-    rows = materialize(read_database(target.spark, database, target.layout))
-    copied, expected = rows.count(), count_rows(target.spark, database)
+def copy_database(database: Database | Sequence[Database], target: Table) -> None:
+    """Add the absent rows of a database table that is not being written to, and check that none was lost.
+
+    For a table that is divided over several databases, give all its shards. No two of them may hold the same key.
+    """
+    shards = [database] if isinstance(database, Database) else database
+    if not shards:
+        raise ValueError("there is no database to copy from")
+    with ThreadPoolExecutor(PLANNING_THREADS) as pool:
+        reads = pool.map(lambda shard: read_database(target.spark, shard, target.layout), shards)
+        rows = materialize(reduce(DataFrame.union, reads))
+        copied, expected = rows.count(), sum(pool.map(lambda shard: count_rows(target.spark, shard), shards))
     if copied != expected:
-        raise IncompleteCopy(f"read {copied} rows, but {database.table} has {expected}")
+        raise IncompleteCopy(f"read {copied} rows, but {shards[0].table} has {expected}")
     _insert_checked(rows, target)
 
 

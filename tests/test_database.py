@@ -61,6 +61,16 @@ def test_the_command_takes_its_connection_from_a_file(spark, database, readings,
     assert "5%x" not in repr(Database.from_config(str(config)))
 
 
+def test_shards_are_copied_and_counted_as_one_table(spark, database, readings, tmp_path, monkeypatch):
+    parts = (f"(SELECT * FROM app.readings WHERE site_id {test}) part" for test in ("<= 5", "> 5"))
+    shards, target = [replace(database, table=part) for part in parts], Table(spark, str(tmp_path), INVERTER, "month")
+    databases.copy_database(shards, target)
+    assert rows_of(target.read().drop("day")) == rows_of(readings)
+    monkeypatch.setattr(databases, "read_database", lambda *given: read_database(*given).where("site_id <> 6"))
+    with pytest.raises(databases.IncompleteCopy, match="read 92 rows, but .* has 93"):
+        databases.copy_database(shards, target)
+
+
 def test_a_copy_of_the_wrong_size_fails(spark, database, tmp_path, monkeypatch):
     monkeypatch.setattr(databases, "read_database", lambda *given: read_database(*given).where("site_id <> 6"))
     with pytest.raises(databases.IncompleteCopy, match="read 92 rows"):
