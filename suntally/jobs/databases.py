@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from suntally.jobs.history import FINGERPRINTS
 from suntally.schemas import FEEDS, READING_KEY, SITE_DAY
 from suntally.session import materialize, work_folder
-from suntally.sources.database import Database, count_rows, read_database
+from suntally.sources.database import Database, by_connection, count_rows, read_database, read_households
 from suntally.sources.store import Store
 from suntally.sources.tables import Insertion, Table
 
 # So many databases are read by one Spark job, and so many are asked for their size at a time.
 DATABASES_PER_JOB = 64
 PLANNING_THREADS = 8
+# So many households' tables in one database count as one, and can share a query.
+TABLES_PER_QUERY = 64
 
 
 class IncompleteCopy(RuntimeError):
@@ -50,11 +52,11 @@ def merge_households(households: Mapping[str, Sequence[Database]], store: Store)
         table, databases = store.readings(feed), households.get(feed, ())
         if len({database.site_id for database in databases}) < len(databases):
             raise ValueError(f"two {feed} tables are configured for one site")
-        folder = work_folder(store.spark, "households")
+        folder, groups = work_folder(store.spark, "households"), by_connection(databases, TABLES_PER_QUERY)
         with ThreadPoolExecutor(PLANNING_THREADS) as pool:
-            for first in range(0, len(databases), DATABASES_PER_JOB):
-                group = databases[first : first + DATABASES_PER_JOB]
-                reads = [pool.submit(read_database, store.spark, database, layout) for database in group]
+            for first in range(0, len(groups), DATABASES_PER_JOB):
+                job = groups[first : first + DATABASES_PER_JOB]
+                reads = [pool.submit(read_households, store.spark, group, layout) for group in job]
                 reduce(DataFrame.union, (read.result() for read in reads)).write.mode("append").parquet(folder)
 
         insertion = _insert_checked(store.spark.read.schema(layout.ddl).parquet(folder), table)

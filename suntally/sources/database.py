@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import configparser
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from itertools import pairwise
+from functools import reduce
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -73,16 +75,31 @@ def read_database(spark: SparkSession, database: Database, layout: Layout) -> Da
     ``sample`` travels as text, since JDBC would pass it through the JVM's time zone and its clock changes. Its
     hour is fetched apart, because an embedded database uses that zone even to write the text.
     """
-    time_parts = "CAST(sample AS VARCHAR(32)) AS sample_text, {fn HOUR(sample)} AS sample_hour"
-    source = f"(SELECT {', '.join(layout.names)}, {time_parts} FROM {database.readings}) readings"
     ranges = [_key_range(start, end) for start, end in pairwise([None, *_boundaries(spark, database), None])]
-    return (
-        _reader(spark, database)
-        .jdbc(database.url, source, predicates=ranges)
-        .coalesce(database.connections)
-        .withColumn("sample", F.expr("overlay(sample_text PLACING printf('%02d', int(sample_hour)) FROM 12)"))
-        .selectExpr(*layout.casts)
-    )
+    rows = _reader(spark, database).jdbc(database.url, f"({_select(database, layout)}) readings", predicates=ranges)
+    return _in_layout(rows.coalesce(database.connections), layout)
+
+
+def by_connection(households: Iterable[Database], most: int) -> list[list[Database]]:
+    """Groups of up to ``most`` tables that have the same address and options."""
+    alike = defaultdict(list)
+    for household in households:
+        alike[household.url, frozenset(household.properties.items())].append(household)
+    return [tables[first : first + most] for tables in alike.values() for first in range(0, len(tables), most)]
+
+
+def read_households(spark: SparkSession, households: Sequence[Database], layout: Layout) -> DataFrame:
+    """The rows of a group from ``by_connection``, whose tables have the declared types and belong to different sites.
+
+    Planning a read costs more than a small table's rows do, so tables share one query while their rows fit
+    ``rows_per_query``. The others are read by ``read_database``.
+    """
+    together = _fitting_one_query(spark, households) if len(households) > 1 else []
+    reads = [read_database(spark, household, layout) for household in households if household not in together]
+    if together:
+        rows = _union_all(spark, together[0], (_select(household, layout) for household in together))
+        reads.append(_in_layout(rows, layout))
+    return reduce(DataFrame.union, reads)
 
 
 def count_rows(spark: SparkSession, database: Database) -> int:
@@ -97,6 +114,31 @@ def _sections(path: str) -> dict[str, dict[str, str]]:
     return {name: dict(parser[name]) for name in parser.sections()}
 
 
+def _select(database: Database, layout: Layout) -> str:
+    site = "site_id" if database.site_id is None else f"CAST({database.site_id} AS BIGINT) AS site_id"
+    columns = ", ".join(site if name == "site_id" else name for name in layout.names)
+    time_parts = "CAST(sample AS VARCHAR(32)) AS sample_text, {fn HOUR(sample)} AS sample_hour"
+    return f"SELECT {columns}, {time_parts} FROM {database.table}"
+
+
+def _in_layout(rows: DataFrame, layout: Layout) -> DataFrame:
+    sample = F.expr("overlay(sample_text PLACING printf('%02d', int(sample_hour)) FROM 12)")
+    return rows.withColumn("sample", sample).selectExpr(*layout.casts)
+
+
+def _union_all(spark: SparkSession, database: Database, queries: Iterable[str]) -> DataFrame:
+    return _reader(spark, database).jdbc(database.url, f"({' UNION ALL '.join(queries)}) united")
+
+
+def _fitting_one_query(spark: SparkSession, households: Sequence[Database]) -> list[Database]:
+    """The smallest tables, as far as their rows add up to no more than any ``rows_per_query``."""
+    counts = [f"SELECT COUNT(*) AS row_count, {at} AS place FROM {own.table}" for at, own in enumerate(households)]
+    sizes = sorted(_union_all(spark, households[0], counts).collect())
+    most = min(household.rows_per_query for household in households)
+    totals = accumulate(rows for rows, _ in sizes)
+    return [households[int(at)] for (_, at), total in zip(sizes, totals, strict=True) if total <= most]
+
+
 def _boundaries(spark: SparkSession, database: Database) -> list[Boundary]:
     """Cuts that leave ``rows_per_query`` rows between them on average, inside a large site if need be.
 

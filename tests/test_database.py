@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from suntally.cli import main
 from suntally.jobs import databases
 from suntally.schemas import INVERTER
-from suntally.sources.database import Database, read_database
+from suntally.sources.database import Database, by_connection, read_database, read_households
 from suntally.sources.tables import Table
 from tests.builders import rows_of, table
 
@@ -92,6 +92,23 @@ def test_two_households_without_a_site_column_share_their_dates_in_one_table(spa
     assert read_database(spark, home, INVERTER).select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_small_households_share_a_query_and_a_large_one_is_still_read_in_ranges(spark, database, readings):
+    own = f"(SELECT {', '.join(reversed(INVERTER.names[1:]))} FROM app.readings WHERE site_id = {{}}) own_rows"
+    small = [replace(database, table=own.format(site), site_id=site, rows_per_query=10) for site in (-1, 6, 2**40)]
+    large = replace(database, table="app.home", site_id=5, rows_per_query=10)
+    read = read_households(spark, [large, *small], INVERTER)
+    assert rows_of(read) == rows_of(readings)
+    tasks = read.select("site_id", F.spark_partition_id()).collect()
+    assert len({task for site, task in tasks if site != 5}) == 1
+    assert len({task for site, task in tasks if site == 5}) > 1
+
+
+def test_only_tables_with_the_same_address_and_login_are_grouped():
+    logins = [("one", "ann"), ("other", "ann"), ("one", "bo"), ("one", "ann"), ("one", "ann")]
+    tables = [Database(url, "meter", {"user": user}, site_id=site) for site, (url, user) in enumerate(logins)]
+    assert [[own.site_id for own in group] for group in by_connection(tables, 2)] == [[0, 3], [4], [1], [2]]
+
+
 def test_merging_households_from_a_file_again_adds_nothing(spark, database, tmp_path):
     config = tmp_path / "households.ini"
     shared = f"[DEFAULT]\nurl = {database.url}\ninverter_table = app.home\n"
